@@ -1,0 +1,83 @@
+"""Settle all-or-nothing claims on keys, first come first served."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.constraints import repeated_keys
+from tillhouse.operators.joins import splittable, stacked
+from tillhouse.sources.scratch import materialize
+
+
+def losing_claimants(claims: DataFrame, claimant: str, key: Sequence[str]) -> DataFrame:
+    """The claimants who get nothing when each, in ascending order, takes all its keys or none.
+
+    A claimant loses only to an earlier winner, so verdicts can depend on each other in a chain of
+    any length. Only contested keys take part. Each pass cuts the open claims into ranges of
+    claimants and walks every range in its own task, deciding whatever does not hinge on an earlier
+    range. That always settles the first range, so even one long chain needs no more passes than
+    there are ranges, and short chains need one or two.
+
+    Args:
+        claims: distinct rows of a 64-bit `claimant` and `key`, without nulls.
+    """
+    key = list(key)
+    undecided = claims.join(splittable(repeated_keys(claims, key)), key, "left_semi")
+    losers = [claims.select(claimant).where(F.lit(False))]
+    while True:
+        ranged = undecided.select(claimant, *key).repartitionByRange(claimant, *key)
+        undecided = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+        if undecided.isEmpty():
+            return stacked(losers)
+        winners = materialize(_sure_winners(undecided, claimant, key))
+        taken = undecided.join(winners, claimant, "left_semi").select(key)
+        decided = materialize(undecided.join(taken, key, "left_semi").select(claimant).distinct())
+        losers.append(decided.join(winners, claimant, "left_anti"))
+        undecided = undecided.join(decided, claimant, "left_anti")
+
+
+def _sure_winners(claims: DataFrame, claimant: str, key: list[str]) -> DataFrame:
+    first_range = claims.groupBy(key).agg(F.min("_range").alias("_first_range"))
+    return (
+        claims.join(splittable(first_range), key)
+        .select(
+            "_range",
+            F.col(claimant).alias("claimant"),
+            F.to_json(F.struct(*key)).alias("key"),
+            (F.col("_first_range") < F.col("_range")).alias("claimed_earlier"),
+        )
+        .groupBy("_range")
+        .applyInArrow(_range_walker(), "claimant BIGINT, clear BOOLEAN")
+        .groupBy(F.col("claimant").alias(claimant))
+        .agg(F.bool_and("clear").alias("clear"))
+        .where("clear")
+        .select(claimant)
+    )
+
+
+def _range_walker() -> Callable[[pa.Table], pa.Table]:
+    """The walk over one range. As a closure it travels by value, so executors need no package."""
+
+    def walk(claims):
+        wanted, doubtful = {}, set()
+        columns = (claims[name].to_pylist() for name in ("claimant", "key", "claimed_earlier"))
+        for who, key, claimed_earlier in zip(*columns):
+            wanted.setdefault(who, []).append(key)
+            if claimed_earlier:
+                doubtful.add(key)
+
+        # The first claimant may have more claims in the range before, which could still sink it.
+        continued = min(wanted) if claims["_range"][0].as_py() > 0 else None
+        taken, clear = set(), {}
+        for who, keys in sorted(wanted.items()):
+            beaten = not taken.isdisjoint(keys)
+            clear[who] = not beaten and doubtful.isdisjoint(keys)
+            if not beaten:
+                (taken if clear[who] and who != continued else doubtful).update(keys)
+        return pa.table({"claimant": list(clear), "clear": list(clear.values())})
+
+    return walk
