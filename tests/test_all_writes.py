@@ -1,0 +1,39 @@
+"""Applying all writes at once must equal applying them one after another."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pytest
+
+from tests.comparing import in_order, rows_of
+from tests.making import read_tables
+from tests.one_by_one import SerialShop
+from tillhouse import Store, jobs
+from tillhouse.schema import TABLES
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_equals_a_serial_run(spark, tmp_path, odd_dir, sample_dir, tables):
+    data_dir = odd_dir if tables == "odd" else sample_dir(tables)
+    data = read_tables(data_dir)
+    serial = SerialShop(data)
+    expected = serial.run()
+
+    result = jobs.apply_all_writes(spark, data_dir, tmp_path)
+
+    # Which of a failed statement's rows take the blame is open; that it fails is not.
+    statements = {row["row_id"]: row["statement_id"] for row in data["inserts"]}
+    sizes = Counter(statements.values())
+
+    def comparable(source, write_id, outcome):
+        shared_blame = source == "shop_inserts" and sizes[statements[write_id]] > 1
+        return source, write_id, "refused" if shared_blame and outcome != "applied" else outcome
+
+    actual = rows_of(result, "source", "write_id", "outcome")
+    assert [comparable(*row) for row in actual] == [comparable(*row) for row in expected]
+    store = Store(spark, tmp_path)
+    for name, table in TABLES.items():
+        columns = [field.name for field in table.fields]
+        wanted = in_order([row[c] for c in columns] for row in serial.rows[name].values())
+        assert rows_of(store.read(name), *columns) == wanted, name

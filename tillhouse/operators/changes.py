@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sale_price, strict_sum
 from tillhouse.operators.joins import stacked
-from tillhouse.operators.ordered import Order, numbered, previous, with_running
+from tillhouse.operators.ordered import Order, numbered, previous, total, with_running
 from tillhouse.schema import CHANGES, DELIVERED, ROW_IMAGE, TABLES
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import DELETED
@@ -83,9 +83,9 @@ def _well_formed_sql(table: str) -> str:
     return " AND ".join(conditions)
 
 
-def malformed(log: DataFrame) -> DataFrame:
-    """The log's rows that no feed takes: unknown tables and operations, and incomplete images."""
-    return log.where(" AND ".join(f"NOT ({_well_formed_sql(table)})" for table in IMAGES))
+def is_malformed() -> Column:
+    """Whether no feed takes a log row: its table or operation is unknown, or an image incomplete."""
+    return F.expr(" AND ".join(f"NOT ({_well_formed_sql(table)})" for table in IMAGES))
 
 
 def feed_of(log: DataFrame, table: str) -> DataFrame:
@@ -251,3 +251,30 @@ def with_prices_in_force(lines: DataFrame, prices: DataFrame) -> DataFrame:
         .where("_is_line AND _product_price IS NOT NULL")
         .select(*lines.columns, *[F.col(f"_{name}").alias(name) for name in values])
     )
+
+
+def valued_lines(lines: DataFrame, products: DataFrame, repriced: DataFrame) -> DataFrame:
+    """The signed lines of known products, each with the `product_price` in force at its `seq`."""
+    opening = products.select("productid", "product_price")
+    later = repriced.select("productid", "seq", "product_price").join(opening, "productid", "left_semi")
+    sold = opening.join(lines.select("productid").distinct(), "productid", "left_semi")
+    return with_prices_in_force(lines, stacked([later, sold]))
+
+
+def credits(delivered: DataFrame, valued: DataFrame, opening: DataFrame) -> DataFrame:
+    """Give each of `deliveries` a `credit`: what its order was worth at that moment.
+
+    Args:
+        valued: the result of `valued_lines`.
+        opening: `orderid` and its `order_price` before any of those lines.
+    """
+    amount = (signed_units() * F.col("product_price")).alias("amount")
+    timeline = stacked(
+        [
+            delivered.selectExpr("*", "0L AS amount", "true AS _is_delivery"),
+            valued.select("orderid", "seq", amount),
+            opening.selectExpr("orderid", "order_price AS amount"),
+        ]
+    )
+    worth = with_running(timeline, ["orderid"], [F.asc_nulls_first("seq")], credit=total(F.col("amount")))
+    return worth.where("_is_delivery").select(*delivered.columns, "credit")

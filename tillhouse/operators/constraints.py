@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.fitting import fitted_sql, misfit_name
+from tillhouse.operators.derive import with_purchased_date
 from tillhouse.operators.joins import narrowed, stacked, with_match
-from tillhouse.schema import TABLES, TEXT, Field, Table
+from tillhouse.schema import FEEDBACK, TABLES, TEXT, Field, Table
 from tillhouse.shop import Shop
 
 # Why a row is refused. The first three are tested in this order.
@@ -24,6 +25,7 @@ CHECK = "check"
 UNVERIFIED = "unverified"
 DUPLICATE = "duplicate"
 FOREIGN_KEY = "foreign_key"
+MISSING_ROW = "missing_row"
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,20 @@ def refusing(rows: DataFrame, condition: Column, outcome: str, rule: str) -> Dat
     )
 
 
+def judged_reviews(reviews: DataFrame, shop: Shop) -> DataFrame:
+    """Judge reviews like any rows, and stamp them with the date of their author's purchase."""
+    dated = with_purchased_date(reviews, shop.orders, shop.orderlines)
+    return refusing_unverified(judged(dated, FEEDBACK))
+
+
+def refusing_unverified(reviews: DataFrame) -> DataFrame:
+    """Refuse the judged reviews without a `purchased_date`. Only a wrong type takes precedence."""
+    unverified = F.col("purchased_date").isNull()
+    stands = ~unverified | (F.col("outcome") == TYPE)
+    cleared = reviews.withColumn("outcome", F.when(stands, F.col("outcome")))
+    return refusing(cleared, unverified, UNVERIFIED, "purchased_date")
+
+
 def refusing_orphans(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
     """Refuse the judged rows that name a parent the shop lacks. A null names none, and passes."""
     for field in table.foreign_keys:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints, derive
 from tillhouse.operators.conflicts import losing_claimants
-from tillhouse.operators.constraints import DUPLICATE, TYPE, UNVERIFIED, refusing, sent
+from tillhouse.operators.constraints import DUPLICATE, UNVERIFIED, refusing, sent
 from tillhouse.operators.inserts import with_defaults
 from tillhouse.operators.joins import narrowed, splittable, with_match
 from tillhouse.operators.ordered import numbered
@@ -125,24 +125,12 @@ def refused_rows(verdicts: DataFrame, table: Table, *envelope: str) -> DataFrame
 
 def _judged_against_shop(shop: Shop, table: Table, batch: DataFrame) -> DataFrame:
     """Apply every rule that does not depend on the other rows of the batch."""
-    rows = constraints.judged(batch, table)
     if table.unique or table.foreign_keys:
-        rows = materialize(rows)
-    if table is FEEDBACK:
-        # The purchase is looked for as soon as the values are typed, ahead of the other rules.
-        rows = derive.with_purchased_date(rows, shop.orders, shop.orderlines)
-        unverified = F.col("purchased_date").isNull()
-        stands = ~unverified | (F.col("outcome") == TYPE)
-        rows = rows.withColumn("outcome", F.when(stands, F.col("outcome")))
-        rows = refusing(rows, unverified, UNVERIFIED, "purchased_date")
-        rows = materialize(rows)
-    candidates = rows
+        batch = materialize(batch)
+    rows = constraints.judged_reviews(batch, shop) if table is FEEDBACK else constraints.judged(batch, table)
     if table.unique:
-        stored = narrowed(shop.table(table.name).select(*table.unique), candidates, table.unique)
-        rows = with_match(rows, splittable(stored.distinct()), "_stored")
+        stored = narrowed(shop.table(table.name), constraints.judged(batch, table), table.unique)
+        rows = with_match(rows, splittable(stored.select(*table.unique).distinct()), "_stored")
         rows = refusing(rows, F.col("_stored"), DUPLICATE, "stored_row").drop("_stored")
-    parents = {
-        field.parent: narrowed(shop.table(field.parent), candidates, [field.name])
-        for field in table.foreign_keys
-    }
+    parents = {f.parent: narrowed(shop.table(f.parent), batch, [f.name]) for f in table.foreign_keys}
     return constraints.refusing_orphans(rows, table, shop.replacing(**parents))

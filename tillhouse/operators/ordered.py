@@ -55,6 +55,11 @@ def highest(value: Column) -> Running:
     return Running(value, F.max, F.max, F.greatest)
 
 
+def lowest(value: Column) -> Running:
+    """The least `value` up to and including each row."""
+    return Running(value, F.min, F.min, F.least)
+
+
 def previous(value: Column) -> Running:
     """The last non-null `value` before each row: an as-of lookup when only some rows have one."""
     return Running(

@@ -1,0 +1,57 @@
+"""Find out which transactions would fail if they ran one after another, without running them so."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators.joins import splittable, with_match
+from tillhouse.operators.ordered import previous, total, with_running
+from tillhouse.sources.scratch import materialize
+
+# What a step can need of its subject.
+PRESENT = "present"
+ABSENT = "absent"
+CHILDLESS = "childless"
+
+
+def unmet_needs(steps: DataFrame) -> DataFrame:
+    """The steps whose need is unmet at their turn. One such step undoes its whole transaction.
+
+    The first pass assumes that every transaction succeeds. Each further pass drops the effects of
+    those that failed, and looks again only at the subjects this changes. A verdict depends on
+    earlier turns alone, so the passes end in the result of a serial run. There are as many of them
+    as the longest chain of verdicts that overturn each other, whatever the number of steps.
+
+    Args:
+        steps: rows of `subject` (a text naming a row or a unique value), `turn` (the transaction's
+            place; null for the opening state), and the optional `needs`, `makes_present` (true or
+            false) and `adds_children`. A transaction must not depend on its own effects.
+    """
+    counts = ~F.col("_failed")
+    state = {
+        "_present": previous(F.when(counts, F.col("makes_present"))),
+        "_children": total(F.when(counts, F.col("adds_children"))),
+    }
+    is_unmet = f"""CASE needs
+        WHEN '{PRESENT}' THEN _present IS NOT TRUE
+        WHEN '{ABSENT}' THEN _present
+        WHEN '{CHILDLESS}' THEN _children > 0
+    END"""
+    effects = steps.where("makes_present IS NOT NULL OR adds_children IS NOT NULL")
+
+    open_steps, unmet = steps, steps.where(F.lit(False))
+    failed = unmet.select("turn")
+    while True:
+        marked = with_match(open_steps, splittable(failed), "_failed")
+        scanned = with_running(marked, ["subject"], [F.asc_nulls_first("turn")], **state)
+        unmet = materialize(unmet.unionByName(scanned.where(is_unmet).select(steps.columns)))
+
+        earlier, failed = failed, unmet.select("turn").distinct()
+        overturned = failed.union(earlier).groupBy("turn").count().where("count = 1")
+        changed = effects.join(splittable(overturned), "turn", "left_semi")
+        subjects = materialize(changed.select("subject").distinct())
+        if subjects.isEmpty():
+            return unmet
+        open_steps = steps.join(subjects, "subject", "left_semi")
+        unmet = unmet.join(subjects, "subject", "left_anti")

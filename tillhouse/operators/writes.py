@@ -1,0 +1,240 @@
+"""All kinds of incoming write in one form, and the verdict on each when they run in time order.
+
+A write has its `source` log and `write_id` there, `table_name`, `op`, the ids of the row it replaces
+as `old_<id>`, and its new values in columns named as in the tables. `turn` is the place of its
+transaction: an insert statement, or any other write by itself. `outcome` and `rule` are null
+unless the write is refused.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators import changes, constraints, purchases
+from tillhouse.operators.changes import IMAGES
+from tillhouse.operators.constraints import DUPLICATE, FOREIGN_KEY, MISSING_ROW, UNVERIFIED
+from tillhouse.operators.inserts import completed
+from tillhouse.operators.joins import splittable, stacked, with_match
+from tillhouse.operators.loading import ROLLED_BACK, with_new_ids
+from tillhouse.operators.ordered import numbered, previous, with_running
+from tillhouse.operators.serial import ABSENT, CHILDLESS, PRESENT, unmet_needs
+from tillhouse.schema import (
+    CHANGES,
+    CUSTOMERS,
+    FEEDBACK,
+    INSERTS,
+    ORDERLINES,
+    ORDERS,
+    PASSWORD_REQUESTS,
+    PRODUCTS,
+    SUBMISSIONS,
+    TABLES,
+    Log,
+    Table,
+)
+from tillhouse.shop import Shop
+from tillhouse.sources.scratch import materialize
+
+MALFORMED = "malformed"
+RESTRICTED = "restricted"
+
+WRITE = ["source", "write_id"]
+
+_TRANSACTION = ["source", "transaction_id", "table_name"]
+
+
+def in_turns(
+    shop: Shop, inserts: DataFrame, row_changes: DataFrame, reviews: DataFrame, passwords: DataFrame
+) -> DataFrame:
+    """The rows of the four logs as writes, judged by the rules that look at one row at a time.
+
+    A statement runs at the time of its last row; ties go by log name and id. As with a database
+    sequence, a refused insert uses up an id too. New order ids start above those of the change log.
+    """
+    unknown_table = inserts.where(~F.col("table_name").isin(*TABLES))
+    reviews = reviews.withColumns({"table_name": F.lit(FEEDBACK.name), "feedback_date": F.to_date("ts")})
+    known_op = F.col("op").isin("INSERT", "UPDATE")
+    sources = [
+        (INSERTS, constraints.judged(completed(inserts, *TABLES.values()).distinct(), *TABLES.values())),
+        (INSERTS, _malformed(unknown_table.withColumn("op", F.lit("INSERT")), "row_id", "statement_id")),
+        *[(CHANGES, _judged_changes(row_changes, TABLES[name])) for name in IMAGES],
+        (CHANGES, _malformed(row_changes.where(changes.is_malformed()), "seq")),
+        (SUBMISSIONS, constraints.judged(reviews.where(known_op).distinct(), FEEDBACK)),
+        (SUBMISSIONS, _malformed(reviews.where(~known_op), "submission_id")),
+        (PASSWORD_REQUESTS, passwords.distinct().selectExpr("*", "'customers' AS table_name", "'UPDATE' AS op")),
+    ]
+    writes = materialize(stacked(_as_writes(log, rows) for log, rows in sources))
+
+    times = writes.groupBy(_TRANSACTION).agg(F.max("ts").alias("ts"))
+    turns = numbered(times, "turn", ["ts", *_TRANSACTION]).drop("ts")
+
+    in_use = {t.name: shop.table(t.name).select(t.generated_id) for t in TABLES.values() if t.generated_id}
+    logged_orders = writes.where((F.col("source") == CHANGES.name) & (F.col("table_name") == ORDERS.name))
+    in_use[ORDERS.name] = in_use[ORDERS.name].union(logged_orders.select("orderid"))
+    nameless = writes.where((F.col("source") == INSERTS.name) & F.col("table_name").isin(*in_use))
+    nameless = nameless.selectExpr("source", "write_id AS row_id", "table_name")
+    new_ids = with_new_ids(nameless, "new_id", in_use).drop("table_name").toDF(*WRITE, "new_id")
+    own_ids = {
+        TABLES[name].generated_id: F.expr(f"coalesce(IF(table_name = '{name}', new_id, NULL), {TABLES[name].generated_id})")
+        for name in in_use
+    }
+    placed = writes.join(turns, _TRANSACTION).join(new_ids, WRITE, "left").withColumns(own_ids)
+    return materialize(placed.drop("new_id", "transaction_id"))
+
+
+def settled(shop: Shop, writes: DataFrame) -> DataFrame:
+    """Give every write but the password requests its final verdict.
+
+    Nothing depends on a review, while a review depends on the purchases of its moment. So the
+    other six tables are settled first.
+    """
+    writes = writes.where(F.col("source") != PASSWORD_REQUESTS.name)
+    is_review = F.col("table_name") == FEEDBACK.name
+    tables = [table for table in TABLES.values() if table is not FEEDBACK]
+    others = _settled(writes.where(~is_review), tables, _opening_steps(shop, tables))
+    applied = others.where("outcome IS NULL")
+
+    def events(table: Table) -> DataFrame:
+        logged = signed_writes(applied, table).withColumn("at", F.col("seq"))
+        return stacked([logged, purchases.as_opening(shop.table(table.name))])
+
+    reviews = writes.where(is_review)
+    asked = reviews.select(F.struct(*WRITE).alias("write"), *FEEDBACK.key, F.col("turn").alias("at"))
+    orders, lines = purchases.order_events(events(ORDERS)), purchases.line_events(events(ORDERLINES))
+    dates = purchases.with_purchase_as_of(asked, "write", orders, lines).select("write.*", "purchased_date")
+    dated = reviews.join(dates, WRITE)
+    garbled = F.col("outcome").eqNullSafe(MALFORMED)
+    reviews = materialize(constraints.refusing_unverified(dated.where(~garbled)).union(dated.where(garbled)))
+
+    parents = [CUSTOMERS, PRODUCTS]
+    births = _steps(applied, parents).where("makes_present").drop("needs")
+    given = stacked([_opening_steps(shop, [*parents, FEEDBACK]), births])
+    return stacked([others, _settled(reviews, [FEEDBACK], given)])
+
+
+def signed_writes(applied: DataFrame, table: Table) -> DataFrame:
+    """One table's writes as signed rows with their turn as `seq`. An old row has only its key."""
+    rows = applied.where(F.col("table_name") == table.name).withColumnRenamed("turn", "seq")
+    values = [F.col(f.name).cast(f.type) for f in table.fields if f.name in rows.columns]
+    new = rows.where("op <> 'DELETE'").select("seq", F.lit(1).cast("bigint").alias("sign"), *values)
+    if table.name not in IMAGES:
+        return new
+    old_key = [f"old_{name} AS {name}" for name in table.key]
+    return stacked([new, rows.where("op <> 'INSERT'").selectExpr("seq", "-1L AS sign", *old_key)])
+
+
+def true_images(shop: Shop, applied: DataFrame, table: Table) -> DataFrame:
+    """`signed_writes` with each old row as it was stored, whatever the log claimed about it."""
+    key = list(table.key)
+    values = [name for name in table.export_schema.names if name not in key]
+    signed = signed_writes(applied, table)
+    stored = shop.table(table.name).select(*key, *values).join(signed.select(key).distinct(), key, "left_semi")
+    row = F.when(~F.col("sign").eqNullSafe(-1), F.struct(*values))
+    in_turn = [F.asc_nulls_first("seq"), "sign"]
+    return (
+        with_running(stacked([signed, stored]), key, in_turn, before=previous(row))
+        .dropna(subset="seq")
+        .select("seq", "sign", *key, F.coalesce(row, "before").alias("row"))
+        .select("seq", "sign", *key, "row.*")
+    )
+
+
+def _malformed(rows: DataFrame, *ids: str) -> DataFrame:
+    return rows.select(*ids, "ts", "table_name", "op", F.lit(MALFORMED).alias("outcome")).distinct()
+
+
+def _judged_changes(log: DataFrame, table: Table) -> DataFrame:
+    old_key = [f"old.{name} AS old_{name}" for name in table.key]
+    feed = changes.feed_of(log, table.name).distinct()
+    rows = feed.selectExpr("seq", "ts", f"'{table.name}' AS table_name", "op", *old_key, "new.*")
+    has_values = F.col("op") != "DELETE"
+    verdict = {name: F.when(has_values, F.col(name)) for name in ("outcome", "rule")}
+    return constraints.judged(rows, table).withColumns(verdict)
+
+
+def _as_writes(log: Log, rows: DataFrame) -> DataFrame:
+    labels = {"source": F.lit(log.name), "write_id": F.col(log.id), "transaction_id": F.col(log.id)}
+    if log is INSERTS:
+        labels |= {"transaction_id": F.col("statement_id"), "op": F.lit("INSERT")}
+    elif log is SUBMISSIONS and "productid" in rows.columns:
+        labels |= {f"old_{name}": F.when(F.col("op") == "UPDATE", F.col(name)) for name in FEEDBACK.key}
+    return rows.withColumns(labels).drop(log.id, "statement_id", *map(constraints.sent, rows.columns))
+
+
+def _subject(table: str, columns: Iterable[str]) -> str:
+    return f"concat_ws(':', '{table}', {', '.join(f'string({name})' for name in columns)})"
+
+
+def _steps(writes: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """What each write needs of other rows and does to them. Needs are listed as they are tested."""
+
+    def step(when: str, subject: str, needs: str = "", refusal: Sequence[str] = ("", ""), makes: str = "NULL", adds: str = "NULL") -> str:
+        return f"""IF({when}, named_struct(
+            'subject', {subject}, 'needs', '{needs}', 'refusal', '{refusal[0]}', 'about', '{refusal[1]}',
+            'makes_present', boolean({makes}), 'adds_children', int({adds})
+        ), NULL)"""
+
+    def listed(table: Table) -> str:
+        old, new = _subject(table.name, [f"old_{c}" for c in table.key]), _subject(table.name, table.key)
+        moves, steps = "true", []
+        if table.name in IMAGES or table is FEEDBACK:
+            moves = f"(op <> 'UPDATE' OR {old} <> {new})"
+            steps.append(step("op <> 'INSERT'", old, PRESENT, (MISSING_ROW, "key"), f"IF({moves}, false, NULL)"))
+        steps.append(step(f"op <> 'DELETE' AND {moves}", new, ABSENT, (DUPLICATE, "key"), "true"))
+        if table is CUSTOMERS:
+            steps.append(step("true", _subject("username", table.unique), ABSENT, (DUPLICATE, "username"), "true"))
+        for field in table.foreign_keys:
+            named = f"op <> 'DELETE' AND {field.name} IS NOT NULL"
+            steps.append(step(named, _subject(field.parent, [field.name]), PRESENT, (FOREIGN_KEY, field.name)))
+        if table is ORDERS:
+            steps.append(step("op = 'DELETE'", _subject("lines", ["old_orderid"]), CHILDLESS, (RESTRICTED, ORDERLINES.name)))
+        if table is ORDERLINES:
+            steps.append(step("op <> 'INSERT'", _subject("lines", ["old_orderid"]), adds="-1"))
+            steps.append(step("op <> 'DELETE'", _subject("lines", ["orderid"]), adds="1"))
+        return f"WHEN '{table.name}' THEN array({', '.join(steps)})"
+
+    by_table = f"CASE table_name {' '.join(map(listed, tables))} END"
+    exploded = writes.selectExpr(*WRITE, "turn", f"posexplode({by_table}) AS (place, step)")
+    return exploded.dropna(subset="step").select(*WRITE, "turn", "place", "step.*")
+
+
+def _opening_steps(shop: Shop, tables: Sequence[Table]) -> DataFrame:
+    def present(table: Table, name: str, columns: Sequence[str]) -> DataFrame:
+        return shop.table(table.name).selectExpr(f"{_subject(name, columns)} AS subject", "true AS makes_present")
+
+    steps = [present(table, table.name, table.key) for table in tables]
+    if CUSTOMERS in tables:
+        steps.append(present(CUSTOMERS, "username", CUSTOMERS.unique))
+    if ORDERLINES in tables:
+        sizes = shop.orderlines.groupBy("orderid").count()
+        steps.append(sizes.selectExpr(f"{_subject('lines', ['orderid'])} AS subject", "count AS adds_children"))
+    return stacked(steps)
+
+
+def _settled(writes: DataFrame, tables: Sequence[Table], given: DataFrame) -> DataFrame:
+    """Settle the writes to some tables, on top of the `given` steps, which are known to hold."""
+    sound = F.col("outcome").isNull()
+    steps = _steps(writes.where(sound), tables).join(_failed_turns(writes), "turn", "left_anti")
+    steps = materialize(steps)
+
+    claims = steps.where(F.col("needs") == ABSENT)
+    twice = claims.join(splittable(constraints.repeated_keys(claims, ["turn", "subject"])), ["turn", "subject"])
+    twice = materialize(twice)
+    relevant = given.join(steps.select("subject").distinct(), "subject", "left_semi")
+    viable = steps.join(splittable(twice.select("turn").distinct()), "turn", "left_anti")
+    unmet = unmet_needs(materialize(stacked([viable, relevant])))
+
+    first = stacked([twice, unmet]).groupBy(WRITE).agg(F.min(F.struct("place", "refusal", "about")).alias("first"))
+    verdict = {"outcome": F.coalesce("outcome", "first.refusal"), "rule": F.coalesce("rule", "first.about")}
+    judged = writes.join(first, WRITE, "left").withColumns(verdict).drop("first")
+    undone = F.when(sound & F.col("_undone"), ROLLED_BACK).otherwise(F.col("outcome"))
+    marked = with_match(judged, _failed_turns(judged), "_undone")
+    return materialize(marked.withColumn("outcome", undone).drop("_undone"))
+
+
+def _failed_turns(writes: DataFrame) -> DataFrame:
+    """The transactions with a bad row. A review without a purchase is skipped but is not bad."""
+    return splittable(writes.where(F.col("outcome") != UNVERIFIED).select("turn").distinct())

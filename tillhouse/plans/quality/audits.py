@@ -58,7 +58,7 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("seq", "table_name")
         .agg(F.min_by("problem", "sign").alias("problem"))
     )
-    garbled = changes.malformed(log).select("seq", "table_name", F.lit("malformed")).distinct()
+    garbled = log.where(changes.is_malformed()).select("seq", "table_name", F.lit("malformed")).distinct()
     return found.union(garbled)
 
 

@@ -274,4 +274,30 @@ final_orders AS (
     SELECT orderid, customerid, order_date, order_status, payment_method, seq AS last_seq
     FROM (FROM order_images UNION ALL BY NAME SELECT 1 AS sign, * FROM shop_orders)
     QUALIFY sign = 1 AND row_number() OVER (PARTITION BY orderid ORDER BY seq DESC, sign DESC) = 1
+),
+running_totals AS (
+    SELECT orderid, sum(order_price)::BIGINT AS order_price, sum(order_count)::BIGINT AS order_count
+    FROM (FROM line_totals UNION ALL SELECT orderid, amount, sign FROM valued_images)
+    GROUP BY orderid
+),
+moved_stock AS (
+    SELECT
+        productid,
+        (s.total_sale + coalesce(sold, 0))::BIGINT AS total_sale,
+        (s.stock - coalesce(sold, 0))::BIGINT AS stock
+    FROM stocked s
+    LEFT JOIN (SELECT productid, sum(units) AS sold FROM line_images GROUP BY ALL) USING (productid)
+),
+moved_carts AS (
+    SELECT customerid, (any_value(cart_count) + coalesce(sum(sign), 0))::BIGINT AS cart_count
+    FROM accounts LEFT JOIN cart_images USING (customerid)
+    GROUP BY customerid
+),
+moved_spend AS (
+    SELECT
+        customerid,
+        count(seq) AS deliveries,
+        (any_value(total_paid) + coalesce(sum(order_price), 0))::BIGINT AS total_paid
+    FROM accounts LEFT JOIN deliveries USING (customerid) LEFT JOIN line_totals USING (orderid)
+    GROUP BY customerid
 )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.operators import derive
 from tillhouse.schema import TABLES
 from tillhouse.sources.readers import read_export
-from tillhouse.sources.store import Replace, Store
+from tillhouse.sources.store import Replace, Store, Write
 
 # The owner of every store whose tables are kept consistent with each other as one shop.
 SHOP = "shop"
@@ -60,11 +60,11 @@ class Shop:
         """This shop with no stored derived column, so that each is recomputed when asked for."""
         return Shop(lambda name: self._open_table(name).select(TABLES[name].export_schema.names))
 
-    def imported(self, store: Store, **derived: Sequence[str]) -> Shop:
+    def imported(self, store: Store, *extra: Write, **derived: Sequence[str]) -> Shop:
         """Make sure the store has the named tables with the given derived columns.
 
-        Only what is missing is written, so a job pays for the copy on its first run and from then
-        on writes only what changes. Returns the shop as the store has it.
+        Only what is missing is written, along with `extra`, so a job pays for the copy on its first
+        run and from then on writes only what changes. Returns the shop as the store has it.
         """
         shop = self.overlaid(store)
         missing = [
@@ -72,8 +72,8 @@ class Shop:
             for name, columns in derived.items()
             if name not in store or not set(columns) <= set(shop.table(name).columns)
         ]
-        if missing:
-            store.commit(*missing)
+        if missing or extra:
+            store.commit(*missing, *extra)
         return self.overlaid(store)
 
     def table(self, name: str, *derived: str) -> DataFrame:

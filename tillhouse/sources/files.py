@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -24,15 +25,16 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
-def last_name(spark: SparkSession, folder: str) -> str | None:
-    """The name in `folder` that sorts last, or None if it holds nothing but hidden files."""
-    file_system, location = locate(spark, folder)
-    entries = file_system.listStatus(location) if file_system.exists(location) else []
-    if not len(entries):
-        return None
-    getattr(spark._jvm, "java.util.Arrays").sort(entries)
-    name = entries[-1].getPath().getName()
-    return None if name.startswith(".") else name
+def pattern_in(folder: str, pattern: str) -> str:
+    """A glob pattern for names in `folder`, whatever characters the folder's own path has."""
+    return join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)), pattern)
+
+
+def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The name in `folder` that sorts last among those that match the pattern, if any does."""
+    file_system, location = locate(spark, pattern_in(folder, pattern))
+    matches = file_system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def read_text(spark: SparkSession, path: str) -> str:

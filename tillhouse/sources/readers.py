@@ -6,8 +6,6 @@ may be one Parquet file or a folder of them.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -70,8 +68,7 @@ def stream_log(
     path = files.join(data_dir, f"{log.name}.parquet")
     if files.is_file(spark, path):
         # The file source follows a folder or a pattern, so name a lone file by a pattern.
-        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(data_dir))
-        path = files.join(literal_folder, f"{{{log.name}.parquet}}")
+        path = files.pattern_in(data_dir, f"{{{log.name}.parquet}}")
     reader = spark.readStream.schema(log.schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

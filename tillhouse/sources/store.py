@@ -77,6 +77,12 @@ class Upsert:
     rows: DataFrame
     key: Sequence[str]
 
+    @classmethod
+    def superseding(cls, table: str, old: DataFrame, new: DataFrame, key: Sequence[str]) -> Upsert:
+        """Put `new` in place of the stored rows `old`, removing those whose key does not return."""
+        gone = old.join(new, list(key), "left_anti").withColumn(DELETED, F.lit(True))
+        return cls(table, new.unionByName(gone, allowMissingColumns=True), key)
+
 
 Write = Create | Replace | Append | Upsert
 
@@ -164,22 +170,30 @@ class Store:
             return rows
         return rows.join(self.read(ledger), id_column, "left_anti").select(rows.columns)
 
-    def commit(self, *writes: Write, **notes: object) -> None:
-        """Run the writes, at most one per table, and publish them with the notes in one step."""
+    def clear(self) -> None:
+        """Start the next version from nothing, so that it holds only what is written from here on."""
+        self._entries, self.notes = {}, {}
+
+    def stage(self, *writes: Write) -> None:
+        """Run the writes side by side. Until the next commit, only this object can read them."""
         tables = [write.table for write in writes]
         if len(set(tables)) < len(tables):
-            raise ValueError(f"a commit takes one write per table, got {tables}")
+            raise ValueError(f"writes that run together need different tables, got {tables}")
         written = concurrently(self.spark, self._write, writes)
-        entries = {**self._entries, **dict(zip(tables, written))}
+        self._entries = {**self._entries, **dict(zip(tables, written))}
+
+    def commit(self, *writes: Write, **notes: object) -> None:
+        """Run the writes and publish them, with all that is staged and the notes, in one step."""
+        self.stage(*writes)
         manifest = {
             "version": self.version + 1,
             "owner": self.owner,
             "notes": {**self.notes, **notes},
-            "tables": {name: asdict(entry) for name, entry in entries.items()},
+            "tables": {name: asdict(entry) for name, entry in self._entries.items()},
         }
         name = f"{manifest['version']:012d}.json"
         files.create_text(self.spark, files.join(self.root, _VERSIONS), name, json.dumps(manifest))
-        self.version, self.notes, self._entries = manifest["version"], manifest["notes"], entries
+        self.version, self.notes = manifest["version"], manifest["notes"]
 
     def compact(self) -> None:
         """Rewrite every table that is spread over several folders into one, for faster reads."""
@@ -193,7 +207,7 @@ class Store:
 
     def _newest_manifest(self) -> dict:
         folder = files.join(self.root, _VERSIONS)
-        name = files.last_name(self.spark, folder)
+        name = files.last_name(self.spark, folder, "[0-9]*.json")
         return json.loads(files.read_text(self.spark, files.join(folder, name))) if name else {}
 
     def _scan(self, schema: StructType, *folders: str) -> DataFrame:
