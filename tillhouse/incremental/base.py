@@ -7,6 +7,7 @@ from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.parallel import together
 from tillhouse.schema import CHANGES, Log
 from tillhouse.shop import Shop
 from tillhouse.sources.readers import read_log
@@ -84,8 +85,8 @@ def apply_log(
     rows = read_log(spark, data_dir, log)
     if up_to is not None:
         rows = rows.where(rows[log.id] <= up_to)
+    unseen = store.unseen(maintainer.relevant(rows).distinct(), ledger, log.id)
     with scratch_scope(spark):
-        maintainer.open()
-        fresh = materialize(store.unseen(maintainer.relevant(rows), ledger, log.id).distinct())
+        _, fresh = together(spark, maintainer.open, lambda: materialize(unseen))
         store.commit(*maintainer.update(fresh), Append(ledger, fresh.select(log.id)))
     return maintainer.result()

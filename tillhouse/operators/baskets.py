@@ -8,16 +8,19 @@ found elsewhere. All counts are exact.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import splittable, stacked, with_match
 from tillhouse.operators.ordered import total, with_running
+from tillhouse.operators.tuning import spread
 from tillhouse.sources.scratch import materialize, materialize_all
 
 SMALL_BASKET_LINES = 32
 
+_MOST_WITHHELD = 256
 _LINE = ["orderid", "productid"]
+_SET = ["stem", "productid"]
 
 
 def top_companions(lines: DataFrame, top_n: int, small: int = SMALL_BASKET_LINES) -> DataFrame:
@@ -30,37 +33,37 @@ def top_companions(lines: DataFrame, top_n: int, small: int = SMALL_BASKET_LINES
     Returns `productid`, `sort_position`, `other_productid`, `shared_orders`, `confidence`, `lift`.
     """
     lines = lines.select(_LINE)
-    sizes, support = materialize_all(_sizes(lines), _support(lines))
-    in_large = lines.join(sizes.where(F.col("size") > small), "orderid")
-
-    # The sum of the baskets' hashes stands for the set of a product's baskets so far.
-    basket_hash = F.xxhash64("orderid").cast("decimal(38,0)")
-    signed = with_running(in_large, ["productid"], _largest_first(), baskets=total(basket_hash))
-    lowest_ids = Window.partitionBy("orderid", "baskets").orderBy("productid")
-    offered = materialize(_first(signed, lowest_ids, top_n + 1).select(_LINE))
-    withheld = in_large.select(_LINE).join(offered, _LINE, "left_anti")
-    partners = lines.join(sizes.where(F.col("size") > small), "orderid", "left_anti").union(offered)
-
-    pair = ["productid", "other_productid"]
-    found = materialize(
-        lines.join(partners.toDF("orderid", "other_productid"), "orderid")
-        .where("productid <> other_productid")
-        .groupBy(pair)
-        .agg(F.count("*").alias("shared_orders"))
+    large, support = materialize_all(_large_baskets(lines, small), _support(lines))
+    in_large = materialize(_with_offered(lines.join(large, "orderid"), top_n + 1))
+
+    # Each pair is counted once, lower id first, in the baskets that offer at least one of the two.
+    in_small = spread(lines.join(large, "orderid", "left_anti"), "orderid")
+    small_pairs = (
+        in_small.groupBy("orderid")
+        .agg(F.sort_array(F.collect_list("productid")).alias("basket"))
+        .selectExpr("basket", "posexplode(basket) AS (place, low)")
+        .selectExpr("low", "explode(slice(basket, place + 2, size(basket))) AS high")
     )
-    missed = (
-        found.join(withheld.toDF("orderid", "other_productid"), "other_productid")
-        .join(in_large, _LINE, "left_semi")
-        .groupBy(pair)
-        .agg(F.count("*").alias("missed"))
+    large_pairs = (
+        in_large.join(in_large.where("offered").selectExpr("orderid", "productid AS offer"), "orderid")
+        .where("NOT offered OR productid < offer")
+        .selectExpr("least(productid, offer) AS low", "greatest(productid, offer) AS high")
     )
-    counted = found.join(missed, pair, "left").withColumn(
-        "shared_orders", F.expr("shared_orders + coalesce(missed, 0)")
+    withheld = in_large.where("NOT offered").groupBy("productid").agg(F.collect_list("orderid"))
+    missed = "coalesce(array_size(array_intersect(low_withheld, high_withheld)), 0)"
+    counted = (
+        small_pairs.union(large_pairs)
+        .groupBy("low", "high")
+        .count()
+        .join(splittable(withheld).toDF("low", "low_withheld"), "low", "left")
+        .join(splittable(withheld).toDF("high", "high_withheld"), "high", "left")
+        .selectExpr("low", "high", f"count + {missed} AS shared_orders")
+        .selectExpr("stack(2, low, high, high, low) AS (productid, other_productid)", "shared_orders")
     )
 
     best_first = Window.partitionBy("productid").orderBy(F.desc("shared_orders"), "other_productid")
     confidence = F.col("shared_orders") / F.col("support")
-    base_rate = F.col("other_support") / sizes.agg(F.count("*")).scalar()
+    base_rate = F.col("other_support") / lines.agg(F.count_distinct("orderid")).scalar()
     return (
         _first(counted, best_first, top_n)
         .join(support, "productid")
@@ -84,72 +87,80 @@ def frequent_sets(lines: DataFrame, min_baskets: int, small: int = SMALL_BASKET_
     more common ones, so a best seller ends sets instead of fanning them out.
     """
     lines = lines.select(_LINE)
+    is_frequent = F.col("baskets") >= min_baskets
     large, support = materialize_all(
-        _sizes(lines).where(F.col("size") > small),
-        _support(lines).where(F.col("support") >= min_baskets),
+        _large_baskets(lines, small), _support(lines).where(F.col("support") >= min_baskets)
+    )
+    items = lines.join(support, "productid")
+
+    # A frequent pair cannot lie only in the `min_baskets - 1` largest baskets of its rarer product.
+    # So those are not paired up; the pairs seen in its other baskets are looked up in them.
+    by_size = Window.partitionBy("productid").orderBy(F.desc("size"), "orderid")
+    in_large = materialize(items.join(large, "orderid"))
+    set_aside = materialize(_first(in_large, by_size, min_baskets - 1).selectExpr("orderid", "productid AS last"))
+    anchors = items.join(set_aside.toDF(*_LINE), _LINE, "left_anti")
+    seen = _extended(spread(anchors, *_LINE), items, ["orderid"])
+    hopeful = materialize(
+        seen.groupBy("last", "productid")
+        .agg(F.count("*").alias("baskets"))
+        .join(splittable(set_aside.groupBy("last").count()), "last", "left")
+        .where(F.col("baskets") + F.coalesce("count", F.lit(0)) >= min_baskets)
     )
-    items = lines.join(support, "productid").withColumn("item", F.struct("support", "productid"))
-    grown = _pair_occurrences(items, large, min_baskets)
+    looked_up = hopeful.join(set_aside, "last").join(in_large, _LINE).withColumn("baskets", F.lit(1))
 
+    stem = F.array("last")
+    counts = stacked([hopeful, looked_up]).withColumn("stem", stem)
+    grown = seen.unionByName(looked_up.select(seen.columns)).withColumn("stem", stem)
     found = []
     while True:
-        frequent = materialize(
-            grown.groupBy("stem", "item")
-            .agg(F.count("*").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
+        frequent = materialize(counts.groupBy(_SET).agg(F.sum("baskets").alias("baskets")).where(is_frequent))
         found.append(frequent)
-        # A larger set is the union of two frequent sets with one stem.
-        if frequent.groupBy("stem").count().where("count > 1").isEmpty():
-            products = F.array_sort(F.array_append("stem", F.col("item.productid")))
+        # A larger set is the union of two frequent sets that differ only in their last product.
+        forks = frequent.groupBy("stem").count().where("count > 1")
+        if forks.isEmpty():
+            products = F.sort_array(F.array_append("stem", F.col("productid")))
             return stacked(found).select(products.alias("products"), "baskets")
-        occurrences = materialize(grown.join(frequent, ["stem", "item"], "left_semi"))
-        grown = (
-            occurrences.join(occurrences.withColumnRenamed("item", "added"), ["orderid", "stem"])
-            .where("item < added")
-            .selectExpr("orderid", "array_append(stem, item.productid) AS stem", "added AS item")
-        )
+        fertile = frequent.join(forks, "stem", "left_semi")
+        occurrences = materialize(grown.drop("last").join(fertile, _SET, "left_semi"))
+        grown = _extended(occurrences, occurrences, ["orderid", "stem"])
+        grown = grown.withColumn("stem", F.array_append("stem", F.col("last")))
+        counts = grown.withColumn("baskets", F.lit(1))
+
 
+def _extended(sets: DataFrame, additions: DataFrame, shared: list[str]) -> DataFrame:
+    """Follow each set's `last` product with every more common `productid` in the same place."""
+    ends = sets.withColumnsRenamed({"productid": "last", "support": "last_support"})
+    more_common = "support > last_support OR support = last_support AND productid > last"
+    return ends.join(additions, shared).where(more_common).drop("last_support")
 
-def _pair_occurrences(items: DataFrame, large: DataFrame, min_baskets: int) -> DataFrame:
-    """Every `orderid` of every pair (`stem`, `item`) that could be frequent.
 
-    A frequent pair cannot lie only in its rarer product's `min_baskets - 1` largest baskets, so
-    those need not be paired up; it is enough to look up in them the pairs seen in the others.
+def _with_offered(in_large: DataFrame, count: int) -> DataFrame:
+    """Flag the `count` lowest ids among a basket's products that share all larger baskets.
+
+    Beyond a product's largest baskets every line is offered, which costs pairs but no accuracy and
+    bounds the number of baskets that withhold any one product.
     """
-    by_size = Window.partitionBy("productid").orderBy(*_largest_first())
-    set_aside = materialize(_first(items.join(large, "orderid"), by_size, min_baskets - 1).select(_LINE))
-    seen = (
-        items.join(set_aside, _LINE, "left_anti")
-        .join(items.selectExpr("orderid", "item AS added"), "orderid")
-        .where("item < added")
-        .select("orderid", "productid", "added")
-    )
-    hopeful = (
-        seen.join(splittable(set_aside.groupBy("productid").agg(F.count("*").alias("aside"))), "productid")
-        .groupBy("productid", "added", "aside")
-        .count()
-        .where(F.col("count") + F.col("aside") >= min_baskets)
-    )
-    in_large = items.join(large, "orderid", "left_semi").selectExpr("orderid", "item AS added")
-    looked_up = hopeful.join(set_aside, "productid").join(in_large, ["orderid", "added"], "left_semi")
-    return seen.union(looked_up.select(seen.columns)).selectExpr(
-        "orderid", "array(productid) AS stem", "added AS item"
+    # The sum of their 64-bit hashes stands for the set of a product's baskets down to each size.
+    so_far = with_running(
+        in_large,
+        ["productid"],
+        [-F.col("size"), "orderid"],
+        baskets=total(F.xxhash64("orderid").cast("decimal(28,0)")),
+        depth=total(F.lit(1)),
     )
+    lowest_ids = Window.partitionBy("orderid", "baskets").orderBy("productid")
+    flagged = with_match(so_far, _first(so_far, lowest_ids, count).select(_LINE), "offered")
+    return flagged.selectExpr(*_LINE, f"offered OR depth > {_MOST_WITHHELD} AS offered")
 
 
-def _sizes(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("orderid").agg(F.count("*").alias("size"))
+def _large_baskets(lines: DataFrame, small: int) -> DataFrame:
+    return lines.groupBy("orderid").agg(F.count("*").alias("size")).where(F.col("size") > small)
 
 
 def _support(lines: DataFrame) -> DataFrame:
     return lines.groupBy("productid").agg(F.count("*").alias("support"))
 
 
-def _largest_first() -> list[Column]:
-    return [F.desc("size"), F.asc("orderid")]
-
-
 def _first(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
     """The first rows of each window. Spark applies the limit before the shuffle as well."""
     numbered = rows.withColumn("sort_position", F.row_number().over(window))

@@ -247,7 +247,7 @@ def with_prices_in_force(lines: DataFrame, prices: DataFrame) -> DataFrame:
     timeline = stacked([lines.withColumn("_is_line", F.lit(True)), prices])
     in_force = {f"_{name}": previous(F.col(name)) for name in values}
     return (
-        with_running(timeline, ["productid"], [F.asc_nulls_first("seq")], **in_force)
+        with_running(timeline, ["productid"], ["seq"], **in_force)
         .where("_is_line AND _product_price IS NOT NULL")
         .select(*lines.columns, *[F.col(f"_{name}").alias(name) for name in values])
     )
@@ -276,5 +276,5 @@ def credits(delivered: DataFrame, valued: DataFrame, opening: DataFrame) -> Data
             opening.selectExpr("orderid", "order_price AS amount"),
         ]
     )
-    worth = with_running(timeline, ["orderid"], [F.asc_nulls_first("seq")], credit=total(F.col("amount")))
+    worth = with_running(timeline, ["orderid"], ["seq"], credit=total(F.col("amount")))
     return worth.where("_is_delivery").select(*delivered.columns, "credit")

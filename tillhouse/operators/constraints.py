@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.fitting import fitted_sql, misfit_name
 from tillhouse.operators.derive import with_purchased_date
 from tillhouse.operators.joins import narrowed, stacked, with_match
+from tillhouse.operators.tuning import unfused
 from tillhouse.schema import FEEDBACK, TABLES, TEXT, Field, Table
 from tillhouse.shop import Shop
 
@@ -56,9 +57,8 @@ def judged(rows: DataFrame, *tables: Table) -> DataFrame:
 
         return F.expr(_per_table(tables, cases))
 
-    return _fitted(rows, tables).withColumns(
-        {"outcome": first_broken(lambda r: r.kind), "rule": first_broken(lambda r: r.name)}
-    )
+    verdict = {"outcome": first_broken(lambda r: r.kind), "rule": first_broken(lambda r: r.name)}
+    return _unfused_if_mixed(_fitted(rows, tables).withColumns(verdict), tables)
 
 
 def violations(rows: DataFrame, kind: str, *tables: Table) -> DataFrame:
@@ -74,8 +74,7 @@ def violations(rows: DataFrame, kind: str, *tables: Table) -> DataFrame:
         return f"array({', '.join(found)})" if found else None
 
     listed = _per_table(tables, broken) or "NULL::ARRAY<STRUCT<rule: STRING, problem: STRING>>"
-    exploded = _fitted(rows, tables).withColumn("_broken", F.explode(F.expr(listed)))
-    return exploded.where("_broken IS NOT NULL").select("*", "_broken.*").drop("_broken")
+    return _fitted(rows, tables).selectExpr("*", f"inline(array_compact({listed}))")
 
 
 def refusing(rows: DataFrame, condition: Column, outcome: str, rule: str) -> DataFrame:
@@ -233,7 +232,12 @@ def _fitted(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
         return f"try_cast({name} AS {table[name].type.simpleString()})"
 
     values = {name: _per_table(tables, lambda table: typed(name, table)) for name in sent_types}
-    return rows.selectExpr(
+    fitted = _unfused_if_mixed(rows, tables).selectExpr(
         *[f"{sql} AS {name}" if sql else name for name, sql in values.items()],
         *[f"{name} AS {sent(name)}" for name, sql in values.items() if sql],
     )
+    return _unfused_if_mixed(fitted, tables)
+
+
+def _unfused_if_mixed(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    return unfused(rows, "table_name") if len(tables) > 1 else rows

@@ -14,6 +14,7 @@ from tillhouse.functions.money import line_value
 from tillhouse.operators.joins import broadcast_if_small
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.reports import LISTING
+from tillhouse.operators.tuning import spread
 from tillhouse.shop import Shop
 
 SEARCH_RESULT = ("product_name", "product_price", "discount", "original_price")
@@ -35,7 +36,8 @@ def _name_fragments(shop: Shop) -> DataFrame:
     """Each product once per fragment of its lower-cased name, for keywords to join on."""
     last_start = "IF(size = 0, 1, char_length(lower_name) - size + 1)"
     return (
-        shop.products.select("productid", *SEARCH_RESULT, F.lower("product_name").alias("lower_name"))
+        spread(shop.products.select("productid", *SEARCH_RESULT), "productid")
+        .withColumn("lower_name", F.lower("product_name"))
         .withColumn("size", F.explode(F.lit(list(patterns.FRAGMENT_LENGTHS))))
         .where("size <= char_length(lower_name)")
         .withColumn("fragment_start", F.expr(f"explode(sequence(1, {last_start}))"))

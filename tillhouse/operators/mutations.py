@@ -139,7 +139,7 @@ def guarded_update(rows: DataFrame, requests: DataFrame, key: str, field: Field)
             tried.selectExpr(key, "expected AS value", "request_id", "request_id AS quoting"),
         ]
     )
-    latest_first = [F.desc_nulls_last("request_id"), F.asc_nulls_first("quoting")]
+    latest_first = [F.col("request_id").isNull(), F.bitwise_not("request_id"), "quoting"]
     links = materialize(
         with_running(events, [key, "value"], latest_first, next=previous(F.col("quoting")))
         .where("quoting IS NULL AND next IS NOT NULL")

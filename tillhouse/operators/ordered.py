@@ -4,7 +4,7 @@ A plain window sends all rows of a group to one task, which fails when one produ
 holds a large share of the data. These operators range-partition on group and order together, so a
 large group is cut into slices of ordinary size. Each slice is scanned by itself and then adjusted
 by what the group's earlier slices add up to. At most one group continues into any slice, so those
-adjustments are at most one row per partition.
+adjustments are at most one row per partition, and are broadcast.
 
 In every function, `order` must tell the rows of a group apart wherever their order matters.
 """
@@ -72,62 +72,85 @@ def previous(value: Column) -> Running:
 
 
 def with_running(rows: DataFrame, by: Sequence[str], order: Order, **wanted: Running) -> DataFrame:
-    """Add a column for each of `wanted`, accumulated in `order` within each group of `by`."""
-    sliced, by = _sliced(rows, by, order)
-    per_slice = sliced.groupBy(_SLICE, *by).agg(
-        *[running.whole(running.value).alias(name) for name, running in wanted.items()]
-    )
-    earlier = _earlier_slices(by)
-    carried = [running.fold(F.col(name)).over(earlier).alias(name) for name, running in wanted.items()]
-    carries = per_slice.select(
-        _SLICE,
-        F.struct(*by).alias("_continued"),
-        F.struct(*carried).alias("_carry"),
-        F.count("*").over(earlier).alias("_earlier"),
-    ).where("_earlier > 0")
+    """Add a column for each of `wanted`, accumulated within each group of `by`.
 
-    continues = F.struct(*by) == F.col("_continued")
-    in_slice = Window.partitionBy(*by, _SLICE).orderBy(_PLACE)
+    Args:
+        order: plain expressions; rows go by ascending values, nulls first.
+    """
+    sliced, by = _sliced(rows.repartitionByRange(*by, *order), by)
+    in_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
     results = {}
     for name, running in wanted.items():
         frame = in_slice.rowsBetween(Window.unboundedPreceding, 0 if running.own_row else -1)
-        carry = F.when(continues, F.col("_carry")[name])
-        results[name] = running.merge(carry, running.fold(running.value).over(frame))
-    return (
-        sliced.join(F.broadcast(carries), _SLICE, "left")
-        .withColumns(results)
-        .select(*dict.fromkeys([*rows.columns, *wanted]))
-    )
+        results[name] = running.fold(running.value).over(frame)
+
+    if _has_several_slices(sliced):
+        sliced = sliced.join(F.broadcast(_carries(sliced, by, order, wanted)), _SLICE, "left")
+        continues = F.struct(*by) == F.col("_continued")
+        for name, running in wanted.items():
+            results[name] = running.merge(F.when(continues, F.col("_carry")[name]), results[name])
+    return sliced.withColumns(results).select(*dict.fromkeys([*rows.columns, *wanted]))
 
 
 def numbered(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -> DataFrame:
-    """Add a 64-bit column that counts the rows of each group of `by` from 1, in `order`."""
-    sliced, by = _sliced(rows, by, order)
-    per_slice = sliced.groupBy(_SLICE, *by).agg(
+    """Add a 64-bit column that counts the rows of each group of `by` from 1.
+
+    Args:
+        order: anything that `orderBy` takes.
+    """
+    in_order = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
+    # Within a partition these ids are consecutive, and in the first one they start at 0.
+    sliced, groups = _sliced(in_order.withColumn(_PLACE, F.monotonically_increasing_id()), by)
+    if not by and not _has_several_slices(sliced):
+        return sliced.select(*rows.columns, (F.col(_PLACE) + 1).alias(name))
+
+    per_slice = sliced.groupBy(_SLICE, *groups).agg(
         F.min(_PLACE).alias("_first"), F.count("*").alias("_rows")
     )
-    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(by)), F.lit(0))
-    piece = F.struct(_SLICE, *by)
+    rows_before = F.coalesce(F.sum("_rows").over(_earlier_slices(groups)), F.lit(0))
+    piece = F.struct(*groups, _SLICE)
     shifts = per_slice.select(
         piece.alias("_piece"), (rows_before + 1 - F.col("_first")).alias("_shift")
     )
-    return sliced.join(shifts, piece == F.col("_piece")).select(
+    return sliced.join(shifts, piece == F.col("_piece"), "left").select(
         *rows.columns, (F.col(_PLACE) + F.col("_shift")).alias(name)
     )
 
 
-def _sliced(rows: DataFrame, by: Sequence[str], order: Order) -> tuple[DataFrame, Sequence[str]]:
-    """Give each row its slice and a number that counts up through the slice without gaps.
-
-    The slices come from a sample, so they are written down before anything depends on them.
-    """
-    ranged = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    marks = {_SLICE: F.spark_partition_id(), _PLACE: F.monotonically_increasing_id()}
-    if not by:
-        marks[_EVERYTHING] = F.lit(True)
+def _sliced(ranged: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    """Mark each row with its slice. Slices come from a sample, so they are written down at once."""
+    marks = {_SLICE: F.spark_partition_id(), **({} if by else {_EVERYTHING: F.lit(True)})}
     return materialize(ranged.withColumns(marks)), by or [_EVERYTHING]
 
 
+def _has_several_slices(sliced: DataFrame) -> bool:
+    """The first slice always writes a file, and every other does if it has rows."""
+    return len(sliced.inputFiles()) > 1
+
+
+def _carries(
+    sliced: DataFrame, by: Sequence[str], order: Order, wanted: dict[str, Running]
+) -> DataFrame:
+    """For each slice that a group continues into: that group, and its values so far."""
+    group = F.struct(*by)
+    edges = sliced.groupBy(_SLICE).agg(F.min(group).alias("_lowest"), F.max(group).alias("_highest"))
+    per_slice = (
+        sliced.join(F.broadcast(edges), _SLICE)
+        .where((group == F.col("_lowest")) | (group == F.col("_highest")))
+        .withColumn(_PLACE, F.struct(*order))
+        .groupBy(_SLICE, *by)
+        .agg(*[running.whole(running.value).alias(name) for name, running in wanted.items()])
+    )
+    earlier = _earlier_slices(by)
+    so_far = [running.fold(F.col(n)).over(earlier).alias(n) for n, running in wanted.items()]
+    return per_slice.select(
+        _SLICE,
+        group.alias("_continued"),
+        F.struct(*so_far).alias("_carry"),
+        F.count("*").over(earlier).alias("_earlier"),
+    ).where("_earlier > 0")
+
+
 def _earlier_slices(by: Sequence[str]) -> WindowSpec:
     """A frame over slice summaries, of which a group has at most one per partition."""
     return Window.partitionBy(*by).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

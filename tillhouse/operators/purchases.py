@@ -51,7 +51,7 @@ def with_purchase_as_of(reviews: DataFrame, id_column: str, orders: DataFrame, l
         .agg(F.min("final_date").alias("final_date"))
     )
     timeline = stacked([reviews, settled])
-    in_time = ["at", F.asc_nulls_first(id_column)]
+    in_time = ["at", id_column]
     judged = materialize(
         with_running(timeline, PAIR, in_time, settled_date=lowest(F.col("final_date")))
         .dropna(subset=id_column)
@@ -133,7 +133,7 @@ def _probed_dates(probes: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     timeline = stacked([history(orders, ["orderid"]), history(lines, LINE), probes, probes.drop("productid")])
     state = highest(F.when(F.col("probe").isNull(), _state("customerid", "order_date")))
     return (
-        with_running(timeline, LINE, ["at", F.asc_nulls_first("probe")], state=state)
+        with_running(timeline, LINE, ["at", "probe"], state=state)
         .dropna(subset="probe")
         .groupBy("probe", "orderid")
         .agg(

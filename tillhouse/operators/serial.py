@@ -44,7 +44,7 @@ def unmet_needs(steps: DataFrame) -> DataFrame:
     failed = unmet.select("turn")
     while True:
         marked = with_match(open_steps, splittable(failed), "_failed")
-        scanned = with_running(marked, ["subject"], [F.asc_nulls_first("turn")], **state)
+        scanned = with_running(marked, ["subject"], ["turn"], **state)
         unmet = materialize(unmet.unionByName(scanned.where(is_unmet).select(steps.columns)))
 
         earlier, failed = failed, unmet.select("turn").distinct()

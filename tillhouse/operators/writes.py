@@ -133,7 +133,7 @@ def true_images(shop: Shop, applied: DataFrame, table: Table) -> DataFrame:
     signed = signed_writes(applied, table)
     stored = shop.table(table.name).select(*key, *values).join(signed.select(key).distinct(), key, "left_semi")
     row = F.when(~F.col("sign").eqNullSafe(-1), F.struct(*values))
-    in_turn = [F.asc_nulls_first("seq"), "sign"]
+    in_turn = ["seq", "sign"]
     return (
         with_running(stacked([signed, stored]), key, in_turn, before=previous(row))
         .dropna(subset="seq")
@@ -165,7 +165,7 @@ def _as_writes(log: Log, rows: DataFrame) -> DataFrame:
 
 
 def _subject(table: str, columns: Iterable[str]) -> str:
-    return f"concat_ws(':', '{table}', {', '.join(f'string({name})' for name in columns)})"
+    return f"concat_ws(':', {', '.join(f'string({name})' for name in columns)}, '{table}')"
 
 
 def _steps(writes: DataFrame, tables: Sequence[Table]) -> DataFrame:

@@ -84,7 +84,7 @@ def price_change_impact(spark: SparkSession, data_dir: str, hours: int = 72) ->
     )
     sales = _inserted(log, "orderlines").select("seq", "ts", "productid", "quantity").distinct()
     timeline = stacked([readings.withColumn("quantity", F.lit(0)), sales])
-    readings_first = ["ts", F.asc_nulls_last("side"), "seq"]
+    readings_first = ["ts", F.col("side").isNull(), "seq"]
     return (
         with_running(timeline, ["productid"], readings_first, sold=total(F.col("quantity")))
         .dropna(subset="side")

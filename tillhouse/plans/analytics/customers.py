@@ -25,7 +25,7 @@ def customer_spend_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     amounts = with_running(
         spend.groupBy("total_paid").agg(F.count("*").alias("tied")),
         by=[],
-        order=[F.desc("total_paid")],
+        order=[-F.col("total_paid")],
         customers=total(F.col("tied")),
         revenue=total(F.col("tied") * F.col("total_paid").cast("decimal(19,0)")),
     )

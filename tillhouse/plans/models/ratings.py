@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable
+from tillhouse.operators.tuning import spread
 from tillhouse.schema import SUBMISSIONS
 from tillhouse.shop import Shop
 from tillhouse.sources.readers import read_log
+from tillhouse.sources.scratch import materialize
 
 WORST, NEUTRAL, BEST = 1.0, 3.0, 5.0
 
@@ -24,6 +26,8 @@ TEXT_FEATURES = 2**16
 TEXT_PENALTY = 1e-4
 TEXT_ITERATIONS = 20
 
+_WORD = r"[\p{L}\p{M}\p{N}]+"
+
 
 def _in_range(stars: Column) -> Column:
     """Stars within the scale, rounded so that the order of float additions does not show."""
@@ -59,16 +63,18 @@ def predict_ratings(
     return scored.select("customerid", "productid", "rate", predicted)
 
 
-def _with_terms(reviews: DataFrame) -> DataFrame:
-    """The reviews that say something, with their words and word pairs, which catch `not bad`."""
+def _with_terms(texts: DataFrame) -> DataFrame:
+    """Add the words of each `text` and its word pairs, which tell `not bad` from `bad`."""
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
-    return (
-        reviews.where(F.trim("comments") != "")
-        .withColumn("words", F.regexp_extract_all(F.lower("comments"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0))
-        .withColumn("terms", F.expr(f"concat(words, array_compact({pairs}))"))
+    return texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0)).withColumn(
+        "terms", F.expr(f"concat(words, array_compact({pairs}))")
     )
 
 
+def _commented(reviews: DataFrame) -> DataFrame:
+    return reviews.where(F.trim("comments") != "").withColumn("text", F.lower("comments"))
+
+
 def rate_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn stars from stored review text, and score every submission that has a comment.
 
@@ -77,18 +83,23 @@ def rate_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     weighs no more than a short one.
     """
     stored = Shop.open(spark, data_dir).feedback.where(F.col("rate").between(WORST, BEST))
-    training = _with_terms(stored.select("rate", "comments"))
-    submissions = read_log(spark, data_dir, SUBMISSIONS).select("submission_id", "rate", "comments")
-    scored = _with_terms(submissions.distinct())
+    submissions = _commented(read_log(spark, data_dir, SUBMISSIONS))
+    scored = submissions.select("submission_id", "rate", "text").distinct()
+    to_features = PipelineModel(
+        [
+            HashingTF(inputCol="terms", outputCol="counts", numFeatures=TEXT_FEATURES),
+            Normalizer(inputCol="counts", outputCol="features", p=1.0),
+        ]
+    )
+    # Stock phrases recur; each is one weighted example, which leaves the least squares fit as it is.
+    examples = _commented(stored).groupBy("text").agg(F.avg("rate").alias("label"), F.count("*").alias("weight"))
+    training = to_features.transform(_with_terms(spread(examples, "text")))
+    training = materialize(training.select("features", "label", "weight"))
     if training.isEmpty():
         return scored.select("submission_id", "rate", F.lit(NEUTRAL).alias("text_rate"))
 
-    stages = [
-        HashingTF(inputCol="terms", outputCol="counts", numFeatures=TEXT_FEATURES),
-        Normalizer(inputCol="counts", outputCol="features", p=1.0),
-        LinearRegression(
-            labelCol="rate", regParam=TEXT_PENALTY, maxIter=TEXT_ITERATIONS, standardization=False
-        ),
-    ]
-    predicted = Pipeline(stages=stages).fit(training).transform(scored)
+    model = LinearRegression(
+        weightCol="weight", regParam=TEXT_PENALTY, maxIter=TEXT_ITERATIONS, standardization=False
+    ).fit(training)
+    predicted = model.transform(to_features.transform(_with_terms(spread(scored, "submission_id"))))
     return predicted.select("submission_id", "rate", _in_range(F.col("prediction")).alias("text_rate"))

@@ -28,31 +28,41 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.open(spark, data_dir)
     log = read_log(spark, data_dir, CHANGES)
 
-    def labelled(rows: DataFrame, table: str) -> DataFrame:
-        key = IMAGES[table].key
-        return rows.withColumns({"table_name": F.lit(table), "k1": F.col(key[0]), "k2": F.col(key[-1])})
-
-    row = ["table_name", "k1", "k2"]
-    events = materialize(
-        stacked(labelled(changes.signed_rows(changes.feed_of(log, t)), t) for t in IMAGES)
-        .drop("ts")
-        .distinct()
-    )
-    stored = stacked(labelled(shop.table(t).select(*IMAGES[t].columns), t) for t in IMAGES)
-    opening = stored.join(events.select(row).distinct(), row, "left_semi").withColumn("sign", F.lit(1))
+    def events(rows: DataFrame, table: str) -> DataFrame:
+        """Signed rows of any table in one shape: a key of two ids, and the values as one text."""
+        image = IMAGES[table]
+        values = ", ".join(f"string({name})" for name in (*image.needed, *image.optional))
+        return rows.selectExpr(
+            f"{image.key[0]} AS first_id",
+            f"{image.key[-1]} AS last_id",
+            f"'{table}' AS table_name",
+            "seq",
+            "sign",
+            f"to_json(array({values})) AS image",
+        )
+
+    def opening(table: str) -> DataFrame:
+        key = list(IMAGES[table].key)
+        touched = logged.where(F.col("table_name") == table).select(row[: len(key)]).toDF(*key)
+        stored = shop.table(table).join(touched.distinct(), key, "left_semi")
+        return events(stored.selectExpr("*", "NULL AS seq", "1 AS sign"), table)
+
+    row = ["first_id", "last_id", "table_name"]
+    feeds = {table: changes.feed_of(log, table) for table in IMAGES}
+    logged = stacked(events(changes.signed_rows(feed), table) for table, feed in feeds.items())
+    logged = materialize(logged.distinct())
+    timeline = stacked([logged, *map(opening, IMAGES)])
 
-    values = F.struct(*[name for name in events.columns if name not in ("seq", "sign", *row)])
-    timeline = stacked([events, opening]).select(*row, "seq", "sign", values.alias("image"))
+    held = previous(F.expr("IF(sign > 0, image, '')"))
     problem = F.expr(
         """CASE
-            WHEN sign < 0 AND NOT before.sign <=> 1 THEN 'missing_row'
-            WHEN sign < 0 AND before.image <> image THEN 'stale_image'
-            WHEN sign > 0 AND before.sign = 1 THEN 'key_taken'
+            WHEN sign < 0 AND coalesce(held, '') = '' THEN 'missing_row'
+            WHEN sign < 0 AND held <> image THEN 'stale_image'
+            WHEN sign > 0 AND held <> '' THEN 'key_taken'
         END"""
     )
-    in_turn = [F.asc_nulls_first("seq"), "sign"]
     found = (
-        with_running(timeline, row, in_turn, before=previous(F.struct("sign", "image")))
+        with_running(timeline, row, ["seq", "sign"], held=held)
         .withColumn("problem", problem)
         .dropna(subset="problem")
         .groupBy("seq", "table_name")

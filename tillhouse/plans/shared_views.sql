@@ -138,11 +138,11 @@ insert_values AS (
         CASE
             WHEN kind = 'text'
                 THEN if(length(rtrim(sent, ' ')) <= max_length, left(sent, max_length), NULL)
-            WHEN kind = 'date'
-                THEN if(bare ~ '\d{4}-\d\d-\d\d' AND bare > '0001', try(bare::DATE)::VARCHAR, NULL)
-            WHEN kind = 'decimal'
-                THEN if(bare ~ '[-+]?\d+(\.\d+)?', try(bare::DECIMAL(30, 2)::DECIMAL(4, 2))::VARCHAR, NULL)
-            WHEN bare !~ '[-+]?\d+' THEN NULL
+            WHEN kind = 'date' AND regexp_full_match(bare, '\d{4}-\d\d-\d\d') AND bare > '0001'
+                THEN try(bare::DATE)::VARCHAR
+            WHEN kind = 'decimal' AND regexp_full_match(bare, '[-+]?\d+(\.\d+)?')
+                THEN try(bare::DECIMAL(30, 2)::DECIMAL(4, 2))::VARCHAR
+            WHEN kind = 'date' OR NOT regexp_full_match(bare, '[-+]?\d+') THEN NULL
             WHEN kind = 'smallint' THEN try(bare::SMALLINT)::VARCHAR
             WHEN kind = 'int' THEN try(bare::INTEGER)::VARCHAR
             ELSE try(bare::BIGINT)::VARCHAR

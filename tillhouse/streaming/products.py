@@ -57,7 +57,7 @@ class SoldOutAlerts(Maintainer):
         ]
         timeline = stacked([steps, redone, *rewound])
         alerts = materialize(
-            with_running(timeline, ["productid"], [F.asc_nulls_first("seq")], after=total(F.col("step")))
+            with_running(timeline, ["productid"], ["seq"], after=total(F.col("step")))
             .selectExpr("seq", "productid", "after - step AS stock_before", "after AS stock_after")
             .where("seq IS NOT NULL AND stock_before > 0 AND stock_after <= 0")
         )
