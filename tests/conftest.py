@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -73,3 +74,27 @@ def as_if_large(settings) -> None:
             "spark.sql.autoBroadcastJoinThreshold": "-1",
         }
     )
+
+
+@pytest.fixture(scope="session")
+def started_cases() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, started_cases, tmp_path_factory) -> Callable:
+    """Run `case(folder, **parameters)` for a parametrized test, and return its result.
+
+    On tables this small a job mostly waits, so the test's first case runs all selected ones at once.
+    """
+
+    def run(case: Callable):
+        if request.node not in started_cases:
+            siblings = [item for item in request.session.items if item.function is request.function]
+            with ThreadPoolExecutor(6) as pool:
+                for item in siblings:
+                    folder = tmp_path_factory.mktemp("case")
+                    started_cases[item] = pool.submit(case, folder, **item.callspec.params)
+        return started_cases.pop(request.node).result()
+
+    return run

@@ -33,11 +33,13 @@ def path_of(folder, table: str) -> Path:
 
 
 def add_file(folder, table: str, rows: list[dict]) -> None:
-    """Add one more Parquet file to a table or log."""
+    """Add one more Parquet file to a table or log, in one step in case a stream is watching."""
     target = path_of(folder, table)
     target.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(rows, to_arrow_schema(FILES[table][1]))
-    pq.write_table(content, target / f"{len(list(target.iterdir()))}.parquet")
+    name = f"{len(list(target.iterdir()))}.parquet"
+    pq.write_table(content, target / f".{name}")
+    (target / f".{name}").rename(target / name)
 
 
 def write_tables(folder, **tables: list[dict]) -> str:
@@ -89,7 +91,9 @@ def customer(customerid: int, **values) -> dict:
     }
 
 
-def order(orderid: int, customerid: int | None = 1, status: str | None = "delivered", **values) -> dict:
+def order(
+    orderid: int, customerid: int | None = 1, status: str | None = "delivered", **values
+) -> dict:
     return {
         "orderid": orderid,
         "customerid": customerid,
@@ -116,13 +120,17 @@ def minute(number: float) -> datetime:
     return JULY + timedelta(minutes=number)
 
 
-def change(seq: int, table: str, old: dict | None = None, new: dict | None = None, **values) -> dict:
+def change(
+    seq: int, table: str, old: dict | None = None, new: dict | None = None, **values
+) -> dict:
     """A change log row. The images tell its operation, and `seq` its time, unless overridden."""
     op = "UPDATE" if old and new else "INSERT" if new else "DELETE"
     row = {"seq": seq, "ts": minute(seq), "received_at": minute(seq), "table_name": table, "op": op}
     for side, image in (("old", old), ("new", new)):
         if image:
-            row |= {f"{side}_{name}": image.get(name) for name in ("orderid", "customerid", "productid")}
+            row |= {
+                f"{side}_{name}": image.get(name) for name in ("orderid", "customerid", "productid")
+            }
             row[f"{side}_row"] = {name: image.get(name) for name in schema.ROW_IMAGE.names}
     return row | values
 
@@ -145,6 +153,8 @@ def call(call_id: int, function: str, argument: str | int | None) -> dict:
     return {"call_id": call_id, "ts": minute(call_id), "function_name": function, column: argument}
 
 
-def password_request(request_id: int, username: str | None, old: str | None, new: str | None) -> dict:
+def password_request(
+    request_id: int, username: str | None, old: str | None, new: str | None
+) -> dict:
     passwords = {"old_password": old, "new_password": new}
     return {"request_id": request_id, "ts": minute(request_id), "username": username, **passwords}

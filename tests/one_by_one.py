@@ -59,7 +59,9 @@ def sent_values(row: dict) -> dict:
     """The columns of an insert log row, with defaults but not yet typed."""
     cells = {cell["col"]: cell["val"] for cell in reversed(row["cells"] or []) if cell}
     return {
-        f.name: row[f.name] if f.parent else cells.get(f.name, row["ts"].date() if f.default == DAY_SENT else f.default)
+        f.name: row[f.name] if f.parent else cells.get(
+            f.name, row["ts"].date() if f.default == DAY_SENT else f.default
+        )
         for f in TABLES[row["table_name"]].writable
     }
 
@@ -71,7 +73,9 @@ def typed(table: str, values: dict) -> dict:
 def check(table: str, row: dict) -> None:
     if any(value is None and TABLES[table][name].required for name, value in row.items()):
         raise Refused("not_null")
-    if any(row.get(name) is not None and row[name] not in allowed for name, allowed in _ALLOWED.items()):
+    if any(
+        row.get(name) is not None and row[name] not in allowed for name, allowed in _ALLOWED.items()
+    ):
         raise Refused("check")
     if table == "products" and row["original_price"] <= row["import_price"]:
         raise Refused("check")
@@ -136,7 +140,10 @@ def linked_accounts(customers: list[dict]) -> list[tuple]:
     for row in customers:
         for contact in (("phone", row["phone"]), ("account", row["bank_account"])):
             if contact[1] and contact != ("phone", "0000000000"):
-                merged = groups[row["customerid"]] | groups[holders.setdefault(contact, row["customerid"])]
+                merged = (
+                    groups[row["customerid"]]
+                    | groups[holders.setdefault(contact, row["customerid"])]
+                )
                 groups |= dict.fromkeys(merged, merged)
     return sorted((member, min(group), len(group)) for member, group in groups.items())
 
@@ -160,7 +167,11 @@ class SerialShop:
     def run(self) -> list[tuple]:
         """Apply all four logs, and return the source, id and outcome of every write."""
         transactions = defaultdict(list)
-        last_id = {name: max(self.rows[name], default=(0,))[0] for name, t in TABLES.items() if t.generated_id}
+        last_id = {
+            name: max(self.rows[name], default=(0,))[0]
+            for name, t in TABLES.items()
+            if t.generated_id
+        }
         for row in in_order(self.data["changes"], "seq"):
             transactions["shop_changes", row["seq"], ""].append(row)
             if row["table_name"] == "orders" and (images := self.images(row)) and images[1]:
@@ -169,21 +180,31 @@ class SerialShop:
             table = row["table_name"]
             if table in last_id:
                 last_id[table] += 1
-            transactions["shop_inserts", row["statement_id"], table].append(row | {"new_id": last_id.get(table)})
+            transactions["shop_inserts", row["statement_id"], table].append(
+                row | {"new_id": last_id.get(table)}
+            )
         for row in in_order(self.data["submissions"], "submission_id"):
             transactions["review_submissions", row["submission_id"], ""].append(row)
         for row in in_order(self.data["passwords"], "request_id"):
             transactions["password_requests", row["request_id"], ""].append(row)
 
         outcomes = []
-        for name in sorted(transactions, key=lambda name: (max(r["ts"] for r in transactions[name]), name)):
+        for name in sorted(
+            transactions, key=lambda name: (max(r["ts"] for r in transactions[name]), name)
+        ):
             source, rows = name[0], transactions[name]
-            before = {table: dict(stored) for table, stored in self.rows.items()} if len(rows) > 1 else self.rows
+            before = (
+                {table: dict(stored) for table, stored in self.rows.items()}
+                if len(rows) > 1
+                else self.rows
+            )
             results = [self.attempt(source, row) for row in rows]
             if not set(results) <= {"applied", "unverified"}:
                 self.rows = before
                 results = ["rolled_back" if result == "applied" else result for result in results]
-            outcomes += [(source, row.get("row_id", name[1]), result) for row, result in zip(rows, results)]
+            outcomes += [
+                (source, row.get("row_id", name[1]), result) for row, result in zip(rows, results)
+            ]
         return sorted(outcomes)
 
     def attempt(self, source: str, row: dict) -> str:
@@ -207,7 +228,10 @@ class SerialShop:
         self.write(row["table_name"], old and key_of(row["table_name"], old), new)
 
     def from_review_submissions(self, row: dict) -> None:
-        values = {name: row[name] for name in ("customerid", "productid", "rate", "comments", "media1", "media2")}
+        values = {
+            name: row[name]
+            for name in ("customerid", "productid", "rate", "comments", "media1", "media2")
+        }
         if row["op"] == "INSERT":
             self.write("feedback", None, values | {"feedback_date": row["ts"].date()})
         elif row["op"] == "UPDATE":
@@ -227,7 +251,11 @@ class SerialShop:
         if not image or row["op"] not in image.ops:
             return None
         old, new = (
-            None if row["op"] == absent_in else {c: row.get(f"{side}_{c}", (row[f"{side}_row"] or {}).get(c)) for c in image.columns}
+            None
+            if row["op"] == absent_in
+            else {
+                c: row.get(f"{side}_{c}", (row[f"{side}_row"] or {}).get(c)) for c in image.columns
+            }
             for side, absent_in in (("old", "INSERT"), ("new", "DELETE"))
         )
         if any(side[c] is None for side in (old, new) if side for c in (*image.key, *image.needed)):
@@ -251,10 +279,14 @@ class SerialShop:
         if new:
             if key_of(table, new) in stored and key_of(table, new) != old_key:
                 raise Refused("duplicate")
-            if table == "customers" and any(c["username"] == new["username"] for c in stored.values()):
+            if table == "customers" and any(
+                c["username"] == new["username"] for c in stored.values()
+            ):
                 raise Refused("duplicate")
             for field in TABLES[table].foreign_keys:
-                if new[field.name] is not None and (new[field.name],) not in self.rows[field.parent]:
+                if new[field.name] is not None and (new[field.name],) not in self.rows[
+                    field.parent
+                ]:
                     raise Refused("foreign_key")
         elif table == "orders" and any(key[0] == old_key[0] for key in self.rows["orderlines"]):
             raise Refused("restricted")
@@ -266,8 +298,12 @@ class SerialShop:
 
     def after_write(self, table: str, old: dict | None, new: dict | None) -> None:
         if table == "products":
-            new["product_price"] = int(Decimal(new["original_price"]) // 100) * (100 - new["discount"])
-        if table == "orders" and old and new and new["order_status"] == "delivered" != old["order_status"]:
+            new["product_price"] = int(Decimal(new["original_price"]) // 100) * (
+                100 - new["discount"]
+            )
+        if table == "orders" and old and new and new["order_status"] == "delivered" != old[
+            "order_status"
+        ]:
             self.add("customers", old["customerid"], total_paid=new["order_price"])
         for sign, row in ((-1, old), (1, new)):
             if row and table == "cartlines":

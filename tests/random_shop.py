@@ -22,17 +22,46 @@ PRODUCT_NAMES = [
     "two\nlines 🙂",
     "",
 ]
-KEYWORDS = ["", "%", "_", "USLAB", "étui", "a_b", "a\\_b", "100\\%", "100\\", "c\\\\d", "o_l", "(x.", "v%b2", "🙂", "none"]
+KEYWORDS = [
+    "",
+    "%",
+    "_",
+    "USLAB",
+    "étui",
+    "a_b",
+    "a\\_b",
+    "100\\%",
+    "100\\",
+    "c\\\\d",
+    "o_l",
+    "(x.",
+    "v%b2",
+    "🙂",
+    "none",
+]
 CATEGORY_NAMES = ["Laptop", "Accessory", "Smartwatch", "Accessory", "laptop", "x" * 51]
 STATUSES = [*ORDER_STATUSES, *["delivered"] * 4, None, "Delivered"]
 PASSWORDS = ["token-a", "token-b", "token-c", "", "p" * 50, "p" * 50 + "  ", "p" * 51, None]
 COMMENTS = [None, "", "  ", "Good", "NOT good\nat all", "c" * 200 + "  ", "c" * 201]
 MEDIA = [None, None, None, "image", "video", "image", "video", "gif"]
 
-ODD_NUMBERS = ["", " 07 ", "+3", "-1", "0", "1.5", "\t2", "２", "1e1", "32768", "2147483648", "9" * 20, None]
+ODD_NUMBERS = [
+    "", " 07 ", "+3", "-1", "0", "1.5", "\t2", "２", "1e1", "32768", "2147483648", "9" * 20, None
+]
 ODD_CELLS = {
-    DATE: ["", " 2024-02-29 ", "2023-02-29", "0000-01-01", "0001-01-01", "2023-7-1", "2023-07-01T00", None],
-    TABLES["products"]["display_size"].type: ["99.995", "-99.994", "6.125", "7.", ".5", "15,6", *ODD_NUMBERS],
+    DATE: [
+        "",
+        " 2024-02-29 ",
+        "2023-02-29",
+        "0000-01-01",
+        "0001-01-01",
+        "2023-7-1",
+        "2023-07-01T00",
+        None,
+    ],
+    TABLES["products"]["display_size"].type: [
+        "99.995", "-99.994", "6.125", "7.", ".5", "15,6", *ODD_NUMBERS
+    ],
 }
 SOUND_CELLS = {
     "gender": ["F", "M ", "F", "M", "x"],
@@ -121,10 +150,21 @@ class _Maker:
         if table == "orders":
             fresh = self.an_order(self.ids()["orderid"])
         else:
-            fresh = self.a_product(self.ids()["productid"]) if table == "products" else self.a_line(table)
+            fresh = (
+                self.a_product(self.ids()["productid"])
+                if table == "products"
+                else self.a_line(table)
+            )
         likely = {"orders": ["order_status"] * 9, "products": ["discount", "original_price"] * 5}
         column = self.pick([*fresh, *likely.get(table, [])])
-        old, new = self.pick([(None, fresh), (None, fresh), (stored, None), *[(stored, stored | {column: fresh[column]})] * 4])
+        old, new = self.pick(
+            [
+                (None, fresh),
+                (None, fresh),
+                (stored, None),
+                *[(stored, stored | {column: fresh[column]})] * 4,
+            ]
+        )
         if new:
             state[table].append(new)
 
@@ -132,7 +172,14 @@ class _Maker:
         row["op"] = "UPDATE" if old and new else "INSERT" if new else "DELETE"
         row["ts"] = making.minute(10 * (seq + self.random.randint(-12, 12)))
         if self.chance(0.08):
-            row |= self.pick([{"op": "update"}, {"table_name": "Orders"}, {"new_row": None}, {"old_productid": None}])
+            row |= self.pick(
+                [
+                    {"op": "update"},
+                    {"table_name": "Orders"},
+                    {"new_row": None},
+                    {"old_productid": None},
+                ]
+            )
         return row
 
     def a_cell(self, field: Field) -> str | None:
@@ -153,12 +200,27 @@ class _Maker:
                 ids["customerid"], ids["productid"] = self.pick(pairs)
             if self.chance(0.1):
                 ids[self.pick(list(ids))] = None
-            named = [f for f in table.writable if not f.parent and self.chance(0.97 if f.required and not f.default else 0.6)]
+            named = [
+                f
+                for f in table.writable
+                if not f.parent and self.chance(0.97 if f.required and not f.default else 0.6)
+            ]
             row_id = 3 * (statement_id ^ 5) + place
-            row = making.insert(row_id, table.name, statement_id, **ids, **{f.name: self.a_cell(f) for f in named})
-            extras = [None, {"col": None, "val": "1"}, {"col": "quantity", "val": "x"}, {"col": "Rate", "val": "9"}]
+            row = making.insert(
+                row_id, table.name, statement_id, **ids, **{f.name: self.a_cell(f) for f in named}
+            )
+            extras = [
+                None,
+                {"col": None, "val": "1"},
+                {"col": "quantity", "val": "x"},
+                {"col": "Rate", "val": "9"},
+            ]
             row["cells"] = None if self.chance(0.02) else [*row["cells"], self.pick(extras)]
-            rows.append(row | {"ts": making.minute(20 * statement_id)} | ({"table_name": "carts"} if self.chance(0.02) else {}))
+            rows.append(
+                row
+                | {"ts": making.minute(20 * statement_id)}
+                | ({"table_name": "carts"} if self.chance(0.02) else {})
+            )
         return rows
 
     def as_arrived(self, rows: list[dict]) -> list[dict]:
@@ -185,13 +247,18 @@ class _Maker:
 
         state = {name: list(rows) for name, rows in shop.items()}
         submissions = [
-            making.submission(n, self.pick(["INSERT"] * 6 + ["UPDATE"] * 4 + ["insert"]), self.a_review(pairs))
+            making.submission(
+                n, self.pick(["INSERT"] * 6 + ["UPDATE"] * 4 + ["insert"]), self.a_review(pairs)
+            )
             | self.pick([{}] * 12 + [{"customerid": None}, {"rate": None}])
             for n in range(0, 4000, 20)
         ]
         arguments = [
             *[("search", keyword) for keyword in (*KEYWORDS, None, "USLAB")],
-            *[("purchase_history", name) for name in ("user1", "user2", "user2", "USER3", "", None)],
+            *[
+                ("purchase_history", name)
+                for name in ("user1", "user2", "user2", "USER3", "", None)
+            ],
             *[("detail_order", orderid) for orderid in (1, 2, 2, 63, 999, None)],
             *[("bestseller", name) for name in ("Laptop", "Accessory", "Drone", "' OR ''='", None)],
             ("Search", "a"),

@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from concurrent.futures import Future, ThreadPoolExecutor
-
 import pytest
 
-from tests.comparing import assert_same_table, run_sql
+from tests.comparing import assert_matches_sql
 from tillhouse import jobs
 from tillhouse.portable_sql import portable_sql
 
@@ -17,32 +14,28 @@ WITH_SQL = [name for name in jobs.__all__ if portable_sql(getattr(jobs, name))]
 ROWS_WHEN_EMPTY = {"build_shop": 22, "publish_reports": 10, "typed_scan": 44}
 
 
-@pytest.fixture(scope="module")
-def folders(sample_dir, odd_dir, empty_dir) -> dict[str, str]:
-    return {"sample": sample_dir("sf0.001"), "odd": odd_dir, "empty": empty_dir}
-
+def comparison(spark, data_dir):
+    def case(folder, name):
+        job = getattr(jobs, name)
+        assert_matches_sql(job(spark, data_dir), job, data_dir)
 
-@pytest.fixture(scope="module")
-def results(request, spark, folders) -> Iterator[dict[tuple[str, str], Future]]:
-    """Start the jobs of all selected tests at once; on tables this small each mostly waits."""
+    return case
 
-    def run(name: str, tables: str):
-        return getattr(jobs, name)(spark, folders[tables]).toArrow()
 
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(p["name"], p["tables"]): pool.submit(run, p["name"], p["tables"]) for p in selected}
-    pool.shutdown(cancel_futures=True)
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_equals_sql_on_sample_tables(spark, side_by_side, sample_dir, name):
+    side_by_side(comparison(spark, sample_dir("sf0.001")))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample", "odd"])
-def test_result_equals_sql(results, folders, name, tables):
-    expected = run_sql(portable_sql(getattr(jobs, name)), folders[tables])
-    assert_same_table(results[name, tables].result(), expected)
+def test_equals_sql_on_odd_tables_without_a_cross_join(
+    spark, side_by_side, settings, odd_dir, name
+):
+    settings({"spark.sql.crossJoin.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    side_by_side(comparison(spark, odd_dir))
 
 
 @pytest.mark.parametrize("name", jobs.__all__)
-@pytest.mark.parametrize("tables", ["empty"])
-def test_copes_with_an_empty_shop(results, name, tables):
-    assert results[name, tables].result().num_rows == ROWS_WHEN_EMPTY.get(name, 0)
+def test_copes_with_an_empty_shop(spark, side_by_side, empty_dir, name):
+    rows = side_by_side(lambda folder, name: getattr(jobs, name)(spark, empty_dir).collect())
+    assert len(rows) == ROWS_WHEN_EMPTY.get(name, 0)

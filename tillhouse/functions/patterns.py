@@ -51,4 +51,6 @@ def regex_sql(keyword: str) -> str:
 
 def matches_sql(lower_name: str, lower_keyword: str, regex: str) -> str:
     """Whether a lower-cased name matches a lower-cased keyword, given its `regex_sql`."""
-    return f"IF({regex} IS NULL, contains({lower_name}, {lower_keyword}), {lower_name} RLIKE {regex})"
+    return (
+        f"IF({regex} IS NULL, contains({lower_name}, {lower_keyword}), {lower_name} RLIKE {regex})"
+    )

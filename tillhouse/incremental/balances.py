@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes, derive
+from tillhouse.operators import changes, derive, movements
 from tillhouse.sources.store import Create, Replace, Upsert, Write
 
 
@@ -30,7 +30,7 @@ class Balance(Maintainer):
     opens_new_keys: ClassVar[bool] = False
 
     @abstractmethod
-    def movements(self, feed: DataFrame) -> DataFrame:
+    def net_change(self, feed: DataFrame) -> DataFrame:
         """By how much a feed moves the balances, with one row per key."""
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -38,7 +38,7 @@ class Balance(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         stored = self.store.read(self.table)
-        after = changes.moved(stored, self.movements(rows), self.key, self.opens_new_keys)
+        after = movements.applied(stored, self.net_change(rows), self.key, self.opens_new_keys)
         return [Upsert(self.table, after, self.key)]
 
     def result(self) -> DataFrame:
@@ -56,8 +56,8 @@ class Stock(Balance):
         stocked = self.shop.stocked_products.select("productid", "total_sale", "stock")
         return [Replace(self.table, stocked)]
 
-    def movements(self, feed: DataFrame) -> DataFrame:
-        return changes.stock_movements(changes.signed_rows(feed))
+    def net_change(self, feed: DataFrame) -> DataFrame:
+        return movements.of_stock(changes.signed_rows(feed))
 
 
 class CartCounts(Balance):
@@ -71,8 +71,8 @@ class CartCounts(Balance):
         counted = self.shop.table("customers", "cart_count")
         return [Replace(self.table, counted.select("customerid", "cart_count"))]
 
-    def movements(self, feed: DataFrame) -> DataFrame:
-        return changes.cart_movements(changes.signed_rows(feed))
+    def net_change(self, feed: DataFrame) -> DataFrame:
+        return movements.of_carts(changes.signed_rows(feed))
 
 
 class Spend(Balance):
@@ -86,14 +86,16 @@ class Spend(Balance):
         totals = derive.order_totals(self.shop.orderlines, self.shop.products)
         self.store.stage(Replace("order_values", totals.drop("order_count")))
         customers = self.shop.customers.selectExpr("customerid", "0L AS deliveries")
-        valued = self.shop.orders.drop("order_price").join(self.store.read("order_values"), "orderid")
+        valued = self.shop.orders.drop("order_price").join(
+            self.store.read("order_values"), "orderid"
+        )
         return [Replace(self.table, derive.with_total_paid(customers, valued))]
 
-    def movements(self, feed: DataFrame) -> DataFrame:
+    def net_change(self, feed: DataFrame) -> DataFrame:
         times = changes.deliveries(feed).groupBy("orderid", "customerid").count()
         valued = derive.with_totals(times, self.store.read("order_values"), ["orderid"])
         credit = F.col("count") * F.col("order_price")
-        return changes.summed(valued, self.key, deliveries=F.col("count"), total_paid=credit)
+        return movements.summed(valued, self.key, deliveries=F.col("count"), total_paid=credit)
 
 
 class HourlySales(Balance):
@@ -105,16 +107,20 @@ class HourlySales(Balance):
     opens_new_keys = True
 
     def opening(self) -> list[Write]:
-        columns = "sale_date DATE, sale_hour INT, categoryid BIGINT, net_units BIGINT, net_value BIGINT"
+        columns = (
+            "sale_date DATE, sale_hour INT, categoryid BIGINT, net_units BIGINT, net_value BIGINT"
+        )
         catalogue = self.shop.products.select("productid", "categoryid", "product_price")
         return [Create(self.table, columns), Replace("catalogue", catalogue)]
 
-    def movements(self, feed: DataFrame) -> DataFrame:
+    def net_change(self, feed: DataFrame) -> DataFrame:
         lines = (
             changes.signed_rows(feed)
-            .groupBy(F.to_date("ts").alias("sale_date"), F.hour("ts").alias("sale_hour"), "productid")
-            .agg(F.sum(changes.signed_units()).alias("units"))
+            .groupBy(
+                F.to_date("ts").alias("sale_date"), F.hour("ts").alias("sale_hour"), "productid"
+            )
+            .agg(F.sum(movements.signed_units()).alias("units"))
             .join(self.store.read("catalogue"), "productid")
         )
         value = F.col("units") * F.col("product_price")
-        return changes.summed(lines, self.key, net_units=F.col("units"), net_value=value)
+        return movements.summed(lines, self.key, net_units=F.col("units"), net_value=value)

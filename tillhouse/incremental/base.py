@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.parallel import together
 from tillhouse.schema import CHANGES, Log
 from tillhouse.shop import Shop
+from tillhouse.sources.ledger import unseen
 from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Append, Store, Write
@@ -85,8 +86,8 @@ def apply_log(
     rows = read_log(spark, data_dir, log)
     if up_to is not None:
         rows = rows.where(rows[log.id] <= up_to)
-    unseen = store.unseen(maintainer.relevant(rows).distinct(), ledger, log.id)
+    rows = unseen(maintainer.relevant(rows), store, ledger, log.id).distinct()
     with scratch_scope(spark):
-        _, fresh = together(spark, maintainer.open, lambda: materialize(unseen))
+        _, fresh = together(spark, maintainer.open, lambda: materialize(rows))
         store.commit(*maintainer.update(fresh), Append(ledger, fresh.select(log.id)))
     return maintainer.result()

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes
+from tillhouse.operators import changes, pricing
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.joins import splittable, stacked
 from tillhouse.operators.ordered import numbered
@@ -86,16 +86,22 @@ class Catalogue(Maintainer):
     def update(self, rows: DataFrame) -> list[Write]:
         products = self.store.read("products")
         history = materialize(
-            self._histories(changes.repricings(rows).join(products, "productid", "left_semi"))
+            self._histories(pricing.repricings(rows).join(products, "productid", "left_semi"))
+        )
+        prices = history.where("next_seq IS NULL").selectExpr(
+            "productid", "product_price AS current"
         )
-        prices = history.where("next_seq IS NULL").selectExpr("productid", "product_price AS current")
         values = (*IMAGES["products"].needed, "last_seq")
-        logged = changes.last_writes(rows, "products").select("productid", F.struct(*values).alias("logged"))
+        logged = changes.last_writes(rows, "products").select(
+            "productid", F.struct(*values).alias("logged")
+        )
         is_newer = F.expr("last_seq IS NULL OR logged.last_seq > last_seq")
         after = (
             products.join(logged, "productid")
             .join(prices, "productid", "left")
-            .withColumns({c: F.when(is_newer, F.col("logged")[c]).otherwise(F.col(c)) for c in values})
+            .withColumns(
+                {c: F.when(is_newer, F.col("logged")[c]).otherwise(F.col(c)) for c in values}
+            )
             .withColumn("product_price", F.coalesce("current", "product_price"))
             .select(products.columns)
         )
@@ -117,5 +123,9 @@ class Catalogue(Maintainer):
             numbered(prices.drop("next_seq"), "place", opening_first, by=["productid"])
             .withColumn("price_version", (F.col("place") - 1).cast("int"))
         )
-        following = versions.selectExpr("productid", "price_version - 1 AS price_version", "seq AS next_seq")
-        return versions.join(following, ["productid", "price_version"], "left").select(stored.columns)
+        following = versions.selectExpr(
+            "productid", "price_version - 1 AS price_version", "seq AS next_seq"
+        )
+        return versions.join(
+            following, ["productid", "price_version"], "left"
+        ).select(stored.columns)

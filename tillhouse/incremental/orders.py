@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes, derive
+from tillhouse.operators import changes, derive, movements, pricing
 from tillhouse.operators.joins import splittable, stacked
 from tillhouse.schema import ORDERS
 from tillhouse.shop import Shop
@@ -41,7 +41,7 @@ class PriceBook:
         stored_prices, stored_images = self.store.read("prices"), self.store.read("line_images")
         new_images = changes.signed_rows(changes.feed_of(log, "orderlines")).drop("ts")
         new_prices = (
-            changes.repricings(changes.feed_of(log, "products"))
+            pricing.repricings(changes.feed_of(log, "products"))
             .join(stored_prices.where("seq IS NULL"), "productid", "left_semi")
             .select(stored_prices.columns)
         )
@@ -55,15 +55,19 @@ class PriceBook:
 
         products = new_images.select("productid").union(new_prices.select("productid")).distinct()
         known_prices = stored_prices.join(splittable(products), "productid", "left_semi")
-        prices = stacked([known_prices.withColumn("booked_price", F.col("product_price")), new_prices])
-        valued = changes.with_prices_in_force(stacked([new_images, overtaken]), prices)
-        movements = changes.summed(
+        prices = stacked(
+            [known_prices.withColumn("booked_price", F.col("product_price")), new_prices]
+        )
+        valued = pricing.with_prices_in_force(stacked([new_images, overtaken]), prices)
+        net = movements.summed(
             valued,
             ["orderid"],
-            order_price=changes.signed_units() * F.expr("product_price - IF(booked, booked_price, 0)"),
+            order_price=movements.signed_units() * F.expr(
+                "product_price - IF(booked, booked_price, 0)"
+            ),
             order_count=F.expr("IF(booked, 0, sign)"),
         )
-        return movements, [Append("prices", new_prices), Append("line_images", new_images)]
+        return net, [Append("prices", new_prices), Append("line_images", new_images)]
 
 
 def absent_orders(shop: Shop) -> Replace:
@@ -87,7 +91,9 @@ def with_stored_state(store: Store, ids: DataFrame) -> DataFrame:
         return F.struct(*[F.col(c) if c in columns else d.alias(c) for c, d in defaults.items()])
 
     def touched(table: DataFrame, name: str) -> DataFrame:
-        return table.join(ids, "orderid", "left_semi").select("orderid", state(table.columns).alias(name))
+        return table.join(ids, "orderid", "left_semi").select(
+            "orderid", state(table.columns).alias(name)
+        )
 
     present = touched(store.read("orders").withColumn(DELETED, F.lit(False)), "_present")
     absent = touched(store.read("absent_orders"), "_absent")
@@ -98,12 +104,12 @@ def with_stored_state(store: Store, ids: DataFrame) -> DataFrame:
     )
 
 
-def order_writes(store: Store, log: DataFrame, movements: DataFrame) -> list[Write]:
-    """Store the log's newest order headers, and move totals, in `orders` and `absent_orders`."""
-    headers = changes.last_writes(changes.feed_of(log, "orders"), "orders")
+def order_writes(store: Store, feed: DataFrame, net: DataFrame) -> list[Write]:
+    """Store the feed's newest order headers, and move totals, in `orders` and `absent_orders`."""
+    headers = changes.last_writes(feed, "orders")
     fields = [name for name in headers.columns if name != "orderid"]
     touched = materialize(
-        headers.select("orderid", F.struct(*fields).alias("logged")).join(movements, "orderid", "full")
+        headers.select("orderid", F.struct(*fields).alias("logged")).join(net, "orderid", "full")
     )
     newer = "logged.last_seq > stored.last_seq OR logged IS NOT NULL AND stored.last_seq IS NULL"
     after = materialize(
@@ -136,19 +142,21 @@ class FixedPriceTotals(Maintainer):
         totals = derive.order_totals(self.shop.orderlines, self.shop.products)
         listed = self.shop.orders.selectExpr("orderid", "true AS listed")
         either = totals.join(listed, "orderid", "full").selectExpr(
-            "orderid", *[f"IF(order_count IS NULL, 0, {name}) AS {name}" for name in TOTALS], "listed"
+            "orderid",
+            *[f"IF(order_count IS NULL, 0, {name}) AS {name}" for name in TOTALS],
+            "listed",
         )
         return [Replace("order_totals", either), *PriceBook.opening(self.shop)]
 
     def update(self, rows: DataFrame) -> list[Write]:
         lines = derive.priced_lines(changes.signed_rows(rows), self.store.read("prices"))
-        return [self._moved_by(changes.order_movements(lines))]
+        return [self._moved_by(movements.of_orders(lines))]
 
     def result(self) -> DataFrame:
         return self.store.read("order_totals").where("listed").drop("listed")
 
-    def _moved_by(self, movements: DataFrame) -> Upsert:
-        after = changes.moved(self.store.read("order_totals"), movements, ORDERS.key, open_new=True)
+    def _moved_by(self, net: DataFrame) -> Upsert:
+        after = movements.applied(self.store.read("order_totals"), net, ORDERS.key, open_new=True)
         return Upsert("order_totals", after.withColumn("listed", F.lit(True)), ORDERS.key)
 
 
@@ -159,8 +167,8 @@ class RepricedTotals(FixedPriceTotals):
         return rows.where(F.col("table_name").isin("orderlines", "products"))
 
     def update(self, rows: DataFrame) -> list[Write]:
-        movements, memory = PriceBook(self.store).take_in(rows)
-        return [self._moved_by(movements), *memory]
+        net, memory = PriceBook(self.store).take_in(rows)
+        return [self._moved_by(net), *memory]
 
 
 class LiveOrders(Maintainer):
@@ -174,9 +182,10 @@ class LiveOrders(Maintainer):
         return [Replace("orders", orders), absent_orders(self.shop), *PriceBook.opening(self.shop)]
 
     def update(self, rows: DataFrame) -> list[Write]:
-        movements, memory = PriceBook(self.store).take_in(rows)
+        net, memory = PriceBook(self.store).take_in(rows)
         quarantine = Append("malformed_changes", rows.where(changes.is_malformed()))
-        return [*order_writes(self.store, rows, movements), *memory, quarantine]
+        feed = changes.feed_of(rows, "orders")
+        return [*order_writes(self.store, feed, net), *memory, quarantine]
 
     def result(self) -> DataFrame:
         return self.store.read("orders").select("orderid", "customerid", "order_status", *TOTALS)

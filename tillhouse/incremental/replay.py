@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental import orders
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes
+from tillhouse.operators import changes, movements, pricing
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.joins import stacked
-from tillhouse.parallel import concurrently
+from tillhouse.parallel import together
 from tillhouse.schema import CUSTOMERS, PRODUCTS
 from tillhouse.shop import SHOP
 from tillhouse.sources.scratch import materialize
@@ -32,7 +32,8 @@ class Replay(Maintainer):
     owner = SHOP
 
     def open(self) -> None:
-        extra = [] if "absent_orders" in self.store else [orders.absent_orders(self.shop.overlaid(self.store))]
+        is_first_replay = "absent_orders" not in self.store
+        extra = [orders.absent_orders(self.shop.overlaid(self.store))] if is_first_replay else []
         self.shop = self.shop.imported(
             self.store,
             *extra,
@@ -48,17 +49,26 @@ class Replay(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         self._refuse_late_changes(rows)
-        lines = changes.signed_rows(changes.feed_of(rows, "orderlines")).drop("ts")
-        repriced = changes.repricings(changes.feed_of(rows, "products"))
-        valued = materialize(changes.valued_lines(lines, self.shop.products, repriced))
-        steps = [
-            lambda: orders.order_writes(self.store, rows, changes.order_movements(valued)),
-            lambda: [self._products(rows, lines, repriced)],
-            lambda: [self._customers(rows, valued)],
+        feeds = {table: changes.feed_of(rows, table) for table in IMAGES}
+        lines = changes.signed_rows(feeds["orderlines"]).drop("ts")
+        repriced = pricing.repricings(feeds["products"])
+        valued = materialize(pricing.valued_lines(lines, self.shop.products, repriced))
+
+        order_writes, products, customers = together(
+            self.store.spark,
+            lambda: orders.order_writes(self.store, feeds["orders"], movements.of_orders(valued)),
+            lambda: self._products(feeds["products"], lines),
+            lambda: self._customers(feeds["orders"], feeds["cartlines"], valued),
+        )
+        line_writes = [
+            Upsert(table, changes.last_writes(feeds[table], table), IMAGES[table].key)
+            for table in ("orderlines", "cartlines")
         ]
         return [
-            *[write for done in concurrently(self.store.spark, lambda step: step(), steps) for write in done],
-            *[self._lines(rows, table) for table in ("orderlines", "cartlines")],
+            Upsert("products", products, PRODUCTS.key),
+            Upsert("customers", customers, CUSTOMERS.key),
+            *order_writes,
+            *line_writes,
             Append("malformed_changes", rows.where(changes.is_malformed())),
         ]
 
@@ -75,34 +85,37 @@ class Replay(Maintainer):
                 "and use up_to to hold back changes that may still be overtaken"
             )
 
-    @staticmethod
-    def _lines(rows: DataFrame, table: str) -> Upsert:
-        last = changes.last_writes(changes.feed_of(rows, table), table)
-        return Upsert(table, last.drop("last_seq"), IMAGES[table].key)
-
-    def _products(self, rows: DataFrame, lines: DataFrame, repriced: DataFrame) -> Upsert:
-        values = IMAGES["products"].needed
-        edits = changes.last_writes(changes.feed_of(rows, "products"), "products").join(
-            repriced.groupBy("productid").agg(F.max_by("product_price", "seq").alias("product_price")),
-            "productid",
-            "left",
+    def _products(self, feed: DataFrame, lines: DataFrame) -> DataFrame:
+        """The products that were edited or sold, as they are after the batch."""
+        edited = (*IMAGES["products"].needed, "product_price")
+        edits = (
+            changes.last_writes(feed, "products")
+            .join(pricing.latest_prices(pricing.repricings(feed)), "productid", "left")
+            .select("productid", F.struct(*edited).alias("edit"))
+        )
+        only_edited = feed.selectExpr("new.productid", "0L AS sign", "0 AS quantity")
+        sold = movements.of_stock(stacked([lines, only_edited]))
+        return (
+            movements.applied(self.shop.products, sold, PRODUCTS.key)
+            .join(edits, "productid", "left")
+            .withColumns({name: F.coalesce(F.col("edit")[name], name) for name in edited})
+            .drop("edit")
         )
-        unsold = edits.selectExpr("productid", "0L AS sign", "0 AS quantity")
-        touched = changes.moved(self.shop.products, changes.stock_movements(stacked([lines, unsold])), PRODUCTS.key)
-        edited = (*values, "product_price")
-        after = touched.join(
-            edits.select("productid", F.struct(*edited).alias("edit")), "productid", "left"
-        ).withColumns({name: F.coalesce(F.col("edit")[name], name) for name in edited})
-        return Upsert("products", after.drop("edit"), PRODUCTS.key)
-
-    def _customers(self, rows: DataFrame, valued: DataFrame) -> Upsert:
-        deliveries = changes.deliveries(changes.feed_of(rows, "orders"))
+
+    def _customers(
+        self, order_feed: DataFrame, cart_feed: DataFrame, valued: DataFrame
+    ) -> DataFrame:
+        """The customers who were credited or whose cart changed, as they are after the batch."""
+        deliveries = changes.deliveries(order_feed)
         delivered = materialize(deliveries.select("orderid").distinct())
-        opening = orders.with_stored_state(self.store, delivered).select("orderid", "stored.order_price")
-        credits = changes.credits(deliveries, valued.join(delivered, "orderid", "left_semi"), opening)
-        cart_lines = changes.signed_rows(changes.feed_of(rows, "cartlines"))
+        before = orders.with_stored_state(self.store, delivered)
+        credits = pricing.credits(
+            deliveries,
+            valued.join(delivered, "orderid", "left_semi"),
+            before.select("orderid", "stored.order_price"),
+        )
         terms = credits.selectExpr("customerid", "credit", "0L AS sign").union(
-            cart_lines.selectExpr("customerid", "0L AS credit", "sign")
+            changes.signed_rows(cart_feed).selectExpr("customerid", "0L AS credit", "sign")
         )
-        movements = changes.summed(terms, CUSTOMERS.key, total_paid=F.col("credit"), cart_count=F.col("sign"))
-        return Upsert("customers", changes.moved(self.shop.customers, movements, CUSTOMERS.key), CUSTOMERS.key)
+        net = movements.summed(terms, CUSTOMERS.key, total_paid="credit", cart_count="sign")
+        return movements.applied(self.shop.customers, net, CUSTOMERS.key)

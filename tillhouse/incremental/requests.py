@@ -48,7 +48,9 @@ class VerifiedReviews(Maintainer):
 
     def result(self) -> DataFrame:
         accepted = self.store.read("accepted_reviews").withColumn("accepted", F.lit(True))
-        return accepted.union(self.store.read("refused_reviews").withColumn("accepted", F.lit(False)))
+        return accepted.union(
+            self.store.read("refused_reviews").withColumn("accepted", F.lit(False))
+        )
 
 
 class ReviewEdits(Maintainer):
@@ -58,7 +60,9 @@ class ReviewEdits(Maintainer):
     owner = SHOP
 
     def open(self) -> None:
-        versions = Create("review_versions", "customerid BIGINT, productid BIGINT, last_edit BIGINT")
+        versions = Create(
+            "review_versions", "customerid BIGINT, productid BIGINT, last_edit BIGINT"
+        )
         extra = [] if versions.table in self.store else [versions]
         self.shop = self.shop.imported(self.store, *extra, feedback=["purchased_date"])
 
@@ -68,8 +72,12 @@ class ReviewEdits(Maintainer):
     def update(self, rows: DataFrame) -> list[Write]:
         key = list(FEEDBACK.key)
         reviews = narrowed(self.shop.feedback, rows, key)
-        edits = with_match(constraints.judged_reviews(rows, self.shop), reviews.select(key), "_stored")
-        edits = materialize(constraints.refusing(edits, ~F.col("_stored"), constraints.MISSING_ROW, "key"))
+        edits = with_match(
+            constraints.judged_reviews(rows, self.shop), reviews.select(key), "_stored"
+        )
+        edits = materialize(
+            constraints.refusing(edits, ~F.col("_stored"), constraints.MISSING_ROW, "key")
+        )
 
         latest = (
             edits.where("outcome IS NULL")
@@ -80,16 +88,26 @@ class ReviewEdits(Maintainer):
             .where("last_edit IS NULL OR submission_id > last_edit")
         )
         as_sent = [F.col(constraints.sent(name)).alias(name) for name in EDITABLE]
-        refused = edits.dropna(subset="outcome").select("submission_id", *key, *as_sent, "outcome", "rule")
+        refused = edits.dropna(subset="outcome").select(
+            "submission_id", *key, *as_sent, "outcome", "rule"
+        )
         return [
-            Upsert("feedback", latest.join(reviews.select(*key, "feedback_date"), key).select(reviews.columns), key),
+            Upsert(
+                "feedback",
+                latest.join(reviews.select(*key, "feedback_date"), key).select(reviews.columns),
+                key,
+            ),
             Upsert("review_versions", latest.selectExpr(*key, "submission_id AS last_edit"), key),
             Append("refused_review_edits", refused),
         ]
 
     def result(self) -> DataFrame:
-        reviews = self.store.read("feedback").select(*FEEDBACK.key, *EDITABLE, "feedback_date", "purchased_date")
-        return with_match(reviews, self.store.read("review_versions").select(*FEEDBACK.key), "edited")
+        reviews = self.store.read("feedback").select(
+            *FEEDBACK.key, *EDITABLE, "feedback_date", "purchased_date"
+        )
+        return with_match(
+            reviews, self.store.read("review_versions").select(*FEEDBACK.key), "edited"
+        )
 
 
 class Passwords(Maintainer):
@@ -107,7 +125,9 @@ class Passwords(Maintainer):
         )
 
     def update(self, rows: DataFrame) -> list[Write]:
-        update = mutations.guarded_update(self.shop.customers, rows, "username", CUSTOMERS["password"])
+        update = mutations.guarded_update(
+            self.shop.customers, rows, "username", CUSTOMERS["password"]
+        )
         return [
             Upsert("customers", update.changed, CUSTOMERS.key),
             Append("password_outcomes", update.outcomes),

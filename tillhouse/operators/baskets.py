@@ -45,7 +45,9 @@ def top_companions(lines: DataFrame, top_n: int, small: int = SMALL_BASKET_LINES
         .selectExpr("low", "explode(slice(basket, place + 2, size(basket))) AS high")
     )
     large_pairs = (
-        in_large.join(in_large.where("offered").selectExpr("orderid", "productid AS offer"), "orderid")
+        in_large.join(
+            in_large.where("offered").selectExpr("orderid", "productid AS offer"), "orderid"
+        )
         .where("NOT offered OR productid < offer")
         .selectExpr("least(productid, offer) AS low", "greatest(productid, offer) AS high")
     )
@@ -58,7 +60,9 @@ def top_companions(lines: DataFrame, top_n: int, small: int = SMALL_BASKET_LINES
         .join(splittable(withheld).toDF("low", "low_withheld"), "low", "left")
         .join(splittable(withheld).toDF("high", "high_withheld"), "high", "left")
         .selectExpr("low", "high", f"count + {missed} AS shared_orders")
-        .selectExpr("stack(2, low, high, high, low) AS (productid, other_productid)", "shared_orders")
+        .selectExpr(
+            "stack(2, low, high, high, low) AS (productid, other_productid)", "shared_orders"
+        )
     )
 
     best_first = Window.partitionBy("productid").orderBy(F.desc("shared_orders"), "other_productid")
@@ -97,7 +101,9 @@ def frequent_sets(lines: DataFrame, min_baskets: int, small: int = SMALL_BASKET_
     # So those are not paired up; the pairs seen in its other baskets are looked up in them.
     by_size = Window.partitionBy("productid").orderBy(F.desc("size"), "orderid")
     in_large = materialize(items.join(large, "orderid"))
-    set_aside = materialize(_first(in_large, by_size, min_baskets - 1).selectExpr("orderid", "productid AS last"))
+    set_aside = materialize(
+        _first(in_large, by_size, min_baskets - 1).selectExpr("orderid", "productid AS last")
+    )
     anchors = items.join(set_aside.toDF(*_LINE), _LINE, "left_anti")
     seen = _extended(spread(anchors, *_LINE), items, ["orderid"])
     hopeful = materialize(
@@ -106,14 +112,18 @@ def frequent_sets(lines: DataFrame, min_baskets: int, small: int = SMALL_BASKET_
         .join(splittable(set_aside.groupBy("last").count()), "last", "left")
         .where(F.col("baskets") + F.coalesce("count", F.lit(0)) >= min_baskets)
     )
-    looked_up = hopeful.join(set_aside, "last").join(in_large, _LINE).withColumn("baskets", F.lit(1))
+    looked_up = (
+        hopeful.join(set_aside, "last").join(in_large, _LINE).withColumn("baskets", F.lit(1))
+    )
 
     stem = F.array("last")
     counts = stacked([hopeful, looked_up]).withColumn("stem", stem)
     grown = seen.unionByName(looked_up.select(seen.columns)).withColumn("stem", stem)
     found = []
     while True:
-        frequent = materialize(counts.groupBy(_SET).agg(F.sum("baskets").alias("baskets")).where(is_frequent))
+        frequent = materialize(
+            counts.groupBy(_SET).agg(F.sum("baskets").alias("baskets")).where(is_frequent)
+        )
         found.append(frequent)
         # A larger set is the union of two frequent sets that differ only in their last product.
         forks = frequent.groupBy("stem").count().where("count > 1")

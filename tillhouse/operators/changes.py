@@ -1,23 +1,18 @@
 """Read the mixed change log as one feed per table, and fold feeds into tables.
 
-A feed has `seq`, `ts`, `op` and the row before and after as the structs `old` and `new`. Seen as
-signed rows, the old one with weight -1 and the new one with +1, every kind of change moves a sum
-in the same way (Gupta, Mumick and Subrahmanian, "Maintaining views incrementally", SIGMOD 1993).
+A feed has `seq`, `ts`, `op` and the row before and after as the structs `old` and `new`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import sale_price, strict_sum
 from tillhouse.operators.joins import stacked
-from tillhouse.operators.ordered import Order, numbered, previous, total, with_running
+from tillhouse.operators.ordered import Order, numbered
 from tillhouse.schema import CHANGES, DELIVERED, ROW_IMAGE, TABLES
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import DELETED
 
 
@@ -130,11 +125,6 @@ def signed_rows(feed: DataFrame) -> DataFrame:
     return images.select("seq", "ts", "sign", "image.*")
 
 
-def signed_units() -> Column:
-    """The units that a signed line adds or, if negative, takes away."""
-    return F.col("sign") * F.col("quantity")
-
-
 def last_writes(feed: DataFrame, table: str) -> DataFrame:
     """What the feed leaves at each key it touches: an image, its `last_seq`, and `deleted`.
 
@@ -165,49 +155,6 @@ def overwritten(rows: DataFrame, writes: DataFrame, table: str) -> DataFrame:
     return stacked([untouched, stored]).select(*dict.fromkeys(kept))
 
 
-def summed(terms: DataFrame, key: Sequence[str], **amounts: Column) -> DataFrame:
-    """The net movement of each amount per key. An unknown term makes its sum unknown."""
-    return terms.groupBy(*key).agg(*[strict_sum(a).alias(name) for name, a in amounts.items()])
-
-
-def moved(
-    table: DataFrame, movements: DataFrame, key: Sequence[str], open_new: bool = False
-) -> DataFrame:
-    """The rows of `table` that `movements` touches, with the movements added to their columns.
-
-    Args:
-        movements: one row per key, with an amount for some of the table's columns.
-        open_new: start a key that the table lacks at 0, instead of ignoring it.
-    """
-    key = list(key)
-    amounts = [name for name in movements.columns if name not in key]
-    movements = materialize(movements)
-    touched = table.join(movements, key, "left_semi").withColumn("_stored", F.lit(True))
-    by = movements.select(*key, F.struct(*amounts).alias("_by"))
-    after = {
-        name: F.when(F.col("_stored"), F.col(name)).otherwise(0) + F.col("_by")[name]
-        for name in amounts
-    }
-    joined = by.join(touched, key, "left" if open_new else "inner")
-    return joined.withColumns(after).select(table.columns)
-
-
-def stock_movements(lines: DataFrame) -> DataFrame:
-    """How signed order lines move each product's `total_sale` and `stock`."""
-    return summed(lines, ["productid"], total_sale=signed_units(), stock=-signed_units())
-
-
-def order_movements(lines: DataFrame) -> DataFrame:
-    """How signed order lines with a `product_price` move each order's value and line count."""
-    value = signed_units() * F.col("product_price")
-    return summed(lines, ["orderid"], order_price=value, order_count=F.col("sign"))
-
-
-def cart_movements(lines: DataFrame) -> DataFrame:
-    """How signed cart lines move each customer's `cart_count`."""
-    return summed(lines, ["customerid"], cart_count=F.col("sign"))
-
-
 def is_delivery() -> Column:
     """Whether a change in the orders feed moves its order into `delivered`.
 
@@ -220,61 +167,3 @@ def is_delivery() -> Column:
 def deliveries(orders_feed: DataFrame) -> DataFrame:
     """`seq` and `orderid` of each delivery, and the `customerid` who had the order before it."""
     return orders_feed.where(is_delivery()).select("seq", "old.orderid", "old.customerid")
-
-
-def is_repricing() -> Column:
-    """Whether a change in the products feed touches what the sale price is computed from."""
-    return F.expr("old.discount <> new.discount OR old.original_price <> new.original_price")
-
-
-def repricings(products_feed: DataFrame) -> DataFrame:
-    """Each repricing's `seq`, `productid`, new values and resulting `product_price`."""
-    return (
-        products_feed.where(is_repricing())
-        .select("seq", "new.productid", "new.discount", "new.original_price")
-        .withColumn("product_price", sale_price())
-    )
-
-
-def with_prices_in_force(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Give each line the price of its product as of its `seq`; drop lines that have none.
-
-    Args:
-        prices: `productid`, `seq` and `product_price`. A null `seq` marks the opening price. Any
-            further column is looked up in the same way, as its last non-null value.
-    """
-    values = [name for name in prices.columns if name not in ("productid", "seq")]
-    timeline = stacked([lines.withColumn("_is_line", F.lit(True)), prices])
-    in_force = {f"_{name}": previous(F.col(name)) for name in values}
-    return (
-        with_running(timeline, ["productid"], ["seq"], **in_force)
-        .where("_is_line AND _product_price IS NOT NULL")
-        .select(*lines.columns, *[F.col(f"_{name}").alias(name) for name in values])
-    )
-
-
-def valued_lines(lines: DataFrame, products: DataFrame, repriced: DataFrame) -> DataFrame:
-    """The signed lines of known products, each with the `product_price` in force at its `seq`."""
-    opening = products.select("productid", "product_price")
-    later = repriced.select("productid", "seq", "product_price").join(opening, "productid", "left_semi")
-    sold = opening.join(lines.select("productid").distinct(), "productid", "left_semi")
-    return with_prices_in_force(lines, stacked([later, sold]))
-
-
-def credits(delivered: DataFrame, valued: DataFrame, opening: DataFrame) -> DataFrame:
-    """Give each of `deliveries` a `credit`: what its order was worth at that moment.
-
-    Args:
-        valued: the result of `valued_lines`.
-        opening: `orderid` and its `order_price` before any of those lines.
-    """
-    amount = (signed_units() * F.col("product_price")).alias("amount")
-    timeline = stacked(
-        [
-            delivered.selectExpr("*", "0L AS amount", "true AS _is_delivery"),
-            valued.select("orderid", "seq", amount),
-            opening.selectExpr("orderid", "order_price AS amount"),
-        ]
-    )
-    worth = with_running(timeline, ["orderid"], ["seq"], credit=total(F.col("amount")))
-    return worth.where("_is_delivery").select(*delivered.columns, "credit")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.fitting import fitted_sql, misfit_name
 from tillhouse.operators.derive import with_purchased_date
-from tillhouse.operators.joins import narrowed, stacked, with_match
+from tillhouse.operators.joins import narrowed, splittable, stacked, with_match
 from tillhouse.operators.tuning import unfused
 from tillhouse.schema import FEEDBACK, TABLES, TEXT, Field, Table
 from tillhouse.shop import Shop
@@ -91,7 +91,7 @@ def refusing(rows: DataFrame, condition: Column, outcome: str, rule: str) -> Dat
 def judged_reviews(reviews: DataFrame, shop: Shop) -> DataFrame:
     """Judge reviews like any rows, and stamp them with the date of their author's purchase."""
     dated = with_purchased_date(reviews, shop.orders, shop.orderlines)
-    return refusing_unverified(judged(dated, FEEDBACK))
+    return refusing_unverified(judged(splittable(dated), FEEDBACK))
 
 
 def refusing_unverified(reviews: DataFrame) -> DataFrame:
@@ -114,7 +114,9 @@ def refusing_orphans(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
 
 def key_text(columns: Sequence[str]) -> Column:
     """A key of any number of columns as one text, such as `17:4`."""
-    return F.concat_ws(":", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in columns])
+    return F.concat_ws(
+        ":", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in columns]
+    )
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import stacked
+from tillhouse.operators.joins import splittable, stacked
 from tillhouse.sources.scratch import materialize, materialize_all
 
 
@@ -62,6 +62,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = merge.join(labels.toDF("component", "final").hint("rebalance"), "component", "left")
+        labels = merge.join(splittable(labels).toDF("component", "final"), "component", "left")
         labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels

@@ -45,14 +45,13 @@ def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
     return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
 
 
-def splittable(aggregate: DataFrame) -> DataFrame:
-    """Prepare an aggregate to be joined, on its own key, with rows in which one key may be hot.
+def splittable(rows: DataFrame) -> DataFrame:
+    """Prepare the result of an aggregate or join for a join on the same key, which may be hot.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An
-    aggregate is already partitioned by its key and would share the join's stage, which rules the
-    split out.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Rows
+    that are already partitioned by the key would share the join's stage, which rules the split out.
     """
-    return aggregate.hint("rebalance")
+    return rows.hint("rebalance")
 
 
 def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:

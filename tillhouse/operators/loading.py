@@ -43,7 +43,9 @@ def with_new_ids(rows: DataFrame, name: str, stored_ids: Mapping[str, DataFrame]
         ],
         F.lit(0),
     )
-    return numbered(rows, name, ["row_id"], by=["table_name"]).withColumn(name, highest + F.col(name))
+    return numbered(rows, name, ["row_id"], by=["table_name"]).withColumn(
+        name, highest + F.col(name)
+    )
 
 
 def judge_rows(
@@ -97,15 +99,21 @@ def judge_statements(shop: Shop, table: Table, batch: DataFrame) -> DataFrame:
     verdicts = refusing(marked, F.col("_twice"), DUPLICATE, "same_statement").drop("_twice")
 
     unsound = verdicts.where("outcome IS NOT NULL").select("statement_id").distinct()
-    claims = verdicts.select("statement_id", *key).join(splittable(unsound), "statement_id", "left_anti")
+    claims = verdicts.select("statement_id", *key).join(
+        splittable(unsound), "statement_id", "left_anti"
+    )
     claims = materialize(claims)
     outbid = losing_claimants(claims, "statement_id", key)
-    holders = claims.join(outbid, "statement_id", "left_anti").withColumnRenamed("statement_id", "_holder")
+    holders = claims.join(outbid, "statement_id", "left_anti").withColumnRenamed(
+        "statement_id", "_holder"
+    )
 
     held = verdicts.join(holders, key, "left")
     held = refusing(held, F.col("_holder") < F.col("statement_id"), DUPLICATE, "earlier_statement")
     fate = F.when(F.col("_holder") == F.col("statement_id"), LOADED).otherwise(ROLLED_BACK)
-    return materialize(held.withColumn("outcome", F.coalesce("outcome", fate)).select(verdicts.columns))
+    return materialize(
+        held.withColumn("outcome", F.coalesce("outcome", fate)).select(verdicts.columns)
+    )
 
 
 def loaded_rows(verdicts: DataFrame, table: Table, *envelope: str) -> DataFrame:
@@ -127,10 +135,16 @@ def _judged_against_shop(shop: Shop, table: Table, batch: DataFrame) -> DataFram
     """Apply every rule that does not depend on the other rows of the batch."""
     if table.unique or table.foreign_keys:
         batch = materialize(batch)
-    rows = constraints.judged_reviews(batch, shop) if table is FEEDBACK else constraints.judged(batch, table)
+    rows = (
+        constraints.judged_reviews(batch, shop)
+        if table is FEEDBACK
+        else constraints.judged(batch, table)
+    )
     if table.unique:
         stored = narrowed(shop.table(table.name), constraints.judged(batch, table), table.unique)
         rows = with_match(rows, splittable(stored.select(*table.unique).distinct()), "_stored")
         rows = refusing(rows, F.col("_stored"), DUPLICATE, "stored_row").drop("_stored")
-    parents = {f.parent: narrowed(shop.table(f.parent), batch, [f.name]) for f in table.foreign_keys}
+    parents = {
+        f.parent: narrowed(shop.table(f.parent), batch, [f.name]) for f in table.foreign_keys
+    }
     return constraints.refusing_orphans(rows, table, shop.replacing(**parents))

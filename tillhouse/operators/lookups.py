@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import patterns
 from tillhouse.functions.money import line_value
-from tillhouse.operators.joins import broadcast_if_small
+from tillhouse.operators.joins import broadcast_if_small, splittable
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.reports import LISTING
 from tillhouse.operators.tuning import spread
@@ -89,7 +89,7 @@ def purchase_history(shop: Shop, usernames: DataFrame) -> DataFrame:
 
 def order_detail(shop: Shop, orderids: DataFrame) -> DataFrame:
     """The lines of each `orderid` at today's prices, since a line stores none."""
-    return _detailed_lines(shop).join(orderids, "orderid", "left_semi")
+    return _detailed_lines(shop).join(splittable(orderids), "orderid", "left_semi")
 
 
 def best_sellers(shop: Shop, category_names: DataFrame, top_n: int | None = None) -> DataFrame:

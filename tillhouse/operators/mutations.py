@@ -65,7 +65,9 @@ def update_where(
     belongs to another row of that table, or if another updated row would get the same key.
     """
     key = list(key)
-    values = [assignments.get(c.name, F.col(c.name)).cast(c.dataType).alias(c.name) for c in rows.schema]
+    values = [
+        assignments.get(c.name, F.col(c.name)).cast(c.dataType).alias(c.name) for c in rows.schema
+    ]
     attempts = materialize(
         rows.where(condition)
         .select(F.struct("*").alias("old"), F.struct(*values).alias("new"))

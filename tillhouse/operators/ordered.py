@@ -133,7 +133,9 @@ def _carries(
 ) -> DataFrame:
     """For each slice that a group continues into: that group, and its values so far."""
     group = F.struct(*by)
-    edges = sliced.groupBy(_SLICE).agg(F.min(group).alias("_lowest"), F.max(group).alias("_highest"))
+    edges = sliced.groupBy(_SLICE).agg(
+        F.min(group).alias("_lowest"), F.max(group).alias("_highest")
+    )
     per_slice = (
         sliced.join(F.broadcast(edges), _SLICE)
         .where((group == F.col("_lowest")) | (group == F.col("_highest")))

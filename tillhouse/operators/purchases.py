@@ -22,7 +22,9 @@ _BEGINNING = -(2**63)
 
 def as_opening(rows: DataFrame) -> DataFrame:
     """Snapshot rows as signed rows that precede every change."""
-    return rows.withColumns({"at": F.lit(_BEGINNING), "seq": F.lit(_BEGINNING), "sign": F.lit(1).cast("bigint")})
+    return rows.withColumns(
+        {"at": F.lit(_BEGINNING), "seq": F.lit(_BEGINNING), "sign": F.lit(1).cast("bigint")}
+    )
 
 
 def order_events(orders: DataFrame) -> DataFrame:
@@ -36,7 +38,9 @@ def line_events(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE, "at", "seq", "sign")
 
 
-def with_purchase_as_of(reviews: DataFrame, id_column: str, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def with_purchase_as_of(
+    reviews: DataFrame, id_column: str, orders: DataFrame, lines: DataFrame
+) -> DataFrame:
     """Add `purchased_date`: the earliest delivered order of the product as of the review's `at`.
 
     Pairing each review with each of its author's orders of the product would be quadratic for a
@@ -64,10 +68,9 @@ def with_purchase_as_of(reviews: DataFrame, id_column: str, orders: DataFrame, l
         candidates.where("opens < settles")
         .join(splittable(weakest), PAIR)
         .where("earliest_date < weakest")
-        .hint("rebalance")
     )
     probes = (
-        judged.join(contenders, PAIR)
+        judged.join(splittable(contenders), PAIR)
         .where(F.expr("at >= opens AND at < settles") & (F.col("earliest_date") < to_beat))
         .select(F.col(id_column).alias("probe"), F.col("customerid").alias("author"), *LINE, "at")
     )
@@ -110,7 +113,7 @@ def _candidate_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame)
 
     # Go from an order to products through its lines or through its customer's reviews, whichever
     # are fewer, so that neither a huge order nor a prolific author multiplies the rows.
-    sized = holders.join(splittable(held.groupBy("orderid").count()), "orderid")
+    sized = splittable(holders.join(splittable(held.groupBy("orderid").count()), "orderid"))
     by_lines = sized.where("count <= reviewed").join(held, "orderid").join(pairs, PAIR, "left_semi")
     by_reviews = sized.where("count > reviewed").join(pairs, "customerid").join(held, LINE)
     return by_lines.unionByName(by_reviews).selectExpr(
@@ -130,7 +133,9 @@ def _probed_dates(probes: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
         return events.join(splittable(probes.select(key).distinct()), key, "left_semi")
 
     # An order's own events and probes form the group without a product.
-    timeline = stacked([history(orders, ["orderid"]), history(lines, LINE), probes, probes.drop("productid")])
+    timeline = stacked(
+        [history(orders, ["orderid"]), history(lines, LINE), probes, probes.drop("productid")]
+    )
     state = highest(F.when(F.col("probe").isNull(), _state("customerid", "order_date")))
     return (
         with_running(timeline, LINE, ["at", "probe"], state=state)

@@ -55,30 +55,47 @@ def in_turns(
     sequence, a refused insert uses up an id too. New order ids start above those of the change log.
     """
     unknown_table = inserts.where(~F.col("table_name").isin(*TABLES))
-    reviews = reviews.withColumns({"table_name": F.lit(FEEDBACK.name), "feedback_date": F.to_date("ts")})
+    reviews = reviews.withColumns(
+        {"table_name": F.lit(FEEDBACK.name), "feedback_date": F.to_date("ts")}
+    )
     known_op = F.col("op").isin("INSERT", "UPDATE")
     sources = [
-        (INSERTS, constraints.judged(completed(inserts, *TABLES.values()).distinct(), *TABLES.values())),
-        (INSERTS, _malformed(unknown_table.withColumn("op", F.lit("INSERT")), "row_id", "statement_id")),
+        (
+            INSERTS,
+            constraints.judged(completed(inserts, *TABLES.values()).distinct(), *TABLES.values()),
+        ),
+        (
+            INSERTS,
+            _malformed(unknown_table.withColumn("op", F.lit("INSERT")), "row_id", "statement_id"),
+        ),
         *[(CHANGES, _judged_changes(row_changes, TABLES[name])) for name in IMAGES],
         (CHANGES, _malformed(row_changes.where(changes.is_malformed()), "seq")),
         (SUBMISSIONS, constraints.judged(reviews.where(known_op).distinct(), FEEDBACK)),
         (SUBMISSIONS, _malformed(reviews.where(~known_op), "submission_id")),
-        (PASSWORD_REQUESTS, passwords.distinct().selectExpr("*", "'customers' AS table_name", "'UPDATE' AS op")),
+        (
+            PASSWORD_REQUESTS,
+            passwords.distinct().selectExpr("*", "'customers' AS table_name", "'UPDATE' AS op"),
+        ),
     ]
     writes = materialize(stacked(_as_writes(log, rows) for log, rows in sources))
 
     times = writes.groupBy(_TRANSACTION).agg(F.max("ts").alias("ts"))
     turns = numbered(times, "turn", ["ts", *_TRANSACTION]).drop("ts")
 
-    in_use = {t.name: shop.table(t.name).select(t.generated_id) for t in TABLES.values() if t.generated_id}
-    logged_orders = writes.where((F.col("source") == CHANGES.name) & (F.col("table_name") == ORDERS.name))
+    in_use = {
+        t.name: shop.table(t.name).select(t.generated_id) for t in TABLES.values() if t.generated_id
+    }
+    logged_orders = writes.where(
+        (F.col("source") == CHANGES.name) & (F.col("table_name") == ORDERS.name)
+    )
     in_use[ORDERS.name] = in_use[ORDERS.name].union(logged_orders.select("orderid"))
     nameless = writes.where((F.col("source") == INSERTS.name) & F.col("table_name").isin(*in_use))
     nameless = nameless.selectExpr("source", "write_id AS row_id", "table_name")
     new_ids = with_new_ids(nameless, "new_id", in_use).drop("table_name").toDF(*WRITE, "new_id")
     own_ids = {
-        TABLES[name].generated_id: F.expr(f"coalesce(IF(table_name = '{name}', new_id, NULL), {TABLES[name].generated_id})")
+        TABLES[name].generated_id: F.expr(
+            f"coalesce(IF(table_name = '{name}', new_id, NULL), {TABLES[name].generated_id})"
+        )
         for name in in_use
     }
     placed = writes.join(turns, _TRANSACTION).join(new_ids, WRITE, "left").withColumns(own_ids)
@@ -102,12 +119,20 @@ def settled(shop: Shop, writes: DataFrame) -> DataFrame:
         return stacked([logged, purchases.as_opening(shop.table(table.name))])
 
     reviews = writes.where(is_review)
-    asked = reviews.select(F.struct(*WRITE).alias("write"), *FEEDBACK.key, F.col("turn").alias("at"))
-    orders, lines = purchases.order_events(events(ORDERS)), purchases.line_events(events(ORDERLINES))
-    dates = purchases.with_purchase_as_of(asked, "write", orders, lines).select("write.*", "purchased_date")
+    asked = reviews.select(
+        F.struct(*WRITE).alias("write"), *FEEDBACK.key, F.col("turn").alias("at")
+    )
+    orders, lines = purchases.order_events(events(ORDERS)), purchases.line_events(
+        events(ORDERLINES)
+    )
+    dates = purchases.with_purchase_as_of(asked, "write", orders, lines).select(
+        "write.*", "purchased_date"
+    )
     dated = reviews.join(dates, WRITE)
     garbled = F.col("outcome").eqNullSafe(MALFORMED)
-    reviews = materialize(constraints.refusing_unverified(dated.where(~garbled)).union(dated.where(garbled)))
+    reviews = materialize(
+        constraints.refusing_unverified(dated.where(~garbled)).union(dated.where(garbled))
+    )
 
     parents = [CUSTOMERS, PRODUCTS]
     births = _steps(applied, parents).where("makes_present").drop("needs")
@@ -131,7 +156,11 @@ def true_images(shop: Shop, applied: DataFrame, table: Table) -> DataFrame:
     key = list(table.key)
     values = [name for name in table.export_schema.names if name not in key]
     signed = signed_writes(applied, table)
-    stored = shop.table(table.name).select(*key, *values).join(signed.select(key).distinct(), key, "left_semi")
+    stored = (
+        shop.table(table.name)
+        .select(*key, *values)
+        .join(signed.select(key).distinct(), key, "left_semi")
+    )
     row = F.when(~F.col("sign").eqNullSafe(-1), F.struct(*values))
     in_turn = ["seq", "sign"]
     return (
@@ -160,8 +189,12 @@ def _as_writes(log: Log, rows: DataFrame) -> DataFrame:
     if log is INSERTS:
         labels |= {"transaction_id": F.col("statement_id"), "op": F.lit("INSERT")}
     elif log is SUBMISSIONS and "productid" in rows.columns:
-        labels |= {f"old_{name}": F.when(F.col("op") == "UPDATE", F.col(name)) for name in FEEDBACK.key}
-    return rows.withColumns(labels).drop(log.id, "statement_id", *map(constraints.sent, rows.columns))
+        labels |= {
+            f"old_{name}": F.when(F.col("op") == "UPDATE", F.col(name)) for name in FEEDBACK.key
+        }
+    return rows.withColumns(labels).drop(
+        log.id, "statement_id", *map(constraints.sent, rows.columns)
+    )
 
 
 def _subject(table: str, columns: Iterable[str]) -> str:
@@ -171,26 +204,62 @@ def _subject(table: str, columns: Iterable[str]) -> str:
 def _steps(writes: DataFrame, tables: Sequence[Table]) -> DataFrame:
     """What each write needs of other rows and does to them. Needs are listed as they are tested."""
 
-    def step(when: str, subject: str, needs: str = "", refusal: Sequence[str] = ("", ""), makes: str = "NULL", adds: str = "NULL") -> str:
+    def step(
+        when: str,
+        subject: str,
+        needs: str = "",
+        refusal: Sequence[str] = ("", ""),
+        makes: str = "NULL",
+        adds: str = "NULL",
+    ) -> str:
         return f"""IF({when}, named_struct(
             'subject', {subject}, 'needs', '{needs}', 'refusal', '{refusal[0]}', 'about', '{refusal[1]}',
             'makes_present', boolean({makes}), 'adds_children', int({adds})
         ), NULL)"""
 
     def listed(table: Table) -> str:
-        old, new = _subject(table.name, [f"old_{c}" for c in table.key]), _subject(table.name, table.key)
+        old, new = _subject(table.name, [f"old_{c}" for c in table.key]), _subject(
+            table.name, table.key
+        )
         moves, steps = "true", []
         if table.name in IMAGES or table is FEEDBACK:
             moves = f"(op <> 'UPDATE' OR {old} <> {new})"
-            steps.append(step("op <> 'INSERT'", old, PRESENT, (MISSING_ROW, "key"), f"IF({moves}, false, NULL)"))
+            steps.append(
+                step(
+                    "op <> 'INSERT'",
+                    old,
+                    PRESENT,
+                    (MISSING_ROW, "key"),
+                    f"IF({moves}, false, NULL)",
+                )
+            )
         steps.append(step(f"op <> 'DELETE' AND {moves}", new, ABSENT, (DUPLICATE, "key"), "true"))
         if table is CUSTOMERS:
-            steps.append(step("true", _subject("username", table.unique), ABSENT, (DUPLICATE, "username"), "true"))
+            steps.append(
+                step(
+                    "true",
+                    _subject("username", table.unique),
+                    ABSENT,
+                    (DUPLICATE, "username"),
+                    "true",
+                )
+            )
         for field in table.foreign_keys:
             named = f"op <> 'DELETE' AND {field.name} IS NOT NULL"
-            steps.append(step(named, _subject(field.parent, [field.name]), PRESENT, (FOREIGN_KEY, field.name)))
+            steps.append(
+                step(
+                    named, _subject(field.parent, [field.name]), PRESENT, (FOREIGN_KEY, field.name)
+                )
+            )
         if table is ORDERS:
-            steps.append(step("op = 'DELETE'", _subject("lines", ["old_orderid"]), CHILDLESS, (RESTRICTED, ORDERLINES.name)))
+            steps.append(
+                step(
+                    "op = 'DELETE'",
+                    _subject("lines", ["old_orderid"]),
+                    CHILDLESS,
+                    (RESTRICTED, ORDERLINES.name),
+                )
+            )
         if table is ORDERLINES:
             steps.append(step("op <> 'INSERT'", _subject("lines", ["old_orderid"]), adds="-1"))
             steps.append(step("op <> 'DELETE'", _subject("lines", ["orderid"]), adds="1"))
@@ -203,14 +272,20 @@ def _steps(writes: DataFrame, tables: Sequence[Table]) -> DataFrame:
 
 def _opening_steps(shop: Shop, tables: Sequence[Table]) -> DataFrame:
     def present(table: Table, name: str, columns: Sequence[str]) -> DataFrame:
-        return shop.table(table.name).selectExpr(f"{_subject(name, columns)} AS subject", "true AS makes_present")
+        return shop.table(table.name).selectExpr(
+            f"{_subject(name, columns)} AS subject", "true AS makes_present"
+        )
 
     steps = [present(table, table.name, table.key) for table in tables]
     if CUSTOMERS in tables:
         steps.append(present(CUSTOMERS, "username", CUSTOMERS.unique))
     if ORDERLINES in tables:
         sizes = shop.orderlines.groupBy("orderid").count()
-        steps.append(sizes.selectExpr(f"{_subject('lines', ['orderid'])} AS subject", "count AS adds_children"))
+        steps.append(
+            sizes.selectExpr(
+                f"{_subject('lines', ['orderid'])} AS subject", "count AS adds_children"
+            )
+        )
     return stacked(steps)
 
 
@@ -221,14 +296,22 @@ def _settled(writes: DataFrame, tables: Sequence[Table], given: DataFrame) -> Da
     steps = materialize(steps)
 
     claims = steps.where(F.col("needs") == ABSENT)
-    twice = claims.join(splittable(constraints.repeated_keys(claims, ["turn", "subject"])), ["turn", "subject"])
+    twice = claims.join(
+        splittable(constraints.repeated_keys(claims, ["turn", "subject"])), ["turn", "subject"]
+    )
     twice = materialize(twice)
     relevant = given.join(steps.select("subject").distinct(), "subject", "left_semi")
     viable = steps.join(splittable(twice.select("turn").distinct()), "turn", "left_anti")
     unmet = unmet_needs(materialize(stacked([viable, relevant])))
 
-    first = stacked([twice, unmet]).groupBy(WRITE).agg(F.min(F.struct("place", "refusal", "about")).alias("first"))
-    verdict = {"outcome": F.coalesce("outcome", "first.refusal"), "rule": F.coalesce("rule", "first.about")}
+    first = (
+        stacked([twice, unmet])
+        .groupBy(WRITE)
+        .agg(F.min(F.struct("place", "refusal", "about")).alias("first"))
+    )
+    verdict = {
+        "outcome": F.coalesce("outcome", "first.refusal"), "rule": F.coalesce("rule", "first.about")
+    }
     judged = writes.join(first, WRITE, "left").withColumns(verdict).drop("first")
     undone = F.when(sound & F.col("_undone"), ROLLED_BACK).otherwise(F.col("outcome"))
     marked = with_match(judged, _failed_turns(judged), "_undone")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import MICROS_PER_HOUR, micros
 from tillhouse.functions.money import sale_price
-from tillhouse.operators import changes
+from tillhouse.operators import changes, pricing
 from tillhouse.operators.joins import splittable, stacked
 from tillhouse.operators.ordered import numbered, total, with_running
 from tillhouse.schema import CHANGES
@@ -31,7 +31,11 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     starts = materialize(
         _inserted(log, "orders")
         .groupBy("orderid")
-        .agg(F.min(F.struct(F.col("seq").alias("start_seq"), micros("ts").alias("started"), *group)).alias("start"))
+        .agg(
+            F.min(
+                F.struct(F.col("seq").alias("start_seq"), micros("ts").alias("started"), *group)
+            ).alias("start")
+        )
         .select("orderid", "start.*")
     )
     leads = (
@@ -44,7 +48,9 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min_by((micros("ts") - F.col("started")) / MICROS_PER_HOUR, "seq").alias("hours"))
     )
     ranked = numbered(leads, "place", ["hours", "orderid"], by=group)
-    sizes = ranked.groupBy(group).agg(F.count("*").alias("delivered"), F.max("hours").alias("max_hours"))
+    sizes = ranked.groupBy(group).agg(
+        F.count("*").alias("delivered"), F.max("hours").alias("max_hours")
+    )
     timings = (
         ranked.join(splittable(sizes), group)
         .where("place IN ((delivered + 1) div 2, delivered div 2 + 1)")
@@ -70,7 +76,7 @@ def price_change_impact(spark: SparkSession, data_dir: str, hours: int = 72) ->
     repricing = ["seq", "productid", "old_price", "new_price"]
     readings = (
         changes.feed_of(log, "products")
-        .where(changes.is_repricing())
+        .where(pricing.is_repricing())
         .select(
             "seq",
             "ts",
@@ -89,7 +95,12 @@ def price_change_impact(spark: SparkSession, data_dir: str, hours: int = 72) ->
         with_running(timeline, ["productid"], readings_first, sold=total(F.col("quantity")))
         .dropna(subset="side")
         .groupBy(repricing)
-        .agg(*[F.max(F.when(F.col("side") == side, F.col("sold"))).alias(name) for name, side in (("earlier", -1), ("now", 0), ("later", 1))])
+        .agg(
+            *[
+                F.max(F.when(F.col("side") == side, F.col("sold"))).alias(name)
+                for name, side in (("earlier", -1), ("now", 0), ("later", 1))
+            ]
+        )
         .selectExpr(*repricing, "now - earlier AS units_before", "later - now AS units_after")
     )
 

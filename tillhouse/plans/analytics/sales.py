@@ -35,7 +35,9 @@ def largest_order_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_sellers_per_month(spark: SparkSession, data_dir: str, top_n: int = 10) -> DataFrame:
     """List the best-selling products of every category in every month."""
     shop = Shop.open(spark, data_dir)
-    best_first = Window.partitionBy("order_month", "categoryid").orderBy(F.desc("units"), "productid")
+    best_first = Window.partitionBy("order_month", "categoryid").orderBy(
+        F.desc("units"), "productid"
+    )
     return (
         shop.orderlines.join(_by_month(shop.orders), "orderid")
         .groupBy("order_month", "productid")

@@ -16,7 +16,9 @@ from tillhouse.incremental.orders import RepricedTotals
 from tillhouse.incremental.requests import Passwords, ReviewEdits, VerifiedReviews
 
 
-def apply_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_price_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Reprice products from catalogue changes and keep the full history of sale prices.
 
     Version 0 of a price is the snapshot's. Only a new discount or list price starts another.
@@ -24,12 +26,16 @@ def apply_price_changes(spark: SparkSession, data_dir: str, out_dir: str | None
     return apply_log(Catalogue, spark, data_dir, out_dir)
 
 
-def apply_stock_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_stock_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Update units sold and stock from line inserts, deletes, product swaps and quantity edits."""
     return apply_log(Stock, spark, data_dir, out_dir)
 
 
-def apply_order_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def apply_order_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Update order values and line counts, each line change at the price then in force.
 
     A line that is deleted after a repricing therefore leaves a remainder in its order.
@@ -54,7 +60,9 @@ def merge_orderline_changes(
     return apply_log(MergedOrderLines, spark, data_dir, out_dir)
 
 
-def merge_order_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def merge_order_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge new, changed and deleted orders into the orders table, stored by month."""
     return apply_log(MergedOrders, spark, data_dir, out_dir)
 

@@ -29,7 +29,9 @@ def delete_where(
 ) -> DataFrame:
     """Delete the lines of stale new orders. Returns every line, as `kept` or `deleted`."""
     shop = Shop.open(spark, data_dir)
-    stale = shop.orders.where((F.col("order_status") == NEW_ORDER) & (F.col("order_date") < ordered_before))
+    stale = shop.orders.where(
+        (F.col("order_status") == NEW_ORDER) & (F.col("order_date") < ordered_before)
+    )
     lines = shop.orderlines.join(stale.selectExpr("orderid", "true AS stale"), "orderid", "left")
     deletion = mutations.delete_where(lines, F.col("stale"))
     feed = materialize(deletion.feed)
@@ -37,7 +39,9 @@ def delete_where(
     store = Store.for_job(spark, out_dir, "delete_where")
     store.commit(
         Replace("orderlines", deletion.table.drop("stale")),
-        Replace(CHANGES.name, as_log(feed, "orderlines", ["old.orderid", "old.productid"], first_seq)),
+        Replace(
+            CHANGES.name, as_log(feed, "orderlines", ["old.orderid", "old.productid"], first_seq)
+        ),
     )
     kept = store.read("orderlines").withColumn("outcome", F.lit("kept"))
     return kept.union(feed.select("old.*").drop("stale").withColumn("outcome", F.lit("deleted")))
@@ -64,7 +68,9 @@ def update_where(
 
     substitute = F.lit(named(replacement).agg(F.min("productid")).first()[0])
     undelivered = shop.orders.where(F.col("order_status") != DELIVERED).select("orderid")
-    lines = with_match(with_match(shop.orderlines, named(withdrawn), "withdrawn"), undelivered, "open")
+    lines = with_match(
+        with_match(shop.orderlines, named(withdrawn), "withdrawn"), undelivered, "open"
+    )
     update = mutations.update_where(
         lines,
         F.col("withdrawn") & F.col("open") & substitute.isNotNull(),
@@ -74,7 +80,10 @@ def update_where(
 
     Store.for_job(spark, out_dir, "update_where").commit(
         Replace("orderlines", update.table.select(shop.orderlines.columns)),
-        Replace(CHANGES.name, as_log(update.feed, "orderlines", ["old.orderid", "old.productid"], first_seq)),
+        Replace(
+            CHANGES.name,
+            as_log(update.feed, "orderlines", ["old.orderid", "old.productid"], first_seq),
+        ),
     )
     unchanged = update.conflicts.select(F.struct("*").alias("old"), F.struct("*").alias("new"))
     attempts = update.feed.select("old", "new", F.lit(mutations.UPDATED).alias("outcome")).union(

@@ -55,7 +55,9 @@ def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def summary(name: str, slice_id: Column) -> DataFrame:
         row_id = TABLES[name].generated_id
-        slices = store.read(name).groupBy(F.lit(name).alias("table_name"), slice_id.alias("slice_id"))
+        slices = store.read(name).groupBy(
+            F.lit(name).alias("table_name"), slice_id.alias("slice_id")
+        )
         return slices.agg(
             F.count("*").alias("row_count"),
             F.min(row_id).alias("min_id"),

@@ -27,7 +27,9 @@ def insert_defaults(spark: SparkSession, data_dir: str, out_dir: str | None = No
         ]
     )
     decisions = default_decisions(inserts, *TABLES.values())
-    return decisions.select("row_id", "column_name", "table_name", "final_text", "defaulted").distinct()
+    return decisions.select(
+        "row_id", "column_name", "table_name", "final_text", "defaulted"
+    ).distinct()
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value
-from tillhouse.operators import changes, loading
+from tillhouse.operators import loading, movements
 from tillhouse.operators.derive import priced_lines
 from tillhouse.operators.inserts import completed
 from tillhouse.operators.loading import LOADED, ROLLED_BACK
@@ -32,6 +32,7 @@ from tillhouse.schema import (
     Table,
 )
 from tillhouse.shop import SHOP, Shop
+from tillhouse.sources.ledger import unseen
 from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Append, Store, Upsert
@@ -142,8 +143,8 @@ def _load(
 
 
 def _fresh_rows(store: Store, data_dir: str, table: Table, ledger: str) -> DataFrame:
-    sent = completed(read_log(store.spark, data_dir, INSERTS), table).distinct()
-    return store.unseen(sent, ledger, "row_id")
+    sent = completed(read_log(store.spark, data_dir, INSERTS), table)
+    return unseen(sent, store, ledger, "row_id").distinct()
 
 
 def _table_writes(
@@ -152,23 +153,25 @@ def _table_writes(
     """Store the loaded and refused rows, and move each stored figure that the loaded ones feed."""
     rows = loading.loaded_rows(verdicts, table)
     added = rows.withColumn("sign", F.lit(1).cast("bigint"))
-    movements = []
+    effects = []
     if table is CARTLINES:
-        movements = [(CUSTOMERS, changes.cart_movements(added))]
+        effects = [(CUSTOMERS, movements.of_carts(added))]
     elif table is ORDERLINES:
-        movements = [
-            (PRODUCTS, changes.stock_movements(added)),
-            (ORDERS, changes.order_movements(priced_lines(added, shop.products))),
+        effects = [
+            (PRODUCTS, movements.of_stock(added)),
+            (ORDERS, movements.of_orders(priced_lines(added, shop.products))),
         ]
 
     def upsert(parent: Table, amounts: DataFrame) -> Upsert:
-        rows = changes.moved(store.read(parent.name), amounts, parent.key)
+        rows = movements.applied(store.read(parent.name), amounts, parent.key)
         return Upsert(parent.name, rows, parent.key)
 
-    stored = [(p, by) for p, by in movements if set(by.columns) <= set(shop.table(p.name).columns)]
+    stored = [(p, by) for p, by in effects if set(by.columns) <= set(shop.table(p.name).columns)]
     return [
         Append(table.name, rows),
-        Append(f"{table.name}_quarantine", loading.refused_rows(verdicts, table, "statement_id", "ts")),
+        Append(
+            f"{table.name}_quarantine", loading.refused_rows(verdicts, table, "statement_id", "ts")
+        ),
         *concurrently(store.spark, lambda movement: upsert(*movement), stored),
     ]
 

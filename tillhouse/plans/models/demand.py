@@ -58,7 +58,12 @@ def forecast_category_demand(
     return (
         calendar.where(~is_past)
         .join(_trends(history.dropna(subset="level")), "categoryid", "left")
-        .select("categoryid", "demand_date", "actual_units", F.round(forecast, 6).alias("forecast_units"))
+        .select(
+            "categoryid",
+            "demand_date",
+            "actual_units",
+            F.round(forecast, 6).alias("forecast_units"),
+        )
     )
 
 
@@ -68,12 +73,22 @@ def _trends(history: DataFrame) -> DataFrame:
         F.percentile("level", RUSH_QUANTILE).alias("ceiling")
     )
     weight = f"pow(2D, day / {HALF_LIFE_DAYS})"
-    moments = {"mean_day": "day", "mean_level": "level", "day_day": "day * day", "day_level": "day * level"}
+    moments = {
+        "mean_day": "day", "mean_level": "level", "day_day": "day * day", "day_level": "day * level"
+    }
     return (
         history.join(ceilings, "categoryid")
         .withColumn("level", F.least("level", "ceiling"))
         .groupBy("categoryid")
-        .agg(*[F.expr(f"sum({weight} * {term}) / sum({weight}) AS {name}") for name, term in moments.items()])
+        .agg(
+            *[
+                F.expr(f"sum({weight} * {term}) / sum({weight}) AS {name}")
+                for name, term in moments.items()
+            ]
+        )
         # The constant flattens the slope of a category with only a few days behind it.
-        .withColumn("slope", F.expr("(day_level - mean_day * mean_level) / (day_day - mean_day * mean_day + 100)"))
+        .withColumn(
+            "slope",
+            F.expr("(day_level - mean_day * mean_level) / (day_day - mean_day * mean_day + 100)"),
+        )
     )

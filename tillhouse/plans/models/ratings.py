@@ -92,7 +92,11 @@ def rate_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         ]
     )
     # Stock phrases recur; each is one weighted example, which leaves the least squares fit as it is.
-    examples = _commented(stored).groupBy("text").agg(F.avg("rate").alias("label"), F.count("*").alias("weight"))
+    examples = (
+        _commented(stored)
+        .groupBy("text")
+        .agg(F.avg("rate").alias("label"), F.count("*").alias("weight"))
+    )
     training = to_features.transform(_with_terms(spread(examples, "text")))
     training = materialize(training.select("features", "label", "weight"))
     if training.isEmpty():
@@ -102,4 +106,6 @@ def rate_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         weightCol="weight", regParam=TEXT_PENALTY, maxIter=TEXT_ITERATIONS, standardization=False
     ).fit(training)
     predicted = model.transform(to_features.transform(_with_terms(spread(scored, "submission_id"))))
-    return predicted.select("submission_id", "rate", _in_range(F.col("prediction")).alias("text_rate"))
+    return predicted.select(
+        "submission_id", "rate", _in_range(F.col("prediction")).alias("text_rate")
+    )

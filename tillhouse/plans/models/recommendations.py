@@ -21,7 +21,11 @@ _RANKS_PER_ROW = 10_000
 
 
 def recommend_products(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 5, 1), top_n: int = 10, companions: int = 15
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2023, 5, 1),
+    top_n: int = 10,
+    companions: int = 15,
 ) -> DataFrame:
     """Recommend products that each customer has not ordered, learned from orders before `cutoff`.
 
@@ -31,7 +35,9 @@ def recommend_products(
     Popular products fill any places that the votes leave open.
     """
     shop = Shop.open(spark, data_dir)
-    earlier = shop.orders.where(F.col("order_date") < cutoff).join(shop.customers, "customerid", "left_semi")
+    earlier = shop.orders.where(F.col("order_date") < cutoff).join(
+        shop.customers, "customerid", "left_semi"
+    )
     lines = materialize(
         shop.orderlines.join(shop.products, "productid", "left_semi")
         .join(earlier, "orderid")
@@ -67,14 +73,21 @@ def _popular_fill(bought: DataFrame, voted: DataFrame, top_n: int) -> DataFrame:
     Going down the popularity list by as many places as a customer has products, plus `top_n`,
     finds enough new ones whenever enough exist.
     """
-    popularity = numbered(bought.groupBy("productid").count(), "rank", [F.desc("count"), "productid"])
+    popularity = numbered(
+        bought.groupBy("productid").count(), "rank", [F.desc("count"), "productid"]
+    )
     depths = bought.groupBy("customerid").agg((F.count("*") + top_n).alias("depth"))
     return (
         with_totals(depths, voted.groupBy("customerid").count(), ["customerid"])
         .where(F.col("count") < top_n)
-        .selectExpr("customerid", "depth", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start")
+        .selectExpr(
+            "customerid", "depth", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start"
+        )
         .repartition("customerid", "start")
-        .selectExpr("customerid", f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank")
+        .selectExpr(
+            "customerid",
+            f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank",
+        )
         .join(popularity, "rank")
         .select(*_PAIR, (-F.col("rank")).alias("score"))
         .join(bought.union(voted.select(_PAIR)), _PAIR, "left_anti")

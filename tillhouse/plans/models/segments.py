@@ -37,10 +37,12 @@ def segment_customers(
         )
         .join(shop.customers, "customerid", "left_semi")
     )
-    if habits.isEmpty():
+    logs = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in _HABITS])
+    # There cannot be more segments than different points, and k-means needs at least two.
+    segments = habits.select(logs).distinct().limit(segments).count()
+    if segments < 2:
         return habits.withColumn("segment", F.lit(0))
 
-    logs = F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in _HABITS])
     points = habits.withColumn("logs", array_to_vector(logs))
     stages = [
         StandardScaler(inputCol="logs", outputCol="features", withMean=True),

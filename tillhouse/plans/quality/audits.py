@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value
-from tillhouse.operators import changes
+from tillhouse.operators import changes, pricing
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.derive import priced_lines
 from tillhouse.operators.joins import stacked, with_match
@@ -68,7 +68,9 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("seq", "table_name")
         .agg(F.min_by("problem", "sign").alias("problem"))
     )
-    garbled = log.where(changes.is_malformed()).select("seq", "table_name", F.lit("malformed")).distinct()
+    garbled = (
+        log.where(changes.is_malformed()).select("seq", "table_name", F.lit("malformed")).distinct()
+    )
     return found.union(garbled)
 
 
@@ -83,7 +85,7 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     opening = shop.products.select("productid", "product_price")
     line_feed, repriced = materialize_all(
         changes.feed_of(log, "orderlines").distinct(),
-        changes.repricings(changes.feed_of(log, "products"))
+        pricing.repricings(changes.feed_of(log, "products"))
         .select("productid", "seq", "product_price")
         .distinct()
         .join(opening, "productid", "left_semi"),
@@ -99,7 +101,9 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
     stored = with_match(shop.orderlines, writes.select("orderid", "productid"), "overwritten")
-    edits = changes.with_prices_in_force(changes.signed_rows(line_feed), stacked([repriced, opening]))
+    edits = pricing.with_prices_in_force(
+        changes.signed_rows(line_feed), stacked([repriced, opening])
+    )
     terms = [
         stored.join(prices, "productid").select(
             "orderid",
@@ -107,7 +111,9 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
             F.when(~F.col("overwritten"), line_value()).alias("worth"),
         ),
         edits.select("orderid", (F.col("sign") * line_value()).alias("running")),
-        priced_lines(writes.where(~F.col(DELETED)), prices).select("orderid", line_value().alias("worth")),
+        priced_lines(writes.where(~F.col(DELETED)), prices).select(
+            "orderid", line_value().alias("worth")
+        ),
     ]
     return (
         stacked(terms)

@@ -116,6 +116,8 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store.for_job(spark, out_dir, "publish_reports")
     store.commit(*editions)
     return stacked(
-        store.read(edition.table).agg(F.lit(number).alias("report"), F.count("*").alias("row_count"))
+        store.read(edition.table).agg(
+            F.lit(number).alias("report"), F.count("*").alias("row_count")
+        )
         for number, edition in enumerate(editions, start=1)
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import changes, derive, mutations
+from tillhouse.operators import changes, derive, movements, mutations, pricing
 from tillhouse.operators.joins import stacked
 from tillhouse.operators.writes import WRITE, in_turns, settled, signed_writes, true_images
 from tillhouse.parallel import concurrently
@@ -45,7 +45,9 @@ def apply_all_writes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     derived columns by the row that was really stored. An insert statement loads whole or not at all.
     """
     store = Store.for_job(spark, out_dir, "apply_all_writes")
-    logs = [read_log(spark, data_dir, log) for log in (INSERTS, CHANGES, SUBMISSIONS, PASSWORD_REQUESTS)]
+    logs = [
+        read_log(spark, data_dir, log) for log in (INSERTS, CHANGES, SUBMISSIONS, PASSWORD_REQUESTS)
+    ]
     with scratch_scope(spark):
         shop, rejects = validated(spark, Shop.open(spark, data_dir).without_derived())
         writes = in_turns(shop, *logs)
@@ -63,7 +65,9 @@ def apply_all_writes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return store.read("write_outcomes")
 
 
-def _final_rows(shop: Shop, applied: DataFrame, table: Table, edited: tuple[str, ...] | None = None) -> DataFrame:
+def _final_rows(
+    shop: Shop, applied: DataFrame, table: Table, edited: tuple[str, ...] | None = None
+) -> DataFrame:
     """A table after its applied writes, of which an UPDATE sets only the `edited` columns, if given."""
     key = list(table.key)
     stored = shop.table(table.name)
@@ -82,10 +86,14 @@ def _final_rows(shop: Shop, applied: DataFrame, table: Table, edited: tuple[str,
         .agg(F.max(F.struct("seq", *edited)).alias("last"))
     )
     latest = {name: F.expr(f"IF(last IS NULL, {name}, last.{name})") for name in edited}
-    return stored.union(inserted).join(edits, key, "left").withColumns(latest).select(stored.columns)
+    return (
+        stored.union(inserted).join(edits, key, "left").withColumns(latest).select(stored.columns)
+    )
 
 
-def _with_passwords(shop: Shop, applied: DataFrame, writes: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _with_passwords(
+    shop: Shop, applied: DataFrame, writes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
     """The final customers, and the password requests with their outcomes."""
     customers = materialize(_final_rows(shop, applied, CUSTOMERS))
     opened = signed_writes(applied, CUSTOMERS).selectExpr("username", "seq AS opened")
@@ -94,30 +102,45 @@ def _with_passwords(shop: Shop, applied: DataFrame, writes: DataFrame) -> tuple[
     timely = (
         requests.join(opened, "username", "left")
         .where(f"({premature}) IS NOT TRUE")
-        .selectExpr("turn AS request_id", "username", "old_password AS expected", "new_password AS replacement")
+        .selectExpr(
+            "turn AS request_id",
+            "username",
+            "old_password AS expected",
+            "new_password AS replacement",
+        )
     )
     update = mutations.guarded_update(customers, timely, "username", CUSTOMERS["password"])
     outcome = F.expr(f"nullif(coalesce(outcome, '{mutations.MISMATCH}'), '{mutations.UPDATED}')")
-    judged = requests.join(update.outcomes.selectExpr("request_id AS turn", "outcome"), "turn", "left")
+    judged = requests.join(
+        update.outcomes.selectExpr("request_id AS turn", "outcome"), "turn", "left"
+    )
     changed = materialize(update.changed)
     final = changed.unionByName(customers.join(changed, "customerid", "left_anti"))
     return final, judged.withColumn("outcome", outcome)
 
 
-def _final_tables(spark: SparkSession, shop: Shop, applied: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
+def _final_tables(
+    spark: SparkSession, shop: Shop, applied: DataFrame, customers: DataFrame
+) -> dict[str, DataFrame]:
     """The seven tables after the applied writes, with their derived columns."""
     applied = applied.withColumn("opening_stock", F.col("stock"))
-    lines, orders = concurrently(spark, lambda table: true_images(shop, applied, table), [ORDERLINES, ORDERS])
+    lines, orders = concurrently(
+        spark, lambda table: true_images(shop, applied, table), [ORDERLINES, ORDERS]
+    )
     prices = stacked(
         derive.with_sale_price(rows).select("productid", "product_price", *seq)
-        for rows, seq in ((signed_writes(applied, PRODUCTS).where("sign > 0"), ["seq"]), (shop.products, []))
+        for rows, seq in (
+            (signed_writes(applied, PRODUCTS).where("sign > 0"), ["seq"]), (shop.products, [])
+        )
     )
     valued, opening, final_lines = materialize_all(
-        changes.with_prices_in_force(lines, prices), shop.totalled_orders, _final_rows(shop, applied, ORDERLINES)
+        pricing.with_prices_in_force(lines, prices),
+        shop.totalled_orders,
+        _final_rows(shop, applied, ORDERLINES),
     )
 
-    totals = changes.summed(
-        stacked([opening, changes.order_movements(valued)]),
+    totals = movements.summed(
+        stacked([opening, movements.of_orders(valued)]),
         ORDERS.key,
         order_price=F.col("order_price"),
         order_count=F.col("order_count"),
@@ -127,17 +150,21 @@ def _final_tables(spark: SparkSession, shop: Shop, applied: DataFrame, customers
         F.min_by(F.struct(*ORDERS.export_schema.names), "sign").alias("old"),
         F.max_by(F.struct(*ORDERS.export_schema.names), "sign").alias("new"),
     )
-    credits = changes.credits(changes.deliveries(order_feed), valued, opening)
+    credits = pricing.credits(changes.deliveries(order_feed), valued, opening)
     paid = opening.where(derive.is_delivered()).withColumnRenamed("order_price", "credit")
-    spend = changes.summed(stacked([paid, credits]), CUSTOMERS.key, total_paid=F.col("credit"))
+    spend = movements.summed(stacked([paid, credits]), CUSTOMERS.key, total_paid=F.col("credit"))
 
-    products = derive.with_sale_price(_final_rows(shop, applied, PRODUCTS, changes.IMAGES["products"].needed))
+    products = derive.with_sale_price(
+        _final_rows(shop, applied, PRODUCTS, changes.IMAGES["products"].needed)
+    )
     carts = _final_rows(shop, applied, CARTLINES)
     review_values = ("rate", "comments", "media1", "media2", "purchased_date")
     return {
         "categories": _final_rows(shop, applied, CATEGORIES),
         "products": derive.with_sales_and_stock(products, final_lines),
-        "customers": derive.with_totals(derive.with_cart_count(customers, carts), spend, CUSTOMERS.key),
+        "customers": derive.with_totals(
+            derive.with_cart_count(customers, carts), spend, CUSTOMERS.key
+        ),
         "orders": derive.with_totals(_final_rows(shop, applied, ORDERS), totals, ORDERS.key),
         "orderlines": final_lines,
         "cartlines": carts,

@@ -35,7 +35,9 @@ def validated(spark: SparkSession, export: Shop) -> tuple[Shop, DataFrame]:
     are all rejected, since nothing says which is right. The rejects have `table_name`, `outcome`,
     `rule`, and the `row` as JSON without its secrets.
     """
-    repeats = materialize_all(*[constraints.repeated_keys(export.table(n), t.key) for n, t in TABLES.items()])
+    repeats = materialize_all(
+        *[constraints.repeated_keys(export.table(n), t.key) for n, t in TABLES.items()]
+    )
     repeated = dict(zip(TABLES, repeats))
     shop, rejects = export, []
 
@@ -50,15 +52,21 @@ def validated(spark: SparkSession, export: Shop) -> tuple[Shop, DataFrame]:
             unverified = F.col("purchased_date").isNull()
             rows = constraints.refusing(rows, unverified, constraints.UNVERIFIED, "purchased_date")
             kept.append("purchased_date")
-        as_sent = [F.col(constraints.sent(f.name)).alias(f.name) for f in table.exported if not f.secret]
+        as_sent = [
+            F.col(constraints.sent(f.name)).alias(f.name) for f in table.exported if not f.secret
+        ]
         evidence = F.when(F.col("outcome").isNotNull(), F.to_json(F.struct(*as_sent)))
         return materialize(rows.select(*kept, "outcome", "rule", evidence.alias("row")))
 
     for tier in _TIERS:
         for table, rows in zip(tier, concurrently(spark, judge, tier)):
-            shop = shop.replacing(**{table.name: rows.where("outcome IS NULL").drop("outcome", "rule", "row")})
+            shop = shop.replacing(
+                **{table.name: rows.where("outcome IS NULL").drop("outcome", "rule", "row")}
+            )
             refused = rows.where("outcome IS NOT NULL")
-            rejects.append(refused.select(F.lit(table.name).alias("table_name"), "outcome", "rule", "row"))
+            rejects.append(
+                refused.select(F.lit(table.name).alias("table_name"), "outcome", "rule", "row")
+            )
     return shop, stacked(rejects)
 
 
@@ -75,7 +83,9 @@ def control_totals(store: Store) -> DataFrame:
             .selectExpr(f"'{table.name}' AS table_name", "explode(totals) AS (measure, total)")
         )
 
-    rejected = store.read("rejected_rows").selectExpr("table_name", "'rejected' AS measure", "1L AS total")
+    rejected = store.read("rejected_rows").selectExpr(
+        "table_name", "'rejected' AS measure", "1L AS total"
+    )
     return (
         stacked([*map(measures, TABLES.values()), rejected])
         .groupBy("table_name", "measure")

@@ -51,7 +51,9 @@ def fulfil_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None
         final_lines = changes.overwritten(shop.orderlines, edits, "orderlines")
         store.stage(Replace("orderlines", final_lines.drop("last_seq")))
 
-        swept = mutations.advance_order_status(shop.orders.withColumn("was_open", ~derive.is_delivered()))
+        swept = mutations.advance_order_status(
+            shop.orders.withColumn("was_open", ~derive.is_delivered())
+        )
         shop = shop.replacing(orderlines=store.read("orderlines"), orders=swept.table)
         orders, reviews = materialize_all(
             shop.totalled_orders, derive.with_purchased_date(reviews, shop.orders, shop.orderlines)

@@ -9,10 +9,10 @@ is ever overwritten or removed. One job at a time may write to a store.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,8 +28,9 @@ from tillhouse.sources.scratch import new_folder
 DELETED = "deleted"
 MONTH = "month"
 
-# Readers merge a table's patches on the fly; at this many, the next commit folds them into one.
-MAX_PATCHES = 12
+# This many small folders of a table are merged into one, this many of those again, and so on. A
+# table fed by a stream thus keeps few folders, and each row is rewritten only a few times.
+FOLDERS_PER_MERGE = 8
 
 _VERSIONS = "_versions"
 _WHOLE_NUMBERS = (SMALLINT, INT, BIGINT)
@@ -86,14 +87,17 @@ class Upsert:
 
 Write = Create | Replace | Append | Upsert
 
+# Subfolders, oldest first, each with the number of appends or upserts that it holds.
+_Folders = Mapping[str, int]
+
 
 @dataclass(frozen=True)
 class _Entry:
     """What a manifest says about one table. `patches` override `parts`, and later ones win."""
 
     schema: dict
-    parts: Sequence[str] = ()
-    patches: Sequence[str] = ()
+    parts: _Folders = field(default_factory=dict)
+    patches: _Folders = field(default_factory=dict)
     key: Sequence[str] = ()
     monthly_by: str | None = None
     sorted_by: Sequence[str] = ()
@@ -152,26 +156,16 @@ class Store:
         if table not in self:
             raise KeyError(f"{self.root} has no table '{table}'")
         entry = self._entries[table]
-        rows = self._read_parts(entry, between)
+        rows = self._read_parts(entry, entry.parts, between)
         if entry.patches:
-            key, columns = list(entry.key), entry.struct.names
-            patched = self._scan(entry.struct, *entry.patches).select(key)
-            current = self._read_patches(entry).where(f"{DELETED} IS NOT TRUE")
-            rows = rows.join(patched, key, "left_anti").select(columns).union(current.select(columns))
+            patched = self._scan(entry.struct, entry.patches)
+            untouched = rows.join(patched, list(entry.key), "left_anti").select(rows.columns)
+            current = self._read_patches(entry, entry.patches).where(f"{DELETED} IS NOT TRUE")
+            rows = untouched.union(current.drop(DELETED))
         return rows.where(F.col(entry.monthly_by).between(*between)) if between else rows
 
-    def unseen(self, rows: DataFrame, ledger: str, id_column: str) -> DataFrame:
-        """The rows whose id is not yet in the table `ledger`.
-
-        A job that appends to the ledger in the commit that applies the rows handles each row once,
-        however often it is run.
-        """
-        if ledger not in self:
-            return rows
-        return rows.join(self.read(ledger), id_column, "left_anti").select(rows.columns)
-
     def clear(self) -> None:
-        """Start the next version from nothing, so that it holds only what is written from here on."""
+        """Start the next version from nothing, so that it holds only what is written after this."""
         self._entries, self.notes = {}, {}
 
     def stage(self, *writes: Write) -> None:
@@ -210,73 +204,81 @@ class Store:
         name = files.last_name(self.spark, folder, "[0-9]*.json")
         return json.loads(files.read_text(self.spark, files.join(folder, name))) if name else {}
 
-    def _scan(self, schema: StructType, *folders: str) -> DataFrame:
-        paths = [files.join(self.root, folder) for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
+    def _scan(self, schema: StructType, folders: Iterable[str]) -> DataFrame:
+        if paths := [files.join(self.root, folder) for folder in folders]:
+            return self.spark.read.schema(schema).parquet(*paths)
+        nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+        return self.spark.range(1).where(F.lit(False)).select(nulls)
 
-    def _read_parts(self, entry: _Entry, between: tuple[date, date] | None) -> DataFrame:
-        if not entry.parts:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in entry.struct]
-            return self.spark.range(1).where(F.lit(False)).select(nulls)
+    def _read_parts(
+        self, entry: _Entry, folders: Iterable[str], between: tuple[date, date] | None = None
+    ) -> DataFrame:
         if not entry.monthly_by:
-            return self._scan(entry.struct, *entry.parts)
+            return self._scan(entry.struct, folders)
         schema = entry.struct.add(MONTH, INT)
-        rows = reduce(DataFrame.union, [self._scan(schema, part) for part in entry.parts])
+        rows = reduce(DataFrame.union, [self._scan(schema, [folder]) for folder in folders])
         if between:
             rows = rows.where(F.col(MONTH).between(*[month_number(F.lit(day)) for day in between]))
         return rows.drop(MONTH)
 
-    def _read_patches(self, entry: _Entry) -> DataFrame:
+    def _read_patches(self, entry: _Entry, folders: Iterable[str]) -> DataFrame:
         """The newest patch row of every patched key, deletions included."""
         schema = entry.struct.add(DELETED, BooleanType())
-        patches = [self._scan(schema, patch) for patch in entry.patches]
+        patches = [self._scan(schema, [folder]) for folder in folders]
         if len(patches) == 1:
             return patches[0]
-        aged = [patch.withColumn("_age", F.lit(age)) for age, patch in enumerate(reversed(patches))]
-        newest = F.min_by(F.struct(*schema.names), "_age").alias("_row")
-        return reduce(DataFrame.union, aged).groupBy(*entry.key).agg(newest).select("_row.*")
+        placed = [patch.withColumn("_place", F.lit(place)) for place, patch in enumerate(patches)]
+        newest = F.max_by(F.struct(*schema.names), "_place").alias("_row")
+        return reduce(DataFrame.union, placed).groupBy(*entry.key).agg(newest).select("_row.*")
 
     def _write(self, write: Write) -> _Entry:
         if isinstance(write, Create):
             return _Entry(StructType.fromDDL(write.columns).jsonValue())
-        entry = self._entries.get(write.table)
+        entry = _Entry(write.rows.drop(DELETED).schema.jsonValue())
         if isinstance(write, Replace):
-            layout = {"monthly_by": write.monthly_by, "sorted_by": write.sorted_by}
-            entry = _Entry(write.rows.schema.jsonValue(), **layout)
-        elif entry is None:
-            entry = _Entry(write.rows.drop(DELETED).schema.jsonValue())
-        else:
-            entry = replace(entry, schema=_schema_after(entry.struct, write).jsonValue())
+            entry = replace(entry, monthly_by=write.monthly_by, sorted_by=write.sorted_by)
+            return replace(entry, parts={self._save(write.table, write.rows, entry): 0})
 
+        entry = self._entries.get(write.table, entry)
+        entry = replace(entry, schema=_schema_after(entry.struct, write).jsonValue())
         if isinstance(write, Upsert):
             entry = replace(entry, key=write.key)
-        elif not entry.patches:
-            part = self._save(write.table, write.rows, entry.monthly_by, entry.sorted_by)
-            return replace(entry, parts=[*entry.parts, part])
-
-        patches = entry.patches
-        if len(patches) >= MAX_PATCHES:
-            patches = [self._save(write.table, self._read_patches(entry))]
-        return replace(entry, patches=[*patches, self._save(write.table, write.rows)])
-
-    def _save(
-        self,
-        table: str,
-        rows: DataFrame,
-        monthly_by: str | None = None,
-        sorted_by: Sequence[str] = (),
-    ) -> str:
-        folder = files.join(table, f"v{self.version + 1}-{uuid4().hex}")
-        if monthly_by:
+        if entry.key:
+            save, read = partial(self._save, write.table), partial(self._read_patches, entry)
+            return replace(entry, patches=_extended(entry.patches, write.rows, save, read))
+        save, read = partial(self._save, write.table, like=entry), partial(self._read_parts, entry)
+        return replace(entry, parts=_extended(entry.parts, write.rows, save, read))
+
+    def _save(self, table: str, rows: DataFrame, like: _Entry | None = None) -> str:
+        """Write rows to a new subfolder, in a table's layout if one is given."""
+        writer = rows.write
+        if like and like.monthly_by:
             # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-            by_month = rows.withColumn(MONTH, month_number(monthly_by)).hint("rebalance", MONTH)
-            writer = by_month.write.partitionBy(MONTH)
-        else:
-            writer = (rows.orderBy(*sorted_by) if sorted_by else rows).write
+            by_month = rows.withColumn(MONTH, month_number(like.monthly_by))
+            writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)
+        elif like and like.sorted_by:
+            writer = rows.orderBy(*like.sorted_by).write
+        folder = files.join(table, f"v{self.version + 1}-{uuid4().hex}")
         writer.parquet(files.join(self.root, folder))
         return folder
 
 
+def _extended(
+    folders: _Folders,
+    rows: DataFrame,
+    save: Callable[[DataFrame], str],
+    read: Callable[[list[str]], DataFrame],
+) -> _Folders:
+    """The folders with one more for `rows`, and with any full run of equal ones merged."""
+    folders = {**folders, save(rows): 1}
+    while True:
+        run = list(folders)[-FOLDERS_PER_MERGE:]
+        if [folders[name] for name in run] != [folders[run[0]]] * FOLDERS_PER_MERGE:
+            return folders
+        merged = save(read(run))
+        folders[merged] = sum(folders.pop(name) for name in run)
+
+
 def _schema_after(stored: StructType, write: Append | Upsert) -> StructType:
     """The table's columns after a write. Only the width of a whole number may change: it grows."""
     sent = {column.name: column.dataType for column in write.rows.schema}

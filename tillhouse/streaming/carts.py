@@ -80,7 +80,9 @@ class CartSessions(Maintainer):
             )
             .drop("session")
         )
-        return [Upsert.superseding("cart_sessions", nearby, sessions, ["customerid", "session_start"])]
+        return [
+            Upsert.superseding("cart_sessions", nearby, sessions, ["customerid", "session_start"])
+        ]
 
     def result(self) -> DataFrame:
         return self.store.read("cart_sessions")

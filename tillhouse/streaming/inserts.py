@@ -47,17 +47,24 @@ class InsertScreen(Maintainer):
             values = [f"{f.name}::{f.type.simpleString()} AS {f.name}" for f in table.writable]
             return Append(f"staged_{table.name}", sound.selectExpr(*ENVELOPE, *values))
 
-        verdicts = judged.select("row_id", F.coalesce("outcome", F.lit(PASSED)).alias("outcome"), "rule")
+        verdicts = judged.select(
+            "row_id", F.coalesce("outcome", F.lit(PASSED)).alias("outcome"), "rule"
+        )
         refused = (
             rows.join(verdicts, "row_id", "left")
             .fillna({"outcome": UNKNOWN_TABLE})
             .where(F.col("outcome") != PASSED)
-            .withColumn("cells", F.filter("cells", lambda c: ~c["col"].isin(_SECRETS).eqNullSafe(True)))
+            .withColumn(
+                "cells", F.filter("cells", lambda c: ~c["col"].isin(_SECRETS).eqNullSafe(True))
+            )
         )
         return [*map(staged, TABLES.values()), Append("quarantine", refused)]
 
     def result(self) -> DataFrame:
-        passed = [self.store.read(f"staged_{name}").withColumn("outcome", F.lit(PASSED)) for name in TABLES]
+        passed = [
+            self.store.read(f"staged_{name}").withColumn("outcome", F.lit(PASSED))
+            for name in TABLES
+        ]
         return stacked(
             rows.select("row_id", "table_name", "outcome")
             for rows in (*passed, self.store.read("quarantine"))

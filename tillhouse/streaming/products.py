@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes
+from tillhouse.operators import changes, movements
 from tillhouse.operators.joins import splittable, stacked
 from tillhouse.operators.ordered import total, with_running
 from tillhouse.sources.scratch import materialize
@@ -31,7 +31,9 @@ class SoldOutAlerts(Maintainer):
         return [
             Replace("stock", self.shop.stocked_products.select("productid", "stock").dropna()),
             Create("stock_steps", "productid BIGINT, seq BIGINT, step BIGINT"),
-            Create("alerts", "seq BIGINT, productid BIGINT, stock_before BIGINT, stock_after BIGINT"),
+            Create(
+                "alerts", "seq BIGINT, productid BIGINT, stock_before BIGINT, stock_after BIGINT"
+            ),
         ]
 
     def relevant(self, rows: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ class SoldOutAlerts(Maintainer):
     def update(self, rows: DataFrame) -> list[Write]:
         stock = self.store.read("stock")
         steps = materialize(
-            changes.summed(changes.signed_rows(rows), ["productid", "seq"], step=-changes.signed_units())
+            movements.summed(
+                changes.signed_rows(rows), ["productid", "seq"], step=-movements.signed_units()
+            )
             .where("step <> 0")
             .join(stock, "productid", "left_semi")
         )
@@ -53,7 +57,7 @@ class SoldOutAlerts(Maintainer):
         redone = overtaken("stock_steps")
         rewound = [
             stock.join(since, "productid").selectExpr("productid", "stock AS step"),
-            changes.summed(redone, ["productid"], step=-F.col("step")),
+            movements.summed(redone, ["productid"], step=-F.col("step")),
         ]
         timeline = stacked([steps, redone, *rewound])
         alerts = materialize(
@@ -61,10 +65,10 @@ class SoldOutAlerts(Maintainer):
             .selectExpr("seq", "productid", "after - step AS stock_before", "after AS stock_after")
             .where("seq IS NOT NULL AND stock_before > 0 AND stock_after <= 0")
         )
-        net = changes.summed(steps, ["productid"], stock=F.col("step"))
+        net = movements.summed(steps, ["productid"], stock=F.col("step"))
         return [
             Upsert.superseding("alerts", overtaken("alerts"), alerts, ["seq", "productid"]),
-            Upsert("stock", changes.moved(stock, net, ["productid"]), ["productid"]),
+            Upsert("stock", movements.applied(stock, net, ["productid"]), ["productid"]),
             Append("stock_steps", steps),
         ]
 
@@ -82,7 +86,11 @@ class Trending(Maintainer):
 
     def opening(self) -> list[Write]:
         counters = "counters ARRAY<STRUCT<productid: BIGINT, units: BIGINT>>"
-        return [Create("day_summaries", f"sale_date DATE, day_units BIGINT, undercount BIGINT, {counters}")]
+        return [
+            Create(
+                "day_summaries", f"sale_date DATE, day_units BIGINT, undercount BIGINT, {counters}"
+            )
+        ]
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return (

@@ -30,7 +30,9 @@ class LiveReviewGate(Maintainer):
         review = "submission_id BIGINT, at BIGINT, customerid BIGINT, productid BIGINT"
         return [
             Replace("order_events", orders.dropna(subset="customerid")),
-            Replace("line_events", purchases.line_events(purchases.as_opening(self.shop.orderlines))),
+            Replace(
+                "line_events", purchases.line_events(purchases.as_opening(self.shop.orderlines))
+            ),
             Create("verdicts", f"{review}, accepted BOOLEAN, purchased_date DATE"),
         ]
 
@@ -58,7 +60,11 @@ class LiveReviewGate(Maintainer):
         submitted = rows.dropna(subset="submission_id").select(
             "submission_id", micros("ts").alias("at"), *purchases.PAIR
         )
-        reopened = self.store.read("verdicts").join(splittable(unsettled), "customerid").where("at >= since")
+        reopened = (
+            self.store.read("verdicts")
+            .join(splittable(unsettled), "customerid")
+            .where("at >= since")
+        )
         reviews = materialize(submitted.union(reopened.select(submitted.columns)))
 
         dated = purchases.with_purchase_as_of(reviews, "submission_id", orders, lines)

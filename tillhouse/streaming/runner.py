@@ -10,9 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.incremental.base import Maintainer
 from tillhouse.operators.joins import stacked
+from tillhouse.parallel import together
 from tillhouse.sources import files
+from tillhouse.sources.ledger import unseen
 from tillhouse.sources.readers import stream_log
 from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.store import Append
 
 
 def follow_log(
@@ -21,6 +24,8 @@ def follow_log(
     """Run the stream until it ends and return the maintained figures."""
     maintainer = kind.attached(spark, data_dir, out_dir, f"{kind.__name__}Stream")
     start(maintainer, data_dir, **options).awaitTermination()
+    # A log without files starts no batch, and then nothing has stored the opening state yet.
+    maintainer.open()
     return maintainer.result()
 
 
@@ -34,36 +39,45 @@ def start(
 ) -> StreamingQuery:
     """Start following the maintainer's logs. The stream's checkpoint is kept inside the store.
 
+    A row may be sent again at any time, and remembering every id would grow Spark's state without
+    end. So by default the ids go to a ledger table, in the same commit as their effects.
+
     Args:
         every: an interval such as `1 minute` at which to look for new files, for as long as the
             query runs. Without it the query takes what has arrived and ends.
         files_per_batch: the most files of a log that one batch takes.
-        redelivery_window: how long after its first arrival a row can be sent again, such as
-            `7 days`. Ids are then forgotten after that time; without it they are kept for good.
-        reduce: a streaming aggregate that is unaffected by resent rows, to use in place of
-            remembering ids.
+        redelivery_window: a promise that no row is sent again later than this, such as `7 days`,
+            after its first arrival. Ids then stay in Spark's state for that long and no ledger is
+            kept. A stream must be run either always or never with a window.
+        reduce: a streaming aggregate that resent rows do not alter, which makes ids needless.
     """
-    store = maintainer.store
-    spark = store.spark
-    with scratch_scope(spark):
-        maintainer.open()
-
+    store, spark = maintainer.store, maintainer.store.spark
+    ids = [log.id for log in maintainer.logs]
     arriving = maintainer.relevant(
         stacked(stream_log(spark, data_dir, log, files_per_batch) for log in maintainer.logs)
     )
-    ids = [log.id for log in maintainer.logs]
-    fresh = reduce(arriving) if reduce else _first_copies(arriving, ids, redelivery_window)
+    keeps_ledger = not (reduce or redelivery_window)
+    if reduce:
+        arriving = reduce(arriving)
+    elif redelivery_window:
+        arriving = _first_copies(arriving, ids, redelivery_window)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             # Even a batch that the store already has must be computed, to advance Spark's state.
-            rows = materialize(batch, spark)
-            if batch_id > store.notes.get("batch_id", -1) and not rows.isEmpty():
-                store.commit(*maintainer.update(rows), batch_id=batch_id)
+            batch = batch.distinct() if keeps_ledger else batch
+            _, rows = together(spark, maintainer.open, lambda: materialize(batch, spark))
+            if batch_id <= store.notes.get("batch_id", -1) and not keeps_ledger:
+                return
+            if maintainer.ledger in store:
+                rows = materialize(unseen(rows, store, maintainer.ledger, *ids))
+            if not rows.isEmpty():
+                seen = [Append(maintainer.ledger, rows.select(ids))] if keeps_ledger else []
+                store.commit(*maintainer.update(rows), *seen, batch_id=batch_id)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
-        fresh.writeStream.outputMode("update")
+        arriving.writeStream.outputMode("update")
         .foreachBatch(commit)
         .option("checkpointLocation", files.join(store.root, "_checkpoint"))
         .trigger(**trigger)
@@ -71,9 +85,7 @@ def start(
     )
 
 
-def _first_copies(rows: DataFrame, ids: list[str], window: str | None) -> DataFrame:
-    if not window:
-        return rows.dropDuplicates(ids)
-    # The watermark runs on arrival time, so it expires ids but can never find a row too late.
+def _first_copies(rows: DataFrame, ids: list[str], window: str) -> DataFrame:
+    """The watermark runs on arrival time, so it expires ids but can never find a row too late."""
     stamped = rows.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", window)
     return stamped.dropDuplicatesWithinWatermark(ids).drop("_arrived")
