@@ -27,6 +27,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "ERROR",
+            # The tests run thousands of tiny writes; these cut what each costs regardless of size.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+            "spark.buffer.pageSize": "2m",
+            "spark.sql.ui.explainMode": "simple",
         },
     )
     yield session
@@ -85,7 +90,7 @@ def started_cases() -> dict:
 def side_by_side(request, started_cases, tmp_path_factory) -> Callable:
     """Run `case(folder, **parameters)` for a parametrized test, and return its result.
 
-    On tables this small a job mostly waits, so the test's first case runs all selected ones at once.
+    On small tables a job mostly waits, so a test's first case runs all selected ones at once.
     """
 
     def run(case: Callable):

@@ -1,6 +1,6 @@
 """A seeded shop with few keys and many odd rows, so that every rule meets every other.
 
-Everything in it, the passwords and the deliberately broken values included, is made up for the tests.
+All of it, the passwords and the deliberately broken values included, is made up for the tests.
 """
 
 from __future__ import annotations

@@ -20,7 +20,8 @@ def data_dir(request, odd_dir, sample_dir) -> str:
 def test_distinct_buyers_are_within_five_percent(spark, data_dir):
     exact = run_sql(
         """
-        SELECT categoryid, date_trunc('month', order_date)::DATE AS month, list(customerid) AS buyers
+        SELECT
+            categoryid, date_trunc('month', order_date)::DATE AS month, list(customerid) AS buyers
         FROM shop_orderlines JOIN shop_orders USING (orderid) JOIN shop_products USING (productid)
         WHERE customerid IS NOT NULL
         GROUP BY ALL ORDER BY categoryid, month

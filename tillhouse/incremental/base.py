@@ -55,7 +55,7 @@ class Maintainer(ABC):
 
     @abstractmethod
     def relevant(self, rows: DataFrame) -> DataFrame:
-        """The rows and columns of the log that matter, with their ids. Looks at one row at a time."""
+        """The rows and columns of the log that matter, ids included, chosen row by row."""
 
     @abstractmethod
     def update(self, rows: DataFrame) -> list[Write]:

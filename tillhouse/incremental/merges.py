@@ -114,7 +114,7 @@ class Catalogue(Maintainer):
         return self.store.read("price_history")
 
     def _histories(self, repricings: DataFrame) -> DataFrame:
-        """The whole history of the repriced products, numbered anew since a repricing may be late."""
+        """The repriced products' whole history, numbered anew since a repricing may be late."""
         stored = self.store.read("price_history")
         repriced = splittable(repricings.select("productid").distinct())
         prices = stacked([stored.join(repriced, "productid", "left_semi"), repricings])

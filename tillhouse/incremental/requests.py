@@ -9,23 +9,21 @@ from tillhouse.incremental.base import Maintainer
 from tillhouse.operators import constraints, mutations
 from tillhouse.operators.derive import with_purchased_date
 from tillhouse.operators.joins import narrowed, with_match
-from tillhouse.schema import CUSTOMERS, FEEDBACK, PASSWORD_REQUESTS, SUBMISSIONS
+from tillhouse.schema import CUSTOMERS, FEEDBACK, PASSWORD_REQUESTS, REVIEW_CONTENT, SUBMISSIONS
 from tillhouse.shop import SHOP
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Upsert, Write
 
-EDITABLE = ("rate", "comments", "media1", "media2")
-
 
 def new_reviews(submissions: DataFrame) -> DataFrame:
     """The submissions that add a review, as sent and dated the day they were."""
     return submissions.where(F.col("op") == "INSERT").select(
-        "submission_id", *FEEDBACK.key, *EDITABLE, F.to_date("ts").alias("feedback_date")
+        "submission_id", *FEEDBACK.key, *REVIEW_CONTENT, F.to_date("ts").alias("feedback_date")
     )
 
 
 class VerifiedReviews(Maintainer):
-    """New reviews, parted by whether the shop holds a delivered purchase. Nothing else is tested."""
+    """New reviews, parted only by whether the shop holds a delivered purchase."""
 
     logs = (SUBMISSIONS,)
 
@@ -67,7 +65,9 @@ class ReviewEdits(Maintainer):
         self.shop = self.shop.imported(self.store, *extra, feedback=["purchased_date"])
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("op") == "UPDATE").select("submission_id", *FEEDBACK.key, *EDITABLE)
+        return rows.where(F.col("op") == "UPDATE").select(
+            "submission_id", *FEEDBACK.key, *REVIEW_CONTENT
+        )
 
     def update(self, rows: DataFrame) -> list[Write]:
         key = list(FEEDBACK.key)
@@ -82,12 +82,12 @@ class ReviewEdits(Maintainer):
         latest = (
             edits.where("outcome IS NULL")
             .groupBy(key)
-            .agg(F.max(F.struct("submission_id", *EDITABLE, "purchased_date")).alias("edit"))
+            .agg(F.max(F.struct("submission_id", *REVIEW_CONTENT, "purchased_date")).alias("edit"))
             .select(*key, "edit.*")
             .join(self.store.read("review_versions"), key, "left")
             .where("last_edit IS NULL OR submission_id > last_edit")
         )
-        as_sent = [F.col(constraints.sent(name)).alias(name) for name in EDITABLE]
+        as_sent = [F.col(constraints.sent(name)).alias(name) for name in REVIEW_CONTENT]
         refused = edits.dropna(subset="outcome").select(
             "submission_id", *key, *as_sent, "outcome", "rule"
         )
@@ -103,7 +103,7 @@ class ReviewEdits(Maintainer):
 
     def result(self) -> DataFrame:
         reviews = self.store.read("feedback").select(
-            *FEEDBACK.key, *EDITABLE, "feedback_date", "purchased_date"
+            *FEEDBACK.key, *REVIEW_CONTENT, "feedback_date", "purchased_date"
         )
         return with_match(
             reviews, self.store.read("review_versions").select(*FEEDBACK.key), "edited"

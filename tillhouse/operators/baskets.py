@@ -3,22 +3,24 @@
 Pairing up the lines of a basket is quadratic in its size, and a wholesale order may hold much of
 the catalogue. So only small baskets are paired freely. In a large one, each operator skips the
 pairs that provably cannot start a result, and afterwards counts the basket for the pairs that were
-found elsewhere. All counts are exact.
+found elsewhere. All counts are exact, whatever the size that counts as small.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable, stacked, with_match
-from tillhouse.operators.ordered import total, with_running
+from tillhouse.operators.ordered import first_rows, total, with_running
 from tillhouse.operators.tuning import spread
 from tillhouse.sources.scratch import materialize, materialize_all
 
 SMALL_BASKET_LINES = 32
 
+# A product is withheld from at most this many baskets. Offering it costs pairs but no accuracy.
 _MOST_WITHHELD = 256
+
 _LINE = ["orderid", "productid"]
 _SET = ["stem", "productid"]
 
@@ -28,58 +30,33 @@ def top_companions(lines: DataFrame, top_n: int, small: int = SMALL_BASKET_LINES
 
     Products of a large basket that also share all larger baskets are interchangeable as far as
     those baskets go, so only the first few of them by id can become anyone's companion through it.
-    The largest basket thus offers a handful of companions, the next largest two handfuls, and so on.
+    The largest basket thus offers a handful of companions, the next at most twice that, and so on.
 
-    Returns `productid`, `sort_position`, `other_productid`, `shared_orders`, `confidence`, `lift`.
+    Returns `productid`, `sort_position`, `other_productid`, `shared_orders`, and `support`: the
+    number of baskets that hold the product.
     """
     lines = lines.select(_LINE)
-    large, support = materialize_all(_large_baskets(lines, small), _support(lines))
+    large = materialize(_large_baskets(lines, small))
     in_large = materialize(_with_offered(lines.join(large, "orderid"), top_n + 1))
+    pairs = _small_pairs(lines.join(large, "orderid", "left_anti")).union(_offered_pairs(in_large))
 
-    # Each pair is counted once, lower id first, in the baskets that offer at least one of the two.
-    in_small = spread(lines.join(large, "orderid", "left_anti"), "orderid")
-    small_pairs = (
-        in_small.groupBy("orderid")
-        .agg(F.sort_array(F.collect_list("productid")).alias("basket"))
-        .selectExpr("basket", "posexplode(basket) AS (place, low)")
-        .selectExpr("low", "explode(slice(basket, place + 2, size(basket))) AS high")
-    )
-    large_pairs = (
-        in_large.join(
-            in_large.where("offered").selectExpr("orderid", "productid AS offer"), "orderid"
-        )
-        .where("NOT offered OR productid < offer")
-        .selectExpr("least(productid, offer) AS low", "greatest(productid, offer) AS high")
-    )
     withheld = in_large.where("NOT offered").groupBy("productid").agg(F.collect_list("orderid"))
-    missed = "coalesce(array_size(array_intersect(low_withheld, high_withheld)), 0)"
+    both_withheld = "coalesce(array_size(array_intersect(low_withheld, high_withheld)), 0)"
     counted = (
-        small_pairs.union(large_pairs)
-        .groupBy("low", "high")
+        pairs.groupBy("low", "high")
         .count()
         .join(splittable(withheld).toDF("low", "low_withheld"), "low", "left")
         .join(splittable(withheld).toDF("high", "high_withheld"), "high", "left")
-        .selectExpr("low", "high", f"count + {missed} AS shared_orders")
+        .selectExpr("low", "high", f"count + {both_withheld} AS shared_orders")
         .selectExpr(
             "stack(2, low, high, high, low) AS (productid, other_productid)", "shared_orders"
         )
     )
-
     best_first = Window.partitionBy("productid").orderBy(F.desc("shared_orders"), "other_productid")
-    confidence = F.col("shared_orders") / F.col("support")
-    base_rate = F.col("other_support") / lines.agg(F.count_distinct("orderid")).scalar()
     return (
-        _first(counted, best_first, top_n)
-        .join(support, "productid")
-        .join(support.toDF("other_productid", "other_support"), "other_productid")
-        .select(
-            "productid",
-            "sort_position",
-            "other_productid",
-            "shared_orders",
-            confidence.alias("confidence"),
-            (confidence / base_rate).alias("lift"),
-        )
+        first_rows(counted, best_first, top_n)
+        .join(support_of(lines), "productid")
+        .select("productid", "sort_position", "other_productid", "shared_orders", "support")
     )
 
 
@@ -88,90 +65,106 @@ def frequent_sets(lines: DataFrame, min_baskets: int, small: int = SMALL_BASKET_
 
     Sets grow by one product per pass, from occurrences of frequent sets only (Zaki, "Scalable
     algorithms for association mining", TKDE 2000). They grow from their rarest product towards
-    more common ones, so a best seller ends sets instead of fanning them out.
+    more common ones, so a best seller ends sets instead of fanning them out. A set is held as its
+    last `productid` and the `stem` of products before it.
     """
-    lines = lines.select(_LINE)
-    is_frequent = F.col("baskets") >= min_baskets
-    large, support = materialize_all(
-        _large_baskets(lines, small), _support(lines).where(F.col("support") >= min_baskets)
-    )
-    items = lines.join(support, "productid")
-
-    # A frequent pair cannot lie only in the `min_baskets - 1` largest baskets of its rarer product.
-    # So those are not paired up; the pairs seen in its other baskets are looked up in them.
-    by_size = Window.partitionBy("productid").orderBy(F.desc("size"), "orderid")
-    in_large = materialize(items.join(large, "orderid"))
-    set_aside = materialize(
-        _first(in_large, by_size, min_baskets - 1).selectExpr("orderid", "productid AS last")
-    )
-    anchors = items.join(set_aside.toDF(*_LINE), _LINE, "left_anti")
-    seen = _extended(spread(anchors, *_LINE), items, ["orderid"])
-    hopeful = materialize(
-        seen.groupBy("last", "productid")
-        .agg(F.count("*").alias("baskets"))
-        .join(splittable(set_aside.groupBy("last").count()), "last", "left")
-        .where(F.col("baskets") + F.coalesce("count", F.lit(0)) >= min_baskets)
-    )
-    looked_up = (
-        hopeful.join(set_aside, "last").join(in_large, _LINE).withColumn("baskets", F.lit(1))
-    )
-
-    stem = F.array("last")
-    counts = stacked([hopeful, looked_up]).withColumn("stem", stem)
-    grown = seen.unionByName(looked_up.select(seen.columns)).withColumn("stem", stem)
+    counts, occurrences = _hopeful_pairs(lines.select(_LINE), min_baskets, small)
     found = []
     while True:
-        frequent = materialize(
-            counts.groupBy(_SET).agg(F.sum("baskets").alias("baskets")).where(is_frequent)
-        )
+        counted = counts.groupBy(_SET).agg(F.sum("baskets").alias("baskets"))
+        frequent = materialize(counted.where(F.col("baskets") >= min_baskets))
         found.append(frequent)
-        # A larger set is the union of two frequent sets that differ only in their last product.
+
+        # A larger set is the union of two frequent sets with the same stem.
         forks = frequent.groupBy("stem").count().where("count > 1")
         if forks.isEmpty():
             products = F.sort_array(F.array_append("stem", F.col("productid")))
             return stacked(found).select(products.alias("products"), "baskets")
         fertile = frequent.join(forks, "stem", "left_semi")
-        occurrences = materialize(grown.drop("last").join(fertile, _SET, "left_semi"))
-        grown = _extended(occurrences, occurrences, ["orderid", "stem"])
-        grown = grown.withColumn("stem", F.array_append("stem", F.col("last")))
-        counts = grown.withColumn("baskets", F.lit(1))
+        parents = materialize(occurrences.join(fertile, _SET, "left_semi"))
+        occurrences = _extended(parents, parents, ["orderid", "stem"])
+        counts = occurrences.withColumn("baskets", F.lit(1))
 
 
-def _extended(sets: DataFrame, additions: DataFrame, shared: list[str]) -> DataFrame:
-    """Follow each set's `last` product with every more common `productid` in the same place."""
-    ends = sets.withColumnsRenamed({"productid": "last", "support": "last_support"})
-    more_common = "support > last_support OR support = last_support AND productid > last"
-    return ends.join(additions, shared).where(more_common).drop("last_support")
+def support_of(lines: DataFrame) -> DataFrame:
+    """The number of baskets that hold each product, as `support`."""
+    return lines.groupBy("productid").agg(F.count("*").alias("support"))
 
 
-def _with_offered(in_large: DataFrame, count: int) -> DataFrame:
-    """Flag the `count` lowest ids among a basket's products that share all larger baskets.
+def _large_baskets(lines: DataFrame, small: int) -> DataFrame:
+    return lines.groupBy("orderid").agg(F.count("*").alias("size")).where(F.col("size") > small)
 
-    Beyond a product's largest baskets every line is offered, which costs pairs but no accuracy and
-    bounds the number of baskets that withhold any one product.
-    """
+
+def _small_pairs(lines: DataFrame) -> DataFrame:
+    """Each pair of products, `low` id and `high` id, of baskets that are known to be small."""
+    return (
+        spread(lines, "orderid")
+        .groupBy("orderid")
+        .agg(F.sort_array(F.collect_list("productid")).alias("basket"))
+        .selectExpr("basket", "posexplode(basket) AS (place, low)")
+        .selectExpr("low", "explode(slice(basket, place + 2, size(basket))) AS high")
+    )
+
+
+def _offered_pairs(lines: DataFrame) -> DataFrame:
+    """Each pair of products, `low` id and `high` id, of which a basket offers at least one."""
+    offers = lines.where("offered").selectExpr("orderid", "productid AS offer")
+    return (
+        lines.join(offers, "orderid")
+        .where("NOT offered OR productid < offer")
+        .selectExpr("least(productid, offer) AS low", "greatest(productid, offer) AS high")
+    )
+
+
+def _with_offered(lines: DataFrame, count: int) -> DataFrame:
+    """Flag as `offered` the lowest ids among a basket's products that share all larger baskets."""
     # The sum of their 64-bit hashes stands for the set of a product's baskets down to each size.
     so_far = with_running(
-        in_large,
+        lines,
         ["productid"],
         [-F.col("size"), "orderid"],
         baskets=total(F.xxhash64("orderid").cast("decimal(28,0)")),
         depth=total(F.lit(1)),
     )
     lowest_ids = Window.partitionBy("orderid", "baskets").orderBy("productid")
-    flagged = with_match(so_far, _first(so_far, lowest_ids, count).select(_LINE), "offered")
+    flagged = with_match(so_far, first_rows(so_far, lowest_ids, count).select(_LINE), "offered")
     return flagged.selectExpr(*_LINE, f"offered OR depth > {_MOST_WITHHELD} AS offered")
 
 
-def _large_baskets(lines: DataFrame, small: int) -> DataFrame:
-    return lines.groupBy("orderid").agg(F.count("*").alias("size")).where(F.col("size") > small)
+def _hopeful_pairs(lines: DataFrame, min_baskets: int, small: int) -> tuple[DataFrame, DataFrame]:
+    """Partial counts of the pairs that may be frequent, and at least all their occurrences.
 
+    A frequent pair cannot lie only in the `min_baskets - 1` largest baskets of its rarer product.
+    So those are set aside, and the pairs seen in its other baskets are looked up in them.
+    """
+    large, support = materialize_all(
+        _large_baskets(lines, small), support_of(lines).where(F.col("support") >= min_baskets)
+    )
+    items = lines.join(support, "productid")
+    in_large = materialize(items.join(large, "orderid"))
+    by_size = Window.partitionBy("productid").orderBy(F.desc("size"), "orderid")
+    set_aside = materialize(first_rows(in_large, by_size, min_baskets - 1).select(_LINE))
 
-def _support(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("productid").agg(F.count("*").alias("support"))
+    singles = spread(items.join(set_aside, _LINE, "left_anti"), *_LINE)
+    seen = _extended(
+        singles.withColumn("stem", F.array().cast("array<bigint>")), items, ["orderid"]
+    )
+    aside = set_aside.select("orderid", F.array("productid").alias("stem"))
+    hopeful = materialize(
+        seen.groupBy(_SET)
+        .agg(F.count("*").alias("baskets"))
+        .join(splittable(aside.groupBy("stem").count()), "stem", "left")
+        .where(F.col("baskets") + F.coalesce("count", F.lit(0)) >= min_baskets)
+    )
+    looked_up = hopeful.join(aside, "stem").join(in_large, _LINE).select(seen.columns)
+    return stacked([hopeful, looked_up.withColumn("baskets", F.lit(1))]), seen.union(looked_up)
 
 
-def _first(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
-    """The first rows of each window. Spark applies the limit before the shuffle as well."""
-    numbered = rows.withColumn("sort_position", F.row_number().over(window))
-    return numbered.where(F.col("sort_position") <= count)
+def _extended(sets: DataFrame, additions: DataFrame, shared: list[str]) -> DataFrame:
+    """Extend each occurrence of a set by every more common product that agrees on `shared`."""
+    ends = sets.withColumnsRenamed({"productid": "last", "support": "last_support"})
+    return (
+        ends.join(additions, shared)
+        .where("support > last_support OR support = last_support AND productid > last")
+        .selectExpr("orderid", "concat(stem, array(last)) AS stem", "productid", "support")
+    )

@@ -79,7 +79,7 @@ def _well_formed_sql(table: str) -> str:
 
 
 def is_malformed() -> Column:
-    """Whether no feed takes a log row: its table or operation is unknown, or an image incomplete."""
+    """Whether a log row fits no feed, for an unknown table or operation or a faulty image."""
     return F.expr(" AND ".join(f"NOT ({_well_formed_sql(table)})" for table in IMAGES))
 
 

@@ -27,6 +27,7 @@ UNVERIFIED = "unverified"
 DUPLICATE = "duplicate"
 FOREIGN_KEY = "foreign_key"
 MISSING_ROW = "missing_row"
+RESTRICTED = "restricted"
 
 
 @dataclass(frozen=True)
@@ -67,7 +68,7 @@ def violations(rows: DataFrame, kind: str, *tables: Table) -> DataFrame:
 
     def broken(table: Table) -> str | None:
         found = [
-            f"IF({rule.broken}, named_struct('rule', '{rule.name}', 'problem', '{rule.problem}'), NULL)"
+            f"IF({rule.broken}, struct('{rule.name}' AS rule, '{rule.problem}' AS problem), NULL)"
             for rule in _rules(table, fields[table.name])
             if rule.kind == kind
         ]
@@ -88,6 +89,12 @@ def refusing(rows: DataFrame, condition: Column, outcome: str, rule: str) -> Dat
     )
 
 
+def refusing_matches(rows: DataFrame, keys: DataFrame, outcome: str, rule: str) -> DataFrame:
+    """Refuse the judged rows that match one of `keys`, which must be distinct."""
+    marked = with_match(rows, splittable(keys), "_matches")
+    return refusing(marked, F.col("_matches"), outcome, rule).drop("_matches")
+
+
 def judged_reviews(reviews: DataFrame, shop: Shop) -> DataFrame:
     """Judge reviews like any rows, and stamp them with the date of their author's purchase."""
     dated = with_purchased_date(reviews, shop.orders, shop.orderlines)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -35,14 +35,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Spare a large table its shuffle by first dropping the keys that a small batch lacks.
+def narrowing(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
+    """A filter that spares a large table its shuffle, by dropping keys that a small batch lacks.
 
-    The result holds at least the rows whose key is in `wanted`. If the wanted keys are too many
-    to broadcast, it is the whole table.
+    Given a table and some columns of `wanted`, it keeps at least the rows that match on them. If
+    `wanted` is too large to broadcast, it keeps the whole table.
     """
-    keys = wanted.select(*key)
-    return table.join(F.broadcast(keys), list(key), "left_semi") if fits_broadcast(keys) else table
+    if not fits_broadcast(wanted):
+        return lambda table, key: table
+    return lambda table, key: table.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
+
+
+def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """`narrowing`, applied to a single table."""
+    return narrowing(wanted.select(*key))(table, key)
 
 
 def splittable(rows: DataFrame) -> DataFrame:

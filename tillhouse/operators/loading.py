@@ -1,7 +1,8 @@
 """Decide which incoming rows a table accepts, and make those ready to store.
 
 A batch has a distinct `row_id` per row, which orders the rows, and the table's writable columns as
-text or typed; see `operators.inserts` for completing it. The verdicts keep every row of the batch.
+text or typed; see `operators.inserts` for completing it. It is read several times, so materialize
+one that is costly to compute. The verdicts keep every row of the batch.
 """
 
 from __future__ import annotations
@@ -9,14 +10,14 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints, derive
 from tillhouse.operators.conflicts import losing_claimants
-from tillhouse.operators.constraints import DUPLICATE, UNVERIFIED, refusing, sent
+from tillhouse.operators.constraints import DUPLICATE, UNVERIFIED, refusing, refusing_matches, sent
 from tillhouse.operators.inserts import with_defaults
-from tillhouse.operators.joins import narrowed, splittable, with_match
+from tillhouse.operators.joins import narrowing, splittable, stacked, with_match
 from tillhouse.operators.ordered import numbered
 from tillhouse.schema import FEEDBACK, PRODUCTS, Table
 from tillhouse.shop import Shop
@@ -36,16 +37,9 @@ def with_new_ids(rows: DataFrame, name: str, stored_ids: Mapping[str, DataFrame]
     Args:
         stored_ids: for each table name, the ids in use as a DataFrame of one column.
     """
-    highest = F.coalesce(
-        *[
-            F.when(F.col("table_name") == table, ids.agg(F.max(ids.columns[0])).scalar())
-            for table, ids in stored_ids.items()
-        ],
-        F.lit(0),
-    )
-    return numbered(rows, name, ["row_id"], by=["table_name"]).withColumn(
-        name, highest + F.col(name)
-    )
+    highest = [F.when(F.col("table_name") == t, _highest(ids)) for t, ids in stored_ids.items()]
+    placed = numbered(rows, name, ["row_id"], by=["table_name"])
+    return placed.withColumn(name, F.coalesce(*highest) + F.col(name))
 
 
 def judge_rows(
@@ -62,27 +56,26 @@ def judge_rows(
         LoadRefused: `on_error` is `fail` and a row is bad. A review without a purchase is left
             out but does not count as bad.
     """
-    verdicts = materialize(_judged_against_shop(shop, table, batch))
+    verdicts = _judged_against_shop(shop, table, batch)
     if table.unique:
-        # Rows with one key name the same parents, so the first sound one is the one that loads.
-        sound = verdicts.where("outcome IS NULL")
+        # The shop treats all rows of one key alike, so the first sound one is the one that loads.
+        sound = constraints.judged(batch, table).where("outcome IS NULL")
         firsts = sound.groupBy(*table.unique).agg(F.min("row_id").alias("row_id"))
         marked = with_match(verdicts, firsts.select("row_id"), "_first")
         verdicts = refusing(marked, ~F.col("_first"), DUPLICATE, "earlier_row").drop("_first")
-        verdicts = materialize(verdicts)
-    verdicts = verdicts.fillna({"outcome": LOADED})
+    verdicts = materialize(verdicts.fillna({"outcome": LOADED}))
 
     if on_error == "fail":
         bad = verdicts.where(~F.col("outcome").isin(LOADED, UNVERIFIED))
         if first := bad.select("row_id", "outcome", "rule").orderBy("row_id").first():
             raise LoadRefused(f"row {first.row_id} of {table.name}: {first.outcome} ({first.rule})")
-    if not table.generated_id:
-        return verdicts
-    is_loaded = F.col("outcome") == LOADED
-    verdicts = verdicts.withColumn("table_name", F.lit(table.name))
-    stored_ids = {table.name: shop.table(table.name).select(table.generated_id)}
-    identified = with_new_ids(verdicts.where(is_loaded), table.generated_id, stored_ids)
-    return identified.unionByName(verdicts.where(~is_loaded), allowMissingColumns=True)
+
+    if own_id := table.generated_id:
+        is_loaded = F.col("outcome") == LOADED
+        new_id = _highest(shop.table(table.name).select(own_id)) + F.col(own_id)
+        loaded = numbered(verdicts.where(is_loaded), own_id, ["row_id"]).withColumn(own_id, new_id)
+        verdicts = stacked([loaded, verdicts.where(~is_loaded)])
+    return verdicts
 
 
 def judge_statements(shop: Shop, table: Table, batch: DataFrame) -> DataFrame:
@@ -91,29 +84,24 @@ def judge_statements(shop: Shop, table: Table, batch: DataFrame) -> DataFrame:
     Besides the rules of `judge_rows`, a row is bad if its key is on another row of its statement
     or in an earlier statement that committed. The sound rows of a failed statement get the outcome
     `rolled_back`, and their keys stay free for later statements.
+
+    Args:
+        table: order lines or cart lines, whose rows bring their own keys.
     """
-    key = list(table.unique)
-    verdicts = materialize(_judged_against_shop(shop, table, batch))
-    twice = splittable(constraints.repeated_keys(verdicts, ["statement_id", *key]))
-    marked = with_match(verdicts, twice, "_twice")
-    verdicts = refusing(marked, F.col("_twice"), DUPLICATE, "same_statement").drop("_twice")
-
-    unsound = verdicts.where("outcome IS NOT NULL").select("statement_id").distinct()
-    claims = verdicts.select("statement_id", *key).join(
-        splittable(unsound), "statement_id", "left_anti"
-    )
-    claims = materialize(claims)
-    outbid = losing_claimants(claims, "statement_id", key)
-    holders = claims.join(outbid, "statement_id", "left_anti").withColumnRenamed(
-        "statement_id", "_holder"
-    )
-
-    held = verdicts.join(holders, key, "left")
-    held = refusing(held, F.col("_holder") < F.col("statement_id"), DUPLICATE, "earlier_statement")
-    fate = F.when(F.col("_holder") == F.col("statement_id"), LOADED).otherwise(ROLLED_BACK)
-    return materialize(
-        held.withColumn("outcome", F.coalesce("outcome", fate)).select(verdicts.columns)
-    )
+    key, statement = list(table.unique), "statement_id"
+    twice = constraints.repeated_keys(batch, [statement, *key])
+    verdicts = _judged_against_shop(shop, table, batch)
+    verdicts = materialize(refusing_matches(verdicts, twice, DUPLICATE, "same_statement"))
+
+    unsound = splittable(verdicts.where("outcome IS NOT NULL").select(statement).distinct())
+    claims = materialize(verdicts.select(statement, *key).join(unsound, statement, "left_anti"))
+    granted = claims.join(losing_claimants(claims, statement, key), statement, "left_anti")
+
+    holder = F.col("_holder")
+    held = verdicts.join(granted.withColumnRenamed(statement, "_holder"), key, "left")
+    held = refusing(held, holder < F.col(statement), DUPLICATE, "earlier_statement")
+    fate = F.when(holder == F.col(statement), LOADED).otherwise(ROLLED_BACK)
+    return materialize(held.withColumn("outcome", F.coalesce("outcome", fate)).drop("_holder"))
 
 
 def loaded_rows(verdicts: DataFrame, table: Table, *envelope: str) -> DataFrame:
@@ -125,26 +113,27 @@ def loaded_rows(verdicts: DataFrame, table: Table, *envelope: str) -> DataFrame:
 
 
 def refused_rows(verdicts: DataFrame, table: Table, *envelope: str) -> DataFrame:
-    """The other rows as they were sent, secrets aside, with the reason and any `envelope` columns."""
+    """The other rows as sent, secrets aside, with the reason and any `envelope` columns."""
     values = [F.col(sent(f.name)).alias(f.name) for f in table.writable if not f.secret]
     refused = verdicts.where(F.col("outcome") != LOADED)
     return refused.select("row_id", *envelope, "outcome", "rule", *values)
 
 
+def _highest(ids: DataFrame) -> Column:
+    return F.coalesce(ids.agg(F.max(ids.columns[0])).scalar(), F.lit(0))
+
+
 def _judged_against_shop(shop: Shop, table: Table, batch: DataFrame) -> DataFrame:
     """Apply every rule that does not depend on the other rows of the batch."""
-    if table.unique or table.foreign_keys:
-        batch = materialize(batch)
-    rows = (
-        constraints.judged_reviews(batch, shop)
-        if table is FEEDBACK
-        else constraints.judged(batch, table)
-    )
+    rows = constraints.judged(batch, table)
+    looked_up = {*table.unique, *[field.name for field in table.foreign_keys]}
+    if not looked_up:
+        return rows
+    narrow = narrowing(rows.select(*sorted(looked_up)))
+    if table is FEEDBACK:
+        rows = constraints.judged_reviews(batch, shop)
     if table.unique:
-        stored = narrowed(shop.table(table.name), constraints.judged(batch, table), table.unique)
-        rows = with_match(rows, splittable(stored.select(*table.unique).distinct()), "_stored")
-        rows = refusing(rows, F.col("_stored"), DUPLICATE, "stored_row").drop("_stored")
-    parents = {
-        f.parent: narrowed(shop.table(f.parent), batch, [f.name]) for f in table.foreign_keys
-    }
+        stored = narrow(shop.table(table.name), table.unique).select(*table.unique).distinct()
+        rows = refusing_matches(rows, stored, DUPLICATE, "stored_row")
+    parents = {f.parent: narrow(shop.table(f.parent), [f.name]) for f in table.foreign_keys}
     return constraints.refusing_orphans(rows, table, shop.replacing(**parents))

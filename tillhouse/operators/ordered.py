@@ -117,6 +117,15 @@ def numbered(rows: DataFrame, name: str, order: Order, by: Sequence[str] = ()) -
     )
 
 
+def first_rows(rows: DataFrame, window: WindowSpec, count: int) -> DataFrame:
+    """The first `count` rows of each window, with their `sort_position`.
+
+    This needs no slices: for up to 1000 rows, Spark applies the limit before the shuffle as well.
+    """
+    placed = rows.withColumn("sort_position", F.row_number().over(window))
+    return placed.where(F.col("sort_position") <= count)
+
+
 def _sliced(ranged: DataFrame, by: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
     """Mark each row with its slice. Slices come from a sample, so they are written down at once."""
     marks = {_SLICE: F.spark_partition_id(), **({} if by else {_EVERYTHING: F.lit(True)})}

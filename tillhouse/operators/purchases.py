@@ -28,7 +28,7 @@ def as_opening(rows: DataFrame) -> DataFrame:
 
 
 def order_events(orders: DataFrame) -> DataFrame:
-    """Signed orders as events. `customerid` is set only where the event leaves a delivered order."""
+    """Signed orders as events, with a `customerid` only where they leave a delivered order."""
     buyer = F.when((F.col("sign") > 0) & is_delivered(), F.col("customerid"))
     return orders.select("orderid", "at", "seq", "sign", buyer.alias("customerid"), "order_date")
 
@@ -85,7 +85,7 @@ def _state(*values: str) -> Column:
 
 
 def _candidate_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order that at some time was delivered to a pair's customer and at some held its product.
+    """Every order that was ever delivered to a pair's customer and ever held its product.
 
     It cannot count before `opens`. From `settles` on it counts with `final_date`, if that is set.
     """

@@ -18,6 +18,6 @@ def unfused(rows: DataFrame, column: str) -> DataFrame:
     """Keep a very wide projection out of whole-stage code generation.
 
     That would make one Java method of it, and the JVM never compiles a method of over 8000 bytes.
-    A projection that holds a lambda, here the identity on `column`, gets many small methods instead.
+    A projection with a lambda in it, here the identity on `column`, gets many small methods.
     """
     return rows.withColumn(column, F.expr(f"transform(array({column}), value -> value)[0]"))

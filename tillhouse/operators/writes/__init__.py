@@ -1,0 +1,10 @@
+"""Run every kind of incoming write against the shop, in time order and under every rule.
+
+A write has its `source` log and its `write_id` there, `table_name`, `op`, the ids of the row it
+replaces as `old_<id>`, and its new values in columns named as in the tables. `turn` is the place of
+its transaction, which is an insert statement or any other write by itself. `outcome` and `rule` are
+null unless the write is refused.
+
+`timeline` brings the logs into this form, `verdicts` decides on each write with the help of `steps`
+and `serial`, and `effects` builds the tables that result.
+"""

@@ -1,0 +1,124 @@
+"""The tables and derived columns that the applied writes lead to."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators import changes, derive, movements, mutations, pricing
+from tillhouse.operators.joins import stacked
+from tillhouse.operators.ordered import previous, with_running
+from tillhouse.parallel import together
+from tillhouse.schema import CUSTOMERS, ORDERLINES, ORDERS, PASSWORD_REQUESTS, PRODUCTS, Table
+from tillhouse.shop import Shop
+from tillhouse.sources.scratch import materialize
+
+
+def signed_writes(applied: DataFrame, table: Table) -> DataFrame:
+    """One table's writes as signed rows with their turn as `seq`. An old row has only its key."""
+    rows = applied.where(F.col("table_name") == table.name).selectExpr(
+        "*", "turn AS seq", "1L AS sign", "stock AS opening_stock"
+    )
+    values = [F.col(f.name).cast(f.type) for f in table.fields if f.name in rows.columns]
+    new = rows.where("op <> 'DELETE'").select("seq", "sign", *values)
+    if table.name not in changes.IMAGES:
+        return new
+    old_key = [f"old_{name} AS {name}" for name in table.key]
+    return stacked([new, rows.where("op <> 'INSERT'").selectExpr("seq", "-1L AS sign", *old_key)])
+
+
+def after_replacing(shop: Shop, applied: DataFrame, table: Table) -> DataFrame:
+    """The final rows of a table whose writes store or remove whole rows."""
+    key, stored = list(table.key), shop.table(table.name)
+    last = F.max(F.struct("seq", "sign", *stored.drop(*key).columns)).alias("last")
+    written = signed_writes(applied, table).groupBy(key).agg(last)
+    kept = written.where("last.sign > 0").select(*key, "last.*").select(stored.columns)
+    return kept.unionByName(stored.join(written, key, "left_anti"))
+
+
+def after_editing(shop: Shop, applied: DataFrame, table: Table, edited: Sequence[str]) -> DataFrame:
+    """The final rows of a table that is only added to, and whose updates set just some columns."""
+    key, stored = list(table.key), shop.table(table.name)
+    inserted = signed_writes(applied.where("op = 'INSERT'"), table).select(stored.columns)
+    edits = (
+        signed_writes(applied.where("op = 'UPDATE'"), table)
+        .groupBy(key)
+        .agg(F.max(F.struct("seq", "sign", *edited)).alias("last"))
+    )
+    latest = {name: F.expr(f"IF(last IS NULL, {name}, last.{name})") for name in edited}
+    return stored.union(inserted).join(edits, key, "left").withColumns(latest).drop("last")
+
+
+def after_password_requests(
+    shop: Shop, applied: DataFrame, writes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The final customers, and the password requests among `writes` with their verdicts."""
+    customers = materialize(after_replacing(shop, applied, CUSTOMERS))
+    requests = writes.where(F.col("source") == PASSWORD_REQUESTS.name).drop("outcome")
+
+    # A request that comes before its account is opened finds no such user.
+    opened = signed_writes(applied, CUSTOMERS).selectExpr("username", "seq AS opened")
+    premature = "turn < opened AND old_password IS NOT NULL AND new_password IS NOT NULL"
+    timely = (
+        requests.join(opened, "username", "left")
+        .where(f"({premature}) IS NOT TRUE")
+        .selectExpr("turn", "username", "old_password", "new_password")
+        .toDF("request_id", "username", "expected", "replacement")
+    )
+    update = mutations.guarded_update(customers, timely, "username", CUSTOMERS["password"])
+
+    changed = materialize(update.changed)
+    final = changed.unionByName(customers.join(changed, "customerid", "left_anti"))
+    outcomes = update.outcomes.selectExpr("request_id AS turn", "outcome")
+    refusal = F.expr(f"nullif(coalesce(outcome, '{mutations.MISMATCH}'), '{mutations.UPDATED}')")
+    return final, requests.join(outcomes, "turn", "left").withColumn("outcome", refusal)
+
+
+def money_totals(shop: Shop, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The final totals per `orderid` and `total_paid` per `customerid`.
+
+    Unlike the other derived columns these depend on the path taken, since each line counts at the
+    price of its moment and each delivery at the order's value of its moment.
+    """
+    new_prices = derive.with_sale_price(signed_writes(applied, PRODUCTS).where("sign > 0"))
+    prices = stacked([shop.products, new_prices]).select("productid", "seq", "product_price")
+
+    def valued_lines() -> DataFrame:
+        lines = _true_images(shop, applied, ORDERLINES)
+        return materialize(pricing.with_prices_in_force(lines, prices))
+
+    valued, orders, opening = together(
+        applied.sparkSession,
+        valued_lines,
+        lambda: _true_images(shop, applied, ORDERS),
+        lambda: materialize(shop.totalled_orders),
+    )
+    image = F.struct(*ORDERS.export_schema.names)
+    order_feed = orders.groupBy("seq").agg(
+        F.when(F.count("*") == 2, "UPDATE").alias("op"),
+        F.min_by(image, "sign").alias("old"),
+        F.max_by(image, "sign").alias("new"),
+    )
+    credits = pricing.credits(changes.deliveries(order_feed), valued, opening)
+    paid = opening.where(derive.is_delivered()).withColumnRenamed("order_price", "credit")
+
+    terms = stacked([opening, movements.of_orders(valued)])
+    return (
+        movements.summed(terms, ORDERS.key, order_price="order_price", order_count="order_count"),
+        movements.summed(stacked([paid, credits]), CUSTOMERS.key, total_paid="credit"),
+    )
+
+
+def _true_images(shop: Shop, applied: DataFrame, table: Table) -> DataFrame:
+    """`signed_writes` with each old row as it was stored, whatever the log claimed about it."""
+    key, signed = list(table.key), signed_writes(applied, table)
+    stored = shop.table(table.name).join(signed.select(key).distinct(), key, "left_semi")
+    row = F.when(~F.col("sign").eqNullSafe(-1), F.struct(*stored.drop(*key).columns))
+    return (
+        with_running(stacked([signed, stored]), key, ["seq", "sign"], before=previous(row))
+        .dropna(subset="seq")
+        .select("seq", "sign", *key, F.coalesce(row, "before").alias("row"))
+        .select("seq", "sign", *key, "row.*")
+    )

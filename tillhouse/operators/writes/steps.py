@@ -1,0 +1,109 @@
+"""Keys, parents and delete restrictions, spelled out as steps for `serial.unmet_needs`."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+
+from tillhouse.operators.changes import IMAGES
+from tillhouse.operators.constraints import DUPLICATE, FOREIGN_KEY, MISSING_ROW, RESTRICTED
+from tillhouse.operators.joins import stacked
+from tillhouse.operators.writes.serial import ABSENT, CHILDLESS, PRESENT
+from tillhouse.operators.writes.timeline import WRITE
+from tillhouse.schema import CUSTOMERS, FEEDBACK, ORDERLINES, ORDERS, Table
+from tillhouse.shop import Shop
+
+
+@dataclass(frozen=True)
+class _Step:
+    """One thing that a write needs or does.
+
+    Attributes:
+        when: SQL that tells which writes take this step.
+        subject: SQL for the name of the row or value concerned.
+        refusal: the outcome of a write whose need is unmet.
+        about: the rule to report with that outcome.
+        makes_present: SQL for whether the subject exists afterwards; null leaves it as it is.
+    """
+
+    when: str
+    subject: str
+    needs: str = ""
+    refusal: str = ""
+    about: str = ""
+    makes_present: str = "NULL"
+    adds_children: int | None = None
+
+    def sql(self) -> str:
+        labels = [f"'{getattr(self, name)}' AS {name}" for name in ("needs", "refusal", "about")]
+        return f"""IF({self.when}, struct(
+            {self.subject} AS subject,
+            {", ".join(labels)},
+            boolean({self.makes_present}) AS makes_present,
+            bigint({self.adds_children or "NULL"}) AS adds_children
+        ), NULL)"""
+
+
+def steps_of(writes: DataFrame, tables: Sequence[Table]) -> DataFrame:
+    """The steps of the writes to some tables. `place` orders a write's needs as they are tested."""
+    cases = [
+        f"WHEN '{table.name}' THEN array({', '.join(step.sql() for step in _steps(table))})"
+        for table in tables
+    ]
+    listed = f"array_compact(CASE table_name {' '.join(cases)} END)"
+    exploded = writes.selectExpr(*WRITE, "turn", f"posexplode({listed}) AS (place, step)")
+    return exploded.select(*WRITE, "turn", "place", "step.*")
+
+
+def opening_steps(shop: Shop, tables: Sequence[Table]) -> DataFrame:
+    """Steps without a turn that set up what the shop's tables hold to begin with."""
+
+    def present(table: Table, kind: str, columns: Sequence[str]) -> DataFrame:
+        subject = f"{_subject(kind, columns)} AS subject"
+        return shop.table(table.name).selectExpr(subject, "true AS makes_present")
+
+    steps = [present(table, table.name, table.key) for table in tables]
+    if CUSTOMERS in tables:
+        steps.append(present(CUSTOMERS, "username", CUSTOMERS.unique))
+    if ORDERLINES in tables:
+        subject = f"{_subject('lines', ORDERS.key)} AS subject"
+        sizes = shop.orderlines.groupBy("orderid").count()
+        steps.append(sizes.selectExpr(subject, "count AS adds_children"))
+    return stacked(steps)
+
+
+def _steps(table: Table) -> Iterator[_Step]:
+    has_old, has_new = "op <> 'INSERT'", "op <> 'DELETE'"
+    old_row = _subject(table.name, [f"old_{name}" for name in table.key])
+    new_row = _subject(table.name, table.key)
+
+    changes_key = "true"
+    if table.name in IMAGES or table is FEEDBACK:
+        changes_key = f"(op <> 'UPDATE' OR {old_row} <> {new_row})"
+        yield _Step(
+            has_old, old_row, PRESENT, MISSING_ROW, "key", f"IF({changes_key}, false, NULL)"
+        )
+    yield _Step(f"{has_new} AND {changes_key}", new_row, ABSENT, DUPLICATE, "key", "true")
+    if table is CUSTOMERS:
+        username = _subject("username", table.unique)
+        yield _Step(has_new, username, ABSENT, DUPLICATE, "username", "true")
+
+    for field in table.foreign_keys:
+        names_parent = f"{has_new} AND {field.name} IS NOT NULL"
+        parent = _subject(field.parent, [field.name])
+        yield _Step(names_parent, parent, PRESENT, FOREIGN_KEY, field.name)
+
+    lines_of_old_order = _subject("lines", ["old_orderid"])
+    if table is ORDERS:
+        yield _Step("op = 'DELETE'", lines_of_old_order, CHILDLESS, RESTRICTED, ORDERLINES.name)
+    if table is ORDERLINES:
+        yield _Step(has_old, lines_of_old_order, adds_children=-1)
+        yield _Step(has_new, _subject("lines", ORDERS.key), adds_children=1)
+
+
+def _subject(kind: str, columns: Iterable[str]) -> str:
+    """SQL for a name such as `17:4:orderlines`. The ids lead, which makes the names sort fast."""
+    values = ", ".join(f"string({name})" for name in columns)
+    return f"concat_ws(':', {values}, '{kind}')"

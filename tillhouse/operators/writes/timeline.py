@@ -1,0 +1,132 @@
+"""Bring the four logs of writes into one form and one order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators import changes, constraints
+from tillhouse.operators.inserts import completed
+from tillhouse.operators.joins import stacked
+from tillhouse.operators.loading import with_new_ids
+from tillhouse.operators.ordered import numbered
+from tillhouse.parallel import together
+from tillhouse.schema import (
+    CHANGES,
+    FEEDBACK,
+    INSERTS,
+    ORDERS,
+    PASSWORD_REQUESTS,
+    SUBMISSIONS,
+    TABLES,
+    Log,
+    Table,
+)
+from tillhouse.shop import Shop
+from tillhouse.sources.scratch import materialize
+
+MALFORMED = "malformed"
+
+WRITE = ["source", "write_id"]
+
+_TRANSACTION = ["source", "transaction_id", "table_name"]
+_WITH_IDS = [table for table in TABLES.values() if table.generated_id]
+
+
+def in_turns(
+    shop: Shop, inserts: DataFrame, row_changes: DataFrame, reviews: DataFrame, passwords: DataFrame
+) -> DataFrame:
+    """The rows of the four logs as writes, judged by the rules that look at one row at a time.
+
+    A statement runs at the time of its last row; ties go by log name and id.
+    """
+    spark = inserts.sparkSession
+    writes = stacked(
+        together(
+            spark,
+            lambda: _as_writes(INSERTS, _judged_inserts(inserts), "statement_id"),
+            lambda: _as_writes(CHANGES, _judged_changes(row_changes)),
+            lambda: _as_writes(SUBMISSIONS, _judged_reviews(reviews)),
+            lambda: _as_writes(PASSWORD_REQUESTS, _password_updates(passwords)),
+        )
+    )
+    times = writes.groupBy(_TRANSACTION).agg(F.max("ts").alias("ts"))
+    turns, new_ids = together(
+        spark,
+        lambda: numbered(times, "turn", ["ts", *_TRANSACTION]).drop("ts"),
+        lambda: _new_ids(shop, writes),
+    )
+    own_ids = {
+        t.generated_id: F.coalesce(
+            F.when(F.col("table_name") == t.name, F.col("new_id")), t.generated_id
+        )
+        for t in _WITH_IDS
+    }
+    placed = writes.join(turns, _TRANSACTION).join(new_ids, WRITE, "left").withColumns(own_ids)
+    return materialize(placed.drop("new_id", "transaction_id", "ts"))
+
+
+def _new_ids(shop: Shop, writes: DataFrame) -> DataFrame:
+    """A `new_id` for every insert that comes without one.
+
+    As with a database sequence, a refused insert uses up an id too. The change log names orders of
+    its own, so new orders are numbered above those.
+    """
+    in_use = {table.name: shop.table(table.name).select(table.generated_id) for table in _WITH_IDS}
+    logged = writes.where((F.col("source") == CHANGES.name) & (F.col("table_name") == ORDERS.name))
+    in_use[ORDERS.name] = in_use[ORDERS.name].union(logged.select("orderid"))
+
+    nameless = writes.where((F.col("source") == INSERTS.name) & F.col("table_name").isin(*in_use))
+    rows = nameless.selectExpr("source", "write_id AS row_id", "table_name")
+    return with_new_ids(rows, "new_id", in_use).drop("table_name").toDF(*WRITE, "new_id")
+
+
+def _judged_inserts(log: DataFrame) -> DataFrame:
+    judged = constraints.judged(completed(log, *TABLES.values()).distinct(), *TABLES.values())
+    homeless = _malformed(log.where(~F.col("table_name").isin(*TABLES)), "row_id", "statement_id")
+    return stacked([judged, homeless]).withColumn("op", F.lit("INSERT"))
+
+
+def _judged_changes(log: DataFrame) -> DataFrame:
+    def judged(table: Table) -> DataFrame:
+        old_key = [f"old.{name} AS old_{name}" for name in table.key]
+        feed = changes.feed_of(log, table.name).distinct()
+        rows = feed.selectExpr(
+            "seq", "ts", f"'{table.name}' AS table_name", "op", *old_key, "new.*"
+        )
+        has_values = F.col("op") != "DELETE"
+        verdict = {name: F.when(has_values, F.col(name)) for name in ("outcome", "rule")}
+        return constraints.judged(rows, table).withColumns(verdict)
+
+    garbled = _malformed(log.where(changes.is_malformed()), "seq", "op")
+    return stacked([*[judged(TABLES[name]) for name in changes.IMAGES], garbled])
+
+
+def _judged_reviews(log: DataFrame) -> DataFrame:
+    old_key = {f"old_{name}": F.when(F.col("op") == "UPDATE", F.col(name)) for name in FEEDBACK.key}
+    rows = log.withColumns(
+        {"table_name": F.lit(FEEDBACK.name), "feedback_date": F.to_date("ts"), **old_key}
+    )
+    known_op = F.col("op").isin("INSERT", "UPDATE")
+    judged = constraints.judged(rows.where(known_op).distinct(), FEEDBACK)
+    return stacked([judged, _malformed(rows.where(~known_op), "submission_id", "op")])
+
+
+def _password_updates(log: DataFrame) -> DataFrame:
+    return log.distinct().selectExpr("*", "'customers' AS table_name", "'UPDATE' AS op")
+
+
+def _malformed(rows: DataFrame, *kept: str) -> DataFrame:
+    return rows.select(*kept, "ts", "table_name", F.lit(MALFORMED).alias("outcome")).distinct()
+
+
+def _as_writes(log: Log, rows: DataFrame, transaction_id: str | None = None) -> DataFrame:
+    transaction_id = transaction_id or log.id
+    labelled = rows.withColumns(
+        {
+            "source": F.lit(log.name),
+            "write_id": F.col(log.id),
+            "transaction_id": F.col(transaction_id),
+        }
+    )
+    return materialize(labelled.drop(log.id, transaction_id, *map(constraints.sent, rows.columns)))

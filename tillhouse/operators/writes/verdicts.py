@@ -1,0 +1,98 @@
+"""Decide which writes hold when their turn comes."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillhouse.operators import constraints, purchases
+from tillhouse.operators.joins import splittable, stacked, with_match
+from tillhouse.operators.loading import ROLLED_BACK
+from tillhouse.operators.writes.effects import signed_writes
+from tillhouse.operators.writes.serial import ABSENT, unmet_needs
+from tillhouse.operators.writes.steps import opening_steps, steps_of
+from tillhouse.operators.writes.timeline import MALFORMED, WRITE
+from tillhouse.schema import (
+    CUSTOMERS,
+    FEEDBACK,
+    ORDERLINES,
+    ORDERS,
+    PASSWORD_REQUESTS,
+    PRODUCTS,
+    TABLES,
+    Table,
+)
+from tillhouse.shop import Shop
+from tillhouse.sources.scratch import materialize
+
+
+def settled_trade(shop: Shop, writes: DataFrame) -> DataFrame:
+    """All writes but reviews and password requests, with their verdicts. They hang on no others."""
+    tables = [table for table in TABLES.values() if table is not FEEDBACK]
+    is_trade = (F.col("table_name") != FEEDBACK.name) & (F.col("source") != PASSWORD_REQUESTS.name)
+    return _settled(writes.where(is_trade), tables, opening_steps(shop, tables))
+
+
+def settled_reviews(shop: Shop, writes: DataFrame, applied: DataFrame) -> DataFrame:
+    """The reviews with their verdicts and `purchased_date`, given the other writes that applied."""
+    reviews = writes.where(F.col("table_name") == FEEDBACK.name)
+    is_garbled = F.col("outcome").eqNullSafe(MALFORMED)
+    dated = reviews.where(~is_garbled).join(_purchase_dates(shop, reviews, applied), WRITE)
+    gated = materialize(
+        stacked([constraints.refusing_unverified(dated), reviews.where(is_garbled)])
+    )
+
+    parents = [CUSTOMERS, PRODUCTS]
+    new_parents = steps_of(applied, parents).where("makes_present").drop("needs")
+    given = stacked([opening_steps(shop, [*parents, FEEDBACK]), new_parents])
+    return _settled(gated, [FEEDBACK], given)
+
+
+def _purchase_dates(shop: Shop, reviews: DataFrame, applied: DataFrame) -> DataFrame:
+    def history(table: Table) -> DataFrame:
+        written = signed_writes(applied, table).withColumn("at", F.col("seq"))
+        return stacked([written, purchases.as_opening(shop.table(table.name))])
+
+    dated = purchases.with_purchase_as_of(
+        reviews.select(F.struct(*WRITE).alias("write"), *FEEDBACK.key, F.col("turn").alias("at")),
+        "write",
+        purchases.order_events(history(ORDERS)),
+        purchases.line_events(history(ORDERLINES)),
+    )
+    return dated.select("write.*", "purchased_date")
+
+
+def _settled(writes: DataFrame, tables: Sequence[Table], given: DataFrame) -> DataFrame:
+    """Settle the writes to some tables on top of the `given` steps, which are known to hold."""
+    is_sound = F.col("outcome").isNull()
+    viable = writes.where(is_sound).join(_failed_turns(writes), "turn", "left_anti")
+    unmet = _unmet_needs(materialize(steps_of(viable, tables)), given)
+
+    first = unmet.groupBy(WRITE).agg(F.min(F.struct("place", "refusal", "about")).alias("first"))
+    judged = writes.join(first, WRITE, "left").withColumns(
+        {
+            "outcome": F.coalesce("outcome", "first.refusal"),
+            "rule": F.coalesce("rule", "first.about"),
+        }
+    )
+    marked = with_match(judged, _failed_turns(judged), "undone")
+    outcome = F.when(is_sound & F.col("undone"), ROLLED_BACK).otherwise(F.col("outcome"))
+    return materialize(marked.withColumn("outcome", outcome).drop("first", "undone"))
+
+
+def _unmet_needs(steps: DataFrame, given: DataFrame) -> DataFrame:
+    """A transaction that claims one key twice fails whatever else happens, so it is set aside."""
+    claim = ["turn", "subject"]
+    claims = steps.where(F.col("needs") == ABSENT)
+    twice = materialize(claims.join(splittable(constraints.repeated_keys(claims, claim)), claim))
+    others = steps.join(splittable(twice.select("turn").distinct()), "turn", "left_anti")
+    relevant = given.join(steps.select("subject").distinct(), "subject", "left_semi")
+    return stacked([twice, unmet_needs(materialize(stacked([others, relevant])))])
+
+
+def _failed_turns(writes: DataFrame) -> DataFrame:
+    """The transactions with a bad row. A review without a purchase is skipped but is not bad."""
+    bad = writes.where(F.col("outcome") != constraints.UNVERIFIED)
+    return splittable(bad.select("turn").distinct())

@@ -1,5 +1,6 @@
 WITH lines AS (
-    SELECT orderid, productid, count(*) OVER (PARTITION BY productid) AS support FROM shop_orderlines
+    SELECT orderid, productid, count(*) OVER (PARTITION BY productid) AS support
+    FROM shop_orderlines
 )
 SELECT
     a.productid,

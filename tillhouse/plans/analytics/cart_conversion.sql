@@ -4,7 +4,9 @@ WITH buyers AS (
     QUALIFY row_number() OVER (PARTITION BY orderid ORDER BY seq NULLS FIRST) = 1
 ),
 purchases AS (
-    SELECT customerid, productid, ts FROM line_images JOIN buyers USING (orderid) WHERE op = 'INSERT'
+    SELECT customerid, productid, ts
+    FROM line_images JOIN buyers USING (orderid)
+    WHERE op = 'INSERT'
 )
 SELECT
     a.productid,

@@ -60,7 +60,8 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("customerid").alias("group_id"), F.count("*").alias("group_size")
     )
-    return customers.join(members.join(splittable(groups), "component"), "customerid", "left").selectExpr(
+    grouped = members.join(splittable(groups), "component")
+    return customers.join(grouped, "customerid", "left").selectExpr(
         "customerid",
         "coalesce(group_id, customerid) AS group_id",
         "coalesce(group_size, 1) AS group_size",

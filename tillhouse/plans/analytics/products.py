@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import baskets
 from tillhouse.operators.derive import with_totals
+from tillhouse.operators.joins import splittable
 from tillhouse.shop import Shop
 
 POOR_RATE = 2
 
 
 def product_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum up each product's reviews: mean stars, poor ratings, attachments and purchases behind them."""
+    """Sum up each product's reviews: stars, poor ratings, attachments and purchases behind them."""
     shop = Shop.open(spark, data_dir)
     counts = (
         shop.table("feedback", "purchased_date")
@@ -46,8 +47,23 @@ def cart_stock_shortfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bought_together(spark: SparkSession, data_dir: str, top_n: int = 5) -> DataFrame:
-    """List, for each product, the products most often in the same order, with confidence and lift."""
-    return baskets.top_companions(Shop.open(spark, data_dir).orderlines, top_n)
+    """List, for each product, the products most often in the same order.
+
+    `confidence` is the share of the product's orders that hold the other, and `lift` says how many
+    times the other's share of all orders that is.
+    """
+    lines = Shop.open(spark, data_dir).orderlines
+    others = baskets.support_of(lines).toDF("other_productid", "other_support")
+    base_rate = F.col("other_support") / lines.agg(F.count_distinct("orderid")).scalar()
+    return (
+        baskets.top_companions(lines, top_n)
+        .join(splittable(others), "other_productid")
+        .withColumn("confidence", F.col("shared_orders") / F.col("support"))
+        .withColumn("lift", F.col("confidence") / base_rate)
+        .select(
+            "productid", "sort_position", "other_productid", "shared_orders", "confidence", "lift"
+        )
+    )
 
 
 def frequent_product_sets(spark: SparkSession, data_dir: str, min_baskets: int = 20) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_start
 from tillhouse.operators.derive import is_delivered
+from tillhouse.operators.ordered import first_rows
 from tillhouse.shop import Shop
 
 # 2^14 registers give a distinct count a standard error of about 0.8%.
@@ -38,14 +39,14 @@ def top_sellers_per_month(spark: SparkSession, data_dir: str, top_n: int = 10) -
     best_first = Window.partitionBy("order_month", "categoryid").orderBy(
         F.desc("units"), "productid"
     )
-    return (
+    sold = (
         shop.orderlines.join(_by_month(shop.orders), "orderid")
         .groupBy("order_month", "productid")
         .agg(F.sum("quantity").alias("units"))
         .join(shop.products, "productid")
-        .withColumn("sort_position", F.row_number().over(best_first))
-        .where(F.col("sort_position") <= top_n)
-        .select("order_month", "categoryid", "sort_position", "productid", "product_name", "units")
+    )
+    return first_rows(sold, best_first, top_n).select(
+        "order_month", "categoryid", "sort_position", "productid", "product_name", "units"
     )
 
 

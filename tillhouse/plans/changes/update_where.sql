@@ -1,7 +1,8 @@
 WITH targets AS (
     SELECT
         orderid, productid AS old_productid, quantity AS old_quantity,
-        (SELECT min(productid) FROM shop_products WHERE product_name = 'Velmoq Cable B2') AS substitute,
+        (SELECT min(productid) FROM shop_products WHERE product_name = 'Velmoq Cable B2')
+            AS substitute,
         count(*) OVER (PARTITION BY orderid) AS rivals
     FROM shop_orderlines JOIN shop_orders USING (orderid) JOIN shop_products USING (productid)
     WHERE product_name = 'Qessal Cable K1' AND order_status <> 'delivered'

@@ -16,8 +16,8 @@ loaded AS (
     SELECT
         row_id,
         (stock - sum(units) OVER (PARTITION BY productid ORDER BY row_id))::BIGINT AS stock_after,
-        (order_price + sum(units * product_price) OVER (PARTITION BY orderid ORDER BY row_id))::BIGINT
-            AS order_price_after
+        (order_price + sum(units * product_price) OVER (PARTITION BY orderid ORDER BY row_id))
+            ::BIGINT AS order_price_after
     FROM verdicts JOIN stocked USING (productid) JOIN totalled USING (orderid)
     WHERE outcome = 'loaded'
 )

@@ -8,7 +8,7 @@ never looked at again, so a rerun loads nothing twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tillhouse.operators.derive import priced_lines
 from tillhouse.operators.inserts import completed
 from tillhouse.operators.loading import LOADED, ROLLED_BACK
 from tillhouse.operators.ordered import total, with_running
-from tillhouse.parallel import concurrently
+from tillhouse.parallel import together
 from tillhouse.schema import (
     CARTLINES,
     CATEGORIES,
@@ -34,8 +34,8 @@ from tillhouse.schema import (
 from tillhouse.shop import SHOP, Shop
 from tillhouse.sources.ledger import unseen
 from tillhouse.sources.readers import read_log
-from tillhouse.sources.scratch import scratch_scope
-from tillhouse.sources.store import Append, Store, Upsert
+from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.store import Append, Store, Upsert, Write
 
 # From the shop before the load and the loaded rows to what their verdicts show, by `row_id`.
 Details = Callable[[Shop, DataFrame], DataFrame]
@@ -85,11 +85,11 @@ def load_orderlines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     def details(shop: Shop, lines: DataFrame) -> DataFrame:
         priced = priced_lines(lines, shop.products)
-        balances = [
-            (lines, -F.col("quantity"), shop.products, "productid", "stock"),
-            (priced, line_value(), shop.orders, "orderid", "order_price"),
-        ]
-        stock, value = concurrently(spark, lambda balance: _balance_after(*balance), balances)
+        stock, value = together(
+            spark,
+            lambda: _balance_after(lines, -F.col("quantity"), shop.products, "productid", "stock"),
+            lambda: _balance_after(priced, line_value(), shop.orders, "orderid", "order_price"),
+        )
         return stock.join(value, "row_id")
 
     kept = {"products": ["total_sale", "stock"], "orders": ["order_price", "order_count"]}
@@ -104,8 +104,7 @@ def validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """
     store = Store.for_job(spark, out_dir, SHOP)
     with scratch_scope(spark):
-        shop = Shop.open(spark, data_dir).imported(store, orderlines=[])
-        batch = _fresh_rows(store, data_dir, ORDERLINES, "statement_outcomes")
+        shop, batch = _shop_and_batch(store, data_dir, ORDERLINES, "statement_outcomes", {})
         verdicts = loading.judge_statements(shop, ORDERLINES, batch)
         store.commit(
             *_table_writes(shop, store, ORDERLINES, verdicts),
@@ -134,46 +133,50 @@ def _load(
     store = Store.for_job(spark, out_dir, SHOP)
     ledger = f"{table.name}_outcomes"
     with scratch_scope(spark):
-        shop = Shop.open(spark, data_dir).imported(store, **{table.name: [], **derived})
-        verdicts = loading.judge_rows(shop, table, _fresh_rows(store, data_dir, table, ledger))
-        shown = details(shop, loading.loaded_rows(verdicts, table, "row_id"))
+        shop, batch = _shop_and_batch(store, data_dir, table, ledger, derived)
+        verdicts = loading.judge_rows(shop, table, batch)
+        shown, writes = together(
+            spark,
+            lambda: details(shop, loading.loaded_rows(verdicts, table, "row_id")),
+            lambda: _table_writes(shop, store, table, verdicts),
+        )
         outcomes = verdicts.select("row_id", "outcome").join(shown, "row_id", "left")
-        store.commit(*_table_writes(shop, store, table, verdicts), Append(ledger, outcomes))
+        store.commit(*writes, Append(ledger, outcomes))
     return store.read(ledger)
 
 
-def _fresh_rows(store: Store, data_dir: str, table: Table, ledger: str) -> DataFrame:
-    sent = completed(read_log(store.spark, data_dir, INSERTS), table)
-    return unseen(sent, store, ledger, "row_id").distinct()
+def _shop_and_batch(
+    store: Store, data_dir: str, table: Table, ledger: str, derived: Mapping[str, Sequence[str]]
+) -> tuple[Shop, DataFrame]:
+    """The shop, with the table and the given derived columns stored, and the rows new to it."""
+    spark = store.spark
+    sent = completed(read_log(spark, data_dir, INSERTS), table)
+    shop, batch = together(
+        spark,
+        lambda: Shop.open(spark, data_dir).imported(store, **{table.name: [], **derived}),
+        lambda: materialize(unseen(sent, store, ledger, "row_id").distinct()),
+    )
+    return shop, batch
 
 
-def _table_writes(
-    shop: Shop, store: Store, table: Table, verdicts: DataFrame
-) -> list[Append | Upsert]:
+def _table_writes(shop: Shop, store: Store, table: Table, verdicts: DataFrame) -> list[Write]:
     """Store the loaded and refused rows, and move each stored figure that the loaded ones feed."""
-    rows = loading.loaded_rows(verdicts, table)
-    added = rows.withColumn("sign", F.lit(1).cast("bigint"))
+    loaded = loading.loaded_rows(verdicts, table)
+    refused = loading.refused_rows(verdicts, table, "statement_id", "ts")
+    writes = [Append(table.name, loaded), Append(f"{table.name}_quarantine", refused)]
+
+    added = loaded.selectExpr("*", "1L AS sign")
     effects = []
     if table is CARTLINES:
         effects = [(CUSTOMERS, movements.of_carts(added))]
     elif table is ORDERLINES:
-        effects = [
-            (PRODUCTS, movements.of_stock(added)),
-            (ORDERS, movements.of_orders(priced_lines(added, shop.products))),
-        ]
-
-    def upsert(parent: Table, amounts: DataFrame) -> Upsert:
-        rows = movements.applied(store.read(parent.name), amounts, parent.key)
-        return Upsert(parent.name, rows, parent.key)
-
-    stored = [(p, by) for p, by in effects if set(by.columns) <= set(shop.table(p.name).columns)]
-    return [
-        Append(table.name, rows),
-        Append(
-            f"{table.name}_quarantine", loading.refused_rows(verdicts, table, "statement_id", "ts")
-        ),
-        *concurrently(store.spark, lambda movement: upsert(*movement), stored),
-    ]
+        valued = priced_lines(added, shop.products)
+        effects = [(PRODUCTS, movements.of_stock(added)), (ORDERS, movements.of_orders(valued))]
+    for parent, net in effects:
+        if parent.name in store and set(net.columns) <= set(shop.table(parent.name).columns):
+            after = movements.applied(shop.table(parent.name), net, parent.key)
+            writes.append(Upsert(parent.name, after, parent.key))
+    return writes
 
 
 def _showing(*columns: str) -> Details:
@@ -183,7 +186,7 @@ def _showing(*columns: str) -> Details:
 def _balance_after(
     rows: DataFrame, amount: Column, parents: DataFrame, key: str, balance: str
 ) -> DataFrame:
-    """`<balance>_after` for each row: its parent's stored balance plus the amounts up to the row."""
+    """`<balance>_after` of each row: its parent's stored balance plus the amounts so far."""
     terms = rows.select("row_id", key, amount.alias("amount"))
     running = with_running(terms, [key], ["row_id"], so_far=total(F.col("amount")))
     after = (F.col(balance) + F.col("so_far")).alias(f"{balance}_after")

@@ -91,7 +91,7 @@ def rate_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
             Normalizer(inputCol="counts", outputCol="features", p=1.0),
         ]
     )
-    # Stock phrases recur; each is one weighted example, which leaves the least squares fit as it is.
+    # A comment that recurs is one weighted example, which gives the same fit for less work.
     examples = (
         _commented(stored)
         .groupBy("text")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import top_companions
 from tillhouse.operators.derive import with_totals
-from tillhouse.operators.ordered import numbered
+from tillhouse.operators.ordered import first_rows, numbered
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize, materialize_all
 
@@ -43,13 +43,11 @@ def recommend_products(
         .join(earlier, "orderid")
         .select("orderid", *_PAIR)
     )
-    vote = F.expr(f"shared_orders / (shared_orders / confidence + {PRIOR_ORDERS})")
+    # Votes are whole millionths, which add up alike in any order and so keep ties stable.
+    vote = f"shared_orders * 1000000 div (support + {PRIOR_ORDERS}) AS vote"
     bought, votes = materialize_all(
         lines.select(_PAIR).distinct(),
-        top_companions(lines, companions).select(
-            # Whole numbers add up alike in any order, which keeps ties stable.
-            "productid", "other_productid", (vote * 1_000_000).cast("bigint").alias("vote")
-        ),
+        top_companions(lines, companions).selectExpr("productid", "other_productid", vote),
     )
     scores = (
         bought.join(votes, "productid")
@@ -63,8 +61,7 @@ def recommend_products(
 
 def _best(scores: DataFrame, top_n: int) -> DataFrame:
     best_first = Window.partitionBy("customerid").orderBy(F.desc("score"), "productid")
-    ranked = scores.withColumn("sort_position", F.row_number().over(best_first))
-    return ranked.where(F.col("sort_position") <= top_n)
+    return first_rows(scores, best_first, top_n)
 
 
 def _popular_fill(bought: DataFrame, voted: DataFrame, top_n: int) -> DataFrame:

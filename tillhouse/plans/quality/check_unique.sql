@@ -1,7 +1,8 @@
 WITH keys AS (
     SELECT table_name, sent AS row_key, row_id FROM insert_values WHERE column_name = 'username'
     UNION ALL
-    SELECT table_name, if(table_name = 'orderlines', orderid, customerid) || ':' || productid, row_id
+    SELECT
+        table_name, if(table_name = 'orderlines', orderid, customerid) || ':' || productid, row_id
     FROM inserts
     WHERE table_name IN ('orderlines', 'cartlines', 'feedback')
     UNION ALL

@@ -152,8 +152,11 @@ insert_values AS (
 screened_inserts AS (
     SELECT
         *,
-        CASE WHEN misfit THEN 'type' WHEN gap THEN 'not_null' WHEN broken_checks <> [] THEN 'check' END
-            AS fault
+        CASE
+            WHEN misfit THEN 'type'
+            WHEN gap THEN 'not_null'
+            WHEN broken_checks <> [] THEN 'check'
+        END AS fault
     FROM (
         SELECT
             *,
@@ -163,7 +166,8 @@ screened_inserts AS (
                 if(cell['original_price']::BIGINT <= cell['import_price']::BIGINT,
                     'original_price', NULL),
                 if(cell['discount']::BIGINT NOT BETWEEN 0 AND 99, 'discount', NULL),
-                if(cell['order_status'] NOT IN ('new order', 'order placed', 'in transit', 'delivered'),
+                if(cell['order_status']
+                    NOT IN ('new order', 'order placed', 'in transit', 'delivered'),
                     'order_status', NULL),
                 if(cell['payment_method'] NOT IN ('COD', 'bank transfer'), 'payment_method', NULL),
                 if(cell['quantity']::BIGINT <= 0, 'quantity', NULL),
@@ -187,7 +191,8 @@ linked_inserts AS (
         *,
         row_id IN (
             SELECT row_id
-            FROM insert_values ANTI JOIN parents ON (kind, sent) = (parent_table, parent_id::VARCHAR)
+            FROM insert_values
+            ANTI JOIN parents ON (kind, sent) = (parent_table, parent_id::VARCHAR)
             WHERE column_name IN ('categoryid', 'productid', 'customerid', 'orderid')
                 AND sent IS NOT NULL
         ) AS orphaned
@@ -214,7 +219,8 @@ images AS (
             WHEN 'cartlines' THEN list_count([customerid, productid, quantity]) = 3
             WHEN 'orders' THEN orderid || order_date::VARCHAR || payment_method IS NOT NULL
             WHEN 'products'
-                THEN op = 'UPDATE' AND list_count([productid, discount, original_price, import_price]) = 4
+                THEN op = 'UPDATE'
+                AND list_count([productid, discount, original_price, import_price]) = 4
             ELSE false
         END
     ) OVER (PARTITION BY seq)
@@ -231,7 +237,9 @@ line_images AS (
     WHERE table_name = 'orderlines'
 ),
 cart_images AS (
-    SELECT seq, ts, op, sign, customerid, productid, quantity FROM images WHERE table_name = 'cartlines'
+    SELECT seq, ts, op, sign, customerid, productid, quantity
+    FROM images
+    WHERE table_name = 'cartlines'
 ),
 order_images AS (
     SELECT seq, ts, op, sign, orderid, customerid, order_date, order_status, payment_method
@@ -254,7 +262,9 @@ repricings AS (
         AND (old_row.discount, old_row.original_price) <> (new_row.discount, new_row.original_price)
 ),
 prices AS (
-    SELECT productid, -1::BIGINT AS seq, -1e30::HUGEINT AS since, discount, original_price, product_price
+    SELECT
+        productid, -1::BIGINT AS seq, -1e30::HUGEINT AS since,
+        discount, original_price, product_price
     FROM priced
     UNION ALL
     SELECT productid, seq, seq, discount, original_price, product_price

@@ -3,35 +3,34 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators import changes, derive, movements, mutations, pricing
+from tillhouse.operators import derive
+from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.joins import stacked
-from tillhouse.operators.writes import WRITE, in_turns, settled, signed_writes, true_images
-from tillhouse.parallel import concurrently
-from tillhouse.plans.workflows.build import validated
+from tillhouse.operators.validation import validated
+from tillhouse.operators.writes import effects, timeline, verdicts
+from tillhouse.parallel import together
 from tillhouse.schema import (
-    CARTLINES,
-    CATEGORIES,
     CHANGES,
     CUSTOMERS,
     FEEDBACK,
     INSERTS,
-    ORDERLINES,
     ORDERS,
     PASSWORD_REQUESTS,
     PRODUCTS,
+    REVIEW_CONTENT,
     SUBMISSIONS,
-    Table,
+    TABLES,
 )
 from tillhouse.shop import Shop, laid_out
 from tillhouse.sources.readers import read_log
-from tillhouse.sources.scratch import materialize, materialize_all, scratch_scope
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Replace, Store
 
 APPLIED = "applied"
 
-_VERDICT = (*WRITE, "turn", "table_name", "op", "outcome", "rule")
+_LOGS = (INSERTS, CHANGES, SUBMISSIONS, PASSWORD_REQUESTS)
+_VERDICT = (*timeline.WRITE, "turn", "table_name", "op", "outcome", "rule")
 
 
 def apply_all_writes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -41,132 +40,44 @@ def apply_all_writes(spark: SparkSession, data_dir: str, out_dir: str | None = N
     columns. Returns each write with its `turn` and its `outcome`: `applied`, or why it was refused.
 
     Unlike `replay_change_log`, this trusts no log. A row change is a request to alter the row with
-    its old key; it is refused if that row is missing or the result breaks a rule, and it moves
-    derived columns by the row that was really stored. An insert statement loads whole or not at all.
+    its old key. It is refused if that row is missing or the result breaks a rule, and it moves
+    derived columns by the row that was really stored. An insert statement loads whole or not at
+    all.
     """
     store = Store.for_job(spark, out_dir, "apply_all_writes")
-    logs = [
-        read_log(spark, data_dir, log) for log in (INSERTS, CHANGES, SUBMISSIONS, PASSWORD_REQUESTS)
-    ]
     with scratch_scope(spark):
         shop, rejects = validated(spark, Shop.open(spark, data_dir).without_derived())
-        writes = in_turns(shop, *logs)
-        verdicts = settled(shop, writes)
-        applied = verdicts.where("outcome IS NULL")
+        writes = timeline.in_turns(shop, *[read_log(spark, data_dir, log) for log in _LOGS])
+        trade = verdicts.settled_trade(shop, writes)
+        applied = trade.where("outcome IS NULL")
+        reviews, (customers, requests), (order_totals, spend) = together(
+            spark,
+            lambda: verdicts.settled_reviews(shop, writes, applied),
+            lambda: effects.after_password_requests(shop, applied, writes),
+            lambda: effects.money_totals(shop, applied),
+        )
 
-        customers, requests = _with_passwords(shop, applied, writes)
-        tables = _final_tables(spark, shop, applied, customers)
-        outcomes = stacked(rows.select(*_VERDICT) for rows in (verdicts, requests))
+        final = _final_rows(shop, applied, reviews.where("outcome IS NULL"), customers)
+        final = final.replacing(
+            orders=derive.with_totals(final.orders, order_totals, ORDERS.key),
+            customers=derive.with_totals(final.customers, spend, CUSTOMERS.key),
+        )
+        outcomes = stacked(rows.select(*_VERDICT) for rows in (trade, reviews, requests))
         store.commit(
-            *[laid_out(name, rows) for name, rows in tables.items()],
+            *[laid_out(name, final.complete(name)) for name in TABLES],
             Replace("rejected_rows", rejects),
             Replace("write_outcomes", outcomes.fillna({"outcome": APPLIED})),
         )
     return store.read("write_outcomes")
 
 
-def _final_rows(
-    shop: Shop, applied: DataFrame, table: Table, edited: tuple[str, ...] | None = None
-) -> DataFrame:
-    """A table after its applied writes, of which an UPDATE sets only the `edited` columns, if given."""
-    key = list(table.key)
-    stored = shop.table(table.name)
-    values = [name for name in stored.columns if name not in key]
-    if edited is None:
-        last = F.max(F.struct("seq", "sign", *values)).alias("last")
-        written = signed_writes(applied, table).groupBy(key).agg(last)
-        kept = written.where("last.sign > 0").select(*key, "last.*").select(stored.columns)
-        return kept.unionByName(stored.join(written, key, "left_anti"))
-
-    inserted = signed_writes(applied.where("op = 'INSERT'"), table).select(stored.columns)
-    edits = (
-        signed_writes(applied.where("op = 'UPDATE'"), table)
-        .where("sign > 0")
-        .groupBy(key)
-        .agg(F.max(F.struct("seq", *edited)).alias("last"))
-    )
-    latest = {name: F.expr(f"IF(last IS NULL, {name}, last.{name})") for name in edited}
-    return (
-        stored.union(inserted).join(edits, key, "left").withColumns(latest).select(stored.columns)
-    )
-
-
-def _with_passwords(
-    shop: Shop, applied: DataFrame, writes: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The final customers, and the password requests with their outcomes."""
-    customers = materialize(_final_rows(shop, applied, CUSTOMERS))
-    opened = signed_writes(applied, CUSTOMERS).selectExpr("username", "seq AS opened")
-    requests = writes.where(F.col("source") == PASSWORD_REQUESTS.name).drop("outcome")
-    premature = "turn < opened AND old_password IS NOT NULL AND new_password IS NOT NULL"
-    timely = (
-        requests.join(opened, "username", "left")
-        .where(f"({premature}) IS NOT TRUE")
-        .selectExpr(
-            "turn AS request_id",
-            "username",
-            "old_password AS expected",
-            "new_password AS replacement",
-        )
-    )
-    update = mutations.guarded_update(customers, timely, "username", CUSTOMERS["password"])
-    outcome = F.expr(f"nullif(coalesce(outcome, '{mutations.MISMATCH}'), '{mutations.UPDATED}')")
-    judged = requests.join(
-        update.outcomes.selectExpr("request_id AS turn", "outcome"), "turn", "left"
-    )
-    changed = materialize(update.changed)
-    final = changed.unionByName(customers.join(changed, "customerid", "left_anti"))
-    return final, judged.withColumn("outcome", outcome)
-
-
-def _final_tables(
-    spark: SparkSession, shop: Shop, applied: DataFrame, customers: DataFrame
-) -> dict[str, DataFrame]:
-    """The seven tables after the applied writes, with their derived columns."""
-    applied = applied.withColumn("opening_stock", F.col("stock"))
-    lines, orders = concurrently(
-        spark, lambda table: true_images(shop, applied, table), [ORDERLINES, ORDERS]
-    )
-    prices = stacked(
-        derive.with_sale_price(rows).select("productid", "product_price", *seq)
-        for rows, seq in (
-            (signed_writes(applied, PRODUCTS).where("sign > 0"), ["seq"]), (shop.products, [])
-        )
-    )
-    valued, opening, final_lines = materialize_all(
-        pricing.with_prices_in_force(lines, prices),
-        shop.totalled_orders,
-        _final_rows(shop, applied, ORDERLINES),
-    )
-
-    totals = movements.summed(
-        stacked([opening, movements.of_orders(valued)]),
-        ORDERS.key,
-        order_price=F.col("order_price"),
-        order_count=F.col("order_count"),
-    )
-    order_feed = orders.groupBy("seq").agg(
-        F.when(F.count("*") == 2, "UPDATE").alias("op"),
-        F.min_by(F.struct(*ORDERS.export_schema.names), "sign").alias("old"),
-        F.max_by(F.struct(*ORDERS.export_schema.names), "sign").alias("new"),
-    )
-    credits = pricing.credits(changes.deliveries(order_feed), valued, opening)
-    paid = opening.where(derive.is_delivered()).withColumnRenamed("order_price", "credit")
-    spend = movements.summed(stacked([paid, credits]), CUSTOMERS.key, total_paid=F.col("credit"))
-
-    products = derive.with_sale_price(
-        _final_rows(shop, applied, PRODUCTS, changes.IMAGES["products"].needed)
-    )
-    carts = _final_rows(shop, applied, CARTLINES)
-    review_values = ("rate", "comments", "media1", "media2", "purchased_date")
-    return {
-        "categories": _final_rows(shop, applied, CATEGORIES),
-        "products": derive.with_sales_and_stock(products, final_lines),
-        "customers": derive.with_totals(
-            derive.with_cart_count(customers, carts), spend, CUSTOMERS.key
+def _final_rows(shop: Shop, trade: DataFrame, reviews: DataFrame, customers: DataFrame) -> Shop:
+    replaced = ("categories", "orders", "orderlines", "cartlines")
+    return Shop.of(
+        customers=customers,
+        products=effects.after_editing(shop, trade, PRODUCTS, IMAGES["products"].needed),
+        feedback=effects.after_editing(
+            shop, reviews, FEEDBACK, (*REVIEW_CONTENT, "purchased_date")
         ),
-        "orders": derive.with_totals(_final_rows(shop, applied, ORDERS), totals, ORDERS.key),
-        "orderlines": final_lines,
-        "cartlines": carts,
-        "feedback": _final_rows(shop, applied, FEEDBACK, review_values),
-    }
+        **{name: effects.after_replacing(shop, trade, TABLES[name]) for name in replaced},
+    )

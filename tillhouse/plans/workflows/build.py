@@ -5,108 +5,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import constraints, derive
-from tillhouse.operators.joins import stacked, with_match
-from tillhouse.parallel import concurrently
-from tillhouse.schema import (
-    CARTLINES,
-    CATEGORIES,
-    CUSTOMERS,
-    DATE,
-    FEEDBACK,
-    ORDERLINES,
-    ORDERS,
-    PRODUCTS,
-    TABLES,
-    Table,
-)
+from tillhouse.operators.joins import stacked
+from tillhouse.operators.validation import validated
+from tillhouse.schema import DATE, TABLES, Table
 from tillhouse.shop import SHOP, Shop, laid_out
-from tillhouse.sources.scratch import materialize, materialize_all, scratch_scope
+from tillhouse.sources.scratch import materialize_all, scratch_scope
 from tillhouse.sources.store import Replace, Store
 
-# A table is validated against the accepted rows of the tiers before its own.
-_TIERS = ((CATEGORIES, CUSTOMERS), (PRODUCTS, ORDERS), (ORDERLINES, CARTLINES), (FEEDBACK,))
 
+def build_shop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Validate an export, derive all eight columns and publish it as a shop.
 
-def validated(spark: SparkSession, export: Shop) -> tuple[Shop, DataFrame]:
-    """Split an export into a shop that keeps every rule and the rows that were rejected.
-
-    Rejections cascade: a row whose parent is rejected has no parent. Rows that share a primary key
-    are all rejected, since nothing says which is right. The rejects have `table_name`, `outcome`,
-    `rule`, and the `row` as JSON without its secrets.
+    The new shop takes the place of the one in `out_dir`, in one step. Rejected rows are kept in
+    `rejected_rows` with the rule they broke. Returns control totals, read back from what was
+    written: rows loaded and rejected, and the sum of each derived column, dates as day numbers.
     """
-    repeats = materialize_all(
-        *[constraints.repeated_keys(export.table(n), t.key) for n, t in TABLES.items()]
-    )
-    repeated = dict(zip(TABLES, repeats))
-    shop, rejects = export, []
-
-    def judge(table: Table) -> DataFrame:
-        rows = with_match(export.table(table.name), repeated[table.name], "_repeated")
-        rows = constraints.judged(rows, table)
-        rows = constraints.refusing(rows, F.col("_repeated"), constraints.DUPLICATE, "key")
-        rows = constraints.refusing_orphans(rows, table, shop)
-        kept = table.export_schema.names
-        if table is FEEDBACK:
-            rows = derive.with_purchased_date(rows, shop.orders, shop.orderlines)
-            unverified = F.col("purchased_date").isNull()
-            rows = constraints.refusing(rows, unverified, constraints.UNVERIFIED, "purchased_date")
-            kept.append("purchased_date")
-        as_sent = [
-            F.col(constraints.sent(f.name)).alias(f.name) for f in table.exported if not f.secret
-        ]
-        evidence = F.when(F.col("outcome").isNotNull(), F.to_json(F.struct(*as_sent)))
-        return materialize(rows.select(*kept, "outcome", "rule", evidence.alias("row")))
-
-    for tier in _TIERS:
-        for table, rows in zip(tier, concurrently(spark, judge, tier)):
-            shop = shop.replacing(
-                **{table.name: rows.where("outcome IS NULL").drop("outcome", "rule", "row")}
-            )
-            refused = rows.where("outcome IS NOT NULL")
-            rejects.append(
-                refused.select(F.lit(table.name).alias("table_name"), "outcome", "rule", "row")
-            )
-    return shop, stacked(rejects)
-
+    store = Store.for_job(spark, out_dir, SHOP)
+    with scratch_scope(spark):
+        shop, rejects = validated(spark, Shop.open(spark, data_dir, verify=True).without_derived())
+        products, orders = materialize_all(shop.stocked_products, shop.totalled_orders)
+        shop = shop.replacing(products=products, orders=orders)
+        store.clear()
+        store.commit(
+            *[laid_out(name, shop.complete(name)) for name in TABLES],
+            Replace("rejected_rows", rejects),
+        )
+    return _control_totals(store)
 
-def control_totals(store: Store) -> DataFrame:
-    """Row counts and the sum of every derived column, as read back from the store."""
 
+def _control_totals(store: Store) -> DataFrame:
     def measures(table: Table) -> DataFrame:
-        sums = {f.name: f"unix_date({f.name})" if f.type == DATE else f.name for f in table.derived}
-        totals = [f"'{name}', coalesce(sum({amount}), 0)" for name, amount in sums.items()]
-        listed = ", ".join(["'loaded', count(*)", "'rejected', 0L", *totals])
+        totals = ["'loaded', count(*)", "'rejected', 0L"]
+        for field in table.derived:
+            amount = f"unix_date({field.name})" if field.type == DATE else field.name
+            totals.append(f"'{field.name}', coalesce(sum({amount}), 0)")
         return (
             store.read(table.name)
-            .selectExpr(f"map({listed}) AS totals")
+            .selectExpr(f"map({', '.join(totals)}) AS totals")
             .selectExpr(f"'{table.name}' AS table_name", "explode(totals) AS (measure, total)")
         )
 
-    rejected = store.read("rejected_rows").selectExpr(
-        "table_name", "'rejected' AS measure", "1L AS total"
-    )
+    rejected = store.read("rejected_rows").selectExpr("table_name", "'rejected'", "1L")
     return (
-        stacked([*map(measures, TABLES.values()), rejected])
+        stacked(map(measures, TABLES.values()))
+        .union(rejected)
         .groupBy("table_name", "measure")
         .agg(F.sum("total").alias("total"))
     )
-
-
-def build_shop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate an export, derive all eight columns and publish it as a shop; returns control totals.
-
-    The new shop takes the place of whatever `out_dir` held, in one step. Rejected rows are kept in
-    `rejected_rows` with the rule they broke.
-    """
-    store = Store.for_job(spark, out_dir, SHOP)
-    with scratch_scope(spark):
-        shop, rejects = validated(spark, Shop.open(spark, data_dir, verify=True).without_derived())
-        products, orders = materialize_all(shop.stocked_products, shop.totalled_orders)
-        shop = shop.replacing(products=products, orders=orders)
-        store.clear()
-        store.commit(
-            *[laid_out(n, shop.table(n, *[f.name for f in t.derived])) for n, t in TABLES.items()],
-            Replace("rejected_rows", rejects),
-        )
-    return control_totals(store)

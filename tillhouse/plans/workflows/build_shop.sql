@@ -10,7 +10,8 @@ good_products AS (
 good_customers AS (
     FROM shop_customers
     WHERE list_max([
-            length(rtrim(t, ' ')) FOR t IN [first_name, last_name, address, email, username, password]
+            length(rtrim(t, ' '))
+            FOR t IN [first_name, last_name, address, email, username, password]
         ]) <= 50
         AND list_max([length(rtrim(t, ' ')) FOR t IN [bank_name, bank_account, '']]) <= 15
         AND length(rtrim(phone, ' ')) <= 10
@@ -44,7 +45,8 @@ good_feedback AS (
 sizes (table_name, loaded, sent) AS (
     SELECT 'categories', count(*), (SELECT count(*) FROM shop_categories) FROM good_categories
     UNION ALL SELECT 'products', count(*), (SELECT count(*) FROM shop_products) FROM good_products
-    UNION ALL SELECT 'customers', count(*), (SELECT count(*) FROM shop_customers) FROM good_customers
+    UNION ALL
+    SELECT 'customers', count(*), (SELECT count(*) FROM shop_customers) FROM good_customers
     UNION ALL SELECT 'orders', count(*), (SELECT count(*) FROM shop_orders) FROM good_orders
     UNION ALL SELECT 'orderlines', count(*), (SELECT count(*) FROM shop_orderlines) FROM good_lines
     UNION ALL SELECT 'cartlines', count(*), (SELECT count(*) FROM shop_cartlines) FROM good_carts

@@ -243,6 +243,9 @@ FEEDBACK = Table(
     },
 )
 
+# What the author of a review writes, and may edit later.
+REVIEW_CONTENT = ("rate", "comments", "media1", "media2")
+
 # Parents come before their children.
 TABLES = {
     table.name: table

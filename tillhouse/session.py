@@ -24,6 +24,9 @@ _STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression makes planning several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and micro-batches run the same stages again and again; compile each once.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 

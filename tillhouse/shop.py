@@ -86,6 +86,12 @@ class Shop:
                 rows = self._derive(rows, column)
         return rows
 
+    def complete(self, name: str) -> DataFrame:
+        """A table with all of its columns, in their declared order."""
+        declared = TABLES[name]
+        rows = self.table(name, *[field.name for field in declared.derived])
+        return rows.select([field.name for field in declared.fields])
+
     def _derive(self, rows: DataFrame, column: str) -> DataFrame:
         match column:
             case "product_price":

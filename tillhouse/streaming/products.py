@@ -1,4 +1,4 @@
-"""Signals for the people who keep the shelves filled: products that run out, and those in demand."""
+"""Signals for restocking: products that run out, and products in demand."""
 
 from __future__ import annotations
 
