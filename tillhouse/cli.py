@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import ast
 import inspect
+import logging
 import re
 from collections.abc import Sequence
 from datetime import date
@@ -57,6 +58,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run the job, then save its result as Parquet or print its first rows."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("tillhouse").setLevel(logging.INFO)
     arguments = dict(options.set)
     if "out_dir" in options:
         arguments["out_dir"] = options.out_dir

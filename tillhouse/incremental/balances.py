@@ -1,7 +1,7 @@
 """Figures that are an opening value plus a sum over changes.
 
-Sums do not care about order, so a late change needs no special handling, and an update reads only
-the batch and the stored rows it touches.
+Sums do not care about order, so a late change needs no special handling, and an update writes only
+the rows that its batch touches.
 """
 
 from __future__ import annotations
@@ -86,16 +86,15 @@ class Spend(Balance):
         totals = derive.order_totals(self.shop.orderlines, self.shop.products)
         self.store.stage(Replace("order_values", totals.drop("order_count")))
         customers = self.shop.customers.selectExpr("customerid", "0L AS deliveries")
-        valued = self.shop.orders.drop("order_price").join(
-            self.store.read("order_values"), "orderid"
-        )
+        orders = self.shop.orders.drop("order_price")
+        valued = orders.join(self.store.read("order_values"), "orderid")
         return [Replace(self.table, derive.with_total_paid(customers, valued))]
 
     def net_change(self, feed: DataFrame) -> DataFrame:
         times = changes.deliveries(feed).groupBy("orderid", "customerid").count()
         valued = derive.with_totals(times, self.store.read("order_values"), ["orderid"])
         credit = F.col("count") * F.col("order_price")
-        return movements.summed(valued, self.key, deliveries=F.col("count"), total_paid=credit)
+        return movements.summed(valued, self.key, deliveries="count", total_paid=credit)
 
 
 class HourlySales(Balance):
@@ -123,4 +122,4 @@ class HourlySales(Balance):
             .join(self.store.read("catalogue"), "productid")
         )
         value = F.col("units") * F.col("product_price")
-        return movements.summed(lines, self.key, net_units=F.col("units"), net_value=value)
+        return movements.summed(lines, self.key, net_units="units", net_value=value)

@@ -85,24 +85,18 @@ class Catalogue(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         products = self.store.read("products")
-        history = materialize(
-            self._histories(pricing.repricings(rows).join(products, "productid", "left_semi"))
-        )
-        prices = history.where("next_seq IS NULL").selectExpr(
-            "productid", "product_price AS current"
-        )
+        repricings = pricing.repricings(rows).join(products, "productid", "left_semi")
+        history = materialize(self._histories(repricings))
+        current = history.where("next_seq IS NULL").select("productid", "product_price")
+
         values = (*IMAGES["products"].needed, "last_seq")
-        logged = changes.last_writes(rows, "products").select(
-            "productid", F.struct(*values).alias("logged")
-        )
-        is_newer = F.expr("last_seq IS NULL OR logged.last_seq > last_seq")
+        logged = changes.last_writes(rows, "products").select("productid", F.struct(*values))
+        newest = "IF(last_seq IS NULL OR logged.last_seq > last_seq, logged.{0}, {0})"
         after = (
-            products.join(logged, "productid")
-            .join(prices, "productid", "left")
-            .withColumns(
-                {c: F.when(is_newer, F.col("logged")[c]).otherwise(F.col(c)) for c in values}
-            )
-            .withColumn("product_price", F.coalesce("current", "product_price"))
+            products.join(logged.toDF("productid", "logged"), "productid")
+            .join(current.toDF("productid", "new_price"), "productid", "left")
+            .withColumns({name: F.expr(newest.format(name)) for name in values})
+            .withColumn("product_price", F.coalesce("new_price", "product_price"))
             .select(products.columns)
         )
         return [
@@ -119,13 +113,10 @@ class Catalogue(Maintainer):
         repriced = splittable(repricings.select("productid").distinct())
         prices = stacked([stored.join(repriced, "productid", "left_semi"), repricings])
         opening_first = [F.col("price_version").eqNullSafe(0).desc(), "seq"]
-        versions = (
-            numbered(prices.drop("next_seq"), "place", opening_first, by=["productid"])
+        placed = numbered(prices.drop("next_seq"), "place", opening_first, by=["productid"])
+        following = placed.selectExpr("productid", "place - 1 AS place", "seq AS next_seq")
+        return (
+            placed.join(following, ["productid", "place"], "left")
             .withColumn("price_version", (F.col("place") - 1).cast("int"))
+            .select(stored.columns)
         )
-        following = versions.selectExpr(
-            "productid", "price_version - 1 AS price_version", "seq AS next_seq"
-        )
-        return versions.join(
-            following, ["productid", "price_version"], "left"
-        ).select(stored.columns)

@@ -54,17 +54,17 @@ class PriceBook:
         )
 
         products = new_images.select("productid").union(new_prices.select("productid")).distinct()
+        # An image was booked at the price that was in force among those stored before this batch.
         known_prices = stored_prices.join(splittable(products), "productid", "left_semi")
-        prices = stacked(
-            [known_prices.withColumn("booked_price", F.col("product_price")), new_prices]
+        known_prices = known_prices.withColumn("booked_price", F.col("product_price"))
+        valued = pricing.with_prices_in_force(
+            stacked([new_images, overtaken]), stacked([known_prices, new_prices])
         )
-        valued = pricing.with_prices_in_force(stacked([new_images, overtaken]), prices)
+        unbooked_price = F.expr("product_price - IF(booked, booked_price, 0)")
         net = movements.summed(
             valued,
-            ["orderid"],
-            order_price=movements.signed_units() * F.expr(
-                "product_price - IF(booked, booked_price, 0)"
-            ),
+            ORDERS.key,
+            order_price=movements.signed_units() * unbooked_price,
             order_count=F.expr("IF(booked, 0, sign)"),
         )
         return net, [Append("prices", new_prices), Append("line_images", new_images)]
@@ -91,9 +91,8 @@ def with_stored_state(store: Store, ids: DataFrame) -> DataFrame:
         return F.struct(*[F.col(c) if c in columns else d.alias(c) for c, d in defaults.items()])
 
     def touched(table: DataFrame, name: str) -> DataFrame:
-        return table.join(ids, "orderid", "left_semi").select(
-            "orderid", state(table.columns).alias(name)
-        )
+        rows = table.join(ids, "orderid", "left_semi")
+        return rows.select("orderid", state(table.columns).alias(name))
 
     present = touched(store.read("orders").withColumn(DELETED, F.lit(False)), "_present")
     absent = touched(store.read("absent_orders"), "_absent")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import constraints, mutations
+from tillhouse.operators import mutations
+from tillhouse.operators.constraints import MISSING_ROW, judged_reviews, refusing, sent
 from tillhouse.operators.derive import with_purchased_date
 from tillhouse.operators.joins import narrowed, with_match
 from tillhouse.schema import CUSTOMERS, FEEDBACK, PASSWORD_REQUESTS, REVIEW_CONTENT, SUBMISSIONS
@@ -38,7 +39,7 @@ class VerifiedReviews(Maintainer):
         return new_reviews(rows)
 
     def update(self, rows: DataFrame) -> list[Write]:
-        dated = materialize(with_purchased_date(rows, self.shop.orders, self.shop.orderlines))
+        dated = materialize(self.dated(rows))
         return [
             Append("accepted_reviews", dated.where("purchased_date IS NOT NULL")),
             Append("refused_reviews", dated.where("purchased_date IS NULL")),
@@ -46,9 +47,12 @@ class VerifiedReviews(Maintainer):
 
     def result(self) -> DataFrame:
         accepted = self.store.read("accepted_reviews").withColumn("accepted", F.lit(True))
-        return accepted.union(
-            self.store.read("refused_reviews").withColumn("accepted", F.lit(False))
-        )
+        refused = self.store.read("refused_reviews").withColumn("accepted", F.lit(False))
+        return accepted.union(refused)
+
+    def dated(self, reviews: DataFrame) -> DataFrame:
+        """The reviews with their `purchased_date`."""
+        return with_purchased_date(reviews, self.shop.orders, self.shop.orderlines)
 
 
 class ReviewEdits(Maintainer):
@@ -58,26 +62,18 @@ class ReviewEdits(Maintainer):
     owner = SHOP
 
     def open(self) -> None:
-        versions = Create(
-            "review_versions", "customerid BIGINT, productid BIGINT, last_edit BIGINT"
-        )
-        extra = [] if versions.table in self.store else [versions]
+        columns = "customerid BIGINT, productid BIGINT, last_edit BIGINT"
+        extra = [] if "review_versions" in self.store else [Create("review_versions", columns)]
         self.shop = self.shop.imported(self.store, *extra, feedback=["purchased_date"])
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(F.col("op") == "UPDATE").select(
-            "submission_id", *FEEDBACK.key, *REVIEW_CONTENT
-        )
+        return rows.where("op = 'UPDATE'").select("submission_id", *FEEDBACK.key, *REVIEW_CONTENT)
 
     def update(self, rows: DataFrame) -> list[Write]:
         key = list(FEEDBACK.key)
-        reviews = narrowed(self.shop.feedback, rows, key)
-        edits = with_match(
-            constraints.judged_reviews(rows, self.shop), reviews.select(key), "_stored"
-        )
-        edits = materialize(
-            constraints.refusing(edits, ~F.col("_stored"), constraints.MISSING_ROW, "key")
-        )
+        reviews = narrowed(self.shop.feedback, rows, key).select(*key, "feedback_date")
+        edits = with_match(judged_reviews(rows, self.shop), reviews.select(key), "_stored")
+        edits = materialize(refusing(edits, ~F.col("_stored"), MISSING_ROW, "key"))
 
         latest = (
             edits.where("outcome IS NULL")
@@ -87,27 +83,18 @@ class ReviewEdits(Maintainer):
             .join(self.store.read("review_versions"), key, "left")
             .where("last_edit IS NULL OR submission_id > last_edit")
         )
-        as_sent = [F.col(constraints.sent(name)).alias(name) for name in REVIEW_CONTENT]
-        refused = edits.dropna(subset="outcome").select(
-            "submission_id", *key, *as_sent, "outcome", "rule"
-        )
+        as_sent = [F.col(sent(name)).alias(name) for name in REVIEW_CONTENT]
+        verdicts = edits.select("submission_id", *key, *as_sent, "outcome", "rule")
         return [
-            Upsert(
-                "feedback",
-                latest.join(reviews.select(*key, "feedback_date"), key).select(reviews.columns),
-                key,
-            ),
+            Upsert("feedback", latest.join(reviews, key).drop("submission_id", "last_edit"), key),
             Upsert("review_versions", latest.selectExpr(*key, "submission_id AS last_edit"), key),
-            Append("refused_review_edits", refused),
+            Append("refused_review_edits", verdicts.dropna(subset="outcome")),
         ]
 
     def result(self) -> DataFrame:
-        reviews = self.store.read("feedback").select(
-            *FEEDBACK.key, *REVIEW_CONTENT, "feedback_date", "purchased_date"
-        )
-        return with_match(
-            reviews, self.store.read("review_versions").select(*FEEDBACK.key), "edited"
-        )
+        columns = (*FEEDBACK.key, *REVIEW_CONTENT, "feedback_date", "purchased_date")
+        edited = self.store.read("review_versions").select(*FEEDBACK.key)
+        return with_match(self.store.read("feedback").select(*columns), edited, "edited")
 
 
 class Passwords(Maintainer):

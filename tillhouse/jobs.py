@@ -55,17 +55,19 @@ from tillhouse.plans.models.demand import forecast_category_demand
 from tillhouse.plans.models.ratings import predict_ratings, rate_from_comments
 from tillhouse.plans.models.recommendations import recommend_products
 from tillhouse.plans.models.segments import segment_customers
-from tillhouse.plans.quality.audits import (
-    audit_change_log,
-    reconcile_deliveries,
-    reconcile_order_totals,
-)
+from tillhouse.plans.quality.audits import audit_change_log
 from tillhouse.plans.quality.incoming import (
     check_not_null,
     check_rules,
     check_type_bounds,
     check_unique,
 )
+from tillhouse.plans.quality.reconciliation import (
+    reconcile_cart_counts,
+    reconcile_deliveries,
+    reconcile_order_totals,
+    reconcile_stock,
+)
 from tillhouse.plans.quality.stored import check_delete_restrict, check_foreign_keys
 from tillhouse.plans.reports.calls import (
     best_sellers,
@@ -170,8 +172,10 @@ __all__ = [
     "purchase_history",
     "rate_from_comments",
     "recommend_products",
+    "reconcile_cart_counts",
     "reconcile_deliveries",
     "reconcile_order_totals",
+    "reconcile_stock",
     "replay_change_log",
     "search_products",
     "segment_customers",

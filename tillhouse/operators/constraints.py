@@ -32,6 +32,8 @@ RESTRICTED = "restricted"
 
 @dataclass(frozen=True)
 class _Rule:
+    """A rule about the column `name`. `broken` is SQL over the fitted and the sent columns."""
+
     kind: str
     name: str
     problem: str
@@ -121,9 +123,8 @@ def refusing_orphans(rows: DataFrame, table: Table, shop: Shop) -> DataFrame:
 
 def key_text(columns: Sequence[str]) -> Column:
     """A key of any number of columns as one text, such as `17:4`."""
-    return F.concat_ws(
-        ":", *[F.coalesce(F.col(c).cast("string"), F.lit("<null>")) for c in columns]
-    )
+    parts = [F.coalesce(F.col(name).cast("string"), F.lit("<null>")) for name in columns]
+    return F.concat_ws(":", *parts)
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

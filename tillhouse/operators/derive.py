@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value, sale_price, strict_sum
-from tillhouse.operators.joins import narrowed, splittable
+from tillhouse.operators.joins import narrowing, splittable
 from tillhouse.schema import DELIVERED, FEEDBACK
 
 
@@ -78,10 +78,26 @@ def with_total_paid(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return with_totals(customers, paid, ["customerid"])
 
 
-def delivered_purchases(orders: DataFrame, orderlines: DataFrame) -> DataFrame:
-    """`customerid`, `productid` and `order_date` of every line of a customer's delivered order."""
-    delivered = orders.where(is_delivered() & F.col("customerid").isNotNull())
-    return orderlines.join(delivered, "orderid").select("customerid", "productid", "order_date")
+def first_purchases(
+    orders: DataFrame, orderlines: DataFrame, pairs: DataFrame | None = None
+) -> DataFrame:
+    """`purchased_date`, the date of the earliest delivered order, per customer and product.
+
+    Args:
+        pairs: the customers and products of interest. Others may then be missing from the result.
+    """
+    narrow = narrowing(pairs.select(*FEEDBACK.key)) if pairs is not None else lambda rows, _: rows
+    delivered = narrow(orders.where(is_delivered()).dropna(subset="customerid"), ["customerid"])
+    purchases = narrow(orderlines, ["productid"]).join(delivered, "orderid")
+    earliest = F.min("order_date").alias("purchased_date")
+    return narrow(purchases, FEEDBACK.key).groupBy(*FEEDBACK.key).agg(earliest)
+
+
+def stamped(reviews: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Set `purchased_date` from `first_purchases`, replacing any value that was supplied."""
+    reviews = reviews.drop("purchased_date")
+    dated = reviews.join(splittable(purchases), list(FEEDBACK.key), "left")
+    return dated.select(*reviews.columns, "purchased_date")
 
 
 def with_purchased_date(reviews: DataFrame, orders: DataFrame, orderlines: DataFrame) -> DataFrame:
@@ -89,13 +105,4 @@ def with_purchased_date(reviews: DataFrame, orders: DataFrame, orderlines: DataF
 
     It is null if there is no such order, which is what keeps a review out of the shop.
     """
-    pair = list(FEEDBACK.key)
-    first_purchases = (
-        narrowed(delivered_purchases(orders, orderlines), reviews, pair)
-        .groupBy(pair)
-        .agg(F.min("order_date").alias("purchased_date"))
-    )
-    reviews = reviews.drop("purchased_date")
-    return reviews.join(splittable(first_purchases), pair, "left").select(
-        *reviews.columns, "purchased_date"
-    )
+    return stamped(reviews, first_purchases(orders, orderlines, reviews))

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import stacked
 from tillhouse.sources.scratch import materialize, materialize_all
 
 
@@ -34,21 +32,15 @@ def nodes_on_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give every `node` of the edges `a`-`b` a `component`: one arbitrary node of its group.
 
-    Each pass merges every node into whichever of itself and its neighbours has the lowest hash.
-    A fresh hash per pass shrinks any graph, long paths included, by a constant factor on average,
-    and finished groups drop out (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", ICDE 2020).
+    Each pass merges every node into whichever of itself and its neighbours ranks lowest. Ranking by
+    a fresh hash shrinks any graph, long paths included, by a constant factor on average, and
+    finished groups drop out (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    ICDE 2020). The first pass ranks by id, which ends any star around its lowest id at once.
     """
     merges = []
     edges = materialize(edges.where("a <> b"))
-    for attempt in count():
-        ends = F.array("a", "b")
-        ranked = [F.struct(F.xxhash64(F.lit(attempt), end), F.col(end).alias("id")) for end in "ab"]
-        merge = materialize(
-            edges.select(F.explode(ends).alias("node"), F.least(*ranked).alias("lowest"))
-            .groupBy("node")
-            .agg(F.min("lowest")["id"].alias("component"))
-        )
+    while not merges or not edges.isEmpty():
+        merge = materialize(_lowest_neighbours(edges, seed=len(merges)))
         merges.append(merge)
         edges = materialize(
             edges.join(merge.toDF("a", "new_a"), "a")
@@ -57,11 +49,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
             .distinct()
         )
-        if edges.isEmpty():
-            break
 
     labels = merges.pop()
     for merge in reversed(merges):
-        labels = merge.join(splittable(labels).toDF("component", "final"), "component", "left")
+        labels = merge.join(labels.toDF("component", "final"), "component", "left")
         labels = labels.select("node", F.coalesce("final", "component").alias("component"))
     return labels
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(seed), end) if seed else F.col(end)
+        return F.struct(rank.alias("rank"), F.col(end).alias("id"))
+
+    lower_end = F.least(ranked("a"), ranked("b")).alias("lower_end")
+    return (
+        edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end)
+        .groupBy("node")
+        .agg(F.min("lower_end")["id"].alias("component"))
+    )

@@ -30,11 +30,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """Hint a broadcast once the size is measured; larger inputs join by shuffle as usual."""
-    return F.broadcast(rows) if fits_broadcast(rows) else rows
-
-
 def narrowing(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
     """A filter that spares a large table its shuffle, by dropping keys that a small batch lacks.
 

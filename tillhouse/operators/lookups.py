@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import patterns
 from tillhouse.functions.money import line_value
-from tillhouse.operators.joins import broadcast_if_small, splittable
+from tillhouse.operators.joins import fits_broadcast, splittable
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.reports import LISTING
 from tillhouse.operators.tuning import spread
@@ -76,7 +76,9 @@ def search_products(shop: Shop, keywords: DataFrame) -> DataFrame:
     )
     matches = patterns.matches_sql("lower_name", "lower_keyword", "regex")
     condition = f"fragment = wanted AND {_FIRST_OCCURRENCE.format(fragment='wanted')} AND {matches}"
-    found = _name_fragments(shop).join(broadcast_if_small(probes), F.expr(condition))
+    # Spark takes the fragments to be as small as the products, so it must not choose the strategy.
+    probes = F.broadcast(probes) if fits_broadcast(probes) else probes.hint("merge")
+    found = _name_fragments(shop).join(probes, F.expr(condition))
     return found.select("keyword", "productid", *SEARCH_RESULT)
 
 

@@ -30,6 +30,8 @@ STATUS_STEPS = tuple(pairwise(ORDER_STATUSES))
 
 
 class Mutation(NamedTuple):
+    """The new table and its change feed."""
+
     table: DataFrame
     feed: DataFrame
 
@@ -123,32 +125,16 @@ def guarded_update(rows: DataFrame, requests: DataFrame, key: str, field: Field)
     Args:
         requests: distinct rows of `request_id`, the key, `expected` and `replacement`.
     """
-    requests = materialize(
-        requests.selectExpr(
-            "request_id",
-            key,
-            "expected",
-            f"{fitted_sql('replacement', field)} AS fitted",
-            f"{key} IS NULL OR expected IS NULL OR replacement IS NULL AS skipped",
-        )
+    requests = requests.selectExpr(
+        "request_id",
+        key,
+        "expected",
+        f"{fitted_sql('replacement', field)} AS fitted",
+        f"{key} IS NULL OR expected IS NULL OR replacement IS NULL AS skipped",
     )
     tried = requests.where("NOT skipped")
     rows = narrowed(rows, tried, [key]).select(rows.columns)
-    events = stacked(
-        [
-            rows.groupBy(key).agg(F.min(field.name).alias("value")),
-            tried.select(key, F.coalesce("fitted", "expected").alias("value"), "request_id"),
-            tried.selectExpr(key, "expected AS value", "request_id", "request_id AS quoting"),
-        ]
-    )
-    latest_first = [F.col("request_id").isNull(), F.bitwise_not("request_id"), "quoting"]
-    links = materialize(
-        with_running(events, [key, "value"], latest_first, next=previous(F.col("quoting")))
-        .where("quoting IS NULL AND next IS NOT NULL")
-        .selectExpr("request_id AS node", "next")
-    )
-    starts = links.where("node IS NULL").selectExpr("next AS node")
-    right = nodes_on_chains(starts, links.dropna()).toDF("request_id")
+    right = _quoting_rightly(rows.groupBy(key).agg(F.min(field.name).alias("value")), tried, key)
 
     outcome = (
         F.when(F.col("skipped"), SKIPPED)
@@ -164,3 +150,19 @@ def guarded_update(rows: DataFrame, requests: DataFrame, key: str, field: Field)
     )
     changed = rows.drop(field.name).join(final, key).select(rows.columns)
     return GuardedUpdate(changed, outcomes.select("request_id", key, "outcome"))
+
+
+def _quoting_rightly(stored: DataFrame, requests: DataFrame, key: str) -> DataFrame:
+    """The `request_id` of every request whose `expected` value is current at its turn."""
+    # A replacement that does not fit leaves the expected value in place.
+    left_behind = requests.selectExpr(key, "coalesce(fitted, expected) AS value", "request_id")
+    quoted = requests.selectExpr(key, "expected AS value", "request_id", "request_id AS quoting")
+    events = stacked([stored, left_behind, quoted])
+    latest_first = [F.col("request_id").isNull(), F.bitwise_not("request_id"), "quoting"]
+    links = materialize(
+        with_running(events, [key, "value"], latest_first, next=previous(F.col("quoting")))
+        .where("quoting IS NULL AND next IS NOT NULL")
+        .selectExpr("request_id AS node", "next")
+    )
+    starts = links.where("node IS NULL").selectExpr("next AS node")
+    return nodes_on_chains(starts, links.dropna()).toDF("request_id")

@@ -18,6 +18,7 @@ PAIR = ["customerid", "productid"]
 LINE = ["orderid", "productid"]
 
 _BEGINNING = -(2**63)
+_AFTER_ANY_DATE = "DATE '+99999-12-31'"
 
 
 def as_opening(rows: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ def with_purchase_as_of(
         .drop("final_date")
     )
 
-    to_beat = F.coalesce("settled_date", F.expr("DATE '+99999-12-31'"))
+    to_beat = F.coalesce("settled_date", F.expr(_AFTER_ANY_DATE))
     weakest = judged.groupBy(PAIR).agg(F.max(to_beat).alias("weakest"))
     contenders = (
         candidates.where("opens < settles")
@@ -80,8 +81,9 @@ def with_purchase_as_of(
     )
 
 
-def _state(*values: str) -> Column:
-    return F.struct("seq", "sign", *values)
+def _order_state() -> Column:
+    """An event as a value, of which the greatest is the one in force."""
+    return F.struct("seq", "sign", "customerid", "order_date")
 
 
 def _candidate_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -89,26 +91,27 @@ def _candidate_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame)
 
     It cannot count before `opens`. From `settles` on it counts with `final_date`, if that is set.
     """
-    reviewed = pairs.groupBy("customerid").agg(F.count("*").alias("reviewed"))
-    endings = orders.groupBy("orderid").agg(
-        F.max("at").alias("order_settles"), F.max(_state("customerid", "order_date")).alias("final")
-    )
+    reviewed = splittable(pairs.groupBy("customerid").agg(F.count("*").alias("reviewed")))
     holders, pairs = materialize_all(
-        orders.groupBy("orderid", "customerid")
-        .agg(F.min("at").alias("order_opens"), F.min("order_date").alias("earliest_date"))
-        .join(splittable(reviewed), "customerid")
-        .join(splittable(endings), "orderid"),
+        orders.join(reviewed, "customerid")
+        .groupBy("orderid", "customerid", "reviewed")
+        .agg(F.min("at").alias("order_opens"), F.min("order_date").alias("earliest_date")),
         pairs,
     )
-    held = materialize(
-        lines.join(splittable(holders.select("orderid").distinct()), "orderid", "left_semi")
+    held_orders = splittable(holders.select("orderid").distinct())
+    is_stored = F.col("sign") > 0
+    endings, held = materialize_all(
+        orders.join(held_orders, "orderid", "left_semi")
+        .groupBy("orderid")
+        .agg(F.max("at").alias("order_settles"), F.max(_order_state()).alias("final")),
+        lines.join(held_orders, "orderid", "left_semi")
         .groupBy(LINE)
         .agg(
-            F.min(F.when(F.col("sign") > 0, F.col("at"))).alias("line_opens"),
+            F.min(F.when(is_stored, F.col("at"))).alias("line_opens"),
             F.max("at").alias("line_settles"),
-            (F.max(F.when(F.col("sign") > 0, F.col("seq"))) == F.max("seq")).alias("stays"),
+            (F.max(F.when(is_stored, F.col("seq"))) == F.max("seq")).alias("stays"),
         )
-        .dropna(subset="line_opens")
+        .dropna(subset="line_opens"),
     )
 
     # Go from an order to products through its lines or through its customer's reviews, whichever
@@ -116,7 +119,8 @@ def _candidate_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame)
     sized = splittable(holders.join(splittable(held.groupBy("orderid").count()), "orderid"))
     by_lines = sized.where("count <= reviewed").join(held, "orderid").join(pairs, PAIR, "left_semi")
     by_reviews = sized.where("count > reviewed").join(pairs, "customerid").join(held, LINE)
-    return by_lines.unionByName(by_reviews).selectExpr(
+    matched = by_lines.unionByName(by_reviews).join(endings, "orderid")
+    return matched.selectExpr(
         "orderid",
         *PAIR,
         "earliest_date",
@@ -136,7 +140,7 @@ def _probed_dates(probes: DataFrame, orders: DataFrame, lines: DataFrame) -> Dat
     timeline = stacked(
         [history(orders, ["orderid"]), history(lines, LINE), probes, probes.drop("productid")]
     )
-    state = highest(F.when(F.col("probe").isNull(), _state("customerid", "order_date")))
+    state = highest(F.when(F.col("probe").isNull(), _order_state()))
     return (
         with_running(timeline, LINE, ["at", "probe"], state=state)
         .dropna(subset="probe")

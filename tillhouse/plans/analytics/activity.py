@@ -28,14 +28,11 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     log = read_log(spark, data_dir, CHANGES)
     group = ["order_date", "payment_method"]
+    start = F.struct(F.col("seq").alias("start_seq"), micros("ts").alias("started"), *group)
     starts = materialize(
         _inserted(log, "orders")
         .groupBy("orderid")
-        .agg(
-            F.min(
-                F.struct(F.col("seq").alias("start_seq"), micros("ts").alias("started"), *group)
-            ).alias("start")
-        )
+        .agg(F.min(start).alias("start"))
         .select("orderid", "start.*")
     )
     leads = (
@@ -95,12 +92,9 @@ def price_change_impact(spark: SparkSession, data_dir: str, hours: int = 72) ->
         with_running(timeline, ["productid"], readings_first, sold=total(F.col("quantity")))
         .dropna(subset="side")
         .groupBy(repricing)
-        .agg(
-            *[
-                F.max(F.when(F.col("side") == side, F.col("sold"))).alias(name)
-                for name, side in (("earlier", -1), ("now", 0), ("later", 1))
-            ]
-        )
+        .pivot("side", [-1, 0, 1])
+        .max("sold")
+        .toDF(*repricing, "earlier", "now", "later")
         .selectExpr(*repricing, "now - earlier AS units_before", "later - now AS units_after")
     )
 

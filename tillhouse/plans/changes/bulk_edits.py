@@ -1,7 +1,8 @@
 """Bulk DELETE and UPDATE statements that the shop runs.
 
 Each writes the edited table and, as `shop_changes`, the changes it made, numbered from `first_seq`.
-Give that output to `replay_change_log` to carry the edit into a shop and its derived columns.
+To carry the edit into a shop and its derived columns, set `first_seq` above the shop's last change
+and give the output to `replay_change_log`.
 """
 
 from __future__ import annotations
@@ -13,12 +14,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import mutations
 from tillhouse.operators.changes import as_log
-from tillhouse.operators.joins import with_match
+from tillhouse.operators.joins import stacked, with_match
 from tillhouse.schema import CHANGES, DELIVERED, NEW_ORDER, ORDERLINES
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Replace, Store
 
+_BY_LINE = ["old.orderid", "old.productid"]
+
 
 def delete_where(
     spark: SparkSession,
@@ -29,19 +32,15 @@ def delete_where(
 ) -> DataFrame:
     """Delete the lines of stale new orders. Returns every line, as `kept` or `deleted`."""
     shop = Shop.open(spark, data_dir)
-    stale = shop.orders.where(
-        (F.col("order_status") == NEW_ORDER) & (F.col("order_date") < ordered_before)
-    )
-    lines = shop.orderlines.join(stale.selectExpr("orderid", "true AS stale"), "orderid", "left")
-    deletion = mutations.delete_where(lines, F.col("stale"))
+    is_stale = (F.col("order_status") == NEW_ORDER) & (F.col("order_date") < ordered_before)
+    stale = shop.orders.where(is_stale).select("orderid")
+    deletion = mutations.delete_where(with_match(shop.orderlines, stale, "stale"), F.col("stale"))
     feed = materialize(deletion.feed)
 
     store = Store.for_job(spark, out_dir, "delete_where")
     store.commit(
         Replace("orderlines", deletion.table.drop("stale")),
-        Replace(
-            CHANGES.name, as_log(feed, "orderlines", ["old.orderid", "old.productid"], first_seq)
-        ),
+        Replace(CHANGES.name, as_log(feed, "orderlines", _BY_LINE, first_seq)),
     )
     kept = store.read("orderlines").withColumn("outcome", F.lit("kept"))
     return kept.union(feed.select("old.*").drop("stale").withColumn("outcome", F.lit("deleted")))
@@ -68,9 +67,8 @@ def update_where(
 
     substitute = F.lit(named(replacement).agg(F.min("productid")).first()[0])
     undelivered = shop.orders.where(F.col("order_status") != DELIVERED).select("orderid")
-    lines = with_match(
-        with_match(shop.orderlines, named(withdrawn), "withdrawn"), undelivered, "open"
-    )
+    lines = with_match(shop.orderlines, named(withdrawn), "withdrawn")
+    lines = with_match(lines, undelivered, "open")
     update = mutations.update_where(
         lines,
         F.col("withdrawn") & F.col("open") & substitute.isNotNull(),
@@ -80,15 +78,11 @@ def update_where(
 
     Store.for_job(spark, out_dir, "update_where").commit(
         Replace("orderlines", update.table.select(shop.orderlines.columns)),
-        Replace(
-            CHANGES.name,
-            as_log(update.feed, "orderlines", ["old.orderid", "old.productid"], first_seq),
-        ),
-    )
-    unchanged = update.conflicts.select(F.struct("*").alias("old"), F.struct("*").alias("new"))
-    attempts = update.feed.select("old", "new", F.lit(mutations.UPDATED).alias("outcome")).union(
-        unchanged.withColumn("outcome", F.lit(mutations.CONFLICT))
+        Replace(CHANGES.name, as_log(update.feed, "orderlines", _BY_LINE, first_seq)),
     )
+    updated = update.feed.withColumn("outcome", F.lit(mutations.UPDATED))
+    unchanged = update.conflicts.selectExpr("struct(*) AS old", "struct(*) AS new")
+    attempts = stacked([updated, unchanged.withColumn("outcome", F.lit(mutations.CONFLICT))])
     return attempts.selectExpr(
         "old.orderid",
         "old.productid AS old_productid",

@@ -55,15 +55,15 @@ def write_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
     def summary(name: str, slice_id: Column) -> DataFrame:
         row_id = TABLES[name].generated_id
-        slices = store.read(name).groupBy(
-            F.lit(name).alias("table_name"), slice_id.alias("slice_id")
-        )
-        return slices.agg(
-            F.count("*").alias("row_count"),
-            F.min(row_id).alias("min_id"),
-            F.max(row_id).alias("max_id"),
+        return (
+            store.read(name)
+            .groupBy(F.lit(name).alias("table_name"), slice_id.alias("slice_id"))
+            .agg(
+                F.count("*").alias("row_count"),
+                F.min(row_id).alias("min_id"),
+                F.max(row_id).alias("max_id"),
+            )
         )
 
-    return summary("orders", month_number("order_date").cast("bigint")).union(
-        summary("products", F.expr(f"product_price div {PRICE_BAND}"))
-    )
+    months = summary("orders", month_number("order_date").cast("bigint"))
+    return months.union(summary("products", F.expr(f"product_price div {PRICE_BAND}")))

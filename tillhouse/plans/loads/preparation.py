@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.inserts import completed, default_decisions
 from tillhouse.operators.loading import with_new_ids
-from tillhouse.schema import INSERTS, TABLES
+from tillhouse.schema import INSERTS, TABLES, Table
 from tillhouse.shop import Shop
 from tillhouse.sources.readers import read_log
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Replace, Store
 
 
@@ -20,16 +21,16 @@ def insert_defaults(spark: SparkSession, data_dir: str, out_dir: str | None = No
     every column that has a default, and whether the default was used.
     """
     inserts = read_log(spark, data_dir, INSERTS)
-    Store.for_job(spark, out_dir, "insert_defaults").commit(
-        *[
-            Replace(f"completed_{name}", completed(inserts, table).drop("table_name").distinct())
-            for name, table in TABLES.items()
-        ]
-    )
-    decisions = default_decisions(inserts, *TABLES.values())
-    return decisions.select(
-        "row_id", "column_name", "table_name", "final_text", "defaulted"
-    ).distinct()
+    texts = materialize(completed(inserts, *TABLES.values()).distinct())
+
+    def share_of(table: Table) -> Replace:
+        columns = ["row_id", "statement_id", "ts", *[field.name for field in table.writable]]
+        rows = texts.where(F.col("table_name") == table.name).select(columns)
+        return Replace(f"completed_{table.name}", rows)
+
+    Store.for_job(spark, out_dir, "insert_defaults").commit(*map(share_of, TABLES.values()))
+    columns = ("row_id", "column_name", "table_name", "final_text", "defaulted")
+    return default_decisions(inserts, *TABLES.values()).select(*columns).distinct()
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:

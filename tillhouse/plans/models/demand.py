@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.shop import Shop
@@ -16,6 +16,9 @@ HALF_LIFE_DAYS = 120
 # Days above this quantile are rush days or bulk orders, and count as if they were at it.
 RUSH_QUANTILE = 0.97
 
+# Added to the variance of the days, which flattens the trend of a category with little history.
+SLOPE_DAMPING = 100
+
 
 def forecast_category_demand(
     spark: SparkSession, data_dir: str, start: date = date(2023, 6, 3), days: int = 28
@@ -58,37 +61,29 @@ def forecast_category_demand(
     return (
         calendar.where(~is_past)
         .join(_trends(history.dropna(subset="level")), "categoryid", "left")
-        .select(
-            "categoryid",
-            "demand_date",
-            "actual_units",
-            F.round(forecast, 6).alias("forecast_units"),
-        )
+        .withColumn("forecast_units", F.round(forecast, 6))
+        .select("categoryid", "demand_date", "actual_units", "forecast_units")
     )
 
 
 def _trends(history: DataFrame) -> DataFrame:
     """A weighted least-squares line through each category's `level` by `day`."""
-    ceilings = history.where("level > 0").groupBy("categoryid").agg(
-        F.percentile("level", RUSH_QUANTILE).alias("ceiling")
-    )
-    weight = f"pow(2D, day / {HALF_LIFE_DAYS})"
-    moments = {
-        "mean_day": "day", "mean_level": "level", "day_day": "day * day", "day_level": "day * level"
-    }
+    ceiling = F.percentile("level", RUSH_QUANTILE).alias("ceiling")
+    ceilings = history.where("level > 0").groupBy("categoryid").agg(ceiling)
+    day, level = F.col("day"), F.least("level", "ceiling")
+    weight = F.pow(2.0, day / HALF_LIFE_DAYS)
+
+    def mean(term: Column) -> Column:
+        return F.sum(weight * term) / F.sum(weight)
+
+    covariance = mean(day * level) - mean(day) * mean(level)
+    variance = mean(day * day) - mean(day) * mean(day)
     return (
         history.join(ceilings, "categoryid")
-        .withColumn("level", F.least("level", "ceiling"))
         .groupBy("categoryid")
         .agg(
-            *[
-                F.expr(f"sum({weight} * {term}) / sum({weight}) AS {name}")
-                for name, term in moments.items()
-            ]
-        )
-        # The constant flattens the slope of a category with only a few days behind it.
-        .withColumn(
-            "slope",
-            F.expr("(day_level - mean_day * mean_level) / (day_day - mean_day * mean_day + 100)"),
+            mean(day).alias("mean_day"),
+            mean(level).alias("mean_level"),
+            (covariance / (variance + SLOPE_DAMPING)).alias("slope"),
         )
     )

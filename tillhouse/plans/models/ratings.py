@@ -66,9 +66,8 @@ def predict_ratings(
 def _with_terms(texts: DataFrame) -> DataFrame:
     """Add the words of each `text` and its word pairs, which tell `not bad` from `bad`."""
     pairs = "zip_with(words, slice(words, 2, size(words)), (a, b) -> concat(a, ' ', b))"
-    return texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0)).withColumn(
-        "terms", F.expr(f"concat(words, array_compact({pairs}))")
-    )
+    words = texts.withColumn("words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    return words.withColumn("terms", F.expr(f"concat(words, array_compact({pairs}))"))
 
 
 def _commented(reviews: DataFrame) -> DataFrame:
@@ -106,6 +105,5 @@ def rate_from_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         weightCol="weight", regParam=TEXT_PENALTY, maxIter=TEXT_ITERATIONS, standardization=False
     ).fit(training)
     predicted = model.transform(to_features.transform(_with_terms(spread(scored, "submission_id"))))
-    return predicted.select(
-        "submission_id", "rate", _in_range(F.col("prediction")).alias("text_rate")
-    )
+    text_rate = _in_range(F.col("prediction")).alias("text_rate")
+    return predicted.select("submission_id", "rate", text_rate)

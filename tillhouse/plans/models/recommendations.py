@@ -35,12 +35,10 @@ def recommend_products(
     Popular products fill any places that the votes leave open.
     """
     shop = Shop.open(spark, data_dir)
-    earlier = shop.orders.where(F.col("order_date") < cutoff).join(
-        shop.customers, "customerid", "left_semi"
-    )
+    known = shop.orders.join(shop.customers, "customerid", "left_semi")
     lines = materialize(
         shop.orderlines.join(shop.products, "productid", "left_semi")
-        .join(earlier, "orderid")
+        .join(known.where(F.col("order_date") < cutoff), "orderid")
         .select("orderid", *_PAIR)
     )
     # Votes are whole millionths, which add up alike in any order and so keep ties stable.
@@ -70,21 +68,18 @@ def _popular_fill(bought: DataFrame, voted: DataFrame, top_n: int) -> DataFrame:
     Going down the popularity list by as many places as a customer has products, plus `top_n`,
     finds enough new ones whenever enough exist.
     """
-    popularity = numbered(
-        bought.groupBy("productid").count(), "rank", [F.desc("count"), "productid"]
-    )
+    buyers = bought.groupBy("productid").count()
+    popularity = numbered(buyers, "rank", [F.desc("count"), "productid"])
     depths = bought.groupBy("customerid").agg((F.count("*") + top_n).alias("depth"))
+    # A reseller's places are listed in stretches, so that no single row has to hold them all.
+    stretches = f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start"
+    ranks = f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank"
     return (
         with_totals(depths, voted.groupBy("customerid").count(), ["customerid"])
         .where(F.col("count") < top_n)
-        .selectExpr(
-            "customerid", "depth", f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start"
-        )
+        .selectExpr("customerid", "depth", stretches)
         .repartition("customerid", "start")
-        .selectExpr(
-            "customerid",
-            f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank",
-        )
+        .selectExpr("customerid", ranks)
         .join(popularity, "rank")
         .select(*_PAIR, (-F.col("rank")).alias("score"))
         .join(bought.union(voted.select(_PAIR)), _PAIR, "left_anti")

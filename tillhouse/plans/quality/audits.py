@@ -1,21 +1,20 @@
-"""Check the change log against the snapshot it starts from, and the figures kept from it."""
+"""Check the change log against the snapshot it starts from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import line_value
-from tillhouse.operators import changes, pricing
+from tillhouse.operators import changes
 from tillhouse.operators.changes import IMAGES
-from tillhouse.operators.derive import priced_lines
-from tillhouse.operators.joins import stacked, with_match
+from tillhouse.operators.joins import stacked
 from tillhouse.operators.ordered import previous, with_running
-from tillhouse.schema import CHANGES, DELIVERED
+from tillhouse.schema import CHANGES
 from tillhouse.shop import Shop
 from tillhouse.sources.readers import read_log
-from tillhouse.sources.scratch import materialize, materialize_all
-from tillhouse.sources.store import DELETED
+from tillhouse.sources.scratch import materialize
+
+_ROW = ["first_id", "last_id", "table_name"]
 
 
 def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,31 +27,17 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop.open(spark, data_dir)
     log = read_log(spark, data_dir, CHANGES)
 
-    def events(rows: DataFrame, table: str) -> DataFrame:
-        """Signed rows of any table in one shape: a key of two ids, and the values as one text."""
-        image = IMAGES[table]
-        values = ", ".join(f"string({name})" for name in (*image.needed, *image.optional))
-        return rows.selectExpr(
-            f"{image.key[0]} AS first_id",
-            f"{image.key[-1]} AS last_id",
-            f"'{table}' AS table_name",
-            "seq",
-            "sign",
-            f"to_json(array({values})) AS image",
-        )
+    feeds = {table: changes.feed_of(log, table) for table in IMAGES}
+    logged = stacked(_events(changes.signed_rows(feed), table) for table, feed in feeds.items())
+    logged = materialize(logged.distinct())
 
     def opening(table: str) -> DataFrame:
         key = list(IMAGES[table].key)
-        touched = logged.where(F.col("table_name") == table).select(row[: len(key)]).toDF(*key)
+        touched = logged.where(F.col("table_name") == table).select(_ROW[: len(key)]).toDF(*key)
         stored = shop.table(table).join(touched.distinct(), key, "left_semi")
-        return events(stored.selectExpr("*", "NULL AS seq", "1 AS sign"), table)
+        return _events(stored.selectExpr("*", "NULL AS seq", "1 AS sign"), table)
 
-    row = ["first_id", "last_id", "table_name"]
-    feeds = {table: changes.feed_of(log, table) for table in IMAGES}
-    logged = stacked(events(changes.signed_rows(feed), table) for table, feed in feeds.items())
-    logged = materialize(logged.distinct())
     timeline = stacked([logged, *map(opening, IMAGES)])
-
     held = previous(F.expr("IF(sign > 0, image, '')"))
     problem = F.expr(
         """CASE
@@ -62,94 +47,25 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         END"""
     )
     found = (
-        with_running(timeline, row, ["seq", "sign"], held=held)
+        with_running(timeline, _ROW, ["seq", "sign"], held=held)
         .withColumn("problem", problem)
         .dropna(subset="problem")
         .groupBy("seq", "table_name")
         .agg(F.min_by("problem", "sign").alias("problem"))
     )
-    garbled = (
-        log.where(changes.is_malformed()).select("seq", "table_name", F.lit("malformed")).distinct()
-    )
-    return found.union(garbled)
-
-
-def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose running total has drifted from what their lines are worth now.
-
-    A running total takes each line change at the price of its moment, while lines store no price.
-    So repricings, and changes that were lost, pull the two apart.
-    """
-    shop = Shop.open(spark, data_dir)
-    log = read_log(spark, data_dir, CHANGES)
-    opening = shop.products.select("productid", "product_price")
-    line_feed, repriced = materialize_all(
-        changes.feed_of(log, "orderlines").distinct(),
-        pricing.repricings(changes.feed_of(log, "products"))
-        .select("productid", "seq", "product_price")
-        .distinct()
-        .join(opening, "productid", "left_semi"),
-    )
-    latest = repriced.groupBy("productid").agg(F.max_by("product_price", "seq").alias("latest"))
-    prices, writes = materialize_all(
-        opening.join(latest, "productid", "left").select(
-            "productid",
-            F.col("product_price").alias("opening_price"),
-            F.coalesce("latest", "product_price").alias("product_price"),
-        ),
-        changes.last_writes(line_feed, "orderlines"),
-    )
-
-    stored = with_match(shop.orderlines, writes.select("orderid", "productid"), "overwritten")
-    edits = pricing.with_prices_in_force(
-        changes.signed_rows(line_feed), stacked([repriced, opening])
-    )
-    terms = [
-        stored.join(prices, "productid").select(
-            "orderid",
-            (F.col("quantity") * F.col("opening_price")).alias("running"),
-            F.when(~F.col("overwritten"), line_value()).alias("worth"),
-        ),
-        edits.select("orderid", (F.col("sign") * line_value()).alias("running")),
-        priced_lines(writes.where(~F.col(DELETED)), prices).select(
-            "orderid", line_value().alias("worth")
-        ),
-    ]
-    return (
-        stacked(terms)
-        .fillna(0, ["running", "worth"])
-        .groupBy("orderid")
-        .agg(F.sum("running").alias("running_price"), F.sum("worth").alias("recomputed_price"))
-        .withColumn("drift", F.col("running_price") - F.col("recomputed_price"))
-        .where("drift <> 0")
-    )
-
-
-def reconcile_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders that were credited more or less often than their final status warrants.
-
-    Credits are given on every move into `delivered` and never taken back, so orders that were
-    delivered twice, sent back or inserted as delivered show up here.
-    """
-    feed = changes.feed_of(read_log(spark, data_dir, CHANGES), "orders")
-    events = feed.select(
+    garbled = log.where(changes.is_malformed()).select("seq", "table_name", F.lit("malformed"))
+    return found.union(garbled.distinct())
+
+
+def _events(rows: DataFrame, table: str) -> DataFrame:
+    """Signed rows of any table in one shape: a key of two ids, and the values as one text."""
+    image = IMAGES[table]
+    values = ", ".join(f"string({name})" for name in (*image.needed, *image.optional))
+    return rows.selectExpr(
+        f"{image.key[0]} AS first_id",
+        f"{image.key[-1]} AS last_id",
+        f"'{table}' AS table_name",
         "seq",
-        F.coalesce("new.orderid", "old.orderid").alias("orderid"),
-        "new.order_status",
-        changes.is_delivery().alias("credited"),
-    ).distinct()
-    logged = events.groupBy("orderid").agg(
-        F.count_if("credited").alias("new_credits"),
-        F.max_by("order_status", "seq").alias("last_status"),
-    )
-    return (
-        Shop.open(spark, data_dir)
-        .orders.join(logged, "orderid", "full")
-        .selectExpr(
-            "orderid",
-            "IF(new_credits IS NULL, order_status, last_status) AS final_status",
-            f"bigint(order_status <=> '{DELIVERED}') + coalesce(new_credits, 0) AS credits",
-        )
-        .withColumn("credits_due", F.col("final_status").eqNullSafe(DELIVERED).cast("bigint"))
-        .where("credits <> credits_due")
+        "sign",
+        f"to_json(array({values})) AS image",
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import lookups
 from tillhouse.operators.derive import with_totals
 from tillhouse.operators.joins import stacked
+from tillhouse.parallel import concurrently
 from tillhouse.schema import CALLS
 from tillhouse.shop import Shop
 from tillhouse.sources.readers import read_log
@@ -72,16 +73,20 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("argument", F.coalesce("arg_text", F.col("arg_orderid").cast("string")))
         .where("argument IS NOT NULL")
     )
-    answers = stacked(
-        spark.sql(
+
+    def answers(function: str) -> DataFrame:
+        call, amount = _CALLS_AND_AMOUNTS[function]
+        # Stored by themselves, a function's arguments show the optimizer how few they are.
+        arguments = materialize(asked.where(F.col("function_name") == function))
+        return spark.sql(
             f"""
             SELECT function_name, argument, count(*) AS result_rows, sum({amount}) AS result_total
-            FROM {{asked}} AS asked, LATERAL {call}
+            FROM {{arguments}} AS asked, LATERAL {call}
             GROUP BY function_name, argument
             """,
-            asked=asked.where(F.col("function_name") == function),
+            arguments=arguments,
         )
-        for function, (call, amount) in _CALLS_AND_AMOUNTS.items()
-    )
+
     key = ["function_name", "argument"]
-    return with_totals(asked.select(*key, "calls"), answers, key)
+    results = stacked(concurrently(spark, answers, _CALLS_AND_AMOUNTS))
+    return with_totals(asked.select(*key, "calls"), results, key)

@@ -7,7 +7,6 @@ from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.operators import reports
 from tillhouse.operators.joins import stacked
@@ -116,8 +115,6 @@ def publish_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     store = Store.for_job(spark, out_dir, "publish_reports")
     store.commit(*editions)
     return stacked(
-        store.read(edition.table).agg(
-            F.lit(number).alias("report"), F.count("*").alias("row_count")
-        )
+        store.read(edition.table).selectExpr(f"{number} AS report", "count(*) AS row_count")
         for number, edition in enumerate(editions, start=1)
     )

@@ -280,6 +280,12 @@ final_lines AS (
     QUALIFY sign = 1
         AND row_number() OVER (PARTITION BY orderid, productid ORDER BY seq DESC, sign DESC) = 1
 ),
+final_carts AS (
+    SELECT customerid, productid, quantity, seq AS last_seq
+    FROM (FROM cart_images UNION ALL BY NAME SELECT 1 AS sign, * FROM shop_cartlines)
+    QUALIFY sign = 1
+        AND row_number() OVER (PARTITION BY customerid, productid ORDER BY seq DESC, sign DESC) = 1
+),
 final_orders AS (
     SELECT orderid, customerid, order_date, order_status, payment_method, seq AS last_seq
     FROM (FROM order_images UNION ALL BY NAME SELECT 1 AS sign, * FROM shop_orders)

@@ -20,9 +20,9 @@ def laid_out(name: str, rows: DataFrame) -> Replace:
     """Store a shop table the way it is looked up: orders by month, products by sale price."""
     if name == "orders":
         return Replace(name, rows, monthly_by="order_date")
-    return Replace(
-        name, rows, sorted_by=("product_price", "productid") if name == "products" else ()
-    )
+    if name == "products":
+        return Replace(name, rows, sorted_by=("product_price", "productid"))
+    return Replace(name, rows)
 
 
 class Shop:

@@ -9,6 +9,7 @@ is ever overwritten or removed. One job at a time may write to a store.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
@@ -25,6 +26,8 @@ from tillhouse.schema import BIGINT, INT, SMALLINT, struct_of
 from tillhouse.sources import files
 from tillhouse.sources.scratch import new_folder
 
+logger = logging.getLogger(__name__)
+
 DELETED = "deleted"
 MONTH = "month"
 
@@ -188,6 +191,7 @@ class Store:
         name = f"{manifest['version']:012d}.json"
         files.create_text(self.spark, files.join(self.root, _VERSIONS), name, json.dumps(manifest))
         self.version, self.notes = manifest["version"], manifest["notes"]
+        logger.info("published version %d of %s", self.version, self.root)
 
     def compact(self) -> None:
         """Rewrite every table that is spread over several folders into one, for faster reads."""

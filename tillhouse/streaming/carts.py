@@ -80,9 +80,8 @@ class CartSessions(Maintainer):
             )
             .drop("session")
         )
-        return [
-            Upsert.superseding("cart_sessions", nearby, sessions, ["customerid", "session_start"])
-        ]
+        key = ["customerid", "session_start"]
+        return [Upsert.superseding("cart_sessions", nearby, sessions, key)]
 
     def result(self) -> DataFrame:
         return self.store.read("cart_sessions")

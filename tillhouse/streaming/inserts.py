@@ -9,7 +9,7 @@ from tillhouse.incremental.base import Maintainer
 from tillhouse.operators import constraints
 from tillhouse.operators.inserts import ENVELOPE, completed
 from tillhouse.operators.joins import stacked
-from tillhouse.schema import INSERTS, TABLES, Table
+from tillhouse.schema import INSERTS, TABLES, Table, struct_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Write
 from tillhouse.streaming.runner import follow_log
@@ -27,9 +27,9 @@ class InsertScreen(Maintainer):
 
     def opening(self) -> list[Write]:
         def staging(table: Table) -> Create:
-            envelope = [INSERTS.schema[name].simpleString().replace(":", " ") for name in ENVELOPE]
-            values = [f"{field.name} {field.type.simpleString()}" for field in table.writable]
-            return Create(f"staged_{table.name}", ", ".join([*envelope, *values]))
+            envelope = {name: INSERTS.schema[name].dataType for name in ENVELOPE}
+            values = {field.name: field.type for field in table.writable}
+            return Create(f"staged_{table.name}", struct_of(**envelope, **values).toDDL())
 
         quarantine = Create("quarantine", f"{INSERTS.schema.toDDL()}, outcome STRING, rule STRING")
         return [*map(staging, TABLES.values()), quarantine]
@@ -47,28 +47,22 @@ class InsertScreen(Maintainer):
             values = [f"{f.name}::{f.type.simpleString()} AS {f.name}" for f in table.writable]
             return Append(f"staged_{table.name}", sound.selectExpr(*ENVELOPE, *values))
 
-        verdicts = judged.select(
-            "row_id", F.coalesce("outcome", F.lit(PASSED)).alias("outcome"), "rule"
-        )
+        verdicts = judged.select("row_id", "outcome", "rule").fillna({"outcome": PASSED})
+        public_cells = F.filter("cells", lambda cell: ~cell["col"].isin(_SECRETS).eqNullSafe(True))
         refused = (
             rows.join(verdicts, "row_id", "left")
             .fillna({"outcome": UNKNOWN_TABLE})
             .where(F.col("outcome") != PASSED)
-            .withColumn(
-                "cells", F.filter("cells", lambda c: ~c["col"].isin(_SECRETS).eqNullSafe(True))
-            )
+            .withColumn("cells", public_cells)
         )
         return [*map(staged, TABLES.values()), Append("quarantine", refused)]
 
     def result(self) -> DataFrame:
-        passed = [
-            self.store.read(f"staged_{name}").withColumn("outcome", F.lit(PASSED))
-            for name in TABLES
+        staged = [
+            self.store.read(f"staged_{name}").select("row_id", "table_name") for name in TABLES
         ]
-        return stacked(
-            rows.select("row_id", "table_name", "outcome")
-            for rows in (*passed, self.store.read("quarantine"))
-        )
+        refused = self.store.read("quarantine").select("row_id", "table_name", "outcome")
+        return stacked(staged).withColumn("outcome", F.lit(PASSED)).union(refused)
 
 
 def stream_screen_inserts(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.base import Maintainer
 from tillhouse.operators import changes, movements
 from tillhouse.operators.joins import splittable, stacked
-from tillhouse.operators.ordered import total, with_running
+from tillhouse.operators.ordered import first_rows, total, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
 from tillhouse.streaming.runner import follow_log
@@ -28,23 +28,20 @@ class SoldOutAlerts(Maintainer):
     """
 
     def opening(self) -> list[Write]:
+        alert = "seq BIGINT, productid BIGINT, stock_before BIGINT, stock_after BIGINT"
         return [
             Replace("stock", self.shop.stocked_products.select("productid", "stock").dropna()),
             Create("stock_steps", "productid BIGINT, seq BIGINT, step BIGINT"),
-            Create(
-                "alerts", "seq BIGINT, productid BIGINT, stock_before BIGINT, stock_after BIGINT"
-            ),
+            Create("alerts", alert),
         ]
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return changes.feed_of(rows, "orderlines")
 
     def update(self, rows: DataFrame) -> list[Write]:
-        stock = self.store.read("stock")
+        stock, lines = self.store.read("stock"), changes.signed_rows(rows)
         steps = materialize(
-            movements.summed(
-                changes.signed_rows(rows), ["productid", "seq"], step=-movements.signed_units()
-            )
+            movements.summed(lines, ["productid", "seq"], step=-movements.signed_units())
             .where("step <> 0")
             .join(stock, "productid", "left_semi")
         )
@@ -55,6 +52,7 @@ class SoldOutAlerts(Maintainer):
             return recent.join(splittable(since), "productid").where("seq > since").drop("since")
 
         redone = overtaken("stock_steps")
+        # Rows without a seq sort first, and add up to the stock as it was before the redone steps.
         rewound = [
             stock.join(since, "productid").selectExpr("productid", "stock AS step"),
             movements.summed(redone, ["productid"], step=-F.col("step")),
@@ -65,7 +63,7 @@ class SoldOutAlerts(Maintainer):
             .selectExpr("seq", "productid", "after - step AS stock_before", "after AS stock_after")
             .where("seq IS NOT NULL AND stock_before > 0 AND stock_after <= 0")
         )
-        net = movements.summed(steps, ["productid"], stock=F.col("step"))
+        net = movements.summed(steps, ["productid"], stock="step")
         return [
             Upsert.superseding("alerts", overtaken("alerts"), alerts, ["seq", "productid"]),
             Upsert("stock", movements.applied(stock, net, ["productid"]), ["productid"]),
@@ -85,12 +83,9 @@ class Trending(Maintainer):
     """
 
     def opening(self) -> list[Write]:
+        day = "sale_date DATE, day_units BIGINT, undercount BIGINT"
         counters = "counters ARRAY<STRUCT<productid: BIGINT, units: BIGINT>>"
-        return [
-            Create(
-                "day_summaries", f"sale_date DATE, day_units BIGINT, undercount BIGINT, {counters}"
-            )
-        ]
+        return [Create("day_summaries", f"{day}, {counters}")]
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return (
@@ -107,17 +102,18 @@ class Trending(Maintainer):
             .groupBy("sale_date")
             .agg(F.sum("day_units").alias("day_units"), F.sum("undercount").alias("undercount"))
         )
-        largest_first = Window.partitionBy("sale_date").orderBy(F.desc("units"), "productid")
-        largest = (
+        merged = (
             stacked([rows, stored.select("sale_date", F.inline("counters"))])
             .groupBy("sale_date", "productid")
             .agg(F.sum("units").alias("units"))
-            .withColumn("place", F.row_number().over(largest_first))
-            .where(F.col("place") <= SUMMARY_SIZE)
+        )
+        largest_first = Window.partitionBy("sale_date").orderBy(F.desc("units"), "productid")
+        largest = (
+            first_rows(merged, largest_first, SUMMARY_SIZE)
             .groupBy("sale_date")
             .agg(
                 F.collect_list(F.struct("productid", "units")).alias("counters"),
-                F.expr(f"max(IF(place = {SUMMARY_SIZE}, units, 0)) AS cut"),
+                F.expr(f"max(IF(sort_position = {SUMMARY_SIZE}, units, 0)) AS cut"),
             )
         )
         kept = "filter(counters, counter -> counter.units > cut)"

@@ -8,14 +8,26 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import micros
 from tillhouse.incremental.base import Maintainer
 from tillhouse.incremental.requests import VerifiedReviews
-from tillhouse.operators import changes, purchases
-from tillhouse.operators.joins import splittable
+from tillhouse.operators import changes, derive, purchases
+from tillhouse.operators.joins import narrowed, splittable, stacked
 from tillhouse.schema import CHANGES, SUBMISSIONS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
 from tillhouse.streaming.runner import follow_log
 
 
+class SnapshotReviewGate(VerifiedReviews):
+    """Works out the snapshot's purchases once, so that no batch has to join orders and lines."""
+
+    def opening(self) -> list[Write]:
+        bought = derive.first_purchases(self.shop.orders, self.shop.orderlines)
+        return [*super().opening(), Replace("first_purchases", bought)]
+
+    def dated(self, reviews: DataFrame) -> DataFrame:
+        bought = narrowed(self.store.read("first_purchases"), reviews, purchases.PAIR)
+        return derive.stamped(reviews, bought)
+
+
 class LiveReviewGate(Maintainer):
     """A verdict per review, from the purchases as they stood when it was submitted.
 
@@ -27,19 +39,19 @@ class LiveReviewGate(Maintainer):
 
     def opening(self) -> list[Write]:
         orders = purchases.order_events(purchases.as_opening(self.shop.orders))
+        lines = purchases.line_events(purchases.as_opening(self.shop.orderlines))
         review = "submission_id BIGINT, at BIGINT, customerid BIGINT, productid BIGINT"
         return [
             Replace("order_events", orders.dropna(subset="customerid")),
-            Replace(
-                "line_events", purchases.line_events(purchases.as_opening(self.shop.orderlines))
-            ),
+            Replace("line_events", lines),
             Create("verdicts", f"{review}, accepted BOOLEAN, purchased_date DATE"),
         ]
 
     def relevant(self, rows: DataFrame) -> DataFrame:
-        return rows.where(
-            "submission_id IS NOT NULL AND op = 'INSERT' OR table_name IN ('orders', 'orderlines')"
-        ).select("submission_id", *purchases.PAIR, *CHANGES.schema.names)
+        is_new_review = F.col("submission_id").isNotNull() & (F.col("op") == "INSERT")
+        bears_on_purchases = F.col("table_name").isin("orders", "orderlines")
+        columns = ("submission_id", *purchases.PAIR, *CHANGES.schema.names)
+        return rows.where(is_new_review | bears_on_purchases).select(*columns)
 
     def update(self, rows: DataFrame) -> list[Write]:
         def signed(table: str) -> DataFrame:
@@ -50,22 +62,10 @@ class LiveReviewGate(Maintainer):
         self.store.stage(Append("order_events", new_orders), Append("line_events", new_lines))
         orders, lines = self.store.read("order_events"), self.store.read("line_events")
 
-        changed = new_orders.select("orderid", "at").union(new_lines.select("orderid", "at"))
-        unsettled = (
-            orders.select("orderid", "customerid")
-            .join(splittable(changed.groupBy("orderid").agg(F.min("at").alias("since"))), "orderid")
-            .groupBy("customerid")
-            .agg(F.min("since").alias("since"))
-        )
-        submitted = rows.dropna(subset="submission_id").select(
-            "submission_id", micros("ts").alias("at"), *purchases.PAIR
-        )
-        reopened = (
-            self.store.read("verdicts")
-            .join(splittable(unsettled), "customerid")
-            .where("at >= since")
-        )
-        reviews = materialize(submitted.union(reopened.select(submitted.columns)))
+        submitted = rows.dropna(subset="submission_id").withColumn("at", micros("ts"))
+        reopened = self._reopened(stacked([new_orders, new_lines]), orders)
+        reviews = stacked([submitted, reopened]).select("submission_id", "at", *purchases.PAIR)
+        reviews = materialize(reviews)
 
         dated = purchases.with_purchase_as_of(reviews, "submission_id", orders, lines)
         verdicts = dated.withColumn("accepted", F.col("purchased_date").isNotNull())
@@ -74,12 +74,23 @@ class LiveReviewGate(Maintainer):
     def result(self) -> DataFrame:
         return self.store.read("verdicts").select("submission_id", "accepted", "purchased_date")
 
+    def _reopened(self, new_events: DataFrame, orders: DataFrame) -> DataFrame:
+        """The stored verdicts that the new events may overturn."""
+        since = new_events.groupBy("orderid").agg(F.min("at").alias("since"))
+        buyers = (
+            orders.join(splittable(since), "orderid")
+            .groupBy("customerid")
+            .agg(F.min("since").alias("since"))
+        )
+        verdicts = self.store.read("verdicts")
+        return verdicts.join(splittable(buyers), "customerid").where("at >= since")
+
 
 def stream_verified_feedback(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
 ) -> DataFrame:
     """Pass reviews on when the snapshot holds a delivered purchase, stamped with its date."""
-    verdicts = follow_log(VerifiedReviews, spark, data_dir, out_dir, **options)
+    verdicts = follow_log(SnapshotReviewGate, spark, data_dir, out_dir, **options)
     return verdicts.where("accepted").drop("accepted")
 
 

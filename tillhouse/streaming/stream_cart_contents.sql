@@ -1,4 +1 @@
-SELECT customerid, productid, quantity, seq AS last_seq
-FROM (FROM cart_images UNION ALL BY NAME SELECT 1 AS sign, * FROM shop_cartlines)
-QUALIFY sign = 1
-    AND row_number() OVER (PARTITION BY customerid, productid ORDER BY seq DESC, sign DESC) = 1
+FROM final_carts
