@@ -32,6 +32,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.buffer.pageSize": "2m",
             "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "10",
         },
     )
     yield session
@@ -50,6 +51,12 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **random_shop(seed=1))
 
 
+@pytest.fixture(scope="session")
+def folder_of(sample_dir, odd_dir) -> Callable[[str], str]:
+    """The data folder called `odd`, or the sample folder of that scale."""
+    return lambda tables: odd_dir if tables == "odd" else sample_dir(tables)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

@@ -14,13 +14,16 @@ from tillhouse.schema import TABLES
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
-def test_equals_a_serial_run(spark, tmp_path, odd_dir, sample_dir, tables):
-    data_dir = odd_dir if tables == "odd" else sample_dir(tables)
+def test_equals_a_serial_run(spark, side_by_side, folder_of, tables):
+    side_by_side(lambda folder, tables: assert_equals_serial_run(spark, folder_of(tables), folder))
+
+
+def assert_equals_serial_run(spark, data_dir, out_dir) -> None:
     data = read_tables(data_dir)
     serial = SerialShop(data)
     expected = serial.run()
 
-    result = jobs.apply_all_writes(spark, data_dir, tmp_path)
+    result = jobs.apply_all_writes(spark, data_dir, out_dir)
 
     # Which of a failed statement's rows take the blame is open; that it fails is not.
     statements = {row["row_id"]: row["statement_id"] for row in data["inserts"]}
@@ -32,7 +35,7 @@ def test_equals_a_serial_run(spark, tmp_path, odd_dir, sample_dir, tables):
 
     actual = rows_of(result, "source", "write_id", "outcome")
     assert [comparable(*row) for row in actual] == [comparable(*row) for row in expected]
-    store = Store(spark, tmp_path)
+    store = Store(spark, out_dir)
     for name, table in TABLES.items():
         columns = [field.name for field in table.fields]
         wanted = in_order([row[c] for c in columns] for row in serial.rows[name].values())

@@ -12,15 +12,13 @@ from tests.making import customer, frame, password_request, read_tables, write_t
 from tillhouse import Store, jobs
 from tillhouse.operators.conflicts import losing_claimants
 
+on_odd_and_sample_tables = pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 
-@pytest.fixture(params=["odd", "sf0.01"])
-def data_dir(request, odd_dir, sample_dir) -> str:
-    return odd_dir if request.param == "odd" else sample_dir(request.param)
 
-
-def test_linked_accounts_equal_merging_one_by_one(spark, data_dir):
-    expected = one_by_one.linked_accounts(read_tables(data_dir)["customers"])
-    assert rows_of(jobs.linked_accounts(spark, data_dir)) == expected
+@on_odd_and_sample_tables
+def test_linked_accounts_equal_merging_one_by_one(spark, side_by_side, folder_of, tables):
+    groups = side_by_side(lambda _, tables: rows_of(jobs.linked_accounts(spark, folder_of(tables))))
+    assert groups == one_by_one.linked_accounts(read_tables(folder_of(tables))["customers"])
 
 
 def test_a_long_chain_of_accounts_and_a_widely_shared_phone(spark, tmp_path):
@@ -30,10 +28,15 @@ def test_a_long_chain_of_accounts_and_a_widely_shared_phone(spark, tmp_path):
     assert rows_of(groups, "group_id", "group_size") == [(0, 300)] * 300 + [(300, 200)] * 200
 
 
-def test_password_requests_equal_running_them_in_turn(spark, tmp_path, data_dir):
-    outcomes, passwords = one_by_one.guarded_update(read_tables(data_dir))
-    assert rows_of(jobs.guarded_update(spark, data_dir, tmp_path)) == outcomes
-    assert rows_of(Store(spark, tmp_path).read("customers"), "customerid", "password") == passwords
+@on_odd_and_sample_tables
+def test_password_requests_equal_running_them_in_turn(spark, side_by_side, folder_of, tables):
+    def case(folder, tables):
+        outcomes, passwords = one_by_one.guarded_update(read_tables(folder_of(tables)))
+        assert rows_of(jobs.guarded_update(spark, folder_of(tables), folder)) == outcomes
+        customers = Store(spark, folder).read("customers")
+        assert rows_of(customers, "customerid", "password") == passwords
+
+    side_by_side(case)
 
 
 def test_a_rerun_repeats_no_request_of_a_long_cycle(spark, tmp_path, as_if_large):
@@ -48,13 +51,17 @@ def test_a_rerun_repeats_no_request_of_a_long_cycle(spark, tmp_path, as_if_large
     assert rows_of(customers, "password") == [("token-b",)]
 
 
-def test_statements_equal_running_them_in_turn(spark, tmp_path, data_dir):
-    summaries, keys = one_by_one.validated_load(read_tables(data_dir))
-    assert rows_of(jobs.validated_load(spark, data_dir, tmp_path)) == summaries
-    store = Store(spark, tmp_path)
-    assert rows_of(store.read("orderlines"), "orderid", "productid") == keys
-    failed_rows = sum(rows for _, rows, _, committed in summaries if not committed)
-    assert store.read("orderlines_quarantine").count() == failed_rows
+@on_odd_and_sample_tables
+def test_statements_equal_running_them_in_turn(spark, side_by_side, folder_of, tables):
+    def case(folder, tables):
+        summaries, keys = one_by_one.validated_load(read_tables(folder_of(tables)))
+        assert rows_of(jobs.validated_load(spark, folder_of(tables), folder)) == summaries
+        store = Store(spark, folder)
+        assert rows_of(store.read("orderlines"), "orderid", "productid") == keys
+        failed_rows = sum(rows for _, rows, _, committed in summaries if not committed)
+        assert store.read("orderlines_quarantine").count() == failed_rows
+
+    side_by_side(case)
 
 
 @pytest.mark.parametrize("shape", ["one long chain", "huge claimants among small ones"])

@@ -7,11 +7,12 @@ import ast
 import inspect
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from tillhouse import jobs
 from tillhouse.session import build_session
+from tillhouse.streaming.runner import StreamOptions
 
 
 def _argument(text: str) -> tuple[str, object]:
@@ -27,6 +28,17 @@ def _argument(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _settable(job: Callable) -> str:
+    """The job's keyword arguments with their defaults, for its help text."""
+    names = []
+    for name, parameter in inspect.signature(job).parameters.items():
+        if parameter.kind is parameter.VAR_KEYWORD:
+            names += StreamOptions.__annotations__
+        elif parameter.default is not parameter.empty and name != "out_dir":
+            names.append(f"{name}={parameter.default}")
+    return ", ".join(names) or "none"
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the shop's jobs.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -48,7 +60,7 @@ def _parser() -> argparse.ArgumentParser:
             action="append",
             default=[],
             metavar="NAME=VALUE",
-            help="a keyword argument of the job; may be repeated",
+            help=f"an argument of the job, which has: {_settable(job)}",
         )
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="N", help="rows to print")

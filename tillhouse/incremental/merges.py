@@ -86,7 +86,7 @@ class Catalogue(Maintainer):
     def update(self, rows: DataFrame) -> list[Write]:
         products = self.store.read("products")
         repricings = pricing.repricings(rows).join(products, "productid", "left_semi")
-        history = materialize(self._histories(repricings))
+        history = materialize(self._histories(splittable(repricings)))
         current = history.where("next_seq IS NULL").select("productid", "product_price")
 
         values = (*IMAGES["products"].needed, "last_seq")

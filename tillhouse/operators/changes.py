@@ -68,7 +68,6 @@ def _well_formed_sql(table: str) -> str:
         return " AND ".join(f"{_logged(side, c)} IS NOT NULL" for c in (*image.key, *image.needed))
 
     conditions = [
-        f"table_name = '{table}'",
         f"op IN ({', '.join(map(repr, image.ops))})",
         f"(op = 'INSERT' OR {complete('old')})",
         f"(op = 'DELETE' OR {complete('new')})",
@@ -80,7 +79,8 @@ def _well_formed_sql(table: str) -> str:
 
 def is_malformed() -> Column:
     """Whether a log row fits no feed, for an unknown table or operation or a faulty image."""
-    return F.expr(" AND ".join(f"NOT ({_well_formed_sql(table)})" for table in IMAGES))
+    cases = " ".join(f"WHEN '{table}' THEN {_well_formed_sql(table)}" for table in IMAGES)
+    return ~F.expr(f"CASE table_name {cases} ELSE false END")
 
 
 def feed_of(log: DataFrame, table: str) -> DataFrame:
@@ -90,9 +90,8 @@ def feed_of(log: DataFrame, table: str) -> DataFrame:
         values = ", ".join(f"{_logged(side, c)} AS {c}" for c in IMAGES[table].columns)
         return f"IF(op = '{absent_in}', NULL, struct({values})) AS {side}"
 
-    return log.where(_well_formed_sql(table)).selectExpr(
-        "seq", "ts", "op", image("old", "INSERT"), image("new", "DELETE")
-    )
+    rows = log.where(F.col("table_name") == table).where(_well_formed_sql(table))
+    return rows.selectExpr("seq", "ts", "op", image("old", "INSERT"), image("new", "DELETE"))
 
 
 def as_log(feed: DataFrame, table: str, order: Order, first_seq: int = 1) -> DataFrame:

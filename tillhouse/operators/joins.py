@@ -47,10 +47,11 @@ def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFra
 
 
 def splittable(rows: DataFrame) -> DataFrame:
-    """Prepare the result of an aggregate or join for a join on the same key, which may be hot.
+    """Part a join on a key that may be hot from an aggregate or join on the same key.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. Rows
-    that are already partitioned by the key would share the join's stage, which rules the split out.
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle and
+    nothing downstream counts on its partitioning. Steps on one key would share a stage, which rules
+    the split out. Apply this to the rows that pass between them.
     """
     return rows.hint("rebalance")
 

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.derive import is_delivered
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import narrowed, narrowing, splittable, stacked
 from tillhouse.operators.ordered import highest, lowest, with_running
 from tillhouse.sources.scratch import materialize, materialize_all
 
@@ -49,7 +49,7 @@ def with_purchase_as_of(
     purchases reduce to a running minimum. Only an order that was still changing at the moment of a
     review, and that could beat that minimum, is looked up for it.
     """
-    candidates = materialize(_candidate_purchases(reviews.select(PAIR).distinct(), orders, lines))
+    candidates = materialize(_candidate_purchases(reviews, orders, lines))
     settled = (
         candidates.dropna(subset="final_date")
         .groupBy(*PAIR, F.col("settles").alias("at"))
@@ -86,25 +86,27 @@ def _order_state() -> Column:
     return F.struct("seq", "sign", "customerid", "order_date")
 
 
-def _candidate_purchases(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order that was ever delivered to a pair's customer and ever held its product.
+def _candidate_purchases(reviews: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Every order that was ever delivered to a review's author and ever held its product.
 
     It cannot count before `opens`. From `settles` on it counts with `final_date`, if that is set.
     """
-    reviewed = splittable(pairs.groupBy("customerid").agg(F.count("*").alias("reviewed")))
+    pairs = reviews.select(PAIR).distinct()
+    reviewed = pairs.groupBy("customerid").agg(F.count("*").alias("reviewed"))
     holders, pairs = materialize_all(
-        orders.join(reviewed, "customerid")
-        .groupBy("orderid", "customerid", "reviewed")
-        .agg(F.min("at").alias("order_opens"), F.min("order_date").alias("earliest_date")),
+        narrowed(orders, reviews, ["customerid"])
+        .groupBy("orderid", "customerid")
+        .agg(F.min("at").alias("order_opens"), F.min("order_date").alias("earliest_date"))
+        .join(splittable(reviewed), "customerid"),
         pairs,
     )
-    held_orders = splittable(holders.select("orderid").distinct())
+    narrow = narrowing(holders.select("orderid"))
     is_stored = F.col("sign") > 0
     endings, held = materialize_all(
-        orders.join(held_orders, "orderid", "left_semi")
+        narrow(orders, ["orderid"])
         .groupBy("orderid")
         .agg(F.max("at").alias("order_settles"), F.max(_order_state()).alias("final")),
-        lines.join(held_orders, "orderid", "left_semi")
+        narrow(lines, ["orderid"])
         .groupBy(LINE)
         .agg(
             F.min(F.when(is_stored, F.col("at"))).alias("line_opens"),

@@ -35,22 +35,23 @@ def delivery_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min(start).alias("start"))
         .select("orderid", "start.*")
     )
-    leads = (
+    deliveries = (
         changes.feed_of(log, "orders")
         .where(changes.is_delivery())
         .select("old.orderid", "seq", "ts")
         .join(starts, "orderid")
         .where("seq > start_seq")
-        .groupBy("orderid", *group)
-        .agg(F.min_by((micros("ts") - F.col("started")) / MICROS_PER_HOUR, "seq").alias("hours"))
     )
+    hours = F.min_by((micros("ts") - F.col("started")) / MICROS_PER_HOUR, "seq").alias("hours")
+    leads = splittable(deliveries).groupBy("orderid", *group).agg(hours)
+
     ranked = numbered(leads, "place", ["hours", "orderid"], by=group)
     sizes = ranked.groupBy(group).agg(
         F.count("*").alias("delivered"), F.max("hours").alias("max_hours")
     )
+    is_middle = "place IN ((delivered + 1) div 2, delivered div 2 + 1)"
     timings = (
-        ranked.join(splittable(sizes), group)
-        .where("place IN ((delivered + 1) div 2, delivered div 2 + 1)")
+        splittable(ranked.join(splittable(sizes), group).where(is_middle))
         .groupBy(*group, "delivered", "max_hours")
         .agg(F.avg("hours").alias("median_hours"))
     )

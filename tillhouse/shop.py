@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,12 +41,16 @@ class Shop:
         return cls(tables.__getitem__)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str, verify: bool = False) -> Shop:
+    def open(cls, spark: SparkSession, folder: str | Shop, verify: bool = False) -> Shop:
         """The shop in `folder`, which holds an export or the output of a job.
 
+        A shop that is already open is returned as it is, so several jobs can share one snapshot.
+
         Args:
             verify: compare each exported table's files with its declared schema first.
         """
+        if isinstance(folder, Shop):
+            return folder
         export = cls(lambda name: read_export(spark, folder, TABLES[name], verify))
         return export.overlaid(Store(spark, folder))
 
@@ -68,14 +72,21 @@ class Shop:
         Only what is missing is written, along with `extra`, so a job pays for the copy on its first
         run and from then on writes only what changes. Returns the shop as the store has it.
         """
-        shop = self.overlaid(store)
         missing = [
-            Replace(name, shop.table(name, *columns))
+            name
             for name, columns in derived.items()
-            if name not in store or not set(columns) <= set(shop.table(name).columns)
+            if name not in store or not set(columns) <= set(store.read(name).columns)
         ]
+        # Spend is summed from order totals; storing those first saves computing them twice.
+        later = [name for name in missing if "total_paid" in derived[name]]
+
+        def copies(names: Iterable[str]) -> list[Replace]:
+            shop = self.overlaid(store)
+            return [Replace(name, shop.table(name, *derived[name])) for name in names]
+
         if missing or extra:
-            store.commit(*missing, *extra)
+            store.stage(*copies(name for name in missing if name not in later), *extra)
+            store.commit(*copies(later))
         return self.overlaid(store)
 
     def table(self, name: str, *derived: str) -> DataFrame:

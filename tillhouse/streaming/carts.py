@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from tillhouse.operators import changes
 from tillhouse.schema import CARTLINES
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Create, Replace, Upsert, Write
-from tillhouse.streaming.runner import follow_log
+from tillhouse.streaming.runner import StreamOptions, follow_log
 
 SESSION_GAP_MINUTES = 30
 
@@ -88,7 +89,7 @@ class CartSessions(Maintainer):
 
 
 def stream_cart_contents(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep the cart lines table current by upserting and deleting from the change stream.
 
@@ -100,7 +101,7 @@ def stream_cart_contents(
 
 
 def stream_cart_sessions(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Group each customer's cart activity into visits, counting additions, edits and removals."""
     return follow_log(CartSessions, spark, data_dir, out_dir, **options)

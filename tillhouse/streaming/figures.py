@@ -2,50 +2,52 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.balances import CartCounts, HourlySales, Spend, Stock
 from tillhouse.incremental.orders import FixedPriceTotals, LiveOrders
-from tillhouse.streaming.runner import follow_log
+from tillhouse.streaming.runner import StreamOptions, follow_log
 
 
 def stream_stock(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep every product's units sold and stock live from order line changes."""
     return follow_log(Stock, spark, data_dir, out_dir, **options)
 
 
 def stream_order_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep order values and line counts live, at the snapshot's prices."""
     return follow_log(FixedPriceTotals, spark, data_dir, out_dir, **options)
 
 
 def stream_cart_count(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep the number of lines in every customer's cart live."""
     return follow_log(CartCounts, spark, data_dir, out_dir, **options)
 
 
 def stream_total_paid(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep every customer's spend live as orders are delivered, at their snapshot values."""
     return follow_log(Spend, spark, data_dir, out_dir, **options).select("customerid", "total_paid")
 
 
 def stream_hourly_sales(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep net units and net sales value per category and hour. No hour is ever closed."""
     return follow_log(HourlySales, spark, data_dir, out_dir, **options)
 
 
 def stream_change_log(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Keep the orders table live, valuing each line change at the price then in force.
 

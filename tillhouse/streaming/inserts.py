@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillhouse.operators.joins import stacked
 from tillhouse.schema import INSERTS, TABLES, Table, struct_of
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Write
-from tillhouse.streaming.runner import follow_log
+from tillhouse.streaming.runner import StreamOptions, follow_log
 
 PASSED = "passed"
 UNKNOWN_TABLE = "unknown_table"
@@ -66,7 +68,7 @@ class InsertScreen(Maintainer):
 
 
 def stream_screen_inserts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Test insert rows against types, required columns and checks, and stage or quarantine each.
 

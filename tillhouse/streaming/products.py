@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tillhouse.operators.joins import splittable, stacked
 from tillhouse.operators.ordered import first_rows, total, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
-from tillhouse.streaming.runner import follow_log
+from tillhouse.streaming.runner import StreamOptions, follow_log
 
 # A product trends if it has one in this many of a day's units.
 TRENDING_ONE_IN = 500
@@ -136,14 +138,14 @@ class Trending(Maintainer):
 
 
 def stream_sold_out_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Raise an alert each time a line change takes a product's stock to zero or below."""
     return follow_log(SoldOutAlerts, spark, data_dir, out_dir, **options)
 
 
 def approx_trending_products(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Track each day's dominant products from new order lines, with approximate counts.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Unpack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from tillhouse.operators.joins import narrowed, splittable, stacked
 from tillhouse.schema import CHANGES, SUBMISSIONS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
-from tillhouse.streaming.runner import follow_log
+from tillhouse.streaming.runner import StreamOptions, follow_log
 
 
 class SnapshotReviewGate(VerifiedReviews):
@@ -87,7 +89,7 @@ class LiveReviewGate(Maintainer):
 
 
 def stream_verified_feedback(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Pass reviews on when the snapshot holds a delivered purchase, stamped with its date."""
     verdicts = follow_log(SnapshotReviewGate, spark, data_dir, out_dir, **options)
@@ -95,7 +97,7 @@ def stream_verified_feedback(
 
 
 def stream_live_review_gate(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
 ) -> DataFrame:
     """Judge reviews by the purchases at the moment of submission, while orders keep changing."""
     return follow_log(LiveReviewGate, spark, data_dir, out_dir, **options)

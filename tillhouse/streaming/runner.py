@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import TypedDict, Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +19,34 @@ from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Append
 
 
+class StreamOptions(TypedDict, total=False):
+    """How a stream runs.
+
+    Attributes:
+        every: an interval such as `1 minute` at which to look for new files, for as long as the
+            query runs. Without it the query takes what has arrived and ends.
+        files_per_batch: the most files of a log that one batch takes.
+        redelivery_window: a promise that no row is sent again later than this, such as `7 days`,
+            after its first arrival. Ids then stay in Spark's state for that long and no ledger is
+            kept. A stream must be run either always or never with a window.
+    """
+
+    every: str
+    files_per_batch: int
+    redelivery_window: str
+
+
 def follow_log(
-    kind: type[Maintainer], spark: SparkSession, data_dir: str, out_dir: str | None, **options
+    kind: type[Maintainer],
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Run the stream until it ends and return the maintained figures."""
     maintainer = kind.attached(spark, data_dir, out_dir, f"{kind.__name__}Stream")
-    start(maintainer, data_dir, **options).awaitTermination()
+    start(maintainer, data_dir, reduce, **options).awaitTermination()
     # A log without files starts no batch, and then nothing has stored the opening state yet.
     maintainer.open()
     return maintainer.result()
@@ -32,23 +55,19 @@ def follow_log(
 def start(
     maintainer: Maintainer,
     data_dir: str,
+    reduce: Callable[[DataFrame], DataFrame] | None = None,
+    *,
     every: str | None = None,
     files_per_batch: int | None = None,
     redelivery_window: str | None = None,
-    reduce: Callable[[DataFrame], DataFrame] | None = None,
 ) -> StreamingQuery:
-    """Start following the maintainer's logs. The stream's checkpoint is kept inside the store.
+    """Start following the maintainer's logs, with the `StreamOptions` given as keywords.
 
-    A row may be sent again at any time, and remembering every id would grow Spark's state without
-    end. So by default the ids go to a ledger table, in the same commit as their effects.
+    The stream's checkpoint is kept inside the store. A row may be sent again at any time, and
+    remembering every id would grow Spark's state without end. So by default the ids go to a ledger
+    table, in the same commit as their effects.
 
     Args:
-        every: an interval such as `1 minute` at which to look for new files, for as long as the
-            query runs. Without it the query takes what has arrived and ends.
-        files_per_batch: the most files of a log that one batch takes.
-        redelivery_window: a promise that no row is sent again later than this, such as `7 days`,
-            after its first arrival. Ids then stay in Spark's state for that long and no ledger is
-            kept. A stream must be run either always or never with a window.
         reduce: a streaming aggregate that resent rows do not alter, which makes ids needless.
     """
     store, spark = maintainer.store, maintainer.store.spark
