@@ -7,7 +7,6 @@ from collections import Counter, defaultdict
 from datetime import date
 from decimal import ROUND_HALF_UP, Decimal
 
-from tillhouse.operators.changes import IMAGES
 from tillhouse.schema import BIGINT, DATE, DAY_SENT, INT, SMALLINT, TABLES, TEXT, Field
 
 _BITS = {SMALLINT: 15, INT: 31, BIGINT: 63}
@@ -58,12 +57,11 @@ def fit(field: Field, value):
 def sent_values(row: dict) -> dict:
     """The columns of an insert log row, with defaults but not yet typed."""
     cells = {cell["col"]: cell["val"] for cell in reversed(row["cells"] or []) if cell}
-    return {
-        f.name: row[f.name] if f.parent else cells.get(
-            f.name, row["ts"].date() if f.default == DAY_SENT else f.default
-        )
-        for f in TABLES[row["table_name"]].writable
-    }
+    values = {}
+    for field in TABLES[row["table_name"]].writable:
+        default = row["ts"].date() if field.default == DAY_SENT else field.default
+        values[field.name] = row[field.name] if field.parent else cells.get(field.name, default)
+    return values
 
 
 def typed(table: str, values: dict) -> dict:
@@ -73,10 +71,9 @@ def typed(table: str, values: dict) -> dict:
 def check(table: str, row: dict) -> None:
     if any(value is None and TABLES[table][name].required for name, value in row.items()):
         raise Refused("not_null")
-    if any(
-        row.get(name) is not None and row[name] not in allowed for name, allowed in _ALLOWED.items()
-    ):
-        raise Refused("check")
+    for name, allowed in _ALLOWED.items():
+        if row.get(name) is not None and row[name] not in allowed:
+            raise Refused("check")
     if table == "products" and row["original_price"] <= row["import_price"]:
         raise Refused("check")
 
@@ -140,200 +137,7 @@ def linked_accounts(customers: list[dict]) -> list[tuple]:
     for row in customers:
         for contact in (("phone", row["phone"]), ("account", row["bank_account"])):
             if contact[1] and contact != ("phone", "0000000000"):
-                merged = (
-                    groups[row["customerid"]]
-                    | groups[holders.setdefault(contact, row["customerid"])]
-                )
+                first_holder = holders.setdefault(contact, row["customerid"])
+                merged = groups[row["customerid"]] | groups[first_holder]
                 groups |= dict.fromkeys(merged, merged)
     return sorted((member, min(group), len(group)) for member, group in groups.items())
-
-
-class SerialShop:
-    """A shop that takes one write after another and keeps every rule."""
-
-    def __init__(self, data: dict) -> None:
-        self.data = data
-        self.rows = {name: {} for name in TABLES}
-        for table in TABLES:
-            for row in data[table]:
-                try:
-                    self.write(table, None, row)
-                except Refused:
-                    pass
-        for order in self.rows["orders"].values():
-            if order["order_status"] == "delivered":
-                self.add("customers", order["customerid"], total_paid=order["order_price"])
-
-    def run(self) -> list[tuple]:
-        """Apply all four logs, and return the source, id and outcome of every write."""
-        transactions = defaultdict(list)
-        last_id = {
-            name: max(self.rows[name], default=(0,))[0]
-            for name, t in TABLES.items()
-            if t.generated_id
-        }
-        for row in in_order(self.data["changes"], "seq"):
-            transactions["shop_changes", row["seq"], ""].append(row)
-            if row["table_name"] == "orders" and (images := self.images(row)) and images[1]:
-                last_id["orders"] = max(last_id["orders"], images[1]["orderid"])
-        for row in in_order(self.data["inserts"], "row_id"):
-            table = row["table_name"]
-            if table in last_id:
-                last_id[table] += 1
-            transactions["shop_inserts", row["statement_id"], table].append(
-                row | {"new_id": last_id.get(table)}
-            )
-        for row in in_order(self.data["submissions"], "submission_id"):
-            transactions["review_submissions", row["submission_id"], ""].append(row)
-        for row in in_order(self.data["passwords"], "request_id"):
-            transactions["password_requests", row["request_id"], ""].append(row)
-
-        outcomes = []
-        for name in sorted(
-            transactions, key=lambda name: (max(r["ts"] for r in transactions[name]), name)
-        ):
-            source, rows = name[0], transactions[name]
-            before = (
-                {table: dict(stored) for table, stored in self.rows.items()}
-                if len(rows) > 1
-                else self.rows
-            )
-            results = [self.attempt(source, row) for row in rows]
-            if not set(results) <= {"applied", "unverified"}:
-                self.rows = before
-                results = ["rolled_back" if result == "applied" else result for result in results]
-            outcomes += [
-                (source, row.get("row_id", name[1]), result) for row, result in zip(rows, results)
-            ]
-        return sorted(outcomes)
-
-    def attempt(self, source: str, row: dict) -> str:
-        try:
-            getattr(self, f"from_{source}")(row)
-        except Refused as refusal:
-            return str(refusal)
-        return "applied"
-
-    def from_shop_inserts(self, row: dict) -> None:
-        if row["table_name"] not in TABLES:
-            raise Refused("malformed")
-        table = TABLES[row["table_name"]]
-        own_id = {table.generated_id: row["new_id"]} if table.generated_id else {}
-        self.write(table.name, None, sent_values(row) | own_id)
-
-    def from_shop_changes(self, row: dict) -> None:
-        if not (images := self.images(row)):
-            raise Refused("malformed")
-        old, new = images
-        self.write(row["table_name"], old and key_of(row["table_name"], old), new)
-
-    def from_review_submissions(self, row: dict) -> None:
-        values = {
-            name: row[name]
-            for name in ("customerid", "productid", "rate", "comments", "media1", "media2")
-        }
-        if row["op"] == "INSERT":
-            self.write("feedback", None, values | {"feedback_date": row["ts"].date()})
-        elif row["op"] == "UPDATE":
-            self.write("feedback", key_of("feedback", values), values)
-        else:
-            raise Refused("malformed")
-
-    def from_password_requests(self, row: dict) -> None:
-        accounts = [c for c in self.rows["customers"].values() if c["username"] == row["username"]]
-        if (outcome := change_password(accounts[0] if accounts else None, row)) != "updated":
-            raise Refused(outcome)
-
-    @staticmethod
-    def images(row: dict) -> tuple[dict | None, dict | None] | None:
-        """The old and new image of a change, or None if it is malformed."""
-        image = IMAGES.get(row["table_name"])
-        if not image or row["op"] not in image.ops:
-            return None
-        old, new = (
-            None
-            if row["op"] == absent_in
-            else {
-                c: row.get(f"{side}_{c}", (row[f"{side}_row"] or {}).get(c)) for c in image.columns
-            }
-            for side, absent_in in (("old", "INSERT"), ("new", "DELETE"))
-        )
-        if any(side[c] is None for side in (old, new) if side for c in (*image.key, *image.needed)):
-            return None
-        if image.fixed_key and old and new and any(old[c] != new[c] for c in image.key):
-            return None
-        return old, new
-
-    def write(self, table: str, old_key: tuple | None, values: dict | None) -> None:
-        """Insert, update or delete one row."""
-        stored = self.rows[table]
-        if values:
-            values = typed(table, values)
-            if table == "feedback":
-                values["purchased_date"] = self.first_purchase(values)
-            check(table, values)
-        if old_key and old_key not in stored:
-            raise Refused("missing_row")
-        old = stored.get(old_key)
-        new = values and (old | values if old else self.with_first_figures(table, values))
-        if new:
-            if key_of(table, new) in stored and key_of(table, new) != old_key:
-                raise Refused("duplicate")
-            if table == "customers" and any(
-                c["username"] == new["username"] for c in stored.values()
-            ):
-                raise Refused("duplicate")
-            for field in TABLES[table].foreign_keys:
-                if new[field.name] is not None and (new[field.name],) not in self.rows[
-                    field.parent
-                ]:
-                    raise Refused("foreign_key")
-        elif table == "orders" and any(key[0] == old_key[0] for key in self.rows["orderlines"]):
-            raise Refused("restricted")
-
-        stored.pop(old_key, None)
-        if new:
-            stored[key_of(table, new)] = new
-        self.after_write(table, old, new)
-
-    def after_write(self, table: str, old: dict | None, new: dict | None) -> None:
-        if table == "products":
-            new["product_price"] = int(Decimal(new["original_price"]) // 100) * (
-                100 - new["discount"]
-            )
-        if table == "orders" and old and new and new["order_status"] == "delivered" != old[
-            "order_status"
-        ]:
-            self.add("customers", old["customerid"], total_paid=new["order_price"])
-        for sign, row in ((-1, old), (1, new)):
-            if row and table == "cartlines":
-                self.add("customers", row["customerid"], cart_count=sign)
-            if row and table == "orderlines":
-                units = sign * row["quantity"]
-                price = self.rows["products"][row["productid"],]["product_price"]
-                self.add("products", row["productid"], total_sale=units, stock=-units)
-                self.add("orders", row["orderid"], order_price=units * price, order_count=sign)
-
-    def add(self, table: str, row_id: int | None, **amounts: int) -> None:
-        if row := self.rows[table].get((row_id,)):
-            moved = {name: row[name] + by for name, by in amounts.items() if row[name] is not None}
-            self.rows[table][row_id,] = row | moved
-
-    @staticmethod
-    def with_first_figures(table: str, values: dict) -> dict:
-        row = values | {field.name: 0 for field in TABLES[table].derived if field.default}
-        if table == "products":
-            row["opening_stock"] = row["stock"] = values.get("opening_stock", values.get("stock"))
-        return row
-
-    def first_purchase(self, review: dict) -> date:
-        dates = [
-            order["order_date"]
-            for order in self.rows["orders"].values()
-            if order["customerid"] is not None
-            and (order["customerid"], order["order_status"]) == (review["customerid"], "delivered")
-            and (order["orderid"], review["productid"]) in self.rows["orderlines"]
-        ]
-        if not dates:
-            raise Refused("unverified")
-        return min(dates)

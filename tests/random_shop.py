@@ -44,6 +44,7 @@ STATUSES = [*ORDER_STATUSES, *["delivered"] * 4, None, "Delivered"]
 PASSWORDS = ["token-a", "token-b", "token-c", "", "p" * 50, "p" * 50 + "  ", "p" * 51, None]
 COMMENTS = [None, "", "  ", "Good", "NOT good\nat all", "c" * 200 + "  ", "c" * 201]
 MEDIA = [None, None, None, "image", "video", "image", "video", "gif"]
+GARBLINGS = [{"op": "update"}, {"table_name": "Orders"}, {"new_row": None}, {"old_productid": None}]
 
 ODD_NUMBERS = [
     "", " 07 ", "+3", "-1", "0", "1.5", "\t2", "２", "1e1", "32768", "2147483648", "9" * 20, None
@@ -149,22 +150,14 @@ class _Maker:
         stored = self.pick(state[table])
         if table == "orders":
             fresh = self.an_order(self.ids()["orderid"])
+        elif table == "products":
+            fresh = self.a_product(self.ids()["productid"])
         else:
-            fresh = (
-                self.a_product(self.ids()["productid"])
-                if table == "products"
-                else self.a_line(table)
-            )
+            fresh = self.a_line(table)
         likely = {"orders": ["order_status"] * 9, "products": ["discount", "original_price"] * 5}
         column = self.pick([*fresh, *likely.get(table, [])])
-        old, new = self.pick(
-            [
-                (None, fresh),
-                (None, fresh),
-                (stored, None),
-                *[(stored, stored | {column: fresh[column]})] * 4,
-            ]
-        )
+        edited = stored | {column: fresh[column]}
+        old, new = self.pick([(None, fresh)] * 2 + [(stored, None)] + [(stored, edited)] * 4)
         if new:
             state[table].append(new)
 
@@ -172,14 +165,7 @@ class _Maker:
         row["op"] = "UPDATE" if old and new else "INSERT" if new else "DELETE"
         row["ts"] = making.minute(10 * (seq + self.random.randint(-12, 12)))
         if self.chance(0.08):
-            row |= self.pick(
-                [
-                    {"op": "update"},
-                    {"table_name": "Orders"},
-                    {"new_row": None},
-                    {"old_productid": None},
-                ]
-            )
+            row |= self.pick(GARBLINGS)
         return row
 
     def a_cell(self, field: Field) -> str | None:
@@ -206,9 +192,8 @@ class _Maker:
                 if not f.parent and self.chance(0.97 if f.required and not f.default else 0.6)
             ]
             row_id = 3 * (statement_id ^ 5) + place
-            row = making.insert(
-                row_id, table.name, statement_id, **ids, **{f.name: self.a_cell(f) for f in named}
-            )
+            cells = {field.name: self.a_cell(field) for field in named}
+            row = making.insert(row_id, table.name, statement_id, **ids, **cells)
             extras = [
                 None,
                 {"col": None, "val": "1"},
@@ -216,11 +201,9 @@ class _Maker:
                 {"col": "Rate", "val": "9"},
             ]
             row["cells"] = None if self.chance(0.02) else [*row["cells"], self.pick(extras)]
-            rows.append(
-                row
-                | {"ts": making.minute(20 * statement_id)}
-                | ({"table_name": "carts"} if self.chance(0.02) else {})
-            )
+            if self.chance(0.02):
+                row["table_name"] = "carts"
+            rows.append(row | {"ts": making.minute(20 * statement_id)})
         return rows
 
     def as_arrived(self, rows: list[dict]) -> list[dict]:
@@ -246,11 +229,10 @@ class _Maker:
         shop["feedback"] = keyed("feedback", [self.a_review(pairs) for _ in range(80)])
 
         state = {name: list(rows) for name, rows in shop.items()}
+        ops = ["INSERT"] * 6 + ["UPDATE"] * 4 + ["insert"]
+        gaps = [{}] * 12 + [{"customerid": None}, {"rate": None}]
         submissions = [
-            making.submission(
-                n, self.pick(["INSERT"] * 6 + ["UPDATE"] * 4 + ["insert"]), self.a_review(pairs)
-            )
-            | self.pick([{}] * 12 + [{"customerid": None}, {"rate": None}])
+            making.submission(n, self.pick(ops), self.a_review(pairs)) | self.pick(gaps)
             for n in range(0, 4000, 20)
         ]
         arguments = [

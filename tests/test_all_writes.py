@@ -8,7 +8,7 @@ import pytest
 
 from tests.comparing import in_order, rows_of
 from tests.making import read_tables
-from tests.one_by_one import SerialShop
+from tests.serial_shop import SerialShop
 from tillhouse import Store, jobs
 from tillhouse.schema import TABLES
 

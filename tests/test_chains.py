@@ -2,15 +2,12 @@
 
 from __future__ import annotations
 
-from random import Random
-
 import pytest
 
 from tests import one_by_one
 from tests.comparing import rows_of
-from tests.making import customer, frame, password_request, read_tables, write_tables
+from tests.making import customer, password_request, read_tables, write_tables
 from tillhouse import Store, jobs
-from tillhouse.operators.conflicts import losing_claimants
 
 on_odd_and_sample_tables = pytest.mark.parametrize("tables", ["odd", "sf0.01"])
 
@@ -62,27 +59,3 @@ def test_statements_equal_running_them_in_turn(spark, side_by_side, folder_of, t
         assert store.read("orderlines_quarantine").count() == failed_rows
 
     side_by_side(case)
-
-
-@pytest.mark.parametrize("shape", ["one long chain", "huge claimants among small ones"])
-def test_claims_are_settled_across_ranges(spark, settings, as_if_large, shape):
-    settings({"spark.sql.shuffle.partitions": "4"})
-    random = Random(3)
-    if shape == "one long chain":
-        wishes = [{n, n + 1} for n in range(1001)]
-    else:
-        sizes = [2] * 30 + [150, 150] + [2] * 30
-        wishes = [
-            set(random.sample(range(40 if n < 30 else 200), size)) for n, size in enumerate(sizes)
-        ]
-        wishes[31] -= set(range(40))
-    taken, losers = set(), []
-    for claimant, keys in enumerate(wishes):
-        if taken & keys:
-            losers.append((claimant,))
-        else:
-            taken |= keys
-
-    rows = [(claimant, key) for claimant, keys in enumerate(wishes) for key in keys]
-    claims = frame(spark, "who BIGINT, seat BIGINT", rows)
-    assert rows_of(losing_claimants(claims, "who", ["seat"])) == losers

@@ -1,0 +1,68 @@
+"""Peeling and walking ranges must equal running the transactions one after another."""
+
+from __future__ import annotations
+
+from collections import Counter
+from random import Random
+
+import pytest
+
+from tests.comparing import rows_of
+from tests.making import frame
+from tillhouse.operators import serial
+from tillhouse.operators.serial import ABSENT, CHILDLESS, PRESENT
+
+
+@pytest.fixture(autouse=True)
+def short_ranges(monkeypatch) -> None:
+    monkeypatch.setattr(serial, "STEPS_PER_RANGE", 300)
+
+
+def test_one_unbroken_chain_of_claims(spark):
+    claims = [(claimant, claimant + seat) for claimant in range(401) for seat in (0, 1)]
+    losers = serial.losing_claimants(
+        frame(spark, "who BIGINT, seat BIGINT", claims), "who", ["seat"]
+    )
+    assert rows_of(losers) == [(claimant,) for claimant in range(1, 401, 2)]
+
+
+def test_a_claimant_that_spans_ranges_loses_all_keys_for_one(spark):
+    wishes = [[0], range(400), range(1, 400), [399]]
+    claims = [(claimant, seat) for claimant, seats in enumerate(wishes) for seat in seats]
+    losers = serial.losing_claimants(
+        frame(spark, "who BIGINT, seat BIGINT", claims), "who", ["seat"]
+    )
+    assert rows_of(losers) == [(1,), (3,)]
+
+
+def test_entangled_transactions_around_a_hot_subject(spark):
+    random = Random(6)
+    kinds = [
+        (PRESENT, False, -1),
+        (ABSENT, True, 1),
+        (ABSENT, True, 1),
+        (CHILDLESS, None, None),
+        (None, None, -1),
+    ]
+    steps = [(None, str(subject), None, True, 2) for subject in range(0, 90, 2)]
+    present, children = {step[1] for step in steps}, Counter({step[1]: 2 for step in steps})
+    expected = []
+    for turn in range(-50, 450):
+        subjects = sorted({random.choice(["0", str(random.randrange(90))]) for _ in range(2)})
+        transaction = [(turn, subject, *random.choice(kinds)) for subject in subjects]
+        unmet = [
+            (turn, subject)
+            for _, subject, needs, _, _ in transaction
+            if needs == (ABSENT if subject in present else PRESENT)
+            or (needs == CHILDLESS and children[subject] > 0)
+        ]
+        steps, expected = steps + transaction, expected + unmet
+        for _, subject, _, makes_present, adds in [] if unmet else transaction:
+            if makes_present is not None:
+                (present.add if makes_present else present.discard)(subject)
+            children[subject] += adds or 0
+
+    columns = (
+        "turn BIGINT, subject STRING, needs STRING, makes_present BOOLEAN, adds_children BIGINT"
+    )
+    assert rows_of(serial.unmet_needs(frame(spark, columns, steps)), "turn", "subject") == expected

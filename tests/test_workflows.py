@@ -9,7 +9,7 @@ import pytest
 
 from tests.comparing import assert_matches_sql, in_order, rows_of
 from tests.making import add_file, category, change, line, read_tables, write_tables
-from tests.one_by_one import SerialShop
+from tests.serial_shop import SerialShop
 from tillhouse import Shop, Store, jobs
 from tillhouse.incremental.replay import LateChange
 from tillhouse.schema import TABLES

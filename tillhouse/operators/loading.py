@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints, derive
-from tillhouse.operators.conflicts import losing_claimants
 from tillhouse.operators.constraints import DUPLICATE, UNVERIFIED, refusing, refusing_matches, sent
 from tillhouse.operators.inserts import with_defaults
 from tillhouse.operators.joins import narrowing, splittable, stacked, with_match
 from tillhouse.operators.ordered import numbered
+from tillhouse.operators.serial import losing_claimants
 from tillhouse.schema import FEEDBACK, PRODUCTS, Table
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize
@@ -95,7 +95,8 @@ def judge_statements(shop: Shop, table: Table, batch: DataFrame) -> DataFrame:
 
     unsound = splittable(verdicts.where("outcome IS NOT NULL").select(statement).distinct())
     claims = materialize(verdicts.select(statement, *key).join(unsound, statement, "left_anti"))
-    granted = claims.join(losing_claimants(claims, statement, key), statement, "left_anti")
+    outbid = splittable(losing_claimants(claims, statement, key))
+    granted = claims.join(outbid, statement, "left_anti")
 
     holder = F.col("_holder")
     held = verdicts.join(granted.withColumnRenamed(statement, "_holder"), key, "left")

@@ -1,0 +1,183 @@
+"""Find out which transactions would fail if they ran one after another, without running them so.
+
+A transaction is a set of steps with the same `turn`; steps with a null turn set up the opening
+state. Each step is about a `subject`, a text that names a row or a unique value. It may have a need
+(`needs`), and it may have effects (`makes_present`, true or false, and `adds_children`). One unmet
+need undoes all effects of its transaction. A transaction must not depend on its own effects.
+
+A verdict can hang on a chain of earlier verdicts of any length, which no fixed number of joins
+resolves. So the bulk, whose verdicts are certain, is peeled off first. What remains is cut into
+ranges of turns, each of which one task walks through in order.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Sequence
+from itertools import groupby
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillhouse.operators.constraints import repeated_keys
+from tillhouse.operators.joins import splittable, stacked, with_match
+from tillhouse.operators.ordered import previous, total, with_running
+from tillhouse.sources.scratch import materialize
+
+# What a step can need of its subject.
+PRESENT = "present"
+ABSENT = "absent"
+CHILDLESS = "childless"
+
+# About this many steps are walked by one task, however many there are and however they are skewed.
+STEPS_PER_RANGE = 250_000
+
+# Peeling goes on for as long as a pass leaves less than this share of the steps.
+_WORTH_PEELING = 0.75
+
+_EFFECTS = ("makes_present", "adds_children")
+
+
+def unmet_needs(steps: DataFrame) -> DataFrame:
+    """The steps whose need is unmet at their turn."""
+    unmet, size = [], math.inf
+    while True:
+        refuted, steps = _peeled(steps)
+        unmet.append(refuted)
+        before, size = size, steps.count()
+        if size <= STEPS_PER_RANGE or size > before * _WORTH_PEELING:
+            return stacked([*unmet, _walked(steps, size)])
+
+
+def losing_claimants(claims: DataFrame, claimant: str, key: Sequence[str]) -> DataFrame:
+    """The claimants who get nothing when each, in ascending order, takes all its keys or none.
+
+    Only a contested key can make anyone lose, which leaves little enough to walk without peeling.
+
+    Args:
+        claims: distinct rows of a 64-bit `claimant` and `key`, without nulls.
+    """
+    steps = materialize(
+        claims.join(splittable(repeated_keys(claims, key)), list(key), "left_semi").select(
+            F.col(claimant).alias("turn"),
+            F.to_json(F.struct(*key)).alias("subject"),
+            F.lit(ABSENT).alias("needs"),
+            F.lit(True).alias("makes_present"),
+            F.lit(0).alias("adds_children"),
+        )
+    )
+    return _walked(steps, steps.count()).select(F.col("turn").alias(claimant)).distinct()
+
+
+def _peeled(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The needs that are certainly unmet, and the steps that the uncertain ones hang on.
+
+    A need is certain if it comes out the same whichever of the undecided transactions succeed.
+    """
+    undecided = steps.dropna(subset="needs").select("turn").distinct()
+    sure, makes, adds = ~F.col("_undecided"), F.col("makes_present"), F.col("adds_children")
+    bounded = with_running(
+        with_match(steps, splittable(undecided), "_undecided"),
+        ["subject"],
+        ["turn"],
+        can_be=previous(F.when(sure | makes, makes)),
+        must_be=previous(F.when(sure | ~makes, makes)),
+        most=total(F.when(sure | (adds > 0), adds)),
+        fewest=total(F.when(sure | (adds < 0), adds)),
+    )
+    is_present = "CASE WHEN must_be THEN true WHEN can_be IS NOT TRUE THEN false END"
+    has_children = "CASE WHEN fewest > 0 THEN true WHEN (most > 0) IS NOT TRUE THEN false END"
+    is_met = f"""CASE needs
+        WHEN '{PRESENT}' THEN {is_present}
+        WHEN '{ABSENT}' THEN NOT {is_present}
+        WHEN '{CHILDLESS}' THEN NOT {has_children}
+    END"""
+    judged = materialize(bounded.selectExpr(*steps.columns, f"{is_met} AS _met"))
+
+    refuted = judged.where("NOT _met").drop("_met")
+    open_need = F.when(F.col("_met").isNull(), F.col("needs"))
+    open_subjects = judged.where(open_need.isNotNull()).select("subject").distinct()
+    relevant = judged.join(splittable(open_subjects), "subject", "left_semi")
+    rest = (
+        with_match(relevant, splittable(refuted.select("turn").distinct()), "_failed")
+        .withColumns({name: F.when(~F.col("_failed"), F.col(name)) for name in _EFFECTS})
+        .withColumn("needs", open_need)
+        .dropna(how="all", subset=["needs", *_EFFECTS])
+    )
+    return refuted, materialize(rest.select(steps.columns))
+
+
+def _walked(steps: DataFrame, size: int) -> DataFrame:
+    """The unmet needs among `size` steps, found by walking all ranges at once until none changes.
+
+    A range starts from the state that the last pass's verdicts imply. The first range is right at
+    once and the others follow in turn at the latest, so even one unbroken chain takes a number of
+    passes that grows with the ranges, not with its length.
+    """
+    ranges = math.ceil(size / STEPS_PER_RANGE)
+    if not ranges:
+        return steps
+    marks = {"_range": F.spark_partition_id(), "_step": F.monotonically_increasing_id()}
+    ranged = materialize(steps.repartitionByRange(ranges, "turn", "subject").withColumns(marks))
+
+    unmet = ranged.where(F.lit(False))
+    while True:
+        walks = _with_surroundings(ranged, unmet).groupBy("_range")
+        found = walks.applyInArrow(_range_walker(), "_step BIGINT")
+        earlier, unmet = unmet, materialize(ranged.join(found, "_step", "left_semi"))
+        overturned = stacked([earlier, unmet]).groupBy("_step").count().where("count = 1")
+        if ranges == 1 or overturned.isEmpty():
+            return unmet.select(steps.columns)
+
+
+def _with_surroundings(ranged: DataFrame, unmet: DataFrame) -> DataFrame:
+    """What a walk needs of each step, and of the other ranges if just these needs are unmet."""
+    failed = unmet.groupBy("turn").agg(F.min("_range").alias("_from"), F.max("_range").alias("_to"))
+    marked = ranged.join(splittable(failed), "turn", "left")
+
+    makes, adds = (F.when(F.col("_from").isNull(), F.col(name)) for name in _EFFECTS)
+    before = (
+        Window.partitionBy("subject").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    entering = (
+        marked.groupBy("subject", "_range")
+        .agg(
+            F.max_by(makes, F.when(makes.isNotNull(), F.struct("turn"))).alias("left_present"),
+            F.sum(adds).alias("added"),
+        )
+        .withColumn("was_present", F.last("left_present", ignorenulls=True).over(before))
+        .withColumn("had_children", F.sum("added").over(before))
+    )
+    return marked.join(entering, ["subject", "_range"]).selectExpr(
+        *("_range", "_step", "turn", "subject", "needs", *_EFFECTS, "was_present", "had_children"),
+        "_from < _range OR _to > _range AS fails_elsewhere",
+    )
+
+
+def _range_walker() -> Callable[[pa.Table], pa.Table]:
+    """The walk over one range. As a closure it travels by value, so executors need no package."""
+
+    def walk(table):
+        present, children, unmet = {}, {}, []
+        in_turn = sorted(
+            table.to_pylist(), key=lambda step: (step["turn"] is not None, step["turn"])
+        )
+        for _, grouped in groupby(in_turn, key=lambda step: step["turn"]):
+            steps, unmet_before = list(grouped), len(unmet)
+            for step in steps:
+                is_there = present.setdefault(step["subject"], step["was_present"])
+                count = children.setdefault(step["subject"], step["had_children"] or 0)
+                if {
+                    PRESENT: not is_there, ABSENT: is_there, CHILDLESS: count > 0
+                }.get(step["needs"]):
+                    unmet.append(step["_step"])
+            if len(unmet) > unmet_before or steps[0]["fails_elsewhere"]:
+                continue
+            for step in steps:
+                if step["makes_present"] is not None:
+                    present[step["subject"]] = step["makes_present"]
+                children[step["subject"]] += step["adds_children"] or 0
+        return pa.table({"_step": pa.array(unmet, pa.int64())})
+
+    return walk

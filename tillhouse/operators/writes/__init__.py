@@ -5,6 +5,6 @@ replaces as `old_<id>`, and its new values in columns named as in the tables. `t
 its transaction, which is an insert statement or any other write by itself. `outcome` and `rule` are
 null unless the write is refused.
 
-`timeline` brings the logs into this form, `verdicts` decides on each write with the help of `steps`
-and `serial`, and `effects` builds the tables that result.
+`timeline` brings the logs into this form, `verdicts` decides on each write from its `steps`, and
+`effects` builds the tables that result.
 """

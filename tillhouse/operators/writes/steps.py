@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.constraints import DUPLICATE, FOREIGN_KEY, MISSING_ROW, RESTRICTED
 from tillhouse.operators.joins import stacked
-from tillhouse.operators.writes.serial import ABSENT, CHILDLESS, PRESENT
+from tillhouse.operators.serial import ABSENT, CHILDLESS, PRESENT
 from tillhouse.operators.writes.timeline import WRITE
 from tillhouse.schema import CUSTOMERS, FEEDBACK, ORDERLINES, ORDERS, Table
 from tillhouse.shop import Shop
@@ -30,14 +30,17 @@ class _Step:
 
     when: str
     subject: str
-    needs: str = ""
-    refusal: str = ""
-    about: str = ""
+    needs: str | None = None
+    refusal: str | None = None
+    about: str | None = None
     makes_present: str = "NULL"
     adds_children: int | None = None
 
     def sql(self) -> str:
-        labels = [f"'{getattr(self, name)}' AS {name}" for name in ("needs", "refusal", "about")]
+        texts = {"needs": self.needs, "refusal": self.refusal, "about": self.about}
+        labels = [
+            f"string({repr(text) if text else 'NULL'}) AS {name}" for name, text in texts.items()
+        ]
         return f"""IF({self.when}, struct(
             {self.subject} AS subject,
             {", ".join(labels)},

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators import constraints, purchases
 from tillhouse.operators.joins import splittable, stacked, with_match
 from tillhouse.operators.loading import ROLLED_BACK
+from tillhouse.operators.serial import ABSENT, unmet_needs
 from tillhouse.operators.writes.effects import signed_writes
-from tillhouse.operators.writes.serial import ABSENT, unmet_needs
 from tillhouse.operators.writes.steps import opening_steps, steps_of
 from tillhouse.operators.writes.timeline import MALFORMED, WRITE
 from tillhouse.schema import (
