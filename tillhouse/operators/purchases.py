@@ -18,7 +18,6 @@ PAIR = ["customerid", "productid"]
 LINE = ["orderid", "productid"]
 
 _BEGINNING = -(2**63)
-_AFTER_ANY_DATE = "DATE '+99999-12-31'"
 
 
 def as_opening(rows: DataFrame) -> DataFrame:
@@ -55,24 +54,20 @@ def with_purchase_as_of(
         .groupBy(*PAIR, F.col("settles").alias("at"))
         .agg(F.min("final_date").alias("final_date"))
     )
-    timeline = stacked([reviews, settled])
-    in_time = ["at", id_column]
-    judged = materialize(
-        with_running(timeline, PAIR, in_time, settled_date=lowest(F.col("final_date")))
-        .dropna(subset=id_column)
-        .drop("final_date")
+    unsettled = candidates.where("opens < settles").withColumn("at", F.col("opens"))
+    timeline = stacked([reviews, settled, unsettled.drop("final_date")])
+    settled_first = ["at", id_column, "orderid"]
+    scanned = materialize(
+        with_running(timeline, PAIR, settled_first, settled_date=lowest(F.col("final_date")))
     )
 
-    to_beat = F.coalesce("settled_date", F.expr(_AFTER_ANY_DATE))
-    weakest = judged.groupBy(PAIR).agg(F.max(to_beat).alias("weakest"))
-    contenders = (
-        candidates.where("opens < settles")
-        .join(splittable(weakest), PAIR)
-        .where("earliest_date < weakest")
-    )
+    could_be_earlier = "settled_date IS NULL OR earliest_date < settled_date"
+    judged = scanned.dropna(subset=id_column).select(*reviews.columns, "settled_date")
+    contenders = scanned.dropna(subset="orderid").where(could_be_earlier)
     probes = (
-        judged.join(splittable(contenders), PAIR)
-        .where(F.expr("at >= opens AND at < settles") & (F.col("earliest_date") < to_beat))
+        judged.join(contenders.select(*PAIR, "orderid", "earliest_date", "opens", "settles"), PAIR)
+        .where("at >= opens AND at < settles")
+        .where(could_be_earlier)
         .select(F.col(id_column).alias("probe"), F.col("customerid").alias("author"), *LINE, "at")
     )
     found = _probed_dates(materialize(probes), orders, lines).withColumnRenamed("probe", id_column)
