@@ -35,7 +35,8 @@ def test_staged_writes_are_private_and_an_open_reader_keeps_its_version(spark, t
     reader = Store(spark, tmp_path)
     writer.commit()
     assert rows_of(reader.read("a")) == [(0,)]
-    assert rows_of(Store(spark, tmp_path).read("a")) == [(0,), (1,)]
+    reader.refresh()
+    assert rows_of(reader.read("a")) == [(0,), (1,)]
 
 
 def test_a_second_writer_and_another_kind_of_job_are_refused(spark, tmp_path):

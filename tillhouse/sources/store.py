@@ -122,13 +122,8 @@ class Store:
     def __init__(self, spark: SparkSession, root: str, owner: str | None = None) -> None:
         self.spark = spark
         self.root = str(root)
-        manifest = self._newest_manifest()
-        self.version: int = manifest.get("version", 0)
-        self.notes: dict = manifest.get("notes", {})
-        self.owner = manifest.get("owner", owner)
-        self._entries = {
-            name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()
-        }
+        self.owner = owner
+        self.refresh()
         if owner and owner != self.owner:
             raise ValueError(f"{root} holds the output of '{self.owner}', not of '{owner}'")
 
@@ -167,6 +162,15 @@ class Store:
             rows = untouched.union(current.drop(DELETED))
         return rows.where(F.col(entry.monthly_by).between(*between)) if between else rows
 
+    def refresh(self) -> None:
+        """Move to the newest published version, forgetting whatever is staged."""
+        manifest = self._newest_manifest()
+        self.version: int = manifest.get("version", 0)
+        self.notes: dict = manifest.get("notes", {})
+        self.owner = manifest.get("owner", self.owner)
+        tables = manifest.get("tables", {})
+        self._entries = {name: _Entry(**entry) for name, entry in tables.items()}
+
     def clear(self) -> None:
         """Start the next version from nothing, so that it holds only what is written after this."""
         self._entries, self.notes = {}, {}

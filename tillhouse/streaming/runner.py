@@ -71,6 +71,7 @@ def start(
         reduce: a streaming aggregate that resent rows do not alter, which makes ids needless.
     """
     store, spark = maintainer.store, maintainer.store.spark
+    store.refresh()
     ids = [log.id for log in maintainer.logs]
     arriving = maintainer.relevant(
         stacked(stream_log(spark, data_dir, log, files_per_batch) for log in maintainer.logs)
