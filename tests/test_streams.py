@@ -72,7 +72,7 @@ def test_a_crash_neither_loses_nor_doubles_a_row(
 
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     data = write_tables(tmp_path / "data", products=[product(1)])
-    stock = Stock.attached(spark, data, tmp_path / "out", "live stock")
+    stock = Stock.attached(spark, data, tmp_path / "out")
     query = runner.start(stock, data, every="200 milliseconds")
     try:
         for seq in (1, 2):

@@ -8,10 +8,19 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.comparing import assert_matches_sql, in_order, rows_of
-from tests.making import add_file, category, change, line, read_tables, write_tables
+from tests.making import (
+    add_file,
+    category,
+    change,
+    customer,
+    line,
+    order,
+    product,
+    read_tables,
+    write_tables,
+)
 from tests.serial_shop import SerialShop
 from tillhouse import Shop, Store, jobs
-from tillhouse.incremental.replay import LateChange
 from tillhouse.schema import TABLES
 from tillhouse.sources import files
 
@@ -47,14 +56,16 @@ def test_a_build_replaces_the_earlier_shop_only_when_complete(spark, tmp_path, o
         assert rows_of(store.read(name), *columns) == expected, name
 
 
-def test_a_replay_in_two_parts_with_a_stop_between(spark, tmp_path, odd_dir, stopped):
-    jobs.replay_change_log(spark, odd_dir, tmp_path, up_to=170)
-    stopped(jobs.replay_change_log, spark, odd_dir, tmp_path)
+def test_a_replay_with_late_changes_and_a_stop(spark, tmp_path, odd_dir, stopped):
+    tables, shop = read_tables(odd_dir), tmp_path / "shop"
+    some_missing = write_tables(tmp_path / "data", **tables | {"changes": tables["changes"][::2]})
+    jobs.replay_change_log(spark, some_missing, shop, up_to=300)
+    stopped(jobs.replay_change_log, spark, odd_dir, shop)
     assert_matches_sql(
-        jobs.replay_change_log(spark, odd_dir, tmp_path), jobs.replay_change_log, odd_dir
+        jobs.replay_change_log(spark, odd_dir, shop), jobs.replay_change_log, odd_dir
     )
 
-    store = Store(spark, tmp_path)
+    store = Store(spark, shop)
     orders = store.read("orders").drop("order_date", "payment_method")
     assert_matches_sql(orders, jobs.stream_change_log, odd_dir)
     products = store.read("products")
@@ -73,12 +84,20 @@ def test_a_replay_in_two_parts_with_a_stop_between(spark, tmp_path, odd_dir, sto
     assert rows_of(store.read("malformed_changes"), "seq") == rows_of(garbled, "seq")
 
 
-def test_a_replay_refuses_a_change_from_the_past(spark, tmp_path):
-    data = write_tables(tmp_path / "data", changes=[change(5, "orderlines", new=line(1, 1))])
-    jobs.replay_change_log(spark, data, tmp_path / "shop")
-    add_file(data, "changes", [change(4, "orderlines", new=line(1, 2))])
-    with pytest.raises(LateChange, match="change 4"):
-        jobs.replay_change_log(spark, data, tmp_path / "shop")
+def test_a_stream_takes_over_from_a_replay_and_revises_a_credit(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        products=[product(1)],
+        customers=[customer(1)],
+        orders=[order(1, status=None)],
+        changes=[
+            change(2, "orderlines", new=line(1, 1)),
+            change(3, "orders", order(1, status=None), order(1)),
+        ],
+    )
+    assert rows_of(jobs.replay_change_log(spark, data, tmp_path / "shop")) == [(1, 1000, 0)]
+    add_file(data, "changes", [change(1, "products", product(1), product(1, discount=30))])
+    assert rows_of(jobs.stream_shop(spark, data, tmp_path / "shop")) == [(1, 700, 0)]
 
 
 def test_fulfilment_publishes_consistent_tables_and_credits_once(spark, tmp_path, odd_dir):

@@ -35,9 +35,10 @@ class Maintainer(ABC):
         self.store = store
 
     @classmethod
-    def attached(cls, spark: SparkSession, data_dir: str, out_dir: str | None, owner: str) -> Self:
+    def attached(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> Self:
         """A maintainer of the store in `out_dir` that starts from the shop in `data_dir`."""
-        return cls(Shop.open(spark, data_dir), Store.for_job(spark, out_dir, owner))
+        store = Store.for_job(spark, out_dir, cls.owner or cls.__name__)
+        return cls(Shop.open(spark, data_dir), store)
 
     @property
     def ledger(self) -> str:
@@ -81,7 +82,7 @@ def apply_log(
         up_to: leave rows with a higher id for a later run.
     """
     (log,) = kind.logs
-    maintainer = kind.attached(spark, data_dir, out_dir, kind.owner or kind.__name__)
+    maintainer = kind.attached(spark, data_dir, out_dir)
     store, ledger = maintainer.store, maintainer.ledger
     rows = read_log(spark, data_dir, log)
     if up_to is not None:

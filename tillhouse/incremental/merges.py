@@ -8,23 +8,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
+from tillhouse.incremental.books import VersionBook
 from tillhouse.operators import changes, pricing
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.joins import splittable, stacked
 from tillhouse.operators.ordered import numbered
 from tillhouse.shop import laid_out
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
+from tillhouse.sources.store import Append, Replace, Upsert, Write
 
 OPENING_SEQ = -1
 
 
 class Merge(Maintainer):
-    """One shop table with its changes merged in, rewritten as a fresh snapshot by each batch.
-
-    `key_versions` has the last change of every key, deleted ones included, so that a late change
-    neither overrides a newer one nor revives a row.
-    """
+    """One shop table with its changes merged in, rewritten as a fresh snapshot by each batch."""
 
     table: ClassVar[str]
 
@@ -32,22 +29,15 @@ class Merge(Maintainer):
         return rows.where(F.col("table_name") == self.table)
 
     def opening(self) -> list[Write]:
-        columns = [f"{name} BIGINT" for name in (*IMAGES[self.table].key, "last_seq")]
-        return [Create("key_versions", ", ".join(columns))]
+        return list(VersionBook.TABLES)
 
     def update(self, rows: DataFrame) -> list[Write]:
-        key = list(IMAGES[self.table].key)
-        versions = self.store.read("key_versions").withColumnRenamed("last_seq", "stored_seq")
-        newer = materialize(
-            changes.last_writes(changes.feed_of(rows, self.table), self.table)
-            .join(versions, key, "left")
-            .where("stored_seq IS NULL OR last_seq > stored_seq")
-            .drop("stored_seq")
-        )
+        feeds = {self.table: changes.feed_of(rows, self.table)}
+        news, records = VersionBook(self.store).take_in(feeds)
         current = self.shop.overlaid(self.store).table(self.table)
         return [
-            laid_out(self.table, changes.overwritten(current, newer, self.table)),
-            Upsert("key_versions", newer.select(*key, "last_seq"), key),
+            laid_out(self.table, changes.overwritten(current, news[self.table], self.table)),
+            *records,
             Append("malformed_changes", rows.where(changes.is_malformed())),
         ]
 

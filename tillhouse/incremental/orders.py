@@ -6,137 +6,79 @@ it is deleted. So totals are also kept for ids that have no order at the moment.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes, derive, movements, pricing
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.incremental.books import PriceBook, VersionBook
+from tillhouse.operators import changes, derive, movements
+from tillhouse.parallel import together
 from tillhouse.schema import ORDERS
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.store import DELETED, Append, Create, Replace, Store, Upsert, Write
+from tillhouse.sources.store import DELETED, Append, Replace, Store, Upsert, Write
 
+HEADER = ("customerid", "order_date", "order_status", "payment_method")
 TOTALS = ("order_price", "order_count")
 
 
-class PriceBook:
-    """Values line changes at the price of their moment, in whatever order they arrive.
-
-    It stores every price and every line image it has valued. When a repricing arrives late, the
-    images that follow it are valued again and the difference goes to their orders.
-    """
-
-    def __init__(self, store: Store) -> None:
-        self.store = store
-
-    @staticmethod
-    def opening(shop: Shop) -> list[Write]:
-        prices = shop.products.selectExpr("productid", "bigint(NULL) AS seq", "product_price")
-        images = "seq BIGINT, sign BIGINT, orderid BIGINT, productid BIGINT, quantity INT"
-        return [Replace("prices", prices), Create("line_images", images)]
-
-    def take_in(self, log: DataFrame) -> tuple[DataFrame, list[Write]]:
-        """How new log rows move each order's totals, and the writes that remember those rows."""
-        stored_prices, stored_images = self.store.read("prices"), self.store.read("line_images")
-        new_images = changes.signed_rows(changes.feed_of(log, "orderlines")).drop("ts")
-        new_prices = (
-            pricing.repricings(changes.feed_of(log, "products"))
-            .join(stored_prices.where("seq IS NULL"), "productid", "left_semi")
-            .select(stored_prices.columns)
-        )
-        since = new_prices.groupBy("productid").agg(F.min("seq").alias("since"))
-        overtaken = (
-            stored_images.where(F.col("seq") > new_prices.agg(F.min("seq")).scalar())
-            .join(splittable(since), "productid")
-            .where("seq > since")
-            .select(*stored_images.columns, F.lit(True).alias("booked"))
-        )
-
-        products = new_images.select("productid").union(new_prices.select("productid")).distinct()
-        # An image was booked at the price that was in force among those stored before this batch.
-        known_prices = stored_prices.join(splittable(products), "productid", "left_semi")
-        known_prices = known_prices.withColumn("booked_price", F.col("product_price"))
-        valued = pricing.with_prices_in_force(
-            stacked([new_images, overtaken]), stacked([known_prices, new_prices])
-        )
-        unbooked_price = F.expr("product_price - IF(booked, booked_price, 0)")
-        net = movements.summed(
-            valued,
-            ORDERS.key,
-            order_price=movements.signed_units() * unbooked_price,
-            order_count=F.expr("IF(booked, 0, sign)"),
-        )
-        return net, [Append("prices", new_prices), Append("line_images", new_images)]
-
-
 def absent_orders(shop: Shop) -> Replace:
     """The opening totals of the order ids that have lines but no order."""
     strays = shop.orderlines.join(shop.orders, "orderid", "left_anti")
-    totals = derive.order_totals(strays, shop.products)
-    return Replace("absent_orders", totals.withColumn("last_seq", F.lit(None).cast("bigint")))
-
-
-def with_stored_state(store: Store, ids: DataFrame) -> DataFrame:
-    """Add `stored`, a struct of the header, `last_seq`, `deleted` and totals of each `orderid`."""
-    header = [field for field in ORDERS.exported if field.name != "orderid"]
-    defaults = {
-        **{field.name: F.lit(None).cast(field.type) for field in header},
-        "last_seq": F.lit(None).cast("bigint"),
-        DELETED: F.lit(True),
-        **dict.fromkeys(TOTALS, F.lit(0).cast("bigint")),
-    }
-
-    def state(columns: list[str]) -> Column:
-        return F.struct(*[F.col(c) if c in columns else d.alias(c) for c, d in defaults.items()])
-
-    def touched(table: DataFrame, name: str) -> DataFrame:
-        rows = table.join(ids, "orderid", "left_semi")
-        return rows.select("orderid", state(table.columns).alias(name))
-
-    present = touched(store.read("orders").withColumn(DELETED, F.lit(False)), "_present")
-    absent = touched(store.read("absent_orders"), "_absent")
-    return (
-        ids.join(present, "orderid", "left")
-        .join(absent, "orderid", "left")
-        .select(*ids.columns, F.coalesce("_present", "_absent", state([])).alias("stored"))
-    )
+    return Replace("absent_orders", derive.order_totals(strays, shop.products))
 
 
-def order_writes(store: Store, feed: DataFrame, net: DataFrame) -> list[Write]:
-    """Store the feed's newest order headers, and move totals, in `orders` and `absent_orders`."""
-    headers = changes.last_writes(feed, "orders")
-    fields = [name for name in headers.columns if name != "orderid"]
-    touched = materialize(
-        headers.select("orderid", F.struct(*fields).alias("logged")).join(net, "orderid", "full")
-    )
-    newer = "logged.last_seq > stored.last_seq OR logged IS NOT NULL AND stored.last_seq IS NULL"
+def order_writes(store: Store, headers: DataFrame, amounts: DataFrame) -> list[Write]:
+    """Take new headers and amounts into `orders` and `absent_orders`, moving ids between them."""
+    logged = headers.select("orderid", F.struct(*HEADER, DELETED).alias("logged"))
+    net = _net(amounts).select("orderid", F.struct(*TOTALS).alias("net"))
+    touched = materialize(logged.join(net, "orderid", "full"))
+
+    def stored(table: str, name: str) -> DataFrame:
+        rows = store.read(table).join(touched, "orderid", "left_semi")
+        return rows.select("orderid", F.struct("*").alias(name))
+
+    def new_total(name: str) -> str:
+        terms = [f"IF({part} IS NULL, 0, {part}.{name})" for part in ("present", "absent", "net")]
+        return f"{' + '.join(terms)} AS {name}"
+
     after = materialize(
-        with_stored_state(store, touched).selectExpr(
+        touched.join(stored("orders", "present"), "orderid", "left")
+        .join(stored("absent_orders", "absent"), "orderid", "left")
+        .selectExpr(
             "orderid",
-            *[f"IF({newer}, logged.{name}, stored.{name}) AS {name}" for name in fields],
-            *[f"stored.{name} + IF(order_count IS NULL, 0, {name}) AS {name}" for name in TOTALS],
-            f"stored.{DELETED} AS was_absent",
+            *[f"IF(logged IS NULL, present.{name}, logged.{name}) AS {name}" for name in HEADER],
+            *map(new_total, TOTALS),
+            f"coalesce(logged.{DELETED}, present IS NULL) AS {DELETED}",
+            "absent IS NOT NULL AS was_absent",
         )
     )
-    absent = after.where(f"{DELETED} OR was_absent").selectExpr(
-        "orderid", *TOTALS, "last_seq", f"NOT {DELETED} AS {DELETED}"
-    )
+    absent = after.where(f"{DELETED} OR was_absent").withColumn(DELETED, ~F.col(DELETED))
     return [
         Upsert("orders", after.drop("was_absent"), ORDERS.key),
-        Upsert("absent_orders", absent, ORDERS.key),
+        Upsert("absent_orders", absent.select("orderid", *TOTALS, DELETED), ORDERS.key),
     ]
 
 
+def _net(amounts: DataFrame) -> DataFrame:
+    return movements.summed(amounts, ORDERS.key, order_price="amount", order_count="lines")
+
+
+def _opening_prices(shop: Shop) -> Replace:
+    return Replace("opening_prices", shop.products.select("productid", "product_price"))
+
+
+def _line_amounts(store: Store, log: DataFrame) -> tuple[DataFrame, list[Write]]:
+    book = PriceBook(store, store.read("opening_prices"))
+    return book.take_in(changes.feed_of(log, "orderlines"), changes.feed_of(log, "products"))
+
+
 class FixedPriceTotals(Maintainer):
     """Value and line count of every order, with all lines at the snapshot's prices.
 
     An id that is not an order of the snapshot is listed from its first line change on.
     """
 
-    def relevant(self, rows: DataFrame) -> DataFrame:
-        return changes.feed_of(rows, "orderlines")
-
     def opening(self) -> list[Write]:
         totals = derive.order_totals(self.shop.orderlines, self.shop.products)
         listed = self.shop.orders.selectExpr("orderid", "true AS listed")
@@ -145,10 +87,13 @@ class FixedPriceTotals(Maintainer):
             *[f"IF(order_count IS NULL, 0, {name}) AS {name}" for name in TOTALS],
             "listed",
         )
-        return [Replace("order_totals", either), *PriceBook.opening(self.shop)]
+        return [Replace("order_totals", either), _opening_prices(self.shop)]
+
+    def relevant(self, rows: DataFrame) -> DataFrame:
+        return changes.feed_of(rows, "orderlines")
 
     def update(self, rows: DataFrame) -> list[Write]:
-        lines = derive.priced_lines(changes.signed_rows(rows), self.store.read("prices"))
+        lines = derive.priced_lines(changes.signed_rows(rows), self.store.read("opening_prices"))
         return [self._moved_by(movements.of_orders(lines))]
 
     def result(self) -> DataFrame:
@@ -162,29 +107,44 @@ class FixedPriceTotals(Maintainer):
 class RepricedTotals(FixedPriceTotals):
     """Value and line count of every order, with each line change at the price of its moment."""
 
+    def opening(self) -> list[Write]:
+        return [*super().opening(), *PriceBook.TABLES]
+
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("table_name").isin("orderlines", "products"))
 
     def update(self, rows: DataFrame) -> list[Write]:
-        net, memory = PriceBook(self.store).take_in(rows)
-        return [self._moved_by(net), *memory]
+        amounts, records = _line_amounts(self.store, rows)
+        return [self._moved_by(_net(amounts)), *records]
 
 
 class LiveOrders(Maintainer):
     """The orders table with its totals, each line change at the price of its moment."""
 
+    def opening(self) -> list[Write]:
+        return [
+            Replace("orders", self.shop.totalled_orders),
+            absent_orders(self.shop),
+            _opening_prices(self.shop),
+            *PriceBook.TABLES,
+            *VersionBook.TABLES,
+        ]
+
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows.where((F.col("table_name") != "cartlines") | changes.is_malformed())
 
-    def opening(self) -> list[Write]:
-        orders = self.shop.totalled_orders.withColumn("last_seq", F.lit(None).cast("bigint"))
-        return [Replace("orders", orders), absent_orders(self.shop), *PriceBook.opening(self.shop)]
-
     def update(self, rows: DataFrame) -> list[Write]:
-        net, memory = PriceBook(self.store).take_in(rows)
-        quarantine = Append("malformed_changes", rows.where(changes.is_malformed()))
-        feed = changes.feed_of(rows, "orders")
-        return [*order_writes(self.store, feed, net), *memory, quarantine]
+        (amounts, price_records), (news, version_records) = together(
+            self.store.spark,
+            lambda: _line_amounts(self.store, rows),
+            lambda: VersionBook(self.store).take_in({"orders": changes.feed_of(rows, "orders")}),
+        )
+        return [
+            *order_writes(self.store, news["orders"], amounts),
+            *price_records,
+            *version_records,
+            Append("malformed_changes", rows.where(changes.is_malformed())),
+        ]
 
     def result(self) -> DataFrame:
         return self.store.read("orders").select("orderid", "customerid", "order_status", *TOTALS)

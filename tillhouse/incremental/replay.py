@@ -7,36 +7,31 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental import orders
 from tillhouse.incremental.base import Maintainer
-from tillhouse.operators import changes, movements, pricing
+from tillhouse.incremental.books import CreditBook, PriceBook, VersionBook
+from tillhouse.operators import changes, movements
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.joins import stacked
 from tillhouse.parallel import together
-from tillhouse.schema import CUSTOMERS, PRODUCTS
+from tillhouse.schema import CARTLINES, CUSTOMERS, ORDERLINES, PRODUCTS
 from tillhouse.shop import SHOP
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Upsert, Write
 
-
-class LateChange(ValueError):
-    """A change was committed before one that has already been replayed."""
+Feeds = dict[str, DataFrame]
 
 
 class Replay(Maintainer):
-    """Applies changes as if one at a time, in commit order.
+    """Applies changes as if one at a time in commit order, in whatever order they arrive.
 
     Prices value lines, lines add up to order values, and a delivery credits the order's value of
-    that moment. Nothing flows the other way, so each step is one pass over the whole batch. A
-    credit is never revised, which is why batches must follow each other in `seq` order.
+    that moment. Nothing flows the other way, so each step is one pass over the whole batch.
     """
 
     owner = SHOP
 
     def open(self) -> None:
-        is_first_replay = "absent_orders" not in self.store
-        extra = [orders.absent_orders(self.shop.overlaid(self.store))] if is_first_replay else []
         self.shop = self.shop.imported(
             self.store,
-            *extra,
+            *([] if "absent_orders" in self.store else self.opening()),
             products=["product_price", "total_sale", "stock"],
             orders=["order_price", "order_count"],
             customers=["cart_count", "total_paid"],
@@ -44,78 +39,61 @@ class Replay(Maintainer):
             cartlines=[],
         )
 
+    def opening(self) -> list[Write]:
+        absent = orders.absent_orders(self.shop.overlaid(self.store))
+        return [absent, *VersionBook.TABLES, *PriceBook.TABLES, *CreditBook.TABLES]
+
     def relevant(self, rows: DataFrame) -> DataFrame:
         return rows
 
     def update(self, rows: DataFrame) -> list[Write]:
-        self._refuse_late_changes(rows)
         feeds = {table: changes.feed_of(rows, table) for table in IMAGES}
-        lines = changes.signed_rows(feeds["orderlines"]).drop("ts")
-        repriced = pricing.repricings(feeds["products"])
-        valued = materialize(pricing.valued_lines(lines, self.shop.products, repriced))
-
-        order_writes, products, customers = together(
+        prices = PriceBook(self.store, self.shop.products)
+        (amounts, price_records), (news, version_records) = together(
             self.store.spark,
-            lambda: orders.order_writes(self.store, feeds["orders"], movements.of_orders(valued)),
-            lambda: self._products(feeds["products"], lines),
-            lambda: self._customers(feeds["orders"], feeds["cartlines"], valued),
+            lambda: prices.take_in(feeds["orderlines"], feeds["products"]),
+            lambda: VersionBook(self.store).take_in(feeds),
+        )
+        new_prices = prices.latest_prices(feeds["products"])
+        order_writes, product_write, customer_writes = together(
+            self.store.spark,
+            lambda: orders.order_writes(self.store, news["orders"], amounts),
+            lambda: self._products(feeds, news["products"], new_prices),
+            lambda: self._customers(feeds, amounts),
         )
-        line_writes = [
-            Upsert(table, changes.last_writes(feeds[table], table), IMAGES[table].key)
-            for table in ("orderlines", "cartlines")
-        ]
         return [
-            Upsert("products", products, PRODUCTS.key),
-            Upsert("customers", customers, CUSTOMERS.key),
+            product_write,
             *order_writes,
-            *line_writes,
+            *customer_writes,
+            Upsert("orderlines", news["orderlines"], ORDERLINES.key),
+            Upsert("cartlines", news["cartlines"], CARTLINES.key),
+            *price_records,
+            *version_records,
             Append("malformed_changes", rows.where(changes.is_malformed())),
         ]
 
     def result(self) -> DataFrame:
         return self.store.read("customers").select("customerid", "total_paid", "cart_count")
 
-    def _refuse_late_changes(self, rows: DataFrame) -> None:
-        if self.ledger not in self.store:
-            return
-        replayed = self.store.read(self.ledger).agg(F.max("seq")).scalar()
-        if late := rows.where((F.col("seq") < replayed) & ~changes.is_malformed()).first():
-            raise LateChange(
-                f"change {late.seq} is older than changes already replayed; rebuild the shop, "
-                "and use up_to to hold back changes that may still be overtaken"
-            )
-
-    def _products(self, feed: DataFrame, lines: DataFrame) -> DataFrame:
-        """The products that were edited or sold, as they are after the batch."""
+    def _products(self, feeds: Feeds, edits: DataFrame, new_prices: DataFrame) -> Write:
+        only_edited = feeds["products"].selectExpr("new.productid", "0L AS sign", "0 AS quantity")
+        sold = movements.of_stock(stacked([changes.signed_rows(feeds["orderlines"]), only_edited]))
         edited = (*IMAGES["products"].needed, "product_price")
-        edits = (
-            changes.last_writes(feed, "products")
-            .join(pricing.latest_prices(pricing.repricings(feed)), "productid", "left")
-            .select("productid", F.struct(*edited).alias("edit"))
-        )
-        only_edited = feed.selectExpr("new.productid", "0L AS sign", "0 AS quantity")
-        sold = movements.of_stock(stacked([lines, only_edited]))
-        return (
+        new = edits.join(new_prices, "productid", "full").select("productid", F.struct(*edited))
+        after = (
             movements.applied(self.shop.products, sold, PRODUCTS.key)
-            .join(edits, "productid", "left")
-            .withColumns({name: F.coalesce(F.col("edit")[name], name) for name in edited})
-            .drop("edit")
+            .join(new.toDF("productid", "new"), "productid", "left")
+            .withColumns({name: F.coalesce(F.col("new")[name], name) for name in edited})
         )
+        return Upsert("products", after.drop("new"), PRODUCTS.key)
 
-    def _customers(
-        self, order_feed: DataFrame, cart_feed: DataFrame, valued: DataFrame
-    ) -> DataFrame:
-        """The customers who were credited or whose cart changed, as they are after the batch."""
-        deliveries = changes.deliveries(order_feed)
-        delivered = materialize(deliveries.select("orderid").distinct())
-        before = orders.with_stored_state(self.store, delivered)
-        credits = pricing.credits(
-            deliveries,
-            valued.join(delivered, "orderid", "left_semi"),
-            before.select("orderid", "stored.order_price"),
-        )
+    def _customers(self, feeds: Feeds, amounts: DataFrame) -> list[Write]:
+        totals = stacked([self.shop.orders, self.store.read("absent_orders")])
+        credits, records = CreditBook(self.store).take_in(feeds["orders"], amounts, totals)
+        cart_lines = changes.signed_rows(feeds["cartlines"])
         terms = credits.selectExpr("customerid", "credit", "0L AS sign").union(
-            changes.signed_rows(cart_feed).selectExpr("customerid", "0L AS credit", "sign")
+            cart_lines.selectExpr("customerid", "0L AS credit", "sign")
         )
         net = movements.summed(terms, CUSTOMERS.key, total_paid="credit", cart_count="sign")
-        return movements.applied(self.shop.customers, net, CUSTOMERS.key)
+        after = movements.applied(self.shop.customers, net, CUSTOMERS.key)
+        return [Upsert("customers", after, CUSTOMERS.key), *records]

@@ -98,6 +98,7 @@ from tillhouse.streaming.figures import (
     stream_change_log,
     stream_hourly_sales,
     stream_order_totals,
+    stream_shop,
     stream_stock,
     stream_total_paid,
 )
@@ -189,6 +190,7 @@ __all__ = [
     "stream_live_review_gate",
     "stream_order_totals",
     "stream_screen_inserts",
+    "stream_shop",
     "stream_sold_out_alerts",
     "stream_stock",
     "stream_total_paid",

@@ -55,6 +55,9 @@ IMAGES = {
     ),
 }
 
+# The columns that name a row of any of these tables; see `with_row_id`.
+ROW_ID = ["first_id", "last_id", "table_name"]
+
 
 def _logged(side: str, column: str) -> str:
     """Where the log keeps a column of the `old` or `new` image."""
@@ -124,6 +127,12 @@ def signed_rows(feed: DataFrame) -> DataFrame:
     return images.select("seq", "ts", "sign", "image.*")
 
 
+def with_row_id(rows: DataFrame, table: str) -> DataFrame:
+    """Add the columns of `ROW_ID`, so that rows of different tables can be handled together."""
+    key = IMAGES[table].key
+    return rows.withColumns(dict(zip(ROW_ID, (F.col(key[0]), F.col(key[-1]), F.lit(table)))))
+
+
 def last_writes(feed: DataFrame, table: str) -> DataFrame:
     """What the feed leaves at each key it touches: an image, its `last_seq`, and `deleted`.
 

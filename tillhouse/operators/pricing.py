@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sale_price
 from tillhouse.operators.joins import stacked
-from tillhouse.operators.movements import signed_value
 from tillhouse.operators.ordered import previous, total, with_running
 
 
@@ -39,18 +38,15 @@ def with_prices_in_force(lines: DataFrame, prices: DataFrame) -> DataFrame:
     with many prices costs no more than its lines and prices together.
 
     Args:
-        prices: `productid`, `seq` and `product_price`. A null `seq` marks the opening price. Any
-            further column is looked up in the same way, as its last non-null value.
+        prices: `productid`, `seq` and `product_price`. A null `seq` marks the opening price.
     """
-    values = [name for name in prices.columns if name not in ("productid", "seq")]
-    timeline = stacked([lines, prices.withColumn("_is_price", F.lit(True))])
-    in_force = {f"_{name}": previous(F.col(name)) for name in values}
+    listed = prices.select("productid", "seq", F.struct("product_price").alias("_listed"))
     return (
         with_running(
-            timeline, ["productid"], ["seq"], _listed=previous(F.col("_is_price")), **in_force
+            stacked([lines, listed]), ["productid"], ["seq"], _price=previous(F.col("_listed"))
         )
-        .where("_is_price IS NULL AND _listed")
-        .select(*lines.columns, *[F.col(f"_{name}").alias(name) for name in values])
+        .where("_listed IS NULL AND _price IS NOT NULL")
+        .select(*lines.columns, "_price.product_price")
     )
 
 
@@ -62,20 +58,14 @@ def valued_lines(lines: DataFrame, products: DataFrame, repriced: DataFrame) ->
     return with_prices_in_force(lines, stacked([later, sold]))
 
 
-def credits(deliveries: DataFrame, valued: DataFrame, opening: DataFrame) -> DataFrame:
+def credits(deliveries: DataFrame, amounts: DataFrame) -> DataFrame:
     """Give each delivery a `credit`: what its order was worth at that moment.
 
     Args:
-        valued: the result of `valued_lines`.
-        opening: `orderid` and its `order_price` before any of those lines.
+        amounts: each `amount` that was added to an `orderid` at a `seq`; if that is null, at first.
     """
-    timeline = stacked(
-        [
-            deliveries.selectExpr("*", "0L AS amount", "true AS _is_delivery"),
-            valued.select("orderid", "seq", signed_value().alias("amount")),
-            opening.selectExpr("orderid", "order_price AS amount"),
-        ]
-    )
+    marks = deliveries.selectExpr("*", "0L AS amount", "true AS _is_delivery")
+    timeline = stacked([marks, amounts.select("orderid", "seq", "amount")])
     amount = F.col("amount")
     so_far = {"worth": total(amount), "unknown": total(amount.isNull().cast("int"))}
     return (

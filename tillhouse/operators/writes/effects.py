@@ -101,7 +101,11 @@ def money_totals(shop: Shop, applied: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min_by(image, "sign").alias("old"),
         F.max_by(image, "sign").alias("new"),
     )
-    credits = pricing.credits(changes.deliveries(order_feed), valued, opening)
+    amounts = [
+        opening.withColumnRenamed("order_price", "amount"),
+        valued.withColumn("amount", movements.signed_value()),
+    ]
+    credits = pricing.credits(changes.deliveries(order_feed), stacked(amounts))
     paid = opening.where(derive.is_delivered()).withColumnRenamed("order_price", "credit")
 
     terms = stacked([opening, movements.of_orders(valued)])

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators import changes
-from tillhouse.operators.changes import IMAGES
+from tillhouse.operators.changes import IMAGES, ROW_ID
 from tillhouse.operators.joins import stacked
 from tillhouse.operators.ordered import previous, with_running
 from tillhouse.schema import CHANGES
@@ -14,8 +14,6 @@ from tillhouse.shop import Shop
 from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import materialize
 
-_ROW = ["first_id", "last_id", "table_name"]
-
 
 def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find lost and garbled changes by comparing each with the row it claims to alter.
@@ -33,7 +31,7 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def opening(table: str) -> DataFrame:
         key = list(IMAGES[table].key)
-        touched = logged.where(F.col("table_name") == table).select(_ROW[: len(key)]).toDF(*key)
+        touched = logged.where(F.col("table_name") == table).select(ROW_ID[: len(key)]).toDF(*key)
         stored = shop.table(table).join(touched.distinct(), key, "left_semi")
         return _events(stored.selectExpr("*", "NULL AS seq", "1 AS sign"), table)
 
@@ -47,7 +45,7 @@ def audit_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
         END"""
     )
     found = (
-        with_running(timeline, _ROW, ["seq", "sign"], held=held)
+        with_running(timeline, ROW_ID, ["seq", "sign"], held=held)
         .withColumn("problem", problem)
         .dropna(subset="problem")
         .groupBy("seq", "table_name")
@@ -61,11 +59,5 @@ def _events(rows: DataFrame, table: str) -> DataFrame:
     """Signed rows of any table in one shape: a key of two ids, and the values as one text."""
     image = IMAGES[table]
     values = ", ".join(f"string({name})" for name in (*image.needed, *image.optional))
-    return rows.selectExpr(
-        f"{image.key[0]} AS first_id",
-        f"{image.key[-1]} AS last_id",
-        f"'{table}' AS table_name",
-        "seq",
-        "sign",
-        f"to_json(array({values})) AS image",
-    )
+    named = changes.with_row_id(rows, table)
+    return named.selectExpr(*ROW_ID, "seq", "sign", f"to_json(array({values})) AS image")

@@ -316,4 +316,22 @@ moved_spend AS (
         (any_value(total_paid) + coalesce(sum(order_price), 0))::BIGINT AS total_paid
     FROM accounts LEFT JOIN deliveries USING (customerid) LEFT JOIN line_totals USING (orderid)
     GROUP BY customerid
+),
+replayed_accounts AS (
+    WITH credits AS (
+        SELECT
+            customerid,
+            coalesce(order_price, 0) + (
+                SELECT coalesce(sum(amount), 0)
+                FROM valued_images v
+                WHERE v.orderid = d.orderid AND v.seq < d.seq
+            ) AS credit
+        FROM deliveries d LEFT JOIN line_totals USING (orderid)
+    )
+    SELECT
+        customerid,
+        (any_value(total_paid) + coalesce(sum(credit), 0))::BIGINT AS total_paid,
+        any_value(moved_carts.cart_count) AS cart_count
+    FROM accounts JOIN moved_carts USING (customerid) LEFT JOIN credits USING (customerid)
+    GROUP BY customerid
 )

@@ -22,13 +22,11 @@ def replay_change_log(
     """Bring the shop up to date from the mixed change log, in commit order.
 
     Products, orders, order lines, cart lines and customers are published together. Returns every
-    customer's spend and cart count.
+    customer's spend and cart count. A later run takes in the changes that are new by then, and
+    corrects the totals and credits that a late one bears on.
 
     Args:
-        up_to: the last `seq` to replay. Set it where no earlier change can still arrive.
-
-    Raises:
-        LateChange: the log has a new change that is older than one replayed by an earlier run.
+        up_to: the last `seq` to replay, to see the shop as it was at that point.
     """
     return apply_log(Replay, spark, data_dir, out_dir, up_to)
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.incremental.balances import CartCounts, HourlySales, Spend, Stock
 from tillhouse.incremental.orders import FixedPriceTotals, LiveOrders
+from tillhouse.incremental.replay import Replay
 from tillhouse.streaming.runner import StreamOptions, follow_log
 
 
@@ -54,3 +55,14 @@ def stream_change_log(
     A repricing that arrives late corrects the totals that were computed without it.
     """
     return follow_log(LiveOrders, spark, data_dir, out_dir, **options)
+
+
+def stream_shop(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, **options: Unpack[StreamOptions]
+) -> DataFrame:
+    """Keep the whole shop live: products, orders, lines, carts and customers, in step.
+
+    This is `replay_change_log` as a stream, and can carry on from where that job left a shop.
+    Returns every customer's spend and cart count.
+    """
+    return follow_log(Replay, spark, data_dir, out_dir, **options)

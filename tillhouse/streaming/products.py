@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
+from tillhouse.incremental.books import overtaken
 from tillhouse.operators import changes, movements
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import stacked
 from tillhouse.operators.ordered import first_rows, total, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
@@ -47,16 +48,11 @@ class SoldOutAlerts(Maintainer):
             .where("step <> 0")
             .join(stock, "productid", "left_semi")
         )
-        since = steps.groupBy("productid").agg(F.min("seq").alias("since"))
-
-        def overtaken(table: str) -> DataFrame:
-            recent = self.store.read(table).where(F.col("seq") > steps.agg(F.min("seq")).scalar())
-            return recent.join(splittable(since), "productid").where("seq > since").drop("since")
-
-        redone = overtaken("stock_steps")
+        net = movements.summed(steps, ["productid"], stock="step")
+        redone = overtaken(self.store.read("stock_steps"), steps, "productid")
         # Rows without a seq sort first, and add up to the stock as it was before the redone steps.
         rewound = [
-            stock.join(since, "productid").selectExpr("productid", "stock AS step"),
+            stock.join(net, "productid", "left_semi").selectExpr("productid", "stock AS step"),
             movements.summed(redone, ["productid"], step=-F.col("step")),
         ]
         timeline = stacked([steps, redone, *rewound])
@@ -65,9 +61,9 @@ class SoldOutAlerts(Maintainer):
             .selectExpr("seq", "productid", "after - step AS stock_before", "after AS stock_after")
             .where("seq IS NOT NULL AND stock_before > 0 AND stock_after <= 0")
         )
-        net = movements.summed(steps, ["productid"], stock="step")
+        outdated = overtaken(self.store.read("alerts"), steps, "productid")
         return [
-            Upsert.superseding("alerts", overtaken("alerts"), alerts, ["seq", "productid"]),
+            Upsert.superseding("alerts", outdated, alerts, ["seq", "productid"]),
             Upsert("stock", movements.applied(stock, net, ["productid"]), ["productid"]),
             Append("stock_steps", steps),
         ]

@@ -28,7 +28,7 @@ class StreamOptions(TypedDict, total=False):
         files_per_batch: the most files of a log that one batch takes.
         redelivery_window: a promise that no row is sent again later than this, such as `7 days`,
             after its first arrival. Ids then stay in Spark's state for that long and no ledger is
-            kept. A stream must be run either always or never with a window.
+            kept, so from then on the store must be fed by this stream alone, always with a window.
     """
 
     every: str
@@ -45,7 +45,7 @@ def follow_log(
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Run the stream until it ends and return the maintained figures."""
-    maintainer = kind.attached(spark, data_dir, out_dir, f"{kind.__name__}Stream")
+    maintainer = kind.attached(spark, data_dir, out_dir)
     start(maintainer, data_dir, reduce, **options).awaitTermination()
     # A log without files starts no batch, and then nothing has stored the opening state yet.
     maintainer.open()
