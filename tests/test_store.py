@@ -11,6 +11,7 @@ from urllib.parse import urlparse
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.making import frame
@@ -108,3 +109,16 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_patched_table_can_be_joined_twice_in_any_session(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    store, rows = Store(session, tmp_path), session.range(100).selectExpr("id", "id AS value")
+    store.commit(Replace("a", rows))
+    for _ in range(2):
+        store.commit(Upsert("a", rows.where("id < 5"), ["id"]))
+
+    matched = session.range(50).repartition(3).join(store.read("a"), "id", "left_semi")
+    both = matched.where(F.col("id") > matched.agg(F.min("id")).scalar()).union(matched)
+    assert len(both.collect()) == 99

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
 from tillhouse.operators import changes, derive, movements
+from tillhouse.operators.joins import narrowed
 from tillhouse.sources.store import Create, Replace, Upsert, Write
 
 
@@ -91,8 +92,10 @@ class Spend(Balance):
         return [Replace(self.table, derive.with_total_paid(customers, valued))]
 
     def net_change(self, feed: DataFrame) -> DataFrame:
-        times = changes.deliveries(feed).groupBy("orderid", "customerid").count()
-        valued = derive.with_totals(times, self.store.read("order_values"), ["orderid"])
+        deliveries = changes.deliveries(feed)
+        values = narrowed(self.store.read("order_values"), deliveries, ["orderid"])
+        times = deliveries.groupBy("orderid", "customerid").count()
+        valued = derive.with_totals(times, values, ["orderid"])
         credit = F.col("count") * F.col("order_price")
         return movements.summed(valued, self.key, deliveries="count", total_paid=credit)
 

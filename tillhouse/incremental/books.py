@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, movements, pricing
 from tillhouse.operators.changes import ROW_ID
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import narrowing, splittable, stacked
 from tillhouse.sources.scratch import materialize, materialize_all
 from tillhouse.sources.store import Append, Create, Store, Upsert, Write
 
+_ROW_ID_COLUMNS = "first_id BIGINT, last_id BIGINT, table_name STRING"
+_IMAGE_COLUMNS = "seq BIGINT, sign BIGINT, orderid BIGINT, productid BIGINT, quantity INT"
+
 
 def overtaken(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The stored rows that come after a row of the batch with the same key, going by `seq`.
@@ -34,11 +37,7 @@ class VersionBook:
     With it, a late change neither overrides a newer one nor revives a row.
     """
 
-    TABLES = (
-        Create(
-            "row_versions", "first_id BIGINT, last_id BIGINT, table_name STRING, known_seq BIGINT"
-        ),
-    )
+    TABLES = (Create("row_versions", f"{_ROW_ID_COLUMNS}, known_seq BIGINT"),)
 
     def __init__(self, store: Store) -> None:
         self.versions = store.read("row_versions")
@@ -48,7 +47,7 @@ class VersionBook:
 
         def newer(table: str) -> DataFrame:
             writes = changes.with_row_id(changes.last_writes(feeds[table], table), table)
-            compared = writes.join(self.versions, ROW_ID, "left")
+            compared = writes.join(self.versions.join(writes, ROW_ID, "left_semi"), ROW_ID, "left")
             return compared.where("known_seq IS NULL OR last_seq > known_seq").drop("known_seq")
 
         news = dict(zip(feeds, materialize_all(*map(newer, feeds))))
@@ -65,11 +64,7 @@ class PriceBook:
 
     TABLES = (
         Create("price_steps", "productid BIGINT, seq BIGINT, product_price BIGINT"),
-        Create(
-            "line_values",
-            "seq BIGINT, sign BIGINT, orderid BIGINT, productid BIGINT, quantity INT, "
-            "amount BIGINT",
-        ),
+        Create("line_values", f"{_IMAGE_COLUMNS}, amount BIGINT"),
     )
 
     def __init__(self, store: Store, products: DataFrame) -> None:
@@ -81,40 +76,37 @@ class PriceBook:
         self, line_feed: DataFrame, product_feed: DataFrame
     ) -> tuple[DataFrame, list[Write]]:
         """The `amount` and number of `lines` to add to each `orderid` at each `seq`."""
-        repriced = self._repricings(product_feed)
         new_images = changes.signed_rows(line_feed).drop("ts")
+        repriced = self._repricings(product_feed)
+        narrow = narrowing(stacked([new_images, repriced]).select("productid"))
+        products, steps = narrow(self.products, ["productid"]), narrow(self.steps, ["productid"])
+        repriced = materialize(repriced.join(products, "productid", "left_semi"))
+
         redone = overtaken(self.values, repriced, "productid")
         booked = movements.summed(redone, new_images.columns, booked="amount")
         images = new_images.selectExpr("*", "0L AS booked", "sign AS lines").union(
             booked.selectExpr("*", "0L AS lines")
         )
 
-        never_repriced = self.products.join(
-            self.steps.where("seq IS NULL"), "productid", "left_anti"
-        )
-        earlier = _of_products(
-            stacked([self.steps, never_repriced]), stacked([new_images, repriced])
-        )
+        never_repriced = products.join(steps.where("seq IS NULL"), "productid", "left_anti")
         amounts = materialize(
-            pricing.with_prices_in_force(images, stacked([earlier, repriced]))
+            pricing.with_prices_in_force(images, stacked([never_repriced, steps, repriced]))
             .withColumn("amount", movements.signed_value() - F.col("booked"))
             .select(*self.values.columns, "lines")
         )
-        new_steps = stacked([repriced, _of_products(never_repriced, repriced)])
-        return amounts, [
-            Append("price_steps", new_steps), Append("line_values", amounts.drop("lines"))
-        ]
+        first_repriced = never_repriced.join(repriced.select("productid").distinct(), "productid")
+        new_steps = stacked([repriced, first_repriced])
+        records = [Append("price_steps", new_steps), Append("line_values", amounts.drop("lines"))]
+        return amounts, records
 
     def latest_prices(self, product_feed: DataFrame) -> DataFrame:
         """The price that each product repriced in the feed has once the feed is taken in."""
         repriced = self._repricings(product_feed)
-        return pricing.latest_prices(
-            stacked([repriced, overtaken(self.steps, repriced, "productid")])
-        )
+        later = overtaken(self.steps, repriced, "productid")
+        return pricing.latest_prices(repriced.union(later))
 
     def _repricings(self, product_feed: DataFrame) -> DataFrame:
-        known = pricing.repricings(product_feed).join(self.products, "productid", "left_semi")
-        return splittable(known.select(self.steps.columns))
+        return pricing.repricings(product_feed).select(self.steps.columns)
 
 
 class CreditBook:
@@ -146,10 +138,9 @@ class CreditBook:
         # Go back to what each order was worth before its earliest delivery at issue.
         orders = splittable(deliveries.select("orderid").distinct())
         later_values = overtaken(self.values, deliveries, "orderid")
+        current = totals.selectExpr("orderid", "order_price AS amount")
         steps = [
-            totals.selectExpr("orderid", "order_price AS amount").join(
-                orders, "orderid", "left_semi"
-            ),
+            current.join(orders, "orderid", "left_semi"),
             movements.summed(later_values, ["orderid"], amount=-F.col("amount")),
             later_values,
             amounts.join(orders, "orderid", "left_semi"),
@@ -157,7 +148,3 @@ class CreditBook:
         credited = pricing.credits(deliveries, stacked(steps))
         credits = materialize(credited.selectExpr(*new.columns, "credit - booked AS credit"))
         return credits, [Append("credits", credits)]
-
-
-def _of_products(prices: DataFrame, rows: DataFrame) -> DataFrame:
-    return prices.join(splittable(rows.select("productid").distinct()), "productid", "left_semi")

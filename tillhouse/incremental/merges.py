@@ -11,7 +11,7 @@ from tillhouse.incremental.base import Maintainer
 from tillhouse.incremental.books import VersionBook
 from tillhouse.operators import changes, pricing
 from tillhouse.operators.changes import IMAGES
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import narrowed, splittable, stacked
 from tillhouse.operators.ordered import numbered
 from tillhouse.shop import laid_out
 from tillhouse.sources.scratch import materialize
@@ -74,7 +74,7 @@ class Catalogue(Maintainer):
         return [Replace("products", versioned), Replace("price_history", history)]
 
     def update(self, rows: DataFrame) -> list[Write]:
-        products = self.store.read("products")
+        products = narrowed(self.store.read("products"), rows.select("new.*"), ["productid"])
         repricings = pricing.repricings(rows).join(products, "productid", "left_semi")
         history = materialize(self._histories(splittable(repricings)))
         current = history.where("next_seq IS NULL").select("productid", "product_price")

@@ -60,7 +60,7 @@ def applied(
     amounts = [name for name in movements.columns if name not in key]
     # Once their size is known, few movements are broadcast and the table is not shuffled at all.
     movements = materialize(movements)
-    touched = table.join(movements, key, "left_semi") if open_new else table
+    touched = table.join(movements, key, "left_semi")
     joined = movements.select(*key, F.struct(*amounts).alias("_by")).join(
         touched.withColumn("_stored", F.lit(True)), key, "left" if open_new else "inner"
     )

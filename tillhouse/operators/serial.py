@@ -137,9 +137,8 @@ def _with_surroundings(ranged: DataFrame, unmet: DataFrame) -> DataFrame:
     marked = ranged.join(splittable(failed), "turn", "left")
 
     makes, adds = (F.when(F.col("_from").isNull(), F.col(name)) for name in _EFFECTS)
-    before = (
-        Window.partitionBy("subject").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_range = Window.partitionBy("subject").orderBy("_range")
+    before = by_range.rowsBetween(Window.unboundedPreceding, -1)
     entering = (
         marked.groupBy("subject", "_range")
         .agg(
@@ -158,19 +157,18 @@ def _with_surroundings(ranged: DataFrame, unmet: DataFrame) -> DataFrame:
 def _range_walker() -> Callable[[pa.Table], pa.Table]:
     """The walk over one range. As a closure it travels by value, so executors need no package."""
 
+    def turn_of(step):
+        return -math.inf if step["turn"] is None else step["turn"]
+
     def walk(table):
         present, children, unmet = {}, {}, []
-        in_turn = sorted(
-            table.to_pylist(), key=lambda step: (step["turn"] is not None, step["turn"])
-        )
-        for _, grouped in groupby(in_turn, key=lambda step: step["turn"]):
-            steps, unmet_before = list(grouped), len(unmet)
+        for _, transaction in groupby(sorted(table.to_pylist(), key=turn_of), turn_of):
+            steps, unmet_before = list(transaction), len(unmet)
             for step in steps:
                 is_there = present.setdefault(step["subject"], step["was_present"])
                 count = children.setdefault(step["subject"], step["had_children"] or 0)
-                if {
-                    PRESENT: not is_there, ABSENT: is_there, CHILDLESS: count > 0
-                }.get(step["needs"]):
+                lacking = {PRESENT: not is_there, ABSENT: is_there, CHILDLESS: count > 0}
+                if lacking.get(step["needs"]):
                     unmet.append(step["_step"])
             if len(unmet) > unmet_before or steps[0]["fails_elsewhere"]:
                 continue

@@ -42,4 +42,14 @@ def build_session(
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    return made_safe(spark)
+
+
+def made_safe(spark: SparkSession) -> SparkSession:
+    """The session, with the one setting that the jobs cannot do without.
+
+    Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but can lose
+    that partitioning when it later reuses an exchange. A join above the union then fails.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
     return spark

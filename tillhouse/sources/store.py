@@ -23,6 +23,7 @@ from pyspark.sql.types import BooleanType, StructType
 from tillhouse.functions.dates import month_number
 from tillhouse.parallel import concurrently
 from tillhouse.schema import BIGINT, INT, SMALLINT, struct_of
+from tillhouse.session import made_safe
 from tillhouse.sources import files
 from tillhouse.sources.scratch import new_folder
 
@@ -120,7 +121,7 @@ class Store:
     """
 
     def __init__(self, spark: SparkSession, root: str, owner: str | None = None) -> None:
-        self.spark = spark
+        self.spark = made_safe(spark)
         self.root = str(root)
         self.owner = owner
         self.refresh()
@@ -156,8 +157,12 @@ class Store:
         entry = self._entries[table]
         rows = self._read_parts(entry, entry.parts, between)
         if entry.patches:
-            patched = self._scan(entry.struct, entry.patches)
-            untouched = rows.join(patched, list(entry.key), "left_anti").select(rows.columns)
+            # Unlike an anti join, an outer one lets Spark apply a reader's key lookup first.
+            patched = self._scan(entry.struct, entry.patches).selectExpr(
+                *entry.key, "1 AS _patched"
+            )
+            marked = rows.join(patched, list(entry.key), "left")
+            untouched = marked.where("_patched IS NULL").select(rows.columns)
             current = self._read_patches(entry, entry.patches).where(f"{DELETED} IS NOT TRUE")
             rows = untouched.union(current.drop(DELETED))
         return rows.where(F.col(entry.monthly_by).between(*between)) if between else rows
@@ -236,8 +241,14 @@ class Store:
         if len(patches) == 1:
             return patches[0]
         placed = [patch.withColumn("_place", F.lit(place)) for place, patch in enumerate(patches)]
-        newest = F.max_by(F.struct(*schema.names), "_place").alias("_row")
-        return reduce(DataFrame.union, placed).groupBy(*entry.key).agg(newest).select("_row.*")
+        values = [name for name in schema.names if name not in entry.key]
+        return (
+            reduce(DataFrame.union, placed)
+            .groupBy(*entry.key)
+            .agg(F.max_by(F.struct(*values), "_place").alias("_newest"))
+            .select(*entry.key, "_newest.*")
+            .select(schema.names)
+        )
 
     def _write(self, write: Write) -> _Entry:
         if isinstance(write, Create):

@@ -71,7 +71,8 @@ class LiveReviewGate(Maintainer):
 
         dated = purchases.with_purchase_as_of(reviews, "submission_id", orders, lines)
         verdicts = dated.withColumn("accepted", F.col("purchased_date").isNotNull())
-        return [Upsert("verdicts", verdicts, ["submission_id"])]
+        # A review's time never changes. As part of the key, it lets a batch skip older verdicts.
+        return [Upsert("verdicts", verdicts, ["submission_id", "at"])]
 
     def result(self) -> DataFrame:
         return self.store.read("verdicts").select("submission_id", "accepted", "purchased_date")
@@ -84,7 +85,8 @@ class LiveReviewGate(Maintainer):
             .groupBy("customerid")
             .agg(F.min("since").alias("since"))
         )
-        verdicts = self.store.read("verdicts")
+        earliest = new_events.agg(F.min("at")).scalar()
+        verdicts = self.store.read("verdicts").where(F.col("at") >= earliest)
         return verdicts.join(splittable(buyers), "customerid").where("at >= since")
 
 
