@@ -66,6 +66,10 @@ def test_upserts_and_appends_survive_merging_and_compaction(spark, tmp_path, mon
         assert dict(rows_of(reopened.read("keyed"))) == {
             k: v for k, v in expected.items() if v is not None
         }
+        some = frame(spark, "id INT", [(key,) for key in range(4)])
+        assert rows_of(reopened.read("keyed", some)) == rows_of(
+            reopened.read("keyed").where("id < 4")
+        )
         assert rows_of(reopened.read("log")) == [(step,) for step in range(7)]
         assert len(reopened.folders("log")) == folders
 

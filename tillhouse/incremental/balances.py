@@ -12,7 +12,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.base import Maintainer
+from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.operators import changes, derive, movements
 from tillhouse.operators.joins import narrowed
 from tillhouse.sources.store import Create, Replace, Upsert, Write
@@ -38,8 +38,8 @@ class Balance(Maintainer):
         return changes.feed_of(rows, self.follows)
 
     def update(self, rows: DataFrame) -> list[Write]:
-        stored = self.store.read(self.table)
-        after = movements.applied(stored, self.net_change(rows), self.key, self.opens_new_keys)
+        net = self.net_change(rows)
+        after = moved_rows(self.store, self.table, net, self.key, self.opens_new_keys)
         return [Upsert(self.table, after, self.key)]
 
     def result(self) -> DataFrame:

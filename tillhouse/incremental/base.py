@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.operators import movements
 from tillhouse.parallel import together
 from tillhouse.schema import CHANGES, Log
 from tillhouse.shop import Shop
@@ -67,6 +69,15 @@ class Maintainer(ABC):
         """The maintained figures, read from the store."""
 
 
+def moved_rows(
+    store: Store, table: str, net: DataFrame, key: Sequence[str], open_new: bool = False
+) -> DataFrame:
+    """`movements.applied` on a stored table, of which only the touched rows are read."""
+    # Once their size is known, few movements are broadcast and the table is not shuffled at all.
+    net = materialize(net)
+    return movements.applied(store.read(table, net.select(*key)), net, key, open_new)
+
+
 def apply_log(
     kind: type[Maintainer],
     spark: SparkSession,

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import changes, movements, pricing
 from tillhouse.operators.changes import ROW_ID
-from tillhouse.operators.joins import narrowing, splittable, stacked
+from tillhouse.operators.joins import if_few, splittable, stacked
 from tillhouse.sources.scratch import materialize, materialize_all
 from tillhouse.sources.store import Append, Create, Store, Upsert, Write
 
@@ -40,14 +40,15 @@ class VersionBook:
     TABLES = (Create("row_versions", f"{_ROW_ID_COLUMNS}, known_seq BIGINT"),)
 
     def __init__(self, store: Store) -> None:
-        self.versions = store.read("row_versions")
+        self.store = store
 
     def take_in(self, feeds: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], list[Write]]:
         """For each table's feed, those of its `changes.last_writes` that are news."""
 
         def newer(table: str) -> DataFrame:
             writes = changes.with_row_id(changes.last_writes(feeds[table], table), table)
-            compared = writes.join(self.versions.join(writes, ROW_ID, "left_semi"), ROW_ID, "left")
+            versions = self.store.read("row_versions", writes.select(ROW_ID))
+            compared = writes.join(versions, ROW_ID, "left")
             return compared.where("known_seq IS NULL OR last_seq > known_seq").drop("known_seq")
 
         news = dict(zip(feeds, materialize_all(*map(newer, feeds))))
@@ -67,10 +68,10 @@ class PriceBook:
         Create("line_values", f"{_IMAGE_COLUMNS}, amount BIGINT"),
     )
 
-    def __init__(self, store: Store, products: DataFrame) -> None:
-        """`products` has the `product_price` of every product, as it is until first repriced."""
+    def __init__(self, store: Store, catalogue: str) -> None:
+        """The table `catalogue` has each product's `product_price` until it is first repriced."""
+        self.store, self.catalogue = store, catalogue
         self.steps, self.values = store.read("price_steps"), store.read("line_values")
-        self.products = products.select("productid", "product_price")
 
     def take_in(
         self, line_feed: DataFrame, product_feed: DataFrame
@@ -78,8 +79,9 @@ class PriceBook:
         """The `amount` and number of `lines` to add to each `orderid` at each `seq`."""
         new_images = changes.signed_rows(line_feed).drop("ts")
         repriced = self._repricings(product_feed)
-        narrow = narrowing(stacked([new_images, repriced]).select("productid"))
-        products, steps = narrow(self.products, ["productid"]), narrow(self.steps, ["productid"])
+        touched = if_few(stacked([new_images, repriced]).select("productid"))
+        products = self.store.read(self.catalogue, touched).select("productid", "product_price")
+        steps = self.store.read("price_steps", touched)
         repriced = materialize(repriced.join(products, "productid", "left_semi"))
 
         redone = overtaken(self.values, repriced, "productid")
@@ -113,22 +115,20 @@ class CreditBook:
     """What each delivery was credited with.
 
     When a late change alters what an order was worth at a delivery, the difference is credited.
-    Relies on the `PriceBook` of the same store.
+    Relies on the `PriceBook` and the order totals of the same store.
     """
 
     TABLES = (Create("credits", "seq BIGINT, orderid BIGINT, customerid BIGINT, credit BIGINT"),)
 
     def __init__(self, store: Store) -> None:
+        self.store = store
         self.credits, self.values = store.read("credits"), store.read("line_values")
 
-    def take_in(
-        self, order_feed: DataFrame, amounts: DataFrame, totals: DataFrame
-    ) -> tuple[DataFrame, list[Write]]:
+    def take_in(self, order_feed: DataFrame, amounts: DataFrame) -> tuple[DataFrame, list[Write]]:
         """Rows of `customerid` and the `credit` to add.
 
         Args:
             amounts: the result of `PriceBook.take_in` for the same batch.
-            totals: the `order_price` of every `orderid` before the batch.
         """
         new = changes.deliveries(order_feed)
         redone = overtaken(self.credits, amounts, "orderid")
@@ -138,9 +138,9 @@ class CreditBook:
         # Go back to what each order was worth before its earliest delivery at issue.
         orders = splittable(deliveries.select("orderid").distinct())
         later_values = overtaken(self.values, deliveries, "orderid")
-        current = totals.selectExpr("orderid", "order_price AS amount")
+        totals = stacked(self.store.read(table, orders) for table in ("orders", "absent_orders"))
         steps = [
-            current.join(orders, "orderid", "left_semi"),
+            totals.selectExpr("orderid", "order_price AS amount"),
             movements.summed(later_values, ["orderid"], amount=-F.col("amount")),
             later_values,
             amounts.join(orders, "orderid", "left_semi"),

@@ -11,7 +11,7 @@ from tillhouse.incremental.base import Maintainer
 from tillhouse.incremental.books import VersionBook
 from tillhouse.operators import changes, pricing
 from tillhouse.operators.changes import IMAGES
-from tillhouse.operators.joins import narrowed, splittable, stacked
+from tillhouse.operators.joins import if_few, splittable, stacked
 from tillhouse.operators.ordered import numbered
 from tillhouse.shop import laid_out
 from tillhouse.sources.scratch import materialize
@@ -74,7 +74,7 @@ class Catalogue(Maintainer):
         return [Replace("products", versioned), Replace("price_history", history)]
 
     def update(self, rows: DataFrame) -> list[Write]:
-        products = narrowed(self.store.read("products"), rows.select("new.*"), ["productid"])
+        products = self.store.read("products", if_few(rows.select("new.productid")))
         repricings = pricing.repricings(rows).join(products, "productid", "left_semi")
         history = materialize(self._histories(splittable(repricings)))
         current = history.where("next_seq IS NULL").select("productid", "product_price")
@@ -99,9 +99,9 @@ class Catalogue(Maintainer):
 
     def _histories(self, repricings: DataFrame) -> DataFrame:
         """The repriced products' whole history, numbered anew since a repricing may be late."""
-        stored = self.store.read("price_history")
         repriced = splittable(repricings.select("productid").distinct())
-        prices = stacked([stored.join(repriced, "productid", "left_semi"), repricings])
+        stored = self.store.read("price_history", repriced)
+        prices = stacked([stored, repricings])
         opening_first = [F.col("price_version").eqNullSafe(0).desc(), "seq"]
         placed = numbered(prices.drop("next_seq"), "place", opening_first, by=["productid"])
         following = placed.selectExpr("productid", "place - 1 AS place", "seq AS next_seq")

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.base import Maintainer
+from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.incremental.books import PriceBook, VersionBook
 from tillhouse.operators import changes, derive, movements
 from tillhouse.parallel import together
@@ -35,7 +35,7 @@ def order_writes(store: Store, headers: DataFrame, amounts: DataFrame) -> list[W
     touched = materialize(logged.join(net, "orderid", "full"))
 
     def stored(table: str, name: str) -> DataFrame:
-        rows = store.read(table).join(touched, "orderid", "left_semi")
+        rows = store.read(table, touched.select("orderid"))
         return rows.select("orderid", F.struct("*").alias(name))
 
     def new_total(name: str) -> str:
@@ -69,7 +69,7 @@ def _opening_prices(shop: Shop) -> Replace:
 
 
 def _line_amounts(store: Store, log: DataFrame) -> tuple[DataFrame, list[Write]]:
-    book = PriceBook(store, store.read("opening_prices"))
+    book = PriceBook(store, "opening_prices")
     return book.take_in(changes.feed_of(log, "orderlines"), changes.feed_of(log, "products"))
 
 
@@ -100,7 +100,7 @@ class FixedPriceTotals(Maintainer):
         return self.store.read("order_totals").where("listed").drop("listed")
 
     def _moved_by(self, net: DataFrame) -> Upsert:
-        after = movements.applied(self.store.read("order_totals"), net, ORDERS.key, open_new=True)
+        after = moved_rows(self.store, "order_totals", net, ORDERS.key, open_new=True)
         return Upsert("order_totals", after.withColumn("listed", F.lit(True)), ORDERS.key)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental import orders
-from tillhouse.incremental.base import Maintainer
+from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.incremental.books import CreditBook, PriceBook, VersionBook
 from tillhouse.operators import changes, movements
 from tillhouse.operators.changes import IMAGES
@@ -48,7 +48,7 @@ class Replay(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         feeds = {table: changes.feed_of(rows, table) for table in IMAGES}
-        prices = PriceBook(self.store, self.shop.products)
+        prices = PriceBook(self.store, "products")
         (amounts, price_records), (news, version_records) = together(
             self.store.spark,
             lambda: prices.take_in(feeds["orderlines"], feeds["products"]),
@@ -81,19 +81,18 @@ class Replay(Maintainer):
         edited = (*IMAGES["products"].needed, "product_price")
         new = edits.join(new_prices, "productid", "full").select("productid", F.struct(*edited))
         after = (
-            movements.applied(self.shop.products, sold, PRODUCTS.key)
+            moved_rows(self.store, "products", sold, PRODUCTS.key)
             .join(new.toDF("productid", "new"), "productid", "left")
             .withColumns({name: F.coalesce(F.col("new")[name], name) for name in edited})
         )
         return Upsert("products", after.drop("new"), PRODUCTS.key)
 
     def _customers(self, feeds: Feeds, amounts: DataFrame) -> list[Write]:
-        totals = stacked([self.shop.orders, self.store.read("absent_orders")])
-        credits, records = CreditBook(self.store).take_in(feeds["orders"], amounts, totals)
+        credits, records = CreditBook(self.store).take_in(feeds["orders"], amounts)
         cart_lines = changes.signed_rows(feeds["cartlines"])
         terms = credits.selectExpr("customerid", "credit", "0L AS sign").union(
             cart_lines.selectExpr("customerid", "0L AS credit", "sign")
         )
         net = movements.summed(terms, CUSTOMERS.key, total_paid="credit", cart_count="sign")
-        after = movements.applied(self.shop.customers, net, CUSTOMERS.key)
+        after = moved_rows(self.store, "customers", net, CUSTOMERS.key)
         return [Upsert("customers", after, CUSTOMERS.key), *records]

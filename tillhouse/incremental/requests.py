@@ -9,7 +9,7 @@ from tillhouse.incremental.base import Maintainer
 from tillhouse.operators import mutations
 from tillhouse.operators.constraints import MISSING_ROW, judged_reviews, refusing, sent
 from tillhouse.operators.derive import with_purchased_date
-from tillhouse.operators.joins import narrowed, with_match
+from tillhouse.operators.joins import if_few, with_match
 from tillhouse.schema import CUSTOMERS, FEEDBACK, PASSWORD_REQUESTS, REVIEW_CONTENT, SUBMISSIONS
 from tillhouse.shop import SHOP
 from tillhouse.sources.scratch import materialize
@@ -71,7 +71,8 @@ class ReviewEdits(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         key = list(FEEDBACK.key)
-        reviews = narrowed(self.shop.feedback, rows, key).select(*key, "feedback_date")
+        reviews = self.store.read("feedback", if_few(rows.select(key)))
+        reviews = reviews.select(*key, "feedback_date")
         edits = with_match(judged_reviews(rows, self.shop), reviews.select(key), "_stored")
         edits = materialize(refusing(edits, ~F.col("_stored"), MISSING_ROW, "key"))
 

@@ -30,6 +30,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_LIMIT_BYTES
 
 
+def if_few(keys: DataFrame) -> DataFrame | None:
+    """The keys, set to be broadcast, or None if they are too many for that."""
+    return F.broadcast(keys) if fits_broadcast(keys) else None
+
+
 def narrowing(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFrame]:
     """A filter that spares a large table its shuffle, by dropping keys that a small batch lacks.
 

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import strict_sum
-from tillhouse.sources.scratch import materialize
 
 
 def signed_units() -> Column:
@@ -58,11 +57,8 @@ def applied(
     """
     key = list(key)
     amounts = [name for name in movements.columns if name not in key]
-    # Once their size is known, few movements are broadcast and the table is not shuffled at all.
-    movements = materialize(movements)
-    touched = table.join(movements, key, "left_semi")
     joined = movements.select(*key, F.struct(*amounts).alias("_by")).join(
-        touched.withColumn("_stored", F.lit(True)), key, "left" if open_new else "inner"
+        table.withColumn("_stored", F.lit(True)), key, "left" if open_new else "inner"
     )
     after = {
         name: F.when(F.col("_stored"), F.col(name)).otherwise(0) + F.col("_by")[name]

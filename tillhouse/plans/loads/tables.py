@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value
+from tillhouse.incremental.base import moved_rows
 from tillhouse.operators import loading, movements
 from tillhouse.operators.derive import priced_lines
 from tillhouse.operators.inserts import completed
@@ -174,7 +175,7 @@ def _table_writes(shop: Shop, store: Store, table: Table, verdicts: DataFrame) -
         effects = [(PRODUCTS, movements.of_stock(added)), (ORDERS, movements.of_orders(valued))]
     for parent, net in effects:
         if parent.name in store and set(net.columns) <= set(shop.table(parent.name).columns):
-            after = movements.applied(shop.table(parent.name), net, parent.key)
+            after = moved_rows(store, parent.name, net, parent.key)
             writes.append(Upsert(parent.name, after, parent.key))
     return writes
 

@@ -145,26 +145,26 @@ class Store:
         entry = self._entries[table]
         return [files.join(self.root, folder) for folder in (*entry.parts, *entry.patches)]
 
-    def read(self, table: str, between: tuple[date, date] | None = None) -> DataFrame:
+    def read(
+        self, table: str, keys: DataFrame | None = None, between: tuple[date, date] | None = None
+    ) -> DataFrame:
         """The table's rows.
 
         Args:
+            keys: read only the rows that match these, on columns that no upsert changes. They are
+                picked out before patches are merged, so few keys cause no shuffle of the table.
             between: for a table stored by month, the first and last day wanted. The folders of
                 other months are not opened.
         """
         if table not in self:
             raise KeyError(f"{self.root} has no table '{table}'")
         entry = self._entries[table]
-        rows = self._read_parts(entry, entry.parts, between)
+        rows = _matching(self._read_parts(entry, entry.parts, between), keys)
         if entry.patches:
-            # Unlike an anti join, an outer one lets Spark apply a reader's key lookup first.
-            patched = self._scan(entry.struct, entry.patches).selectExpr(
-                *entry.key, "1 AS _patched"
-            )
-            marked = rows.join(patched, list(entry.key), "left")
-            untouched = marked.where("_patched IS NULL").select(rows.columns)
-            current = self._read_patches(entry, entry.patches).where(f"{DELETED} IS NOT TRUE")
-            rows = untouched.union(current.drop(DELETED))
+            patched = _matching(self._scan(entry.struct, entry.patches), keys)
+            untouched = rows.join(patched, list(entry.key), "left_anti").select(rows.columns)
+            current = self._read_patches(entry, entry.patches, keys)
+            rows = untouched.union(current.where(f"{DELETED} IS NOT TRUE").drop(DELETED))
         return rows.where(F.col(entry.monthly_by).between(*between)) if between else rows
 
     def refresh(self) -> None:
@@ -234,10 +234,12 @@ class Store:
             rows = rows.where(F.col(MONTH).between(*[month_number(F.lit(day)) for day in between]))
         return rows.drop(MONTH)
 
-    def _read_patches(self, entry: _Entry, folders: Iterable[str]) -> DataFrame:
+    def _read_patches(
+        self, entry: _Entry, folders: Iterable[str], keys: DataFrame | None = None
+    ) -> DataFrame:
         """The newest patch row of every patched key, deletions included."""
         schema = entry.struct.add(DELETED, BooleanType())
-        patches = [self._scan(schema, [folder]) for folder in folders]
+        patches = [_matching(self._scan(schema, [folder]), keys) for folder in folders]
         if len(patches) == 1:
             return patches[0]
         placed = [patch.withColumn("_place", F.lit(place)) for place, patch in enumerate(patches)]
@@ -282,6 +284,10 @@ class Store:
         return folder
 
 
+def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
+    return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
+
+
 def _extended(
     folders: _Folders,
     rows: DataFrame,

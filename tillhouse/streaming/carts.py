@@ -64,7 +64,7 @@ class CartSessions(Maintainer):
             *[F.count_if(F.col("op") == op).alias(name) for name, op in _COUNTED_OPS.items()],
         )
         reach = rows.groupBy("customerid").agg((F.min("ts") - gap).alias("reach"))
-        stored = self.store.read("cart_sessions").join(reach, "customerid", "left_semi")
+        stored = self.store.read("cart_sessions", reach.select("customerid"))
         nearby = stored.join(reach, "customerid").where("session_end >= reach").drop("reach")
 
         in_time = Window.partitionBy("customerid").orderBy("session_start")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.base import Maintainer
 from tillhouse.incremental.books import overtaken
 from tillhouse.operators import changes, movements
-from tillhouse.operators.joins import narrowed, stacked
+from tillhouse.operators.joins import if_few, stacked
 from tillhouse.operators.ordered import first_rows, total, with_running
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
@@ -43,7 +43,7 @@ class SoldOutAlerts(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         lines = changes.signed_rows(rows)
-        stock = narrowed(self.store.read("stock"), lines, ["productid"])
+        stock = self.store.read("stock", if_few(lines.select("productid")))
         steps = materialize(
             movements.summed(lines, ["productid", "seq"], step=-movements.signed_units())
             .where("step <> 0")
