@@ -78,3 +78,13 @@ def test_a_bad_row_can_fail_the_batch_but_an_unverified_review_cannot(spark, sho
     assert rows_of(judge((1, 1, 1, 5), (2, 1, 2, 9)), "outcome") == [("loaded",), ("unverified",)]
     with pytest.raises(LoadRefused, match=r"row 1 of feedback: check \(rate\)"):
         judge((1, 1, 1, 9))
+
+
+def test_completed_rows_are_written_per_table_as_sent(spark, tmp_path):
+    sent = insert(1, "orders", customerid=4, order_status=None, payment_method="cash")
+    data = write_tables(tmp_path / "data", inserts=[sent, sent, insert(2, "categories")])
+    jobs.insert_defaults(spark, data, tmp_path / "out")
+    store = Store(spark, tmp_path / "out")
+    orders = store.read("completed_orders").drop("statement_id", "ts")
+    assert rows_of(orders) == [(1, 4, "2023-07-01", None, "cash")]
+    assert rows_of(store.read("completed_categories"), "row_id", "category_name") == [(2, None)]

@@ -8,9 +8,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.making import category, customer, frame, line, order, product, write_tables
-from tillhouse import Shop
+from tillhouse import Shop, jobs
 from tillhouse.operators import lookups
 
 TEXTS = st.text("aAbé%_\\.*[ \n🙂", max_size=10)
@@ -89,3 +89,12 @@ def test_sql_arguments_are_values_and_never_sql(spark, registered):
 
     assert found("it's") == 1
     assert found("' OR '' = '") == 0
+
+
+@pytest.mark.parametrize("tables", ["odd", "sf0.001"])
+def test_the_calls_of_two_shops_can_be_answered_at_once(spark, side_by_side, folder_of, tables):
+    def case(folder, tables):
+        answers = jobs.sql_table_functions(spark, folder_of(tables))
+        assert_matches_sql(answers, jobs.sql_table_functions, folder_of(tables))
+
+    side_by_side(case)

@@ -106,7 +106,8 @@ def register_sql_functions(spark: SparkSession, shop: Shop) -> None:
     """Make `search`, `purchase_history`, `detail_order` and `bestseller` usable after FROM.
 
     They are SQL functions, so the optimizer inlines them. A `LATERAL` call with arguments from
-    another table becomes an equi-join, not one query per row.
+    another table becomes an equi-join, not one query per row. Registering another shop in the same
+    session replaces them.
     """
     wanted = patterns.fragment_sql("argument")
     matches = patterns.matches_sql("lower_name", "lower(argument)", patterns.regex_sql("argument"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from threading import Lock
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,9 @@ _CALLS_AND_AMOUNTS = {
     "bestseller": ("bestseller(asked.arg_text)", "total_sale"),
 }
 
+# A session has one set of these functions, which must stay with one shop until its calls are bound.
+_REGISTRATION = Lock()
+
 
 def _arguments(spark: SparkSession, data_dir: str, function: str, name: str) -> DataFrame:
     argument = F.col("arg_orderid" if function == "detail_order" else "arg_text")
@@ -59,7 +64,6 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns, for each function and argument, how often it was called, how many rows one call
     returns, and the sum of their prices, order values, subtotals or units sold.
     """
-    lookups.register_sql_functions(spark, Shop.open(spark, data_dir))
     by_id = F.col("function_name") == "detail_order"
     asked = materialize(
         read_log(spark, data_dir, CALLS)
@@ -87,6 +91,8 @@ def sql_table_functions(spark: SparkSession, data_dir: str) -> DataFrame:
             arguments=arguments,
         )
 
+    with _REGISTRATION:
+        lookups.register_sql_functions(spark, Shop.open(spark, data_dir))
+        results = stacked(concurrently(spark, answers, _CALLS_AND_AMOUNTS))
     key = ["function_name", "argument"]
-    results = stacked(concurrently(spark, answers, _CALLS_AND_AMOUNTS))
     return with_totals(asked.select(*key, "calls"), results, key)
