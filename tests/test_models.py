@@ -110,9 +110,8 @@ def test_recommendations_beat_the_most_popular_products(spark, data_dir, tables,
     assert recommended.keys() == earlier.keys()
     hits = naive_hits = 0
     for customerid, bought in earlier.items():
-        assert len(recommended[customerid]) == len(
-            recommended[customerid] & buyers.keys() - bought
-        ) == 10
+        assert len(recommended[customerid]) == 10
+        assert recommended[customerid] <= buyers.keys() - bought
         hits += bool(later[customerid] & recommended[customerid])
         naive_hits += not later[customerid].isdisjoint([p for p in popular if p not in bought][:10])
     assert hits > naive_hits

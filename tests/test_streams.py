@@ -134,9 +134,8 @@ LATE_CHANGES = {
 def test_late_changes_correct_what_was_stored(spark, side_by_side, story):
     def case(folder, story):
         job, late, tables, expected = LATE_CHANGES[story]
-        assert before_and_after(
-            spark, folder, job, late, products=[product(1)], **tables
-        ) == expected
+        results = before_and_after(spark, folder, job, late, products=[product(1)], **tables)
+        assert results == expected
 
     side_by_side(case)
 

@@ -98,37 +98,32 @@ def reconcile_stock(spark: SparkSession, data_dir: str) -> DataFrame:
 
     `drift` is the excess of the running figure, and so also what the running stock falls short by.
     """
-    products = Shop.open(spark, data_dir).stocked_products
-    return _drift(spark, data_dir, "orderlines", products, "productid", "total_sale", "quantity")
+    shop, log = Shop.open(spark, data_dir), read_log(spark, data_dir, CHANGES)
+    net = _claimed_and_actual(shop, log, "orderlines", "productid", amount="quantity")
+    return _drift(shop.stocked_products, net, "productid", "total_sale")
 
 
 def reconcile_cart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find customers whose running cart count differs from the lines that end up in their cart."""
-    customers = Shop.open(spark, data_dir).table("customers", "cart_count")
-    return _drift(spark, data_dir, "cartlines", customers, "customerid", "cart_count", "1")
-
-
-def _drift(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    parents: DataFrame,
-    key: str,
-    figure: str,
-    amount: str,
-) -> DataFrame:
-    """Reconcile a parent's `figure`: the sum of the SQL expression `amount` over `table`."""
-    feed = materialize(changes.feed_of(read_log(spark, data_dir, CHANGES), table).distinct())
+    shop, log = Shop.open(spark, data_dir), read_log(spark, data_dir, CHANGES)
+    net = _claimed_and_actual(shop, log, "cartlines", "customerid", amount="1")
+    return _drift(shop.table("customers", "cart_count"), net, "customerid", "cart_count")
+
+
+def _claimed_and_actual(shop: Shop, log: DataFrame, table: str, key: str, amount: str) -> DataFrame:
+    """How far the log says that a table's sum of `amount` moved per key, and how far it did."""
+    feed = materialize(changes.feed_of(log, table).distinct())
     writes = materialize(changes.last_writes(feed, table))
-    overwritten = (
-        Shop.open(spark, data_dir).table(table).join(writes, list(IMAGES[table].key), "left_semi")
-    )
+    overwritten = shop.table(table).join(writes, list(IMAGES[table].key), "left_semi")
     terms = [
         changes.signed_rows(feed).selectExpr(key, f"sign * {amount} AS claimed", "0L AS actual"),
         overwritten.selectExpr(key, "0L AS claimed", f"-1L * {amount} AS actual"),
         writes.where(~F.col(DELETED)).selectExpr(key, "0L AS claimed", f"{amount} AS actual"),
     ]
-    net = summed(stacked(terms), [key], claimed="claimed", actual="actual")
+    return summed(stacked(terms), [key], claimed="claimed", actual="actual")
+
+
+def _drift(parents: DataFrame, net: DataFrame, key: str, figure: str) -> DataFrame:
     return parents.join(net.where("claimed <> actual"), key).selectExpr(
         key,
         f"{figure} + claimed AS running_{figure}",
