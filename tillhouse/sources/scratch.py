@@ -8,9 +8,9 @@ application are ever removed.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.parallel import concurrently
 from tillhouse.sources import files
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
@@ -31,7 +33,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
     return context.getCheckpointDir()
@@ -73,3 +75,18 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         _scope_folder.reset(token)
         file_system, location = files.locate(spark, folder)
         file_system.delete(location, True)
+
+
+def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `compute` returns, and free at once the disk that was needed on the way.
+
+    That is whatever it materializes itself, and its shuffle files, which Spark would otherwise
+    keep until a garbage collection happens to find them.
+    """
+    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        with scratch_scope(spark):
+            return outside.run(materialize, compute())
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
