@@ -1,35 +1,13 @@
-"""An in-memory shop that takes one write after another and keeps every rule."""
+"""An in-memory shop that takes the rows of a snapshot one after another and keeps every rule."""
 
 from __future__ import annotations
 
-from collections import defaultdict
 from contextlib import suppress
 from datetime import date
 from decimal import Decimal
 
-from tests.one_by_one import Refused, change_password, check, in_order, key_of, sent_values, typed
-from tillhouse.operators.changes import IMAGES
-from tillhouse.schema import REVIEW_CONTENT, TABLES
-
-
-def images_of(change: dict) -> tuple[dict | None, dict | None]:
-    """The old and the new row of a well-formed change."""
-    image = IMAGES.get(change["table_name"])
-    if not image or change["op"] not in image.ops:
-        raise Refused("malformed")
-
-    def side(name: str) -> dict:
-        nested = change[f"{name}_row"] or {}
-        row = {c: change.get(f"{name}_{c}", nested.get(c)) for c in image.columns}
-        if any(row[column] is None for column in (*image.key, *image.needed)):
-            raise Refused("malformed")
-        return row
-
-    old = None if change["op"] == "INSERT" else side("old")
-    new = None if change["op"] == "DELETE" else side("new")
-    if image.fixed_key and old and new and any(old[c] != new[c] for c in image.key):
-        raise Refused("malformed")
-    return old, new
+from tests.one_by_one import Refused, check, key_of, typed
+from tillhouse.schema import TABLES
 
 
 class SerialShop:
@@ -41,123 +19,42 @@ class SerialShop:
         for table in TABLES:
             for row in data[table]:
                 with suppress(Refused):
-                    self.write(table, None, row)
+                    self.insert(table, row)
         for order in self.rows["orders"].values():
             if order["order_status"] == "delivered":
                 self.add("customers", order["customerid"], total_paid=order["order_price"])
 
-    def run(self) -> list[tuple]:
-        """Apply all four logs, and return the source, id and outcome of every write."""
-        outcomes = []
-        for (source, number, _), rows in self.transactions():
-            before = {table: dict(stored) for table, stored in self.rows.items()}
-            results = [self.attempt(source, row) for row in rows]
-            failed = not set(results) <= {"applied", "unverified"}
-            if failed:
-                self.rows = before
-            for row, result in zip(rows, results):
-                outcome = "rolled_back" if failed and result == "applied" else result
-                outcomes.append((source, row.get("row_id", number), outcome))
-        return sorted(outcomes)
-
-    def transactions(self) -> list[tuple[tuple, list[dict]]]:
-        """The writes by transaction, in time order, with an id for each insert that needs one."""
-        found = defaultdict(list)
-        last_id = {name: max(self.rows[name], default=(0,))[0] for name in TABLES}
-        for row in in_order(self.data["changes"], "seq"):
-            found["shop_changes", row["seq"], ""].append(row)
-            with suppress(Refused):
-                if row["table_name"] == "orders" and (new := images_of(row)[1]):
-                    last_id["orders"] = max(last_id["orders"], new["orderid"])
-        for row in in_order(self.data["inserts"], "row_id"):
-            table = row["table_name"]
-            new_id = last_id[table] = last_id.get(table, 0) + 1
-            found["shop_inserts", row["statement_id"], table].append(row | {"new_id": new_id})
-        for row in in_order(self.data["submissions"], "submission_id"):
-            found["review_submissions", row["submission_id"], ""].append(row)
-        for row in in_order(self.data["passwords"], "request_id"):
-            found["password_requests", row["request_id"], ""].append(row)
-        return sorted(found.items(), key=lambda item: (max(row["ts"] for row in item[1]), item[0]))
-
-    def attempt(self, source: str, row: dict) -> str:
-        try:
-            getattr(self, f"from_{source}")(row)
-        except Refused as refusal:
-            return str(refusal)
-        return "applied"
-
-    def from_shop_inserts(self, row: dict) -> None:
-        if row["table_name"] not in TABLES:
-            raise Refused("malformed")
-        table = TABLES[row["table_name"]]
-        own_id = {table.generated_id: row["new_id"]} if table.generated_id else {}
-        self.write(table.name, None, sent_values(row) | own_id)
-
-    def from_shop_changes(self, row: dict) -> None:
-        old, new = images_of(row)
-        self.write(row["table_name"], old and key_of(row["table_name"], old), new)
-
-    def from_review_submissions(self, row: dict) -> None:
-        values = {name: row[name] for name in ("customerid", "productid", *REVIEW_CONTENT)}
-        if row["op"] == "INSERT":
-            self.write("feedback", None, values | {"feedback_date": row["ts"].date()})
-        elif row["op"] == "UPDATE":
-            self.write("feedback", key_of("feedback", values), values)
-        else:
-            raise Refused("malformed")
-
-    def from_password_requests(self, row: dict) -> None:
-        if (outcome := change_password(self.account(row["username"]), row)) != "updated":
-            raise Refused(outcome)
-
-    def write(self, table: str, old_key: tuple | None, values: dict | None) -> None:
-        """Insert, update or delete one row."""
-        stored = self.rows[table]
-        if values:
-            values = typed(table, values)
-            if table == "feedback":
-                values["purchased_date"] = self.first_purchase(values)
-            check(table, values)
-        if old_key and old_key not in stored:
-            raise Refused("missing_row")
-
-        old = stored.get(old_key)
-        new = values and (old | values if old else self.with_first_figures(table, values))
-        if new:
-            self.check_keys(table, old_key, new)
-        elif table == "orders" and any(key[0] == old_key[0] for key in self.rows["orderlines"]):
-            raise Refused("restricted")
-
-        stored.pop(old_key, None)
-        if new:
-            stored[key_of(table, new)] = new
-        self.update_figures(table, old, new)
-
-    def check_keys(self, table: str, old_key: tuple | None, new: dict) -> None:
-        if key_of(table, new) in self.rows[table] and key_of(table, new) != old_key:
+    def insert(self, table: str, values: dict) -> None:
+        values = typed(table, values)
+        if table == "feedback":
+            values["purchased_date"] = self.first_purchase(values)
+        check(table, values)
+        row = self.with_first_figures(table, values)
+        self.check_keys(table, row)
+        self.rows[table][key_of(table, row)] = row
+        self.update_figures(table, row)
+
+    def check_keys(self, table: str, row: dict) -> None:
+        if key_of(table, row) in self.rows[table]:
             raise Refused("duplicate")
-        if table == "customers" and self.account(new["username"]):
+        if table == "customers" and self.account(row["username"]):
             raise Refused("duplicate")
         for field in TABLES[table].foreign_keys:
-            parent_id = new[field.name]
+            parent_id = row[field.name]
             if parent_id is not None and (parent_id,) not in self.rows[field.parent]:
                 raise Refused("foreign_key")
 
-    def update_figures(self, table: str, old: dict | None, new: dict | None) -> None:
+    def update_figures(self, table: str, row: dict) -> None:
         if table == "products":
-            hundreds = int(Decimal(new["original_price"]) // 100)
-            new["product_price"] = hundreds * (100 - new["discount"])
-        was_open = table == "orders" and old and old["order_status"] != "delivered"
-        if was_open and new and new["order_status"] == "delivered":
-            self.add("customers", old["customerid"], total_paid=new["order_price"])
-        for sign, row in ((-1, old), (1, new)):
-            if row and table == "cartlines":
-                self.add("customers", row["customerid"], cart_count=sign)
-            if row and table == "orderlines":
-                units = sign * row["quantity"]
-                price = self.rows["products"][(row["productid"],)]["product_price"]
-                self.add("products", row["productid"], total_sale=units, stock=-units)
-                self.add("orders", row["orderid"], order_price=units * price, order_count=sign)
+            hundreds = int(Decimal(row["original_price"]) // 100)
+            row["product_price"] = hundreds * (100 - row["discount"])
+        if table == "cartlines":
+            self.add("customers", row["customerid"], cart_count=1)
+        if table == "orderlines":
+            units = row["quantity"]
+            price = self.rows["products"][(row["productid"],)]["product_price"]
+            self.add("products", row["productid"], total_sale=units, stock=-units)
+            self.add("orders", row["orderid"], order_price=units * price, order_count=1)
 
     def add(self, table: str, row_id: int | None, **amounts: int) -> None:
         if row := self.rows[table].get((row_id,)):

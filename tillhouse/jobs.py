@@ -89,7 +89,6 @@ from tillhouse.plans.reports.standard import (
     publish_reports,
     sold_out_products,
 )
-from tillhouse.plans.workflows.all_writes import apply_all_writes
 from tillhouse.plans.workflows.build import build_shop
 from tillhouse.plans.workflows.orders import fulfil_orders, replay_change_log
 from tillhouse.streaming.carts import stream_cart_contents, stream_cart_sessions
@@ -108,7 +107,6 @@ from tillhouse.streaming.reviews import stream_live_review_gate, stream_verified
 
 __all__ = [
     "advance_order_status",
-    "apply_all_writes",
     "apply_cart_changes",
     "apply_deliveries",
     "apply_feedback_edits",

@@ -14,11 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators import constraints, derive
+from tillhouse.operators.claims import losing_claimants
 from tillhouse.operators.constraints import DUPLICATE, UNVERIFIED, refusing, refusing_matches, sent
 from tillhouse.operators.inserts import with_defaults
 from tillhouse.operators.joins import narrowing, splittable, stacked, with_match
 from tillhouse.operators.ordered import numbered
-from tillhouse.operators.serial import losing_claimants
 from tillhouse.schema import FEEDBACK, PRODUCTS, Table
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize
