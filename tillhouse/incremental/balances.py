@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.operators import changes, derive, movements
-from tillhouse.operators.joins import narrowed
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Create, Replace, Upsert, Write
 
 
@@ -55,7 +55,7 @@ class Stock(Balance):
 
     def opening(self) -> list[Write]:
         stocked = self.shop.stocked_products.select("productid", "total_sale", "stock")
-        return [Replace(self.table, stocked)]
+        return [Replace(self.table, stocked, ranged_by="productid")]
 
     def net_change(self, feed: DataFrame) -> DataFrame:
         return movements.of_stock(changes.signed_rows(feed))
@@ -69,8 +69,8 @@ class CartCounts(Balance):
     key = ("customerid",)
 
     def opening(self) -> list[Write]:
-        counted = self.shop.table("customers", "cart_count")
-        return [Replace(self.table, counted.select("customerid", "cart_count"))]
+        counted = self.shop.table("customers", "cart_count").select("customerid", "cart_count")
+        return [Replace(self.table, counted, ranged_by="customerid")]
 
     def net_change(self, feed: DataFrame) -> DataFrame:
         return movements.of_carts(changes.signed_rows(feed))
@@ -85,16 +85,16 @@ class Spend(Balance):
 
     def opening(self) -> list[Write]:
         totals = derive.order_totals(self.shop.orderlines, self.shop.products)
-        self.store.stage(Replace("order_values", totals.drop("order_count")))
+        self.store.stage(Replace("order_values", totals.drop("order_count"), ranged_by="orderid"))
         customers = self.shop.customers.selectExpr("customerid", "0L AS deliveries")
         orders = self.shop.orders.drop("order_price")
         valued = orders.join(self.store.read("order_values"), "orderid")
-        return [Replace(self.table, derive.with_total_paid(customers, valued))]
+        spend = derive.with_total_paid(customers, valued)
+        return [Replace(self.table, spend, ranged_by="customerid")]
 
     def net_change(self, feed: DataFrame) -> DataFrame:
-        deliveries = changes.deliveries(feed)
-        values = narrowed(self.store.read("order_values"), deliveries, ["orderid"])
-        times = deliveries.groupBy("orderid", "customerid").count()
+        times = materialize(changes.deliveries(feed).groupBy("orderid", "customerid").count())
+        values = self.store.read("order_values", times.select("orderid"))
         valued = derive.with_totals(times, values, ["orderid"])
         credit = F.col("count") * F.col("order_price")
         return movements.summed(valued, self.key, deliveries="count", total_paid=credit)

@@ -12,7 +12,7 @@ from tillhouse.operators import movements
 from tillhouse.parallel import together
 from tillhouse.schema import CHANGES, Log
 from tillhouse.shop import Shop
-from tillhouse.sources.ledger import unseen
+from tillhouse.sources.ledger import claim_ids, edit_in, unseen
 from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Append, Store, Write
@@ -32,15 +32,15 @@ class Maintainer(ABC):
     logs: ClassVar[tuple[Log, ...]] = (CHANGES,)
     owner: ClassVar[str | None] = None
 
-    def __init__(self, shop: Shop, store: Store) -> None:
-        self.shop = shop
+    def __init__(self, data_dir: str, store: Store) -> None:
+        self.data_dir = str(data_dir)
+        self.shop = Shop.open(store.spark, data_dir)
         self.store = store
 
     @classmethod
     def attached(cls, spark: SparkSession, data_dir: str, out_dir: str | None) -> Self:
         """A maintainer of the store in `out_dir` that starts from the shop in `data_dir`."""
-        store = Store.for_job(spark, out_dir, cls.owner or cls.__name__)
-        return cls(Shop.open(spark, data_dir), store)
+        return cls(data_dir, Store.for_job(spark, out_dir, cls.owner or cls.__name__))
 
     @property
     def ledger(self) -> str:
@@ -91,15 +91,20 @@ def apply_log(
 
     Args:
         up_to: leave rows with a higher id for a later run.
+
+    Raises:
+        IdsTaken: a bulk edit's changes and others that the store gets have the same numbers.
     """
     (log,) = kind.logs
     maintainer = kind.attached(spark, data_dir, out_dir)
     store, ledger = maintainer.store, maintainer.ledger
     rows = read_log(spark, data_dir, log)
+    notes = claim_ids(store, rows, log, ledger, edit_in(spark, data_dir))
     if up_to is not None:
         rows = rows.where(rows[log.id] <= up_to)
     rows = unseen(maintainer.relevant(rows), store, ledger, log.id).distinct()
     with scratch_scope(spark):
         _, fresh = together(spark, maintainer.open, lambda: materialize(rows))
-        store.commit(*maintainer.update(fresh), Append(ledger, fresh.select(log.id)))
+        if ledger not in store or not fresh.isEmpty():
+            store.commit(*maintainer.update(fresh), Append(ledger, fresh.select(log.id)), **notes)
     return maintainer.result()

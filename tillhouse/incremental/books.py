@@ -14,21 +14,21 @@ from tillhouse.operators import changes, movements, pricing
 from tillhouse.operators.changes import ROW_ID
 from tillhouse.operators.joins import if_few, splittable, stacked
 from tillhouse.sources.scratch import materialize, materialize_all
-from tillhouse.sources.store import Append, Create, Store, Upsert, Write
+from tillhouse.sources.store import Append, Create, Replace, Store, Upsert, Write
 
 _ROW_ID_COLUMNS = "first_id BIGINT, last_id BIGINT, table_name STRING"
 _IMAGE_COLUMNS = "seq BIGINT, sign BIGINT, orderid BIGINT, productid BIGINT, quantity INT"
 
 
-def overtaken(stored: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """The stored rows that come after a row of the batch with the same key, going by `seq`.
+def overtaken(stored: DataFrame, batch: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """The stored rows that come after a row of the batch with the same key, going by `order`.
 
-    Files that end before the batch's first `seq` are skipped, so the work follows how late the
+    Files that end before the batch's first row are skipped, so the work follows how late the
     batch is and not how long the history.
     """
-    recent = stored.where(F.col("seq") > batch.agg(F.min("seq")).scalar())
-    since = splittable(batch.groupBy(key).agg(F.min("seq").alias("since")))
-    return splittable(recent.join(since, key).where("seq > since").select(stored.columns))
+    recent = stored.where(F.col(order) > batch.agg(F.min(order)).scalar())
+    since = splittable(batch.groupBy(key).agg(F.min(order).alias("since")))
+    return splittable(recent.join(since, key).where(f"{order} > since").select(stored.columns))
 
 
 class VersionBook:
@@ -107,6 +107,14 @@ class PriceBook:
         later = overtaken(self.steps, repriced, "productid")
         return pricing.latest_prices(repriced.union(later))
 
+    def amended(self, products: DataFrame) -> Replace:
+        """Let the products' `product_price`, which was set outside the log, hold from now on."""
+        edited = self.steps.join(products.selectExpr("productid", "product_price AS set"), "productid")
+        last = edited.groupBy("productid", "set").agg(F.max("seq").alias("seq"))
+        steps = self.steps.join(last, ["productid", "seq"], "left")
+        price = F.coalesce("set", "product_price")
+        return Replace("price_steps", steps.withColumn("product_price", price).drop("set"))
+
     def _repricings(self, product_feed: DataFrame) -> DataFrame:
         return pricing.repricings(product_feed).select(self.steps.columns)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from typing import ClassVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import month_number
 from tillhouse.incremental.base import Maintainer
 from tillhouse.incremental.books import VersionBook
 from tillhouse.operators import changes, pricing
@@ -21,7 +23,7 @@ OPENING_SEQ = -1
 
 
 class Merge(Maintainer):
-    """One shop table with its changes merged in, rewritten as a fresh snapshot by each batch."""
+    """One shop table with its changes merged in, published as a fresh snapshot by each batch."""
 
     table: ClassVar[str]
 
@@ -34,9 +36,8 @@ class Merge(Maintainer):
     def update(self, rows: DataFrame) -> list[Write]:
         feeds = {self.table: changes.feed_of(rows, self.table)}
         news, records = VersionBook(self.store).take_in(feeds)
-        current = self.shop.overlaid(self.store).table(self.table)
         return [
-            laid_out(self.table, changes.overwritten(current, news[self.table], self.table)),
+            self.snapshot(news[self.table]),
             *records,
             Append("malformed_changes", rows.where(changes.is_malformed())),
         ]
@@ -44,14 +45,29 @@ class Merge(Maintainer):
     def result(self) -> DataFrame:
         return self.store.read(self.table)
 
+    def snapshot(self, writes: DataFrame) -> Replace:
+        """The table after `changes.last_writes`."""
+        current = self.shop.overlaid(self.store).table(self.table)
+        return laid_out(self.table, changes.overwritten(current, writes, self.table))
+
 
 class MergedOrderLines(Merge):
     table = "orderlines"
 
 
 class MergedOrders(Merge):
+    """After the first batch, only the months that a changed order leaves or enters are written."""
+
     table = "orders"
 
+    def snapshot(self, writes: DataFrame) -> Replace:
+        if self.table not in self.store:
+            return super().snapshot(writes)
+        moving = stacked([self.store.read(self.table, writes.select("orderid")), writes])
+        months = moving.agg(F.collect_set(month_number("order_date"))).first()[0]
+        merged = changes.overwritten(self.store.read_months(self.table, months), writes, self.table)
+        return replace(laid_out(self.table, merged), months=months)
+
 
 class Catalogue(Maintainer):
     """The products with their current values and prices, and every price each has had."""

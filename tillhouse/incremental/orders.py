@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.incremental.books import PriceBook, VersionBook
 from tillhouse.operators import changes, derive, movements
+from tillhouse.operators.joins import if_few
 from tillhouse.parallel import together
 from tillhouse.schema import ORDERS
 from tillhouse.shop import Shop
@@ -65,7 +66,8 @@ def _net(amounts: DataFrame) -> DataFrame:
 
 
 def _opening_prices(shop: Shop) -> Replace:
-    return Replace("opening_prices", shop.products.select("productid", "product_price"))
+    prices = shop.products.select("productid", "product_price")
+    return Replace("opening_prices", prices, ranged_by="productid")
 
 
 def _line_amounts(store: Store, log: DataFrame) -> tuple[DataFrame, list[Write]]:
@@ -87,14 +89,15 @@ class FixedPriceTotals(Maintainer):
             *[f"IF(order_count IS NULL, 0, {name}) AS {name}" for name in TOTALS],
             "listed",
         )
-        return [Replace("order_totals", either), _opening_prices(self.shop)]
+        return [Replace("order_totals", either, ranged_by="orderid"), _opening_prices(self.shop)]
 
     def relevant(self, rows: DataFrame) -> DataFrame:
         return changes.feed_of(rows, "orderlines")
 
     def update(self, rows: DataFrame) -> list[Write]:
-        lines = derive.priced_lines(changes.signed_rows(rows), self.store.read("opening_prices"))
-        return [self._moved_by(movements.of_orders(lines))]
+        lines = changes.signed_rows(rows)
+        prices = self.store.read("opening_prices", if_few(lines.select("productid")))
+        return [self._moved_by(movements.of_orders(derive.priced_lines(lines, prices)))]
 
     def result(self) -> DataFrame:
         return self.store.read("order_totals").where("listed").drop("listed")
@@ -123,7 +126,7 @@ class LiveOrders(Maintainer):
 
     def opening(self) -> list[Write]:
         return [
-            Replace("orders", self.shop.totalled_orders),
+            Replace("orders", self.shop.totalled_orders, ranged_by="orderid"),
             absent_orders(self.shop),
             _opening_prices(self.shop),
             *PriceBook.TABLES,

@@ -14,6 +14,7 @@ from tillhouse.operators.joins import stacked
 from tillhouse.parallel import together
 from tillhouse.schema import CARTLINES, CUSTOMERS, ORDERLINES, PRODUCTS
 from tillhouse.shop import SHOP
+from tillhouse.sources.ledger import IdsTaken
 from tillhouse.sources.store import Append, Upsert, Write
 
 Feeds = dict[str, DataFrame]
@@ -48,6 +49,7 @@ class Replay(Maintainer):
 
     def update(self, rows: DataFrame) -> list[Write]:
         feeds = {table: changes.feed_of(rows, table) for table in IMAGES}
+        self._refuse_loaded_ids(feeds["orders"])
         prices = PriceBook(self.store, "products")
         (amounts, price_records), (news, version_records) = together(
             self.store.spark,
@@ -65,8 +67,8 @@ class Replay(Maintainer):
             product_write,
             *order_writes,
             *customer_writes,
-            Upsert("orderlines", news["orderlines"], ORDERLINES.key),
-            Upsert("cartlines", news["cartlines"], CARTLINES.key),
+            Upsert("orderlines", news["orderlines"].drop("last_seq"), ORDERLINES.key),
+            Upsert("cartlines", news["cartlines"].drop("last_seq"), CARTLINES.key),
             *price_records,
             *version_records,
             Append("malformed_changes", rows.where(changes.is_malformed())),
@@ -75,6 +77,13 @@ class Replay(Maintainer):
     def result(self) -> DataFrame:
         return self.store.read("customers").select("customerid", "total_paid", "cart_count")
 
+    def _refuse_loaded_ids(self, order_feed: DataFrame) -> None:
+        """A load and the log's source both give new orders the next ids, unaware of each other."""
+        if "orders_outcomes" in self.store:
+            inserted = order_feed.where("op = 'INSERT'").select("new.orderid")
+            if clash := self.store.read("orders_outcomes", inserted).first():
+                raise IdsTaken(f"the log inserts order {clash.orderid}, an id that a load gave out")
+
     def _products(self, feeds: Feeds, edits: DataFrame, new_prices: DataFrame) -> Write:
         only_edited = feeds["products"].selectExpr("new.productid", "0L AS sign", "0 AS quantity")
         sold = movements.of_stock(stacked([changes.signed_rows(feeds["orderlines"]), only_edited]))

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.base import Maintainer
+from tillhouse.incremental.books import overtaken
 from tillhouse.operators import mutations
 from tillhouse.operators.constraints import MISSING_ROW, judged_reviews, refusing, sent
 from tillhouse.operators.derive import with_purchased_date
-from tillhouse.operators.joins import if_few, with_match
+from tillhouse.operators.joins import if_few, stacked, with_match
 from tillhouse.schema import CUSTOMERS, FEEDBACK, PASSWORD_REQUESTS, REVIEW_CONTENT, SUBMISSIONS
 from tillhouse.shop import SHOP
+from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Upsert, Write
 
@@ -99,7 +101,11 @@ class ReviewEdits(Maintainer):
 
 
 class Passwords(Maintainer):
-    """Customers with their current passwords, and the outcome of every request to change one."""
+    """Customers with their current passwords, and the outcome of every request to change one.
+
+    A late request reopens its account's later ones. Their passwords are never stored, so they are
+    read again from the data folders that they came in.
+    """
 
     logs = (PASSWORD_REQUESTS,)
     owner = SHOP
@@ -113,13 +119,36 @@ class Passwords(Maintainer):
         )
 
     def update(self, rows: DataFrame) -> list[Write]:
-        update = mutations.guarded_update(
-            self.shop.customers, rows, "username", CUSTOMERS["password"]
-        )
+        folders = sorted({*self.store.notes.get("request_folders", []), self.data_dir})
+        self.store.notes["request_folders"] = folders
+        customers = self.shop.customers
+        if "password_outcomes" in self.store:
+            reopened = materialize(overtaken(self.result(), rows, "username", "request_id"))
+            if not reopened.isEmpty():
+                customers, again = self._rewound(reopened, folders)
+                rows = rows.unionByName(again)
+        update = mutations.guarded_update(customers, rows, "username", CUSTOMERS["password"])
         return [
             Upsert("customers", update.changed, CUSTOMERS.key),
-            Append("password_outcomes", update.outcomes),
+            Upsert("password_outcomes", update.outcomes, ["request_id"]),
         ]
 
     def result(self) -> DataFrame:
         return self.store.read("password_outcomes")
+
+    def _rewound(self, reopened: DataFrame, folders: list[str]) -> tuple[DataFrame, DataFrame]:
+        """The customers as they were before the reopened requests, and those requests."""
+        logs = stacked(read_log(self.store.spark, folder, PASSWORD_REQUESTS) for folder in folders)
+        requests = self.relevant(logs).join(reopened.drop("username"), "request_id")
+        requests = materialize(requests.distinct())
+        if requests.count() < reopened.count():
+            raise LookupError(f"a late request precedes others that are no longer in {folders}")
+        # An account's first success quoted the password that it had until then.
+        earlier = (
+            requests.where(F.col("outcome") == mutations.UPDATED)
+            .groupBy("username")
+            .agg(F.min_by("expected", "request_id").alias("earlier"))
+        )
+        customers = self.shop.customers.join(earlier, "username", "left")
+        customers = customers.withColumn("password", F.coalesce("earlier", "password"))
+        return customers.select(self.shop.customers.columns), requests.drop("outcome")

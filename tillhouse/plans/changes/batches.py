@@ -84,6 +84,6 @@ def guarded_update(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Apply password changes, each only if it quotes the password current at its turn.
 
     The outcome is `updated`, `mismatch` (also for an unknown user), `too_long`, or `skipped` for a
-    request with a null. Within a run requests go by id; one that misses its run goes with the next.
+    request with a null. Requests go by id, and one that arrives late revises those after it.
     """
     return apply_log(Passwords, spark, data_dir, out_dir)

@@ -14,10 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import line_value
-from tillhouse.incremental.base import moved_rows
-from tillhouse.operators import loading, movements
+from tillhouse.incremental.figures import figure_writes, line_movements
+from tillhouse.operators import loading
+from tillhouse.operators.constraints import sent
 from tillhouse.operators.derive import priced_lines
 from tillhouse.operators.inserts import completed
+from tillhouse.operators.joins import narrowed
 from tillhouse.operators.loading import LOADED, ROLLED_BACK
 from tillhouse.operators.ordered import total, with_running
 from tillhouse.parallel import together
@@ -36,11 +38,13 @@ from tillhouse.shop import SHOP, Shop
 from tillhouse.sources.ledger import unseen
 from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import materialize, scratch_scope
-from tillhouse.sources.store import Append, Store, Upsert, Write
+from tillhouse.sources.store import DELETED, Append, Store, Upsert, Write
 
 # From the shop before the load and the loaded rows to what their verdicts show, by `row_id`.
 Details = Callable[[Shop, DataFrame], DataFrame]
 
+_STATEMENT_ROWS = "statement_outcomes"
+
 
 def load_categories(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load new categories with generated ids. Names may repeat, but must be there and fit."""
@@ -49,18 +53,21 @@ def load_categories(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def load_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load new accounts with generated ids. The first valid row to ask for a username gets it."""
-    return _load(spark, data_dir, out_dir, CUSTOMERS, _showing("customerid", "username", "dob"))
+    details = _showing("customerid", "username", "dob")
+    return _load(spark, data_dir, out_dir, CUSTOMERS, details, customers=["cart_count"])
 
 
 def load_products(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load catalogue rows with generated ids, computing the sale price on the way in."""
     details = _showing("productid", "display_size", "stock", "product_price")
-    return _load(spark, data_dir, out_dir, PRODUCTS, details, products=["product_price"])
+    kept = ["product_price", "total_sale", "stock"]
+    return _load(spark, data_dir, out_dir, PRODUCTS, details, products=kept)
 
 
 def load_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load order headers with generated ids. Their value and line count start at 0."""
-    return _load(spark, data_dir, out_dir, ORDERS, _showing(*ORDERS.export_schema.names))
+    details = _showing(*ORDERS.export_schema.names)
+    return _load(spark, data_dir, out_dir, ORDERS, details, orders=["order_price", "order_count"])
 
 
 def load_feedback(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,19 +107,21 @@ def load_orderlines(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load statements of order lines all or nothing: one bad row fails its whole statement.
 
-    Returns each statement's number of rows and of bad rows, and whether it committed. Run it on
-    whole statements: rows that arrive after their statement ran are judged as one of their own.
+    Returns each statement's number of rows and of bad rows, and whether it committed. When a row
+    arrives late, its statement and all later ones are judged again, and the stored lines and
+    figures are corrected. So the outcome does not depend on how the log is cut into runs.
     """
     store = Store.for_job(spark, out_dir, SHOP)
     with scratch_scope(spark):
-        shop, batch = _shop_and_batch(store, data_dir, ORDERLINES, "statement_outcomes", {})
-        verdicts = loading.judge_statements(shop, ORDERLINES, batch)
-        store.commit(
-            *_table_writes(shop, store, ORDERLINES, verdicts),
-            Append("statement_outcomes", verdicts.select("row_id", "statement_id", "outcome")),
-        )
+        shop, batch = _shop_and_batch(store, data_dir, ORDERLINES, _STATEMENT_ROWS, {})
+        if _STATEMENT_ROWS not in store:
+            verdicts = loading.judge_statements(shop, ORDERLINES, batch)
+            judged = Append(_STATEMENT_ROWS, _as_sent(verdicts, batch.columns))
+            store.commit(*_table_writes(shop, store, ORDERLINES, verdicts), judged)
+        elif not batch.isEmpty():
+            store.commit(*_revised_statements(shop, store, batch))
     return (
-        store.read("statement_outcomes")
+        store.read(_STATEMENT_ROWS)
         .groupBy("statement_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -135,6 +144,8 @@ def _load(
     ledger = f"{table.name}_outcomes"
     with scratch_scope(spark):
         shop, batch = _shop_and_batch(store, data_dir, table, ledger, derived)
+        if ledger in store and batch.isEmpty():
+            return store.read(ledger)
         verdicts = loading.judge_rows(shop, table, batch)
         shown, writes = together(
             spark,
@@ -151,11 +162,11 @@ def _shop_and_batch(
 ) -> tuple[Shop, DataFrame]:
     """The shop, with the table and the given derived columns stored, and the rows new to it."""
     spark = store.spark
-    sent = completed(read_log(spark, data_dir, INSERTS), table)
+    arrived = completed(read_log(spark, data_dir, INSERTS), table)
     shop, batch = together(
         spark,
         lambda: Shop.open(spark, data_dir).imported(store, **{table.name: [], **derived}),
-        lambda: materialize(unseen(sent, store, ledger, "row_id").distinct()),
+        lambda: materialize(unseen(arrived, store, ledger, "row_id").distinct()),
     )
     return shop, batch
 
@@ -164,20 +175,43 @@ def _table_writes(shop: Shop, store: Store, table: Table, verdicts: DataFrame) -
     """Store the loaded and refused rows, and move each stored figure that the loaded ones feed."""
     loaded = loading.loaded_rows(verdicts, table)
     refused = loading.refused_rows(verdicts, table, "statement_id", "ts")
-    writes = [Append(table.name, loaded), Append(f"{table.name}_quarantine", refused)]
-
     added = loaded.selectExpr("*", "1L AS sign")
-    effects = []
-    if table is CARTLINES:
-        effects = [(CUSTOMERS, movements.of_carts(added))]
-    elif table is ORDERLINES:
-        valued = priced_lines(added, shop.products)
-        effects = [(PRODUCTS, movements.of_stock(added)), (ORDERS, movements.of_orders(valued))]
-    for parent, net in effects:
-        if parent.name in store and set(net.columns) <= set(shop.table(parent.name).columns):
-            after = moved_rows(store, parent.name, net, parent.key)
-            writes.append(Upsert(parent.name, after, parent.key))
-    return writes
+    return [
+        # A derived column that the shop does not store is computed when it is first asked for.
+        Append(table.name, loaded.select(shop.table(table.name).columns)),
+        Append(f"{table.name}_quarantine", refused),
+        *figure_writes(store, line_movements(shop, table, added)),
+    ]
+
+
+def _as_sent(verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return verdicts.withColumn("quantity", F.col(sent("quantity"))).select(*columns, "outcome")
+
+
+def _revised_statements(shop: Shop, store: Store, batch: DataFrame) -> list[Write]:
+    """Go back to the batch's first statement, judge from there, and write what turns out different."""
+    key, first = list(ORDERLINES.key), batch.agg(F.min("statement_id")).first()[0]
+    reopened = materialize(store.read(_STATEMENT_ROWS).where(F.col("statement_id") >= first))
+    was_loaded = reopened.where(F.col("outcome") == LOADED)
+    rewound = shop.replacing(orderlines=shop.orderlines.join(was_loaded, key, "left_anti"))
+    rows = batch.unionByName(reopened.drop("outcome"))
+    verdicts = loading.judge_statements(rewound, ORDERLINES, rows)
+
+    loaded = loading.loaded_rows(verdicts, ORDERLINES, "row_id")
+    added = loaded.join(was_loaded, "row_id", "left_anti").drop("row_id")
+    overturned = materialize(was_loaded.join(loaded, "row_id", "left_anti").select(key))
+    withdrawn = materialize(store.read("orderlines", overturned))
+    signed = added.selectExpr("*", "1L AS sign").unionByName(withdrawn.selectExpr("*", "-1L AS sign"))
+
+    refused = loading.refused_rows(verdicts, ORDERLINES, "statement_id", "ts")
+    released = loaded.join(reopened, "row_id", "left_semi").select("row_id", F.lit(True).alias(DELETED))
+    quarantine = refused.unionByName(released, allowMissingColumns=True)
+    return [
+        Upsert.superseding("orderlines", withdrawn, added, key),
+        Upsert("orderlines_quarantine", quarantine, ["row_id"]),
+        Upsert(_STATEMENT_ROWS, _as_sent(verdicts, batch.columns), ["statement_id", "row_id"]),
+        *figure_writes(store, line_movements(shop, ORDERLINES, signed)),
+    ]
 
 
 def _showing(*columns: str) -> Details:
@@ -191,4 +225,4 @@ def _balance_after(
     terms = rows.select("row_id", key, amount.alias("amount"))
     running = with_running(terms, [key], ["row_id"], so_far=total(F.col("amount")))
     after = (F.col(balance) + F.col("so_far")).alias(f"{balance}_after")
-    return running.join(parents, key).select("row_id", after)
+    return running.join(narrowed(parents, running, [key]), key).select("row_id", after)

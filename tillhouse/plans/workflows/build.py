@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import stacked
 from tillhouse.operators.validation import validated
 from tillhouse.schema import DATE, TABLES, Table
-from tillhouse.shop import SHOP, Shop, laid_out
-from tillhouse.sources.scratch import materialize_all, scratch_scope
+from tillhouse.shop import SHOP, Shop, laid_out_for_updates
+from tillhouse.sources.scratch import scratch_scope
 from tillhouse.sources.store import Replace, Store
 
 
@@ -23,13 +23,12 @@ def build_shop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     store = Store.for_job(spark, out_dir, SHOP)
     with scratch_scope(spark):
         shop, rejects = validated(spark, Shop.open(spark, data_dir, verify=True).without_derived())
-        products, orders = materialize_all(shop.stocked_products, shop.totalled_orders)
-        shop = shop.replacing(products=products, orders=orders)
         store.clear()
-        store.commit(
-            *[laid_out(name, shop.complete(name)) for name in TABLES],
-            Replace("rejected_rows", rejects),
-        )
+        # Spend is summed from order totals, so the customers wait until those are stored.
+        others = [name for name in TABLES if name != "customers"]
+        store.stage(*[laid_out_for_updates(name, shop.complete(name)) for name in others])
+        customers = shop.overlaid(store).complete("customers")
+        store.commit(laid_out_for_updates("customers", customers), Replace("rejected_rows", rejects))
     return _control_totals(store)
 
 

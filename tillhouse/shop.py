@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import replace
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,13 @@ def laid_out(name: str, rows: DataFrame) -> Replace:
     return Replace(name, rows)
 
 
+def laid_out_for_updates(name: str, rows: DataFrame) -> Replace:
+    """Store a large table by id range as well, so that a batch reads only near its own keys."""
+    if name in ("categories", "products"):
+        return laid_out(name, rows)
+    return replace(laid_out(name, rows), ranged_by=TABLES[name].key[0])
+
+
 class Shop:
     """A view of the shop's tables. Each is opened when first used.
 
@@ -75,14 +83,14 @@ class Shop:
         missing = [
             name
             for name, columns in derived.items()
-            if name not in store or not set(columns) <= set(store.read(name).columns)
+            if name not in store or not set(columns) <= set(store.columns(name))
         ]
         # Spend is summed from order totals; storing those first saves computing them twice.
         later = [name for name in missing if "total_paid" in derived[name]]
 
         def copies(names: Iterable[str]) -> list[Replace]:
             shop = self.overlaid(store)
-            return [Replace(name, shop.table(name, *derived[name])) for name in names]
+            return [laid_out_for_updates(name, shop.table(name, *derived[name])) for name in names]
 
         if missing or extra:
             store.stage(*copies(name for name in missing if name not in later), *extra)

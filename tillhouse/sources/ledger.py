@@ -2,11 +2,45 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.schema import Log
 from tillhouse.sources.store import Store
 
+# The note by which the output of a bulk edit tells its changes from those of any other log.
+EDIT_ID = "edit_id"
+
+
+class IdsTaken(ValueError):
+    """Rows from different origins have the same ids, so one kind would displace the other."""
+
+
+def edit_in(spark: SparkSession, folder: str) -> str | None:
+    """The id of the bulk edit whose output the folder is, if it is one."""
+    return Store(spark, folder).notes.get(EDIT_ID)
+
+
+def claim_ids(store: Store, rows: DataFrame, log: Log, ledger: str, edit: str | None) -> dict:
+    """Make sure that no row passes for one of another origin. Returns notes to commit with them.
+
+    Args:
+        edit: the bulk edit that made the rows, if one did.
+    """
+    claimed, ids = store.notes.get("edit_ranges", {}), F.col(log.id)
+    if edit is None:
+        for first, last in claimed.values():
+            if not rows.where(ids.between(first, last)).isEmpty():
+                raise IdsTaken(f"a bulk edit has used {log.id} {first} to {last} in {store.root}")
+        return {}
+    first, last = rows.agg(F.min(ids), F.max(ids)).first()
+    if edit in claimed or first is None:
+        return {}
+    highest = store.read(ledger).agg(F.max(ids)).first()[0] if ledger in store else None
+    if highest is not None and first <= highest:
+        raise IdsTaken(f"{store.root} has changes up to {highest}; set first_seq above that")
+    return {"edit_ranges": {**claimed, edit: [first, last]}}
+
 
 def unseen(rows: DataFrame, store: Store, ledger: str, *id_columns: str) -> DataFrame:
     """The rows none of whose ids is in the store's table `ledger`.

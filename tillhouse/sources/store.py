@@ -16,7 +16,7 @@ from datetime import date
 from functools import partial, reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -31,11 +31,20 @@ logger = logging.getLogger(__name__)
 
 DELETED = "deleted"
 MONTH = "month"
+ID_RANGE = "id_range"
+
+# A table that is stored by id range gets a folder for every so many ids. Ranges wrap around, which
+# bounds the number of folders however far apart the ids are.
+IDS_PER_RANGE = 1 << 22
+MAX_RANGES = 1 << 16
 
 # This many small folders of a table are merged into one, this many of those again, and so on. A
 # table fed by a stream thus keeps few folders, and each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 8
 
+# Up to this many files, opening them all costs less than a job that finds out which are needed.
+_FEW_FILES = 4
+
 _VERSIONS = "_versions"
 _WHOLE_NUMBERS = (SMALLINT, INT, BIGINT)
 
@@ -55,12 +64,16 @@ class Replace:
     Attributes:
         monthly_by: a date column; each of its months gets a folder.
         sorted_by: columns to sort the files by, so that a range of them is found in few files.
+        ranged_by: an id column; each range of its values gets a folder.
+        months: replace only these months, such as 202305, of a table that is stored by month.
     """
 
     table: str
     rows: DataFrame
     monthly_by: str | None = None
     sorted_by: Sequence[str] = ()
+    ranged_by: str | None = None
+    months: Sequence[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -97,7 +110,10 @@ _Folders = Mapping[str, int]
 
 @dataclass(frozen=True)
 class _Entry:
-    """What a manifest says about one table. `patches` override `parts`, and later ones win."""
+    """What a manifest says about one table. `patches` override `parts`, and later ones win.
+
+    A month that is `rewritten` is read from the folder named there, and no longer from `parts`.
+    """
 
     schema: dict
     parts: _Folders = field(default_factory=dict)
@@ -105,11 +121,19 @@ class _Entry:
     key: Sequence[str] = ()
     monthly_by: str | None = None
     sorted_by: Sequence[str] = ()
+    ranged_by: str | None = None
+    rewritten: Mapping[str, str] = field(default_factory=dict)
 
     @property
     def struct(self) -> StructType:
         return StructType.fromJson(self.schema)
 
+    @property
+    def partitions(self) -> dict[str, Column]:
+        """The values by which the table's Parquet folders are partitioned."""
+        by_month = {MONTH: month_number(self.monthly_by)} if self.monthly_by else {}
+        return by_month | ({ID_RANGE: _id_range(self.ranged_by)} if self.ranged_by else {})
+
 
 class Store:
     """The tables under `root`, as of the newest version when opened or of the last commit since.
@@ -118,6 +142,7 @@ class Store:
         owner: the kind of job that writes here. A job of another kind is refused, since it would
             leave the tables at odds with each other.
         notes: small values that were committed along with the tables.
+        generation: the version with which the store last started from nothing.
     """
 
     def __init__(self, spark: SparkSession, root: str, owner: str | None = None) -> None:
@@ -140,10 +165,14 @@ class Store:
     def tables(self) -> list[str]:
         return sorted(self._entries)
 
+    def columns(self, table: str) -> list[str]:
+        return self._entries[table].struct.names
+
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table now. Its other folders only serve older versions."""
         entry = self._entries[table]
-        return [files.join(self.root, folder) for folder in (*entry.parts, *entry.patches)]
+        names = dict.fromkeys([*entry.parts, *entry.rewritten.values(), *entry.patches])
+        return [files.join(self.root, name) for name in names]
 
     def read(
         self, table: str, keys: DataFrame | None = None, between: tuple[date, date] | None = None
@@ -152,14 +181,16 @@ class Store:
 
         Args:
             keys: read only the rows that match these, on columns that no upsert changes. They are
-                picked out before patches are merged, so few keys cause no shuffle of the table.
+                picked out before patches are merged, so few keys cause no shuffle of the table,
+                and of a table stored by id range only their own ranges are opened.
             between: for a table stored by month, the first and last day wanted. The folders of
                 other months are not opened.
         """
         if table not in self:
             raise KeyError(f"{self.root} has no table '{table}'")
         entry = self._entries[table]
-        rows = _matching(self._read_parts(entry, entry.parts, between), keys)
+        months = between and F.col(MONTH).between(*[month_number(F.lit(day)) for day in between])
+        rows = _matching(self._read_parts(entry, entry.parts, months, keys), keys)
         if entry.patches:
             patched = _matching(self._scan(entry.struct, entry.patches), keys)
             untouched = rows.join(patched, list(entry.key), "left_anti").select(rows.columns)
@@ -167,10 +198,16 @@ class Store:
             rows = untouched.union(current.where(f"{DELETED} IS NOT TRUE").drop(DELETED))
         return rows.where(F.col(entry.monthly_by).between(*between)) if between else rows
 
+    def read_months(self, table: str, months: Sequence[int]) -> DataFrame:
+        """Some months, such as 202305, of a table that is stored by month and has no upserts."""
+        entry = self._entries[table]
+        return self._read_parts(entry, entry.parts, F.col(MONTH).isin(months))
+
     def refresh(self) -> None:
         """Move to the newest published version, forgetting whatever is staged."""
         manifest = self._newest_manifest()
         self.version: int = manifest.get("version", 0)
+        self.generation: int = manifest.get("generation", 0)
         self.notes: dict = manifest.get("notes", {})
         self.owner = manifest.get("owner", self.owner)
         tables = manifest.get("tables", {})
@@ -178,7 +215,7 @@ class Store:
 
     def clear(self) -> None:
         """Start the next version from nothing, so that it holds only what is written after this."""
-        self._entries, self.notes = {}, {}
+        self._entries, self.notes, self.generation = {}, {}, self.version + 1
 
     def stage(self, *writes: Write) -> None:
         """Run the writes side by side. Until the next commit, only this object can read them."""
@@ -193,6 +230,7 @@ class Store:
         self.stage(*writes)
         manifest = {
             "version": self.version + 1,
+            "generation": self.generation,
             "owner": self.owner,
             "notes": {**self.notes, **notes},
             "tables": {name: asdict(entry) for name, entry in self._entries.items()},
@@ -205,9 +243,9 @@ class Store:
     def compact(self) -> None:
         """Rewrite every table that is spread over several folders into one, for faster reads."""
         scattered = [
-            Replace(name, self.read(name), entry.monthly_by, entry.sorted_by)
+            Replace(name, self.read(name), entry.monthly_by, entry.sorted_by, entry.ranged_by)
             for name, entry in self._entries.items()
-            if entry.patches or len(entry.parts) > 1
+            if entry.patches or len(self.folders(name)) > 1
         ]
         if scattered:
             self.commit(*scattered)
@@ -224,15 +262,29 @@ class Store:
         return self.spark.range(1).where(F.lit(False)).select(nulls)
 
     def _read_parts(
-        self, entry: _Entry, folders: Iterable[str], between: tuple[date, date] | None = None
+        self,
+        entry: _Entry,
+        folders: Iterable[str],
+        months: Column | None = None,
+        keys: DataFrame | None = None,
     ) -> DataFrame:
-        if not entry.monthly_by:
+        partitions = entry.partitions
+        if not partitions:
             return self._scan(entry.struct, folders)
-        schema = entry.struct.add(MONTH, INT)
+        schema = StructType([*entry.struct, *struct_of(**dict.fromkeys(partitions, INT))])
         rows = reduce(DataFrame.union, [self._scan(schema, [folder]) for folder in folders])
-        if between:
-            rows = rows.where(F.col(MONTH).between(*[month_number(F.lit(day)) for day in between]))
-        return rows.drop(MONTH)
+        if entry.rewritten:
+            rows = rows.where(~F.col(MONTH).isin(*map(int, entry.rewritten)).eqNullSafe(True))
+        for folder in set(entry.rewritten.values()):
+            months = [int(month) for month, holder in entry.rewritten.items() if holder == folder]
+            rows = rows.union(self._scan(schema, [folder]).where(F.col(MONTH).isin(months)))
+        if months is not None:
+            rows = rows.where(months)
+        by_range = keys is not None and entry.ranged_by in keys.columns
+        if by_range and len(rows.inputFiles()) > _FEW_FILES:
+            ranges = keys.agg(F.collect_set(partitions[ID_RANGE])).first()[0]
+            rows = rows.where(F.col(ID_RANGE).isin(ranges))
+        return rows.drop(*partitions)
 
     def _read_patches(
         self, entry: _Entry, folders: Iterable[str], keys: DataFrame | None = None
@@ -256,12 +308,17 @@ class Store:
         if isinstance(write, Create):
             return _Entry(StructType.fromDDL(write.columns).jsonValue())
         entry = _Entry(write.rows.drop(DELETED).schema.jsonValue())
-        if isinstance(write, Replace):
-            entry = replace(entry, monthly_by=write.monthly_by, sorted_by=write.sorted_by)
+        if isinstance(write, Replace) and write.months is None:
+            layout = {name: getattr(write, name) for name in ("monthly_by", "sorted_by", "ranged_by")}
+            entry = replace(entry, **layout)
             return replace(entry, parts={self._save(write.table, write.rows, entry): 0})
 
         entry = self._entries.get(write.table, entry)
         entry = replace(entry, schema=_schema_after(entry.struct, write).jsonValue())
+        if isinstance(write, Replace):
+            folder = self._save(write.table, write.rows, entry)
+            months = dict.fromkeys(map(str, write.months), folder)
+            return replace(entry, rewritten={**entry.rewritten, **months})
         if isinstance(write, Upsert):
             entry = replace(entry, key=write.key)
         if entry.key:
@@ -273,10 +330,10 @@ class Store:
     def _save(self, table: str, rows: DataFrame, like: _Entry | None = None) -> str:
         """Write rows to a new subfolder, in a table's layout if one is given."""
         writer = rows.write
-        if like and like.monthly_by:
-            # Rebalancing gives a quiet month one file and splits a busy one over many tasks.
-            by_month = rows.withColumn(MONTH, month_number(like.monthly_by))
-            writer = by_month.hint("rebalance", MONTH).write.partitionBy(MONTH)
+        if like and (partitions := like.partitions):
+            # Rebalancing gives a small partition one file and splits a large one over many tasks.
+            balanced = rows.withColumns(partitions).hint("rebalance", *partitions)
+            writer = balanced.write.partitionBy(*partitions)
         elif like and like.sorted_by:
             writer = rows.orderBy(*like.sorted_by).write
         folder = files.join(table, f"v{self.version + 1}-{uuid4().hex}")
@@ -284,6 +341,10 @@ class Store:
         return folder
 
 
+def _id_range(column: str) -> Column:
+    return F.expr(f"int(pmod(coalesce({column}, 0) div {IDS_PER_RANGE}, {MAX_RANGES}))")
+
+
 def _matching(rows: DataFrame, keys: DataFrame | None) -> DataFrame:
     return rows if keys is None else rows.join(keys, keys.columns, "left_semi").select(rows.columns)
 
@@ -304,9 +365,11 @@ def _extended(
         folders[merged] = sum(folders.pop(name) for name in run)
 
 
-def _schema_after(stored: StructType, write: Append | Upsert) -> StructType:
+def _schema_after(stored: StructType, write: Replace | Append | Upsert) -> StructType:
     """The table's columns after a write. Only the width of a whole number may change: it grows."""
     sent = {column.name: column.dataType for column in write.rows.schema}
+    if undeclared := sorted(sent.keys() - {*stored.names, DELETED}):
+        raise ValueError(f"'{write.table}' has no columns {undeclared}")
     types = {}
     for column in stored:
         if column.name not in sent:

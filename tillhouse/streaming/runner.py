@@ -63,9 +63,9 @@ def start(
 ) -> StreamingQuery:
     """Start following the maintainer's logs, with the `StreamOptions` given as keywords.
 
-    The stream's checkpoint is kept inside the store. A row may be sent again at any time, and
-    remembering every id would grow Spark's state without end. So by default the ids go to a ledger
-    table, in the same commit as their effects.
+    The stream's checkpoint is kept inside the store, and a rebuilt store starts a new one. A row
+    may be sent again at any time, and remembering every id would grow Spark's state without end. So
+    by default the ids go to a ledger table, in the same commit as their effects.
 
     Args:
         reduce: a streaming aggregate that resent rows do not alter, which makes ids needless.
@@ -95,11 +95,12 @@ def start(
                 seen = [Append(maintainer.ledger, rows.select(ids))] if keeps_ledger else []
                 store.commit(*maintainer.update(rows), *seen, batch_id=batch_id)
 
+    checkpoint = f"_checkpoint-{store.generation}" if store.generation else "_checkpoint"
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         arriving.writeStream.outputMode("update")
         .foreachBatch(commit)
-        .option("checkpointLocation", files.join(store.root, "_checkpoint"))
+        .option("checkpointLocation", files.join(store.root, checkpoint))
         .trigger(**trigger)
         .start()
     )
