@@ -8,11 +8,14 @@ from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
 # Results are the same without these; they matter for speed and memory on large inputs.
-RECOMMENDED_SETTINGS = {
+JOIN_SETTINGS = {
     # Split a join partition that holds a hot key even if that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Hash instead of sort when every partition of the build side was measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+}
+RECOMMENDED_SETTINGS = {
+    **JOIN_SETTINGS,
     # Streams remember the ids they have seen; keep those on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -39,17 +42,22 @@ def build_session(
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _fill_in(spark, RECOMMENDED_SETTINGS)
     return made_safe(spark)
 
 
 def made_safe(spark: SparkSession) -> SparkSession:
-    """The session, with the one setting that the jobs cannot do without.
+    """The session, with those `JOIN_SETTINGS` that it has no value for, and one that jobs must have.
 
     Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but can lose
     that partitioning when it later reuses an exchange. A join above the union then fails.
     """
+    _fill_in(spark, JOIN_SETTINGS)
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
     return spark
+
+
+def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
