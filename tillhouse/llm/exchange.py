@@ -131,7 +131,7 @@ def _gains(
     without[:, own] -= left
     without[own, own] -= doubled
 
-    base, sizes = _n_log_n(without), without.sum(axis=1)
+    base, sizes = _n_log_n(without), without.sum(axis=1) + left
     cells = _n_log_n(without + right) - base + _n_log_n(without.T + left) - base.T
     np.fill_diagonal(cells, _n_log_n(without.diagonal() + right + left + doubled) - base.diagonal())
     joining = cells.sum(axis=1) - 2 * (_n_log_n(sizes + right.sum() + doubled) - _n_log_n(sizes))
