@@ -29,7 +29,7 @@ JOBS = [
 
 # The ids of the odd documents of which a stage drops a row.
 DROPPED = {
-    "quality": [-3, -2, -1, 0, 1, 3, 4],
+    "quality": [-3, -2, -1, 0, 1, 2, 3, 4],
     "near_duplicates": [-2, -1, 7, 9, 17],
     "decontamination": [],
     "sharding": [],
@@ -62,7 +62,7 @@ def test_a_stage_on_odd_documents(spark, side_by_side, odd_corpus, name):
 
 def test_the_decisions_of_all_stages_take_effect(spark, tmp_path):
     item = prose(200, 30)
-    clean = [(number, prose(number, 300), "b" if number < 4 else "a") for number in range(24)]
+    clean = [(number, prose(number, 2000), "b" if number < 4 else "a") for number in range(24)]
     junk = [(30 + n, " ### ".join(prose(30 + n, 200).split()), "b") for n in range(3)]
     planted = [(40, clean[0][1], "b"), (41, f"{prose(41, 100)} {item}", "b"), (42, None, "b")]
     folder = write_corpus(

@@ -37,10 +37,11 @@ def near_duplicates(
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """Each row's `doc_id`, `row_key`, `fingerprint` and `component_id`.
+    """Each row's `doc_id`, `row_key`, `fingerprint`, `group` and `component_id`.
 
-    Fingerprints are linked if at most `max_distance` bits differ, and `component_id` is the smallest
-    id that links lead to. Equal fingerprints are searched once, however many rows share them.
+    Fingerprints are linked if at most `max_distance` bits differ. Rows that links connect share a
+    `group`, which is one of their fingerprints, and `component_id` is their smallest id. Equal
+    fingerprints are searched once, however many rows share them.
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. Repeated rows
     are copies of each other. A null id never names a component, unless it has no other.
@@ -61,7 +62,7 @@ def near_duplicates(
     )
     names = grouped.groupBy("group").agg(F.min("first_id").alias("component_id"))
     named = grouped.join(splittable(names), "group")
-    return marked.join(named, "fingerprint").select(*marked.columns, "component_id")
+    return marked.join(named, "fingerprint").select(*marked.columns, "group", "component_id")
 
 
 def drop_near_duplicates(
@@ -78,10 +79,10 @@ def drop_near_duplicates(
     """
     found = near_duplicates(docs, shingle_words, max_distance, id_col, text_col)
     is_first = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("is_first")
-    versions = materialize(found.groupBy("row_key", "component_id", is_first).count())
+    versions = materialize(found.groupBy("row_key", "group", is_first).count())
     staying = materialize(
         versions.where("is_first")
-        .groupBy("component_id")
+        .groupBy("group")
         .agg(F.min(F.struct("row_key", "count")).alias("stays"))
         .select("stays.*")
     )
