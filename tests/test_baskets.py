@@ -7,9 +7,11 @@ from itertools import combinations, permutations
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.making import frame
+from tillhouse.operators import joins
 from tillhouse.operators.baskets import frequent_sets, top_companions
 
 
@@ -25,19 +27,22 @@ def lines_of(spark, baskets):
     return frame(spark, "orderid BIGINT, productid BIGINT", rows)
 
 
-@pytest.mark.parametrize("small", [0, 8])
-def test_companions_equal_counting_all_pairs(spark, baskets, small):
+def two_best_companions(baskets) -> list[tuple]:
     shared = defaultdict(Counter)
     for basket in baskets:
         for one, other in permutations(basket, 2):
             shared[one][other] += 1
-    expected = [
+    return in_order(
         (one, place, other, counts[other])
         for one, counts in shared.items()
         for place, other in enumerate(sorted(counts, key=lambda p: (-counts[p], p))[:2], start=1)
-    ]
+    )
+
+
+@pytest.mark.parametrize("small", [0, 8])
+def test_companions_equal_counting_all_pairs(spark, baskets, small):
     found = top_companions(lines_of(spark, baskets), top_n=2, small=small)
-    assert rows_of(found, *found.columns[:4]) == in_order(expected)
+    assert rows_of(found, *found.columns[:4]) == two_best_companions(baskets)
 
 
 def test_frequent_sets_equal_counting_all_subsets(spark, baskets):
@@ -66,3 +71,16 @@ def test_an_order_of_the_whole_catalogue_is_not_paired_up(spark):
     assert rows_of(frequent_sets(lines, 3)) == [
         ([7, 8], 3), ([7, 8, 9], 3), ([7, 9], 3), ([8, 9], 3)
     ]
+
+
+def test_the_pairs_of_overlapping_large_orders_are_shared_by_all_tasks(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "TILE_ROWS", 16)
+    random = Random(7)
+    baskets = [random.sample(range(200), 120) for _ in range(20)]
+    lines = lines_of(spark, baskets)
+    pairs = joins.tiled_join(lines, lines.toDF("orderid", "other"), ["orderid"])
+    per_task = rows_of(pairs.groupBy("orderid", F.spark_partition_id()).count(), "count")
+    assert sum(count for (count,) in per_task) == 20 * 120**2 and max(per_task)[0] < 120**2 / 2
+
+    found = top_companions(lines, top_n=2)
+    assert rows_of(found, *found.columns[:4]) == two_best_companions(baskets)

@@ -3,7 +3,8 @@
 Pairing up the lines of a basket is quadratic in its size, and a wholesale order may hold much of
 the catalogue. So only small baskets are paired freely. In a large one, each operator skips the
 pairs that provably cannot start a result, and afterwards counts the basket for the pairs that were
-found elsewhere. All counts are exact, whatever the size that counts as small.
+found elsewhere. The pairs that remain are made in tiles, so many tasks share an order. All counts
+are exact, whatever the size that counts as small.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import splittable, stacked, with_match
+from tillhouse.operators.joins import splittable, stacked, tiled_join, with_match
 from tillhouse.operators.ordered import first_rows, total, with_running
 from tillhouse.operators.tuning import spread
 from tillhouse.sources.scratch import materialize, materialize_all
@@ -110,7 +111,7 @@ def _offered_pairs(lines: DataFrame) -> DataFrame:
     """Each pair of products, `low` id and `high` id, of which a basket offers at least one."""
     offers = lines.where("offered").selectExpr("orderid", "productid AS offer")
     return (
-        lines.join(offers, "orderid")
+        tiled_join(lines, offers, ["orderid"])
         .where("NOT offered OR productid < offer")
         .selectExpr("least(productid, offer) AS low", "greatest(productid, offer) AS high")
     )
@@ -164,7 +165,7 @@ def _extended(sets: DataFrame, additions: DataFrame, shared: list[str]) -> DataF
     """Extend each occurrence of a set by every more common product that agrees on `shared`."""
     ends = sets.withColumnsRenamed({"productid": "last", "support": "last_support"})
     return (
-        ends.join(additions, shared)
+        tiled_join(ends, additions, shared)
         .where("support > last_support OR support = last_support AND productid > last")
         .selectExpr("orderid", "concat(stem, array(last)) AS stem", "productid", "support")
     )

@@ -8,10 +8,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.tuning import spread
 from tillhouse.schema import TEXT
+from tillhouse.sources.scratch import materialize
 
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
+# A tile of a many-to-many join pairs about this many rows of one side with as many of the other.
+TILE_ROWS = 256
+
 _BYTES_PER_VALUE = 8
 
 
@@ -41,9 +46,15 @@ def narrowing(wanted: DataFrame) -> Callable[[DataFrame, Sequence[str]], DataFra
     Given a table and some columns of `wanted`, it keeps at least the rows that match on them. If
     `wanted` is too large to broadcast, it keeps the whole table.
     """
-    if not fits_broadcast(wanted):
+    repeats = not fits_broadcast(wanted)
+    if repeats and not fits_broadcast(wanted.distinct()):
         return lambda table, key: table
-    return lambda table, key: table.join(F.broadcast(wanted.select(*key)), list(key), "left_semi")
+
+    def narrow(table: DataFrame, key: Sequence[str]) -> DataFrame:
+        keys = wanted.select(*key).distinct() if repeats else wanted.select(*key)
+        return table.join(F.broadcast(keys), list(key), "left_semi")
+
+    return narrow
 
 
 def narrowed(table: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -61,6 +72,36 @@ def splittable(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFrame:
+    """An inner join that shares out the pairs of a key with many rows on both sides.
+
+    Adaptive execution goes by a task's input, and so misses a key whose output is what is large.
+    Here each side of such a key is cut into blocks, and every two blocks meet in a tile of their own.
+    """
+    key, sides = list(key), {"left": left, "right": right}
+    counted = [rows.select(*key, F.lit(1).alias(side)) for side, rows in sides.items()]
+    crowded = materialize(
+        stacked(counted)
+        .groupBy(key)
+        .agg(*[F.ceil(F.sum(side) / TILE_ROWS).alias(f"_{side}_blocks") for side in sides])
+        .where("_left_blocks * _right_blocks > 1")
+    )
+    if crowded.isEmpty():
+        return left.join(right, key)
+
+    def in_tiles(own: str, other: str) -> DataFrame:
+        rows = sides[own]
+        block = F.pmod(F.xxhash64(*rows.columns), F.expr(f"coalesce(_{own}_blocks, 1)"))
+        partners = F.expr(f"explode(sequence(0, coalesce(_{other}_blocks, 1) - 1))")
+        tiles = rows.join(crowded, key, "left").select(
+            *rows.columns, block.alias(f"_{own}"), partners.alias(f"_{other}")
+        )
+        return spread(tiles, *key, "_left", "_right").hint("merge")
+
+    pairs = in_tiles("left", "right").join(in_tiles("right", "left"), [*key, "_left", "_right"])
+    return pairs.drop("_left", "_right")
+
+
 def with_match(rows: DataFrame, keys: DataFrame, name: str) -> DataFrame:
     """Add a flag that tells whether a row matches one of `keys`, which must be distinct."""
     found = rows.join(keys.withColumn(name, F.lit(True)), keys.columns, "left")

@@ -6,12 +6,14 @@ moment is its event of highest `seq` and `sign` among those at or before that mo
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.derive import is_delivered
-from tillhouse.operators.joins import narrowed, narrowing, splittable, stacked
-from tillhouse.operators.ordered import highest, lowest, with_running
+from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.ordered import lowest, previous, total, with_running
 from tillhouse.sources.scratch import materialize, materialize_all
 
 PAIR = ["customerid", "productid"]
@@ -44,109 +46,114 @@ def with_purchase_as_of(
     """Add `purchased_date`: the earliest delivered order of the product as of the review's `at`.
 
     Pairing each review with each of its author's orders of the product would be quadratic for a
-    reseller and a best seller. But from its last event on, a purchase stays as it is, and settled
-    purchases reduce to a running minimum. Only an order that was still changing at the moment of a
-    review, and that could beat that minimum, is looked up for it.
+    reseller and a best seller. Instead purchases become spells of time. Those that never end reduce
+    to a running minimum, and the others to a minimum for each block of their pair's reviews.
+
+    Args:
+        orders: all events of at least the orders that were ever delivered to one of the authors.
+        lines: all events of the lines of those orders.
     """
-    candidates = materialize(_candidate_purchases(reviews, orders, lines))
-    settled = (
-        candidates.dropna(subset="final_date")
-        .groupBy(*PAIR, F.col("settles").alias("at"))
-        .agg(F.min("final_date").alias("final_date"))
-    )
-    unsettled = candidates.where("opens < settles").withColumn("at", F.col("opens"))
-    timeline = stacked([reviews, settled, unsettled.drop("final_date")])
-    settled_first = ["at", id_column, "orderid"]
+    spells = _purchase_spells(reviews.select(PAIR).distinct(), orders, lines)
+    spells = materialize(spells.withColumn("spell", F.monotonically_increasing_id()))
+    lasting = spells.where("closes IS NULL").selectExpr(*PAIR, "opens AS at", "order_date AS lasting")
+    limits = spells.dropna(subset="closes").withColumn("at", F.explode(F.array("opens", "closes")))
     scanned = materialize(
-        with_running(timeline, PAIR, settled_first, settled_date=lowest(F.col("final_date")))
+        with_running(
+            stacked([reviews, lasting, limits]),
+            PAIR,
+            ["at", id_column],
+            purchased_date=lowest(F.col("lasting")),
+            reviews=total(F.col(id_column).isNotNull().cast("int")),
+        )
     )
-
-    could_be_earlier = "settled_date IS NULL OR earliest_date < settled_date"
-    judged = scanned.dropna(subset=id_column).select(*reviews.columns, "settled_date")
-    contenders = scanned.dropna(subset="orderid").where(could_be_earlier)
-    probes = (
-        judged.join(contenders.select(*PAIR, "orderid", "earliest_date", "opens", "settles"), PAIR)
-        .where("at >= opens AND at < settles")
-        .where(could_be_earlier)
-        .select(F.col(id_column).alias("probe"), F.col("customerid").alias("author"), *LINE, "at")
+    judged = scanned.dropna(subset=id_column)
+    passing = (
+        scanned.dropna(subset="spell")
+        .groupBy("spell", *PAIR, "order_date")
+        .agg(F.min("reviews").alias("first"), F.max("reviews").alias("after"))
+        .where("first < after")
     )
-    found = _probed_dates(materialize(probes), orders, lines).withColumnRenamed("probe", id_column)
+    found = _earliest_covering(judged.selectExpr(id_column, *PAIR, "reviews - 1 AS place"), passing)
     return judged.join(found, id_column, "left").select(
-        *reviews.columns, F.least("settled_date", "probed_date").alias("purchased_date")
+        *reviews.columns, F.least("purchased_date", "earliest").alias("purchased_date")
     )
 
 
-def _order_state() -> Column:
-    """An event as a value, of which the greatest is the one in force."""
-    return F.struct("seq", "sign", "customerid", "order_date")
+def _purchase_spells(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """When an order was a purchase of one of the pairs: from `opens` until `closes`, if ever."""
+    # An event is in force until the first one that outranks it.
+    in_force = materialize(
+        with_running(
+            stacked([orders, lines]),
+            LINE,
+            [F.bitwise_not("seq"), -F.col("sign")],
+            closes=replace(lowest(F.col("at")), own_row=False),
+        )
+        .where("sign > 0 AND (closes <= at) IS NOT TRUE")
+        .selectExpr(*LINE, "customerid", "order_date", "at AS opens", "closes")
+    )
+    delivered, held = in_force.dropna(subset="customerid"), in_force.dropna(subset="productid")
+    sale = F.struct("customerid", "order_date", "closes").alias("sale")
+    halves = stacked(
+        [
+            _by_reviewed_product(delivered, held, pairs).select(*LINE, "opens", sale),
+            held.select(*LINE, "opens", F.struct("closes").alias("line")),
+        ]
+    )
+    # Neither an order's spells nor a line's overlap, so each meets only the other's latest.
+    latest = {f"last_{name}": previous(F.col(name)) for name in ("sale", "line")}
+    return (
+        with_running(halves, LINE, ["opens", F.col("line").isNull()], **latest)
+        .withColumns({name: F.coalesce(name, f"last_{name}") for name in ("sale", "line")})
+        .dropna(subset=["sale", "line"])
+        .withColumn("closes", F.least("sale.closes", "line.closes"))
+        .where("(closes <= opens) IS NOT TRUE")
+        .select("sale.customerid", "productid", "sale.order_date", "opens", "closes")
+    )
 
 
-def _candidate_purchases(reviews: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """Every order that was ever delivered to a review's author and ever held its product.
+def _by_reviewed_product(delivered: DataFrame, held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Each spell of an order, once for each of its products that its customer has reviewed.
 
-    It cannot count before `opens`. From `settles` on it counts with `final_date`, if that is set.
+    The way leads through the order's lines or through the customer's reviews, whichever are fewer,
+    so that neither a huge order nor a prolific author multiplies the rows.
     """
-    pairs = reviews.select(PAIR).distinct()
+    pairs, products = materialize_all(pairs, held.select(LINE).distinct())
     reviewed = pairs.groupBy("customerid").agg(F.count("*").alias("reviewed"))
-    holders, pairs = materialize_all(
-        narrowed(orders, reviews, ["customerid"])
-        .groupBy("orderid", "customerid")
-        .agg(F.min("at").alias("order_opens"), F.min("order_date").alias("earliest_date"))
-        .join(splittable(reviewed), "customerid"),
-        pairs,
-    )
-    narrow = narrowing(holders.select("orderid"))
-    is_stored = F.col("sign") > 0
-    endings, held = materialize_all(
-        narrow(orders, ["orderid"])
-        .groupBy("orderid")
-        .agg(F.max("at").alias("order_settles"), F.max(_order_state()).alias("final")),
-        narrow(lines, ["orderid"])
-        .groupBy(LINE)
-        .agg(
-            F.min(F.when(is_stored, F.col("at"))).alias("line_opens"),
-            F.max("at").alias("line_settles"),
-            (F.max(F.when(is_stored, F.col("seq"))) == F.max("seq")).alias("stays"),
-        )
-        .dropna(subset="line_opens"),
-    )
-
-    # Go from an order to products through its lines or through its customer's reviews, whichever
-    # are fewer, so that neither a huge order nor a prolific author multiplies the rows.
-    sized = splittable(holders.join(splittable(held.groupBy("orderid").count()), "orderid"))
-    by_lines = sized.where("count <= reviewed").join(held, "orderid").join(pairs, PAIR, "left_semi")
-    by_reviews = sized.where("count > reviewed").join(pairs, "customerid").join(held, LINE)
-    matched = by_lines.unionByName(by_reviews).join(endings, "orderid")
-    return matched.selectExpr(
-        "orderid",
-        *PAIR,
-        "earliest_date",
-        "greatest(order_opens, line_opens) AS opens",
-        "greatest(order_settles, line_settles) AS settles",
-        "IF(stays AND final.customerid = customerid, final.order_date, NULL) AS final_date",
+    sized = splittable(
+        delivered.drop("productid")
+        .join(splittable(reviewed), "customerid")
+        .join(splittable(products.groupBy("orderid").count()), "orderid")
     )
+    by_lines = sized.where("count <= reviewed").join(products, "orderid").join(pairs, PAIR, "semi")
+    by_reviews = sized.where("count > reviewed").join(pairs, "customerid").join(products, LINE, "semi")
+    return by_lines.unionByName(by_reviews)
 
 
-def _probed_dates(probes: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """For each `probe`, the earliest date among its orders that were purchases at its moment."""
+def _earliest_covering(reviews: DataFrame, spans: DataFrame) -> DataFrame:
+    """For each review, the `earliest` date of the spans, `first` to `after`, that hold its `place`.
 
-    def history(events: DataFrame, key: list[str]) -> DataFrame:
-        return events.join(splittable(probes.select(key).distinct()), key, "left_semi")
+    Places form blocks of 1, 2, 4 and so on. The outermost whole blocks of every size cover a span,
+    and a review lies in one block of each size, so both sides grow only by a logarithm.
+    """
 
-    # An order's own events and probes form the group without a product.
-    timeline = stacked(
-        [history(orders, ["orderid"]), history(lines, LINE), probes, probes.drop("productid")]
+    def by_block_size(rows: DataFrame, longest: str) -> DataFrame:
+        return rows.withColumn("level", F.expr(f"explode(sequence(0, length(bin({longest})) - 1))"))
+
+    blocks = (
+        by_block_size(spans, "after - first")
+        .withColumn("low", F.expr("shiftright(first - 1, level) + 1"))
+        .withColumn("high", F.expr("shiftright(after, level) - 1"))
+        .where("low <= high")
+        .withColumn("block", F.explode(F.array("low", "high")))
+        .groupBy(*PAIR, "level", "block")
+        .agg(F.min("order_date").alias("earliest"))
     )
-    state = highest(F.when(F.col("probe").isNull(), _order_state()))
+    longest = spans.groupBy(PAIR).agg(F.expr("max(after - first) AS longest"))
     return (
-        with_running(timeline, LINE, ["at", "probe"], state=state)
-        .dropna(subset="probe")
-        .groupBy("probe", "orderid")
-        .agg(
-            F.expr("max(IF(state.customerid = author, state.order_date, NULL)) AS order_date"),
-            F.expr("bool_or(productid IS NOT NULL AND state.sign > 0) AS has_line"),
-        )
-        .where("has_line")
-        .groupBy("probe")
-        .agg(F.min("order_date").alias("probed_date"))
+        by_block_size(reviews.join(splittable(longest), PAIR), "longest")
+        .withColumn("block", F.expr("shiftright(place, level)"))
+        .join(blocks, [*PAIR, "level", "block"])
+        .groupBy(reviews.columns[0])
+        .agg(F.min("earliest").alias("earliest"))
     )

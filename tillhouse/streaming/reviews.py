@@ -11,7 +11,7 @@ from tillhouse.functions.dates import micros
 from tillhouse.incremental.base import Maintainer
 from tillhouse.incremental.requests import VerifiedReviews
 from tillhouse.operators import changes, derive, purchases
-from tillhouse.operators.joins import narrowed, splittable, stacked
+from tillhouse.operators.joins import if_few, splittable, stacked
 from tillhouse.schema import CHANGES, SUBMISSIONS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Upsert, Write
@@ -23,10 +23,10 @@ class SnapshotReviewGate(VerifiedReviews):
 
     def opening(self) -> list[Write]:
         bought = derive.first_purchases(self.shop.orders, self.shop.orderlines)
-        return [*super().opening(), Replace("first_purchases", bought)]
+        return [*super().opening(), Replace("first_purchases", bought, ranged_by="customerid")]
 
     def dated(self, reviews: DataFrame) -> DataFrame:
-        bought = narrowed(self.store.read("first_purchases"), reviews, purchases.PAIR)
+        bought = self.store.read("first_purchases", if_few(reviews.select(purchases.PAIR)))
         return derive.stamped(reviews, bought)
 
 
@@ -34,18 +34,21 @@ class LiveReviewGate(Maintainer):
     """A verdict per review, from the purchases as they stood when it was submitted.
 
     Every order and line event is stored. A late change reopens the verdicts that it can affect:
-    those from its time on, of customers to whom its order was ever delivered.
+    those from its time on, of customers to whom its order was ever delivered. `buyers` leads from
+    a customer to those orders, so a batch reads only the events that bear on it.
     """
 
     logs = (SUBMISSIONS, CHANGES)
 
     def opening(self) -> list[Write]:
         orders = purchases.order_events(purchases.as_opening(self.shop.orders))
+        orders = orders.dropna(subset="customerid")
         lines = purchases.line_events(purchases.as_opening(self.shop.orderlines))
         review = "submission_id BIGINT, at BIGINT, customerid BIGINT, productid BIGINT"
         return [
-            Replace("order_events", orders.dropna(subset="customerid")),
-            Replace("line_events", lines),
+            Replace("order_events", orders, ranged_by="orderid"),
+            Replace("line_events", lines, ranged_by="orderid"),
+            Replace("buyers", orders.select("customerid", "orderid"), ranged_by="customerid"),
             Create("verdicts", f"{review}, accepted BOOLEAN, purchased_date DATE"),
         ]
 
@@ -61,14 +64,20 @@ class LiveReviewGate(Maintainer):
 
         new_orders = purchases.order_events(signed("orders"))
         new_lines = purchases.line_events(signed("orderlines"))
-        self.store.stage(Append("order_events", new_orders), Append("line_events", new_lines))
-        orders, lines = self.store.read("order_events"), self.store.read("line_events")
+        self.store.stage(
+            Append("order_events", new_orders),
+            Append("line_events", new_lines),
+            Append("buyers", new_orders.select("customerid", "orderid").dropna()),
+        )
 
         submitted = rows.dropna(subset="submission_id").withColumn("at", micros("ts"))
-        reopened = self._reopened(stacked([new_orders, new_lines]), orders)
+        reopened = self._reopened(stacked([new_orders, new_lines]))
         reviews = stacked([submitted, reopened]).select("submission_id", "at", *purchases.PAIR)
         reviews = materialize(reviews)
 
+        bought = self.store.read("buyers", reviews.select("customerid").distinct())
+        bought = materialize(bought.select("orderid").distinct())
+        orders, lines = (self.store.read(name, bought) for name in ("order_events", "line_events"))
         dated = purchases.with_purchase_as_of(reviews, "submission_id", orders, lines)
         verdicts = dated.withColumn("accepted", F.col("purchased_date").isNotNull())
         # A review's time never changes. As part of the key, it lets a batch skip older verdicts.
@@ -77,11 +86,12 @@ class LiveReviewGate(Maintainer):
     def result(self) -> DataFrame:
         return self.store.read("verdicts").select("submission_id", "accepted", "purchased_date")
 
-    def _reopened(self, new_events: DataFrame, orders: DataFrame) -> DataFrame:
+    def _reopened(self, new_events: DataFrame) -> DataFrame:
         """The stored verdicts that the new events may overturn."""
-        since = new_events.groupBy("orderid").agg(F.min("at").alias("since"))
+        since = materialize(new_events.groupBy("orderid").agg(F.min("at").alias("since")))
         buyers = (
-            orders.join(splittable(since), "orderid")
+            self.store.read("order_events", since.select("orderid"))
+            .join(since, "orderid")
             .groupBy("customerid")
             .agg(F.min("since").alias("since"))
         )
