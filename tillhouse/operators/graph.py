@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import stacked
-from tillhouse.sources.scratch import materialize, materialize_all
+from tillhouse.sources.scratch import materialize
 
 
 def nodes_on_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
@@ -20,10 +20,11 @@ def nodes_on_chains(starts: DataFrame, links: DataFrame) -> DataFrame:
     """
     reached = [starts]
     while True:
-        further = links.join(stacked(reached), "node", "left_semi").selectExpr("next AS node")
+        # A reached node is a link from nowhere, so one join moves both kinds on.
+        behind = stacked([links, stacked(reached).toDF("next")])
         onward = links.selectExpr("node AS next", "next AS beyond")
-        doubled = links.join(onward, "next").selectExpr("node", "beyond AS next")
-        further, links = materialize_all(further, doubled)
+        moved = materialize(behind.join(onward, "next").selectExpr("node", "beyond AS next"))
+        further, links = moved.where("node IS NULL").selectExpr("next AS node"), moved.dropna()
         if further.isEmpty():
             return stacked(reached)
         reached.append(further)

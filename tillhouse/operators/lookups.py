@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import patterns
 from tillhouse.functions.money import line_value
-from tillhouse.operators.joins import fits_broadcast, splittable
+from tillhouse.operators.joins import fits_broadcast, narrowed, splittable
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.reports import LISTING
 from tillhouse.operators.tuning import spread
 from tillhouse.shop import Shop
+from tillhouse.sources.scratch import materialize
 
 SEARCH_RESULT = ("product_name", "product_price", "discount", "original_price")
 HISTORY_RESULT = (
@@ -45,9 +46,21 @@ def _name_fragments(shop: Shop) -> DataFrame:
     )
 
 
-def _orders_by_username(shop: Shop) -> DataFrame:
-    accounts = shop.customers.select("customerid", "username")
-    return shop.totalled_orders.join(accounts, "customerid").select("username", *HISTORY_RESULT)
+def _order_parts(shop: Shop) -> DataFrame:
+    """Each order with its `username`, in rows whose `order_price` and `order_count` add up to its own.
+
+    Leaving the sums to the caller lets a filter on the username come first.
+    """
+    orders = shop.customers.select("customerid", "username").join(shop.orders, "customerid")
+    if "order_price" in orders.columns:
+        return orders
+    prices = shop.products.selectExpr("productid", "product_price", "1L AS order_count")
+    return (
+        orders.join(shop.orderlines, "orderid", "left")
+        .join(prices, "productid", "left")
+        .withColumn("order_price", F.nvl2("order_count", line_value(), F.lit(0)))
+        .fillna({"order_count": 0})
+    )
 
 
 def _detailed_lines(shop: Shop) -> DataFrame:
@@ -84,7 +97,13 @@ def search_products(shop: Shop, keywords: DataFrame) -> DataFrame:
 
 def purchase_history(shop: Shop, usernames: DataFrame) -> DataFrame:
     """Every order of each `username`, in any status, numbered from the newest."""
-    orders = _orders_by_username(shop).join(usernames, "username", "left_semi")
+    accounts = shop.customers.join(usernames, "username", "left_semi")
+    orders = shop.orders.join(accounts.select("customerid", "username"), "customerid")
+    if "order_price" not in orders.columns:
+        orders = materialize(orders)
+        lines = narrowed(shop.orderlines, orders, ["orderid"])
+        orders = shop.replacing(orders=orders, orderlines=lines).totalled_orders
+    orders = orders.select("username", *HISTORY_RESULT)
     newest_first = [F.desc_nulls_first("order_date"), "orderid"]
     return numbered(orders, "sort_position", newest_first, by=["username"])
 
@@ -112,14 +131,19 @@ def register_sql_functions(spark: SparkSession, shop: Shop) -> None:
     wanted = patterns.fragment_sql("argument")
     matches = patterns.matches_sql("lower_name", "lower(argument)", patterns.regex_sql("argument"))
     found = f"fragment = {wanted} AND {_FIRST_OCCURRENCE.format(fragment='fragment')} AND {matches}"
+    strict_sum = "IF(count({0}) = count(*), sum({0}), NULL) AS {0}"
+    totals = ("order_price", "order_count")
     functions = (
-        ("search", "STRING", _name_fragments, SEARCH_RESULT, found),
+        # Spark takes the fragments to be as small as the products, and would broadcast them.
+        ("search", "STRING", lambda shop: _name_fragments(shop).hint("merge"), SEARCH_RESULT, found),
         (
             "purchase_history",
             "STRING",
-            _orders_by_username,
-            HISTORY_RESULT,
-            "username = argument ORDER BY order_date DESC NULLS FIRST, orderid",
+            _order_parts,
+            [strict_sum.format(name) if name in totals else name for name in HISTORY_RESULT],
+            # Spark would lift a plain comparison with a lateral argument above the sums.
+            "binary(username) = binary(argument) GROUP BY ALL "
+            "ORDER BY order_date DESC NULLS FIRST, orderid",
         ),
         ("detail_order", "BIGINT", _detailed_lines, DETAIL_RESULT, "orderid = argument"),
         (

@@ -10,7 +10,7 @@ from datetime import date
 from decimal import Decimal
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import numbered
@@ -28,9 +28,15 @@ LISTING = (
 BRIEF = ("productid", "product_name", "product_price", "total_sale", "stock")
 
 
-def _in_category(shop: Shop, category: str) -> DataFrame:
+def _stocked(shop: Shop, chosen: DataFrame) -> DataFrame:
+    """Some products with their sales and stock, for which only their own lines are summed."""
+    lines = shop.orderlines.join(chosen, "productid", "left_semi")
+    return shop.replacing(products=chosen, orderlines=lines).stocked_products
+
+
+def _in_category(shop: Shop, category: str, condition: Column | str = "true") -> DataFrame:
     named = shop.categories.where(F.col("category_name") == category)
-    return shop.stocked_products.join(named, "categoryid", "left_semi")
+    return _stocked(shop, shop.products.where(condition).join(named, "categoryid", "left_semi"))
 
 
 def _ranked(products: DataFrame, by: Column) -> DataFrame:
@@ -46,12 +52,9 @@ def products_by_spec(
     shop: Shop, category: str, max_price: int, display_size: Decimal | float, memory: int
 ) -> DataFrame:
     """A category's products within a budget that have exactly this screen size and memory."""
-    return (
-        _in_category(shop, category)
-        .where(F.col("product_price") <= max_price)
-        .where((F.col("display_size") == _inches(display_size)) & (F.col("memory") == memory))
-        .select(*LISTING)
-    )
+    affordable = F.col("product_price") <= max_price
+    equipped = (F.col("display_size") == _inches(display_size)) & (F.col("memory") == memory)
+    return _in_category(shop, category, affordable & equipped).select(*LISTING)
 
 
 def category_sales_ranking(shop: Shop, category: str) -> DataFrame:
@@ -92,7 +95,8 @@ def cheapest_by_manufacturer(shop: Shop, manufacturer: str) -> DataFrame:
     """All of a maker's products that tie for its lowest sale price."""
     by_maker = F.col("manufacturer") == manufacturer
     lowest = shop.products.where(by_maker).agg(F.min("product_price")).scalar()
-    return shop.stocked_products.where(by_maker & (F.col("product_price") == lowest)).select(*BRIEF)
+    cheapest = shop.products.where(by_maker & (F.col("product_price") == lowest))
+    return _stocked(shop, cheapest).select(*BRIEF)
 
 
 def category_by_price(shop: Shop, category: str) -> DataFrame:
@@ -104,7 +108,7 @@ def products_by_name_and_size(shop: Shop, keyword: str, min_size: Decimal | floa
     """Products whose name contains a text, in any case, and whose screen exceeds `min_size`."""
     named = F.contains(F.lower("product_name"), F.lower(F.lit(keyword)))
     larger = F.col("display_size") > _inches(min_size)
-    return shop.stocked_products.where(named & larger).select(*BRIEF)
+    return _stocked(shop, shop.products.where(named & larger)).select(*BRIEF)
 
 
 def category_sales_with_stock(shop: Shop, category: str, ascending: bool = True) -> DataFrame:
@@ -131,6 +135,9 @@ def largest_order(
         raise ValueError(f"scope must be 'global' or 'window', not {scope!r}")
     in_period = F.col("order_date").between(start, end)
     orders = shop.totalled_orders
-    rivals = materialize(orders if scope == "global" else orders.where(in_period))
-    largest = rivals.agg(F.max("order_price")).scalar()
-    return rivals.where(in_period & (F.col("order_price") == largest))
+    rivals = orders if scope == "global" else orders.where(in_period)
+    # Spark applies a limit on rank before the shuffle too, so a task sends only its own leaders.
+    by_day = Window.partitionBy("order_date").orderBy(F.desc("order_price"))
+    leaders = materialize(rivals.withColumn("rank", F.rank().over(by_day)).where("rank = 1"))
+    largest = leaders.agg(F.max("order_price")).scalar()
+    return leaders.where(in_period & (F.col("order_price") == largest)).drop("rank")
