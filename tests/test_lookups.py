@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 import pytest
@@ -98,3 +99,26 @@ def test_the_calls_of_two_shops_can_be_answered_at_once(spark, side_by_side, fol
         assert_matches_sql(answers, jobs.sql_table_functions, folder_of(tables))
 
     side_by_side(case)
+
+
+def test_name_fragments_are_never_broadcast(spark, registered):
+    keywords = "SELECT string(id) AS keyword FROM range(400000)"
+    found = spark.sql(f"SELECT * FROM ({keywords}), LATERAL search(keyword)")
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(
+    "call", ["purchase_history('user1')", "VALUES ('user1'), ('x') AS t(asked), LATERAL purchase_history(asked)"]
+)
+def test_users_are_picked_before_their_orders_are_totalled(spark, registered, call):
+    plan = spark.sql(f"SELECT order_price FROM {call}")._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("sum(order_price", 1)
+    assert "Join" not in above and re.search(r"\(cast\(username#\d+ as binary\) =", below)
+
+
+def test_a_standard_report_runs_as_plain_sql_over_the_views(spark, odd_dir):
+    query = """
+        SELECT productid, product_name, product_price, original_price, manufacturer, total_sale, stock
+        FROM products WHERE stock = 0
+    """
+    assert_matches_sql(jobs.sql_shop_views(spark, odd_dir, query), jobs.sold_out_products, odd_dir)

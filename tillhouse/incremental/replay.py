@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from tillhouse.incremental import orders
 from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.incremental.books import CreditBook, PriceBook, VersionBook
+from tillhouse.incremental.edits import as_edit_of, edit_writes
 from tillhouse.operators import changes, movements
 from tillhouse.operators.changes import IMAGES
 from tillhouse.operators.joins import stacked
 from tillhouse.parallel import together
-from tillhouse.schema import CARTLINES, CUSTOMERS, ORDERLINES, PRODUCTS
+from tillhouse.schema import CARTLINES, CUSTOMERS, ORDERLINES, PRODUCTS, TABLES
 from tillhouse.shop import SHOP
 from tillhouse.sources.ledger import IdsTaken
+from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Append, Upsert, Write
 
 Feeds = dict[str, DataFrame]
@@ -74,6 +76,18 @@ class Replay(Maintainer):
             Append("malformed_changes", rows.where(changes.is_malformed())),
         ]
 
+    def take_edit(self, log: DataFrame, edit_id: str) -> None:
+        """Apply the changes of a bulk edit now, unless the store has had them."""
+        self.open()
+        if edit_id in (taken := self.store.notes.get("edits_taken", [])):
+            return
+        with scratch_scope(self.store.spark):
+            for name in log.agg(F.collect_set("table_name")).first()[0]:
+                shop, table = self.shop.overlaid(self.store), TABLES[name]
+                feed = materialize(as_edit_of(shop.table(name), table, changes.feed_of(log, name)))
+                self.store.stage(*edit_writes(shop, self.store, table, feed))
+            self.store.commit(edits_taken=[*taken, edit_id])
+
     def result(self) -> DataFrame:
         return self.store.read("customers").select("customerid", "total_paid", "cart_count")
 

@@ -6,6 +6,7 @@ from tillhouse.plans.analytics.activity import (
     price_change_impact,
 )
 from tillhouse.plans.analytics.customers import customer_spend_ranking, linked_accounts
+from tillhouse.plans.analytics.orders import cohort_retention, daily_order_backlog
 from tillhouse.plans.analytics.products import (
     bought_together,
     cart_stock_shortfall,
@@ -32,6 +33,8 @@ from tillhouse.plans.changes.batches import (
     verify_feedback,
 )
 from tillhouse.plans.changes.bulk_edits import advance_order_status, delete_where, update_where
+from tillhouse.plans.changes.erasure import erase_dormant_customers
+from tillhouse.plans.changes.statements import edit_shop, validated_update
 from tillhouse.plans.derived.recompute import (
     derive_cart_count,
     derive_order_totals,
@@ -89,6 +92,7 @@ from tillhouse.plans.reports.standard import (
     publish_reports,
     sold_out_products,
 )
+from tillhouse.plans.reports.views import sql_shop_views
 from tillhouse.plans.workflows.build import build_shop
 from tillhouse.plans.workflows.orders import fulfil_orders, replay_change_log
 from tillhouse.streaming.carts import stream_cart_contents, stream_cart_sessions
@@ -134,7 +138,9 @@ __all__ = [
     "check_rules",
     "check_type_bounds",
     "check_unique",
+    "cohort_retention",
     "customer_spend_ranking",
+    "daily_order_backlog",
     "delete_where",
     "delivery_lead_times",
     "derive_cart_count",
@@ -142,6 +148,8 @@ __all__ = [
     "derive_product_price",
     "derive_sales_and_stock",
     "derive_total_paid",
+    "edit_shop",
+    "erase_dormant_customers",
     "forecast_category_demand",
     "frequent_product_sets",
     "fulfil_orders",
@@ -179,6 +187,7 @@ __all__ = [
     "search_products",
     "segment_customers",
     "sold_out_products",
+    "sql_shop_views",
     "sql_table_functions",
     "stream_cart_contents",
     "stream_cart_count",
@@ -197,6 +206,7 @@ __all__ = [
     "typed_scan",
     "update_where",
     "validated_load",
+    "validated_update",
     "verify_feedback",
     "write_snapshot",
 ]

@@ -6,7 +6,8 @@ tables are given, the rows are inserts and a `table_name` column says which tabl
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -27,7 +28,7 @@ UNVERIFIED = "unverified"
 DUPLICATE = "duplicate"
 FOREIGN_KEY = "foreign_key"
 MISSING_ROW = "missing_row"
-RESTRICTED = "restricted"
+RESTRICT = "restrict"
 
 
 @dataclass(frozen=True)
@@ -64,6 +65,29 @@ def judged(rows: DataFrame, *tables: Table) -> DataFrame:
     return _unfused_if_mixed(_fitted(rows, tables).withColumns(verdict), tables)
 
 
+def judged_update(
+    rows: DataFrame, table: Table, assigned: Collection[str], whole_rows: bool = True
+) -> DataFrame:
+    """Like `judged`, for stored rows of which only the `assigned` columns have new values to fit.
+
+    Args:
+        whole_rows: also apply the rules that involve no assigned column.
+    """
+    fields = _fields_present(rows, [table])[table.name]
+    rules = [
+        rule
+        for rule in _rules(table, fields)
+        if whole_rows or any(re.search(rf"\b(sent_)?{name}\b", rule.broken) for name in assigned)
+    ]
+
+    def first_broken(label: str) -> Column:
+        cases = " ".join(f"WHEN {rule.broken} THEN {getattr(rule, label)!r}" for rule in rules)
+        return F.expr(f"CASE {cases} END")
+
+    verdict = {"outcome": first_broken("kind"), "rule": first_broken("name")}
+    return _fitted(rows, [table], assigned).withColumns(verdict)
+
+
 def violations(rows: DataFrame, kind: str, *tables: Table) -> DataFrame:
     """One row for every row and rule of one kind that it breaks, with `rule` and `problem`."""
     fields = _fields_present(rows, tables)
@@ -229,14 +253,18 @@ def _rules(table: Table, fields: Sequence[Field]) -> list[_Rule]:
     return [*misfits, *nulls, *checks]
 
 
-def _fitted(rows: DataFrame, tables: Sequence[Table]) -> DataFrame:
-    """Replace each table column by its typed value, and keep what was sent beside it."""
+def _fitted(
+    rows: DataFrame, tables: Sequence[Table], only: Collection[str] | None = None
+) -> DataFrame:
+    """Replace each table column, or `only` some, by its typed value, and keep what was sent."""
     sent_types = {column.name: column.dataType for column in rows.schema}
     fields = _fields_present(rows, tables)
 
     def typed(name: str, table: Table) -> str | None:
         if all(field.name != name for field in fields[table.name]):
             return None
+        if only is not None and name not in only:
+            return name
         if sent_types[name] == TEXT:
             return fitted_sql(name, table[name])
         return f"try_cast({name} AS {table[name].type.simpleString()})"

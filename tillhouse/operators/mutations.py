@@ -29,6 +29,10 @@ SKIPPED = "skipped"
 STATUS_STEPS = tuple(pairwise(ORDER_STATUSES))
 
 
+class EditRefused(ValueError):
+    """A bulk edit would leave a row that breaks a constraint."""
+
+
 class Mutation(NamedTuple):
     """The new table and its change feed."""
 

@@ -1,22 +1,25 @@
 """Bulk DELETE and UPDATE statements that the shop runs.
 
 Each writes the edited table and, as `shop_changes`, the changes it made, numbered from `first_seq`.
-To carry the edit into a shop and its derived columns, set `first_seq` above the shop's last change
-and give the output to `replay_change_log`.
+`replay_change_log` carries that output into a shop once, whatever its numbers, which stay free for
+the shop's own log. Any other job that follows a log refuses numbers that it has had. To edit a shop
+in one step, see `plans.changes.statements`.
 """
 
 from __future__ import annotations
 
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators import mutations
+from tillhouse.operators import constraints, mutations
 from tillhouse.operators.changes import as_log
 from tillhouse.operators.joins import stacked, with_match
 from tillhouse.schema import CHANGES, DELIVERED, NEW_ORDER, ORDERLINES
 from tillhouse.shop import Shop
+from tillhouse.sources.ledger import EDIT_ID
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Replace, Store
 
@@ -38,7 +41,8 @@ def delete_where(
     feed = materialize(deletion.feed)
 
     store = Store.for_job(spark, out_dir, "delete_where")
-    store.commit(
+    _publish(
+        store,
         Replace("orderlines", deletion.table.drop("stale")),
         Replace(CHANGES.name, as_log(feed, "orderlines", _BY_LINE, first_seq)),
     )
@@ -59,6 +63,9 @@ def update_where(
 
     Returns every line concerned, as `updated`, or as `conflict` if its order would end up with the
     replacement twice. Of several products with the replacement's name, the first is used.
+
+    Raises:
+        EditRefused: the quantity is not allowed. Nothing is written.
     """
     shop = Shop.open(spark, data_dir)
 
@@ -76,7 +83,11 @@ def update_where(
         ORDERLINES.key,
     )
 
-    Store.for_job(spark, out_dir, "update_where").commit(
+    judged = constraints.judged(update.feed.select("new.*"), ORDERLINES)
+    if bad := judged.select("outcome", "rule").dropna().first():
+        raise mutations.EditRefused(f"the new lines break a rule: {bad.outcome} ({bad.rule})")
+    _publish(
+        Store.for_job(spark, out_dir, "update_where"),
         Replace("orderlines", update.table.select(shop.orderlines.columns)),
         Replace(CHANGES.name, as_log(update.feed, "orderlines", _BY_LINE, first_seq)),
     )
@@ -98,10 +109,15 @@ def advance_order_status(
 ) -> DataFrame:
     """Sweep all orders through the three status steps in turn. Returns every change made."""
     sweep = mutations.advance_order_status(Shop.open(spark, data_dir).orders)
-    Store.for_job(spark, out_dir, "advance_order_status").commit(
+    _publish(
+        Store.for_job(spark, out_dir, "advance_order_status"),
         Replace("orders", sweep.table),
         Replace(CHANGES.name, as_log(sweep.feed, "orders", ["step", "old.orderid"], first_seq)),
     )
     return sweep.feed.selectExpr(
         "old.orderid", "step", "old.order_status AS old_status", "new.order_status AS new_status"
     )
+
+
+def _publish(store: Store, *writes: Replace) -> None:
+    store.commit(*writes, **{EDIT_ID: uuid4().hex})

@@ -11,6 +11,7 @@ from tillhouse.incremental.requests import new_reviews
 from tillhouse.operators import changes, derive, mutations
 from tillhouse.schema import CHANGES, SUBMISSIONS
 from tillhouse.shop import Shop
+from tillhouse.sources.ledger import edit_in
 from tillhouse.sources.readers import read_log
 from tillhouse.sources.scratch import materialize_all, scratch_scope
 from tillhouse.sources.store import Replace, Store
@@ -23,11 +24,19 @@ def replay_change_log(
 
     Products, orders, order lines, cart lines and customers are published together. Returns every
     customer's spend and cart count. A later run takes in the changes that are new by then, and
-    corrects the totals and credits that a late one bears on.
+    corrects the totals and credits that a late one bears on. `data_dir` may also be the output of a
+    bulk edit, which is then applied once to the shop as it stands.
 
     Args:
         up_to: the last `seq` to replay, to see the shop as it was at that point.
+
+    Raises:
+        IdsTaken: the log inserts an order under an id that `load_orders` gave to another.
     """
+    if edit_id := edit_in(spark, data_dir):
+        replay = Replay.attached(spark, data_dir, out_dir)
+        replay.take_edit(read_log(spark, data_dir, CHANGES), edit_id)
+        return replay.result()
     return apply_log(Replay, spark, data_dir, out_dir, up_to)
 
 

@@ -21,7 +21,7 @@ def laid_out(name: str, rows: DataFrame) -> Replace:
     """Store a shop table the way it is looked up: orders by month, products by sale price."""
     if name == "orders":
         return Replace(name, rows, monthly_by="order_date")
-    if name == "products":
+    if name == "products" and "product_price" in rows.columns:
         return Replace(name, rows, sorted_by=("product_price", "productid"))
     return Replace(name, rows)
 
