@@ -29,8 +29,10 @@ from tillhouse.sources.scratch import distilled, materialize, scratch_scope
 # Added to the count of every word, of the unknown word and of every pair of classes.
 SMOOTHING = 0.1
 
-# Longer words are never among the common ones, which bounds the bytes that are broadcast.
+# Longer words are never among the common ones, which bounds the bytes that are broadcast. Nor are
+# those with a smaller share of the tokens, which bounds the rows from which one task picks them.
 MAX_COMMON_BYTES = 64
+MIN_COMMON_SHARE = 2.5e-7
 
 END_CLASS, RARE_CLASS, RESERVED_CLASSES = 0, 1, 2
 
@@ -100,6 +102,7 @@ def fit_class_model(
     ).first()
     frequent = (
         vocabulary.where(F.length("word").between(1, MAX_COMMON_BYTES))
+        .where(F.col("count") >= (tokens or 0) * MIN_COMMON_SHARE)
         .orderBy(F.desc("count"), "word")
         .limit(common_words)
         .toArrow()

@@ -44,7 +44,10 @@ def fit_log_ratios(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     present = trusted_ids.toDF("doc_id").distinct().join(texts, "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    # A limit gathers the best rows of every partition in one task, so few must get that far.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = present.where(draw <= 2 * max_trusted / max(present.count(), 1))
+    chosen = likely.orderBy(draw, "doc_id").limit(max_trusted)
     marked = texts.join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
 
     def buckets_by_trust(batch: pa.RecordBatch) -> np.ndarray:
@@ -61,7 +64,7 @@ def fit_log_ratios(
 def with_quality(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    min_log_ratio: float = -0.25,
+    min_log_ratio: float = -0.3,
     min_words: int = 10,
     max_repeat_percent: int = 20,
     text_col: str = "text",
@@ -82,7 +85,7 @@ def with_quality(
 def drop_low_quality(
     docs: DataFrame,
     log_ratios: np.ndarray,
-    min_log_ratio: float = -0.25,
+    min_log_ratio: float = -0.3,
     min_words: int = 10,
     max_repeat_percent: int = 20,
     text_col: str = "text",
