@@ -27,7 +27,8 @@ SCHEMAS = {
 def prose(seed: int, length: int) -> str:
     random = Random(seed)
     return " ".join(
-        "".join(random.choices(SYLLABLES, k=random.randint(1, 3))) + random.choice("     .,\n").strip(" ")
+        "".join(random.choices(SYLLABLES, k=random.randint(1, 3)))
+        + random.choice("     .,\n").strip(" ")
         for _ in range(length)
     )
 

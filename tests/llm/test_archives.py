@@ -1,4 +1,4 @@
-"""ARC records must come back from WARC files unchanged. The archives are made up, damage included."""
+"""ARC records must come back from WARC files unchanged. Archives and damage are made up."""
 
 from __future__ import annotations
 
@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
 from tests.making import frame
-from tillhouse.llm import warc
+from tillhouse.llm import jobs, warc
 from tillhouse.llm.arc import arc_to_warc
 
 HEAD = b"HTTP/1.0 200 OK\r\nServer: old\r\n\r\n"
 
 # Every byte value, and lines that a parser would take for headers if it ignored declared lengths.
-AWKWARD = bytes(range(256)) + b"\nhttp://x.test/ 192.0.2.9 19990101000000 text/html 5\nWARC/1.1\r\n\r\n"
+AWKWARD = bytes(range(256)) + b"\nhttp://x.test/ 192.0.2.9 19990101 text/html 5\nWARC/1.1\r\n\r\n"
 
 
 def record(fields: str, block: bytes, declared: int | None = None) -> bytes:
@@ -29,7 +29,10 @@ def version_1(*records: bytes) -> bytes:
 
 
 def archives(spark, *contents: bytes | None):
-    rows = [(f"{number}.arc" if number else None, content, "extra") for number, content in enumerate(contents)]
+    rows = [
+        (f"{number}.arc" if number else None, content, "extra")
+        for number, content in enumerate(contents)
+    ]
     return frame(spark, "path STRING, content BINARY, payload STRING", rows)
 
 
@@ -47,14 +50,29 @@ def test_both_versions_are_converted_and_read_back(spark, tmp_path):
     checksum = hashlib.md5(HEAD + b"page").hexdigest()
     second = [
         record("filedesc://b.arc 0.0.0.0 19970101000000 text/plain 200 - - 0 b.arc", b"2 0 test\n"),
-        record(f"http://b.test/ 192.0.2.3 19970102030405 text/html 200 {checksum} - 81 b.arc", HEAD + b"page"),
+        record(
+            f"http://b.test/ 192.0.2.3 19970102030405 text/html 200 {checksum} - 81 b.arc",
+            HEAD + b"page",
+        ),
     ]
     records = arc_to_warc(archives(spark, first, b"".join(map(gzip.compress, second)), None, b""))
     assert rows_of(records, "date", "record_type", "url", "ip_address", "content_type") == [
         ("1996-09-23T14:21:03Z", "warcinfo", None, None, "text/plain"),
-        ("1996-11-04T14:21:00Z", "response", "http://a.test/two%20words/%C3%A9", "192.0.2.1", warc.HTTP_RESPONSE),
+        (
+            "1996-11-04T14:21:00Z",
+            "response",
+            "http://a.test/two%20words/%C3%A9",
+            "192.0.2.1",
+            warc.HTTP_RESPONSE,
+        ),
         ("1996-11-04T14:21:04Z", "response", "dns:a.test", "192.0.2.2", "text/dns"),
-        ("1996-11-04T14:21:05Z", "resource", "ftp://a.test/empty", None, "application/octet-stream"),
+        (
+            "1996-11-04T14:21:05Z",
+            "resource",
+            "ftp://a.test/empty",
+            None,
+            "application/octet-stream",
+        ),
         ("1997-01-01T00:00:00Z", "warcinfo", None, None, "text/plain"),
         ("1997-01-02T03:04:05Z", "response", "http://b.test/", "192.0.2.3", warc.HTTP_RESPONSE),
     ]
@@ -109,6 +127,17 @@ def test_repeated_payloads_become_revisits_and_each_record_is_a_gzip_member(spar
     assert [member[:10] for member in members if member] == [b"WARC/1.1\r\n"] * 7
 
 
+def test_a_folder_is_converted_and_the_earliest_capture_is_kept(spark, tmp_path):
+    for year in (1998, 1997):
+        page = record(f"http://a.test/ 192.0.2.1 {year}0101 text/html", HEAD + b"x" * 2000)
+        (tmp_path / f"{year}.arc.gz").write_bytes(gzip.compress(version_1(page)))
+    index = jobs.convert_archives(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(index.dropna(subset="url"), "date", "record_type", "refers_to_date") == [
+        ("1997-01-01T00:00:00Z", "response", None),
+        ("1998-01-01T00:00:00Z", "revisit", "1997-01-01T00:00:00Z"),
+    ]
+
+
 def test_no_archives_give_no_records(spark, tmp_path):
     records = warc.with_revisits(arc_to_warc(archives(spark)), F.col("date"))
     assert rows_of(round_trip(spark, records, tmp_path / "out")) == []

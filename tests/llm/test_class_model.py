@@ -24,7 +24,11 @@ GRAMMAR = (["the", "a", "my", "no"], ["cat", "dog", "fox", "owl"], ["runs", "eat
 
 def test_the_baseline_on_odd_documents_equals_a_plain_count(spark, odd_corpus):
     rows = [
-        (doc_id, doc_id is not None and zlib.crc32(b"%d" % doc_id) % 10 == 0, [*lower_words(text), ""])
+        (
+            doc_id,
+            doc_id is not None and zlib.crc32(b"%d" % doc_id) % 10 == 0,
+            [*lower_words(text), ""],
+        )
         for doc_id, text, _ in odd_documents()
     ]
     counts = Counter(token for _, held_out, tokens in rows if not held_out for token in tokens)
@@ -32,7 +36,9 @@ def test_the_baseline_on_odd_documents_equals_a_plain_count(spark, odd_corpus):
     expected = in_order(
         (
             *(doc_id, held_out, len(tokens), sum(token in counts for token in tokens), total),
-            sum(log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in tokens),
+            sum(
+                log10((counts[token] + 0.1) / (total + 0.1 * (len(counts) + 1))) for token in tokens
+            ),
         )
         for doc_id, held_out, tokens in rows
     )
@@ -49,17 +55,25 @@ def test_exchange_finds_the_word_classes_and_scores_by_them(spark):
     docs = frame(spark, "doc_id INT, text STRING", enumerate(texts))
     model = fit_class_model(docs, n_classes=5, common_words=14)
     class_of = dict(zip((word.decode() for word in model.common.to_pylist()), model.classes))
-    assert sorted([class_of[word] for word in words] for words in GRAMMAR) == [[2] * 4, [3] * 4, [4] * 4]
+    assert sorted([class_of[word] for word in words] for words in GRAMMAR) == [
+        [2] * 4, [3] * 4, [4] * 4
+    ]
 
     counts = Counter(token for text in texts for token in [*text.split(), ""])
     pairs = Counter(
-        pair for text in texts for pair in pairwise(class_of.get(t, 1) for t in ["", *text.split(), ""])
+        pair for text in texts for pair in pairwise(
+            class_of.get(t, 1) for t in ["", *text.split(), ""]
+        )
     )
 
     def probability(before: str, word: str) -> float:
         earlier, own = class_of.get(before, 1), class_of.get(word, 1)
-        members = [counts[other] + 0.1 for other in [*counts, "unknown"] if class_of.get(other, 1) == own]
-        transition = (pairs[earlier, own] + 0.1) / sum(pairs[earlier, other] + 0.1 for other in range(5))
+        members = [
+            counts[other] + 0.1 for other in [*counts, "unknown"] if class_of.get(other, 1) == own
+        ]
+        transition = (pairs[earlier, own] + 0.1) / sum(
+            pairs[earlier, other] + 0.1 for other in range(5)
+        )
         return transition * (counts[word] + 0.1) / sum(members)
 
     assert sum(probability("the", word) for word in [*counts, "unknown"]) == pytest.approx(1)
@@ -80,7 +94,9 @@ def test_the_gain_of_a_move_equals_recounting():
         return np.eye(3)[classes].T @ bigrams @ np.eye(3)[classes]
 
     neighbours = pa.record_batch({"other": range(8), "count": bigrams[4]}).to_struct_array()
-    moved = [exchange.log_likelihood(pairs(np.where(np.arange(8) == 4, to, classes))) for to in range(3)]
+    moved = [
+        exchange.log_likelihood(pairs(np.where(np.arange(8) == 4, to, classes))) for to in range(3)
+    ]
     gains = exchange._gains(4, neighbours, neighbours, classes, pairs(classes))
     assert np.allclose(gains, np.array(moved) - exchange.log_likelihood(pairs(classes)))
 

@@ -43,9 +43,15 @@ def test_copies_are_found_among_odd_documents(spark, tmp_path):
         f"{other} {prose(107, 900)} {' '.join(item)}",
         f"{prose(108, 50)} {' '.join(item[:5])} {prose(109, 50)}",
     ]
-    documents = odd_documents() + [(1000 + number, text, "web") for number, text in enumerate(copies)]
-    items = [(7, " ".join(item)), (7, " ".join(item)), (None, other), (8, None), (9, "One"), (10, "")]
-    report = jobs.benchmark_overlaps(spark, write_corpus(tmp_path, documents=documents, benchmark=items))
+    documents = odd_documents() + [
+        (1000 + number, text, "web") for number, text in enumerate(copies)
+    ]
+    items = [
+        (7, " ".join(item)), (7, " ".join(item)), (None, other), (8, None), (9, "One"), (10, "")
+    ]
+    report = jobs.benchmark_overlaps(
+        spark, write_corpus(tmp_path, documents=documents, benchmark=items)
+    )
     found = rows_of(report)
     assert len(found) == len(documents)
     assert [(row[0], *row[2:5], *row[6:]) for row in found if row[1]] == [
@@ -63,5 +69,7 @@ def test_an_item_that_floods_the_corpus_is_found_through_a_full_filter(spark, mo
     item = prose(110, 30)
     rows = [(number, item if number % 3 else prose(number, 30)) for number in range(60)]
     docs = frame(spark, "doc_id INT, text STRING", rows)
-    overlaps = decontamination.find_overlaps(docs, frame(spark, "item_id INT, text STRING", [(1, item)]))
+    overlaps = decontamination.find_overlaps(
+        docs, frame(spark, "item_id INT, text STRING", [(1, item)])
+    )
     assert rows_of(decontamination.drop_contaminated(docs, overlaps)) == rows[::3]

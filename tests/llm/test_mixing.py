@@ -75,7 +75,9 @@ def test_shards_hold_their_quotas_and_only_the_seed_changes_the_choice(spark, as
     for shard, doc_id, source, epoch, first_word, words in pieces:
         in_shard["ab".index(source), shard] += words
         words_taken[doc_id, epoch] += range(first_word, first_word + words)
-    assert in_shard == {(source, shard): 4 * quota for source, shard, quota in rows_of(first.quotas)}
+    assert in_shard == {
+        (source, shard): 4 * quota for source, shard, quota in rows_of(first.quotas)
+    }
     cut = [key for key, words in words_taken.items() if words != list(range(5 + key[0] % 30))]
     assert len(cut) <= 2
     assert rows_of(mix(docs.repartition(5), 0).pieces) == pieces != rows_of(mix(docs, 1).pieces)

@@ -24,7 +24,9 @@ def counted(text: str | None) -> tuple[int, ...]:
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
-    repeated = {at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(5)}
+    repeated = {
+        at + step for at, window in enumerate(windows) if times[window] > 1 for step in range(5)
+    }
     symbols = len(re.findall("[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
@@ -49,16 +51,22 @@ def test_the_score_is_the_mean_log_ratio_and_the_threshold_is_inclusive(spark):
     docs = frame(spark, "doc_id INT, text STRING", [(1, "good"), (2, "bad"), (3, "bad"), (4, None)])
     ratios = fit_log_ratios(docs, frame(spark, "id INT", [(1,), (1,), (9,)]), buckets=97)
     good, bad = np.log((100 / 2 + 97) / 98), np.log(97 / 98)
-    judged = rows_of(with_quality(docs, ratios, min_log_ratio=0, min_words=0), "doc_id", "log_ratio", "kept")
+    judged = rows_of(
+        with_quality(docs, ratios, min_log_ratio=0, min_words=0), "doc_id", "log_ratio", "kept"
+    )
     assert np.allclose([row[1] for row in judged], [good, bad, bad, 0])
     assert [row[2] for row in judged] == [True, False, False, True]
     assert np.allclose(fit_log_ratios(docs, docs.select("doc_id").limit(0)), 0)
 
 
 def test_held_out_junk_goes_and_held_out_prose_stays(spark, sample_dir):
-    docs, labels = (read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels"))
+    docs, labels = (
+        read_table(spark, sample_dir("sf0.01"), name) for name in ("documents", "labels")
+    )
     ratios = jobs.labelled_log_ratios(docs, labels.where("doc_id % 2 = 0"))
     held_out = with_quality(docs, ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    shares = held_out.where("NOT base_failed").groupBy("quality").agg(F.avg(F.col("kept").cast("int")))
+    shares = held_out.where("NOT base_failed").groupBy("quality").agg(
+        F.avg(F.col("kept").cast("int"))
+    )
     (_, junk_kept), (_, prose_kept) = rows_of(shares)
     assert junk_kept < 0.1 and prose_kept > 0.99

@@ -33,7 +33,9 @@ def without_repeats(texts: list[str | None], size: int) -> list[tuple[int, list,
 
 
 @pytest.mark.parametrize("tables", ["odd", "sf0.001"])
-def test_documents_equal_comparing_every_window(spark, side_by_side, odd_corpus, sample_dir, tables):
+def test_documents_equal_comparing_every_window(
+    spark, side_by_side, odd_corpus, sample_dir, tables
+):
     def case(_, tables):
         folder = odd_corpus if tables == "odd" else sample_dir(tables)
         ids, texts = zip(*rows_of(read_table(spark, folder, "documents"), "doc_id", "text"))
@@ -56,9 +58,15 @@ def test_copies_around_the_threshold_and_periodic_texts(spark, side_by_side, siz
 
         source = noise(12 * size)
         texts = [source, "A" * size, "B" * (size + 1), "CD" * size, "é" * size + noise(size)]
+        for period in (1, 2, 3, 7, 40):
+            unit = noise(period)
+            for length in (size + period - 1, size + period, size + 3 * period, 4 * size):
+                looped = (random.choice([unit, noise(period)]) * 4 * size)[:length]
+                texts.append(noise(random.choice([0, 1, size])) + looped + noise(length % 3 * size))
         for _ in range(60):
             start, length = random.randrange(10 * size), size + random.randint(-2, 2)
-            texts.append(noise(random.choice([0, size])) + source[start : start + length] + noise(start % 2 * size))
+            copy = source[start : start + length]
+            texts.append(noise(random.choice([0, size])) + copy + noise(start % 2 * size))
         whole = noise(size + 2)
         texts += [whole, noise(size) + whole[: size // 2], whole[size // 2 :] + noise(size)]
 

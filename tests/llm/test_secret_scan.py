@@ -15,8 +15,9 @@ from tests.making import frame
 from tillhouse.llm import jobs
 from tillhouse.llm.secret_scan import find_secrets, secret_report
 
+NAMES = "password|passwd|secret|token|api_?key"
 PLAIN_KINDS = {
-    "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    "assign": (rf"""(?ai)({NAMES})["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     "access": (r"AKIA[A-Z0-9]+", 0, 20),
     "hex": (r"[0-9a-f]+", 0, 24),
 }
@@ -35,7 +36,8 @@ def searched(text: str | None) -> tuple:
 
 
 def test_spans_equal_a_plain_search(spark, tmp_path):
-    pieces = ["Token", "API_key", "secret=", "ſecret", "'", " ", " = ", ":", "🙂", "\n", "AKIA", "QW3RT7UI", "0a1b2c3d4e5f"]
+    pieces = ["Token", "API_key", "secret=", "ſecret", "'", " ", " = ", ":", "🙂", "\n"]
+    pieces += ["AKIA", "QW3RT7UI", "0a1b2c3d4e5f"]
     random = Random(8)
     made = ["".join(random.choices(pieces, [1] * 10 + [2, 3, 4], k=60)) for _ in range(150)]
     made += ["secret=token: abcdef", "x" * 200_000 + " passwd:abcdef", "AKIA" + "B" * 15, "f" * 24]
@@ -56,7 +58,9 @@ def test_ownership_parts_examples_from_live_credentials(spark):
         ("see Hq47Wd92Js05Lp38Xc61Bv, token=Gt58Ue13Ko79Ma24Zi60Fy", "bo", "site"),
     ]
     numbered = [(number, *row) for number, row in enumerate(rows)]
-    docs = frame(spark, "doc_id INT, text STRING, who STRING, repo STRING", numbered + numbered[3:4])
+    docs = frame(
+        spark, "doc_id INT, text STRING, who STRING, repo STRING", numbered + numbered[3:4]
+    )
     findings = find_secrets(docs, "who", "repo")
     assert set(rows_of(findings, "kind", "start", "owners", "repositories", "verdict")) == {
         ("assign", 6, 3, 3, "example"),

@@ -36,7 +36,9 @@ def test_shards_equal_the_plain_loop(spark):
 
 
 def test_one_more_shard_takes_its_share_and_nothing_else_moves(spark):
-    shards = spark.range(17_000).select(shard_of("id", 16).alias("old"), shard_of("id", 17).alias("new"))
+    shards = spark.range(17_000).select(
+        shard_of("id", 16).alias("old"), shard_of("id", 17).alias("new")
+    )
     ((target, moved),) = rows_of(shards.where("old <> new").groupBy("new").count())
     assert target == 16 and 900 < moved < 1100
 
@@ -45,8 +47,12 @@ def test_the_manifest_of_odd_documents(spark, odd_corpus):
     expected = []
     for doc_id, text, _ in odd_documents():
         data = (text or "").encode()
-        key = 42 if doc_id is None else xxhash.xxh64_intdigest(doc_id.to_bytes(8, "little", signed=True), 42)
-        expected.append((doc_id, len(data) + 1, zlib.crc32(data), "key", jumped(key, 16), jumped(key, 17)))
+        key = 42 if doc_id is None else xxhash.xxh64_intdigest(
+            doc_id.to_bytes(8, "little", signed=True), 42
+        )
+        expected.append(
+            (doc_id, len(data) + 1, zlib.crc32(data), "key", jumped(key, 16), jumped(key, 17))
+        )
     manifest = jobs.shard_manifest(spark, odd_corpus)
     assert rows_of(manifest.drop("slot")) == in_order(expected)
     sizes = Counter(row[4] for row in expected)
@@ -60,5 +66,7 @@ def test_a_hot_key_gets_gapless_slots_and_files_are_in_slot_order(spark, tmp_pat
     slots = []
     for shard in range(3):
         parts = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
-        slots.append([row.slot for part in parts for row in spark.read.parquet(str(part)).collect()])
+        slots.append(
+            [row.slot for part in parts for row in spark.read.parquet(str(part)).collect()]
+        )
     assert all(found == list(range(len(found))) for found in slots) and sum(map(len, slots)) == 900

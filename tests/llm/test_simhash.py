@@ -37,14 +37,17 @@ def test_odd_documents_equal_comparing_all_pairs(spark, odd_corpus):
     assert max(map(len, groups.values())) > 1
 
     def smallest_id(mark: int) -> int | None:
-        return min((i for i, other in marked if other in groups[mark] and i is not None), default=None)
+        return min(
+            (i for i, other in marked if other in groups[mark] and i is not None), default=None
+        )
 
     expected = [(doc_id, f"{mark:016x}", smallest_id(mark)) for doc_id, mark in marked]
     assert rows_of(jobs.near_duplicate_groups(spark, odd_corpus)) == in_order(expected)
 
 
 @pytest.mark.parametrize(
-    ("distance", "shard_size", "task_rows"), [(4, 100, 10**6), (4, 2000, 700), (0, 100, 500), (7, 300, 10**6)]
+    ("distance", "shard_size", "task_rows"),
+    [(4, 100, 10**6), (4, 2000, 700), (0, 100, 500), (7, 300, 10**6)],
 )
 def test_no_link_is_lost_across_branches_shards_or_tiles(
     spark, side_by_side, monkeypatch, distance, shard_size, task_rows
@@ -54,7 +57,9 @@ def test_no_link_is_lost_across_branches_shards_or_tiles(
         for _ in range(600):
             point = random.getrandbits(64)
             for _ in range(4):
-                point ^= sum(1 << bit for bit in random.sample(range(64), distance + random.randint(0, 1)))
+                point ^= sum(
+                    1 << bit for bit in random.sample(range(64), distance + random.randint(0, 1))
+                )
                 points.add(point)
         points |= {random.getrandbits(14) << 50 for _ in range(500)}
         values = np.array(sorted(points), np.uint64)

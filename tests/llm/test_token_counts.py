@@ -16,7 +16,9 @@ from tillhouse.llm import jobs
 from tillhouse.llm.corpus import read_table
 from tillhouse.llm.token_counts import TokenCounter, count_after_merges
 
-PIECES = st.sampled_from([" ", "   ", "▁", "\n", "\r", "the", "aaa", "==", "<s>", "<0x41>", "é", "\x00", "�"])
+PIECES = st.sampled_from(
+    [" ", "   ", "▁", "\n", "\r", "the", "aaa", "==", "<s>", "<0x41>", "é", "\x00", "�"]
+)
 
 
 @pytest.fixture(scope="module")

@@ -12,12 +12,13 @@ from tillhouse.operators.ordered import numbered
 def sainte_lague(parties: DataFrame, seats: int, shards: int) -> DataFrame:
     """For each `party` and `shard`: its `quota` of seats, and those it has `earlier`.
 
-    Seats go one by one to the highest quotients votes/1, votes/3, votes/5 and so on, on a tie to the
-    lowest party, and fill the shards in turn. Shards differ by at most one seat, and every leading
-    run of them is itself an apportionment, so rounding errors never add up.
+    Seats go one by one to the highest quotients votes/1, votes/3, votes/5 and so on, on a tie to
+    the lowest party, and fill the shards in turn. Shards differ by at most one seat, and every
+    leading run of them is itself an apportionment, so rounding errors never add up.
 
-    Not all quotients are formed. With n parties, the last seat of a house of h falls at a multiplier
-    within n/2 of h, so all but about 2n seats are certain and only the others are sorted.
+    Not all quotients are formed. With n parties, the last seat of a house of h falls at a
+    multiplier within n/2 of h, so all but about 2n seats are certain and only the others are
+    sorted.
 
     Args:
         parties: a distinct `party` and its `votes`, cheap to read again. Those without get no row.

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from tillhouse.llm.warc import HTTP_RESPONSE, Record, opened, read_records, split_http
 
 _COMMON_FIELDS = rb"(?P<url>\S.*?) (?P<ip>\S+) (?P<date>\d{8,14}) (?P<type>\S.*?)"
-_VERSION_2_FIELDS = rb" (?P<status>\d{3}|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<file>\S+)"
+_VERSION_2_FIELDS = (
+    rb" (?P<status>\d{3}|-) (?P<checksum>\S+) (?P<location>\S+) (?P<offset>\d+) (?P<file>\S+)"
+)
 _LENGTH_FIELD = rb" (?P<length>\d{1,18})\r?\n"
 
 HEADER_LINES = {
@@ -36,7 +38,8 @@ def arc_to_warc(archives: DataFrame) -> DataFrame:
 
     The version record becomes `warcinfo`, an HTTP or DNS answer `response`, and anything else
     `resource`. Ids follow from the archive's path, the record's offset and its content, so a rerun
-    gives the same ones, as does an archive that is listed twice. Null or empty content has no records.
+    gives the same ones, as does an archive that is listed twice. Null or empty content has no
+    records.
 
     Damage is kept and named in `problem`: a block that is shorter than declared, or fails its
     checksum, is converted as it is, and lines that belong to no record become a `metadata` record.

@@ -96,7 +96,9 @@ def fit_class_model(
     spark = docs.sparkSession
     texts = docs.select(whole_text(text_col).alias("text"))
     per_slice = texts.mapInArrow(_word_counts, "word binary, count long")
-    vocabulary = distilled(spark, lambda: per_slice.groupBy("word").agg(F.sum("count").alias("count")))
+    vocabulary = distilled(
+        spark, lambda: per_slice.groupBy("word").agg(F.sum("count").alias("count"))
+    )
     tokens, distinct, ends = vocabulary.selectExpr(
         "sum(count)", "count(*)", "max(if(length(word) = 0, count, 0))"
     ).first()

@@ -49,11 +49,12 @@ def find_overlaps(
     """One row for each distinct document, by `row_key`, and each `item_id` that it copies.
 
     It has the `score` of their best alignment, its `similarity` as a share of a perfect copy's, and
-    its `start_word` and `end_word` in the document. A copy must reach `min_similarity` and the score
-    of `min_words` equal words, or else the score of `enough_words` or of the whole item.
+    its `start_word` and `end_word` in the document. A copy must reach `min_similarity` and the
+    score of `min_words` equal words, or else the score of `enough_words` or of the whole item.
 
     An item's seeds are its rare n-grams, and in any case its rarer half, so one that floods the
-    corpus is still found. An item with fewer than `seed_words` words, null included, matches nothing.
+    corpus is still found. An item with fewer than `seed_words` words, null included, matches
+    nothing.
 
     Args:
         items: the test set, with `item_id` and `text`. Repeated rows count once.
@@ -77,7 +78,8 @@ def find_overlaps(
         .mapInArrow(_aligned, f"{_KEY}, item long, score long, start_word long, end_word long")
     )
     length = F.col("length")
-    needed = F.least(F.greatest(min_similarity * length, F.lit(min_words)), F.lit(enough_words), length)
+    similar = F.greatest(min_similarity * length, F.lit(min_words))
+    needed = F.least(similar, F.lit(enough_words), length)
     return (
         aligned.join(items.select("item", "item_id", F.size("item_words").alias("length")), "item")
         .where(F.col("score") >= MATCH * needed)
@@ -131,7 +133,7 @@ def _word_shares(texts: DataFrame) -> np.ndarray:
 
 
 def _seeded(items: DataFrame, shares: np.ndarray, n: int) -> DataFrame:
-    """Number each `item`, and add its `item_words` and, by position, those n-grams that are `seeds`."""
+    """Number each `item`, and add its `item_words` and, by position, its `seeds`."""
 
     @F.arrow_udf("struct<item_words: array<long>, seeds: array<long>>")
     def prepared(texts: pa.Array) -> pa.Array:
@@ -146,10 +148,9 @@ def _seeded(items: DataFrame, shares: np.ndarray, n: int) -> DataFrame:
         fields = [lists(hashes.view(np.int64), bounds), lists(seeds, gram_bounds)]
         return pa.StructArray.from_arrays(fields, ["item_words", "seeds"])
 
-    distinct = items.select("item_id", F.make_valid_utf8(whole_text("text")).alias("text")).distinct()
-    return distinct.withColumn("text", prepared("text")).select(
-        F.monotonically_increasing_id().alias("item"), "item_id", "text.*"
-    )
+    distinct = items.select("item_id", "text").distinct()
+    seeded = distinct.withColumn("text", prepared(F.make_valid_utf8(whole_text("text"))))
+    return seeded.select(F.monotonically_increasing_id().alias("item"), "item_id", "text.*")
 
 
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
@@ -171,7 +172,7 @@ def _may_hold(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _passages(texts: DataFrame, bloom: np.ndarray, n: int, margin: int) -> DataFrame:
-    """For each text that may hold a seed: the `words` from `margin` before its first to after its last.
+    """For each text that may hold seeds: its `words` within `margin` of the stretch they span.
 
     Each suspected `gram` is `at` a place in those words, which begin at the text's `first_word`.
     """

@@ -102,8 +102,8 @@ def _best_moves(
 
     def try_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moves = []
-            for word, after, before in zip(batch["word"].to_pylist(), batch["after"], batch["before"]):
+            moves, words = [], batch["word"].to_pylist()
+            for word, after, before in zip(words, batch["after"], batch["before"]):
                 if classes[word] >= reserved:
                     gains = _gains(word, after.values, before.values, classes, pairs)
                     target = reserved + gains[reserved:].argmax()

@@ -17,7 +17,8 @@ def histogram(
 ) -> np.ndarray:
     """How often `buckets_of` names each of `size` buckets, over all rows with their `text`.
 
-    Each task adds up its own rows first, so at most `size` rows leave it, and as many are collected.
+    Each task adds up its own rows first, so at most `size` rows leave it, and as many are
+    collected.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

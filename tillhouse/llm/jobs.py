@@ -12,7 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import secret_scan
+from tillhouse.llm import secret_scan, warc
+from tillhouse.llm.arc import arc_to_warc
 from tillhouse.llm.class_model import fit_class_model, score_texts
 from tillhouse.llm.corpus import read_table, whole_text
 from tillhouse.llm.decontamination import contamination_report, find_overlaps
@@ -24,6 +25,19 @@ from tillhouse.llm.simhash import near_duplicates
 from tillhouse.llm.text_statistics import STATISTICS
 from tillhouse.llm.token_counts import with_token_counts
 
+__all__ = [
+    "benchmark_overlaps",
+    "class_model_scores",
+    "convert_archives",
+    "near_duplicate_groups",
+    "quality_verdicts",
+    "repeated_passages",
+    "secret_findings",
+    "shard_manifest",
+    "source_mix",
+    "token_counts",
+]
+
 SHARDS = 16
 TOKENIZER = "piece_bpe_32k.model"
 
@@ -36,14 +50,14 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's plain counts, its likelihood ratio against trusted text, and if it is kept."""
+    """Each document's plain counts, its likelihood ratio, and whether it is kept."""
     docs = read_table(spark, data_dir, "documents")
     judged = with_quality(docs, labelled_log_ratios(docs, read_table(spark, data_dir, "labels")))
     return judged.select("doc_id", *STATISTICS, "base_failed", "kept", "log_ratio")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 200-byte strings that occur twice, and a hash of the rest."""
+    """How much of each document lies in repeated 200-byte strings, and a hash of the rest."""
     return remove_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
@@ -54,7 +68,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's log10 probability under a class model fitted with a tenth of them held out."""
+    """Each document's log10 probability under a class model fitted to nine tenths of them."""
     docs = read_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 10).eqNullSafe(0)
     model = fit_class_model(docs.where(~held_out))
@@ -71,7 +85,7 @@ def class_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words taken from each document by a mix as large as the corpus, with `cycling_weights`."""
+    """The words taken from each document by a mix of the corpus's size, with `cycling_weights`."""
     mix = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights(), shards=SHARDS)
     return mix.documents.select("doc_id", "size", "source_size", "target", "taken")
 
@@ -123,6 +137,17 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def convert_archives(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Convert a folder of ARC files to WARC files in a new one, and list the records read back.
+
+    Later captures of a payload become revisits of the earliest.
+    """
+    records = arc_to_warc(warc.archive_files(spark, data_dir))
+    earliest = -F.regexp_replace("date", r"\D", "").cast("long")
+    warc.write_warc(warc.with_revisits(records, earliest), out_dir)
+    return warc.read_warc(warc.archive_files(spark, out_dir)).drop("http_head", "payload")
+
+
 def token_counts(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None, limit: int = 4096
 ) -> DataFrame:

@@ -159,7 +159,8 @@ def _pieces(laid_out: DataFrame, quotas: DataFrame, block_words: int, max_epochs
         return F.expr(f"({word}) div {block_words * _BLOCKS_PER_STRETCH}")
 
     def by_stretch(rows: DataFrame, start: str, stop: str) -> DataFrame:
-        return rows.withColumn("stretch", F.explode(F.sequence(stretch(start), stretch(f"{stop} - 1"))))
+        touched = F.sequence(stretch(start), stretch(f"{stop} - 1"))
+        return rows.withColumn("stretch", F.explode(touched))
 
     passes = (
         laid_out.where("size > 0")

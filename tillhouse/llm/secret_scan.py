@@ -35,7 +35,8 @@ class Kind:
 KINDS = (
     Kind(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -70,7 +71,8 @@ def find_secrets(
     Matches are leftmost and do not overlap within a kind. Positions are those of the secret value,
     in code points, with exclusive ends. The `verdict` is `example` if there are `many_owners`
     `owners`, or two with `many_repositories` `repositories` between them; else `live` if the value
-    looks random; else `weak`. An uncertain kind counts only if live and outside every other finding.
+    looks random; else `weak`. An uncertain kind counts only if live and outside every other
+    finding.
 
     A null text has no findings. Null is one more owner or repository, and repeated rows add none.
     """
@@ -83,8 +85,8 @@ def find_secrets(
         .groupBy("secret_hash")
         .agg(F.count("*").alias("owners"), F.sum("count").alias("repositories"))
     )
-    owners = F.col("owners")
-    widespread = (owners >= many_owners) | (owners > 1) & (F.col("repositories") >= many_repositories)
+    owners, repositories = F.col("owners"), F.col("repositories")
+    widespread = (owners >= many_owners) | (owners > 1) & (repositories >= many_repositories)
     verdict = F.when(widespread, EXAMPLE).when(F.col("looks_random"), LIVE).otherwise(WEAK)
     return (
         candidates.drop("owner", "repository")
@@ -101,7 +103,9 @@ def secret_report(
 ) -> DataFrame:
     """Each row's `doc_id` and its list of `findings`, by start and then in the order of `KINDS`."""
     finding = F.struct("start", "kind_no", "end", "kind", "certain", "verdict")
-    listed = findings.groupBy("row_key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
+    listed = findings.groupBy("row_key").agg(
+        F.sort_array(F.collect_list(finding)).alias("findings")
+    )
     rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"))
     return rows.join(listed, "row_key", "left").select(
         "doc_id", F.coalesce("findings", F.array()).alias("findings")

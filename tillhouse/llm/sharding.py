@@ -51,19 +51,21 @@ def with_shards(docs: DataFrame, shards: int, key_col: str = "doc_id") -> DataFr
     """Add each row's `shard` and its `slot`, which counts the shard's rows from 0 without gaps.
 
     Slots go by key, null first. Rows that share a key share a shard, and take neighbouring slots in
-    the order of a hash of their content. No shard or key has to pass through one task. Texts play no
-    other part, and existing columns named `shard` or `slot` are replaced.
+    the order of a hash of their content. No shard or key has to pass through one task. Texts play
+    no other part, and existing columns named `shard` or `slot` are replaced.
     """
     docs = docs.drop("shard", "slot")
     keyed = docs.select(
-        F.struct("*").alias("row"), F.col(key_col).alias("key"), shard_of(key_col, shards).alias("shard")
+        F.struct("*").alias("row"),
+        F.col(key_col).alias("key"),
+        shard_of(key_col, shards).alias("shard"),
     ).withColumn("content", F.xxhash64(F.col("row").cast("string")))
     slotted = numbered(keyed, "slot", ["key", "content"], by=["shard"])
     return slotted.select("row.*", "shard", (F.col("slot") - 1).alias("slot"))
 
 
 def write_shards(sharded: DataFrame, out_dir: str) -> None:
-    """Write rows from `with_shards` to a new folder, with a subfolder of files in slot order each."""
+    """Write rows from `with_shards` to a new folder, in a subfolder per shard, in slot order."""
     in_order = sharded.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
     in_order.write.partitionBy("shard").parquet(out_dir)
 

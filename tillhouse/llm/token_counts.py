@@ -90,7 +90,9 @@ class TokenCounter:
         expected = [len(tokens) for tokens in self._library.encode(probes, num_threads=1)]
         spans_words = any(re.search("[^ ] ", piece) for piece in pieces)
         if spans_words or self.count(pa.array(probes)).tolist() != expected:
-            raise ValueError("not a byte-pair model that merges within words and falls back on bytes")
+            raise ValueError(
+                "not a byte-pair model that merges within words and falls back on bytes"
+            )
 
 
 def count_after_merges(ranks: Mapping[str, float], word: str) -> int:

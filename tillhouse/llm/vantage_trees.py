@@ -1,8 +1,8 @@
 """Link all 64-bit fingerprints within a Hamming distance, exactly, with vantage-point trees.
 
-A node of a tree parts fingerprints into those within a radius of its vantage point and those beyond.
-By the triangle inequality, two that differ in `reach` bits lie at distances at most `reach` apart,
-so only a fingerprint that close to the boundary has to visit the other side as well.
+A node of a tree parts fingerprints into those within a radius of its vantage point and those
+beyond. By the triangle inequality, two that differ in `reach` bits lie at distances at most `reach`
+apart, so only a fingerprint that close to the boundary has to visit the other side as well.
 
 Over all 64 bits that prunes little, since most distances lie within 4 of the median. So there is a
 tree for each of several bands of the bits. Of three bands, one holds at most 1 of 4 differing bits,
@@ -90,7 +90,9 @@ def _upper_levels(fingerprints: DataFrame, bands: list[int], shard_size: int) ->
     return np.array(nodes, _NODE)
 
 
-def _routed(points: np.ndarray, nodes: np.ndarray, trees: int, reach: int) -> Iterator[pa.RecordBatch]:
+def _routed(
+    points: np.ndarray, nodes: np.ndarray, trees: int, reach: int
+) -> Iterator[pa.RecordBatch]:
     """Take all points down all trees, a level at a time."""
     at, points = np.repeat(np.arange(trees), len(points)), np.tile(points, trees)
     resides = np.ones(len(points), bool)

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillhouse.operators.joins import fits_broadcast
 from tillhouse.sources import files
 from tillhouse.sources.scratch import distilled, materialize
 
@@ -66,16 +67,19 @@ _HEADERS = {
     "content_type": "Content-Type",
     "problem": "X-Source-Problem",
 }
+_REFERENCE = ("refers_to", "refers_to_url", "refers_to_date")
 _BRACKETED = ("record_id", "refers_to")
 _BLOCK = ("http_head", "payload")
-_SCHEMA = pa.schema({name: pa.binary() if name in _BLOCK else pa.string() for name in Record._fields})
+_SCHEMA = pa.schema(
+    {name: pa.binary() if name in _BLOCK else pa.string() for name in Record._fields}
+)
 
 
 def with_revisits(records: DataFrame, precedence: Column, min_bytes: int = 1000) -> DataFrame:
     """Of responses with equal payloads, keep one and make the others revisits of it.
 
     Payloads under `min_bytes`, for which a revisit saves nothing, stay, as do damaged records. Only
-    digests are grouped, and payloads meet the outcome by record id, so no digest is a hot key.
+    digests are grouped. Payloads meet the outcome by record id, or stay in place if it is small.
 
     Args:
         precedence: the response with the greatest value is kept, and on a tie that with the
@@ -94,22 +98,22 @@ def with_revisits(records: DataFrame, precedence: Column, min_bytes: int = 1000)
             captures.drop("original")
             .join(materialize(originals), "payload_digest")
             .where("record_id <> original.record_id")
-            .select("record_id", "original")
+            .select("record_id", "original.record_id", "original.url", "original.date")
+            .toDF("record_id", *[f"new_{name}" for name in _REFERENCE])
             .distinct()
         )
 
-    original = F.col("original")
-    changed = {
-        "record_type": F.lit("revisit"),
-        "payload": F.lit(b""),
-        "refers_to": original.record_id,
-        "refers_to_url": original.url,
-        "refers_to_date": original.date,
-    }
-    revised = {name: F.nvl2(original, value, F.col(name)) for name, value in changed.items()}
     revisiting = distilled(records.sparkSession, references)
-    found = records.select(*Record._fields).join(revisiting, "record_id", "left")
-    return found.withColumns(revised).drop("original")
+    if fits_broadcast(revisiting):
+        revisiting = F.broadcast(revisiting)
+    changed = {"record_type": F.lit("revisit"), "payload": F.lit(b"")}
+    changed |= {name: F.col(f"new_{name}") for name in _REFERENCE}
+    return (
+        records.select(*Record._fields)
+        .join(revisiting, "record_id", "left")
+        .withColumns({name: F.nvl2("new_refers_to", new, name) for name, new in changed.items()})
+        .select(*Record._fields)
+    )
 
 
 def write_warc(records: DataFrame, out_dir: str, file_megabytes: int = 32, level: int = 1) -> None:
@@ -181,7 +185,7 @@ def opened(content: bytes) -> io.BufferedReader:
 
 
 def split_http(block: bytes) -> tuple[bytes, bytes]:
-    """The head of an HTTP response, with its blank line, and the rest. Other blocks have no head."""
+    """The head of an HTTP response, with its blank line, and the rest. Other blocks have none."""
     if not block.startswith(b"HTTP/"):
         return b"", block
     blank_line = re.search(rb"\n\r?\n", block)
@@ -223,7 +227,8 @@ def _records(path: str, content: bytes) -> Iterator[Record]:
         fields |= {field: fields[field].strip("<>") for field in _BRACKETED if fields[field]}
         is_http = (fields["content_type"] or "").startswith("application/http")
         http_head, payload = split_http(block) if is_http else (b"", block)
-        if _unlabelled(headers.get("warc-block-digest")) not in (None, hashlib.sha1(block).digest()):
+        declared = _unlabelled(headers.get("warc-block-digest"))
+        if declared not in (None, hashlib.sha1(block).digest()):
             fields["problem"] = "digest"
         if fields["record_type"] == "revisit":
             digest = _unlabelled(headers.get("warc-payload-digest")) or b""

@@ -35,7 +35,7 @@ PUNCTUATION_DROPPED = _byte_classes(WHITESPACE + string.punctuation)
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts, end to end. Text `t` has those from `bounds[t]` to `bounds[t + 1]`."""
+    """The words of some texts in a row, those of text `t` from `bounds[t]` to `bounds[t + 1]`."""
 
     flat: pa.LargeBinaryArray
     bounds: np.ndarray
