@@ -73,7 +73,9 @@ def test_an_order_of_the_whole_catalogue_is_not_paired_up(spark):
     ]
 
 
-def test_the_pairs_of_overlapping_large_orders_are_shared_by_all_tasks(spark, as_if_large, monkeypatch):
+def test_the_pairs_of_overlapping_large_orders_are_shared_by_all_tasks(
+    spark, as_if_large, monkeypatch
+):
     monkeypatch.setattr(joins, "TILE_ROWS", 16)
     random = Random(7)
     baskets = [random.sample(range(200), 120) for _ in range(20)]

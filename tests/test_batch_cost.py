@@ -64,7 +64,9 @@ def test_a_merge_rewrites_only_touched_months_and_an_empty_one_nothing(spark, tm
     march, april, may = (order(n, order_date=date(2023, n, 1)) for n in (3, 4, 5))
     data = write_tables(tmp_path / "data", orders=[march, april, may])
     jobs.merge_order_changes(spark, data, tmp_path / "out")
-    add_file(data, "changes", [change(1, "orders", april, april | {"order_date": date(2023, 5, 2)})])
+    add_file(
+        data, "changes", [change(1, "orders", april, april | {"order_date": date(2023, 5, 2)})]
+    )
     jobs.merge_order_changes(spark, data, tmp_path / "out")
     rewritten = Path(Store(spark, tmp_path / "out").folders("orders")[-1])
     assert [path.name for path in rewritten.glob("month=*")] == ["month=202305"]

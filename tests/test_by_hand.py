@@ -32,7 +32,9 @@ def sold(seq: int, ts, orderid: int = 1, productid: int = 1, quantity: int = 1)
 
 
 def delivered(seq: int, orderid: int, hours: float) -> dict:
-    return change(seq, "orders", order(orderid, status=None), order(orderid), ts=minute(hours * HOUR))
+    return change(
+        seq, "orders", order(orderid, status=None), order(orderid), ts=minute(hours * HOUR)
+    )
 
 
 # For each job: its tables, and the rows that it must return.
@@ -47,7 +49,11 @@ STORIES = {
                 insert(5, "Orders", order_date=None),
             ]
         },
-        [(1, "orderid", "orderlines"), (1, "quantity", "orderlines"), (3, "payment_method", "orders")],
+        [
+            (1, "orderid", "orderlines"),
+            (1, "quantity", "orderlines"),
+            (3, "payment_method", "orders"),
+        ],
     ),
     "check_rules": (
         {
@@ -86,7 +92,11 @@ STORIES = {
         [("customers", "user1", 1, 1, 1), ("cartlines", "1:2", 0, 2, 3)],
     ),
     "check_foreign_keys": (
-        {"products": [product(1)], "orders": [order(1, None)], "orderlines": [line(1, 1), line(8, 9)]},
+        {
+            "products": [product(1)],
+            "orders": [order(1, None)],
+            "orderlines": [line(1, 1), line(8, 9)],
+        },
         [
             ("products", "categoryid", "1", 1),
             ("orderlines", "orderid", "8:9", 8),
@@ -126,12 +136,17 @@ STORIES = {
             "orders": [order(1, status=None)],
             "orderlines": [*(line(1, n, 1 + (n == 12)) for n in range(1, 14)), line(9, 11, 50)],
         },
-        [(MAY, 1, 1, 12, "Item 12", 2), *((MAY, 1, n + 1, n, f"Item {n}", 1) for n in range(1, 10))],
+        [
+            (MAY, 1, 1, 12, "Item 12", 2),
+            *((MAY, 1, n + 1, n, f"Item {n}", 1) for n in range(1, 10)),
+        ],
     ),
     "monthly_category_margin": (
         {
             "categories": [category(1)],
-            "products": [product(1, discount=60), product(2, discount=50), product(3, categoryid=9)],
+            "products": [
+                product(1, discount=60), product(2, discount=50), product(3, categoryid=9)
+            ],
             "orders": [order(1), order(2, status="in transit")],
             "orderlines": [line(1, 1, 2), line(1, 2), line(1, 3), line(2, 1)],
         },
@@ -163,9 +178,17 @@ STORIES = {
             "products": [product(1)],
             "customers": [customer(n) for n in range(1, 6)],
             "orders": [*(order(n, n) for n in range(1, 5)), order(5, 5, None), order(6, None)],
-            "orderlines": [line(n, 1, units) for n, units in enumerate([3, 2, 2, 1, 9, 9], start=1)],
+            "orderlines": [
+                line(n, 1, units) for n, units in enumerate([3, 2, 2, 1, 9, 9], start=1)
+            ],
         },
-        [(1, 3000, 1, 0.375), (2, 2000, 2, 0.875), (3, 2000, 2, 0.875), (4, 1000, 4, 1), (5, 0, 5, 1)],
+        [
+            (1, 3000, 1, 0.375),
+            (2, 2000, 2, 0.875),
+            (3, 2000, 2, 0.875),
+            (4, 1000, 4, 1),
+            (5, 0, 5, 1),
+        ],
     ),
     "delivery_lead_times": (
         {
@@ -205,7 +228,9 @@ STORIES = {
         {
             "products": [product(1), product(2)],
             "orderlines": [line(1, 1, 5)],
-            "changes": [change(1, "orderlines", old=line(1, 1, 2)), sold(2, minute(2), productid=2)],
+            "changes": [
+                change(1, "orderlines", old=line(1, 1, 2)), sold(2, minute(2), productid=2)
+            ],
         },
         [(1, 3, 0, 3)],
     ),
@@ -237,7 +262,9 @@ STORIES = {
     ),
     "daily_order_backlog": (
         {
-            "orders": [order(n, status="new order", order_date=date(2023, 6, 27 + n)) for n in (1, 2)],
+            "orders": [
+                order(n, status="new order", order_date=date(2023, 6, 27 + n)) for n in (1, 2)
+            ],
             "changes": [
                 change(2, "orders", old=order(1), ts=minute(0)),
                 change(1, "orders", order(1), order(1, status="in transit"), ts=minute(2 * DAY)),

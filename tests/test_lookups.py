@@ -108,17 +108,20 @@ def test_name_fragments_are_never_broadcast(spark, registered):
 
 
 @pytest.mark.parametrize(
-    "call", ["purchase_history('user1')", "VALUES ('user1'), ('x') AS t(asked), LATERAL purchase_history(asked)"]
+    "call", ["purchase_history('user1')", "VALUES 'a', 'b' AS t(u), LATERAL purchase_history(u)"]
 )
 def test_users_are_picked_before_their_orders_are_totalled(spark, registered, call):
-    plan = spark.sql(f"SELECT order_price FROM {call}")._jdf.queryExecution().optimizedPlan().toString()
+    plan = spark.sql(
+        f"SELECT order_price FROM {call}"
+    )._jdf.queryExecution().optimizedPlan().toString()
     above, below = plan.split("sum(order_price", 1)
-    assert "Join" not in above and re.search(r"\(cast\(username#\d+ as binary\) =", below)
+    assert "username" not in above and re.search(r"\(cast\(username#\d+ as binary\) =", below)
 
 
 def test_a_standard_report_runs_as_plain_sql_over_the_views(spark, odd_dir):
     query = """
-        SELECT productid, product_name, product_price, original_price, manufacturer, total_sale, stock
+        SELECT productid, product_name, product_price, original_price, manufacturer,
+            total_sale, stock
         FROM products WHERE stock = 0
     """
     assert_matches_sql(jobs.sql_shop_views(spark, odd_dir, query), jobs.sold_out_products, odd_dir)

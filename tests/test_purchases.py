@@ -15,10 +15,14 @@ def test_a_hot_pair_is_judged_exactly(spark, tmp_path, as_if_large):
     for seq in range(900):
         orderid, ts = random.randrange(40), minute(seq + random.randrange(-60, 60))
         day = date(2023, 1, 1) + timedelta(days=random.randrange(150))
-        header = order(orderid, random.choice([1, 1, 2]), random.choice(["delivered", None]), order_date=day)
+        header = order(
+            orderid, random.choice([1, 1, 2]), random.choice(["delivered", None]), order_date=day
+        )
         table, row = random.choice([("orders", header), ("orderlines", line(orderid, 1))])
         old, new = random.choice([(row, row), (row, row), (None, row), (row, None)])
         changes.append(change(seq, table, old, new, ts=ts))
     reviews = [submission(n, "INSERT", review(1, 1)) for n in range(-70, 1000)]
     data = write_tables(tmp_path, changes=changes, submissions=reviews)
-    assert_matches_sql(jobs.stream_live_review_gate(spark, data), jobs.stream_live_review_gate, data)
+    assert_matches_sql(
+        jobs.stream_live_review_gate(spark, data), jobs.stream_live_review_gate, data
+    )

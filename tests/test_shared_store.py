@@ -57,7 +57,9 @@ def a_stream_starts_over_after_a_rebuild(spark, folder, _):
 
 
 def bulk_edits_reach_the_shop_once_and_leave_the_log_its_numbers(spark, folder, _):
-    data, shop = small_shop(folder, changes=[change(1, "cartlines", new=cart_line(1, 1))]), folder / "shop"
+    data, shop = small_shop(
+        folder, changes=[change(1, "cartlines", new=cart_line(1, 1))]
+    ), folder / "shop"
     jobs.build_shop(spark, data, shop)
     jobs.update_where(spark, shop, folder / "swap", "Item 1", "Item 2")
     jobs.replay_change_log(spark, folder / "swap", shop)
@@ -83,7 +85,9 @@ def another_store_refuses_numbers_that_it_has_had(spark, folder, _):
 
 
 def a_replay_never_overwrites_a_loaded_order(spark, folder, _):
-    data = small_shop(folder, inserts=[insert(1, "orders")], changes=[change(1, "orders", new=order(2))])
+    data = small_shop(
+        folder, inserts=[insert(1, "orders")], changes=[change(1, "orders", new=order(2))]
+    )
     jobs.load_orders(spark, data, folder / "shop")
     with pytest.raises(IdsTaken, match="order 2"):
         jobs.replay_change_log(spark, data, folder / "shop")
@@ -100,13 +104,19 @@ def a_loaded_customer_keeps_the_cart_count_that_was_sent(spark, folder, _):
 
 def a_late_bad_row_withdraws_its_statement_and_frees_its_keys(spark, folder, _):
     def row(row_id: int, statement: int, productid: int, quantity: str) -> dict:
-        return insert(row_id, "orderlines", statement, orderid=1, productid=productid, quantity=quantity)
+        return insert(
+            row_id, "orderlines", statement, orderid=1, productid=productid, quantity=quantity
+        )
 
     data = small_shop(folder, inserts=[row(1, 1, 2, "9"), row(3, 2, 2, "3")])
     jobs.build_shop(spark, data, folder / "shop")
-    assert rows_of(jobs.validated_load(spark, data, folder / "shop")) == [(1, 1, 0, True), (2, 1, 1, False)]
+    assert rows_of(jobs.validated_load(spark, data, folder / "shop")) == [
+        (1, 1, 0, True), (2, 1, 1, False)
+    ]
     add_file(data, "inserts", [row(2, 1, 1, "0")])
-    assert rows_of(jobs.validated_load(spark, data, folder / "shop")) == [(1, 2, 1, False), (2, 1, 0, True)]
+    assert rows_of(jobs.validated_load(spark, data, folder / "shop")) == [
+        (1, 2, 1, False), (2, 1, 0, True)
+    ]
     assert stored(spark, folder, "orderlines") == [(1, 1, 1), (1, 2, 3)]
     assert stored(spark, folder, "orders", "order_price", "order_count") == [(3300, 2)]
     assert stored(spark, folder, "products", "total_sale", "stock") == [(1, 99), (3, 97)]
@@ -116,14 +126,18 @@ def a_late_bad_row_withdraws_its_statement_and_frees_its_keys(spark, folder, _):
 
 def statements_end_alike_however_their_log_is_split(spark, folder, tables):
     for part in (1, 0):
-        data = write_tables(folder / f"data{part}", **tables | {"inserts": tables["inserts"][part::2]})
+        data = write_tables(
+            folder / f"data{part}", **tables | {"inserts": tables["inserts"][part::2]}
+        )
         summaries = rows_of(jobs.validated_load(spark, data, folder / "shop"))
     keys = stored(spark, folder, "orderlines", "orderid", "productid")
     assert (summaries, keys) == one_by_one.validated_load(tables)
 
 
 def password_requests_end_alike_however_their_log_is_split(spark, folder, tables):
-    chain = [password_request(9000 + n, "user900", f"token-{n}", f"token-{n + 1}") for n in range(6)]
+    chain = [
+        password_request(9000 + n, "user900", f"token-{n}", f"token-{n + 1}") for n in range(6)
+    ]
     tables["customers"].append(customer(900, password="token-0"))
     tables["passwords"] += chain
     for part in (2, 0, 1):
@@ -136,7 +150,9 @@ def password_requests_end_alike_however_their_log_is_split(spark, folder, tables
 
 def a_negative_quantity_is_refused(spark, folder, _):
     with pytest.raises(EditRefused, match=r"check \(quantity\)"):
-        jobs.update_where(spark, small_shop(folder), folder / "out", "Item 1", "Item 2", quantity=-3)
+        jobs.update_where(
+            spark, small_shop(folder), folder / "out", "Item 1", "Item 2", quantity=-3
+        )
     assert not Store(spark, folder / "out").tables
 
 
@@ -162,7 +178,9 @@ def edits_go_on_after_the_last_one_that_was_published(spark, folder, _):
 def an_edited_price_holds_for_later_logged_lines(spark, folder, _):
     data = small_shop(folder, changes=[change(1, "products", product(2), product(2, discount=10))])
     jobs.replay_change_log(spark, data, folder / "shop")
-    jobs.edit_shop(spark, data, folder / "shop", [Update("products", "productid = 2", {"discount": "50"})])
+    jobs.edit_shop(
+        spark, data, folder / "shop", [Update("products", "productid = 2", {"discount": "50"})]
+    )
     add_file(data, "changes", [change(2, "orderlines", new=line(1, 2))])
     jobs.replay_change_log(spark, data, folder / "shop")
     assert stored(spark, folder, "orders", "order_price") == [(800,)]
@@ -178,7 +196,9 @@ def one_bad_row_fails_its_update_and_no_other(spark, folder, _):
             product(2, **maker | {"chip": None}),
             product(3, product_name="n" * 48, **maker),
         ],
-        customers=[customer(1), customer(2, username="USER1"), customer(3, gender="x"), customer(4)],
+        customers=[
+            customer(1), customer(2, username="USER1"), customer(3, gender="x"), customer(4)
+        ],
         orders=[order(1, None, "new order")],
         orderlines=[line(1, 1, 3)],
     )

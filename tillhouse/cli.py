@@ -9,6 +9,7 @@ import logging
 import re
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from tillhouse import jobs
 from tillhouse.session import build_session
@@ -39,11 +40,11 @@ def _settable(job: Callable) -> str:
     return ", ".join(names) or "none"
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillhouse", description="Run one of the shop's jobs.")
+def _parser(catalogue: ModuleType) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="tillhouse", description="Run a job on a data folder.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name in jobs.__all__:
-        job = getattr(jobs, name)
+    for name in catalogue.__all__:
+        job = getattr(catalogue, name)
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -67,15 +68,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run the job, then save its result as Parquet or print its first rows."""
-    options = _parser().parse_args(argv)
+def main(argv: Sequence[str] | None = None, catalogue: ModuleType = jobs) -> None:
+    """Run one of the catalogue's jobs, then save its result as Parquet or print its first rows."""
+    options = _parser(catalogue).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     arguments = dict(options.set)
     if "out_dir" in options:
         arguments["out_dir"] = options.out_dir
-    result = getattr(jobs, options.job)(build_session(), options.data_dir, **arguments)
+    result = getattr(catalogue, options.job)(build_session(), options.data_dir, **arguments)
     if options.save:
         result.write.parquet(options.save)
     else:

@@ -109,11 +109,11 @@ class PriceBook:
 
     def amended(self, products: DataFrame) -> Replace:
         """Let the products' `product_price`, which was set outside the log, hold from now on."""
-        edited = self.steps.join(products.selectExpr("productid", "product_price AS set"), "productid")
-        last = edited.groupBy("productid", "set").agg(F.max("seq").alias("seq"))
-        steps = self.steps.join(last, ["productid", "seq"], "left")
-        price = F.coalesce("set", "product_price")
-        return Replace("price_steps", steps.withColumn("product_price", price).drop("set"))
+        last = self.steps.groupBy("productid").agg(F.max("seq").alias("seq"))
+        edited = last.join(products.selectExpr("productid", "product_price AS edited"), "productid")
+        steps = self.steps.join(edited, ["productid", "seq"], "left")
+        price = F.coalesce("edited", "product_price")
+        return Replace("price_steps", steps.withColumn("product_price", price).drop("edited"))
 
     def _repricings(self, product_feed: DataFrame) -> DataFrame:
         return pricing.repricings(product_feed).select(self.steps.columns)

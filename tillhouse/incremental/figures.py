@@ -26,7 +26,7 @@ def line_movements(shop: Shop, table: Table, signed: DataFrame) -> dict[str, Dat
 
 
 def figure_writes(store: Store, moved: Mapping[str, DataFrame]) -> list[Upsert]:
-    """Apply the movements whose figures the store has. Any other is derived when it is asked for."""
+    """Apply the movements whose figures the store has. Any other is derived on demand."""
 
     def write(name: str) -> Upsert:
         key = TABLES[name].key

@@ -24,8 +24,8 @@ def losing_claimants(claims: DataFrame, claimant: str, key: list[str]) -> DataFr
     """The claimants who get nothing when each, in ascending order, takes all its keys or none.
 
     Whoever is the lowest claimant of all its keys wins, and its rivals lose. Both then leave, and
-    the others are judged again. That ends in a few passes unless verdicts hang on each other in long
-    chains. These are then told apart, and each also has the head of its queue settled at once.
+    the others are judged again. That ends in a few passes unless verdicts hang on each other in
+    long chains. These are then told apart, and each also has the head of its queue settled at once.
 
     Args:
         claims: distinct rows of a 64-bit `claimant` and `key`, without nulls.

@@ -76,7 +76,8 @@ def tiled_join(left: DataFrame, right: DataFrame, key: Sequence[str]) -> DataFra
     """An inner join that shares out the pairs of a key with many rows on both sides.
 
     Adaptive execution goes by a task's input, and so misses a key whose output is what is large.
-    Here each side of such a key is cut into blocks, and every two blocks meet in a tile of their own.
+    Here each side of such a key is cut into blocks, and every two blocks meet in a tile of their
+    own.
     """
     key, sides = list(key), {"left": left, "right": right}
     counted = [rows.select(*key, F.lit(1).alias(side)) for side, rows in sides.items()]

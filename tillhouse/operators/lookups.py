@@ -47,7 +47,7 @@ def _name_fragments(shop: Shop) -> DataFrame:
 
 
 def _order_parts(shop: Shop) -> DataFrame:
-    """Each order with its `username`, in rows whose `order_price` and `order_count` add up to its own.
+    """Each order with its `username`, in rows whose totals add up to its own.
 
     Leaving the sums to the caller lets a filter on the username come first.
     """
@@ -135,7 +135,13 @@ def register_sql_functions(spark: SparkSession, shop: Shop) -> None:
     totals = ("order_price", "order_count")
     functions = (
         # Spark takes the fragments to be as small as the products, and would broadcast them.
-        ("search", "STRING", lambda shop: _name_fragments(shop).hint("merge"), SEARCH_RESULT, found),
+        (
+            "search",
+            "STRING",
+            lambda shop: _name_fragments(shop).hint("merge"),
+            SEARCH_RESULT,
+            found,
+        ),
         (
             "purchase_history",
             "STRING",

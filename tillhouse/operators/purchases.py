@@ -55,7 +55,9 @@ def with_purchase_as_of(
     """
     spells = _purchase_spells(reviews.select(PAIR).distinct(), orders, lines)
     spells = materialize(spells.withColumn("spell", F.monotonically_increasing_id()))
-    lasting = spells.where("closes IS NULL").selectExpr(*PAIR, "opens AS at", "order_date AS lasting")
+    lasting = spells.where("closes IS NULL").selectExpr(
+        *PAIR, "opens AS at", "order_date AS lasting"
+    )
     limits = spells.dropna(subset="closes").withColumn("at", F.explode(F.array("opens", "closes")))
     scanned = materialize(
         with_running(
@@ -125,9 +127,9 @@ def _by_reviewed_product(delivered: DataFrame, held: DataFrame, pairs: DataFrame
         .join(splittable(reviewed), "customerid")
         .join(splittable(products.groupBy("orderid").count()), "orderid")
     )
-    by_lines = sized.where("count <= reviewed").join(products, "orderid").join(pairs, PAIR, "semi")
-    by_reviews = sized.where("count > reviewed").join(pairs, "customerid").join(products, LINE, "semi")
-    return by_lines.unionByName(by_reviews)
+    by_lines = sized.where("count <= reviewed").join(products, "orderid")
+    by_reviews = sized.where("count > reviewed").join(pairs, "customerid")
+    return by_lines.join(pairs, PAIR, "semi").unionByName(by_reviews.join(products, LINE, "semi"))
 
 
 def _earliest_covering(reviews: DataFrame, spans: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Bulk DELETE and UPDATE statements, and the constraints that the rows they touch must keep.
 
-Conditions and assignments are Spark SQL expressions over the table's columns as they were before the
-statement. In a subquery, a table of the shop is named in braces, such as `{orders}`.
+Conditions and assignments are Spark SQL expressions over the table's columns as they were before
+the statement. In a subquery, a table of the shop is named in braces, such as `{orders}`.
 """
 
 from __future__ import annotations
@@ -77,10 +77,11 @@ def _judged_against_shop(
     rows: DataFrame, table: Table, shop: Shop, assigned: set[str], whole_rows: bool
 ) -> DataFrame:
     updated, stored = rows, shop.table(table.name)
+    untouched = stored.join(updated.select("old.*"), list(table.key), "left_anti")
     for key in dict.fromkeys([table.key, table.unique]):
         if assigned & set(key) or whole_rows and key not in (table.key, ()):
-            others = narrowed(stored, updated, key).join(updated.select("old.*"), [*table.key], "anti")
-            clashes = constraints.repeated_keys(others.select(*key).union(updated.select(*key)), key)
+            afterwards = narrowed(untouched, updated, key).select(*key).union(updated.select(*key))
+            clashes = constraints.repeated_keys(afterwards, key)
             rows = constraints.refusing_matches(rows, clashes, DUPLICATE, ":".join(key))
     for field in table.foreign_keys:
         if field.name in assigned:
@@ -105,7 +106,9 @@ def _refusing_parents(rows: DataFrame, id_goes: Column, table: Table, shop: Shop
     if not (children := constraints.children_of(table)):
         return rows
     own_id, targets = table.generated_id, rows.select("old.*")
-    referenced = stacked(narrowed(shop.table(c.name), targets, [own_id]).select(own_id) for c in children)
+    referenced = stacked(
+        narrowed(shop.table(c.name), targets, [own_id]).select(own_id) for c in children
+    )
     rows = rows.withColumn("_old_id", F.col("old")[own_id])
     rows = with_match(rows, splittable(referenced.distinct()).toDF("_old_id"), "_held")
     return refusing(rows, id_goes & F.col("_held"), RESTRICT, own_id).drop("_old_id", "_held")

@@ -23,8 +23,9 @@ def daily_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     are counted together before they are spread over the days.
     """
     feed = changes.feed_of(read_log(spark, data_dir, CHANGES), "orders")
+    orderid = F.coalesce("new.orderid", "old.orderid").alias("orderid")
     daily = materialize(
-        feed.groupBy(F.coalesce("new.orderid", "old.orderid").alias("orderid"), F.to_date("ts").alias("since"))
+        feed.groupBy(orderid, F.to_date("ts").alias("since"))
         .agg(F.max(F.struct("seq", "new.order_status", "new.order_date")).alias("state"))
         .select("orderid", "since", "state.*")
     )

@@ -26,7 +26,8 @@ terms (statement_no, column_name, entity_id, opening, term) AS (
     UNION ALL
     SELECT
         4, 'total_paid', customerid, total_paid,
-        order_price + (SELECT coalesce(sum(amount), 0) FROM line_edits e WHERE e.orderid = o.orderid)
+        order_price
+        + (SELECT coalesce(sum(amount), 0) FROM line_edits e WHERE e.orderid = o.orderid)
     FROM totalled o JOIN accounts USING (customerid)
     WHERE order_status = 'in transit'
 ),

@@ -40,7 +40,11 @@ def _in_orders(condition: str) -> str:
 MONTH_END = (
     Delete("orderlines", _in_orders("order_status = 'new order' AND order_date < '2023-06-01'")),
     Update("products", "manufacturer = 'Qessal'", {"discount": "25"}),
-    Update("orderlines", f"{_QESSAL} AND " + _in_orders("order_status = 'in transit'"), {"quantity": "5"}),
+    Update(
+        "orderlines",
+        f"{_QESSAL} AND " + _in_orders("order_status = 'in transit'"),
+        {"quantity": "5"},
+    ),
     Update("orders", "order_status = 'in transit'", {"order_status": "'delivered'"}),
 )
 
@@ -75,7 +79,8 @@ def edit_shop(
 ) -> DataFrame:
     """Run deletes and updates that carry straight through to prices, stock, totals and spend.
 
-    Returns, for each statement, every derived value of a product, order or customer that it changed.
+    Returns, for each statement, every derived value of a product, order or customer that it
+    changed.
 
     Raises:
         EditRefused: a statement would break a constraint. Those before it stay published.
@@ -142,7 +147,9 @@ def _run(
         with scratch_scope(store.spark):
             writes, rows = step(shop.imported(store, **{statement.table: []}), statement)
             rows = rows.withColumns({"batch": F.lit(batch), "statement_no": F.lit(number)})
-            store.commit(*writes, Append(report.table, rows), statements_run=progress | {batch: number})
+            store.commit(
+                *writes, Append(report.table, rows), statements_run=progress | {batch: number}
+            )
     return store.read(report.table).where(F.col("batch") == batch).drop("batch")
 
 
@@ -153,13 +160,17 @@ def _changed_figures(store: Store, write: Upsert) -> DataFrame:
     after = write.rows.where(f"{DELETED} IS NULL") if DELETED in write.rows.columns else write.rows
 
     def figures(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.col(table.generated_id).alias("entity_id"), F.struct(*names).alias(name))
+        return rows.select(
+            F.col(table.generated_id).alias("entity_id"), F.struct(*names).alias(name)
+        )
 
     before = store.read(table.name, after.select(table.generated_id))
     compared = ", ".join(f"'{name}', old.{name}, new.{name}" for name in names)
     return (
         figures(before, "old")
         .join(figures(after, "new"), "entity_id")
-        .selectExpr("entity_id", f"stack({len(names)}, {compared}) AS (column_name, old_value, new_value)")
+        .selectExpr(
+            "entity_id", f"stack({len(names)}, {compared}) AS (column_name, old_value, new_value)"
+        )
         .where("old_value IS DISTINCT FROM new_value")
     )

@@ -189,7 +189,7 @@ def _as_sent(verdicts: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _revised_statements(shop: Shop, store: Store, batch: DataFrame) -> list[Write]:
-    """Go back to the batch's first statement, judge from there, and write what turns out different."""
+    """Go back to the batch's first statement, judge from there, and write the differences."""
     key, first = list(ORDERLINES.key), batch.agg(F.min("statement_id")).first()[0]
     reopened = materialize(store.read(_STATEMENT_ROWS).where(F.col("statement_id") >= first))
     was_loaded = reopened.where(F.col("outcome") == LOADED)
@@ -201,10 +201,14 @@ def _revised_statements(shop: Shop, store: Store, batch: DataFrame) -> list[Writ
     added = loaded.join(was_loaded, "row_id", "left_anti").drop("row_id")
     overturned = materialize(was_loaded.join(loaded, "row_id", "left_anti").select(key))
     withdrawn = materialize(store.read("orderlines", overturned))
-    signed = added.selectExpr("*", "1L AS sign").unionByName(withdrawn.selectExpr("*", "-1L AS sign"))
+    signed = added.selectExpr("*", "1L AS sign").unionByName(
+        withdrawn.selectExpr("*", "-1L AS sign")
+    )
 
     refused = loading.refused_rows(verdicts, ORDERLINES, "statement_id", "ts")
-    released = loaded.join(reopened, "row_id", "left_semi").select("row_id", F.lit(True).alias(DELETED))
+    released = loaded.join(reopened, "row_id", "left_semi").select(
+        "row_id", F.lit(True).alias(DELETED)
+    )
     quarantine = refused.unionByName(released, allowMissingColumns=True)
     return [
         Upsert.superseding("orderlines", withdrawn, added, key),

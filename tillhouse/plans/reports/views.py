@@ -65,7 +65,7 @@ def register_views(shop: Shop) -> None:
 
 
 def sql_shop_views(spark: SparkSession, data_dir: str, query: str = ACCOUNT_OVERVIEW) -> DataFrame:
-    """Register the seven tables as views and run a query, by default an overview of every account."""
+    """Register the seven tables as views and run a query, by default an account overview."""
     with _REGISTRATION:
         register_views(Shop.open(spark, data_dir))
         return spark.sql(query)

@@ -28,7 +28,9 @@ def build_shop(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         others = [name for name in TABLES if name != "customers"]
         store.stage(*[laid_out_for_updates(name, shop.complete(name)) for name in others])
         customers = shop.overlaid(store).complete("customers")
-        store.commit(laid_out_for_updates("customers", customers), Replace("rejected_rows", rejects))
+        store.commit(
+            laid_out_for_updates("customers", customers), Replace("rejected_rows", rejects)
+        )
     return _control_totals(store)
 
 

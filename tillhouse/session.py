@@ -47,7 +47,7 @@ def build_session(
 
 
 def made_safe(spark: SparkSession) -> SparkSession:
-    """The session, with those `JOIN_SETTINGS` that it has no value for, and one that jobs must have.
+    """The session, with any `JOIN_SETTINGS` that it lacks, and one that jobs must have.
 
     Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but can lose
     that partitioning when it later reuses an exchange. A join above the union then fails.

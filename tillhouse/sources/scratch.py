@@ -40,8 +40,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return files.join(shared_folder(spark), f"{label}-{uuid4().hex}")
+    """A path in the shared folder that nothing has used yet. It goes when the application ends."""
+    path = files.join(shared_folder(spark), f"{label}-{uuid4().hex}")
+    file_system, location = files.locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return files.join(path, label)
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
@@ -53,9 +57,6 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     scope = _scope_folder.get()
     path = files.join(scope, uuid4().hex) if scope else new_folder(spark, "scratch")
     rows.write.parquet(path)
-    if not scope:
-        file_system, location = files.locate(spark, path)
-        file_system.deleteOnExit(location)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -67,7 +68,7 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Drop what is materialized inside the block when it ends, so a stream leaves no litter."""
-    folder = new_folder(spark, "scratch")
+    folder = files.join(shared_folder(spark), f"scratch-{uuid4().hex}")
     token = _scope_folder.set(folder)
     try:
         yield

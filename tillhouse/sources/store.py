@@ -45,6 +45,7 @@ FOLDERS_PER_MERGE = 8
 # Up to this many files, opening them all costs less than a job that finds out which are needed.
 _FEW_FILES = 4
 
+_LAYOUT = ("monthly_by", "sorted_by", "ranged_by")
 _VERSIONS = "_versions"
 _WHOLE_NUMBERS = (SMALLINT, INT, BIGINT)
 
@@ -155,7 +156,7 @@ class Store:
 
     @classmethod
     def for_job(cls, spark: SparkSession, out_dir: str | None, owner: str) -> Store:
-        """The store a job writes to: `out_dir`, or a new folder in the shared checkpoint folder."""
+        """The store a job writes to: `out_dir`, or one that lasts until the application ends."""
         return cls(spark, out_dir or new_folder(spark, owner), owner)
 
     def __contains__(self, table: str) -> bool:
@@ -276,8 +277,8 @@ class Store:
         if entry.rewritten:
             rows = rows.where(~F.col(MONTH).isin(*map(int, entry.rewritten)).eqNullSafe(True))
         for folder in set(entry.rewritten.values()):
-            months = [int(month) for month, holder in entry.rewritten.items() if holder == folder]
-            rows = rows.union(self._scan(schema, [folder]).where(F.col(MONTH).isin(months)))
+            held = [int(month) for month, holder in entry.rewritten.items() if holder == folder]
+            rows = rows.union(self._scan(schema, [folder]).where(F.col(MONTH).isin(held)))
         if months is not None:
             rows = rows.where(months)
         by_range = keys is not None and entry.ranged_by in keys.columns
@@ -309,8 +310,7 @@ class Store:
             return _Entry(StructType.fromDDL(write.columns).jsonValue())
         entry = _Entry(write.rows.drop(DELETED).schema.jsonValue())
         if isinstance(write, Replace) and write.months is None:
-            layout = {name: getattr(write, name) for name in ("monthly_by", "sorted_by", "ranged_by")}
-            entry = replace(entry, **layout)
+            entry = replace(entry, **{name: getattr(write, name) for name in _LAYOUT})
             return replace(entry, parts={self._save(write.table, write.rows, entry): 0})
 
         entry = self._entries.get(write.table, entry)
