@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tests.comparing import rows_of
 from tests.making import frame
 from tillhouse.sources import store as store_module
-from tillhouse.sources.scratch import materialize, scratch_scope, shared_folder
+from tillhouse.sources.scratch import distilled, materialize, scratch_scope, shared_folder
 from tillhouse.sources.store import Append, Create, Replace, Store, Upsert
 
 
@@ -87,6 +87,8 @@ def test_whole_numbers_widen_but_other_changes_of_schema_are_refused(spark, tmp_
         store.commit(Append("a", frame(spark, "n STRING", [("1",)])))
     with pytest.raises(ValueError, match="lack the column 'n'"):
         store.commit(Append("a", spark.range(1)))
+    with pytest.raises(ValueError, match=r"has no columns \['id'\]"):
+        store.commit(Append("a", spark.range(1).selectExpr("id", "1 AS n")))
 
 
 def test_a_date_range_opens_only_its_months(spark, tmp_path):
@@ -109,6 +111,17 @@ def test_a_scope_removes_its_own_scratch_tables_and_no_others(spark):
     assert exists(outside) and not exists(inside)
 
 
+def test_distilling_keeps_only_the_result_and_leaves_the_settings_alone(spark):
+    def total():
+        steps.append(materialize(spark.range(5)))
+        return distilled(spark, lambda: steps[0].repartition(2)).agg(F.sum("id"))
+
+    steps, settings = [], spark.conf.getAll
+    assert rows_of(distilled(spark, total)) == [(10,)]
+    assert not Path(urlparse(steps[0].inputFiles()[0]).path).exists()
+    assert spark.conf.getAll == settings
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

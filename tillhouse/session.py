@@ -42,7 +42,7 @@ def build_session(
     if master:
         conf.setMaster(master)
     spark = SparkSession.builder.config(conf=conf).getOrCreate()
-    _fill_in(spark, RECOMMENDED_SETTINGS)
+    fill_in(spark, RECOMMENDED_SETTINGS)
     return made_safe(spark)
 
 
@@ -52,12 +52,13 @@ def made_safe(spark: SparkSession) -> SparkSession:
     Spark 4.1 skips the shuffle after a union of inputs that are partitioned alike, but can lose
     that partitioning when it later reuses an exchange. A join above the union then fails.
     """
-    _fill_in(spark, JOIN_SETTINGS)
+    fill_in(spark, JOIN_SETTINGS)
     spark.conf.set("spark.sql.unionOutputPartitioning", "false")
     return spark
 
 
-def _fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+def fill_in(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    """Give the session those of the settings that it has no value for."""
     for name, value in settings.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -84,10 +84,19 @@ def distilled(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFram
     That is whatever it materializes itself, and its shuffle files, which Spark would otherwise
     keep until a garbage collection happens to find them.
     """
-    outside, before = copy_context(), spark.conf.get(_SHUFFLE_CLEANUP)
+    outside = copy_context()
+    with _shuffles_removed(spark), scratch_scope(spark):
+        return outside.run(materialize, compute())
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """A session that has its own value for the setting, as within another such block, keeps it."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        with scratch_scope(spark):
-            return outside.run(materialize, compute())
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.unset(_SHUFFLE_CLEANUP)
