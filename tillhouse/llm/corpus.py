@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast
 from tillhouse.session import made_safe
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
+# Keys and a number or two for this many rows make a hash table of about 32 MB.
+MAX_BROADCAST_ROWS = 250_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a data folder."""
@@ -41,6 +43,6 @@ def joined_by_key(docs: DataFrame, key: Column, results: DataFrame, how: str) ->
     """
     results = materialize(results)
     their_key = results[results.columns[0]]
-    if fits_broadcast(results):
+    if results.count() <= MAX_BROADCAST_ROWS:
         results = F.broadcast(results)
     return docs.join(results, key == their_key, how).drop(their_key)
