@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -14,6 +15,7 @@ from tests.making import (
     customer,
     line,
     order,
+    path_of,
     product,
     review,
     submission,
@@ -75,3 +77,17 @@ def test_a_merge_rewrites_only_touched_months_and_an_empty_one_nothing(spark, tm
     merged = jobs.merge_order_changes(spark, data, tmp_path / "out")
     assert set((tmp_path / "out").rglob("*")) == written
     assert rows_of(merged.selectExpr("orderid", "month(order_date)")) == [(3, 3), (4, 5), (5, 5)]
+
+
+def test_a_batch_opens_only_the_new_files_of_its_log(spark, tmp_path):
+    first, late = (change(seq, "orderlines", new=line(seq, 1, seq)) for seq in (2, 1))
+    data = write_tables(tmp_path / "my data", products=[product(1)], changes=[first])
+    jobs.apply_stock_changes(spark, data, tmp_path / "out")
+    (known,) = path_of(data, "changes").iterdir()
+    before = known.stat()
+    # Made-up damage that keeps the size and time, so that opening the file would fail.
+    known.write_bytes(bytes(before.st_size))
+    os.utime(known, ns=(before.st_atime_ns, before.st_mtime_ns))
+
+    add_file(data, "changes", [first, late])
+    assert rows_of(jobs.apply_stock_changes(spark, data, tmp_path / "out")) == [(1, 3, 97)]

@@ -13,7 +13,7 @@ from tillhouse.parallel import together
 from tillhouse.schema import CHANGES, Log
 from tillhouse.shop import Shop
 from tillhouse.sources.ledger import claim_ids, edit_in, unseen
-from tillhouse.sources.readers import read_log
+from tillhouse.sources.readers import read_new_files
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Append, Store, Write
 
@@ -88,6 +88,7 @@ def apply_log(
     """Apply the rows of the log that the store has not seen, and return the maintained figures.
 
     The rows' ids are committed along with their effects, so a rerun applies none of them twice.
+    Files that an earlier run took in whole are not opened again.
 
     Args:
         up_to: leave rows with a higher id for a later run.
@@ -98,9 +99,12 @@ def apply_log(
     (log,) = kind.logs
     maintainer = kind.attached(spark, data_dir, out_dir)
     store, ledger = maintainer.store, maintainer.ledger
-    rows = read_log(spark, data_dir, log)
+    files_read = f"files_{ledger}"
+    rows, marks = read_new_files(spark, data_dir, log, store.notes.get(files_read, []))
     notes = claim_ids(store, rows, log, ledger, edit_in(spark, data_dir))
-    if up_to is not None:
+    if up_to is None:
+        notes[files_read] = marks
+    else:
         rows = rows.where(rows[log.id] <= up_to)
     rows = unseen(maintainer.relevant(rows), store, ledger, log.id).distinct()
     with scratch_scope(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillhouse.incremental.base import Maintainer, moved_rows
 from tillhouse.incremental.books import PriceBook, VersionBook
 from tillhouse.operators import changes, derive, movements
-from tillhouse.operators.joins import if_few
+from tillhouse.operators.joins import if_few, stacked
 from tillhouse.parallel import together
 from tillhouse.schema import ORDERS
 from tillhouse.shop import Shop
@@ -33,10 +33,10 @@ def order_writes(store: Store, headers: DataFrame, amounts: DataFrame) -> list[W
     """Take new headers and amounts into `orders` and `absent_orders`, moving ids between them."""
     logged = headers.select("orderid", F.struct(*HEADER, DELETED).alias("logged"))
     net = _net(amounts).select("orderid", F.struct(*TOTALS).alias("net"))
-    touched = materialize(logged.join(net, "orderid", "full"))
+    touched = stacked([headers, amounts]).select("orderid")
 
     def stored(table: str, name: str) -> DataFrame:
-        rows = store.read(table, touched.select("orderid"))
+        rows = store.read(table, touched)
         return rows.select("orderid", F.struct("*").alias(name))
 
     def new_total(name: str) -> str:
@@ -44,7 +44,8 @@ def order_writes(store: Store, headers: DataFrame, amounts: DataFrame) -> list[W
         return f"{' + '.join(terms)} AS {name}"
 
     after = materialize(
-        touched.join(stored("orders", "present"), "orderid", "left")
+        logged.join(net, "orderid", "full")
+        .join(stored("orders", "present"), "orderid", "left")
         .join(stored("absent_orders", "absent"), "orderid", "left")
         .selectExpr(
             "orderid",

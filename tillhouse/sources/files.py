@@ -25,9 +25,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(location)
 
 
+def literal_pattern(path: str) -> str:
+    """A glob pattern that matches only `path`, whatever characters it has."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
 def pattern_in(folder: str, pattern: str) -> str:
     """A glob pattern for names in `folder`, whatever characters the folder's own path has."""
-    return join(re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(folder)), pattern)
+    return join(literal_pattern(folder), pattern)
 
 
 def last_name(spark: SparkSession, folder: str, pattern: str) -> str | None:

@@ -6,6 +6,8 @@ may be one Parquet file or a folder of them.
 
 from __future__ import annotations
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -61,6 +63,27 @@ def read_log(spark: SparkSession, data_dir: str, log: Log) -> DataFrame:
     return spark.read.schema(log.schema).parquet(files.join(data_dir, f"{log.name}.parquet"))
 
 
+def read_new_files(
+    spark: SparkSession, data_dir: str, log: Log, known: Collection[int]
+) -> tuple[DataFrame, list[int]]:
+    """The rows of a log, less those of files that are `known`, and the marks of all its files.
+
+    A file's mark is a hash of its path, size and time, so one that is replaced counts as new.
+    """
+    if log.name in Store(spark, data_dir):
+        return read_log(spark, data_dir, log), []
+    path = files.join(data_dir, f"{log.name}.parquet")
+    listing = spark.read.format("binaryFile").load(path)
+    marks = dict(listing.selectExpr("xxhash64(path, length, modificationTime)", "path").collect())
+    new = [marks[mark] for mark in marks.keys() - set(known)]
+    if len(new) == len(marks):
+        return read_log(spark, data_dir, log), list(marks)
+    if not new:
+        return read_log(spark, data_dir, log).limit(0), list(marks)
+    reader = spark.read.schema(log.schema).option("basePath", path)
+    return reader.parquet(*map(files.literal_pattern, new)), list(marks)
+
+
 def stream_log(
     spark: SparkSession, data_dir: str, log: Log, files_per_batch: int | None = None
 ) -> DataFrame:
