@@ -89,12 +89,14 @@ def test_damage_is_named_and_nothing_is_lost(spark):
     broken = version_1(b"no header here\n", record(page, b"sound"), record(page, b"cut", 10**15))
     altered = record("filedesc://b.arc 0 19970101 text/plain 200 - - 0 b.arc", b"2 0 test\n")
     altered += record(f"{page} 200 {'0' * 32} - 70 b.arc", b"altered")
-    records = arc_to_warc(archives(spark, broken, altered)).where("record_type <> 'warcinfo'")
+    torn = gzip.compress(version_1())[:-12]
+    records = arc_to_warc(archives(spark, broken, altered, torn)).where("record_type <> 'warcinfo'")
     assert rows_of(records, "problem", "payload") == [
         (None, b"sound"),
         ("checksum", b"altered"),
         ("truncated", b"cut\n"),
         ("unparsed", b"\nno header here\n"),
+        ("unparsed", torn),
     ]
 
 

@@ -7,8 +7,10 @@ block that follows. The first record of a file names the version, which decides
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 from uuid import NAMESPACE_URL, uuid5
 
@@ -43,11 +45,19 @@ def arc_to_warc(archives: DataFrame) -> DataFrame:
 
     Damage is kept and named in `problem`: a block that is shorter than declared, or fails its
     checksum, is converted as it is, and lines that belong to no record become a `metadata` record.
+    So does a whole file whose gzip stream breaks off, after the records that could be read.
 
     Args:
         archives: each file's `path` and `content`, plain or gzipped, as from `warc.archive_files`.
     """
-    return read_records(archives, _records)
+    return read_records(archives, _salvaged)
+
+
+def _salvaged(path: str, content: bytes) -> Iterator[Record]:
+    try:
+        yield from _records(path, content)
+    except (EOFError, gzip.BadGzipFile, zlib.error):
+        yield from _stray_record(path, len(content), _NO_DATE, content)
 
 
 def _records(path: str, content: bytes) -> Iterator[Record]:
@@ -103,7 +113,7 @@ def _converted(path: str, offset: int, header: dict[str, bytes], block: bytes) -
     )
 
 
-def _stray_record(path: str, end: int, date: bytes, stray: bytearray) -> Iterator[Record]:
+def _stray_record(path: str, end: int, date: bytes, stray: bytes) -> Iterator[Record]:
     if stray.strip():
         digest = hashlib.sha1(stray).hexdigest()
         yield Record(

@@ -135,7 +135,8 @@ def score_texts(
     as a baseline, under the smoothed word counts alone. `n_known` counts tokens seen in training.
 
     A null, empty or blank text is one end token. Rows with null or repeated ids are scored each by
-    its own text.
+    its own text. Texts of any length are used whole, other columns are ignored, and an empty table
+    gives no rows.
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     tables = docs.sparkSession.sparkContext.broadcast(

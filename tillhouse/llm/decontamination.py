@@ -94,7 +94,9 @@ def contamination_report(
     """Each row's `doc_id`, whether it is `contaminated`, its `n_items` and its best of `overlaps`.
 
     Equal scores go to the lowest item id. A clean row, as is one with a null or empty text, has
-    score and similarity 0 and no item.
+    score and similarity 0 and no item. Rows with null or repeated ids are judged each by its own
+    text. Texts of any length are used whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     details = ["item_id", "score", "similarity", "start_word", "end_word"]
     best = overlaps.groupBy("row_key").agg(

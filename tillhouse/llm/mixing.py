@@ -60,7 +60,8 @@ def plan_mix(
     each source in which its last block ends.
 
     Null is a source like any other. A null, empty or blank text has size 0 and nothing is taken
-    from it. Repeated rows are separate documents. The same rows and seed give the same mix.
+    from it. Repeated rows are separate documents. The same rows and seed give the same mix. Texts
+    of any length are used whole, other columns are ignored, and an empty table gives no rows.
 
     Args:
         weight: an expression over `source`, `source_size` and `source_no`, which numbers the

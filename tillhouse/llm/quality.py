@@ -75,7 +75,8 @@ def with_quality(
     them in repeated windows. Any other is `kept` if its `log_ratio` is at least `min_log_ratio`.
 
     A null, empty or blank text has zero for every figure, and so too few words. Only the text is
-    read, so repeated rows get the same verdict.
+    read, whole, so repeated rows get the same verdict. Other columns are passed on unless a new one
+    replaces them, and an empty table gives no rows.
     """
     return docs.withColumns(
         _verdict(docs, log_ratios, min_log_ratio, min_words, max_repeat_percent, text_col)

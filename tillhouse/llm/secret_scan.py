@@ -75,6 +75,7 @@ def find_secrets(
     finding.
 
     A null text has no findings. Null is one more owner or repository, and repeated rows add none.
+    Texts of any length are used whole, other columns are ignored, and an empty table gives no rows.
     """
     candidates = materialize(_candidates(docs, owner_col, repository_col, id_col, text_col))
     holders = (

@@ -52,7 +52,8 @@ def with_shards(docs: DataFrame, shards: int, key_col: str = "doc_id") -> DataFr
 
     Slots go by key, null first. Rows that share a key share a shard, and take neighbouring slots in
     the order of a hash of their content. No shard or key has to pass through one task. Texts play
-    no other part, and existing columns named `shard` or `slot` are replaced.
+    no other part, and existing columns named `shard` or `slot` are replaced. An empty table gives
+    no rows.
     """
     docs = docs.drop("shard", "slot")
     keyed = docs.select(

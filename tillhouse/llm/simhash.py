@@ -44,7 +44,8 @@ def near_duplicates(
     fingerprints are searched once, however many rows share them.
 
     Null, empty and blank texts have the fingerprint 0 and are linked like any other. Repeated rows
-    are copies of each other. A null id never names a component, unless it has no other.
+    are copies of each other. A null id never names a component, unless it has no other. Texts of
+    any length are used whole, other columns are ignored, and an empty table gives no rows.
     """
     marked = materialize(
         docs.select(

@@ -34,7 +34,8 @@ def with_token_counts(docs: DataFrame, model_path: str, text_col: str = "text")
     """Add `n_tokens`, the length of SentencePiece's encoding of the text, without a shuffle.
 
     No begin or end token is counted, and their strings in a text are ordinary text. A null or empty
-    text has no tokens. Only the text is read, so repeated rows get the same count.
+    text has no tokens. Only the text is read, whole, so repeated rows get the same count. Other
+    columns are passed on, except an earlier `n_tokens`, and an empty table gives no rows.
 
     Args:
         model_path: a byte-pair model with byte fallback, on the machine that submits the job.
