@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.sources.scratch import materialize
 
-# The sample only balances the shards; no link depends on it. It also bounds their number.
+# The sample only balances the shards; no link depends on it. It also bounds their number, and so
+# the tables of nodes and of shard sizes, which are broadcast.
 MAX_SAMPLE = 1 << 19
 SAMPLE_PER_SHARD = 64
 
@@ -111,14 +112,22 @@ def _routed(
 
 
 def _tiled(members: DataFrame, task_rows: int) -> DataFrame:
-    """Cut an overfull shard into blocks, of which each two meet in one tile `low`, `high`."""
-    sizes = members.groupBy("shard").agg(F.ceil(F.count("*") / task_rows).alias("blocks"))
-    own = F.pmod(F.xxhash64("fingerprint"), "blocks")
+    """Cut an overfull shard into blocks of residents and of visitors.
+
+    Each block of residents meets every block in a tile `low`, `high`; visitors need not meet.
+    """
+    blocks = members.groupBy("shard").agg(
+        F.ceil(F.count_if("resides") / task_rows).alias("homes"),
+        F.ceil(F.count_if(~F.col("resides")) / task_rows).alias("visits"),
+        (F.count("*") > task_rows).alias("overfull"),
+    )
+    own = "pmod(xxhash64(fingerprint), IF(resides, homes, visits)) + IF(resides, 0, homes)"
+    met = "IF(resides, homes + visits, homes)"
     return (
-        members.join(F.broadcast(sizes), "shard")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least(own, "other"), "high": F.greatest(own, "other")})
-        .drop("blocks", "other")
+        members.join(F.broadcast(blocks), "shard")
+        .withColumn("own", F.expr(f"IF(overfull, {own}, 0)"))
+        .withColumn("other", F.expr(f"explode(sequence(0, IF(overfull, {met}, 1) - 1))"))
+        .selectExpr(*members.columns, "least(own, other) AS low", "greatest(own, other) AS high")
     )
 
 
