@@ -25,7 +25,7 @@ PLAIN_KINDS = {
 
 def searched(text: str | None) -> tuple:
     spans = sorted(
-        (found.start(group), number, kind, found.end(group))
+        (found.start(), number, kind, found.end())
         for number, (kind, (pattern, group, least)) in enumerate(PLAIN_KINDS.items())
         for found in re.finditer(pattern, text or "")
         if len(found[group]) >= least
@@ -62,7 +62,7 @@ def test_ownership_parts_examples_from_live_credentials(spark):
         spark, "doc_id INT, text STRING, who STRING, repo STRING", numbered + numbered[3:4]
     )
     findings = find_secrets(docs, "who", "repo")
-    assert set(rows_of(findings, "kind", "start", "owners", "repositories", "verdict")) == {
+    assert set(rows_of(findings, "kind", "value_start", "owners", "repositories", "verdict")) == {
         ("assign", 6, 3, 3, "example"),
         ("assign", 6, 1, 12, "live"),
         ("assign", 6, 2, 10, "example"),

@@ -19,7 +19,7 @@ from tillhouse.sources.scratch import materialize
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of secret: the `group` that ends each match of `pattern`, if it has `min_length`.
+    """The matches of `pattern` whose secret, the `group` that ends them, has `min_length`.
 
     Attributes:
         certain: whether the pattern alone is reason to report it. If not, it has to be live.
@@ -68,11 +68,11 @@ def find_secrets(
 ) -> DataFrame:
     """One row per finding: `row_key`, `kind`, `start`, `end`, `secret_hash` and how it is held.
 
-    Matches are leftmost and do not overlap within a kind. Positions are those of the secret value,
-    in code points, with exclusive ends. The `verdict` is `example` if there are `many_owners`
-    `owners`, or two with `many_repositories` `repositories` between them; else `live` if the value
-    looks random; else `weak`. An uncertain kind counts only if live and outside every other
-    finding.
+    Matches are leftmost and do not overlap within a kind. Positions are in code points, with
+    exclusive ends, and the secret itself begins at `value_start`, after any name that it is
+    assigned to. The `verdict` is `example` if there are `many_owners` `owners`, or two with
+    `many_repositories` `repositories` between them; else `live` if the value looks random; else
+    `weak`. An uncertain kind counts only if live and outside every other finding.
 
     A null text has no findings. Null is one more owner or repository, and repeated rows add none.
     Texts of any length are used whole, other columns are ignored, and an empty table gives no rows.
@@ -145,24 +145,26 @@ def _candidates(
     return (
         described.drop("value")
         .distinct()
-        .withColumn("end", F.sum("advance").over(in_order))
+        .withColumn("end", F.sum(F.col("gap") + F.col("width")).over(in_order))
         .where(F.col("length") >= of_kind("min_length"))
-        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("start", F.col("end") - F.col("width"))
+        .withColumn("value_start", F.col("end") - F.col("length"))
         .withColumns({"kind": of_kind("name"), "certain": of_kind("certain")})
         .withColumn("covered_to", F.max(F.when(F.col("certain"), F.col("end"))).over(so_far))
         .where("certain OR end > coalesce(covered_to, 0)")
-        .drop("match_no", "advance", "length", "covered_to")
+        .drop("match_no", "gap", "width", "length", "covered_to")
     )
 
 
 def _matches(text: Column, number: int, kind: Kind) -> Column:
-    """Each match's `value`, and by how many code points its end `advance`s on that of the last."""
+    """Each match's `value`, its `width`, and the `gap` since the match before it."""
 
     def described(found: Column, index: Column) -> Column:
         return F.struct(
             F.lit(number).alias("kind_no"),
             index.alias("match_no"),
-            (F.length(found.gap) + F.length(found.whole)).alias("advance"),
+            F.length(found.gap).alias("gap"),
+            F.length(found.whole).alias("width"),
             found.value.alias("value"),
         )
 
