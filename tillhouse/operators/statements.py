@@ -1,7 +1,8 @@
 """Bulk DELETE and UPDATE statements, and the constraints that the rows they touch must keep.
 
 Conditions and assignments are Spark SQL expressions over the table's columns as they were before
-the statement. In a subquery, a table of the shop is named in braces, such as `{orders}`.
+the statement. In a subquery, a table of the shop is named in braces, such as `{orders}`; any other
+brace is doubled.
 """
 
 from __future__ import annotations

@@ -26,8 +26,8 @@ def erase_dormant_customers(
 
     Their cart lines and reviews go, and their orders become guest orders. The four tables are
     written anew, so no file of the new version holds an erased row, and are published together; the
-    folders of older versions must still be expired. Returns every row that was `deleted` or
-    `detached`.
+    folders of older versions must still be expired, and the ledgers of other jobs are not touched.
+    Returns every row that was `deleted` or `detached`.
     """
     store = Store.for_job(spark, out_dir, SHOP)
     shop = Shop.open(spark, data_dir).overlaid(store)

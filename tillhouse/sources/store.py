@@ -34,7 +34,7 @@ MONTH = "month"
 ID_RANGE = "id_range"
 
 # A table that is stored by id range gets a folder for every so many ids. Ranges wrap around, which
-# bounds the number of folders however far apart the ids are.
+# bounds the number of folders however far apart the ids are. Both are part of the stored format.
 IDS_PER_RANGE = 1 << 22
 MAX_RANGES = 1 << 16
 

@@ -13,7 +13,7 @@ from tillhouse.incremental.base import Maintainer
 from tillhouse.operators.joins import stacked
 from tillhouse.parallel import together
 from tillhouse.sources import files
-from tillhouse.sources.ledger import unseen
+from tillhouse.sources.ledger import claim_ids, unseen
 from tillhouse.sources.readers import stream_log
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import Append
@@ -90,6 +90,7 @@ def start(
             if batch_id <= store.notes.get("batch_id", -1) and not keeps_ledger:
                 return
             if maintainer.ledger in store:
+                claim_ids(store, rows, maintainer.logs[0], maintainer.ledger, edit=None)
                 rows = materialize(unseen(rows, store, maintainer.ledger, *ids))
             if not rows.isEmpty():
                 seen = [Append(maintainer.ledger, rows.select(ids))] if keeps_ledger else []
