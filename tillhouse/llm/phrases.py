@@ -1,10 +1,11 @@
 """Cut texts into phrases at anchors that depend only on the bytes around them.
 
 Among every `reach` neighbouring positions, the one whose next `gram` bytes hash lowest is an anchor
-(Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003). A phrase runs from one anchor through the
-gram of the next. A *window*, a string of the length that counts as a repeat, belongs to the anchor
-of its first `reach` positions. From there, its next `core` bytes at least are cut the same way
-wherever the window occurs, so two equal windows always have anchors with equal phrases that far.
+(Schleimer, Wilkerson and Aiken, "Winnowing", SIGMOD 2003). A phrase runs from one anchor through
+the gram of the next. A *window*, a string of the length that counts as a repeat, belongs to the
+anchor of its first `reach` positions. From there, its next `core` bytes at least are cut the same
+way wherever the window occurs, so two equal windows always have anchors with equal phrases that
+far.
 """
 
 from __future__ import annotations
@@ -25,28 +26,34 @@ _POSITIONS_AT_ONCE = 1 << 15
 class Anchors:
     """The anchors of some texts, in order. All positions are offsets into `data`.
 
+    A text that loops over one phrase has an anchor in every turn. Those whose windows recur in the
+    next two turns are left out: their windows are repeats for certain, and the rest stand for them.
+
     Attributes:
         data: the texts end to end, each beginning at its entry of `offsets`.
         bounds: text `t` has the anchors from `bounds[t]` to `bounds[t + 1]`.
-        at: where each anchor is, and `phrase_end` where its phrase ends.
-        depth: how many phrases make up its core, which ends at `core_end`; 0 if the text ends first.
+        at: where each anchor is, and `symbol` a 64-bit name for its phrase.
+        depth: how many phrases make up its core, which ends at `core_end`; 0 if the text ends
+            first.
         first_window: where the first window that belongs to it starts, and `windows` how many do.
+        echoes: how many windows just before those belong to anchors that were left out.
     """
 
     data: bytes
     offsets: np.ndarray
     bounds: np.ndarray
     at: np.ndarray
-    phrase_end: np.ndarray
+    symbol: np.ndarray
     depth: np.ndarray
     core_end: np.ndarray
     first_window: np.ndarray
     windows: np.ndarray
+    echoes: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array, window: int) -> Anchors:
-        reach = max(window // 4, 1)
-        gram, core = min(reach, 16), window - 2 * (reach - 1)
+        gram = reach = max(window // 4, 1)
+        core = window - 2 * (reach - 1)
         data, offsets = packed(texts)
         first, after, at = _choices(data, offsets, gram, reach)
         text_end = offsets[np.searchsorted(offsets, first, "right")]
@@ -55,35 +62,47 @@ class Anchors:
 
         own = np.arange(len(at))
         last_of_text = np.searchsorted(at, text_end) - 1
+        phrase_end = at[np.minimum(own + 1, last_of_text)] + gram
+        symbol = _names(data, at, phrase_end)
         closing = np.maximum(np.searchsorted(at, at + core - gram), own + 1)
+        windows = np.maximum(np.minimum(after, text_end - window + 1) - first, 0)
+
+        loop = np.cumsum(np.diff(symbol, prepend=symbol[:1]) != 0) + text_end
+        loop_start = at[np.searchsorted(loop, loop)]
+        loop_end = phrase_end[np.searchsorted(loop, loop, "right") - 1]
+        two_turns_on = at + 2 * (phrase_end - gram - at)
+        kept = np.flatnonzero((first < loop_start) | (two_turns_on + window > loop_end))
         return cls(
             data,
             offsets,
-            bounds=np.searchsorted(at, offsets),
-            at=at,
-            phrase_end=at[np.minimum(own + 1, last_of_text)] + gram,
-            depth=np.where(closing <= last_of_text, closing - own, 0).astype(np.int32),
-            core_end=at[np.minimum(closing, last_of_text)] + gram,
-            first_window=first,
-            windows=np.maximum(np.minimum(after, text_end - window + 1) - first, 0),
+            bounds=np.searchsorted(at[kept], offsets),
+            at=at[kept],
+            symbol=symbol[kept],
+            depth=np.where(closing <= last_of_text, closing - own, 0)[kept].astype(np.int32),
+            core_end=at[np.minimum(closing, last_of_text)[kept]] + gram,
+            first_window=first[kept],
+            windows=windows[kept],
+            echoes=first[kept] - first[np.append(0, kept + 1)[:-1]],
         )
 
-    def symbols(self) -> np.ndarray:
-        """A 64-bit name for each phrase."""
-        data, digest = self.data, xxhash.xxh3_64_intdigest
-        spans = zip(self.at.tolist(), self.phrase_end.tolist())
-        return np.array([digest(data[start:end]) for start, end in spans], np.uint64).view(np.int64)
+
+def _names(data: bytes, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    digest, spans = xxhash.xxh3_64_intdigest, zip(starts.tolist(), ends.tolist())
+    return np.array([digest(data[start:end]) for start, end in spans], np.uint64).view(np.int64)
 
 
 def _choices(
     data: bytes, offsets: np.ndarray, gram: int, reach: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The start and end of each run of a text's positions that choose one anchor, and that anchor."""
-    padded = data + bytes(reach + 16)
+    """The start and end of each run of positions that choose one anchor, and that anchor."""
+    padded = data + bytes(reach + 8)
+    multiplier = GOLDEN << np.uint64(8 * max(8 - gram, 0))
     chosen = np.empty(len(data), np.uint32)
     for start in range(0, len(data), _POSITIONS_AT_ONCE):
         end = min(start + _POSITIONS_AT_ONCE, len(data))
-        keys = _gram_hashes(padded, start, end - start + reach - 1, gram) & ~_POSITION
+        # Any function of a gram will do, and one of its first eight bytes is the cheapest.
+        keys = np.ndarray(end - start + reach - 1, "<u8", padded, start, (1,)) * multiplier
+        keys &= ~_POSITION
         keys |= np.arange(start, start + len(keys), dtype=np.uint64)
         covered = 1
         while covered < reach:
@@ -96,12 +115,3 @@ def _choices(
     changes[offsets] = True
     edges = np.flatnonzero(changes)
     return edges[:-1], edges[1:], chosen[edges[:-1]].astype(np.int64)
-
-
-def _gram_hashes(padded: bytes, start: int, count: int, gram: int) -> np.ndarray:
-    hashes = np.ones(count, np.uint64)
-    for skip in range(0, gram, 8):
-        eight_bytes = np.ndarray(count, "<u8", padded, start + skip, (1,))
-        hashes += eight_bytes & np.uint64((1 << 8 * min(gram - skip, 8)) - 1)
-        hashes *= GOLDEN
-    return hashes

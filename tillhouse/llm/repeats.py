@@ -25,6 +25,7 @@ from tillhouse.llm.words import bounds_of, lists, owners, sliced
 from tillhouse.operators.joins import splittable
 from tillhouse.sources.scratch import distilled
 
+_SPANS_COLUMN = "spans array<struct<start: long, end: long>>"
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
 
@@ -39,30 +40,26 @@ def remove_repeats(
 
     A null text is empty, and one shorter than `min_bytes` is kept whole. Ids play no part, so
     repeated rows are copies and lose everything. Texts are told apart by SHA-256; phrases, and the
-    flanks of windows with equal cores, by 64-bit hashes.
+    flanks of windows with equal cores, by 64-bit hashes. Texts of any length are used whole, other
+    columns are ignored, and an empty table gives no rows.
     """
     if min_bytes < 2:
         raise ValueError(f"min_bytes must be at least 2, got {min_bytes}")
     text = whole_text(text_col).cast("binary")
-    texts = docs.select(
-        F.col(id_col).alias("doc_id"), text.alias("text"), F.unhex(F.sha2(text, 256)).alias("digest")
-    )
+    digest = F.unhex(F.sha2(text, 256))
+    texts = docs.select(F.col(id_col).alias("doc_id"), text.alias("text"), digest.alias("digest"))
     spans = distilled(docs.sparkSession, lambda: _repeated_spans(texts, min_bytes))
 
     everything = F.array(F.struct(F.lit(0).alias("start"), F.length("text").alias("end")))
     found = texts.join(spans, "digest", "left").withColumn(
         "spans", F.when(F.col("copied"), everything).otherwise(F.coalesce("spans", F.array()))
     )
-    return found.select("doc_id", "text", "spans").mapInArrow(
-        _cut,
-        found.select(
-            "doc_id", F.lit(0).cast("long").alias("n_bytes"), "spans", F.col("text").alias("kept")
-        ).schema.toNullable(),
-    )
+    result = f"{texts.select('doc_id').schema.toDDL()}, n_bytes long, {_SPANS_COLUMN}, kept binary"
+    return found.select("doc_id", "text", "spans").mapInArrow(_cut, result)
 
 
 def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
-    """For each `digest` of a text that loses bytes: whether it is `copied` whole, or its `spans`."""
+    """For each `digest` of a text that loses bytes: if it is `copied` whole, or its `spans`."""
     step = partial(distilled, texts.sparkSession)
     texts = texts.where(F.length("text") >= window).select(
         "digest", F.xxhash64("doc_id").alias("holder"), "text"
@@ -82,14 +79,15 @@ def _repeated_spans(texts: DataFrame, window: int) -> DataFrame:
         .select("doc", "text", "ties")
         .mapInArrow(
             partial(_flanked_cores, window=window),
-            "doc long, first int, windows int, rank long, lead int, flanks binary",
+            "doc long, first int, windows int, echoes int, rank long, lead int, flanks binary",
         )
     )
     lone = step(lambda: _lone_windows(cores))
 
-    runs = cores.groupBy("doc").agg(F.collect_list(F.struct("first", "windows")).alias("runs"))
+    run = F.expr("struct(first - echoes AS first, windows + echoes AS windows)")
+    runs = cores.groupBy("doc").agg(F.collect_list(run).alias("runs"))
     spans = runs.join(lone, "doc", "left").mapInArrow(
-        partial(_covered, window=window), "doc long, spans array<struct<start: long, end: long>>"
+        partial(_covered, window=window), f"doc long, {_SPANS_COLUMN}"
     )
     return (
         outlines.join(spans, "doc", "left")
@@ -106,12 +104,13 @@ def _outlines(texts: DataFrame, window: int) -> DataFrame:
             anchors = Anchors.of(batch["text"], window)
             yield (
                 batch.drop_columns("text")
-                .append_column("symbol", lists(anchors.symbols(), anchors.bounds))
+                .append_column("symbol", lists(anchors.symbol, anchors.bounds))
                 .append_column("depth", lists(anchors.depth, anchors.bounds))
             )
 
+    schema = "digest binary, holder long, symbol array<long>, depth array<int>"
     return (
-        texts.mapInArrow(outline, "digest binary, holder long, symbol array<long>, depth array<int>")
+        texts.mapInArrow(outline, schema)
         .groupBy("digest")
         .agg(
             F.min("holder").alias("holder"),
@@ -144,6 +143,7 @@ def _flanked_cores(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
                 "doc": batch["doc"].to_numpy()[text],
                 "first": pa.array(first - anchors.offsets[text], pa.int32()),
                 "windows": pa.array(windows, pa.int32()),
+                "echoes": pa.array(anchors.echoes[tied], pa.int32()),
                 "rank": rank,
                 "lead": pa.array(at - first, pa.int32()),
                 "flanks": pa.array(flanks, pa.binary()),
@@ -177,7 +177,9 @@ def _lone_windows(cores: DataFrame) -> DataFrame:
     )
     return (
         windows.groupBy("rank", "rest")
-        .agg(F.sum("count").alias("count"), F.min("doc").alias("doc"), F.min("start").alias("start"))
+        .agg(
+            F.sum("count").alias("count"), F.min("doc").alias("doc"), F.min("start").alias("start")
+        )
         .where("count = 1")
         .groupBy("doc")
         .agg(F.collect_list("start").alias("lone"))
