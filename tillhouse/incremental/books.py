@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators import changes, movements, pricing
 from tillhouse.operators.changes import ROW_ID
 from tillhouse.operators.joins import if_few, splittable, stacked
-from tillhouse.sources.scratch import materialize, materialize_all
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Append, Create, Replace, Store, Upsert, Write
 
 _ROW_ID_COLUMNS = "first_id BIGINT, last_id BIGINT, table_name STRING"
@@ -44,16 +44,17 @@ class VersionBook:
 
     def take_in(self, feeds: Mapping[str, DataFrame]) -> tuple[dict[str, DataFrame], list[Write]]:
         """For each table's feed, those of its `changes.last_writes` that are news."""
-
-        def newer(table: str) -> DataFrame:
-            writes = changes.with_row_id(changes.last_writes(feeds[table], table), table)
-            versions = self.store.read("row_versions", writes.select(ROW_ID))
-            compared = writes.join(versions, ROW_ID, "left")
-            return compared.where("known_seq IS NULL OR last_seq > known_seq").drop("known_seq")
-
-        news = dict(zip(feeds, materialize_all(*map(newer, feeds))))
-        versions = stacked(news.values()).selectExpr(*ROW_ID, "last_seq AS known_seq")
-        writes = {table: rows.drop(*ROW_ID) for table, rows in news.items()}
+        last = {table: changes.last_writes(feed, table) for table, feed in feeds.items()}
+        logged = stacked(changes.with_row_id(rows, table) for table, rows in last.items())
+        known = self.store.read("row_versions", logged.select(ROW_ID))
+        news = materialize(
+            logged.join(known, ROW_ID, "left").where("known_seq IS NULL OR last_seq > known_seq")
+        )
+        versions = news.selectExpr(*ROW_ID, "last_seq AS known_seq")
+        writes = {
+            table: news.where(F.col("table_name") == table).select(rows.columns)
+            for table, rows in last.items()
+        }
         return writes, [Upsert("row_versions", versions, ROW_ID)]
 
 
@@ -96,7 +97,7 @@ class PriceBook:
             .withColumn("amount", movements.signed_value() - F.col("booked"))
             .select(*self.values.columns, "lines")
         )
-        first_repriced = never_repriced.join(repriced.select("productid").distinct(), "productid")
+        first_repriced = never_repriced.join(repriced, "productid", "left_semi")
         new_steps = stacked([repriced, first_repriced])
         records = [Append("price_steps", new_steps), Append("line_values", amounts.drop("lines"))]
         return amounts, records

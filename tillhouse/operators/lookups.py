@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import patterns
 from tillhouse.functions.money import line_value
-from tillhouse.operators.joins import fits_broadcast, narrowed, splittable
+from tillhouse.operators.joins import fits_broadcast, splittable
 from tillhouse.operators.ordered import numbered
 from tillhouse.operators.reports import LISTING
 from tillhouse.operators.tuning import spread
@@ -101,7 +101,7 @@ def purchase_history(shop: Shop, usernames: DataFrame) -> DataFrame:
     orders = shop.orders.join(accounts.select("customerid", "username"), "customerid")
     if "order_price" not in orders.columns:
         orders = materialize(orders)
-        lines = narrowed(shop.orderlines, orders, ["orderid"])
+        lines = shop.orderlines.join(orders, "orderid", "left_semi")
         orders = shop.replacing(orders=orders, orderlines=lines).totalled_orders
     orders = orders.select("username", *HISTORY_RESULT)
     newest_first = [F.desc_nulls_first("order_date"), "orderid"]

@@ -33,8 +33,7 @@ def validated(spark: SparkSession, export: Shop) -> tuple[Shop, DataFrame]:
     are all rejected, since nothing says which is right. The rejects have `table_name`, `outcome`,
     `rule`, and the `row` as JSON without its secrets.
     """
-    repeats = dict(zip(TABLES, concurrently(spark, partial(_repeated_keys, export), TABLES)))
-    shop, rejects = export, []
+    shop, rejects, repeats = export, [], _tables_with_repeated_keys(export)
     for tier in _TIERS:
         for name, rows in zip(tier, concurrently(spark, partial(_judged, shop, repeats), tier)):
             shop = shop.replacing(**{name: rows.where("outcome IS NULL").drop(*_VERDICT)})
@@ -43,17 +42,21 @@ def validated(spark: SparkSession, export: Shop) -> tuple[Shop, DataFrame]:
     return shop, stacked(rejects)
 
 
-def _repeated_keys(export: Shop, name: str) -> DataFrame | None:
-    """None for the usual table without any, which then needs no join to weed them out."""
-    repeated = constraints.repeated_keys(export.table(name), TABLES[name].key)
-    return None if repeated.isEmpty() else repeated
+def _tables_with_repeated_keys(export: Shop) -> list[str]:
+    """Usually none, and then no table needs a join to weed them out."""
+    keys = stacked(
+        export.table(name).selectExpr(f"'{name}' AS name", f"{t.key[0]} AS a", f"{t.key[-1]} AS b")
+        for name, t in TABLES.items()
+    )
+    return constraints.repeated_keys(keys, keys.columns).agg(F.collect_set("name")).first()[0]
 
 
-def _judged(shop: Shop, repeats: dict[str, DataFrame | None], name: str) -> DataFrame:
+def _judged(shop: Shop, repeats: list[str], name: str) -> DataFrame:
     table = TABLES[name]
     rows = constraints.judged(shop.table(name), table)
-    if repeats[name] is not None:
-        rows = constraints.refusing_matches(rows, repeats[name], DUPLICATE, "key")
+    if name in repeats:
+        repeated = constraints.repeated_keys(shop.table(name), table.key)
+        rows = constraints.refusing_matches(rows, repeated, DUPLICATE, "key")
     rows = constraints.refusing_orphans(rows, table, shop)
     if table is FEEDBACK:
         rows = with_purchased_date(rows, shop.orders, shop.orderlines)

@@ -19,7 +19,6 @@ from tillhouse.operators import loading
 from tillhouse.operators.constraints import sent
 from tillhouse.operators.derive import priced_lines
 from tillhouse.operators.inserts import completed
-from tillhouse.operators.joins import narrowed
 from tillhouse.operators.loading import LOADED, ROLLED_BACK
 from tillhouse.operators.ordered import total, with_running
 from tillhouse.parallel import together
@@ -229,4 +228,5 @@ def _balance_after(
     terms = rows.select("row_id", key, amount.alias("amount"))
     running = with_running(terms, [key], ["row_id"], so_far=total(F.col("amount")))
     after = (F.col(balance) + F.col("so_far")).alias(f"{balance}_after")
-    return running.join(narrowed(parents, running, [key]), key).select("row_id", after)
+    touched = parents.join(running.select(key), key, "left_semi")
+    return running.join(touched, key).select("row_id", after)

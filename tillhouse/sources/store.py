@@ -42,9 +42,6 @@ MAX_RANGES = 1 << 16
 # table fed by a stream thus keeps few folders, and each row is rewritten only a few times.
 FOLDERS_PER_MERGE = 8
 
-# Up to this many files, opening them all costs less than a job that finds out which are needed.
-_FEW_FILES = 4
-
 _LAYOUT = ("monthly_by", "sorted_by", "ranged_by")
 _VERSIONS = "_versions"
 _WHOLE_NUMBERS = (SMALLINT, INT, BIGINT)
@@ -282,11 +279,16 @@ class Store:
         if months is not None:
             rows = rows.where(months)
         by_range = keys is not None and entry.ranged_by in keys.columns
-        if by_range and len(rows.inputFiles()) > _FEW_FILES:
+        if by_range and any(self._passes_first_range(entry, folder) for folder in folders):
             ranges = keys.agg(F.collect_set(partitions[ID_RANGE])).first()[0]
             rows = rows.where(F.col(ID_RANGE).isin(ranges))
         return rows.drop(*partitions)
 
+    def _passes_first_range(self, entry: _Entry, folder: str) -> bool:
+        """If not, a job that finds out which ranges are needed could save nothing."""
+        pattern = "*/" * bool(entry.monthly_by) + f"{ID_RANGE}=[1-9]*"
+        return files.last_name(self.spark, files.join(self.root, folder), pattern) is not None
+
     def _read_patches(
         self, entry: _Entry, folders: Iterable[str], keys: DataFrame | None = None
     ) -> DataFrame:
