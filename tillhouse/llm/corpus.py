@@ -5,16 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.session import made_safe
+from tillhouse.session import fill_in, made_safe
 from tillhouse.sources import files
 from tillhouse.sources.scratch import materialize
 
+# Both the JVM and Python hold on to the memory of the largest batch that has passed between them.
+TEXT_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
 # Keys and a number or two for this many rows make a hash table of about 32 MB.
 MAX_BROADCAST_ROWS = 250_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table `<name>.parquet` of a data folder."""
+    """The table `<name>.parquet` of a data folder, in a session that is set up for long texts."""
+    fill_in(spark, TEXT_SETTINGS)
     return made_safe(spark).read.parquet(files.join(data_dir, f"{name}.parquet"))
 
 
