@@ -6,11 +6,12 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.comparing import rows_of
+from tests.comparing import in_order, rows_of
 from tests.llm.corpora import odd_documents, prose, write_corpus
 from tests.making import frame
 from tillhouse.llm import decontamination, jobs
 from tillhouse.llm.alignment import smith_waterman
+from tillhouse.sources.scratch import materialize
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=14)
 
@@ -73,3 +74,26 @@ def test_an_item_that_floods_the_corpus_is_found_through_a_full_filter(spark, mo
         docs, frame(spark, "item_id INT, text STRING", [(1, item)])
     )
     assert rows_of(decontamination.drop_contaminated(docs, overlaps)) == rows[::3]
+
+
+def test_a_text_that_holds_a_whole_test_set_is_aligned_in_short_passages(spark, monkeypatch):
+    written = []
+
+    def recorded(rows):
+        written.append(materialize(rows))
+        return written[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", recorded)
+    items = [(number, prose(1000 + number, 30)) for number in range(400)]
+    half_of_first = " ".join(items[0][1].split()[:15])
+    dump = (1, " ".join([*(text for _, text in items), half_of_first]))
+    overlaps = decontamination.find_overlaps(
+        frame(spark, "doc_id INT, text STRING", [dump, dump]),
+        frame(spark, "item_id INT, text STRING", items),
+    )
+    assert rows_of(overlaps, "item_id", "score", "start_word", "end_word") == in_order(
+        [(number, 60, 30 * number, 30 * number + 30) for number, _ in items]
+    )
+    (passages,) = [rows for rows in written if "words" in rows.columns]
+    longest = passages.selectExpr("max(size(words))").first()[0]
+    assert longest <= decontamination.PASSAGE_WORDS + 4 * 30

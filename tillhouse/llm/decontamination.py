@@ -3,7 +3,8 @@
 Words are compared without case and ASCII punctuation. The rare n-grams of each item are its seeds.
 A Bloom filter of them picks out the few passages that may hold one, those are joined to the items
 by seed, and Smith-Waterman alignment scores the words around each hit. The corpus is read twice
-and never shuffled.
+and never shuffled. A long text is cut into overlapping passages, so one that holds a whole test set
+is shared by many tasks, and each item meets only the words near its own seeds.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ RARE_BELOW = 1e-7
 
 FREQUENCY_BUCKETS = 1 << 16
 
+# The hits within this many words form one passage, or within more if items are long.
+PASSAGE_WORDS = 512
+
 # The filter has a word for each seed up to this bound, 32 MB. A fuller one only lets more through.
 MAX_FILTER_WORDS = 1 << 22
 
@@ -68,23 +72,27 @@ def find_overlaps(
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = materialize(_passages(texts, _bloom_filter(seeds), seed_words, 2 * longest))
 
-    hits = passages.select("row_key", F.inline(F.arrays_zip("gram", "at"))).join(seeds, "gram")
+    passage = ["row_key", "passage_no"]
+    hits = passages.select(*passage, F.inline(F.arrays_zip("gram", "at"))).join(seeds, "gram")
     diagonals = F.sort_array(F.collect_set(F.col("at") - F.col("item_at"))).alias("diagonals")
     aligned = (
-        hits.groupBy("row_key", "item")
+        hits.groupBy(*passage, "item")
         .agg(diagonals)
-        .join(passages.drop("gram", "at"), "row_key")
+        .join(passages.drop("gram", "at"), passage)
         .join(items.select("item", "item_words"), "item")
         .mapInArrow(_aligned, f"{_KEY}, item long, score long, start_word long, end_word long")
     )
     length = F.col("length")
     similar = F.greatest(min_similarity * length, F.lit(min_words))
     needed = F.least(similar, F.lit(enough_words), length)
+    details = ["score", "similarity", "start_word", "end_word"]
     return (
         aligned.join(items.select("item", "item_id", F.size("item_words").alias("length")), "item")
         .where(F.col("score") >= MATCH * needed)
         .withColumn("similarity", F.col("score") / (MATCH * length))
-        .select("row_key", "item_id", "score", "similarity", "start_word", "end_word")
+        .groupBy("row_key", "item", "item_id")
+        .agg(F.min(F.struct(-F.col("score"), *details)).alias("best"))
+        .select("row_key", "item_id", *[f"best.{name}" for name in details])
     )
 
 
@@ -174,26 +182,29 @@ def _may_hold(bloom: np.ndarray, grams: np.ndarray) -> np.ndarray:
 
 
 def _passages(texts: DataFrame, bloom: np.ndarray, n: int, margin: int) -> DataFrame:
-    """For each text that may hold seeds: its `words` within `margin` of the stretch they span.
+    """For each passage that may hold seeds: its `words` within `margin` of the stretch they span.
 
     Each suspected `gram` is `at` a place in those words, which begin at the text's `first_word`.
     """
     shared = texts.sparkSession.sparkContext.broadcast(bloom)
+    stride = max(PASSAGE_WORDS, 2 * margin)
 
     def suspects(batch: pa.RecordBatch) -> pa.RecordBatch:
         hashes, bounds = _words(batch["text"])
         starts, grams = ngrams(hashes, bounds, n)
         passed = _may_hold(shared.value, grams)
         starts, grams = starts[passed], grams[passed]
-        hit_bounds = np.searchsorted(starts, bounds)
-        text = np.flatnonzero(np.diff(hit_bounds))
-        hit_bounds = np.append(hit_bounds[text], len(starts))
+        text = owners(np.searchsorted(starts, bounds))
+        number = (starts - bounds[text]) // stride
+        opening = np.flatnonzero(np.diff(text, prepend=-1) | np.diff(number, prepend=-1))
+        text, hit_bounds = text[opening], np.append(opening, len(starts))
         first = np.maximum(starts[hit_bounds[:-1]] - margin, bounds[text])
         after = np.minimum(starts[hit_bounds[1:] - 1] + margin, bounds[text + 1])
         words = [hashes[start:end].view(np.int64) for start, end in zip(first, after)]
         return pa.record_batch(
             {
                 "row_key": batch["row_key"].take(text),
+                "passage_no": number[opening],
                 "first_word": first - bounds[text],
                 "words": pa.array(words, pa.list_(pa.int64())),
                 "gram": lists(grams.view(np.int64), hit_bounds),
@@ -201,9 +212,10 @@ def _passages(texts: DataFrame, bloom: np.ndarray, n: int, margin: int) -> DataF
             }
         )
 
-    schema = f"{_KEY}, first_word long, words array<long>, gram array<long>, at array<long>"
+    arrays = "words array<long>, gram array<long>, at array<long>"
+    schema = f"{_KEY}, passage_no long, first_word long, {arrays}"
     found = texts.mapInArrow(lambda batches: map(suspects, sliced(batches)), schema)
-    return found.dropDuplicates(["row_key"])
+    return found.dropDuplicates(["row_key", "passage_no"])
 
 
 def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
