@@ -97,3 +97,20 @@ def test_a_text_that_holds_a_whole_test_set_is_aligned_in_short_passages(spark,
     (passages,) = [rows for rows in written if "words" in rows.columns]
     longest = passages.selectExpr("max(size(words))").first()[0]
     assert longest <= decontamination.PASSAGE_WORDS + 4 * 30
+
+
+def test_a_template_alone_is_no_copy_but_an_item_with_many_twins_is(spark):
+    template, twin = prose(120, 14), prose(121, 30)
+    items = [(number, f"{template} {prose(2000 + number, 40)}") for number in range(40)]
+    twins = [(number, twin) for number in range(40, 60)]
+    rows = [(1, f"{prose(122, 50)} {template}"), (2, items[5][1]), (3, twin)]
+    docs = frame(spark, "doc_id INT, text STRING", rows)
+    overlaps = decontamination.find_overlaps(
+        docs, frame(spark, "item_id INT, text STRING", items + twins)
+    )
+    report = decontamination.contamination_report(docs, overlaps)
+    assert rows_of(report, "doc_id", "n_items", "item_id", "similarity") == [
+        (1, 0, None, 0.0),
+        (2, 1, 5, 1.0),
+        (3, 20, 40, 1.0),
+    ]

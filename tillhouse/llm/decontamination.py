@@ -14,18 +14,22 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import MATCH, smith_waterman
 from tillhouse.llm.corpus import joined_by_key, row_key, whole_text
 from tillhouse.llm.histograms import bucketed, histogram
 from tillhouse.llm.words import PUNCTUATION_DROPPED, Words, lists, ngrams, owners, sliced
+from tillhouse.operators.joins import splittable
 from tillhouse.sources.scratch import materialize
 
 # An n-gram is rare if its words, drawn by their corpus frequencies, form it less often than this.
 RARE_BELOW = 1e-7
 
+# An n-gram that more items than this have in common is not rare: it is the wording of a template.
+TEMPLATE_ABOVE = 16
+
 FREQUENCY_BUCKETS = 1 << 16
 
 # The hits within this many words form one passage, or within more if items are long.
@@ -57,8 +61,8 @@ def find_overlaps(
     score of `min_words` equal words, or else the score of `enough_words` or of the whole item.
 
     An item's seeds are its rare n-grams, and in any case its rarer half, so one that floods the
-    corpus is still found. An item with fewer than `seed_words` words, null included, matches
-    nothing.
+    corpus is still found. Seeds that it shares with many items are left out, unless they are most
+    of its seeds. An item with fewer than `seed_words` words, null included, matches nothing.
 
     Args:
         items: the test set, with `item_id` and `text`. Repeated rows count once.
@@ -68,7 +72,7 @@ def find_overlaps(
         F.make_valid_utf8(whole_text(text_col)).alias("text"),
     )
     items = materialize(_seeded(items, _word_shares(texts), seed_words))
-    seeds = items.select("item", F.posexplode("seeds").alias("item_at", "gram")).dropna()
+    seeds = materialize(_own_seeds(items))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = materialize(_passages(texts, _bloom_filter(seeds), seed_words, 2 * longest))
 
@@ -163,6 +167,21 @@ def _seeded(items: DataFrame, shares: np.ndarray, n: int) -> DataFrame:
     return seeded.select(F.monotonically_increasing_id().alias("item"), "item_id", "text.*")
 
 
+def _own_seeds(items: DataFrame) -> DataFrame:
+    """Each `item` with each seed `gram` and its place `item_at`, less those of a template.
+
+    They would pair every text that quotes the template with all of its items.
+    """
+    seeds = items.select("item", F.posexplode("seeds").alias("item_at", "gram")).dropna()
+    sharing = seeds.groupBy("gram").agg(F.count_distinct("item").alias("sharers"))
+    return (
+        seeds.join(splittable(sharing), "gram")
+        .withColumn("usual", F.median("sharers").over(Window.partitionBy("item")))
+        .where(F.col("sharers") <= F.greatest("usual", F.lit(TEMPLATE_ABOVE)))
+        .select(seeds.columns)
+    )
+
+
 def _bloom_filter(seeds: DataFrame) -> np.ndarray:
     size = min(1 << seeds.count().bit_length() + 2, MAX_FILTER_WORDS)
     bits = " | ".join(f"shiftleft(1L, int(shiftright(gram, {by}) & 63))" for by in _PROBE_SHIFTS)
