@@ -41,7 +41,8 @@ def arc_to_warc(archives: DataFrame) -> DataFrame:
     The version record becomes `warcinfo`, an HTTP or DNS answer `response`, and anything else
     `resource`. Ids follow from the archive's path, the record's offset and its content, so a rerun
     gives the same ones, as does an archive that is listed twice. Null or empty content has no
-    records.
+    records, and a null path is a path like any other. Blocks of any length are converted whole,
+    other columns are ignored, and an empty table gives no rows.
 
     Damage is kept and named in `problem`: a block that is shorter than declared, or fails its
     checksum, is converted as it is, and lines that belong to no record become a `metadata` record.
