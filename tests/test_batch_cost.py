@@ -11,8 +11,11 @@ import pytest
 from tests.comparing import rows_of
 from tests.making import (
     add_file,
+    cart_line,
+    category,
     change,
     customer,
+    insert,
     line,
     order,
     path_of,
@@ -33,6 +36,21 @@ STREAMS = [
     "stream_verified_feedback",
 ]
 
+# Each load of lines, with its table and the id by which that is stored.
+LOADS = {
+    "load_orderlines": ("orderlines", "orderid"),
+    "validated_load": ("orderlines", "orderid"),
+    "load_cartlines": ("cartlines", "customerid"),
+}
+
+
+def spoil_later_ranges(store_dir: Path) -> None:
+    """Do made-up damage to the files of all id ranges but the first."""
+    elsewhere = list(store_dir.rglob("id_range=[1-9]/*.parquet"))
+    assert len(elsewhere) >= 7
+    for path in elsewhere:
+        path.write_text("not Parquet, so reading it would fail")
+
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_batch_of_one_key_opens_only_its_own_id_range(spark, side_by_side, monkeypatch, name):
@@ -46,10 +64,7 @@ def test_a_batch_of_one_key_opens_only_its_own_id_range(spark, side_by_side, mon
             orderlines=[line(n, 1) for n in ids],
         )
         job(spark, data, folder / "out")
-        elsewhere = list((folder / "out").rglob("id_range=[1-9]/*.parquet"))
-        assert len(elsewhere) >= 7
-        for path in elsewhere:
-            path.write_text("not Parquet, so reading it would fail")
+        spoil_later_ranges(folder / "out")
 
         delivery = change(2, "orders", order(1, status=None), order(1))
         add_file(data, "changes", [change(1, "orderlines", new=line(1, 2)), delivery])
@@ -62,6 +77,49 @@ def test_a_batch_of_one_key_opens_only_its_own_id_range(spark, side_by_side, mon
     side_by_side(case)
 
 
+@pytest.mark.parametrize("name", LOADS)
+def test_a_load_opens_only_the_id_range_of_its_rows(spark, side_by_side, monkeypatch, name):
+    def case(folder, name):
+        job, (table, parent), ids = getattr(jobs, name), LOADS[name], range(1, 80)
+
+        def sent(row_id: int, productid: int) -> dict:
+            return insert(row_id, table, **{parent: 1}, productid=productid, quantity="4")
+
+        data = write_tables(
+            folder / "data",
+            categories=[category(1)],
+            products=[product(n) for n in (1, 2, 3)],
+            customers=[customer(n) for n in ids],
+            orders=[order(n, n) for n in ids],
+            orderlines=[line(n, 1) for n in ids],
+            cartlines=[cart_line(n, 1) for n in ids],
+            inserts=[sent(2, 2)],
+        )
+        job(spark, data, folder / "out")
+        spoil_later_ranges(folder / "out")
+
+        add_file(data, "inserts", [sent(1, 3), sent(3, 1)])
+        job(spark, data, folder / "out")
+        lines = Store(spark, folder / "out").read(table, spark.range(1, 2).toDF(parent))
+        assert rows_of(lines) == [(1, 1, 1), (1, 2, 4), (1, 3, 4)]
+
+    monkeypatch.setattr(store_module, "IDS_PER_RANGE", 10)
+    side_by_side(case)
+
+
+def test_a_late_statement_reopens_others_in_their_own_id_ranges(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "IDS_PER_RANGE", 10)
+    late, far = (insert(n, "orderlines", orderid=n, productid=1, quantity="1") for n in (1, 55))
+    data = write_tables(
+        tmp_path / "data", products=[product(1)], orders=[order(1), order(55)], inserts=[far]
+    )
+    jobs.load_orders(spark, data, tmp_path / "out")
+    jobs.validated_load(spark, data, tmp_path / "out")
+    add_file(data, "inserts", [late])
+    summary = jobs.validated_load(spark, data, tmp_path / "out")
+    assert rows_of(summary) == [(1, 1, 0, True), (55, 1, 0, True)]
+
+
 def test_a_merge_rewrites_only_touched_months_and_an_empty_one_nothing(spark, tmp_path):
     march, april, may = (order(n, order_date=date(2023, n, 1)) for n in (3, 4, 5))
     data = write_tables(tmp_path / "data", orders=[march, april, may])

@@ -3,7 +3,8 @@
 A table that the shop in `out_dir` lacks is first copied from `data_dir`. One commit then appends
 the accepted rows, moves the derived columns they bear on, adds the other rows to
 `<table>_quarantine` and records every verdict in `<table>_outcomes`. Rows that have a verdict are
-never looked at again, so a rerun loads nothing twice.
+never looked at again, so a rerun loads nothing twice. Of tables that are stored by an id which the
+rows refer to, only the ranges of those ids are opened.
 """
 
 from __future__ import annotations
@@ -114,6 +115,7 @@ def validated_load(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     with scratch_scope(spark):
         shop, batch = _shop_and_batch(store, data_dir, ORDERLINES, _STATEMENT_ROWS, {})
         if _STATEMENT_ROWS not in store:
+            shop = _around(shop, store, ORDERLINES, batch)
             verdicts = loading.judge_statements(shop, ORDERLINES, batch)
             judged = Append(_STATEMENT_ROWS, _as_sent(verdicts, batch.columns))
             store.commit(*_table_writes(shop, store, ORDERLINES, verdicts), judged)
@@ -145,6 +147,7 @@ def _load(
         shop, batch = _shop_and_batch(store, data_dir, table, ledger, derived)
         if ledger in store and batch.isEmpty():
             return store.read(ledger)
+        shop = _around(shop, store, table, batch)
         verdicts = loading.judge_rows(shop, table, batch)
         shown, writes = together(
             spark,
@@ -170,6 +173,11 @@ def _shop_and_batch(
     return shop, batch
 
 
+def _around(shop: Shop, store: Store, table: Table, rows: DataFrame) -> Shop:
+    """The part of the shop that holds the parents of the rows and any stored row with their key."""
+    return shop.overlaid(store, near=rows.select([field.name for field in table.foreign_keys]))
+
+
 def _table_writes(shop: Shop, store: Store, table: Table, verdicts: DataFrame) -> list[Write]:
     """Store the loaded and refused rows, and move each stored figure that the loaded ones feed."""
     loaded = loading.loaded_rows(verdicts, table)
@@ -192,8 +200,9 @@ def _revised_statements(shop: Shop, store: Store, batch: DataFrame) -> list[Writ
     key, first = list(ORDERLINES.key), batch.agg(F.min("statement_id")).first()[0]
     reopened = materialize(store.read(_STATEMENT_ROWS).where(F.col("statement_id") >= first))
     was_loaded = reopened.where(F.col("outcome") == LOADED)
-    rewound = shop.replacing(orderlines=shop.orderlines.join(was_loaded, key, "left_anti"))
     rows = batch.unionByName(reopened.drop("outcome"))
+    shop = _around(shop, store, ORDERLINES, rows)
+    rewound = shop.replacing(orderlines=shop.orderlines.join(was_loaded, key, "left_anti"))
     verdicts = loading.judge_statements(rewound, ORDERLINES, rows)
 
     loaded = loading.loaded_rows(verdicts, ORDERLINES, "row_id")

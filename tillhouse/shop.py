@@ -62,9 +62,16 @@ class Shop:
         export = cls(lambda name: read_export(spark, folder, TABLES[name], verify))
         return export.overlaid(Store(spark, folder))
 
-    def overlaid(self, store: Store) -> Shop:
-        """This shop with the store's version of every table that the store has."""
-        return Shop(lambda name: store.read(name) if name in store else self._open_table(name))
+    def overlaid(self, store: Store, near: DataFrame | None = None) -> Shop:
+        """This shop with the store's version of every table that the store has.
+
+        Args:
+            near: ids that will be looked up. A table that is stored by range of one of these
+                columns is cut down to their ranges, and so must not be summed.
+        """
+        return Shop(
+            lambda name: store.read(name, near=near) if name in store else self._open_table(name)
+        )
 
     def replacing(self, **tables: DataFrame) -> Shop:
         """This shop with other rows for some tables."""

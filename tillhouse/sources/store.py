@@ -173,7 +173,11 @@ class Store:
         return [files.join(self.root, name) for name in names]
 
     def read(
-        self, table: str, keys: DataFrame | None = None, between: tuple[date, date] | None = None
+        self,
+        table: str,
+        keys: DataFrame | None = None,
+        between: tuple[date, date] | None = None,
+        near: DataFrame | None = None,
     ) -> DataFrame:
         """The table's rows.
 
@@ -183,12 +187,14 @@ class Store:
                 and of a table stored by id range only their own ranges are opened.
             between: for a table stored by month, the first and last day wanted. The folders of
                 other months are not opened.
+            near: like `keys`, but without the join, so rows that do not match may come along.
         """
         if table not in self:
             raise KeyError(f"{self.root} has no table '{table}'")
         entry = self._entries[table]
         months = between and F.col(MONTH).between(*[month_number(F.lit(day)) for day in between])
-        rows = _matching(self._read_parts(entry, entry.parts, months, keys), keys)
+        parts = self._read_parts(entry, entry.parts, months, near if keys is None else keys)
+        rows = _matching(parts, keys)
         if entry.patches:
             patched = _matching(self._scan(entry.struct, entry.patches), keys)
             untouched = rows.join(patched, list(entry.key), "left_anti").select(rows.columns)
