@@ -9,15 +9,14 @@ from math import log10
 from random import Random
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.comparing import in_order, rows_of
 from tests.llm.corpora import lower_words, odd_documents
 from tests.making import frame
-from tillhouse.llm import exchange, jobs
-from tillhouse.llm.class_model import fit_class_model, score_texts
+from tillhouse.llm import class_model, exchange, jobs
+from tillhouse.llm.class_model import RESERVED_CLASSES, fit_class_model, score_texts
 
 GRAMMAR = (["the", "a", "my", "no"], ["cat", "dog", "fox", "owl"], ["runs", "eats", "naps", "hops"])
 
@@ -86,18 +85,50 @@ def test_exchange_finds_the_word_classes_and_scores_by_them(spark):
     assert scores[0] > scores[1] + 5
 
 
-def test_the_gain_of_a_move_equals_recounting():
+def test_every_word_that_is_frequent_enough_is_clustered(spark):
+    text = " ".join(f"w{number}" for number in range(9000))
+    docs = frame(spark, "doc_id INT, text STRING", enumerate([text] * 20 + ["seldom"] * 19))
+    model = fit_class_model(docs, sweeps=1)
+    assert (model.classes >= RESERVED_CLASSES).sum() == 9000
+    assert model.pairs[class_model.RARE_CLASS].sum() == 19
+
+
+def test_words_that_are_not_broadcast_get_the_same_classes_and_scores(spark, monkeypatch):
+    random = Random(4)
+    grammar = [GRAMMAR[0], [*GRAMMAR[1], "x" * 100], GRAMMAR[2]]
+    texts = [" ".join(random.choice(words) for words in grammar * 4) for _ in range(150)]
+    docs = frame(spark, "doc_id INT, text STRING", enumerate([*texts, "the yak naps", "", "emu a"]))
+
+    def fitted(**options) -> tuple[dict, list]:
+        model = fit_class_model(docs, n_classes=5, **options)
+        scores = rows_of(score_texts(docs, model), "doc_id", "score")
+        class_of = {row.word.decode(): row.word_class for row in model.vocabulary.collect()}
+        return class_of, [score for _, score in scores]
+
+    class_of, scores = fitted(common_words=3)
+    assert sorted(sorted({class_of[word] for word in words}) for words in grammar) == [
+        [2], [3], [4]
+    ]
+    monkeypatch.setattr(class_model, "MAX_COMMON_BYTES", 100)
+    assert fitted() == (class_of, pytest.approx(scores))
+
+
+@pytest.mark.parametrize("one_way", [0, 5])
+def test_the_gain_of_a_move_equals_recounting(one_way):
     bigrams = np.random.default_rng(0).integers(0, 9, (8, 8))
     bigrams, classes = bigrams + bigrams.T, np.arange(8) % 3
+    bigrams += one_way * np.roll(np.eye(8, dtype=int), 1, axis=1)
 
     def pairs(classes: np.ndarray) -> np.ndarray:
         return np.eye(3)[classes].T @ bigrams @ np.eye(3)[classes]
 
-    neighbours = pa.record_batch({"other": range(8), "count": bigrams[4]}).to_struct_array()
+    apart, member = bigrams - np.diag(bigrams.diagonal()), np.eye(3)[classes]
+    neighbours = np.column_stack([apart @ member, apart.T @ member, bigrams.diagonal()])
     moved = [
-        exchange.log_likelihood(pairs(np.where(np.arange(8) == 4, to, classes))) for to in range(3)
+        [exchange.log_likelihood(pairs(np.where(word, to, classes))) for to in range(3)]
+        for word in np.eye(8, dtype=bool)
     ]
-    gains = exchange._gains(4, neighbours, neighbours, classes, pairs(classes))
+    gains = exchange._gains(classes, neighbours, pairs(classes))
     assert np.allclose(gains, np.array(moved) - exchange.log_likelihood(pairs(classes)))
 
 

@@ -17,13 +17,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.exchange import exchange_clustering
-from tillhouse.llm.words import Words, lists, sliced
+from tillhouse.llm.words import Words, lists, packed, sliced, unpacked
+from tillhouse.operators.ordered import numbered
 from tillhouse.sources.scratch import distilled, materialize, scratch_scope
 
 # Added to the count of every word, of the unknown word and of every pair of classes.
@@ -37,7 +38,12 @@ MIN_COMMON_SHARE = 2.5e-7
 END_CLASS, RARE_CLASS, RESERVED_CLASSES = 0, 1, 2
 
 _END = 0
-_SUMS = "n_tokens long, n_known long, log_counts double, log_rest double, rare array<binary>"
+_SUMS = "n_tokens long, n_known long, log_counts double"
+
+# A coded text has a number for each token, and a gap for each word that is not a common one. Those
+# words are listed as `rare`, and get their numbers by a join.
+_GAP = -1
+_CODED = "text binary, rare array<binary>"
 
 
 @dataclass(frozen=True)
@@ -45,11 +51,12 @@ class ClassModel:
     """A fitted model.
 
     Attributes:
-        vocabulary: every training `word`, as bytes, with its `count`.
+        vocabulary: every training `word`, as bytes, with its `count` and `word_class`.
         tokens: the number of training tokens, and `distinct` that of different ones, ends included.
         common: the end token, as the empty word, followed by the most frequent words.
         counts: how often each of `common` occurs.
-        classes: the class of each of `common`, and last that of any other word.
+        classes: the class of each of `common`.
+        members: the number of words in each class, the unknown word included.
         pairs: how often each class is followed by each other.
     """
 
@@ -59,15 +66,15 @@ class ClassModel:
     common: pa.LargeBinaryArray
     counts: np.ndarray
     classes: np.ndarray
+    members: np.ndarray
     pairs: np.ndarray
 
     def log_factors(self) -> np.ndarray:
         """By previous and own class, the log10 of a token's probability over its smoothed count."""
-        members = np.bincount(self.classes, minlength=len(self.pairs))
-        members[RARE_CLASS] += max(self.distinct - len(self.common), 0)
         transitions = self.pairs + SMOOTHING
-        transitions /= transitions[:, members > 0].sum(axis=1, keepdims=True)
-        return np.log10(transitions / (self.pairs.sum(axis=0) + SMOOTHING * np.maximum(members, 1)))
+        transitions /= transitions[:, self.members > 0].sum(axis=1, keepdims=True)
+        sizes = self.pairs.sum(axis=0) + SMOOTHING * np.maximum(self.members, 1)
+        return np.log10(transitions / sizes)
 
 
 def fit_class_model(
@@ -75,7 +82,6 @@ def fit_class_model(
     n_classes: int = 64,
     sweeps: int = 3,
     min_count: int = 20,
-    clustered_words: int = 8192,
     common_words: int = 1 << 17,
     text_col: str = "text",
 ) -> ClassModel:
@@ -86,44 +92,60 @@ def fit_class_model(
 
     Args:
         sweeps: how often each clustered word is offered another class.
-        min_count: a word is clustered if it occurs this often and is among the `clustered_words`
-            most frequent.
-        common_words: this many of the most frequent words are broadcast. The counts of all others
-            are looked up by a join, so above `clustered_words` this changes no score.
+        min_count: every word that occurs this often is clustered.
+        common_words: this many of the most frequent words are broadcast. The counts and classes of
+            all others are looked up by a join, so this changes no class and no score.
     """
     if n_classes <= RESERVED_CLASSES:
         raise ValueError(f"n_classes must be above {RESERVED_CLASSES}, got {n_classes}")
     spark = docs.sparkSession
     texts = docs.select(whole_text(text_col).alias("text"))
     per_slice = texts.mapInArrow(_word_counts, "word binary, count long")
-    vocabulary = distilled(
-        spark, lambda: per_slice.groupBy("word").agg(F.sum("count").alias("count"))
-    )
-    tokens, distinct, ends = vocabulary.selectExpr(
-        "sum(count)", "count(*)", "max(if(length(word) = 0, count, 0))"
+    counted = distilled(spark, lambda: per_slice.groupBy("word").agg(F.sum("count").alias("count")))
+    is_end = F.length("word") == 0
+    is_clustered = ~is_end & (F.col("count") >= min_count)
+    tokens, distinct, ends, n_clustered = counted.select(
+        F.sum("count"),
+        F.count("*"),
+        F.max(F.when(is_end, F.col("count"))),
+        F.count_if(is_clustered),
     ).first()
+
+    by_frequency, rare_id = [F.desc("count"), "word"], n_clustered + 1
+    clustered = distilled(spark, lambda: numbered(counted.where(is_clustered), "id", by_frequency))
+    others = counted.where(~is_clustered)
     frequent = (
-        vocabulary.where(F.length("word").between(1, MAX_COMMON_BYTES))
+        clustered.unionByName(others.withColumn("id", F.lit(rare_id)))
+        .where(F.length("word").between(1, MAX_COMMON_BYTES))
         .where(F.col("count") >= (tokens or 0) * MIN_COMMON_SHARE)
-        .orderBy(F.desc("count"), "word")
+        .orderBy(*by_frequency)
         .limit(common_words)
         .toArrow()
     )
     common = pa.array([b"", *frequent["word"].to_pylist()], pa.large_binary())
     counts = np.append(ends or 0, frequent["count"].to_numpy())
+    ids = np.append(_END, frequent["id"].to_numpy())
 
-    clustered = min(int((counts[1:] >= min_count).sum()), clustered_words)
-    dealt = RESERVED_CLASSES + np.arange(clustered) % (n_classes - RESERVED_CLASSES)
+    dealt = np.empty(rare_id + 1, np.min_scalar_type(-n_classes))
+    dealt[1:-1] = RESERVED_CLASSES + np.arange(n_clustered) % (n_classes - RESERVED_CLASSES)
+    dealt[[_END, rare_id]] = END_CLASS, RARE_CLASS
     with scratch_scope(spark):
-        found, pairs = exchange_clustering(
-            _bigrams(texts, common.take(np.arange(clustered + 1))),
-            np.array([END_CLASS, *dealt, RARE_CLASS]),
-            n_classes,
-            RESERVED_CLASSES,
-            sweeps,
-        )
-    classes = np.append(found, np.full(len(common) + 1 - len(found), RARE_CLASS))
-    return ClassModel(vocabulary, tokens or 0, distinct, common, counts, classes, pairs)
+        bigrams = distilled(spark, lambda: _bigrams(texts, common, ids, clustered, rare_id))
+        classes, pairs = exchange_clustering(bigrams, dealt, n_classes, RESERVED_CLASSES, sweeps)
+    members = np.bincount(classes, minlength=n_classes)
+    members[RARE_CLASS] += max(distinct - 1 - n_clustered, 0)
+
+    @F.arrow_udf("int")
+    def class_of(ids: pa.Array) -> pa.Array:
+        return pa.array(classes[ids.to_numpy()], pa.int32())
+
+    placed = materialize(clustered.select("word", "count", class_of("id").alias("word_class")))
+    vocabulary = placed.unionByName(
+        others.withColumn("word_class", F.when(is_end, END_CLASS).otherwise(RARE_CLASS))
+    )
+    return ClassModel(
+        vocabulary, tokens or 0, distinct, common, counts, classes[ids], members, pairs
+    )
 
 
 def score_texts(
@@ -140,27 +162,28 @@ def score_texts(
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), whole_text(text_col).alias("text"))
     tables = docs.sparkSession.sparkContext.broadcast(
-        (model.common, np.append(model.counts, 0), model.classes, model.log_factors())
+        (model.common, np.append(model.counts, 0), model.classes)
     )
-    sums = materialize(
+    sums = _with_joined(
         texts.mapInArrow(
             lambda batches: (_sums(batch, *tables.value) for batch in sliced(batches)),
-            StructType([*texts.drop("text").schema, *StructType.fromDDL(_SUMS)]),
-        ).withColumn("row", F.monotonically_increasing_id())
-    )
-    rare = (
-        sums.select("row", F.explode("rare").alias("word"))
-        .join(model.vocabulary, "word")
-        .groupBy("row")
-        .agg(
-            F.count("*").alias("rare_known"),
-            F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"),
-        )
+            StructType([*texts.drop("text").schema, *StructType.fromDDL(f"{_SUMS}, {_CODED}")]),
+        ),
+        model.vocabulary.withColumn("code", F.nullif("word_class", F.lit(RARE_CLASS))),
+        F.count("*").alias("rare_known"),
+        F.sum(F.log10(F.col("count") / SMOOTHING + 1)).alias("rare_gain"),
     )
+    log_factors, code_type = model.log_factors(), model.classes.dtype
+
+    @F.arrow_udf("double")
+    def log_rest(coded: pa.Array, joined: pa.Array) -> pa.Array:
+        own, bounds = _filled(coded, joined, code_type, RARE_CLASS)
+        return pa.array(np.add.reduceat(log_factors[np.roll(own, 1), own], bounds[:-1]))
+
     log_counts = F.col("log_counts") + F.coalesce("rare_gain", F.lit(0.0))
     log_total = float(np.log10(model.tokens + SMOOTHING * (model.distinct + 1)))
     score = log_counts + F.col("log_rest")
-    return sums.join(rare, "row", "left").select(
+    return sums.withColumn("log_rest", log_rest("text", "joined")).select(
         "doc_id",
         "n_tokens",
         (F.col("n_known") + F.coalesce("rare_known", F.lit(0))).alias("n_known"),
@@ -177,16 +200,28 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words, "count": np.append(np.bincount(ids), len(batch))})
 
 
-def _bigrams(texts: DataFrame, known: pa.Array) -> DataFrame:
-    """The `count` of each `word` and `next`, as indexes into `known` or one past its end."""
+def _bigrams(
+    texts: DataFrame, common: pa.Array, ids: np.ndarray, clustered: DataFrame, rare_id: int
+) -> DataFrame:
+    """The `count` of each `word` and `next`, by their ids.
+
+    The `common` words have `ids`. Any other has its `id` in `clustered`, or else `rare_id`.
+    """
+    tables = texts.sparkSession.sparkContext.broadcast((common, ids.astype(np.int32)))
+
+    def code(batch: pa.RecordBatch) -> pa.RecordBatch:
+        known, codes = tables.value
+        return pa.record_batch(_coded(*_tokens(batch["text"], known), codes))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, _, _ = _tokens(batch["text"], known)
+        tokens = _filled(batch["text"], batch["joined"], np.int32, rare_id)[0].astype(np.int64)
         keys, counts = np.unique(np.roll(tokens, 1) << 32 | tokens, return_counts=True)
         return pa.record_batch({"pair": keys, "count": counts})
 
+    coded = texts.mapInArrow(lambda batches: map(code, sliced(batches)), _CODED)
     return (
-        texts.mapInArrow(lambda batches: map(count, sliced(batches)), "pair long, count long")
+        _with_joined(coded, clustered.selectExpr("word", "int(id) AS code"))
+        .mapInArrow(lambda batches: map(count, sliced(batches)), "pair long, count long")
         .groupBy("pair")
         .agg(F.sum("count").alias("count"))
         .selectExpr("int(shiftright(pair, 32)) AS word", "int(pair & 2147483647) AS next", "count")
@@ -194,29 +229,63 @@ def _bigrams(texts: DataFrame, known: pa.Array) -> DataFrame:
 
 
 def _sums(
-    batch: pa.RecordBatch,
-    common: pa.Array,
-    counts: np.ndarray,
-    classes: np.ndarray,
-    log_factors: np.ndarray,
+    batch: pa.RecordBatch, common: pa.Array, counts: np.ndarray, classes: np.ndarray
 ) -> pa.RecordBatch:
-    """Score the texts as if only common words were known, and list their other words."""
+    """Sum up the texts as if only common words were known, and code them by class."""
     tokens, bounds, others = _tokens(batch["text"], common)
     per_text = partial(np.add.reduceat, indices=bounds[:-1])
-    own = classes[tokens]
-    other_bounds = np.searchsorted(np.flatnonzero(tokens == len(common)), bounds)
     return pa.record_batch(
         {
             "doc_id": batch["doc_id"],
             "n_tokens": np.diff(bounds),
             "n_known": per_text((counts > 0).astype(np.int64)[tokens]),
             "log_counts": per_text(np.log10(counts + SMOOTHING)[tokens]),
-            "log_rest": per_text(log_factors[np.roll(own, 1), own]),
-            "rare": lists(others.cast(pa.binary()), other_bounds),
+            **_coded(tokens, bounds, others, classes),
         }
     )
 
 
+def _coded(
+    tokens: np.ndarray, bounds: np.ndarray, others: pa.Array, codes: np.ndarray
+) -> dict[str, pa.Array]:
+    """The columns of coded texts, given what `_tokens` returns and the code of each known word."""
+    data = np.append(codes, codes.dtype.type(_GAP))[tokens].tobytes()
+    other_bounds = np.searchsorted(np.flatnonzero(tokens == len(codes)), bounds)
+    return {
+        "text": unpacked(data, bounds * codes.itemsize).cast(pa.binary()),
+        "rare": lists(others.cast(pa.binary()), other_bounds),
+    }
+
+
+def _with_joined(coded: DataFrame, words: DataFrame, *totals: Column) -> DataFrame:
+    """Look up each text's `rare` words in `words`, and add `totals` over those that are found.
+
+    `joined` lists those that have a `code`: the number of the gap, above 32 bits of code.
+    """
+    coded = materialize(coded.withColumn("row", F.monotonically_increasing_id()))
+    found = (
+        coded.select("row", F.posexplode("rare").alias("gap", "word"))
+        .join(words, "word")
+        .groupBy("row")
+        .agg(F.expr("collect_list(shiftleft(bigint(gap), 32) | code) AS joined"), *totals)
+    )
+    return coded.join(found, "row", "left").drop("row", "rare")
+
+
+def _filled(
+    coded: pa.Array, joined: pa.Array, code_type: np.dtype, default: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's code, with `default` in the gaps that `joined` leaves; each text's bounds."""
+    data, offsets = packed(coded)
+    codes = np.frombuffer(data, code_type).copy()
+    bounds, gaps = offsets // codes.itemsize, np.flatnonzero(codes == _GAP)
+    found, lengths = joined.flatten().to_numpy(), pc.fill_null(joined.value_lengths(), 0).to_numpy()
+    first_gap = np.repeat(np.searchsorted(gaps, bounds[:-1]), lengths)
+    codes[gaps] = default
+    codes[gaps[first_gap + (found >> 32)]] = found & 0xFFFFFFFF
+    return codes, bounds
+
+
 def _tokens(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
     """Each token's index in `known`, or one past its end; each text's bounds; the other words."""
     words = Words.of(pc.ascii_lower(texts))

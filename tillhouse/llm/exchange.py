@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.tuning import spread
-from tillhouse.sources.scratch import materialize
+from tillhouse.llm.words import lists
+from tillhouse.sources.scratch import distilled
 
 # Words that move at once can spoil each other's gains, so a sweep takes them in this many turns.
 TURNS = 3
 
 _MIN_GAIN = 1e-6
+_WORDS_AT_ONCE = 64
 
 
 def exchange_clustering(
@@ -32,16 +33,16 @@ def exchange_clustering(
 
     Args:
         bigrams: distinct `word` and `next`, as indexes into `classes`, with their `count`. Every
-            word must occur as often on one side as on the other.
+            word must occur as often on one side as on the other. They are read many times.
         classes: where each word starts.
         reserved: no word enters or leaves the classes below this number.
         sweeps: how often each word is tried at most.
     """
-    contexts = materialize(_contexts(bigrams))
-    pairs = _class_pairs(contexts, classes, n_classes)
+    contexts = distilled(bigrams.sparkSession, lambda: _contexts(bigrams))
+    pairs = _class_pairs(bigrams, classes, n_classes)
     idle = 0
     for turn in range(sweeps * TURNS):
-        tried = contexts.where(F.col("word") % TURNS == turn % TURNS)
+        tried = contexts.where(F.col("turn") == turn % TURNS).drop("turn")
         moves = _best_moves(tried, classes, pairs, reserved)
         idle = 0 if len(moves) else idle + 1
         if idle == TURNS:
@@ -49,7 +50,7 @@ def exchange_clustering(
         while len(moves):
             moved = classes.copy()
             moved[moves["word"].to_numpy()] = moves["target"].to_numpy()
-            recounted = _class_pairs(contexts, moved, n_classes)
+            recounted = _class_pairs(bigrams, moved, n_classes)
             if log_likelihood(recounted) > log_likelihood(pairs):
                 classes, pairs = moved, recounted
                 break
@@ -63,83 +64,113 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def _contexts(bigrams: DataFrame) -> DataFrame:
-    """For each word, the words `after` and `before` it. Neither list is longer than `classes`."""
+    """Each `word` with each `other` that `follows` or precedes it, and the `turn` that tries it.
+
+    A word's rows lie together, but those of a word with very many neighbours span several tasks.
+    """
     both_ways = bigrams.selectExpr(
         "stack(2, word, next, true, next, word, false) AS (word, other, follows)", "count"
     )
-    neighbour = F.struct("other", "count")
     return (
-        spread(both_ways, "word")
-        .groupBy("word")
-        .agg(
-            F.collect_list(F.when(F.col("follows"), neighbour)).alias("after"),
-            F.collect_list(F.when(~F.col("follows"), neighbour)).alias("before"),
-        )
+        both_ways.repartitionByRange("word", "other")
+        .withColumn("turn", F.col("word") % TURNS)
+        .sortWithinPartitions(F.expr("shiftleft(bigint(turn), 32) | word"))
     )
 
 
-def _class_pairs(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
+def _class_pairs(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = np.zeros(n_classes * n_classes, np.int64)
         for batch in batches:
-            other, counts = _fields(batch["after"].flatten())
-            word = np.repeat(batch["word"].to_numpy(), batch["after"].value_lengths().to_numpy())
-            cells = np.bincount(classes[word] * n_classes + classes[other], counts).astype(np.int64)
-            used = np.flatnonzero(cells)
-            yield pa.record_batch({"cell": used, "count": cells[used]})
+            word, other, counts = (column.to_numpy() for column in batch.columns)
+            np.add.at(cells, classes[word].astype(np.int64) * n_classes + classes[other], counts)
+        used = np.flatnonzero(cells)
+        yield pa.record_batch({"cell": used, "count": cells[used]})
 
-    per_task = contexts.select("word", "after").mapInArrow(count, "cell long, count long")
+    per_task = bigrams.select("word", "next", "count").mapInArrow(count, "cell long, count long")
     totals = per_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     pairs = np.zeros(n_classes * n_classes)
     pairs[totals["cell"].to_numpy()] = totals["count"].to_numpy()
     return pairs.reshape(n_classes, n_classes)
 
 
+def _neighbour_classes(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> DataFrame:
+    """For each `word`, its `neighbours` as counts by cell. A cell that repeats is to be summed.
+
+    The cells are each class after the word, then each class before it, then the word after itself.
+    """
+    width = 2 * n_classes + 1
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        word, other, follows, counts = map(np.asarray, batch.columns)
+        cell = np.where(word == other, width - 1, np.where(follows, 0, n_classes) + classes[other])
+        keys, key = np.unique(word.astype(np.int64) * width + cell, return_inverse=True)
+        words, starts = np.unique(keys // width, return_index=True)
+        cells = pa.StructArray.from_arrays(
+            [keys % width, np.bincount(key, counts).astype(np.int64)], ["cell", "count"]
+        )
+        neighbours = lists(cells, np.append(starts, len(keys)))
+        return pa.record_batch({"word": words, "neighbours": neighbours})
+
+    per_batch = contexts.where("follows OR word != other").mapInArrow(
+        lambda batches: map(count, batches),
+        "word long, neighbours array<struct<cell: long, count: long>>",
+    )
+    gathered = F.flatten(F.collect_list("neighbours")).alias("neighbours")
+    return per_batch.groupBy("word").agg(gathered)
+
+
 def _best_moves(
     contexts: DataFrame, classes: np.ndarray, pairs: np.ndarray, reserved: int
 ) -> pa.Table:
     """Each `word` that would do better in a `target` class, the greatest `gain` first."""
-    schema = pa.schema({"word": pa.int64(), "target": pa.int64(), "gain": pa.float64()})
 
     def try_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            moves, words = [], batch["word"].to_pylist()
-            for word, after, before in zip(words, batch["after"], batch["before"]):
-                if classes[word] >= reserved:
-                    gains = _gains(word, after.values, before.values, classes, pairs)
-                    target = reserved + gains[reserved:].argmax()
-                    if gains[target] > _MIN_GAIN:
-                        moves.append({"word": word, "target": target, "gain": gains[target]})
-            yield pa.RecordBatch.from_pylist(moves, schema)
-
-    moves = contexts.mapInArrow(try_words, "word long, target long, gain double").toArrow()
+            words, listed = batch["word"].to_numpy(), batch["neighbours"]
+            cell, counts = (field.to_numpy() for field in listed.flatten().flatten())
+            row = np.repeat(np.arange(len(words)), listed.value_lengths().to_numpy())
+            neighbours = np.zeros((len(words), 2 * len(pairs) + 1))
+            np.add.at(neighbours, (row, cell), counts.astype(float))
+            own, target, gain = classes[words], np.zeros(len(words), np.int32), np.zeros(len(words))
+            for start in range(0, len(words), _WORDS_AT_ONCE):
+                some = slice(start, start + _WORDS_AT_ONCE)
+                gains = _gains(own[some], neighbours[some], pairs)[:, reserved:]
+                target[some], gain[some] = reserved + gains.argmax(axis=1), gains.max(axis=1)
+            best = pa.record_batch({"word": words.astype(np.int32), "target": target, "gain": gain})
+            yield best.filter((own >= reserved) & (gain > _MIN_GAIN))
+
+    counted = _neighbour_classes(contexts, classes, len(pairs))
+    moves = counted.mapInArrow(try_words, "word int, target int, gain double").toArrow()
     return moves.sort_by([("gain", "descending"), ("word", "ascending")])
 
 
-def _gains(
-    word: int, after: pa.StructArray, before: pa.StructArray, classes: np.ndarray, pairs: np.ndarray
-) -> np.ndarray:
-    """How much the log likelihood would rise if the word alone moved to each class."""
-
-    def by_class(neighbours: pa.StructArray) -> tuple[np.ndarray, int]:
-        other, counts = _fields(neighbours)
-        apart = other != word
-        return np.bincount(classes[other[apart]], counts[apart], len(pairs)), counts[~apart].sum()
-
-    own, (right, doubled), (left, _) = classes[word], by_class(after), by_class(before)
-    without = pairs.copy()
-    without[own] -= right
-    without[:, own] -= left
-    without[own, own] -= doubled
+def _gains(own: np.ndarray, neighbours: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """By word and class, how much the log likelihood would rise if the word alone moved there.
 
-    base, sizes = _n_log_n(without), without.sum(axis=1) + left
-    cells = _n_log_n(without + right) - base + _n_log_n(without.T + left) - base.T
-    np.fill_diagonal(cells, _n_log_n(without.diagonal() + right + left + doubled) - base.diagonal())
-    joining = cells.sum(axis=1) - 2 * (_n_log_n(sizes + right.sum() + doubled) - _n_log_n(sizes))
-    return joining - joining[own]
-
-
-def _fields(neighbours: pa.StructArray) -> list[np.ndarray]:
-    return [field.to_numpy() for field in neighbours.flatten()]
+    Each word has its `own` class and a row of `neighbours`, by the cells of `_neighbour_classes`.
+    """
+    words = np.arange(len(own))
+    right, left, doubled = np.split(neighbours, [len(pairs), 2 * len(pairs)], axis=1)
+
+    def moving(totals: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        without = totals - counts * (own[:, None] == np.arange(len(pairs)))
+        return _n_log_n(without + counts) - _n_log_n(without)
+
+    joining = moving(pairs.diagonal(), right + left + doubled)
+    joining -= 2 * moving(pairs.sum(axis=1), right.sum(axis=1, keepdims=True) + doubled)
+    # Off the diagonal, only the pairs with a class that the word is seen beside can change.
+    for side, opposite, table in ((right, left, pairs.T), (left, right, pairs)):
+        word, beside = np.nonzero(side)
+        seen, counts, at_home = np.arange(len(word)), side[word, beside], beside == own[word]
+        without = table[beside]
+        without[seen, own[word]] -= counts
+        without[at_home] -= opposite[word[at_home]]
+        cells = _n_log_n(without + counts[:, None]) - _n_log_n(without)
+        cells[seen, beside] = 0
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        joining[word[starts]] += np.add.reduceat(cells, starts)
+    return joining - joining[words, own][:, None]
 
 
 def _n_log_n(counts: np.ndarray) -> np.ndarray:
