@@ -134,6 +134,17 @@ def test_recommendations_fall_back_on_popularity_and_ignore_later_orders(spark,
     ]
 
 
+def test_recommendations_count_every_pair_of_a_large_order(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        products=[product(n) for n in range(1, 101)],
+        customers=[customer(n) for n in (1, 2)],
+        orders=[order(n, n, order_date=APRIL) for n in (1, 2)],
+        orderlines=[*[line(1, n) for n in range(1, 101)], line(2, 100)],
+    )
+    assert rows_of(jobs.recommend_products(spark, data)) == [(2, n, n) for n in range(1, 11)]
+
+
 def test_the_forecast_beats_the_recent_mean(spark, data_dir, sales):
     demand = Counter()
     for sale in sales:

@@ -7,9 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.baskets import SMALL_BASKET_LINES, top_companions
+from tillhouse.operators.baskets import top_companions
 from tillhouse.operators.derive import with_totals
-from tillhouse.operators.joins import splittable
 from tillhouse.operators.ordered import first_rows, numbered
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize, materialize_all
@@ -32,7 +31,7 @@ def recommend_products(
 
     Every product a customer has bought votes for its closest `companions`, with the share of its
     orders that hold them (Deshpande and Karypis, "Item-based top-N recommendation algorithms",
-    TOIS 2004). The work is linear in purchases; no customer is scored against the whole catalogue.
+    TOIS 2004). Orders of any size count whole; no customer is scored against the whole catalogue.
     Popular products fill any places that the votes leave open.
     """
     shop = Shop.open(spark, data_dir)
@@ -46,9 +45,7 @@ def recommend_products(
     vote = f"shared_orders * 1000000 div (support + {PRIOR_ORDERS}) AS vote"
     bought, votes = materialize_all(
         lines.select(_PAIR).distinct(),
-        top_companions(_in_parcels(lines), companions).selectExpr(
-            "productid", "other_productid", vote
-        ),
+        top_companions(lines, companions).selectExpr("productid", "other_productid", vote),
     )
     scores = (
         bought.join(votes, "productid")
@@ -60,18 +57,6 @@ def recommend_products(
     return ranked.select("customerid", "sort_position", "productid")
 
 
-def _in_parcels(lines: DataFrame) -> DataFrame:
-    """Deal the lines of a large order into baskets of ordinary size, which makes pairs linear.
-
-    Every line still counts, and a wholesale order no longer outvotes thousands of shoppers.
-    """
-    parcels = F.ceil(F.count("*") / SMALL_BASKET_LINES).alias("parcels")
-    large = lines.groupBy("orderid").agg(parcels).where("parcels > 1")
-    parcel = F.pmod(F.xxhash64("orderid", "productid"), F.coalesce("parcels", F.lit(1)))
-    dealt = lines.join(splittable(large), "orderid", "left")
-    return materialize(dealt.select(F.xxhash64("orderid", parcel).alias("orderid"), "productid"))
-
-
 def _best(scores: DataFrame, top_n: int) -> DataFrame:
     best_first = Window.partitionBy("customerid").orderBy(F.desc("score"), "productid")
     return first_rows(scores, best_first, top_n)
