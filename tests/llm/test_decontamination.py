@@ -55,7 +55,8 @@ def test_copies_are_found_among_odd_documents(spark, tmp_path):
     )
     found = rows_of(report)
     assert len(found) == len(documents)
-    assert [(row[0], *row[2:5], *row[6:]) for row in found if row[1]] == [
+    assert {row[8:] for row in found} == {(None, 0, None, None)}
+    assert [(row[0], *row[2:5], *row[6:8]) for row in found if row[1]] == [
         (1000, 1, 7, 80, 25_000, 25_040),
         (1001, 1, 7, 80, 0, 40),
         (1002, 1, 7, 57, 50, 89),
@@ -114,3 +115,22 @@ def test_a_template_alone_is_no_copy_but_an_item_with_many_twins_is(spark):
         (2, 1, 5, 1.0),
         (3, 20, 40, 1.0),
     ]
+
+
+def test_a_passage_that_many_items_share_is_matched_once_and_reported_apart(spark):
+    of_many, of_few = prose(130, 14), prose(131, 14)
+    items = [(n, f"{of_many} {prose(3000 + n, 39 if n == 9 else 40)}") for n in range(17)]
+    items += [(n, f"{of_few} {prose(3000 + n, 40)}") for n in range(20, 36)]
+    rows = [(1, f"{prose(132, 50)} {of_many}"), (2, of_few), (3, prose(133, 50))]
+    docs = frame(spark, "doc_id INT, text STRING", rows)
+    overlaps = materialize(
+        decontamination.find_overlaps(docs, frame(spark, "item_id INT, text STRING", items))
+    )
+    report = decontamination.contamination_report(docs, overlaps)
+    assert rows_of(report, "doc_id", "n_items", *report.columns[8:]) == [
+        (1, 0, 9, 28, 50, 64),
+        (2, 16, None, 0, None, None),
+        (3, 0, None, 0, None, None),
+    ]
+    assert rows_of(overlaps.where("shared"), "item_id") == [(9,)]
+    assert rows_of(decontamination.drop_contaminated(docs, overlaps)) == rows[::2]

@@ -27,7 +27,7 @@ from tillhouse.sources.scratch import materialize
 # An n-gram is rare if its words, drawn by their corpus frequencies, form it less often than this.
 RARE_BELOW = 1e-7
 
-# An n-gram that more items than this have in common is not rare: it is the wording of a template.
+# An n-gram that more items than this have in common may be the wording of a template.
 TEMPLATE_ABOVE = 16
 
 FREQUENCY_BUCKETS = 1 << 16
@@ -61,8 +61,13 @@ def find_overlaps(
     score of `min_words` equal words, or else the score of `enough_words` or of the whole item.
 
     An item's seeds are its rare n-grams, and in any case its rarer half, so one that floods the
-    corpus is still found. Seeds that it shares with many items are left out, unless they are most
-    of its seeds. An item with fewer than `seed_words` words, null included, matches nothing.
+    corpus is still found. An item with fewer than `seed_words` words, null included, matches
+    nothing.
+
+    Seeds that an item shares with many others are not its own, unless they are most of its seeds.
+    Each is aligned against one item that stands for all of them, the shortest and then the lowest
+    id. Such a match is a further row, marked `shared`: the text holds a template or a passage that
+    many items quote, which alone is no copy of any of them.
 
     Args:
         items: the test set, with `item_id` and `text`. Repeated rows count once.
@@ -72,19 +77,20 @@ def find_overlaps(
         F.make_valid_utf8(whole_text(text_col)).alias("text"),
     )
     items = materialize(_seeded(items, _word_shares(texts), seed_words))
-    seeds = materialize(_own_seeds(items))
+    seeds = materialize(_seeds_to_align(items))
     longest = items.agg(F.max(F.size("item_words"))).first()[0] or 0
     passages = materialize(_passages(texts, _bloom_filter(seeds), seed_words, 2 * longest))
 
     passage = ["row_key", "passage_no"]
     hits = passages.select(*passage, F.inline(F.arrays_zip("gram", "at"))).join(seeds, "gram")
     diagonals = F.sort_array(F.collect_set(F.col("at") - F.col("item_at"))).alias("diagonals")
+    schema = f"{_KEY}, item long, shared boolean, score long, start_word long, end_word long"
     aligned = (
-        hits.groupBy(*passage, "item")
+        hits.groupBy(*passage, "item", "shared")
         .agg(diagonals)
         .join(passages.drop("gram", "at"), passage)
         .join(items.select("item", "item_words"), "item")
-        .mapInArrow(_aligned, f"{_KEY}, item long, score long, start_word long, end_word long")
+        .mapInArrow(_aligned, schema)
     )
     length = F.col("length")
     similar = F.greatest(min_similarity * length, F.lit(min_words))
@@ -94,9 +100,9 @@ def find_overlaps(
         aligned.join(items.select("item", "item_id", F.size("item_words").alias("length")), "item")
         .where(F.col("score") >= MATCH * needed)
         .withColumn("similarity", F.col("score") / (MATCH * length))
-        .groupBy("row_key", "item", "item_id")
+        .groupBy("row_key", "item", "item_id", "shared")
         .agg(F.min(F.struct(-F.col("score"), *details)).alias("best"))
-        .select("row_key", "item_id", *[f"best.{name}" for name in details])
+        .select("row_key", "item_id", *[f"best.{name}" for name in details], "shared")
     )
 
 
@@ -109,26 +115,35 @@ def contamination_report(
     score and similarity 0 and no item. Rows with null or repeated ids are judged each by its own
     text. Texts of any length are used whole, other columns are ignored, and an empty table gives no
     rows.
+
+    The best match with wording that many items share is reported apart, as `shared_item_id`,
+    `shared_score`, `shared_start_word` and `shared_end_word`. Without one, `shared_score` is 0.
     """
     details = ["item_id", "score", "similarity", "start_word", "end_word"]
+    shared, ranked = F.col("shared"), F.struct(-F.col("score"), *details)
     best = overlaps.groupBy("row_key").agg(
-        F.count("*").alias("n_items"), F.min(F.struct(-F.col("score"), *details)).alias("best")
+        F.count_if(~shared).alias("n_items"),
+        F.min(F.when(~shared, ranked)).alias("best"),
+        F.min(F.when(shared, ranked)).alias("shared"),
     )
+    own = [f"best.{name}" for name in details]
+    apart = [shared[name].alias(f"shared_{name}") for name in details if name != "similarity"]
     rows = docs.select(F.col(id_col).alias("doc_id"), row_key(id_col, text_col).alias("row_key"))
     return (
         rows.join(best, "row_key", "left")
         .withColumn("contaminated", F.col("best").isNotNull())
-        .select("doc_id", "contaminated", "n_items", *[f"best.{name}" for name in details])
-        .fillna(0, ["n_items", "score", "similarity"])
+        .select("doc_id", "contaminated", "n_items", *own, *apart)
+        .fillna(0, ["n_items", "score", "similarity", "shared_score"])
     )
 
 
 def drop_contaminated(
     docs: DataFrame, overlaps: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The rows that have none of `overlaps`, with all their columns."""
+    """The rows that have none of `overlaps`, or only `shared` ones, with all their columns."""
     key = row_key(docs[id_col], docs[text_col])
-    return joined_by_key(docs, key, overlaps.select("row_key").distinct(), "left_anti")
+    copies = overlaps.where("NOT shared").select("row_key").distinct()
+    return joined_by_key(docs, key, copies, "left_anti")
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -167,18 +182,28 @@ def _seeded(items: DataFrame, shares: np.ndarray, n: int) -> DataFrame:
     return seeded.select(F.monotonically_increasing_id().alias("item"), "item_id", "text.*")
 
 
-def _own_seeds(items: DataFrame) -> DataFrame:
-    """Each `item` with each seed `gram` and its place `item_at`, less those of a template.
+def _seeds_to_align(items: DataFrame) -> DataFrame:
+    """Each `item` with each seed `gram`, its place `item_at`, and whether it is widely `shared`.
 
-    They would pair every text that quotes the template with all of its items.
+    A shared seed is listed for one item only, or every text that quotes a template would be paired
+    with all of its items. That is the shortest, which needs the lowest score for a match.
     """
-    seeds = items.select("item", F.posexplode("seeds").alias("item_at", "gram")).dropna()
+    precedence = F.struct(F.size("item_words"), "item_id", F.xxhash64("item_words"), "item")
+    seeds = items.select(
+        "item", precedence.alias("precedence"), F.posexplode("seeds").alias("item_at", "gram")
+    ).dropna()
     sharing = seeds.groupBy("gram").agg(F.count_distinct("item").alias("sharers"))
-    return (
+    marked = materialize(
         seeds.join(splittable(sharing), "gram")
         .withColumn("usual", F.median("sharers").over(Window.partitionBy("item")))
-        .where(F.col("sharers") <= F.greatest("usual", F.lit(TEMPLATE_ABOVE)))
-        .select(seeds.columns)
+        .withColumn("shared", F.col("sharers") > F.greatest("usual", F.lit(TEMPLATE_ABOVE)))
+    )
+    shared = marked.where("shared")
+    chosen = shared.groupBy("gram").agg(F.min_by("item", "precedence").alias("item"))
+    return (
+        marked.where("NOT shared")
+        .unionByName(shared.join(chosen, ["gram", "item"], "left_semi"))
+        .select("item", "item_at", "gram", "shared")
     )
 
 
@@ -251,6 +276,6 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     found[:, row] = score, begin + start, begin + end
         found[1:] += batch["first_word"].to_numpy()
         yield pa.record_batch(
-            [batch["row_key"], batch["item"], *found],
-            ["row_key", "item", "score", "start_word", "end_word"],
+            [batch["row_key"], batch["item"], batch["shared"], *found],
+            ["row_key", "item", "shared", "score", "start_word", "end_word"],
         )
