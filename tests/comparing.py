@@ -8,7 +8,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.portable_sql import portable_sql
 
@@ -51,3 +51,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
 
 def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
     assert_same_table(result.toArrow(), run_sql(portable_sql(job), data_dir))
+
+
+def shuffled_rows(spark: SparkSession) -> int:
+    """How many rows the session's tasks have written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    executor = context.env().metricsSystem().getSourcesByName("executor").head()
+    return executor.metricRegistry().counter("shuffleRecordsWritten").getCount()

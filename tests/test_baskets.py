@@ -9,7 +9,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, rows_of, shuffled_rows
 from tests.making import frame
 from tillhouse.operators import joins
 from tillhouse.operators.baskets import frequent_sets, top_companions
@@ -86,3 +86,20 @@ def test_the_pairs_of_overlapping_large_orders_are_shared_by_all_tasks(
 
     found = top_companions(lines, top_n=2)
     assert rows_of(found, *found.columns[:4]) == two_best_companions(baskets)
+
+
+def test_companions_are_exact_when_the_pairs_of_a_product_are_cut_into_parts(
+    spark, baskets, monkeypatch
+):
+    monkeypatch.setattr("tillhouse.operators.baskets.PAIRS_PER_TASK", 250)
+    found = top_companions(lines_of(spark, baskets), top_n=2, small=8)
+    assert rows_of(found, *found.columns[:4]) == two_best_companions(baskets)
+
+
+def test_fewer_rows_are_shuffled_than_small_baskets_have_pairs(spark, as_if_large):
+    random = Random(8)
+    baskets = [random.sample(range(2000), 30) for _ in range(200)]
+    before = shuffled_rows(spark)
+    found = top_companions(lines_of(spark, baskets), top_n=2)
+    assert rows_of(found, *found.columns[:4]) == two_best_companions(baskets)
+    assert 0 < shuffled_rows(spark) - before < 200 * 30 * 29 / 2

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import splittable, stacked, tiled_join, with_match
 from tillhouse.operators.ordered import first_rows, total, with_running
-from tillhouse.operators.tuning import spread
+from tillhouse.operators.tuning import spread, tasks_for
 from tillhouse.sources.scratch import materialize, materialize_all
 
 SMALL_BASKET_LINES = 32
 
+# A task counts and ranks about this many pairs, which it can do in memory.
+PAIRS_PER_TASK = 1_000_000
+
 # A product is withheld from at most this many baskets. Offering it costs pairs but no accuracy.
 _MOST_WITHHELD = 256
 
@@ -33,30 +36,34 @@ def top_companions(lines: DataFrame, top_n: int, small: int = SMALL_BASKET_LINES
     those baskets go, so only the first few of them by id can become anyone's companion through it.
     The largest basket thus offers a handful of companions, the next at most twice that, and so on.
 
+    Pairs are shuffled once, mostly as lists, to the task that both counts and ranks them. Those of
+    a best seller are cut into parts by the other product.
+
     Returns `productid`, `sort_position`, `other_productid`, `shared_orders`, and `support`: the
     number of baskets that hold the product.
     """
     lines = lines.select(_LINE)
-    large = materialize(_large_baskets(lines, small))
+    sizes, support = materialize_all(_basket_sizes(lines), support_of(lines))
+    large = materialize(sizes.where(F.col("size") > small))
     in_large = materialize(_with_offered(lines.join(large, "orderid"), top_n + 1))
-    pairs = _small_pairs(lines.join(large, "orderid", "left_anti")).union(_offered_pairs(in_large))
+    special = materialize(_special_products(support, in_large, small))
+    met = _met_in_small(_as_items(lines.join(large, "orderid", "left_anti"), special)).union(
+        _met_in_large(_as_items(in_large, special))
+    )
 
-    withheld = in_large.where("NOT offered").groupBy("productid").agg(F.collect_list("orderid"))
-    both_withheld = "coalesce(array_size(array_intersect(low_withheld, high_withheld)), 0)"
+    tasks = tasks_for(lines.sparkSession, _pair_count(sizes, in_large, small), PAIRS_PER_TASK)
     counted = (
-        pairs.groupBy("low", "high")
-        .count()
-        .join(splittable(withheld).toDF("low", "low_withheld"), "low", "left")
-        .join(splittable(withheld).toDF("high", "high_withheld"), "high", "left")
-        .selectExpr("low", "high", f"count + {both_withheld} AS shared_orders")
-        .selectExpr(
-            "stack(2, low, high, high, low) AS (productid, other_productid)", "shared_orders"
-        )
+        met.repartition(tasks, "productid", "part")
+        .selectExpr("productid", "part", "both_withheld", "explode(others) AS other_productid")
+        .where("other_productid != productid")
+        .groupBy("productid", "part", "other_productid")
+        .agg(F.expr("count(*) + max(both_withheld) AS shared_orders"))
     )
-    best_first = Window.partitionBy("productid").orderBy(F.desc("shared_orders"), "other_productid")
+    best_first = Window.orderBy(F.desc("shared_orders"), "other_productid")
+    per_part = first_rows(counted, best_first.partitionBy("productid", "part"), top_n)
     return (
-        first_rows(counted, best_first, top_n)
-        .join(support_of(lines), "productid")
+        first_rows(per_part.drop("sort_position"), best_first.partitionBy("productid"), top_n)
+        .join(support, "productid")
         .select("productid", "sort_position", "other_productid", "shared_orders", "support")
     )
 
@@ -92,28 +99,84 @@ def support_of(lines: DataFrame) -> DataFrame:
     return lines.groupBy("productid").agg(F.count("*").alias("support"))
 
 
+def _basket_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("orderid").agg(F.count("*").alias("size"))
+
+
 def _large_baskets(lines: DataFrame, small: int) -> DataFrame:
-    return lines.groupBy("orderid").agg(F.count("*").alias("size")).where(F.col("size") > small)
+    return _basket_sizes(lines).where(F.col("size") > small)
 
 
-def _small_pairs(lines: DataFrame) -> DataFrame:
-    """Each pair of products, `low` id and `high` id, of baskets that are known to be small."""
+def _pair_count(sizes: DataFrame, in_large: DataFrame, small: int) -> int:
+    """How many pairs are made, in either order."""
+    free = sizes.where(F.col("size") <= small).selectExpr("size * size AS pairs")
+    offered = in_large.groupBy("orderid").agg(
+        F.expr("count_if(offered) * (count(*) + count_if(NOT offered)) AS pairs")
+    )
+    return free.union(offered.select("pairs")).agg(F.sum("pairs")).first()[0] or 0
+
+
+def _special_products(support: DataFrame, in_large: DataFrame, small: int) -> DataFrame:
+    """The products that are `withheld` from some baskets, or whose pairs need several `parts`."""
+    wholesale = in_large.groupBy("productid").agg(
+        F.expr("sort_array(collect_list(if(offered, NULL, orderid))) AS withheld"),
+        F.sum("size").alias("size"),
+    )
+    most_pairs = F.col("support") * small + F.coalesce("size", F.lit(0))
     return (
-        spread(lines, "orderid")
-        .groupBy("orderid")
-        .agg(F.sort_array(F.collect_list("productid")).alias("basket"))
-        .selectExpr("basket", "posexplode(basket) AS (place, low)")
-        .selectExpr("low", "explode(slice(basket, place + 2, size(basket))) AS high")
+        support.join(wholesale, "productid", "left")
+        .select("productid", "withheld", F.ceil(most_pairs / PAIRS_PER_TASK).alias("parts"))
+        .where("parts > 1 OR array_size(withheld) > 0")
     )
 
 
-def _offered_pairs(lines: DataFrame) -> DataFrame:
-    """Each pair of products, `low` id and `high` id, of which a basket offers at least one."""
-    offers = lines.where("offered").selectExpr("orderid", "productid AS offer")
+def _as_items(lines: DataFrame, special: DataFrame) -> DataFrame:
+    """Replace each line's `productid` by an `item` that also has its `parts` and `withheld`."""
+    plain = {"parts": F.lit(1), "withheld": F.array()}
     return (
-        tiled_join(lines, offers, ["orderid"])
-        .where("NOT offered OR productid < offer")
-        .selectExpr("least(productid, offer) AS low", "greatest(productid, offer) AS high")
+        lines.join(special, "productid", "left")
+        .withColumns({name: F.coalesce(name, value) for name, value in plain.items()})
+        .withColumn("item", F.struct("productid", *plain))
+        .drop("productid", *plain)
+    )
+
+
+def _met_in_small(items: DataFrame) -> DataFrame:
+    """What each product meets in baskets that are known to be small.
+
+    That is the whole basket in one row, unless its pairs may differ in `part` or `both_withheld`.
+    """
+    withheld = "flatten(basket.withheld)"
+    met = (
+        spread(items, "orderid")
+        .groupBy("orderid")
+        .agg(F.collect_list("item").alias("basket"))
+        .where("size(basket) > 1")
+        .selectExpr("basket", f"size(array_distinct({withheld})) = size({withheld}) AS alike")
+        .selectExpr("*", "explode(basket) AS item")
+        .selectExpr("*", "explode_outer(if(alike AND item.parts = 1, NULL, basket)) AS other")
+    )
+    return _meetings(met, "if(other IS NULL, basket.productid, array(other.productid))")
+
+
+def _met_in_large(items: DataFrame) -> DataFrame:
+    """Each pair of products, in either order, of which a basket offers at least one."""
+    offers = items.where("offered").selectExpr("orderid", "item AS offer")
+    met = (
+        tiled_join(items, offers, ["orderid"])
+        .where("NOT offered OR item.productid < offer.productid")
+        .selectExpr("stack(2, item, offer, offer, item) AS (item, other)")
+    )
+    return _meetings(met, "array(other.productid)")
+
+
+def _meetings(met: DataFrame, others: str) -> DataFrame:
+    """Each `productid` with `others`, their `part`, and how many baskets have `both_withheld`."""
+    return met.selectExpr(
+        "item.productid AS productid",
+        "pmod(xxhash64(other.productid), item.parts) AS part",
+        "coalesce(array_size(array_intersect(item.withheld, other.withheld)), 0) AS both_withheld",
+        f"{others} AS others",
     )
 
 
@@ -129,7 +192,7 @@ def _with_offered(lines: DataFrame, count: int) -> DataFrame:
     )
     lowest_ids = Window.partitionBy("orderid", "baskets").orderBy("productid")
     flagged = with_match(so_far, first_rows(so_far, lowest_ids, count).select(_LINE), "offered")
-    return flagged.selectExpr(*_LINE, f"offered OR depth > {_MOST_WITHHELD} AS offered")
+    return flagged.selectExpr(*_LINE, "size", f"offered OR depth > {_MOST_WITHHELD} AS offered")
 
 
 def _hopeful_pairs(lines: DataFrame, min_baskets: int, small: int) -> tuple[DataFrame, DataFrame]:

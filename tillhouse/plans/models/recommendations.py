@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.baskets import top_companions
 from tillhouse.operators.derive import with_totals
-from tillhouse.operators.ordered import first_rows, numbered
+from tillhouse.operators.joins import narrowed
+from tillhouse.operators.ordered import numbered
+from tillhouse.operators.voting import best_scores, most_voted
 from tillhouse.shop import Shop
 from tillhouse.sources.scratch import materialize, materialize_all
 
@@ -47,21 +49,11 @@ def recommend_products(
         lines.select(_PAIR).distinct(),
         top_companions(lines, companions).selectExpr("productid", "other_productid", vote),
     )
-    scores = (
-        bought.join(votes, "productid")
-        .groupBy("customerid", F.col("other_productid").alias("productid"))
-        .agg(F.sum("vote").alias("score"))
-    )
-    voted = materialize(_best(scores.join(bought, _PAIR, "left_anti"), top_n).drop("sort_position"))
-    ranked = _best(voted.unionByName(_popular_fill(bought, voted, top_n)), top_n)
+    voted = materialize(most_voted(bought, votes, top_n))
+    ranked = best_scores(voted.unionByName(_popular_fill(bought, voted, top_n)), top_n)
     return ranked.select("customerid", "sort_position", "productid")
 
 
-def _best(scores: DataFrame, top_n: int) -> DataFrame:
-    best_first = Window.partitionBy("customerid").orderBy(F.desc("score"), "productid")
-    return first_rows(scores, best_first, top_n)
-
-
 def _popular_fill(bought: DataFrame, voted: DataFrame, top_n: int) -> DataFrame:
     """Popular products, scored below any vote, for the customers with fewer than `top_n` votes.
 
@@ -71,16 +63,17 @@ def _popular_fill(bought: DataFrame, voted: DataFrame, top_n: int) -> DataFrame:
     buyers = bought.groupBy("productid").count()
     popularity = numbered(buyers, "rank", [F.desc("count"), "productid"])
     depths = bought.groupBy("customerid").agg((F.count("*") + top_n).alias("depth"))
+    counted = with_totals(depths, voted.groupBy("customerid").count(), ["customerid"])
+    short = materialize(counted.where(F.col("count") < top_n))
+    taken = narrowed(bought.union(voted.select(_PAIR)), short, ["customerid"])
     # A reseller's places are listed in stretches, so that no single row has to hold them all.
     stretches = f"explode(sequence(1, depth, {_RANKS_PER_ROW})) AS start"
     ranks = f"explode(sequence(start, least(depth, start + {_RANKS_PER_ROW - 1}))) AS rank"
     return (
-        with_totals(depths, voted.groupBy("customerid").count(), ["customerid"])
-        .where(F.col("count") < top_n)
-        .selectExpr("customerid", "depth", stretches)
+        short.selectExpr("customerid", "depth", stretches)
         .repartition("customerid", "start")
         .selectExpr("customerid", ranks)
         .join(popularity, "rank")
         .select(*_PAIR, (-F.col("rank")).alias("score"))
-        .join(bought.union(voted.select(_PAIR)), _PAIR, "left_anti")
+        .join(taken, _PAIR, "left_anti")
     )
