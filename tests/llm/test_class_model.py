@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import in_order, rows_of
+from tests.comparing import in_order, rows_of, shuffled_rows
 from tests.llm.corpora import lower_words, odd_documents
 from tests.making import frame
 from tillhouse.llm import class_model, exchange, jobs
@@ -113,6 +113,33 @@ def test_words_that_are_not_broadcast_get_the_same_classes_and_scores(spark, mon
     assert fitted() == (class_of, pytest.approx(scores))
 
 
+def test_bigrams_are_all_counted_without_a_shuffled_row_for_each(spark):
+    random = Random(6)
+    texts = [[f"w{random.randrange(500)}" for _ in range(1000)] for _ in range(200)]
+    docs = frame(spark, "doc_id INT, text STRING", enumerate(map(" ".join, texts)))
+    bigrams = Counter(pair for text in texts for pair in pairwise(["", *text, ""]))
+    before = shuffled_rows(spark)
+    model = fit_class_model(docs, n_classes=6, sweeps=1)
+    assert 0 < shuffled_rows(spark) - before < len(bigrams) / 2
+
+    class_of = dict(zip((word.decode() for word in model.common.to_pylist()), model.classes))
+    expected = np.zeros((6, 6))
+    for (word, other), count in bigrams.items():
+        expected[class_of[word], class_of[other]] += count
+    assert (model.pairs == expected).all()
+
+
+def test_a_word_whose_neighbours_span_buckets_gets_the_same_class(spark, monkeypatch):
+    random = Random(7)
+    texts = [" ".join(f"w{random.randrange(40)}" for _ in range(100)) for _ in range(30)]
+    docs = frame(spark, "doc_id INT, text STRING", enumerate(texts))
+    together = fit_class_model(docs, n_classes=6, sweeps=1)
+    monkeypatch.setattr(exchange, "STRETCH_IDS", 4)
+    monkeypatch.setattr(exchange, "PAIRS_PER_BUCKET", 160)
+    apart = fit_class_model(docs, n_classes=6, sweeps=1)
+    assert (apart.classes == together.classes).all() and (apart.pairs == together.pairs).all()
+
+
 @pytest.mark.parametrize("one_way", [0, 5])
 def test_the_gain_of_a_move_equals_recounting(one_way):
     bigrams = np.random.default_rng(0).integers(0, 9, (8, 8))

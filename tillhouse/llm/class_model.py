@@ -21,10 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.llm.bigrams import PACKED_PAIRS, PAIRS_PER_BUCKET, counted_rows, paired, summed
 from tillhouse.llm.corpus import whole_text
 from tillhouse.llm.exchange import exchange_clustering
 from tillhouse.llm.words import Words, lists, packed, sliced, unpacked
 from tillhouse.operators.ordered import numbered
+from tillhouse.operators.tuning import tasks_for
 from tillhouse.sources.scratch import distilled, materialize, scratch_scope
 
 # Added to the count of every word, of the unknown word and of every pair of classes.
@@ -129,8 +131,11 @@ def fit_class_model(
     dealt = np.empty(rare_id + 1, np.min_scalar_type(-n_classes))
     dealt[1:-1] = RESERVED_CLASSES + np.arange(n_clustered) % (n_classes - RESERVED_CLASSES)
     dealt[[_END, rare_id]] = END_CLASS, RARE_CLASS
+    n_buckets = tasks_for(spark, tokens or 0, PAIRS_PER_BUCKET)
     with scratch_scope(spark):
-        bigrams = distilled(spark, lambda: _bigrams(texts, common, ids, clustered, rare_id))
+        bigrams = distilled(
+            spark, lambda: _bigrams(texts, common, ids, clustered, rare_id, n_buckets)
+        )
         classes, pairs = exchange_clustering(bigrams, dealt, n_classes, RESERVED_CLASSES, sweeps)
     members = np.bincount(classes, minlength=n_classes)
     members[RARE_CLASS] += max(distinct - 1 - n_clustered, 0)
@@ -201,9 +206,14 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bigrams(
-    texts: DataFrame, common: pa.Array, ids: np.ndarray, clustered: DataFrame, rare_id: int
+    texts: DataFrame,
+    common: pa.Array,
+    ids: np.ndarray,
+    clustered: DataFrame,
+    rare_id: int,
+    n_buckets: int,
 ) -> DataFrame:
-    """The `count` of each `word` and `next`, by their ids.
+    """How often each word is followed by each other, as packed pairs of their ids.
 
     The `common` words have `ids`. Any other has its `id` in `clustered`, or else `rare_id`.
     """
@@ -214,18 +224,13 @@ def _bigrams(
         return pa.record_batch(_coded(*_tokens(batch["text"], known), codes))
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens = _filled(batch["text"], batch["joined"], np.int32, rare_id)[0].astype(np.int64)
-        keys, counts = np.unique(np.roll(tokens, 1) << 32 | tokens, return_counts=True)
-        return pa.record_batch({"pair": keys, "count": counts})
+        tokens, _ = _filled(batch["text"], batch["joined"], np.int32, rare_id)
+        return counted_rows(paired(np.roll(tokens, 1), tokens), n_buckets)
 
     coded = texts.mapInArrow(lambda batches: map(code, sliced(batches)), _CODED)
-    return (
-        _with_joined(coded, clustered.selectExpr("word", "int(id) AS code"))
-        .mapInArrow(lambda batches: map(count, sliced(batches)), "pair long, count long")
-        .groupBy("pair")
-        .agg(F.sum("count").alias("count"))
-        .selectExpr("int(shiftright(pair, 32)) AS word", "int(pair & 2147483647) AS next", "count")
-    )
+    joined = _with_joined(coded, clustered.selectExpr("word", "int(id) AS code"))
+    per_slice = joined.mapInArrow(lambda batches: map(count, sliced(batches)), PACKED_PAIRS)
+    return summed(per_slice, n_buckets)
 
 
 def _sums(

@@ -11,15 +11,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.words import lists
+from tillhouse.llm.bigrams import (
+    PACKED_PAIRS,
+    PAIRS_PER_BUCKET,
+    from_rows,
+    paired,
+    parted,
+    summed,
+    sums_by_key,
+    to_rows,
+)
+from tillhouse.llm.words import packed, unpacked
+from tillhouse.operators.tuning import tasks_for
 from tillhouse.sources.scratch import distilled
 
 # Words that move at once can spoil each other's gains, so a sweep takes them in this many turns.
 TURNS = 3
 
+# A word's neighbours share a bucket only within a stretch of this many ids.
+STRETCH_IDS = 1 << 19
+
+_CELL_COUNT = np.dtype([("cell", np.int32), ("count", np.int64)])
 _MIN_GAIN = 1e-6
 _WORDS_AT_ONCE = 64
 
@@ -32,8 +48,8 @@ def exchange_clustering(
     The likelihood never falls, and the outcome does not depend on how the rows are partitioned.
 
     Args:
-        bigrams: distinct `word` and `next`, as indexes into `classes`, with their `count`. Every
-            word must occur as often on one side as on the other. They are read many times.
+        bigrams: distinct pairs of indexes into `classes` with their counts, as `PACKED_PAIRS`.
+            Every word must occur as often on one side as on the other. They are read many times.
         classes: where each word starts.
         reserved: no word enters or leaves the classes below this number.
         sweeps: how often each word is tried at most.
@@ -64,30 +80,37 @@ def log_likelihood(pairs: np.ndarray) -> float:
 
 
 def _contexts(bigrams: DataFrame) -> DataFrame:
-    """Each `word` with each `other` that `follows` or precedes it, and the `turn` that tries it.
+    """Packed pairs of each word and another that `follows` or precedes it, by the word's `turn`.
 
-    A word's rows lie together, but those of a word with very many neighbours span several tasks.
+    A word's pairs lie together, but those of a word with very many neighbours span several tasks.
     """
-    both_ways = bigrams.selectExpr(
-        "stack(2, word, next, true, next, word, false) AS (word, other, follows)", "count"
-    )
-    return (
-        both_ways.repartitionByRange("word", "other")
-        .withColumn("turn", F.col("word") % TURNS)
-        .sortWithinPartitions(F.expr("shiftleft(bigint(turn), 32) | word"))
+    n_pairs = bigrams.select(F.expr("sum(length(pairs)) div 8")).first()[0] or 0
+    tasks = tasks_for(bigrams.sparkSession, 2 * n_pairs, PAIRS_PER_BUCKET)
+    # With a multiple of `TURNS` buckets for each side, a bucket's words all have the same turn.
+    per_side = TURNS * -(-tasks // (2 * TURNS))
+
+    def both_ways(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, counts in map(from_rows, batches):
+            first, second = parted(pairs)
+            for start, word, other in ((0, first, second), (per_side, second, first)):
+                buckets = start + (word + other // STRETCH_IDS * TURNS) % per_side
+                yield to_rows(buckets, paired(word, other), counts)
+
+    return summed(bigrams.mapInArrow(both_ways, PACKED_PAIRS), 2 * per_side).selectExpr(
+        "pairs", "counts", f"bucket < {per_side} AS follows", f"bucket % {TURNS} AS turn"
     )
 
 
 def _class_pairs(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(n_classes * n_classes, np.int64)
-        for batch in batches:
-            word, other, counts = (column.to_numpy() for column in batch.columns)
+        for pairs, counts in map(from_rows, batches):
+            word, other = parted(pairs)
             np.add.at(cells, classes[word].astype(np.int64) * n_classes + classes[other], counts)
         used = np.flatnonzero(cells)
         yield pa.record_batch({"cell": used, "count": cells[used]})
 
-    per_task = bigrams.select("word", "next", "count").mapInArrow(count, "cell long, count long")
+    per_task = bigrams.select("pairs", "counts").mapInArrow(count, "cell long, count long")
     totals = per_task.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
     pairs = np.zeros(n_classes * n_classes)
     pairs[totals["cell"].to_numpy()] = totals["count"].to_numpy()
@@ -95,29 +118,27 @@ def _class_pairs(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> np.
 
 
 def _neighbour_classes(contexts: DataFrame, classes: np.ndarray, n_classes: int) -> DataFrame:
-    """For each `word`, its `neighbours` as counts by cell. A cell that repeats is to be summed.
+    """For each `word`, its `neighbours` as runs of `_CELL_COUNT`. Repeated cells are to be summed.
 
     The cells are each class after the word, then each class before it, then the word after itself.
     """
     width = 2 * n_classes + 1
 
     def count(batch: pa.RecordBatch) -> pa.RecordBatch:
-        word, other, follows, counts = map(np.asarray, batch.columns)
+        pairs, counts = from_rows(batch)
+        word, other = parted(pairs)
+        lengths = pc.binary_length(batch["pairs"]).to_numpy() // pairs.itemsize
+        follows = np.repeat(np.asarray(batch["follows"]), lengths)
         cell = np.where(word == other, width - 1, np.where(follows, 0, n_classes) + classes[other])
-        keys, key = np.unique(word.astype(np.int64) * width + cell, return_inverse=True)
-        words, starts = np.unique(keys // width, return_index=True)
-        cells = pa.StructArray.from_arrays(
-            [keys % width, np.bincount(key, counts).astype(np.int64)], ["cell", "count"]
-        )
-        neighbours = lists(cells, np.append(starts, len(keys)))
-        return pa.record_batch({"word": words, "neighbours": neighbours})
-
-    per_batch = contexts.where("follows OR word != other").mapInArrow(
-        lambda batches: map(count, batches),
-        "word long, neighbours array<struct<cell: long, count: long>>",
-    )
-    gathered = F.flatten(F.collect_list("neighbours")).alias("neighbours")
-    return per_batch.groupBy("word").agg(gathered)
+        keys, counts = sums_by_key(word * width + cell, counts * (follows | (word != other)))
+        word, cell = np.divmod(keys, width)
+        starts = np.flatnonzero(np.diff(word, prepend=-1))
+        cells = np.rec.fromarrays([cell, counts], _CELL_COUNT)
+        runs = unpacked(cells.tobytes(), np.append(starts, len(cells)) * cells.itemsize)
+        return pa.record_batch({"word": word[starts], "run": runs.cast(pa.binary())})
+
+    per_batch = contexts.mapInArrow(lambda batches: map(count, batches), "word long, run binary")
+    return per_batch.groupBy("word").agg(F.collect_list("run").alias("neighbours"))
 
 
 def _best_moves(
@@ -128,10 +149,11 @@ def _best_moves(
     def try_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words, listed = batch["word"].to_numpy(), batch["neighbours"]
-            cell, counts = (field.to_numpy() for field in listed.flatten().flatten())
-            row = np.repeat(np.arange(len(words)), listed.value_lengths().to_numpy())
+            data, bounds = packed(listed.flatten())
+            cells = np.frombuffer(data, _CELL_COUNT)
+            row = np.repeat(listed.value_parent_indices(), np.diff(bounds) // cells.itemsize)
             neighbours = np.zeros((len(words), 2 * len(pairs) + 1))
-            np.add.at(neighbours, (row, cell), counts.astype(float))
+            np.add.at(neighbours, (row, cells["cell"]), cells["count"].astype(float))
             own, target, gain = classes[words], np.zeros(len(words), np.int32), np.zeros(len(words))
             for start in range(0, len(words), _WORDS_AT_ONCE):
                 some = slice(start, start + _WORDS_AT_ONCE)
