@@ -55,6 +55,15 @@ def assert_matches_sql(result: DataFrame, job: Callable, data_dir: str) -> None:
 
 def shuffled_rows(spark: SparkSession) -> int:
     """How many rows the session's tasks have written to shuffles so far."""
+    return _task_counter(spark, "shuffleRecordsWritten")
+
+
+def scanned_rows(spark: SparkSession) -> int:
+    """How many rows the session's tasks have read from files so far."""
+    return _task_counter(spark, "recordsRead")
+
+
+def _task_counter(spark: SparkSession, name: str) -> int:
     context = spark.sparkContext._jsc.sc()
     executor = context.env().metricsSystem().getSourcesByName("executor").head()
-    return executor.metricRegistry().counter("shuffleRecordsWritten").getCount()
+    return executor.metricRegistry().counter(name).getCount()

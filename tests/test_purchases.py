@@ -1,12 +1,12 @@
-"""The live review gate on one customer and product whose orders never stop changing."""
+"""The live review gate on orders that never stop changing, on large ones and on odd ones."""
 
 from __future__ import annotations
 
 from datetime import date, timedelta
 from random import Random
 
-from tests.comparing import assert_matches_sql
-from tests.making import change, line, minute, order, review, submission, write_tables
+from tests.comparing import assert_matches_sql, rows_of, scanned_rows
+from tests.making import add_file, change, line, minute, order, review, submission, write_tables
 from tillhouse import jobs
 
 
@@ -26,3 +26,37 @@ def test_a_hot_pair_is_judged_exactly(spark, tmp_path, as_if_large):
     assert_matches_sql(
         jobs.stream_live_review_gate(spark, data), jobs.stream_live_review_gate, data
     )
+
+
+def test_lines_that_nobody_reviews_are_only_stored_and_filtered(spark, tmp_path):
+    lines = [line(orderid, productid) for orderid in range(10) for productid in range(1000)]
+    data = write_tables(
+        tmp_path,
+        orders=[order(orderid) for orderid in range(10)],
+        orderlines=lines,
+        submissions=[submission(1, "INSERT", review(1, 7))],
+    )
+    before = scanned_rows(spark)
+    assert rows_of(jobs.stream_live_review_gate(spark, data)) == [(1, True, date(2023, 5, 10))]
+    assert scanned_rows(spark) - before < 3 * len(lines)
+
+
+def test_orders_with_several_buyers_or_none_and_repeated_rows(spark, tmp_path):
+    pairs = [(1, 1), (2, 2), (1, 1), (2, 2), (2, 1), (3, 1), (3, 2), (None, 1), (3, None), (2, 9)]
+    reviews = [submission(10 * n, "INSERT", review(*pair)) for n, pair in enumerate(pairs, 1)]
+    data = write_tables(
+        tmp_path / "data",
+        orders=[order(1, 1), order(2, None), order(3, 3), order(3, 3)],
+        orderlines=[line(*key) for key in [(1, 1), (1, 2), (1, 3), (2, 1), (3, 1), (3, 1), (4, 2)]],
+        changes=[change(25, "orders", order(1, 1), order(1, 2))],
+        submissions=reviews * 2,
+    )
+
+    def accepted() -> list[int]:
+        verdicts = jobs.stream_live_review_gate(spark, data, tmp_path / "out")
+        assert_matches_sql(verdicts, jobs.stream_live_review_gate, data)
+        return [number for number, passed, _ in rows_of(verdicts) if passed]
+
+    assert accepted() == [10, 40, 50, 60]
+    add_file(data, "changes", [change(5, "orders", new=order(4, 3))])
+    assert accepted() == [10, 40, 50, 60, 70]

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.derive import is_delivered
-from tillhouse.operators.joins import splittable, stacked
+from tillhouse.operators.joins import splittable, stacked, with_match
 from tillhouse.operators.ordered import lowest, previous, total, with_running
 from tillhouse.sources.scratch import materialize, materialize_all
 
@@ -40,6 +40,22 @@ def line_events(lines: DataFrame) -> DataFrame:
     return lines.select(*LINE, "at", "seq", "sign")
 
 
+def bought_orders(buyers: DataFrame) -> DataFrame:
+    """One row for each `orderid`, with its `customerid` unless it has had several."""
+    sole = F.when(F.min("customerid") == F.max("customerid"), F.min("customerid"))
+    return buyers.groupBy("orderid").agg(sole.alias("customerid"))
+
+
+def reviewed_lines(lines: DataFrame, bought: DataFrame, reviews: DataFrame) -> DataFrame:
+    """The line events of `bought_orders`, less those of products that the buyer has not reviewed.
+
+    An order with several buyers keeps all its lines, since pairing the two would multiply rows.
+    """
+    pairs = splittable(reviews.select(PAIR).distinct())
+    marked = with_match(lines.join(bought, "orderid"), pairs, "reviewed")
+    return marked.where("reviewed OR customerid IS NULL").select(lines.columns)
+
+
 def with_purchase_as_of(
     reviews: DataFrame, id_column: str, orders: DataFrame, lines: DataFrame
 ) -> DataFrame:
@@ -50,21 +66,24 @@ def with_purchase_as_of(
     to a running minimum, and the others to a minimum for each block of their pair's reviews.
 
     Args:
-        orders: all events of at least the orders that were ever delivered to one of the authors.
-        lines: all events of the lines of those orders.
+        orders: all events of the orders that `lines` belong to.
+        lines: all events of at least the lines whose order was ever delivered to a customer who
+            has reviewed their product.
     """
     spells = _purchase_spells(reviews.select(PAIR).distinct(), orders, lines)
     spells = materialize(spells.withColumn("spell", F.monotonically_increasing_id()))
-    lasting = spells.where("closes IS NULL").selectExpr(
-        *PAIR, "opens AS at", "order_date AS lasting"
+    limits = spells.selectExpr(
+        *PAIR,
+        "order_date",
+        "IF(closes IS NULL, NULL, spell) AS spell",
+        "explode(IF(closes IS NULL, array(opens), array(opens, closes))) AS at",
     )
-    limits = spells.dropna(subset="closes").withColumn("at", F.explode(F.array("opens", "closes")))
     scanned = materialize(
         with_running(
-            stacked([reviews, lasting, limits]),
+            stacked([reviews, limits]),
             PAIR,
             ["at", id_column],
-            purchased_date=lowest(F.col("lasting")),
+            purchased_date=lowest(F.when(F.col("spell").isNull(), F.col("order_date"))),
             reviews=total(F.col(id_column).isNotNull().cast("int")),
         )
     )
@@ -82,7 +101,7 @@ def with_purchase_as_of(
 
 
 def _purchase_spells(pairs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """When an order was a purchase of one of the pairs: from `opens` until `closes`, if ever."""
+    """When an order was a purchase, for at least the pairs: from `opens` to `closes`, if ever."""
     # An event is in force until the first one that outranks it.
     in_force = materialize(
         with_running(
@@ -118,7 +137,8 @@ def _by_reviewed_product(delivered: DataFrame, held: DataFrame, pairs: DataFrame
     """Each spell of an order, once for each of its products that its customer has reviewed.
 
     The way leads through the order's lines or through the customer's reviews, whichever are fewer,
-    so that neither a huge order nor a prolific author multiplies the rows.
+    so that neither a huge order nor a prolific author multiplies the rows. The few other products
+    that come along after `reviewed_lines` are harmless, as they meet no line or no review.
     """
     pairs, products = materialize_all(pairs, held.select(LINE).distinct())
     reviewed = pairs.groupBy("customerid").agg(F.count("*").alias("reviewed"))
@@ -129,7 +149,7 @@ def _by_reviewed_product(delivered: DataFrame, held: DataFrame, pairs: DataFrame
     )
     by_lines = sized.where("count <= reviewed").join(products, "orderid")
     by_reviews = sized.where("count > reviewed").join(pairs, "customerid")
-    return by_lines.join(pairs, PAIR, "semi").unionByName(by_reviews.join(products, LINE, "semi"))
+    return by_lines.unionByName(by_reviews)
 
 
 def _earliest_covering(reviews: DataFrame, spans: DataFrame) -> DataFrame:

@@ -75,9 +75,7 @@ class LiveReviewGate(Maintainer):
         reviews = stacked([submitted, reopened]).select("submission_id", "at", *purchases.PAIR)
         reviews = materialize(reviews)
 
-        bought = self.store.read("buyers", reviews.select("customerid").distinct())
-        bought = materialize(bought.select("orderid").distinct())
-        orders, lines = (self.store.read(name, bought) for name in ("order_events", "line_events"))
+        orders, lines = self._events_bearing_on(reviews)
         dated = purchases.with_purchase_as_of(reviews, "submission_id", orders, lines)
         verdicts = dated.withColumn("accepted", F.col("purchased_date").isNotNull())
         # A review's time never changes. As part of the key, it lets a batch skip older verdicts.
@@ -86,8 +84,23 @@ class LiveReviewGate(Maintainer):
     def result(self) -> DataFrame:
         return self.store.read("verdicts").select("submission_id", "accepted", "purchased_date")
 
+    def _events_bearing_on(self, reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The order and line events that can decide a review, each table being read once.
+
+        Most of what an author bought is not under review, and is dropped before anything is sorted.
+        """
+        buyers = self.store.read("buyers", reviews.select("customerid").distinct())
+        bought = materialize(purchases.bought_orders(buyers))
+        lines = self.store.read("line_events", near=bought)
+        lines = materialize(purchases.reviewed_lines(lines, bought, reviews))
+        orders = self.store.read("order_events", splittable(lines.select("orderid").distinct()))
+        return materialize(orders), lines
+
     def _reopened(self, new_events: DataFrame) -> DataFrame:
         """The stored verdicts that the new events may overturn."""
+        verdicts = self.store.read("verdicts")
+        if not self.store.folders("verdicts"):
+            return verdicts
         since = materialize(new_events.groupBy("orderid").agg(F.min("at").alias("since")))
         buyers = (
             self.store.read("order_events", since.select("orderid"))
@@ -95,9 +108,8 @@ class LiveReviewGate(Maintainer):
             .groupBy("customerid")
             .agg(F.min("since").alias("since"))
         )
-        earliest = new_events.agg(F.min("at")).scalar()
-        verdicts = self.store.read("verdicts").where(F.col("at") >= earliest)
-        return verdicts.join(splittable(buyers), "customerid").where("at >= since")
+        recent = verdicts.where(F.col("at") >= since.agg(F.min("since")).scalar())
+        return recent.join(splittable(buyers), "customerid").where("at >= since")
 
 
 def stream_verified_feedback(
