@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of, scanned_rows
 from tests.making import (
     add_file,
     cart_line,
@@ -149,3 +149,47 @@ def test_a_batch_opens_only_the_new_files_of_its_log(spark, tmp_path):
 
     add_file(data, "changes", [first, late])
     assert rows_of(jobs.apply_stock_changes(spark, data, tmp_path / "out")) == [(1, 3, 97)]
+
+
+def test_a_replay_does_not_scan_the_whole_batch_in_every_step(spark, tmp_path):
+    changes = [
+        change(1, "products", product(1), product(1, discount=50)),
+        change(2, "orderlines", new=line(1, 1)),
+        change(3, "orders", order(1, status=None), order(1)),
+        *[change(seq, "cartlines", cart_line(1, 1), cart_line(1, 1)) for seq in range(4, 5000)],
+    ]
+    data = write_tables(
+        tmp_path,
+        products=[product(1)],
+        customers=[customer(1)],
+        orders=[order(1, status=None)],
+        changes=changes,
+    )
+    before = scanned_rows(spark)
+    assert rows_of(jobs.replay_change_log(spark, data)) == [(1, 500, 0)]
+    assert scanned_rows(spark) - before < 12 * len(changes)
+
+
+def test_a_replay_of_empty_feeds_and_of_null_and_resent_rows(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "data",
+        products=[product(1)],
+        customers=[customer(1)],
+        orders=[order(1, status=None), order(2, None, None)],
+        changes=[
+            change(11, "orders", order(1, status=None), order(1)),
+            change(12, "orders", order(2, None, None), order(2)),
+        ],
+    )
+    assert rows_of(jobs.replay_change_log(spark, data, tmp_path / "out")) == [(1, 0, 0)]
+
+    lines = [line(1, 1, 3), line(2, 1), line(1, 9), line(None, 1), line(1, None), line(1, 1, None)]
+    late = [change(seq, "orderlines", new=row) for seq, row in enumerate(lines, start=2)]
+    late.append(change(1, "products", product(1), product(1, discount=50)))
+    late.append(change(0, "products", product(9), product(9, discount=10)))
+    add_file(data, "changes", late * 2)
+    customers = jobs.replay_change_log(spark, data, tmp_path / "out")
+    assert rows_of(customers) == [(1, 1500, 0)]
+    assert_matches_sql(customers, jobs.replay_change_log, data)
+    malformed = Store(spark, tmp_path / "out").read("malformed_changes")
+    assert rows_of(malformed, "seq") == [(5,), (6,), (7,)]

@@ -81,7 +81,8 @@ class PriceBook:
         new_images = changes.signed_rows(line_feed).drop("ts")
         repriced = self._repricings(product_feed)
         touched = if_few(stacked([new_images, repriced]).select("productid"))
-        products = self.store.read(self.catalogue, touched).select("productid", "product_price")
+        catalogue = self.store.read(self.catalogue, touched)
+        products = materialize(catalogue.select("productid", "product_price"))
         steps = self.store.read("price_steps", touched)
         repriced = materialize(repriced.join(products, "productid", "left_semi"))
 

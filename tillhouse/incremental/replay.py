@@ -16,7 +16,7 @@ from tillhouse.parallel import together
 from tillhouse.schema import CARTLINES, CUSTOMERS, ORDERLINES, PRODUCTS, TABLES
 from tillhouse.shop import SHOP
 from tillhouse.sources.ledger import IdsTaken
-from tillhouse.sources.scratch import materialize, scratch_scope
+from tillhouse.sources.scratch import materialize, materialize_all, scratch_scope
 from tillhouse.sources.store import Append, Upsert, Write
 
 Feeds = dict[str, DataFrame]
@@ -52,6 +52,9 @@ class Replay(Maintainer):
     def update(self, rows: DataFrame) -> list[Write]:
         feeds = {table: changes.feed_of(rows, table) for table in IMAGES}
         self._refuse_loaded_ids(feeds["orders"])
+        # Most steps read these two feeds, and each would scan the whole mixed batch for them.
+        reread = ("orderlines", "products")
+        feeds.update(zip(reread, materialize_all(*[feeds[table] for table in reread])))
         prices = PriceBook(self.store, "products")
         (amounts, price_records), (news, version_records) = together(
             self.store.spark,
