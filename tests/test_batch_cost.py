@@ -25,6 +25,7 @@ from tests.making import (
     write_tables,
 )
 from tillhouse import Store, jobs
+from tillhouse.operators.statements import Delete, Update
 from tillhouse.sources import store as store_module
 
 STREAMS = [
@@ -193,3 +194,56 @@ def test_a_replay_of_empty_feeds_and_of_null_and_resent_rows(spark, tmp_path):
     assert_matches_sql(customers, jobs.replay_change_log, data)
     malformed = Store(spark, tmp_path / "out").read("malformed_changes")
     assert rows_of(malformed, "seq") == [(5,), (6,), (7,)]
+
+
+def test_an_edit_reads_the_orders_once_for_each_statement(spark, tmp_path):
+    orders = [order(n, status="in transit") for n in range(5000)]
+    data = write_tables(
+        tmp_path / "data",
+        products=[product(1)],
+        customers=[customer(1)],
+        orders=orders,
+        orderlines=[line(1, 1)],
+    )
+    jobs.edit_shop(spark, data, tmp_path / "out", [])
+    statements = [
+        Update("orderlines", "true", {"quantity": "2"}),
+        Update("orders", "orderid = 1", {"order_status": "'delivered'"}),
+    ]
+    before = scanned_rows(spark)
+    assert rows_of(jobs.edit_shop(spark, data, tmp_path / "out", statements)) == [
+        (1, "order_price", 1, 1000, 2000),
+        (1, "stock", 1, 99, 98),
+        (1, "total_sale", 1, 1, 2),
+        (2, "total_paid", 1, 0, 2000),
+    ]
+    assert scanned_rows(spark) - before < 2.5 * len(orders)
+
+
+def test_edits_of_repeated_ids_of_nulls_of_keys_and_of_no_rows(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        products=[product(1), product(2, opening_stock=None), product(3, 500), product(4, 700)],
+        customers=[customer(1)],
+        orders=[order(1, None, "in transit"), order(2, status=None), order(2, status=None)],
+        orderlines=[line(1, 1), line(2, 2)],
+    )
+    statements = [
+        Update("orderlines", "true", {"quantity": "quantity + 1"}),
+        Delete("orderlines", "false"),
+        Update("orders", "true", {"order_status": "'delivered'"}),
+        Update("products", "productid > 2", {"productid": "7 - productid"}),
+        Update("customers", "true", {"cart_count": "3"}),
+        Update("customers", "true", {"email": "NULL"}),
+    ]
+    assert rows_of(jobs.edit_shop(spark, data, statements=statements)) == [
+        (1, "order_price", 1, 1000, 2000),
+        *[(1, "order_price", 2, 1000, 2000)] * 4,
+        (1, "stock", 1, 99, 98),
+        (1, "total_sale", 1, 1, 2),
+        (1, "total_sale", 2, 1, 2),
+        (3, "total_paid", 1, 0, 2000),
+        (4, "product_price", 3, 500, 700),
+        (4, "product_price", 4, 700, 500),
+        (5, "cart_count", 1, 0, 3),
+    ]

edit_shop: report changed figures from the rows already read

Symptom: To list old and new values, each statement read the stored orders, products and customers again and recomputed its own updates. It also wrote its target rows to scratch twice.
Evidence: On the large input the four reports of changed figures read 11.0 million rows in 55 stages to write 365,000.
Fix: Carry the old figures along with the moved rows, compute those once, and use them for both the update and the report. Skip the comparison where a statement cannot change its own table's figures, and copy target rows early only for rules that look at other rows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 964 -> 622 s, shuffle 3.52 -> 2.87 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.00 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4050 -> 2647 s, shuffle 37.84 -> 31.51 GB, spill 0.28 -> 0.28 GB, read 24.92 -> 18.13 GB, longest task 32 -> 28 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 940 -> 850 s, shuffle 3.49 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 4.28 -> 2.97 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.operators import movements
 from tillhouse.parallel import together
@@ -70,12 +71,24 @@ class Maintainer(ABC):
 
 
 def moved_rows(
-    store: Store, table: str, net: DataFrame, key: Sequence[str], open_new: bool = False
+    store: Store,
+    table: str,
+    net: DataFrame,
+    key: Sequence[str],
+    open_new: bool = False,
+    remember: Sequence[str] = (),
 ) -> DataFrame:
-    """`movements.applied` on a stored table, of which only the touched rows are read."""
+    """`movements.applied` on a stored table, of which only the touched rows are read.
+
+    Args:
+        remember: columns whose stored values come along, in the struct `before`.
+    """
     # Once their size is known, few movements are broadcast and the table is not shuffled at all.
     net = materialize(net)
-    return movements.applied(store.read(table, net.select(*key)), net, key, open_new)
+    stored = store.read(table, net.select(*key))
+    if remember:
+        stored = stored.withColumn("before", F.struct(*remember))
+    return movements.applied(stored, net, key, open_new)
 
 
 def apply_log(

@@ -14,13 +14,16 @@ from tillhouse.shop import Shop
 from tillhouse.sources.store import Store, Upsert, Write
 
 
-def edit_writes(shop: Shop, store: Store, table: Table, feed: DataFrame) -> list[Write]:
+def edit_writes(
+    shop: Shop, store: Store, table: Table, feed: DataFrame, with_before: bool = False
+) -> list[Write]:
     """Write the edited rows and move every stored figure that they feed, at today's prices.
 
     The edit counts as coming before any logged change that the store has not had yet.
 
     Args:
         feed: whole stored rows as `old`, each at most once, with their `new` row or null.
+        with_before: as for `figure_writes`.
     """
     old, new = feed.select("old.*"), feed.where("new IS NOT NULL").select("new.*")
     signed = old.selectExpr("*", "-1L AS sign").union(new.selectExpr("*", "1L AS sign"))
@@ -36,7 +39,7 @@ def edit_writes(shop: Shop, store: Store, table: Table, feed: DataFrame) -> list
     elif table is PRODUCTS and "price_steps" in store:
         repriced = feed.where(pricing.is_repricing()).select("new.*")
         writes.append(PriceBook(store, "products").amended(repriced))
-    return [*writes, *figure_writes(store, moved)]
+    return [*writes, *figure_writes(store, moved, with_before)]
 
 
 def as_edit_of(stored: DataFrame, table: Table, logged: DataFrame) -> DataFrame:

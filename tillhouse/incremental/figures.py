@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,9 +13,17 @@ from tillhouse.operators.derive import priced_lines
 from tillhouse.parallel import concurrently
 from tillhouse.schema import CARTLINES, ORDERLINES, TABLES, Table
 from tillhouse.shop import Shop
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.store import Store, Upsert
 
 
+@dataclass(frozen=True)
+class Revision(Upsert):
+    """An upsert that also has the key and derived columns of its rows as they were `before`."""
+
+    before: DataFrame
+
+
 def line_movements(shop: Shop, table: Table, signed: DataFrame) -> dict[str, DataFrame]:
     """By parent table, how rows with a `sign` move its figures, at the shop's current prices."""
     if table is CARTLINES:
@@ -25,12 +34,23 @@ def line_movements(shop: Shop, table: Table, signed: DataFrame) -> dict[str, Dat
     return {}
 
 
-def figure_writes(store: Store, moved: Mapping[str, DataFrame]) -> list[Upsert]:
-    """Apply the movements whose figures the store has. Any other is derived on demand."""
+def figure_writes(
+    store: Store, moved: Mapping[str, DataFrame], with_before: bool = False
+) -> list[Upsert]:
+    """Apply the movements whose figures the store has. Any other is derived on demand.
+
+    Args:
+        with_before: return a `Revision` of each table, which must have all its derived columns.
+            Its two sides come from one read of the table and are cheap to read again.
+    """
 
     def write(name: str) -> Upsert:
         key = TABLES[name].key
-        return Upsert(name, moved_rows(store, name, moved[name], key), key)
+        if not with_before:
+            return Upsert(name, moved_rows(store, name, moved[name], key), key)
+        figures = [field.name for field in TABLES[name].derived]
+        rows = materialize(moved_rows(store, name, moved[name], key, remember=figures))
+        return Revision(name, rows.drop("before"), key, rows.select(*key, "before.*"))
 
     stored = [n for n in moved if n in store and set(moved[n].columns) <= set(store.columns(n))]
     return concurrently(store.spark, write, stored)

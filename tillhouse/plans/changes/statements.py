@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.incremental.edits import edit_writes
+from tillhouse.incremental.figures import Revision
 from tillhouse.operators.constraints import key_text
 from tillhouse.operators.joins import stacked
 from tillhouse.operators.mutations import UPDATED, EditRefused
 from tillhouse.operators.statements import Delete, Statement, Update, attempted
-from tillhouse.schema import TABLES
+from tillhouse.schema import PRODUCTS, TABLES
 from tillhouse.shop import SHOP, Shop
 from tillhouse.sources.scratch import materialize, scratch_scope
 from tillhouse.sources.store import DELETED, Append, Create, Store, Upsert, Write
@@ -99,8 +100,8 @@ def edit_shop(
         feed = materialize(attempted(shop, statement, whole_rows=False))
         if bad := feed.select("outcome", "rule").dropna().first():
             raise EditRefused(f"{statement} breaks a rule: {bad.outcome} ({bad.rule})")
-        writes = edit_writes(shop, store, TABLES[statement.table], feed)
-        figures = [_changed_figures(store, w) for w in writes if w.table in _WITH_FIGURES]
+        writes = edit_writes(shop, store, TABLES[statement.table], feed, with_before=True)
+        figures = [_changed_figures(store, w) for w in writes if _may_change(statement, w.table)]
         return writes, stacked(figures or [spark.createDataFrame([], columns)])
 
     return _run(shop, store, statements, batch, step, Create("edit_effects", columns))
@@ -153,6 +154,21 @@ def _run(
     return store.read(report.table).where(F.col("batch") == batch).drop("batch")
 
 
+def _may_change(statement: Statement, name: str) -> bool:
+    """Whether the statement's write to the table `name` can give an id other derived values."""
+    if name not in _WITH_FIGURES:
+        return False
+    if name != statement.table:
+        return True
+    if isinstance(statement, Delete):
+        return False
+    # Only a product's figures follow from other columns of its own row.
+    table = TABLES[name]
+    return table is PRODUCTS or any(
+        column in table.key or table[column].derived for column in statement.assignments
+    )
+
+
 def _changed_figures(store: Store, write: Upsert) -> DataFrame:
     """The derived values in which the rows of an upsert differ from the stored ones."""
     table = TABLES[write.table]
@@ -164,7 +180,10 @@ def _changed_figures(store: Store, write: Upsert) -> DataFrame:
             F.col(table.generated_id).alias("entity_id"), F.struct(*names).alias(name)
         )
 
-    before = store.read(table.name, after.select(table.generated_id))
+    if isinstance(write, Revision):
+        before = write.before
+    else:
+        before = store.read(table.name, after.select(table.generated_id))
     compared = ", ".join(f"'{name}', old.{name}, new.{name}" for name in names)
     return (
         figures(before, "old")
